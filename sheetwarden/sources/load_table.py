@@ -1,0 +1,152 @@
+"""Upserts on plain Parquet, for tables whose rows are replaced over time."""
+
+from __future__ import annotations
+
+import functools
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from sheetwarden.sources.folders import Folder
+from sheetwarden.sources.sinks import concurrently
+
+LOAD = "load_no"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+class LoadTable:
+    """A folder of numbered loads, in which a key's row from the newest load counts.
+
+    A load is a subfolder that becomes visible with Spark's `_SUCCESS` marker and never changes
+    after that. So a failed write is never seen, and writing a load number again has no effect.
+    Once `full_every` loads have piled up, an upsert writes the whole table, and readers skip
+    what lies before it. One job at a time may write.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), full_every: int = 32
+    ) -> None:
+        self.key = list(key)
+        self._spark = spark
+        self._path = path
+        self._full_every = full_every
+        self._schema: StructType | None = None
+
+    def loads(self) -> dict[int, str]:
+        """The folder of every complete load, by ascending number."""
+        markers = Folder(self._spark, self._path).glob("load-*/_SUCCESS")
+        folders = sorted(marker.rpartition("/")[0] for marker in markers)
+        return {int(folder.split("-")[-3]): folder for folder in folders}
+
+    def append(self, rows: DataFrame, load: int) -> DataFrame:
+        """Store `rows` as load number `load`, unless it exists; return the load as stored."""
+        return self._write(rows, load, "part")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table; return them as stored."""
+        return self._write(rows, next_load(self), "full")
+
+    def upsert(self, changes: DataFrame, load: int) -> None:
+        """Insert or replace one row per key, unless the table already has this load."""
+        if len(self._needed_folders(before=load)) < self._full_every:
+            self._write(changes, load, "part")
+        else:
+            everything = _numbered(changes, load).unionByName(self.history(before=load))
+            self._write(self._newest_per_key(everything).drop(LOAD), load, "full")
+
+    def has_loads(self, before: int | None = None) -> bool:
+        """Whether there is anything to read, optionally only among loads below `before`."""
+        return bool(self._needed_folders(before))
+
+    def read_load(self, load: int) -> DataFrame:
+        """The rows of one load."""
+        return self._read(self.loads()[load]).drop(LOAD)
+
+    def history(self, before: int | None = None) -> DataFrame:
+        """The stored rows with their `load_no`, superseded ones included."""
+        folders = self._needed_folders(before)
+        if not folders:
+            raise FileNotFoundError(f"no complete load under {self._path}")
+        return self._read(*folders)
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The table as it stands, or as it stood ahead of the load `before`."""
+        return self._newest(before).drop(LOAD)
+
+    def current_under(self, parent: LoadTable) -> DataFrame:
+        """The rows that were loaded together with the current row of their key in `parent`.
+
+        Write the parent last: its row then replaces a whole group here, even by an empty one.
+        """
+        rows = self.history()
+        if len(self.loads()) > 1 or self.loads().keys() != parent.loads().keys():
+            rows = rows.join(parent._newest(), [*parent.key, LOAD], "left_semi")
+        return rows.drop(LOAD)
+
+    def _newest(self, before: int | None = None) -> DataFrame:
+        rows = self.history(before)
+        return rows if len(self._needed_folders(before)) == 1 else self._newest_per_key(rows)
+
+    def _newest_per_key(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.columns), LOAD).alias("row")
+        return rows.groupBy(*self.key).agg(newest).select("row.*")
+
+    def _needed_folders(self, before: int | None) -> list[str]:
+        folders = [path for load, path in self.loads().items() if before is None or load < before]
+        full = [place for place, folder in enumerate(folders) if folder.endswith("-full")]
+        return folders[max(full, default=0) :]
+
+    def _write(self, rows: DataFrame, load: int, extent: str) -> DataFrame:
+        numbered = _numbered(rows, load)
+        self._schema = numbered.schema
+        loads = self.loads()
+        if load not in loads:
+            if load < max(loads, default=0):
+                raise ValueError(f"load {load} comes too late for {self._path}")
+            loads[load] = f"{self._path}/load-{load:012d}-{uuid.uuid4().hex}-{extent}"
+            numbered.write.option(_MARK_SUCCESS, True).parquet(loads[load])
+        return self._read(loads[load]).drop(LOAD)
+
+    def _read(self, *folders: str) -> DataFrame:
+        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
+        return reader.parquet(*folders)
+
+
+def _numbered(rows: DataFrame, load: int) -> DataFrame:
+    return rows.withColumn(LOAD, F.lit(load).cast("bigint"))
+
+
+def next_load(*tables: LoadTable) -> int:
+    """A load number above all that these tables have."""
+    return 1 + max((load for table in tables for load in table.loads()), default=-1)
+
+
+class TableFamily:
+    """Tables under one folder whose rows for a key are replaced together.
+
+    The `head` table has one row per key, such as a run. The others have any number of rows per
+    key, such as the run's findings.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, head: str, key: Sequence[str]) -> None:
+        self._spark = spark
+        self._head = head
+        self._table = functools.cache(lambda name: LoadTable(spark, f"{root}/{name}", key))
+
+    def replace(self, **tables: DataFrame) -> None:
+        """Replace, in all tables at once, the keys that the head's new rows have."""
+        load = next_load(*map(self._table, tables))
+        writes = {
+            name: functools.partial(self._table(name).append, rows, load)
+            for name, rows in tables.items()
+        }
+        commit = writes.pop(self._head)
+        concurrently(self._spark, *writes.values())
+        commit()
+
+    def __getitem__(self, name: str) -> DataFrame:
+        head = self._table(self._head)
+        return head.current() if name == self._head else self._table(name).current_under(head)
