@@ -1,8 +1,8 @@
 """Quality assurance for survey workbooks handed in on tickets, as Spark jobs."""
 
 from sheetwarden.options import HelpLink, Options
-from sheetwarden.session import build_session
+from sheetwarden.session import build_session, local_session
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.version import __version__
 
-__all__ = ["HelpLink", "Options", "Warehouse", "__version__", "build_session"]
+__all__ = ["HelpLink", "Options", "Warehouse", "__version__", "build_session", "local_session"]

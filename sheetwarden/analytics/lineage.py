@@ -23,7 +23,7 @@ def _with_ticket(sheets: DataFrame, datasets: Datasets) -> DataFrame:
 def compare_versions(datasets: Datasets) -> DataFrame:
     """Count what each version of a ticket's clean data added, removed and changed."""
     versions = _with_ticket(datasets.sole_sheets(CLEAN).where(F.col("key_index") >= 0), datasets)
-    sheet = F.struct("file_id", "sheet_name", "header", "key_index")
+    sheet = F.struct("file_id", "sheet_name", "blocks", "header", "key_index")
     successive = with_history(
         versions.select("issue_key", *_LANDING_ORDER, sheet.alias("after")),
         ["issue_key"],

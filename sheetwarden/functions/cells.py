@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import as_column, recode
+from sheetwarden.functions.columns import recode, reusable
 from sheetwarden.functions.text import stripped
 from sheetwarden.functions.times import ISO_DATE
 
@@ -15,9 +15,10 @@ def index_of(names: Column | str, name: Column | str) -> Column:
     return F.array_position(names, name).cast("int") - 1
 
 
-def value_at(index: Column | str, cells: Column | str = "cells") -> Column:
-    """The stripped cell at `index`; null if it is blank or the row has no such cell."""
-    return stripped(F.get(cells, as_column(index)))
+@reusable
+def value_at(index: str, cells: str = "cells") -> Column:
+    """The stripped cell that the column `index` points to; null if it is blank or not there."""
+    return stripped(F.get(cells, F.col(index)))
 
 
 def is_integer(value: Column) -> Column:
@@ -44,9 +45,7 @@ def as_number(value: Column) -> Column:
     return F.when(is_decimal(value), value.cast("double"))
 
 
-def schema_problem(value: Column, column_spec: Column) -> Column:
+def schema_problem(value: Column, data_type: Column, allowed: Column) -> Column:
     """`wrong_type` or `not_allowed` for a stripped value that breaks its spec, else null."""
-    tests = {name: test(value) for name, test in TYPE_TESTS.items()}
-    return F.when(~recode(column_spec["data_type"], tests, default=True), "wrong_type").when(
-        ~F.array_contains(column_spec["allowed"], value), "not_allowed"
-    )
+    fits = recode(data_type, {name: test(value) for name, test in TYPE_TESTS.items()}, default=True)
+    return F.when(~fits, "wrong_type").when(~F.array_contains(allowed, value), "not_allowed")

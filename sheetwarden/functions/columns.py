@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Every step in building a column is a call to the JVM, and large ones take thousands. Columns are
+# immutable and belong to no DataFrame, so builders with hashable arguments keep their result.
+reusable = functools.cache
+
 
 def as_column(value: Column | str) -> Column:
     """Accept a column or its name."""

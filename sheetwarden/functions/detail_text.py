@@ -1,4 +1,4 @@
-"""The `details` of a validator's findings as columns of text, exactly as they were written.
+"""The `details` of a validator's findings as text, exactly as they were written.
 
 This runs in Python because Spark's JSON parsers respell numbers (`1.50` becomes `1.5`,
 `12345678.9` becomes `1.23456789E7`), and a report must quote the offending value unchanged.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 import sys
+from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
@@ -20,7 +21,11 @@ from pyspark.sql.pandas.types import from_arrow_type
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TABLE = pa.list_(pa.struct([("name", pa.string()), ("cells", pa.list_(pa.string()))]))
-_TABLES_BY_LIST = pa.map_(pa.string(), pa.list_(_TABLE))
+
+
+def detail_json(response: Column) -> Column:
+    """Map each top-level list of a JSON object to the compact JSON of every item's details."""
+    return _for_all_details(response, _cell, pa.string())
 
 
 def detail_tables(response: Column) -> Column:
@@ -29,28 +34,29 @@ def detail_tables(response: Column) -> Column:
     A table is an array of `(name, cells)` columns. Members of unequal length give one cell,
     in a column `details`, that holds them all as compact JSON.
     """
-    return F.arrow_udf(_read_batch, from_arrow_type(_TABLES_BY_LIST))(response)
+    return _for_all_details(response, _table, _TABLE)
 
 
-def _read_batch(responses: pa.Array) -> pa.Array:
-    return pa.array([_read(text) for text in responses.to_pylist()], _TABLES_BY_LIST)
+def _for_all_details(response: Column, render: Callable[[dict], Any], kind: pa.DataType) -> Column:
+    by_list = pa.map_(pa.string(), pa.list_(kind))
 
+    def rendered(item: Any) -> Any:
+        details = item.get("details") if isinstance(item, dict) else None
+        return render(details) if isinstance(details, dict) else None
 
-def _read(response: str | None) -> dict[str, list] | None:
-    if response is None:
-        return None
-    # Numbers are kept as the bytes that spelled them, which also tells them from strings.
-    members = json.loads(response, parse_int=str.encode, parse_float=str.encode)
-    return {
-        name: [_table(item.get("details")) if isinstance(item, dict) else None for item in items]
-        for name, items in members.items()
-        if isinstance(items, list) and name.isascii()
-    }
+    def read(text: str) -> list[tuple[bytes, list]]:
+        # Numbers are kept as the bytes that spelled them, which also tells them from strings.
+        members = json.loads(text, parse_int=str.encode, parse_float=str.encode)
+        lists = [(name, items) for name, items in members.items() if isinstance(items, list)]
+        return [(_cell(name), [rendered(item) for item in items]) for name, items in lists]
+
+    def read_details(responses: pa.Array) -> pa.Array:
+        return pa.array([text and read(text) for text in responses.to_pylist()], by_list)
+
+    return F.arrow_udf(read_details, from_arrow_type(by_list))(response)
 
 
-def _table(details: Any) -> list[tuple[bytes, list[bytes]]] | None:
-    if not isinstance(details, dict):
-        return None
+def _table(details: dict) -> list[tuple[bytes, list[bytes]]]:
     columns = {
         name: member if isinstance(member, list) else ["None" if member is None else member]
         for name, member in details.items()

@@ -4,8 +4,8 @@
 documents whose types matter are parsed into variants instead.
 
 Both of Spark's parsers stop after the first value and ignore what follows. The text is
-therefore parsed inside an envelope that ends in the text's own hash: the hash is found in its
-place only if the text was exactly one value.
+therefore parsed as the start of a list that goes on with the text's own hash: the hash is found
+in second place only if the text was exactly one value.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import let, once
+from sheetwarden.functions.columns import let, once, reusable
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -61,29 +61,38 @@ class JsonValue:
         return F.array_contains(self.member_names(), member)
 
 
-DOCUMENT = JsonValue("$.value")
+DOCUMENT = JsonValue("$[0]")
 
 
 def with_document(rows: DataFrame, text: str) -> DataFrame:
     """Add `document`, read through `DOCUMENT`; it is null unless `text` is one JSON object."""
+    return rows.withColumn("document", _document(text))
 
+
+@reusable
+def _document(text: str) -> Column:
     def opened(envelope: Column) -> Column:
-        sealed = F.try_variant_get(envelope, "$.seal", "bigint") == F.xxhash64(text)
+        sealed = F.try_variant_get(envelope, "$[1].seal", "bigint") == F.xxhash64(text)
         is_object = F.try_variant_get(envelope, DOCUMENT.path, "struct<>").isNotNull()
         return F.when(sealed & is_object, envelope)
 
-    return rows.withColumn("document", once(let(F.try_parse_json(_envelope(text)), opened)))
+    return once(let(F.try_parse_json(_envelope(text)), opened))
 
 
-def parse_in_order(text: Column | str, data_type: str) -> Column:
-    """Parse `text` as `data_type`; null unless it is one JSON value.
+@reusable
+def parse_in_order(text: str, members: str) -> Column:
+    """Parse `text` into a struct with the fields `members`; null unless it is one JSON object.
 
     Unlike a variant, which sorts members by name, maps in the result keep document order.
     """
-    envelope = F.from_json(_envelope(text), f"value {data_type}, seal bigint", _STANDARD_JSON)
-    return let(envelope, lambda parsed: F.when(parsed["seal"] == F.xxhash64(text), parsed["value"]))
+
+    def opened(envelope: Column) -> Column:
+        return F.when(F.get(envelope, 1)["seal"] == F.xxhash64(text), envelope[0])
+
+    schema = f"array<struct<{members}, seal: bigint>>"
+    return let(F.from_json(_envelope(text), schema, _STANDARD_JSON), opened)
 
 
-def _envelope(text: Column | str) -> Column:
+def _envelope(text: str) -> Column:
     seal = F.xxhash64(text).cast("string")
-    return F.concat(F.lit('{"value":'), text, F.lit(',"seal":'), seal, F.lit("}"))
+    return F.concat(F.lit("["), text, F.lit(',{"seal":'), seal, F.lit("}]"))

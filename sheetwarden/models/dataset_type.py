@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sheetwarden.functions.cells import index_of
 from sheetwarden.functions.text import folded
 from sheetwarden.models.training import Fit, record_fit, token, token_classifier
-from sheetwarden.operators.datasets import column_names, sheet_headers
+from sheetwarden.operators.datasets import sheet_headers
 from sheetwarden.operators.skew import lookup
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize
@@ -23,7 +23,7 @@ _FEATURES = 2**12
 
 def describe_files(rows: DataFrame) -> DataFrame:
     """Each file's sheet names and column names as `tokens`."""
-    columns = F.transform(column_names("header"), lambda name: token("column", name))
+    columns = F.transform(F.array_compact("header"), lambda name: token("column", name))
     names = F.array_append(columns, token("sheet", folded("sheet_name")))
     # Hashed before they are gathered, so that even an absurdly wide file gives a short row.
     hashed = F.pmod(F.xxhash64("name"), F.lit(16 * _FEATURES)).cast("string")

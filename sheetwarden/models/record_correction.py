@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.cells import as_number, index_of, schema_problem, value_at
-from sheetwarden.functions.columns import let, struct_of
+from sheetwarden.functions.cells import as_number, index_of, schema_problem
+from sheetwarden.functions.columns import let
+from sheetwarden.functions.text import stripped
 from sheetwarden.models.training import Fit, fit_risk, token
 from sheetwarden.operators.cleaning import logged_records
-from sheetwarden.operators.datasets import CLEAN, DATASET, RAW, Datasets, column_names
+from sheetwarden.operators.datasets import CLEAN, DATASET, RAW, Datasets
 from sheetwarden.operators.skew import lookup
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize
@@ -23,32 +24,20 @@ def describe_records(datasets: Datasets) -> DataFrame:
     A cell is blank, breaks the spec that the clean data must meet, or is a number of some order
     of magnitude. The record's id is left out.
     """
-    clean_specs = datasets.specs.where(F.col("sheet") == CLEAN).select("dataset_type", "column_specs")
-
-    def place(name: Column) -> Column:
-        return struct_of(
-            name=name,
-            cell_index=index_of("header", name),
-            spec_index=index_of("column_specs.column_name", name),
-        )
-
-    def cell_tokens(place: Column) -> Column:
-        spec = F.get("column_specs", place["spec_index"])
-        look = let(value_at(place["cell_index"]), lambda value: _look(value, spec))
-        return let(look, lambda it: F.array(token("cell", place["name"], it), token("any", it)))
-
-    places = F.transform(F.array_except(column_names("header"), F.array("key_column")), place)
-    sheets = (
-        lookup(datasets.sole_sheets(RAW), clean_specs, ["dataset_type"])
-        .join(datasets.files.select(*DATASET, "landed_at"), list(DATASET))
-        .select(*DATASET, "sheet_name", "key_index", "landed_at", places.alias("places"))
-    )
-    records = datasets.records(
-        sheets, cells=F.col("cells"), places=F.col("places"), landed_at=F.col("landed_at")
-    )
-    tokens = F.flatten(F.transform("places", cell_tokens)).alias("tokens")
-    return lookup(records, clean_specs, ["dataset_type"]).select(
-        "file_id", "record_id", "landed_at", tokens
+    landed = lookup(datasets.sole_sheets(RAW), datasets.files.select(*DATASET, "landed_at"), DATASET)
+    records = datasets.records(landed, record=F.struct("header", "cells", "key_index", "landed_at"))
+    clean_specs = datasets.specs.where(F.col("sheet") == CLEAN)
+
+    def cell_tokens(name: Column, index: Column) -> Column:
+        spec = F.get("column_specs", index_of("listed", name))
+        look = let(stripped(F.get("record.cells", index)), lambda value: _look(value, spec))
+        tokens = let(look, lambda it: F.array(token("cell", name, it), token("any", it)))
+        return F.when(name.isNotNull() & (index != F.col("record.key_index")), tokens)
+
+    listed = F.col("column_specs.column_name")
+    tokens = F.flatten(F.array_compact(F.transform("record.header", cell_tokens)))
+    return lookup(records, clean_specs.withColumn("listed", listed), ["dataset_type"]).select(
+        "file_id", "record_id", "record.landed_at", tokens.alias("tokens")
     )
 
 
@@ -57,7 +46,8 @@ def _look(value: Column, spec: Column) -> Column:
         half_octaves = F.floor(2 * F.log2(F.least(F.abs(number), F.lit(1e18)) + 1))
         return F.when(number < 0, "negative").when(number >= 0, half_octaves.cast("string"))
 
-    filled = F.coalesce(schema_problem(value, spec), let(as_number(value), magnitude), F.lit("text"))
+    problem = schema_problem(value, spec["data_type"], spec["allowed"])
+    filled = F.coalesce(problem, let(as_number(value), magnitude), F.lit("text"))
     return F.when(value.isNull(), "blank").otherwise(filled)
 
 

@@ -48,32 +48,28 @@ def duplicate_sheets(datasets: Datasets) -> DataFrame:
 
 def mandatory_gaps(datasets: Datasets) -> DataFrame:
     """Mandatory columns that a sheet lacks, and blank cells in those that it has."""
-    mandatory = F.filter("column_specs", lambda spec: spec["mandatory"])["column_name"]
-    missing = datasets.with_column_specs(datasets.matching()).select(
-        *DATASET,
-        "sheet_name",
-        F.lit(HEADER_ROW).cast("bigint").alias("row_no"),
-        F.explode(F.array_except(mandatory, "header")).alias("column_name"),
-        F.lit("missing_column").alias("problem"),
+    missing = (
+        datasets.with_listed_columns(datasets.matching())
+        .where(F.col("mandatory") & (F.col("cell_index") < 0))
+        .withColumn("row_no", F.lit(HEADER_ROW))
+        .select(*_CELL, F.lit("missing_column").alias("problem"))
     )
     blank = (
-        datasets.specified_cells(lambda spec: spec["mandatory"])
-        .where(F.col("value").isNull())
+        datasets.specified_cells()
+        .where(F.col("mandatory") & F.col("value").isNull())
         .select(*_CELL, F.lit("blank_value").alias("problem"))
     )
-    return missing.unionByName(blank.distinct())
+    return blank.distinct().unionByName(missing)
 
 
 def schema_violations(datasets: Datasets) -> DataFrame:
     """Filled cells that do not fit their column's type or its allowed values."""
-    cells = datasets.specified_cells(
-        lambda spec: (spec["data_type"] != "text") | spec["allowed"].isNotNull()
-    )
-    problem = schema_problem(F.col("value"), F.col("column_spec"))
-    expected = F.when(F.col("problem") == "wrong_type", F.col("column_spec.data_type"))
+    value, data_type, allowed = F.col("value"), F.col("data_type"), F.col("allowed")
+    expected = F.when(F.col("problem") == "wrong_type", data_type)
     return (
-        cells.dropna(subset="value")
-        .withColumn("problem", problem)
+        datasets.specified_cells()
+        .where(((data_type != "text") | allowed.isNotNull()) & value.isNotNull())
+        .withColumn("problem", schema_problem(value, data_type, allowed))
         .dropna(subset="problem")
         .select(*_CELL, "problem", "cell_text", expected.alias("expected"))
         .distinct()
@@ -114,17 +110,21 @@ def roster_mismatches(
     households = datasets.with_one_sheet_for(CLEAN, roster).where(
         F.col(roster)["parent_index"] >= 0
     )
-    clean = households.select(f"{CLEAN}.*").withColumn("size_index", index_of("header", size_column))
+    clean = (
+        households.select(f"{CLEAN}.*")
+        .withColumn("size_index", index_of("header", size_column))
+        .where(F.col("size_index") >= 0)
+    )
     size = F.col("stated_size")
     stated = (
-        datasets.records(clean.where(F.col("size_index") >= 0), stated_size=value_at("size_index"))
+        datasets.records(clean, sheet_name=F.col("sheet_name"), stated_size=value_at("size_index"))
         .where(size.rlike(r"^\d{1,9}\z"))
         .withColumn("stated_size", size.try_cast("bigint"))
     )
     members = (
         datasets.data_rows(households.select(f"{roster}.*"))
-        .groupBy(*DATASET, value_at("parent_index").alias("record_id"))
+        .groupBy(value_at("parent_index").alias("record_id"), *DATASET)
         .agg(F.count_distinct("row_no").alias("roster_rows"))
     )
-    compared = stated.join(members, [*DATASET, "record_id"], "left").fillna({"roster_rows": 0})
+    compared = stated.join(members, ["record_id", *DATASET], "left").fillna({"roster_rows": 0})
     return compared.where(size != F.col("roster_rows"))

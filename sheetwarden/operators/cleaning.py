@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from sheetwarden.functions.cells import index_of, value_at
 from sheetwarden.functions.columns import struct_of
 from sheetwarden.functions.text import folded, stripped
-from sheetwarden.operators.datasets import CLEAN, DATASET, RAW, Datasets, column_names
+from sheetwarden.operators.datasets import CLEAN, DATASET, RAW, SHEET, Datasets
 from sheetwarden.operators.skew import lookup, newest
 
-_RECORD = [*DATASET, "record_id"]
+# The most selective column leads, which makes sorting by these cheap.
+_RECORD = ["record_id", *DATASET]
 
 
 def logged_records(log: DataFrame, *change_types: str) -> DataFrame:
@@ -42,7 +43,7 @@ def _entries(log: DataFrame, *change_types: str) -> DataFrame:
 
 def with_shared_columns(pairs: DataFrame) -> DataFrame:
     """Add the `columns` that the sheets in the structs `before` and `after` both have."""
-    shared = F.array_intersect(column_names("before.header"), "after.header")
+    shared = F.array_intersect(F.array_compact("before.header"), "after.header")
     return pairs.withColumn("columns", shared)
 
 
@@ -56,9 +57,7 @@ def align_records(datasets: Datasets, pairs: DataFrame, pair_key: Sequence[str])
     def side(name: str) -> Column:
         sheet = F.col(name)
         return struct_of(
-            file_id=sheet["file_id"],
-            sheet_name=sheet["sheet_name"],
-            key_index=sheet["key_index"],
+            **{field: sheet[field] for field in (*SHEET, "blocks", "key_index")},
             side=F.lit(name),
             indexes=F.transform("columns", lambda column: index_of(sheet["header"], column)),
         )
@@ -72,7 +71,7 @@ def align_records(datasets: Datasets, pairs: DataFrame, pair_key: Sequence[str])
     return (
         datasets.keyed_rows(sheets)
         .select("pair.*", "record_id", "side", "row_no", shared)
-        .groupBy(*pair_key, "record_id")
+        .groupBy("record_id", *pair_key)
         .agg(*map(first_row, sides))
     )
 
@@ -125,7 +124,7 @@ def log_discrepancies(datasets: Datasets) -> DataFrame:
     )
     in_shared_columns = (
         lookup(suspects, columns, DATASET, "inner")
-        .select("*", F.posexplode("columns").alias("index", "column_name"))
+        .select("*", F.posexplode_outer("columns").alias("index", "column_name"))
         .withColumns(
             {
                 "raw_value": value_at("index", "before"),
@@ -166,20 +165,16 @@ def replay_log(datasets: Datasets) -> DataFrame:
     """The clean data that the log implies: one row per cell of each raw record not removed."""
     raw = datasets.sole_sheets(RAW)
     headers = raw.select(*DATASET, F.col("header").alias("columns"))
-    places = F.transform(
-        column_names("columns"),
-        lambda name: struct_of(column_name=name, index=index_of("columns", name)),
-    )
-    removed = logged_records(datasets.cleaning_log, "remove")
+    removals = lookup(_entries(datasets.cleaning_log, "remove"), headers, ["file_id"], "inner")
     records = (
-        datasets.records(raw, cells=F.col("cells"))
-        .join(removed, ["file_id", "record_id"], "left_anti")
+        datasets.records(raw, header=F.col("header"), cells=F.col("cells"))
+        .join(removals.groupBy(*_RECORD).count(), _RECORD, "left_anti")
         .join(_edits_by_record(_placed_changes(datasets, headers)), _RECORD, "left")
     )
     cell_text = F.when(_is_logged(), _logged_value()).otherwise(value_at("index"))
     return (
-        lookup(records, headers.select(*DATASET, places.alias("places")), DATASET, "inner")
-        .select("*", F.inline("places"))
+        records.select("*", F.posexplode_outer("header").alias("index", "column_name"))
+        .dropna(subset="column_name")
         .select(
             "file_id",
             "record_id",

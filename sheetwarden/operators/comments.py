@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import struct_of
+from sheetwarden.functions.columns import reusable, struct_of
 from sheetwarden.functions.rich_text import (
     DIVIDER,
     EMPHASIS,
@@ -69,6 +69,17 @@ def with_comment(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
 
     The runs carry their `tally_rules` arrays, `FORM_CONTEXT` and `report_bytes`.
     """
+    headlines = {
+        "verdict": F.when(has_passed(), "PASSED").otherwise("FAILED"),
+        "action_text": or_text("requested_action", "Archive/Publish (Standard)"),
+        "resource_text": or_text("resource_url", "Not Provided (No link specified)"),
+        "type_text": _shown(F.upper("dataset_type"), "Unknown"),
+    }
+    return runs.withColumns(headlines).withColumns(_comment(options))
+
+
+@reusable
+def _comment(options: Options) -> dict[str, Column]:
     passed, always = has_passed(), F.lit(True)
     sections = [
         ("status", always, _status()),
@@ -84,16 +95,7 @@ def with_comment(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     ]
     names = [F.when(shown, name) for name, shown, _ in sections]
     blocks = [F.when(shown, rendered) for _, shown, rendered in sections]
-    return runs.withColumns(
-        {
-            "verdict": F.when(passed, "PASSED").otherwise("FAILED"),
-            "action_text": or_text("requested_action", "Archive/Publish (Standard)"),
-            "resource_text": or_text("resource_url", "Not Provided (No link specified)"),
-            "type_text": _shown(F.upper("dataset_type"), "Unknown"),
-        }
-    ).withColumns(
-        {"blocks": F.concat_ws(",", *names), "comment_json": render(document(splice(*blocks)))}
-    )
+    return {"blocks": F.concat_ws(",", *names), "comment_json": render(document(splice(*blocks)))}
 
 
 def _shown(value: Column, placeholder: str) -> Column:

@@ -1,19 +1,20 @@
 """Datasets under validation: their sheets matched to specs, and access to their rows.
 
 Spreadsheet rows stay arrays of cells. Whatever depends on a sheet's header is worked out once per
-sheet as cell indexes, which are then joined to the rows. A file is never gathered in one task.
+sheet as cell indexes, which are then joined to the rows. That join is by sheet and block of rows,
+so a huge sheet is spread over many tasks while a small one costs nothing extra.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwarden.functions.cells import index_of, value_at
-from sheetwarden.functions.columns import once, struct_of
+from sheetwarden.functions.columns import let, once, reusable
 from sheetwarden.functions.text import folded, stripped
 from sheetwarden.operators.skew import lookup
 from sheetwarden.sources.warehouse import Warehouse
@@ -25,21 +26,37 @@ SHEET = ("file_id", "sheet_name")
 RAW, CLEAN = "raw_data", "clean_data"
 HEADER_ROW = 1
 
+# Blocks of 2^11 rows, whose numbers wrap around so that a sheet's list of them stays short.
+_BLOCK_BITS = 11
+_MAX_BLOCKS = 2**15
+
+
+@reusable
+def _block() -> Column:
+    return F.pmod(F.shiftright("row_no", _BLOCK_BITS), F.lit(_MAX_BLOCKS)).cast("smallint")
 
-def sheet_headers(rows: DataFrame) -> DataFrame:
-    """Every sheet with its `header`: the folded cells of row 1, null where blank."""
-    headers = (
-        rows.where(F.col("row_no") == HEADER_ROW)
-        .select(*SHEET, F.transform("cells", lambda cell: folded(cell)).alias("header"))
-        .dropDuplicates(list(SHEET))
-    )
-    sheets = rows.select(*SHEET).distinct().join(headers, list(SHEET), "left")
-    return sheets.withColumn("header", F.coalesce("header", F.array()))
 
+@reusable
+def _column_names_in_place() -> Column:
+    def leftmost(names: Column) -> Column:
+        return F.transform(names, lambda name, index: F.when(index_of(names, name) == index, name))
 
-def column_names(header: Column | str) -> Column:
-    """The columns that a header names, from left to right."""
-    return F.array_distinct(F.array_compact(header))
+    return let(F.transform(F.coalesce("header", F.array()), lambda cell: folded(cell)), leftmost)
+
+
+def sheet_headers(rows: DataFrame) -> DataFrame:
+    """Every sheet with the `blocks` that its rows fall in, and its `header`.
+
+    The header has the folded cells of row 1, with null for blank ones and for repeated names.
+    """
+    blocks = rows.select(*SHEET, _block().alias("block")).distinct()
+    first_rows = rows.where(F.col("row_no") == HEADER_ROW).select(*SHEET, "cells")
+    return (
+        blocks.unionByName(first_rows, allowMissingColumns=True)
+        .groupBy(*SHEET)
+        .agg(F.collect_list("block").alias("blocks"), F.first("cells", True).alias("header"))
+        .withColumn("header", _column_names_in_place())
+    )
 
 
 @dataclass(frozen=True)
@@ -48,9 +65,9 @@ class Datasets:
 
     Attributes:
         files: One row per dataset.
-        sheets: One row per sheet of a dataset, with its `header`. If it matches a spec, that is
-            `spec_id` and `sheet`; `key_index` and `parent_index` locate the spec's `key_column`
-            and parent column, and are negative if the header lacks them.
+        sheets: One row per sheet of a dataset, as from `sheet_headers`. If it matches a spec, that
+            is `spec_id` and `sheet`. `key_index`, `parent_index` and `cell_indexes` then locate
+            the spec's key, parent and listed columns, and are negative where the header lacks one.
         rows: Spreadsheet rows, of these files and maybe others. A row may occur repeatedly.
         specs: The `dataset_specs` table.
         cleaning_log: The `cleaning_log` table.
@@ -77,6 +94,7 @@ class Datasets:
             "sheet",
             "key_column",
             "parent_column",
+            F.col("column_specs.column_name").alias("listed"),
         )
         typed = lookup(sheet_headers(rows), files.select(*DATASET), ["file_id"], "inner")
         named = typed.withColumn("alias", folded("sheet_name"))
@@ -84,9 +102,11 @@ class Datasets:
             {
                 "key_index": index_of("header", F.col("key_column")),
                 "parent_index": index_of("header", F.col("parent_column")),
+                "cell_indexes": F.transform("listed", lambda name: index_of("header", name)),
             }
         )
-        return cls(files, sheets.drop("alias"), rows, specs, warehouse["cleaning_log"])
+        sheets = sheets.drop("alias", "key_column", "parent_column", "listed")
+        return cls(files, sheets, rows, specs, warehouse["cleaning_log"])
 
     def materialized(self) -> Datasets:
         """The same datasets with their sheets computed once, for work that consults them often."""
@@ -123,7 +143,9 @@ class Datasets:
 
     def data_rows(self, sheets: DataFrame) -> DataFrame:
         """The rows below the header of `sheets`, each with the columns of its sheet."""
-        return lookup(self.rows.where(F.col("row_no") > HEADER_ROW), sheets, SHEET, "inner")
+        rows = self.rows.where(F.col("row_no") > HEADER_ROW).withColumn("block", _block())
+        blocks = sheets.withColumn("block", F.explode_outer("blocks")).drop("blocks")
+        return lookup(rows, blocks, [*SHEET, "block"], "inner")
 
     def keyed_rows(self, sheets: DataFrame) -> DataFrame:
         """The data rows of `sheets` whose key is not blank, with that key as `record_id`."""
@@ -131,36 +153,29 @@ class Datasets:
         return rows.withColumn("record_id", value_at("key_index")).dropna(subset="record_id")
 
     def records(self, sheets: DataFrame, **values: Column) -> DataFrame:
-        """Per sheet and `record_id`, the `row_no` and `values` of the first row with that id."""
+        """Per `record_id` of `sole_sheets`, the `row_no` and `values` of the first row with it."""
         firsts = [F.min_by(value, "row_no").alias(name) for name, value in values.items()]
-        grouped = self.keyed_rows(sheets).groupBy(*DATASET, "sheet_name", "record_id")
+        grouped = self.keyed_rows(sheets).groupBy("record_id", *DATASET)
         return grouped.agg(F.min("row_no").alias("row_no"), *firsts)
 
-    def with_column_specs(self, matched: DataFrame) -> DataFrame:
-        """Add the `column_specs` of each row's `spec_id`."""
-        return lookup(matched, self.specs.select("spec_id", "column_specs"), ["spec_id"], "inner")
+    def column_specs(self) -> DataFrame:
+        """One row per column that a spec lists, with its `spec_index` in that list."""
+        listed = self.specs.select("spec_id", F.posexplode("column_specs").alias("spec_index", "it"))
+        return listed.select("spec_id", "spec_index", "it.*")
 
-    def specified_cells(self, wanted: Callable[[Column], Column]) -> DataFrame:
-        """The data cells in the columns whose spec is `wanted`.
+    def with_listed_columns(self, matched: DataFrame) -> DataFrame:
+        """Repeat sheets, or their rows, for each of their `column_specs`, with its `cell_index`."""
+        listed = lookup(matched, self.column_specs(), ["spec_id"], "inner")
+        return listed.withColumn("cell_index", F.get("cell_indexes", F.col("spec_index")))
 
-        Each has its `column_spec` and `column_name`, its `cell_text` and the stripped `value`.
-        """
+    def specified_cells(self) -> DataFrame:
+        """Each data cell in a listed column: the column's spec, `cell_text` and stripped `value`.
 
-        def place(column_spec: Column, spec_index: Column) -> Column:
-            cell_index = index_of("header", column_spec["column_name"])
-            found = wanted(column_spec) & (cell_index >= 0)
-            return F.when(found, struct_of(spec_index=spec_index, cell_index=cell_index))
-
-        places = F.array_compact(F.transform("column_specs", place)).alias("places")
-        sheet = [*DATASET, "sheet_name", "sheet"]
-        # Only the indexes go through the join with the rows; the bulky specs are added after it.
-        placed = self.with_column_specs(self.matching()).select(*sheet, "spec_id", places)
-        cells = self.with_column_specs(self.data_rows(placed)).select("*", F.inline("places"))
-        column_spec = F.get("column_specs", F.col("spec_index"))
-        return cells.select(
-            *sheet,
-            "row_no",
-            column_spec.alias("column_spec"),
-            column_spec["column_name"].alias("column_name"),
-            F.get("cells", F.col("cell_index")).alias("cell_text"),
-        ).withColumn("value", once(stripped("cell_text")))
+        A filter on the spec is pushed down, so that the cells of other columns are not touched.
+        """
+        return (
+            self.with_listed_columns(self.data_rows(self.matching()))
+            .where(F.col("cell_index") >= 0)
+            .withColumn("cell_text", F.get("cells", F.col("cell_index")))
+            .withColumn("value", once(stripped("cell_text")))
+        )

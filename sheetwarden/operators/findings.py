@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import recode, struct_of
+from sheetwarden.functions.columns import recode, reusable, struct_of
 from sheetwarden.operators.responses import BUCKETS, EXPORTED, FAILING
 
 # The buckets that call for action, in the order and with the labels of the summary comment.
@@ -14,9 +14,10 @@ _ACTIONABLE = {"errors": "Error", "admin_errors": "Error", "warnings": "Warning"
 
 def finding_rows(runs: DataFrame, key: str = "run_id") -> DataFrame:
     """One row per finding."""
-    return runs.select(key, F.inline("findings"))
+    return runs.select(key, F.inline_outer("findings")).dropna(subset="bucket")
 
 
+@reusable
 def findings_in(*buckets: str) -> Column:
     """Those of a run's findings that lie in the given buckets."""
     return F.filter("findings", lambda finding: finding["bucket"].isin(*buckets))
@@ -33,6 +34,7 @@ def exported_findings(runs: DataFrame) -> DataFrame:
     return flat.select("run_id", "position", "finding.*")
 
 
+@reusable
 def bucket_counts() -> dict[str, Column]:
     """The number of a run's findings in each bucket."""
     buckets = F.col("findings.bucket")

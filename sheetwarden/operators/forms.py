@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import first_match, once, struct_of
+from sheetwarden.functions.columns import first_match, once, reusable, struct_of
 from sheetwarden.functions.json_reading import parse_in_order
 from sheetwarden.functions.text import or_text, stripped
 from sheetwarden.options import DEFAULTS, Options
 
-_FORM = """struct<
+_FORM = """
     design: struct<questions: map<string, struct<
         label: string, questionKey: string, choices: array<struct<id: string, label: string>>>>>,
-    state: struct<answers: map<string, struct<text: string, choices: array<string>>>>>"""
+    state: struct<answers: map<string, struct<text: string, choices: array<string>>>>"""
 
 # Phrases that mark the questions for the published resource and for the requested action.
 _RESOURCE_PHRASES = ("link to the resource", "repository")
@@ -32,17 +32,21 @@ def form_questions(forms: DataFrame) -> DataFrame:
     anything was chosen, else the typed text, and null if that leaves nothing.
     """
     form = F.when(is_request_form(), parse_in_order("form_json", _FORM))
-    questions = F.transform(F.map_entries("form.design.questions"), _with_answer)
     labels = F.nullif(F.array_join("selected.choice_label", ", "), F.lit(""))
     answer = F.when(F.array_size("selected") > 0, labels).otherwise(stripped("typed"))
     return (
         forms.select("issue_id", once(form).alias("form"))
-        .select("issue_id", F.inline_outer(questions))
+        .select("issue_id", F.inline_outer(_questions()))
         .withColumn("answer_text", answer)
         .drop("typed")
     )
 
 
+@reusable
+def _questions() -> Column:
+    return F.transform(F.map_entries("form.design.questions"), _with_answer)
+
+
 def _with_answer(entry: Column, position: Column) -> Column:
     question = entry["value"]
     answer = F.try_element_at("form.state.answers", entry["key"])
@@ -71,7 +75,8 @@ def selected_choices(forms: DataFrame) -> DataFrame:
     """One row per ticked choice. `choice_label` is null if the form gives that id no label."""
     return (
         form_questions(forms)
-        .select("issue_id", "question_pos", F.posexplode("selected").alias("choice_pos", "choice"))
+        .select("*", F.posexplode_outer("selected").alias("choice_pos", "choice"))
+        .dropna(subset="choice_pos")
         .select("issue_id", "question_pos", "choice_pos", "choice.*")
     )
 

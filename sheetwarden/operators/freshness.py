@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import struct_of
+from sheetwarden.functions.columns import reusable, struct_of
 from sheetwarden.operators.skew import lookup, with_history
 from sheetwarden.operators.tickets import current_tickets, summarize_snapshots
 from sheetwarden.options import DEFAULTS, Options
 
 
+@reusable
 def report_state() -> Column:
     """How a summarised ticket's report stands to its dataset. Unreadable times rank lowest."""
     report_at, dataset_at = F.col("report_at"), F.col("dataset_at")

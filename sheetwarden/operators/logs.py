@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import once, recode, struct_of
+from sheetwarden.functions.columns import once, recode, reusable, struct_of
 from sheetwarden.functions.json_reading import DOCUMENT, with_document
 from sheetwarden.functions.links import without_secrets
 from sheetwarden.functions.times import millis_between, zoned_instant
@@ -13,6 +13,8 @@ from sheetwarden.operators.skew import lookup, with_history
 from sheetwarden.sources.workspace import materialize
 
 _FIXED_MEMBERS = ("timestamp", "level", "logger", "message")
+_KNOWN_TEXTS = ("issue_key", "exception_type", "secure_link")
+_KNOWN_INTEGERS = ("duration_ms", "status_code")
 _LINE_ORDER = ("logged_at", "line_id")
 _JOB_START = "job started"
 _JOB_ENDS = {"job finished": "finished", "job skipped": "skipped", "job failed": "failed"}
@@ -25,31 +27,42 @@ def parse_log_lines(logs: DataFrame) -> DataFrame:
     `logger` and `message`; all parsed columns are null otherwise. `extras` maps every other
     member to its JSON text, and `redacted_line` is the line without secrets in `secure_link`.
     """
+    return (
+        with_document(logs, "log_line")
+        .withColumn("fixed", _fixed_members())
+        .withColumns(_parsed_columns())
+        .drop("document", "fixed")
+        .dropDuplicates(["line_id"])
+    )
+
+
+@reusable
+def _fixed_members() -> Column:
     fixed = struct_of(
         logged_at=zoned_instant(DOCUMENT["timestamp"].string()),
         log_level=DOCUMENT["level"].string(),
         logger=DOCUMENT["logger"].string(),
         message=DOCUMENT["message"].string(),
     )
+    return once(fixed)
+
+
+@reusable
+def _parsed_columns() -> dict[str, Column]:
     texts = F.concat("fixed.log_level", "fixed.logger", "fixed.message")
     well_formed = F.col("fixed.logged_at").isNotNull() & texts.isNotNull()
     members = DOCUMENT.cast("map<string,variant>")
     extras = F.map_filter(members, lambda name, _: ~name.isin(*_FIXED_MEMBERS))
     parsed = {
         **{name: F.col("fixed")[name] for name in ("logged_at", "log_level", "logger", "message")},
-        **{name: DOCUMENT[name].string() for name in ("issue_key", "exception_type", "secure_link")},
-        **{name: DOCUMENT[name].integer() for name in ("duration_ms", "status_code")},
+        **{name: DOCUMENT[name].string() for name in _KNOWN_TEXTS},
+        **{name: DOCUMENT[name].integer() for name in _KNOWN_INTEGERS},
         "extras": F.transform_values(extras, lambda _, value: F.to_json(value)),
         "redacted_line": _redacted_line(members),
     }
-    return (
-        with_document(logs, "log_line")
-        .withColumn("fixed", once(fixed))
-        .withColumn("well_formed", well_formed)
-        .withColumns({name: F.when(F.col("well_formed"), value) for name, value in parsed.items()})
-        .drop("document", "fixed")
-        .dropDuplicates(["line_id"])
-    )
+    return {"well_formed": well_formed} | {
+        name: F.when(well_formed, value) for name, value in parsed.items()
+    }
 
 
 def _redacted_line(members: Column) -> Column:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import let, struct_of
+from sheetwarden.functions.cells import index_of
+from sheetwarden.functions.columns import let, reusable, struct_of
 from sheetwarden.functions.text import or_text
 from sheetwarden.operators.details import stack_tables, table_cells, with_budget
 from sheetwarden.operators.findings import findings_in
@@ -36,6 +37,7 @@ def report_name(options: Options = DEFAULTS) -> Column:
     return F.concat(F.lit(options.report_prefix), "issue_key", F.lit(".xlsx"))
 
 
+@reusable
 def cover_text(options: Options = DEFAULTS) -> Column:
     """A run's provenance: which file was validated, when, and by which versions."""
     facts = {
@@ -94,7 +96,7 @@ def report_contents(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     return per_run.withColumns(
         {
             "summary": F.when(F.col("truncated"), with_notice).otherwise(F.col("summary")),
-            "detail_names": detail_sheet_names(F.col("details.rule")),
+            "detail_names": detail_sheet_names("details.rule"),
         }
     )
 
@@ -103,6 +105,7 @@ def _summary_line(position: Column, **texts: Column) -> Column:
     return struct_of(position=position, **{name: texts[name] for name in SUMMARY_HEADERS})
 
 
+@reusable
 def _truncation_notice(options: Options) -> Column:
     message = f"Detailed findings have been truncated to the first {options.max_detail_rows} rows."
     return _summary_line(
@@ -115,8 +118,9 @@ def _truncation_notice(options: Options) -> Column:
     )
 
 
-def detail_sheet_names(rules: Column) -> Column:
-    """A legal tab name for each rule in turn, unique regardless of letter case.
+@reusable
+def detail_sheet_names(rules: str) -> Column:
+    """A legal tab name for each element of the column `rules`, unique regardless of letter case.
 
     A name given a suffix can collide with a later rule's own, so this is a fold over the rules
     and not a count per stem.
@@ -143,9 +147,8 @@ def detail_sheet_names(rules: Column) -> Column:
         chosen = F.array(first_free(stem(rule), names["key"]))
         return F.concat(names, F.transform(chosen, lambda it: struct_of(name=it, key=F.lower(it))))
 
-    return F.aggregate(rules, F.array().cast("array<struct<name string, key string>>"), take_name)[
-        "name"
-    ]
+    none_taken = F.array().cast("array<struct<name: string, key: string>>")
+    return F.aggregate(rules, none_taken, take_name)["name"]
 
 
 def summary_rows(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
@@ -175,7 +178,7 @@ def widen_details(sheets: DataFrame, rule: str, columns: list[str]) -> DataFrame
     """One rule's rows from all `detail_sheets`, with a column `detail_<name>` per name given."""
 
     def cells(name: str) -> Column:
-        return F.get("table.cells", F.array_position("table.name", name).cast("int") - 1)
+        return F.coalesce(F.get("table.cells", index_of("table.name", name)), F.array())
 
     # The first column is zipped in too, to keep rows that have none of the requested ones.
     rows = F.arrays_zip(
@@ -202,6 +205,12 @@ def build_reports(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
         cover_text(options).alias("cover_text"),
         "findings",
     )
+    contents = report_contents(covered, options)
+    return contents.select("run_id", "report_name", _layout().alias("sheets"))
+
+
+@reusable
+def _layout() -> Column:
     cover = _sheet(COVER_SHEET, {None: F.array("cover_text")})
     summary = _sheet(
         SUMMARY_SHEET, {header: F.col(f"summary.{name}") for name, header in SUMMARY_HEADERS.items()}
@@ -210,12 +219,11 @@ def build_reports(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     details = F.zip_with(
         "detail_names", "details.table", lambda name, table: struct_of(sheet_name=name, table=table)
     )
-    sheets = (
+    return (
         F.when(F.size("summary") == 0, F.array(summary))
         .when(F.size("details") == 0, F.array(cover, summary, notice))
         .otherwise(F.concat(F.array(cover, summary), details))
     )
-    return report_contents(covered, options).select("run_id", "report_name", sheets.alias("sheets"))
 
 
 def _sheet(name: str, cells_by_header: dict[str | None, Column]) -> Column:

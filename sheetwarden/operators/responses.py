@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import let, struct_of
-from sheetwarden.functions.detail_text import detail_tables
+from sheetwarden.functions.columns import let, reusable, struct_of
+from sheetwarden.functions.detail_text import detail_json, detail_tables
 from sheetwarden.functions.json_reading import DOCUMENT, with_document
 from sheetwarden.functions.text import or_text
 
@@ -39,27 +39,39 @@ FOR_REPORTS = (*TEXTS, "detail_rows", "detail_table")
 
 # The findings of a response that is no JSON object.
 _UNREADABLE = (
-    '{"value": {"admin_errors": [{"rule": "SCHEMA_MISMATCH", "severity": "ADMIN",'
-    ' "message": "Unreadable validator response"}]}}'
+    '[{"admin_errors": [{"rule": "SCHEMA_MISMATCH", "severity": "ADMIN",'
+    ' "message": "Unreadable validator response"}]}]'
 )
+# Members of a finding that need a second reading, as a variant loses member order and spelling.
+_VERBATIM = {"details": detail_json, "detail_table": detail_tables}
 
 
-def read_runs(responses: DataFrame, members: Sequence[str] = ()) -> DataFrame:
+def read_runs(responses: DataFrame, members: Sequence[str] = (), graded: bool = False) -> DataFrame:
     """One run per distinct `run_id` of a table or stream, however damaged its response.
 
-    Adds `broken`, `parse_tier` (strict, tolerant or broken), `success` as the validator stated
-    it, the `METADATA` columns and `findings`. A finding has `bucket`, `seq`, `rule` and the
-    `members` asked for, since each costs parsing and shuffling:
+    Adds `broken`, `success` as the validator stated it, the `METADATA` columns, `findings` and, if
+    `graded`, the `parse_tier`: strict, tolerant or broken. A finding has `bucket`, `seq`, `rule`
+    and only the `members` asked for, since each costs parsing and shuffling:
 
     * any of `TEXTS`;
     * `details`, its details object as JSON;
     * `detail_rows`, the number of rows that its details expand to, null if they do not;
     * `detail_table`, those rows as an array of `(name, cells)` columns.
     """
-    if "detail_table" in members:
-        # Expanded details outweigh the response, so here the text is shuffled instead.
-        return _parse(responses.dropDuplicates(["run_id"]), members)
-    return _parse(responses, members).dropDuplicates(["run_id"])
+    readable = F.when(F.col("document").isNotNull(), F.col("response"))
+    verbatim = {name: read(readable) for name, read in _VERBATIM.items() if name in members}
+    fallback = {
+        "broken": F.col("document").isNull(),
+        "document": F.coalesce("document", F.parse_json(F.lit(_UNREADABLE))),
+    }
+    columns = {**_run_columns(), "findings": _findings(tuple(members))}
+    return (
+        with_document(responses, "response")
+        .withColumns(verbatim | fallback)
+        .withColumns(columns | ({"parse_tier": _parse_tier()} if graded else {}))
+        .drop("document", *verbatim)
+        .dropDuplicates(["run_id"])
+    )
 
 
 def has_passed() -> Column:
@@ -67,66 +79,43 @@ def has_passed() -> Column:
     return F.col("success").eqNullSafe(True)
 
 
-def _parse(responses: DataFrame, members: Sequence[str]) -> DataFrame:
+@reusable
+def _run_columns() -> dict[str, Column]:
     broken = F.col("broken")
     metadata = {name: DOCUMENT["metadata"][member].string() for name, member in METADATA.items()}
-    metadata["validated_type"] = F.when(broken, F.col("dataset_type")).otherwise(
-        metadata["validated_type"]
-    )
-    companions = _companions(members)
-    parsed = with_document(responses, "response").withColumns(
-        {
-            **companions,
-            "broken": F.col("document").isNull(),
-            "document": F.coalesce("document", F.parse_json(F.lit(_UNREADABLE))),
-        }
-    )
-    tier = F.when(broken, "broken").when(_is_strict(), "strict").otherwise("tolerant")
-    return parsed.withColumns(
-        {
-            "parse_tier": tier,
-            "success": ~broken & DOCUMENT["success"].boolean(),
-            **metadata,
-            "findings": _findings(members, list(companions)),
-        }
-    ).drop("document", *companions)
-
-
-def _companions(members: Sequence[str]) -> dict[str, Column]:
-    """Second readings of the buckets, for what a variant loses: member order and spelling."""
-    readable = F.when(F.col("document").isNotNull(), F.col("response"))
-    companions = {}
-    if "details" in members:
-        lists = ", ".join(f"{name} array<string>" for name in (*BUCKETS, *_SINGULARS.values()))
-        companions["item_json"] = F.from_json(readable, lists)
-    if "detail_table" in members:
-        companions["item_table"] = detail_tables(readable)
-    return companions
+    requested_type = F.when(broken, F.col("dataset_type"))
+    return {
+        "success": ~broken & DOCUMENT["success"].boolean(),
+        **metadata,
+        "validated_type": F.coalesce(metadata["validated_type"], requested_type),
+    }
 
 
-def _findings(members: Sequence[str], companions: Sequence[str]) -> Column:
+@reusable
+def _findings(members: tuple[str, ...]) -> Column:
     texts = [name for name in members if name in TEXTS]
+    verbatim = [name for name in members if name in _VERBATIM]
     fields = [f"{name}: binary" for name in ("rule", *texts)]
     if "detail_rows" in members:
         fields.append("details: map<string, array<struct<>>>")
-    elif "details" in members:
-        fields.append("details: struct<>")
 
     def entries(name: str) -> Column:
         items = DOCUMENT[name].cast(f"array<struct<{', '.join(fields)}>>").alias("item")
-        return F.arrays_zip(items, *(F.col(other)[name].alias(other) for other in companions))
+        readings = [F.coalesce(F.col(member)[name], F.array()).alias(member) for member in verbatim]
+        return F.arrays_zip(items, *readings)
 
     def finding(bucket: Column, entry: Column, seq: Column) -> Column:
         item = entry["item"]
         values = {name: item[name].cast("string") for name in texts}
-        if "details" in members:
-            as_json = F.get_json_object(entry["item_json"], "$.details")
-            values["details"] = F.when(item["details"].isNotNull(), as_json)
         if "detail_rows" in members:
             values["detail_rows"] = _detail_rows(item["details"])
-        if "detail_table" in members:
-            values["detail_table"] = entry["item_table"]
-        return struct_of(bucket=bucket, seq=seq.cast("bigint"), rule=_rule(item), **values)
+        return struct_of(
+            bucket=bucket,
+            seq=seq.cast("bigint"),
+            rule=or_text(item["rule"].cast("string")),
+            **values,
+            **{name: entry[name] for name in verbatim},
+        )
 
     def findings_of(bucket: Column) -> Column:
         objects = F.filter(bucket["entries"], lambda entry: entry["item"].isNotNull())
@@ -136,11 +125,7 @@ def _findings(members: Sequence[str], companions: Sequence[str]) -> Column:
     return F.flatten(F.array_compact(F.transform(F.array(*buckets), findings_of)))
 
 
-def _rule(item: Column) -> Column:
-    return or_text(item["rule"].cast("string"))
-
-
-def _by_any_name(bucket: str, read) -> Column:
+def _by_any_name(bucket: str, read: Callable[[str], Column]) -> Column:
     if bucket not in _SINGULARS:
         return read(bucket)
     return F.when(DOCUMENT.has(bucket), read(bucket)).otherwise(read(_SINGULARS[bucket]))
@@ -158,8 +143,9 @@ def _detail_rows(details: Column) -> Column:
     return let(lengths, rows).cast("bigint")
 
 
-def _is_strict() -> Column:
-    """Whether the document has every member that the response format requires, rightly typed."""
+@reusable
+def _parse_tier() -> Column:
+    """A response is strict if it has every member that the format requires, rightly typed."""
     summary = DOCUMENT["summary"]
     counters = [
         F.coalesce(summary[name].kind(), summary[_SINGULARS.get(name, name)].kind())
@@ -180,7 +166,8 @@ def _is_strict() -> Column:
         *(DOCUMENT["metadata"][member].kind() == "STRING" for member in METADATA.values()),
         F.forall(all_items, _is_strict_finding),
     ]
-    return functools.reduce(operator.and_, conditions)
+    strict = functools.reduce(operator.and_, conditions)
+    return F.when(F.col("broken"), "broken").when(strict, "strict").otherwise("tolerant")
 
 
 def _is_strict_finding(item: Column) -> Column:
@@ -196,6 +183,7 @@ def _is_strict_finding(item: Column) -> Column:
     )
 
 
+@reusable
 def response_json() -> Column:
     """A run whose findings have `FOR_REPORTS`, in the format that `read_runs` grades strict."""
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,8 @@ def implausible_values(datasets: Datasets, limits_by_type: Mapping[str, Limits])
     }
     limited = {column for by_column in limits_by_type.values() for column in by_column}
     return (
-        datasets.specified_cells(lambda spec: spec["column_name"].isin(sorted(limited)))
+        datasets.specified_cells()
+        .where(F.col("column_name").isin(sorted(limited)))
         .withColumn("limits", recode(F.concat_ws("/", "dataset_type", "column_name"), limits))
         .where(~as_number(F.col("value")).between(F.col("limits")[0], F.col("limits")[1]))
         .select(*_CELL, F.array_join(F.col("limits").cast("array<string>"), " to ").alias("expected"))
@@ -48,11 +50,12 @@ def implausible_values(datasets: Datasets, limits_by_type: Mapping[str, Limits])
 
 def dates_after_landing(datasets: Datasets) -> DataFrame:
     """Dates more than a day, for time zones, after their file was handed in."""
-    dates = datasets.specified_cells(lambda spec: spec["data_type"] == "date").select(*_CELL)
     landings = datasets.files.select(*DATASET, utc_date("landed_at").alias("landed_on"))
-    too_late = F.col("value").try_cast("date") > F.date_add("landed_on", 1)
-    readable = dates.where(is_date(F.col("value")))
-    return lookup(readable, landings, DATASET, "inner").where(too_late).select(*_CELL).distinct()
+    dated = replace(datasets, sheets=lookup(datasets.sheets, landings, DATASET, "inner"))
+    value = F.col("value")
+    too_late = is_date(value) & (value.try_cast("date") > F.date_add("landed_on", 1))
+    dates = dated.specified_cells().where(F.col("data_type") == "date")
+    return dates.where(too_late).select(*_CELL).distinct()
 
 
 RULE_PACKS = (

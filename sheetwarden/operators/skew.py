@@ -26,6 +26,16 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     return rows.join(packed, F.struct(*key) == F.col("_key"), how).drop("_key")
 
 
+def across_cores(rows: DataFrame, key: str) -> DataFrame:
+    """Share out rows by a unique key, where their size says nothing of the work that they cause.
+
+    Adaptive execution would merge small partitions, even of rows that each stand for a file.
+    """
+    spark = rows.sparkSession
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), key)
+
+
 def newest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **more: Column) -> DataFrame:
     """Per key, the row that is last by the unique `order`, plus `more` aggregates of all its rows.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import first_match, once, recode, struct_of
+from sheetwarden.functions.columns import first_match, once, recode, reusable, struct_of
 from sheetwarden.functions.json_reading import DOCUMENT, JsonValue, with_document
 from sheetwarden.options import DEFAULTS, Options
 
@@ -37,22 +37,33 @@ def normalize_submissions(rows: DataFrame) -> DataFrame:
     Types are strict, absent fields take their defaults and unknown members are dropped. A
     dropdown `dataset_type` is unwrapped and lower-cased. Invalid rows have null fields.
     """
+    return (
+        with_document(rows, "body")
+        .withColumn("sent", _sent_fields())
+        .withColumn("reject_reason", _reject_reason())
+        .withColumns(_normalized_fields())
+        .drop("document", "sent")
+    )
+
+
+@reusable
+def _sent_fields() -> Column:
+    """Each payload field as sent; null if it is absent or of the wrong type."""
     dataset_type = DOCUMENT["dataset_type"]
     sent = {name: DOCUMENT[name].string() for name in PAYLOAD_FIELDS} | {
         "dataset_type": F.lower(F.coalesce(dataset_type.string(), dataset_type["value"].string())),
         "force_revalidation": _flag(DOCUMENT["force_revalidation"]),
     }
+    return once(struct_of(**sent))
+
+
+@reusable
+def _normalized_fields() -> dict[str, Column]:
     valid = F.col("reject_reason").isNull()
-    fields = {
-        name: F.when(valid, F.coalesce(sent[name], F.lit(default)))
+    return {"valid": valid} | {
+        name: F.when(valid, F.coalesce(f"sent.{name}", F.lit(default)))
         for name, default in PAYLOAD_DEFAULTS.items()
     }
-    return (
-        with_document(rows, "body")
-        .withColumn("reject_reason", once(_reject_reason(sent)))
-        .withColumns({"valid": valid, **fields})
-        .drop("document")
-    )
 
 
 def _flag(value: JsonValue) -> Column:
@@ -63,7 +74,9 @@ def _flag(value: JsonValue) -> Column:
     return F.when(word.isNotNull(), spelled).otherwise(counted)
 
 
-def _reject_reason(sent: dict[str, Column]) -> Column:
+@reusable
+def _reject_reason() -> Column:
+    sent = F.col("sent")
     expected = dict.fromkeys(_OPTIONAL_TEXTS, "a string") | {
         "dataset_type": "a string or an object with a string value",
         "force_revalidation": "a boolean",
@@ -73,14 +86,13 @@ def _reject_reason(sent: dict[str, Column]) -> Column:
         for name, kind in expected.items()
     ]
     bad_link = ~DOCUMENT["secure_link"].kind().isin("STRING", "VOID")
-    return first_match(
-        [
-            (F.col("document").isNull(), "body is not a JSON object"),
-            (sent["issue_key"].isNull(), "issue_key is required and must be a string"),
-            *mistyped,
-            (bad_link, "secure_link must be a string or null"),
-        ]
-    )
+    reasons = [
+        (F.col("document").isNull(), "body is not a JSON object"),
+        (sent["issue_key"].isNull(), "issue_key is required and must be a string"),
+        *mistyped,
+        (bad_link, "secure_link must be a string or null"),
+    ]
+    return once(first_match(reasons))
 
 
 def submission_body(**fields: Column) -> Column:

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import struct_of
+from sheetwarden.functions.columns import reusable, struct_of
 from sheetwarden.functions.times import lenient_instant
 from sheetwarden.operators.skew import newest
 from sheetwarden.options import DEFAULTS, Options
@@ -86,7 +86,8 @@ def classify_attachments(snapshots: DataFrame, options: Options = DEFAULTS) -> D
     filename = F.col("filename")
     return (
         current_snapshots(names)
-        .select("issue_key", F.posexplode("filename").alias("pos", "filename"))
+        .select("issue_key", F.posexplode_outer("filename").alias("pos", "filename"))
+        .dropna(subset="pos")
         .withColumns(
             {
                 "is_report": is_report(filename, options),
@@ -103,13 +104,20 @@ def summarize_snapshots(snapshots: DataFrame, options: Options = DEFAULTS) -> Da
     `report_at` and `dataset_at` are the newest readable upload times. `latest_dataset` is the
     attachment to validate, out of `candidates` pickable ones.
     """
+    return snapshots.select("issue_key", *SNAPSHOT_ORDER, "issue_id", *_summary(options))
+
+
+def current_tickets(snapshots: DataFrame, options: Options = DEFAULTS) -> DataFrame:
+    """The summary of each ticket's current snapshot."""
+    return current_snapshots(summarize_snapshots(snapshots, options))
+
+
+@reusable
+def _summary(options: Options) -> tuple[Column, ...]:
     reports = F.filter(_ATTACHMENTS, lambda it: is_report(it["filename"], options))
     datasets = F.filter(_ATTACHMENTS, lambda it: is_guard_dataset(it["filename"], options))
     candidates = _ranked_candidates(options)
-    return snapshots.select(
-        "issue_key",
-        *SNAPSHOT_ORDER,
-        "issue_id",
+    return (
         _any(reports).alias("has_report"),
         _any(datasets).alias("has_dataset"),
         _last_upload(reports).alias("report_at"),
@@ -119,11 +127,6 @@ def summarize_snapshots(snapshots: DataFrame, options: Options = DEFAULTS) -> Da
     )
 
 
-def current_tickets(snapshots: DataFrame, options: Options = DEFAULTS) -> DataFrame:
-    """The summary of each ticket's current snapshot."""
-    return current_snapshots(summarize_snapshots(snapshots, options))
-
-
 def _any(attachments: Column) -> Column:
     return F.coalesce(F.array_size(attachments) > 0, F.lit(False))
 

@@ -9,6 +9,7 @@ from sheetwarden.operators import publishing, reports
 from sheetwarden.operators.comments import comment_on_runs
 from sheetwarden.operators.findings import finding_rows
 from sheetwarden.operators.responses import FOR_REPORTS, TEXTS, read_runs
+from sheetwarden.operators.skew import across_cores
 from sheetwarden.operators.submissions import route_deliveries
 from sheetwarden.operators.triage import tickets_with_context, triage
 from sheetwarden.operators.workbooks import measure_reports
@@ -30,7 +31,7 @@ def run_response_ingest(responses: DataFrame, output: str) -> TableFamily:
     """Load responses into the `response_tables`. A run that is there already is replaced."""
     tables = response_tables(responses.sparkSession, output)
     with scratch_scope():
-        parsed = read_runs(responses, (*TEXTS, "details"))
+        parsed = read_runs(responses, (*TEXTS, "details"), graded=True)
         runs = materialize(parsed.withColumn("response", F.when(F.col("broken"), F.col("response"))))
         tables.replace(
             runs=runs.drop("response", "broken", "findings"),
@@ -86,8 +87,7 @@ def run_workbook_export(
 
 def verify_export(manifest: DataFrame) -> DataFrame:
     """Open every file of an export's manifest and add what it holds."""
-    tasks = manifest.sparkSession.sparkContext.defaultParallelism
-    files = manifest.repartition(tasks, "run_id").select(
+    files = across_cores(manifest, "run_id").select(
         F.col("run_id").alias("file_id"), load_file("path").alias("workbook")
     )
     contents = measure_reports(extract_rows(files)).withColumnRenamed("file_id", "run_id")

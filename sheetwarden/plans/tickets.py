@@ -46,7 +46,7 @@ def load_responses(responses: DataFrame, output: str, load: int | None = None) -
     statuses, counted = status_table(spark, output), LoadTable(spark, f"{output}/counted_runs")
     load = next_load(counted) if load is None else load
     if load not in counted.loads():
-        runs = read_runs(responses).select(
+        runs = read_runs(responses, graded=True).select(
             "issue_key", "run_id", "finished_at", "success", "parse_tier"
         )
         if counted.has_loads():

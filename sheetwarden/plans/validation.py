@@ -16,7 +16,7 @@ from sheetwarden.operators.validation import Validation, validate
 from sheetwarden.operators.workbooks import as_sheet_rows
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.load_table import LoadTable, TableFamily
-from sheetwarden.sources.warehouse import Warehouse, spread
+from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workbooks import extract_rows
 from sheetwarden.sources.workspace import materialize, scratch_scope
 
@@ -62,7 +62,7 @@ def run_workbook_validation(
     files = warehouse["dataset_files"].dropna(subset="workbook")
     tables = validation_tables(warehouse.spark, output)
     with scratch_scope():
-        rows = materialize(as_sheet_rows(extract_rows(spread(files))))
+        rows = materialize(as_sheet_rows(extract_rows(warehouse.spread("dataset_files", "file_id"))))
         validation = validate(Datasets.open(warehouse, files.select(*_FILE_COLUMNS), rows), rules)
         extents = rows.groupBy("file_id").agg(
             F.count_distinct("sheet_name").alias("sheets"),

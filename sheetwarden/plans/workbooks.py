@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetwarden.operators.resolution import size_status
+from sheetwarden.operators.skew import across_cores
 from sheetwarden.operators.workbooks import as_cells, unreadable_files
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.files import load_file, save_file, workbook_path
 from sheetwarden.sources.sinks import append_new, read_back
-from sheetwarden.sources.warehouse import spread
 from sheetwarden.sources.workbooks import extract_rows
 
 
@@ -21,8 +21,7 @@ def land_workbooks(files: DataFrame, output: str) -> DataFrame:
     """
     path = workbook_path(files.sparkSession, f"{output}/workbooks", "file_id")
     manifest = (
-        spread(files)
-        .withColumn("path", F.when(F.col("workbook").isNotNull(), path))
+        files.withColumn("path", F.when(F.col("workbook").isNotNull(), path))
         .withColumn("landed_bytes", save_file("path", "workbook"))
         .drop("workbook")
     )
@@ -33,10 +32,8 @@ def land_workbooks(files: DataFrame, output: str) -> DataFrame:
 def load_landed(manifest: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     """Add each file's size `status` and, only if that is `accepted`, its bytes as `workbook`."""
     accepted_path = F.when(F.col("status") == "accepted", F.col("path"))
-    # A manifest is tiny next to its files, so its own splits are no measure of the work.
-    tasks = manifest.sparkSession.sparkContext.defaultParallelism
     return (
-        manifest.repartition(tasks, "file_id")
+        across_cores(manifest, "file_id")
         .withColumn("status", size_status(options))
         .withColumn("workbook", load_file(accepted_path))
     )
@@ -44,7 +41,7 @@ def load_landed(manifest: DataFrame, options: Options = DEFAULTS) -> DataFrame:
 
 def run_workbook_ingest(files: DataFrame, output: str) -> DataFrame:
     """Extract all workbooks into `cells`, listing the unreadable in `quarantine`; return `cells`."""
-    cells = as_cells(extract_rows(spread(files.select("file_id", "workbook").dropna())))
+    cells = as_cells(extract_rows(files))
     append_new(cells, f"{output}/cells", ["file_id", "sheet_name", "row_no", "col_no"])
     stored = read_back(cells, f"{output}/cells")
     append_new(unreadable_files(stored), f"{output}/quarantine", ["file_id"])

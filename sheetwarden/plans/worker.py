@@ -18,7 +18,7 @@ from sheetwarden.operators.comments import FORM_CONTEXT, with_comment
 from sheetwarden.operators.datasets import DATASET, Datasets
 from sheetwarden.operators.findings import tally_rules
 from sheetwarden.operators.rules import STANDARD_RULES, Rule
-from sheetwarden.operators.skew import lookup
+from sheetwarden.operators.skew import across_cores, lookup
 from sheetwarden.operators.submissions import dead_letters, route_deliveries
 from sheetwarden.operators.triage import READY, RETRYABLE, triage
 from sheetwarden.operators.validation import validate
@@ -27,7 +27,7 @@ from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.plans.logs import write_audit
 from sheetwarden.plans.reporting import write_report_files
 from sheetwarden.sources.sinks import append_new, concurrently, not_yet_stored
-from sheetwarden.sources.warehouse import Warehouse, spread
+from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workbooks import extract_rows
 from sheetwarden.sources.workspace import materialize, scratch_scope
 
@@ -101,7 +101,7 @@ class Worker:
 
     def _report(self, runs: DataFrame) -> DataFrame:
         """Write each run's workbook and add its comment, which tells of the workbook's size."""
-        written = write_report_files(runs, f"{self.output}/workbooks", self.options)
+        written = write_report_files(across_cores(runs, "run_id"), f"{self.output}/workbooks", self.options)
         commented = with_comment(tally_rules(runs).join(written, "run_id"), self.options)
         return commented.select(*written.columns, *_RUN_KEY, "success", "violations", "comment_json")
 
@@ -133,17 +133,15 @@ def _open_datasets(warehouse: Warehouse, wanted: DataFrame) -> Datasets:
     in_scope = _scan_filter(file_ids)
     files = warehouse["dataset_files"].where(in_scope)
     stored = warehouse["sheet_rows"].where(in_scope)
-    workbooks = files.select("file_id", "workbook").dropna()
-    needed = spread(workbooks).join(file_ids, "file_id", "left_semi")
-    stored_ids = stored.select("file_id").distinct()
+    workbooks = warehouse.spread("dataset_files", "file_id").where(in_scope).dropna(subset="workbook")
+    needed = workbooks.join(file_ids, "file_id", "left_semi")
     # Files that have both are rare. Knowing them up front spares the rows a shuffle by file.
-    extracted, superseded = concurrently(
-        warehouse.spark,
-        lambda: materialize(as_sheet_rows(extract_rows(needed))),
-        lambda: materialize(stored_ids.join(workbooks, "file_id", "left_semi")),
+    superseded = stored.select("file_id").distinct().join(workbooks, "file_id", "left_semi")
+    extracted, none_superseded = concurrently(
+        warehouse.spark, lambda: materialize(as_sheet_rows(extract_rows(needed))), superseded.isEmpty
     )
-    if not superseded.isEmpty():
-        stored = lookup(stored, superseded, ["file_id"], "left_anti")
+    if not none_superseded:
+        stored = lookup(stored, materialize(superseded), ["file_id"], "left_anti")
     described = wanted.join(files.select("file_id", "landed_at"), "file_id")
     datasets = Datasets.open(warehouse, described, stored.unionByName(extracted))
     return replace(datasets, cleaning_log=datasets.cleaning_log.where(in_scope))

@@ -28,7 +28,7 @@ def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _datasets(spark: SparkSession, data_dir: str) -> Datasets:
-    return Datasets.open(Warehouse(spark, data_dir))
+    return Datasets.open(Warehouse(spark, data_dir)).materialized()
 
 
 def rule_failure_trends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from sheetwarden.operators import comments, details, findings, publishing, reports
 from sheetwarden.operators.responses import FOR_REPORTS, METADATA, TEXTS, read_runs
-from sheetwarden.operators.triage import tickets_with_context
+from sheetwarden.operators.submissions import route_deliveries
+from sheetwarden.operators.triage import tickets_with_context, triage
 from sheetwarden.plans import reporting
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import scratch_folder
@@ -36,7 +37,8 @@ def response_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def response_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs whose response broke the format, and how many findings they still give."""
-    damaged = _runs(spark, data_dir).where(F.col("parse_tier") != "strict")
+    runs = read_runs(_responses(spark, data_dir), graded=True)
+    damaged = runs.where(F.col("parse_tier") != "strict")
     return damaged.select("run_id", "parse_tier", "success", F.size("findings").alias("findings"))
 
 
@@ -180,6 +182,12 @@ def publish_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return routed.select("run_id", "issue_key", "route", "desk_id", "size_text")
 
 
+def failure_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notices that no dataset was found or that validation was given up, once per message."""
+    warehouse = Warehouse(spark, data_dir)
+    return publishing.notices(triage(route_deliveries(warehouse["queue_deliveries"]), warehouse))
+
+
 def publish_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox after the publishing job has run twice, holding each item once."""
     warehouse, output = Warehouse(spark, data_dir), scratch_folder(spark, "outbox")

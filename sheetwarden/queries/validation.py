@@ -17,12 +17,12 @@ from sheetwarden.sources.workspace import scratch_folder
 
 
 def _datasets(spark: SparkSession, data_dir: str) -> Datasets:
-    return Datasets.open(Warehouse(spark, data_dir))
+    return Datasets.open(Warehouse(spark, data_dir)).materialized()
 
 
 def dataset_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the kept workbooks as files, then load and fingerprint those within the size cap."""
-    files = Warehouse(spark, data_dir)["dataset_files"]
+    files = Warehouse(spark, data_dir).spread("dataset_files", "file_id")
     manifest = workbooks.land_workbooks(files, scratch_folder(spark, "landing"))
     return workbooks.load_landed(manifest).select(
         "file_id",
@@ -35,19 +35,19 @@ def dataset_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every kept workbook, and one row for each that cannot be read."""
-    files = Warehouse(spark, data_dir)["dataset_files"]
+    files = Warehouse(spark, data_dir).spread("dataset_files", "file_id")
     return workbooks.run_workbook_ingest(files, scratch_folder(spark, "cells")).drop("reason")
 
 
 def check_missing_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Required sheets that a dataset lacks."""
-    missing = checks.missing_sheets(_datasets(spark, data_dir))
+    missing = checks.missing_sheets(Datasets.open(Warehouse(spark, data_dir)))
     return missing.select("file_id", "sheet", "dataset_type")
 
 
 def check_duplicate_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected sheets that more than one sheet of a dataset claims to be."""
-    return checks.duplicate_sheets(_datasets(spark, data_dir)).drop("dataset_type")
+    return checks.duplicate_sheets(Datasets.open(Warehouse(spark, data_dir))).drop("dataset_type")
 
 
 def check_mandatory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,18 +75,21 @@ def check_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_cleaning_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Changes from raw to clean data that are not logged, and logged changes that were not made."""
-    datasets = _datasets(spark, data_dir).materialized()
-    return cleaning.log_discrepancies(datasets).drop("dataset_type")
+    datasets = _datasets(spark, data_dir)
+    return cleaning.log_discrepancies(datasets).select(
+        "file_id", "record_id", "column_name", "problem", "raw_value", "clean_value", "logged_value"
+    )
 
 
 def check_removed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that were added, removed or kept against what the cleaning log says."""
-    return cleaning.removal_discrepancies(_datasets(spark, data_dir)).drop("dataset_type")
+    found = cleaning.removal_discrepancies(_datasets(spark, data_dir))
+    return found.select("file_id", "record_id", "problem")
 
 
 def check_sheet_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Child rows whose parent record is not in the clean data."""
-    return checks.orphan_rows(_datasets(spark, data_dir).materialized()).drop("dataset_type")
+    return checks.orphan_rows(_datasets(spark, data_dir)).drop("dataset_type")
 
 
 def cleaning_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -11,16 +12,38 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The worker generates several hundred classes, and again for each batch unless they are kept.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CHECKPOINTING = "org.apache.spark.sql.execution.streaming.checkpointing"
+LOCAL_SETTINGS = {
+    # Rows are small when compressed and costly to process, so even small inputs are split.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
+    # On a local disk, Hadoop starts several processes for each file that a stream commits.
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_CHECKPOINTING}.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session on the cluster that `spark-submit` was given."""
+    settings = {**SETTINGS, **(overrides or {})}
+    return SparkSession.builder.appName("sheetwarden").config(map=settings).getOrCreate()
+
 
-def build_session(
-    master: str | None = None, overrides: Mapping[str, str] | None = None
+def local_session(
+    cores: int | None = None, overrides: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session; without `master`, the one given to `spark-submit` applies."""
-    builder = SparkSession.builder.appName("sheetwarden")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+    """Get or create a session on this machine, by default on all its cores."""
+    cores = cores or os.cpu_count()
+    sized = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session({**LOCAL_SETTINGS, **sized, **(overrides or {})})

@@ -35,6 +35,17 @@ class Folder:
                 return True
         return False
 
+    def size(self, max_files: int) -> int | None:
+        """The bytes of a file or flat folder; `None`, without listing on, if it has more files."""
+        entries, total = self._fs.listStatusIterator(self._path), 0
+        for _ in range(max_files):
+            if not entries.hasNext():
+                return total
+            if (entry := entries.next()).isDirectory():
+                break
+            total += entry.getLen()
+        return None
+
     def create(self) -> None:
         """Make the folder and its parents, if missing."""
         self._fs.mkdirs(self._path)

@@ -7,8 +7,20 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.schemas import TABLES
 
+# The tables whose rows hold JSON documents, with the id that their first aggregation is by.
+_DOCUMENT_IDS = {
+    "queue_deliveries": "delivery_id",
+    "issue_forms": "issue_id",
+    "validator_responses": "run_id",
+    "service_logs": "line_id",
+    "webhook_requests": "request_id",
+}
+_TRIVIAL_BYTES = 256 * 1024
+_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a file or folder with the declared schema of the table `name`."""
@@ -39,8 +51,23 @@ class Warehouse:
     locations: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.spread(name, _DOCUMENT_IDS[name]) if name in _DOCUMENT_IDS else self.scan(name)
+
+    def scan(self, name: str) -> DataFrame:
+        """A table, in the splits in which it is stored."""
         return read_table(self.spark, name, *self._path_and_format(name))
 
+    def spread(self, name: str, key: str) -> DataFrame:
+        """A table whose rows are costly to process, shared out by `key` if cores would be idle.
+
+        That is so only between a trivial size and a few megabytes per core. A larger table has
+        enough splits, and is left to be reduced before it is shuffled.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        size = Folder(self.spark, self._path_and_format(name)[0]).size(max_files=cores)
+        underused = size is not None and _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES
+        return self.scan(name).repartition(cores, key) if underused else self.scan(name)
+
     def stream(self, name: str) -> DataFrame:
         """Follow a table that is a folder in which new files keep landing."""
         return stream_table(self.spark, name, *self._path_and_format(name))
@@ -48,12 +75,3 @@ class Warehouse:
     def _path_and_format(self, name: str) -> tuple[str, str]:
         path = self.locations.get(name, f"{self.root}/{name}.parquet")
         return path, "json" if path.rstrip("/").endswith(".json") else "parquet"
-
-
-def spread(table: DataFrame) -> DataFrame:
-    """Give every core a share of a scanned table that is stored in fewer splits than that.
-
-    For use ahead of costly per-row work. A large table has enough splits and is not shuffled.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table

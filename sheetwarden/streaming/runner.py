@@ -70,11 +70,11 @@ def replay(
     with scratch_scope():
         folder = scratch_folder(spark, "replay")
         turn = F.pmod(F.monotonically_increasing_id(), F.lit(batches))
-        append(warehouse[table].withColumn("turn", turn), f"{folder}/waiting", fmt, "turn")
+        append(warehouse.scan(table).withColumn("turn", turn), f"{folder}/waiting", fmt, "turn")
         for batch_no in range(batches):
             waiting = Folder(spark, f"{folder}/waiting/turn={batch_no}")
             if not waiting.has_data():
-                append(warehouse[table].limit(0), waiting.uri, fmt)
+                append(warehouse.scan(table).limit(0), waiting.uri, fmt)
             Folder(spark, f"{folder}/landed").create()
             waiting.move_to(f"{folder}/landed/{batch_no}")
             started = start(stream_table(spark, table, f"{folder}/landed", fmt))
