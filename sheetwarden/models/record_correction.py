@@ -7,9 +7,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.cells import as_number, index_of, schema_problem
-from sheetwarden.functions.columns import let
-from sheetwarden.functions.text import stripped
+from sheetwarden.functions.cells import is_decimal, schema_problem, value_at
+from sheetwarden.functions.columns import once
 from sheetwarden.models.training import Fit, fit_risk, token
 from sheetwarden.operators.cleaning import logged_records
 from sheetwarden.operators.datasets import CLEAN, DATASET, RAW, Datasets
@@ -24,31 +23,35 @@ def describe_records(datasets: Datasets) -> DataFrame:
     A cell is blank, breaks the spec that the clean data must meet, or is a number of some order
     of magnitude. The record's id is left out.
     """
-    landed = lookup(datasets.sole_sheets(RAW), datasets.files.select(*DATASET, "landed_at"), DATASET)
-    records = datasets.records(landed, record=F.struct("header", "cells", "key_index", "landed_at"))
-    clean_specs = datasets.specs.where(F.col("sheet") == CLEAN)
-
-    def cell_tokens(name: Column, index: Column) -> Column:
-        spec = F.get("column_specs", index_of("listed", name))
-        look = let(stripped(F.get("record.cells", index)), lambda value: _look(value, spec))
-        tokens = let(look, lambda it: F.array(token("cell", name, it), token("any", it)))
-        return F.when(name.isNotNull() & (index != F.col("record.key_index")), tokens)
-
-    listed = F.col("column_specs.column_name")
-    tokens = F.flatten(F.array_compact(F.transform("record.header", cell_tokens)))
-    return lookup(records, clean_specs.withColumn("listed", listed), ["dataset_type"]).select(
-        "file_id", "record_id", "record.landed_at", tokens.alias("tokens")
+    landings = datasets.files.select(*DATASET, "landed_at")
+    raw = materialize(lookup(datasets.sole_sheets(RAW), landings, DATASET))
+    records = datasets.records(raw, record=F.struct("header", "cells", "key_index", "landed_at"))
+    cells = records.select("*", F.posexplode_outer("record.header").alias("index", "column_name"))
+    is_feature = F.col("column_name").isNotNull() & (F.col("index") != F.col("record.key_index"))
+    clean_specs = datasets.column_specs().where(F.col("sheet") == CLEAN)
+    looks = (
+        lookup(cells, clean_specs, ["dataset_type", "column_name"])
+        .withColumn("value", once(value_at("index", "record.cells")))
+        .withColumn("look", once(F.when(is_feature, _look())))
+    )
+    tokens = F.when(
+        F.col("look").isNotNull(), F.array(token("cell", "column_name", "look"), token("any", "look"))
+    )
+    # The cells of a record are still together, so gathering them takes no further shuffle.
+    return (
+        looks.groupBy("record_id", *DATASET, "record.landed_at")
+        .agg(F.flatten(F.collect_list(tokens)).alias("tokens"))
+        .select("file_id", "record_id", "landed_at", "tokens")
     )
 
 
-def _look(value: Column, spec: Column) -> Column:
-    def magnitude(number: Column) -> Column:
-        half_octaves = F.floor(2 * F.log2(F.least(F.abs(number), F.lit(1e18)) + 1))
-        return F.when(number < 0, "negative").when(number >= 0, half_octaves.cast("string"))
-
-    problem = schema_problem(value, spec["data_type"], spec["allowed"])
-    filled = F.coalesce(problem, let(as_number(value), magnitude), F.lit("text"))
-    return F.when(value.isNull(), "blank").otherwise(filled)
+def _look() -> Column:
+    value = F.col("value")
+    number = value.try_cast("double")
+    half_octaves = F.floor(2 * F.log2(F.least(number, F.lit(1e18)) + 1)).cast("string")
+    magnitude = F.when(is_decimal(value), F.when(number < 0, "negative").otherwise(half_octaves))
+    problem = schema_problem(value, F.col("data_type"), F.col("allowed"))
+    return F.when(value.isNull(), "blank").otherwise(F.coalesce(problem, magnitude, F.lit("text")))
 
 
 def fit_correction_risk(warehouse: Warehouse, output: str, cutoff: datetime) -> Fit:

@@ -12,6 +12,7 @@ from sheetwarden.models.training import Fit, fit_risk, token
 from sheetwarden.operators.findings import failing_rules
 from sheetwarden.operators.responses import has_passed, read_runs
 from sheetwarden.operators.skew import with_history
+from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize
 
 
@@ -53,7 +54,7 @@ def describe_runs(runs: DataFrame) -> DataFrame:
     )
 
 
-def fit_failure_risk(responses: DataFrame, output: str, cutoff: datetime) -> Fit:
+def fit_failure_risk(warehouse: Warehouse, output: str, cutoff: datetime) -> Fit:
     """Learn from the runs finished before `cutoff`, and predict the risk of the later ones."""
-    examples = materialize(describe_runs(read_runs(responses)))
+    examples = materialize(describe_runs(read_runs(warehouse["validator_responses"])))
     return fit_risk(examples, "failed", F.col("finished_at") < cutoff, output)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,6 +19,8 @@ from sheetwarden.sources.sinks import append, concurrently
 
 logger = logging.getLogger(__name__)
 
+Scores = dict[str, float | None]
+
 
 @dataclass(frozen=True)
 class Fit:
@@ -28,7 +31,7 @@ class Fit:
 
     predictions: DataFrame
     model_path: str | None
-    scores: dict[str, float | None]
+    scores: Scores
 
 
 def token(name: str, *values: Column | str) -> Column:
@@ -67,7 +70,7 @@ def fit_risk(examples: DataFrame, outcome: str, is_past: Column, output: str) ->
         base_rate = F.lit((hits + 1) / (hits + misses + 2))
         predictions = labelled.where(~is_past).withColumn("risk", base_rate)
 
-    def score() -> dict[str, float | None]:
+    def score() -> Scores:
         defined = (False, True) in count and (False, False) in count
         evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
         return {"area_under_roc": evaluator.evaluate(predictions) if defined else None}
@@ -75,7 +78,9 @@ def fit_risk(examples: DataFrame, outcome: str, is_past: Column, output: str) ->
     return record_fit(predictions.drop("tokens", "label"), model, score, output)
 
 
-def record_fit(predictions: DataFrame, model: PipelineModel | None, score, output: str) -> Fit:
+def record_fit(
+    predictions: DataFrame, model: PipelineModel | None, score: Callable[[], Scores], output: str
+) -> Fit:
     """Save the model in a new folder under `models`, and add its scores to the JSON log `fits`."""
     spark = predictions.sparkSession
     path = f"{output}/models/{uuid.uuid4().hex}" if model else None

@@ -125,6 +125,7 @@ def log_discrepancies(datasets: Datasets) -> DataFrame:
     in_shared_columns = (
         lookup(suspects, columns, DATASET, "inner")
         .select("*", F.posexplode_outer("columns").alias("index", "column_name"))
+        .where(_is_logged() | ~F.get("before", "index").eqNullSafe(F.get("after", "index")))
         .withColumns(
             {
                 "raw_value": value_at("index", "before"),

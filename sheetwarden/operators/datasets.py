@@ -160,12 +160,14 @@ class Datasets:
 
     def column_specs(self) -> DataFrame:
         """One row per column that a spec lists, with its `spec_index` in that list."""
-        listed = self.specs.select("spec_id", F.posexplode("column_specs").alias("spec_index", "it"))
-        return listed.select("spec_id", "spec_index", "it.*")
+        listed = F.posexplode("column_specs").alias("spec_index", "column")
+        names = ["spec_id", "dataset_type", "sheet"]
+        return self.specs.select(*names, listed).select(*names, "spec_index", "column.*")
 
     def with_listed_columns(self, matched: DataFrame) -> DataFrame:
         """Repeat sheets, or their rows, for each of their `column_specs`, with its `cell_index`."""
-        listed = lookup(matched, self.column_specs(), ["spec_id"], "inner")
+        column_specs = self.column_specs().drop("dataset_type", "sheet")
+        listed = lookup(matched, column_specs, ["spec_id"], "inner")
         return listed.withColumn("cell_index", F.get("cell_indexes", F.col("spec_index")))
 
     def specified_cells(self) -> DataFrame:

@@ -155,8 +155,8 @@ def _finding(
 
 def validate(datasets: Datasets, rules: Sequence[Rule] = STANDARD_RULES) -> Validation:
     """Find all violations now, in one Spark query whose rules share their shuffle of the rows."""
-    if len({rule.name for rule in rules}) < len(rules):
-        raise ValueError("rule names must be unique")
+    if not rules or len({rule.name for rule in rules}) < len(rules):
+        raise ValueError("there must be at least one rule, and each must have its own name")
     if unknown := {rule.bucket for rule in rules} - set(EXPORTED):
         raise ValueError(f"a rule's bucket must be one of {EXPORTED}, not {sorted(unknown)}")
     in_report_order = tuple(sorted(rules, key=lambda rule: BUCKETS.index(rule.bucket)))

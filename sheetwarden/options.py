@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 from typing import Any
 
 MIB = 1024 * 1024
@@ -56,6 +56,14 @@ class Options:
         HelpLink("Market template", "https://docs.example/market", dataset_type="jmmi"),
     )
 
+    def __post_init__(self) -> None:
+        for option in fields(self):
+            value, kind = getattr(self, option.name), type(option.default)
+            if type(value) is not kind:
+                raise TypeError(f"{option.name} must be of type {kind.__name__}, not {value!r}")
+            if kind is int and value < 0:
+                raise ValueError(f"{option.name} must not be negative")
+
     @classmethod
     def from_mapping(cls, settings: Mapping[str, Any]) -> Options:
         """Build options from decoded JSON or TOML; an unknown name raises `TypeError`."""

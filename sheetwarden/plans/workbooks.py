@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwarden.operators.resolution import size_status
@@ -39,6 +39,21 @@ def load_landed(manifest: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     )
 
 
+def scan_drop_folder(spark: SparkSession, path: str, options: Options = DEFAULTS) -> DataFrame:
+    """The .xlsx files under a folder that has no manifest, with `workbook` unless oversized."""
+    found = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.xlsx")
+    fits = F.col("length") <= options.max_file_bytes
+    files = found.where(fits).unionByName(found.where(~fits).drop("content"), True)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.col("path").alias("url"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        F.col("modificationTime").alias("landed_at"),
+        F.col("length").alias("size_bytes"),
+        F.col("content").alias("workbook"),
+    ).withColumn("status", size_status(options))
+
+
 def run_workbook_ingest(files: DataFrame, output: str) -> DataFrame:
     """Extract all workbooks into `cells`, listing the unreadable in `quarantine`; return `cells`."""
     cells = as_cells(extract_rows(files))

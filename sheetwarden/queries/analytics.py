@@ -117,8 +117,7 @@ def run_failure_risk(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
     """The predicted risk of failure for each run after the cutoff, beside what happened."""
-    responses = Warehouse(spark, data_dir)["validator_responses"]
-    fit = fit_failure_risk(responses, scratch_folder(spark, "model"), cutoff)
+    fit = fit_failure_risk(Warehouse(spark, data_dir), scratch_folder(spark, "model"), cutoff)
     return fit.predictions.drop("finished_at")
 
 

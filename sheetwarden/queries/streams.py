@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from sheetwarden.analytics.service import chain_bursts
 from sheetwarden.operators.submissions import PAYLOAD_FIELDS, normalize_submissions
@@ -73,8 +74,13 @@ def trigger_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys, found while sheet rows land in any order, headers included."""
     warehouse, output = Warehouse(spark, data_dir), scratch_folder(spark, "stream")
-    replay(warehouse, "sheet_rows", lambda rows: unique_keys.start_key_counting(rows, warehouse, output))
-    return unique_keys.repeated_keys_so_far(spark, output)
+
+    def start(rows: DataFrame) -> StreamingQuery:
+        unique_keys.start_key_extraction(rows, warehouse, output).awaitTermination()
+        return unique_keys.start_key_counting(spark, output)
+
+    replay(warehouse, "sheet_rows", start)
+    return unique_keys.repeated_keys_table(spark, output).current()
 
 
 def submission_worker_stream(spark: SparkSession, data_dir: str) -> DataFrame:

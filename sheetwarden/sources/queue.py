@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.sinks import append_new
 
 # `body` is the submission as JSON text; `request_id` is null unless a webhook call queued it.
@@ -13,6 +14,8 @@ MESSAGE = "message_id string, request_id bigint, enqueued_at timestamp, body str
 
 def enqueue(messages: DataFrame, path: str) -> None:
     """Append the messages that the queue does not hold yet, creating it if missing."""
+    if Folder(messages.sparkSession, path).glob("_spark_metadata"):
+        raise ValueError(f"a stream writes the queue {path}, so readers would ignore other files")
     append_new(messages, path, ["message_id"], fmt="json")
 
 

@@ -50,6 +50,10 @@ class Warehouse:
     root: str
     locations: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        if unknown := self.locations.keys() - TABLES.keys():
+            raise ValueError(f"no such input table: {', '.join(sorted(unknown))}")
+
     def __getitem__(self, name: str) -> DataFrame:
         return self.spread(name, _DOCUMENT_IDS[name]) if name in _DOCUMENT_IDS else self.scan(name)
 

@@ -31,7 +31,8 @@ _ROW = pa.schema(
         ("reason", pa.string()),
     ]
 )
-_ROWS_PER_BATCH = 5000
+_ROWS_PER_BATCH = 5_000
+_MAX_HELD_ROWS = 200_000
 
 
 def extract_rows(files: DataFrame) -> DataFrame:
@@ -45,18 +46,28 @@ def extract_rows(files: DataFrame) -> DataFrame:
 
 
 def _extract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_id, workbook in zip(batch["file_id"].to_pylist(), batch["workbook"], strict=True):
-            try:
-                # Held back, in compact Arrow form, until the whole file has proved sound.
-                extracted = _as_batches(_rows_of(file_id, workbook.as_py()))
-            except MemoryError:
-                raise
-            except Exception as error:
-                # Damage surfaces as any of a dozen zip, zlib, XML and lookup errors.
-                reason = f"{type(error).__name__}: {error}"
-                extracted = _as_batches([(file_id, 0, "", 0, [], UNREADABLE, reason)])
-            yield from extracted
+    rows = (
+        row
+        for batch in batches
+        for file_id, workbook in zip(batch["file_id"].to_pylist(), batch["workbook"], strict=True)
+        for row in _all_or_nothing(file_id, workbook.as_py())
+    )
+    while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_ROW)
+
+
+def _all_or_nothing(file_id: int, workbook: bytes) -> Iterable[tuple]:
+    """No row may leave until the file has proved sound. One too long to hold is read twice."""
+    try:
+        rows = _rows_of(file_id, workbook)
+        held = list(itertools.islice(rows, _MAX_HELD_ROWS))
+        beyond = sum(1 for _ in rows)
+    except MemoryError:
+        raise
+    except Exception as error:
+        # Damage surfaces as any of a dozen zip, zlib, XML and lookup errors.
+        return [(file_id, 0, "", 0, [], UNREADABLE, f"{type(error).__name__}: {error}")]
+    return _rows_of(file_id, workbook) if beyond else held
 
 
 def _rows_of(file_id: int, workbook: bytes) -> Iterator[tuple]:
@@ -65,13 +76,6 @@ def _rows_of(file_id: int, workbook: bytes) -> Iterator[tuple]:
             yield file_id, sheet_no, sheet_name, row_no, cells, OK, None
 
 
-def _as_batches(rows: Iterable[tuple]) -> list[pa.RecordBatch]:
-    rows, batches = iter(rows), []
-    while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
-        batches.append(pa.record_batch(list(zip(*chunk, strict=True)), schema=_ROW))
-    return batches
-
-
 def as_workbook(sheets: Column | str) -> Column:
     """The .xlsx bytes of an array of `(sheet_name, table)`, a table being `(name, cells)` columns.
 

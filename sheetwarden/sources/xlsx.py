@@ -8,7 +8,8 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
-from xml.etree import ElementTree
+from string import ascii_uppercase
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
 from xml.sax.saxutils import quoteattr
 
 from pyspark import cloudpickle
@@ -24,10 +25,12 @@ _PACKAGE = "http://schemas.openxmlformats.org/package/2006"
 _RELATIONS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _CONTENT_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml"
 _RELATIONS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
-_MAX_COLUMNS = 16_384
+_MAX_ROWS, _MAX_COLUMNS = 2**32 - 1, 16_384
+_LETTER_VALUES = {letter: value for value, letter in enumerate(ascii_uppercase, 1)}
 
 # A part that inflates beyond this is taken for a decompression bomb.
 _MAX_PART_BYTES = 8 * 1024**3
+_CHUNK_BYTES = 32 * 1024
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # The format spells characters that XML forbids as `_xHHHH_`, and so must guard that spelling.
@@ -44,8 +47,9 @@ def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[tuple[int, Cells
         book = dict(_related_parts(archive, "").values()).get("officeDocument", "xl/workbook.xml")
         parts = _related_parts(archive, book)
         table = dict(parts.values()).get("sharedStrings")
-        strings = [_rich_text(item) for item in _elements(archive, table, "si")] if table else []
-        tabs = [dict(tab.attrib) for tab in _elements(archive, book, "sheet")]
+        items = _children(archive, table, "*") if table else []
+        strings = [_rich_text(item, item.tag.removesuffix("si")) for item in items]
+        tabs = [tab.attrib for tab in _children(archive, book, "*/{*}sheets")]
         if not tabs:
             raise ValueError("the archive holds no workbook with sheets")
         for tab in tabs:
@@ -64,60 +68,71 @@ def _related_parts(archive: zipfile.ZipFile, source: str) -> dict[str, tuple[str
             relation.get("Type").rpartition("/")[2],
             posixpath.normpath(posixpath.join(folder, relation.get("Target"))).lstrip("/"),
         )
-        for relation in _elements(archive, index, "Relationship")
+        for relation in _children(archive, index, "*")
     }
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str) -> Iterator[ElementTree.Element]:
-    """Stream the elements called `name`, in any namespace, releasing each after use."""
-    suffix = "}" + name
+def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[Element]:
+    """Stream the children of the element at `path` in a part, releasing them after use."""
+    builder = TreeBuilder()
+    document = builder.start("document", {})
+    parser = XMLParser(target=builder)
     with archive.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix) or element.tag == name:
-                yield element
-                element.clear()
+        parser.feed(stream.read(_CHUNK_BYTES))
+        while chunk := stream.read(_CHUNK_BYTES):
+            for parent in document.findall(path):
+                yield from parent[:-1]
+                del parent[:-1]
+            parser.feed(chunk)
+    parser.close()
+    for parent in document.findall(path):
+        yield from parent
 
 
 def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, Cells]]:
     row_no = 0
-    for row in _elements(archive, part, "row"):
+    for row in _children(archive, part, "*/{*}sheetData"):
         namespace = row.tag.removesuffix("row")
-        row_no = int(row.get("r", row_no + 1))
+        row_digits = row.get("r", row_no + 1)
         values: dict[int, str | None] = {}
         col_no = 0
         for cell in row.findall(namespace + "c"):
             col_no += 1
             if address := cell.get("r"):
-                col_no, row_no = _parse_address(address)
+                letters = address.rstrip("0123456789")
+                col_no, row_digits = _column_number(letters), address[len(letters) :]
             values[col_no] = _stored_text(cell, namespace, strings)
-        yield row_no, [values.get(place) for place in range(1, max(values, default=0) + 1)]
+        row_no = int(row_digits)
+        if not 1 <= row_no <= _MAX_ROWS:
+            raise ValueError(f"no such row: {row_no}")
+        yield row_no, list(map(values.get, range(1, max(values, default=0) + 1)))
 
 
-def _parse_address(address: str) -> tuple[int, int]:
-    letters = address.rstrip("0123456789")
+def _column_number(letters: str) -> int:
     col_no = 0
-    for letter in letters.upper():
-        col_no = col_no * 26 + ord(letter) - ord("A") + 1
+    for letter in letters:
+        col_no = col_no * 26 + _LETTER_VALUES[letter]
     if not 1 <= col_no <= _MAX_COLUMNS:
-        raise ValueError(f"no such cell: {address}")
-    return col_no, int(address[len(letters) :])
+        raise ValueError(f"no such column: {letters!r}")
+    return col_no
 
 
-def _stored_text(cell: ElementTree.Element, namespace: str, strings: list[str]) -> str | None:
+def _stored_text(cell: Element, namespace: str, strings: list[str]) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr" and (inline := cell.find(namespace + "is")) is not None:
-        return _rich_text(inline)
+        return _rich_text(inline, namespace)
     value = cell.findtext(namespace + "v")
     if kind == "str" and value is not None:
         return _unspell(value)
     return strings[int(value)] if kind == "s" and value else value or None
 
 
-def _rich_text(item: ElementTree.Element) -> str:
+def _rich_text(item: Element, namespace: str) -> str:
     """Join plain text and formatted runs, leaving out phonetic hints."""
-    namespace = item.tag[: item.tag.find("}") + 1]
-    holders = [item, *item.findall(namespace + "r")]
-    return _unspell("".join(holder.findtext(namespace + "t", "") for holder in holders))
+    text = item.findtext(namespace + "t", "")
+    for run in item.findall(namespace + "r"):
+        text += run.findtext(namespace + "t", "")
+    return _unspell(text)
 
 
 def _unspell(text: str) -> str:
@@ -185,7 +200,7 @@ def _worksheet(rows: Iterable[Cells]) -> str:
 
 def _column_letters(index: int) -> str:
     higher, letter = divmod(index, 26)
-    return (_column_letters(higher - 1) if higher else "") + chr(ord("A") + letter)
+    return (_column_letters(higher - 1) if higher else "") + ascii_uppercase[letter]
 
 
 def _escape(match: re.Match[str]) -> str:

@@ -14,6 +14,8 @@ from sheetwarden.sources.sinks import append
 from sheetwarden.sources.warehouse import Warehouse, stream_table
 from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_scope
 
+Started = StreamingQuery | list[StreamingQuery]
+
 
 def writer(rows: DataFrame, output: str, name: str, interval: str | None) -> DataStreamWriter:
     """A writer that saves its progress under `output`.
@@ -54,10 +56,21 @@ def process_batches(
     return stream.foreachBatch(hand_over).start()
 
 
+def await_all(started: Started) -> None:
+    """Wait for a job's queries to end. If one fails, stop the others and raise its error."""
+    running = list(started) if isinstance(started, list) else [started]
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=5)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def replay(
     warehouse: Warehouse,
     table: str,
-    start: Callable[[DataFrame], StreamingQuery | list[StreamingQuery]],
+    start: Callable[[DataFrame], Started],
     fmt: str = "parquet",
     batches: int = 3,
 ) -> None:
@@ -77,6 +90,4 @@ def replay(
                 append(warehouse.scan(table).limit(0), waiting.uri, fmt)
             Folder(spark, f"{folder}/landed").create()
             waiting.move_to(f"{folder}/landed/{batch_no}")
-            started = start(stream_table(spark, table, f"{folder}/landed", fmt))
-            for query in started if isinstance(started, list) else [started]:
-                query.awaitTermination()
+            await_all(start(stream_table(spark, table, f"{folder}/landed", fmt)))

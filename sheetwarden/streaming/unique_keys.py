@@ -1,8 +1,9 @@
-"""Finding repeated keys while the rows of datasets are still landing.
+"""Finding repeated keys while the rows of datasets are still landing, with two chained streams.
 
-Which cell is a row's key is only known once the sheet's header has landed. Rows that come ahead
-of it wait in a table. A stream-stream join could hold them instead, but it would keep every row
-in state for good, and all rows of a sheet in one partition.
+Which cell is a row's key is only known once the sheet's header has landed. The first stream picks
+out the keys, and parks rows that come ahead of their header in a table. A stream-stream join
+could hold them instead, but it would keep whole rows in state for good, and all rows of a sheet in
+one partition. The second stream counts the keys.
 """
 
 from __future__ import annotations
@@ -14,70 +15,69 @@ from pyspark.sql.streaming import StreamingQuery
 from sheetwarden.functions.cells import value_at
 from sheetwarden.operators.datasets import HEADER_ROW, SHEET, Datasets
 from sheetwarden.operators.skew import lookup
+from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.load_table import LoadTable
-from sheetwarden.sources.sinks import concurrently
+from sheetwarden.sources.sinks import append, concurrently
 from sheetwarden.sources.warehouse import Warehouse
-from sheetwarden.streaming.runner import process_batches, writer
+from sheetwarden.streaming.runner import upsert_updates, writer
 
 _KEY = [*SHEET, "key_value"]
+_KEYED_ROW = "file_id bigint, sheet_name string, row_no bigint, key_value string"
 
 
-def start_key_counting(
+def start_key_extraction(
     rows: DataFrame, warehouse: Warehouse, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Count the keys in a stream of sheet rows; `repeated_keys_so_far` reads the result.
+    """Append the key of every landing data row to `row_keys`, at least once.
 
     A file and its specs must be in the warehouse by the time its headers land.
     """
-    spark = warehouse.spark
-    headers = LoadTable(spark, f"{output}/headers")
-    waiting = LoadTable(spark, f"{output}/waiting_rows")
-    counts = _key_counts(spark, output)
+    headers = LoadTable(warehouse.spark, f"{output}/headers")
+    parked = LoadTable(warehouse.spark, f"{output}/parked_rows")
 
-    def process(batch: DataFrame, batch_id: int) -> None:
+    def extract(batch: DataFrame, batch_id: int) -> None:
         header_rows = batch.where(F.col("row_no") == HEADER_ROW)
         data_rows = batch.where(F.col("row_no") > HEADER_ROW)
         sheets = Datasets.open(warehouse, rows=header_rows).sheets.select(*SHEET, "key_index")
+        if headers.has_loads(before=batch_id):
+            sheets = sheets.join(headers.history(before=batch_id), list(SHEET), "left_anti")
         new_sheets = headers.append(sheets, batch_id)
         known_sheets = headers.history().select(*sheets.columns)
 
         placed = lookup(data_rows, known_sheets, SHEET, "inner")
-        if waiting.has_loads(before=batch_id):
-            earlier_rows = waiting.history(before=batch_id).select(*data_rows.columns)
+        if parked.has_loads(before=batch_id):
+            earlier_rows = parked.history(before=batch_id).select(*data_rows.columns)
             placed = placed.unionByName(lookup(earlier_rows, new_sheets, SHEET, "inner"))
+        keys = placed.select(*SHEET, "row_no", value_at("key_index").alias("key_value")).dropna()
         concurrently(
-            spark,
-            lambda: waiting.append(lookup(data_rows, known_sheets, SHEET, "left_anti"), batch_id),
-            lambda: counts.upsert(_recount(placed, counts, batch_id), batch_id),
+            warehouse.spark,
+            lambda: append(keys, f"{output}/row_keys"),
+            lambda: parked.append(lookup(data_rows, known_sheets, SHEET, "left_anti"), batch_id),
         )
 
-    distinct = rows.dropDuplicates([*SHEET, "row_no"])
-    return process_batches(distinct, writer(distinct, output, "key_counts", interval), process)
-
-
-def repeated_keys_so_far(spark: SparkSession, output: str) -> DataFrame:
-    """The keys that two or more landed rows of a sheet hold."""
-    return _key_counts(spark, output).current().where(F.col("occurrences") > 1)
+    return writer(rows, output, "row_keys", interval).foreachBatch(extract).start()
 
 
-def _key_counts(spark: SparkSession, output: str) -> LoadTable:
-    return LoadTable(spark, f"{output}/key_counts", _KEY)
+def repeated_keys_table(spark: SparkSession, output: str) -> LoadTable:
+    """The keys that two or more of the rows landed so far hold within a sheet."""
+    return LoadTable(spark, f"{output}/repeated_keys", _KEY)
 
 
-def _recount(placed: DataFrame, counts: LoadTable, batch_id: int) -> DataFrame:
-    """The new totals of the keys that the placed rows hold."""
-    fresh = placed.select(
-        *SHEET,
-        value_at("key_index").alias("key_value"),
-        F.lit(1).cast("bigint").alias("occurrences"),
-        F.col("row_no").alias("first_row_no"),
-        F.col("row_no").alias("last_row_no"),
-    ).dropna(subset="key_value")
-    if counts.has_loads(before=batch_id):
-        touched = fresh.select(*_KEY).distinct()
-        fresh = fresh.unionByName(counts.current(before=batch_id).join(touched, _KEY, "left_semi"))
-    return fresh.groupBy(*_KEY).agg(
-        F.sum("occurrences").alias("occurrences"),
-        F.min("first_row_no").alias("first_row_no"),
-        F.max("last_row_no").alias("last_row_no"),
+def start_key_counting(
+    spark: SparkSession, output: str, interval: str | None = None
+) -> StreamingQuery:
+    """Follow `row_keys` and update the `repeated_keys_table`, counting every row once."""
+    Folder(spark, f"{output}/row_keys").create()
+    repeats = (
+        spark.readStream.load(f"{output}/row_keys", "parquet", _KEYED_ROW)
+        .distinct()
+        .groupBy(*_KEY)
+        .agg(
+            F.count("*").alias("occurrences"),
+            F.min("row_no").alias("first_row_no"),
+            F.max("row_no").alias("last_row_no"),
+        )
+        .where(F.col("occurrences") > 1)
     )
+    table = repeated_keys_table(spark, output)
+    return upsert_updates(writer(repeats, output, "repeated_keys", interval), table)

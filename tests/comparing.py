@@ -1,21 +1,13 @@
-"""Finding the queries, and comparing their rows with expected ones in any order."""
+"""Comparing the rows of queries with expected ones, in any order."""
 
-import inspect
 import json
-import pkgutil
 from collections import Counter
-from importlib import import_module
 
-import sheetwarden.queries
+from sheetwarden.queries.catalog import all_queries
 from tests.brute_force import datasets, intake, runs, service
 from tests.brute_force.common import load_tables
 
-QUERIES = {
-    name: function
-    for found in pkgutil.iter_modules(sheetwarden.queries.__path__, "sheetwarden.queries.")
-    for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction)
-    if function.__module__ == found.name and not name.startswith("_")
-}
+QUERIES = all_queries()
 
 # Columns with no single right value: wording, clock times, estimates and predictions.
 # `test_free_columns.py` checks what must hold for them.
