@@ -18,7 +18,6 @@ from sheetwarden.options import DEFAULTS, Options
 
 SNAPSHOT_ORDER = ("fetched_at", "snapshot_id")
 _ATTACHMENTS = "issue_fields.attachments"
-_WORKBOOK_SUFFIX = ".xlsx"
 
 
 def is_report(filename: Column, options: Options = DEFAULTS) -> Column:
@@ -29,13 +28,16 @@ def is_report(filename: Column, options: Options = DEFAULTS) -> Column:
 
 def is_guard_dataset(filename: Column, options: Options = DEFAULTS) -> Column:
     """Whether uploading this file makes the ticket's report stale."""
-    return filename.isNotNull() & filename.endswith(_WORKBOOK_SUFFIX) & ~is_report(filename, options)
+    return _is_workbook(filename) & ~is_report(filename, options)
 
 
 def is_pickable(filename: Column, options: Options = DEFAULTS) -> Column:
     """Whether the file may be validated: a workbook not named like any ticket's report."""
-    is_workbook = filename.isNotNull() & filename.endswith(_WORKBOOK_SUFFIX)
-    return is_workbook & ~filename.startswith(options.report_prefix)
+    return _is_workbook(filename) & ~filename.startswith(options.report_prefix)
+
+
+def _is_workbook(filename: Column) -> Column:
+    return filename.isNotNull() & filename.endswith(".xlsx")
 
 
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -114,8 +116,9 @@ def current_tickets(snapshots: DataFrame, options: Options = DEFAULTS) -> DataFr
 
 @reusable
 def _summary(options: Options) -> tuple[Column, ...]:
-    reports = F.filter(_ATTACHMENTS, lambda it: is_report(it["filename"], options))
-    datasets = F.filter(_ATTACHMENTS, lambda it: is_guard_dataset(it["filename"], options))
+    uploads = _attachments_with("filename", "created")
+    reports = F.filter(uploads, lambda it: is_report(it["filename"], options))
+    datasets = F.filter(uploads, lambda it: is_guard_dataset(it["filename"], options))
     candidates = _ranked_candidates(options)
     return (
         _any(reports).alias("has_report"),
@@ -127,6 +130,11 @@ def _summary(options: Options) -> tuple[Column, ...]:
     )
 
 
+def _attachments_with(*fields: str) -> Column:
+    """Naming the fields outside any lambda lets the scan leave out the others."""
+    return F.arrays_zip(*(F.col(f"{_ATTACHMENTS}.{name}").alias(name) for name in fields))
+
+
 def _any(attachments: Column) -> Column:
     return F.coalesce(F.array_size(attachments) > 0, F.lit(False))
 
@@ -138,7 +146,7 @@ def _last_upload(attachments: Column) -> Column:
 def _ranked_candidates(options: Options) -> Column:
     """Pickable attachments that sort by `created` as raw text, the first listed winning a tie."""
     ranked = F.transform(
-        _ATTACHMENTS,
+        _attachments_with("created", "attachment_id", "filename", "url"),
         lambda it, pos: struct_of(
             created=it["created"],
             precedence=-pos,
@@ -155,7 +163,7 @@ def recent_tickets(
     snapshots: DataFrame, as_of: datetime, days: int = 30, limit: int = 10
 ) -> DataFrame:
     """The `limit` most recently updated tickets of the `days` up to `as_of`, ranked."""
-    spreadsheet = F.exists(_ATTACHMENTS, lambda it: it["filename"].rlike(r"(?i)\.xlsx?\z"))
+    spreadsheet = F.exists(f"{_ATTACHMENTS}.filename", lambda name: name.rlike(r"(?i)\.xlsx?\z"))
     described = snapshots.select(
         "issue_key",
         *SNAPSHOT_ORDER,

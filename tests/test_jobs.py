@@ -12,6 +12,7 @@ from sheetwarden.sources.load_table import LoadTable
 from tests.brute_force.common import load_tables
 from tests.brute_force.datasets import workbook_cells
 from tests.brute_force.intake import accepted, payload
+from tests.brute_force.runs import runs
 from tests.brute_force.service import lines
 from tests.comparing import assert_same_rows, expected_rows, fixed_rows, rows_of
 from tests.odd_tables import finding, response, run
@@ -76,8 +77,8 @@ def test_response_ingest_stores_findings_and_replaces_a_run(odd, table, output):
     tables = reporting.run_response_ingest(odd["validator_responses"], output)
     stored = fixed_rows("response_findings", tables["findings"].toArrow())
     assert_same_rows(stored, expected_rows("response_findings", odd.root))
-    quarantine = dict(rows_of(tables["quarantine"].select("run_id", "response")))
-    assert quarantine == {0: None, 1: "", 2: "[]", 3: response()[:-1], 4: response() + "]"}
+    broken = [(it.run_id, it.response) for it in runs(load_tables(odd.root)) if it.tier == "broken"]
+    assert_same_rows(rows_of(tables["quarantine"].select("run_id", "response")), broken)
 
     count = tables["runs"].count()
     reporting.run_response_ingest(table("validator_responses", [run(2, response(True))]), output)
@@ -85,7 +86,7 @@ def test_response_ingest_stores_findings_and_replaces_a_run(odd, table, output):
     assert tables["runs"].count() == count
     assert tables["runs"].where("run_id = 2").first()["parse_tier"] == "strict"
     assert tables["findings"].where("run_id = 2").isEmpty()
-    assert tables["quarantine"].count() == 4
+    assert tables["quarantine"].count() == len(broken) - 1
 
 
 def test_a_rerun_replaces_a_report_whole(table, output):
