@@ -23,9 +23,8 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 def daily_rule_totals(runs: DataFrame) -> DataFrame:
     """Per UTC day, bucket and rule: the errors or warnings, and the runs that they come from."""
-    keys = F.transform(
-        findings_in(*FAILING, "warnings"), lambda it: struct_of(bucket=it["bucket"], rule=it["rule"])
-    )
+    counted = findings_in(*FAILING, "warnings")
+    keys = F.transform(counted, lambda it: struct_of(bucket=it["bucket"], rule=it["rule"]))
     # Streams cannot count distinct runs, so each run adds its distinct keys once more, to count.
     mentions = runs.select(utc_date("finished_at").alias("run_day"), keys.alias("keys")).select(
         "run_day",
@@ -57,18 +56,24 @@ def weekly_rule_failures(runs: DataFrame) -> DataFrame:
         .orderBy(F.unix_date("week_start"))
         .rangeBetween(-7, -7)
     )
-    counts = counts.withColumn("count_before", F.max("count").over(week_before))
-    totals = counts.where(F.col("rule").isNull()).select(
-        *group, F.col("count").alias("runs"), F.col("count_before").alias("runs_before")
-    )
-    return lookup(counts.dropna(subset="rule"), totals, group, "inner").select(
-        *group,
-        "rule",
-        F.col("count").alias("failed_runs"),
-        "runs",
-        (F.col("count") / F.col("runs")).alias("failure_rate"),
-        F.rank().over(Window.partitionBy(*group).orderBy(F.desc("count"))).alias("rank_no"),
-        (F.coalesce("count_before", F.lit(0)) / F.col("runs_before")).alias("previous_rate"),
+    in_group, is_total = Window.partitionBy(*group), F.col("rule").isNull()
+    totals = {
+        "runs": F.max(F.when(is_total, F.col("count"))).over(in_group),
+        "runs_before": F.max(F.when(is_total, F.col("count_before"))).over(in_group),
+    }
+    return (
+        counts.withColumn("count_before", F.max("count").over(week_before))
+        .withColumns(totals)
+        .where(~is_total)
+        .select(
+            *group,
+            "rule",
+            F.col("count").alias("failed_runs"),
+            "runs",
+            (F.col("count") / F.col("runs")).alias("failure_rate"),
+            F.rank().over(in_group.orderBy(F.desc("count"))).alias("rank_no"),
+            (F.coalesce("count_before", F.lit(0)) / F.col("runs_before")).alias("previous_rate"),
+        )
     )
 
 

@@ -24,7 +24,10 @@ def match_requests_to_runs(requests: DataFrame, runs: DataFrame) -> DataFrame:
         F.struct("run_id", "finished_at").alias("run"),
     ).unionByName(
         requests.select(
-            "issue_key", (-F.unix_micros("received_at")).alias("backwards"), "request_id", "received_at"
+            "issue_key",
+            (-F.unix_micros("received_at")).alias("backwards"),
+            "request_id",
+            "received_at",
         ),
         allowMissingColumns=True,
     )

@@ -131,7 +131,7 @@ def _proposed_sheets(sheets: DataFrame, evidence: Evidence) -> DataFrame:
 
 
 def _proposed_contents(values: DataFrame, evidence: Evidence) -> DataFrame:
-    """Per column: the narrowest type that nearly all cells fit and, for categories, their values."""
+    """Per column: the narrowest type that nearly all cells fit, and a category's values."""
     filled = F.sum("cells")
     fitting = [
         (F.sum(F.when(test(F.col("value")), F.col("cells"))) >= evidence.nearly_all * filled, name)

@@ -34,9 +34,8 @@ def describe_records(datasets: Datasets) -> DataFrame:
         .withColumn("value", once(value_at("index", "record.cells")))
         .withColumn("look", once(F.when(is_feature, _look())))
     )
-    tokens = F.when(
-        F.col("look").isNotNull(), F.array(token("cell", "column_name", "look"), token("any", "look"))
-    )
+    both = F.array(token("cell", "column_name", "look"), token("any", "look"))
+    tokens = F.when(F.col("look").isNotNull(), both)
     # The cells of a record are still together, so gathering them takes no further shuffle.
     return (
         looks.groupBy("record_id", *DATASET, "record.landed_at")

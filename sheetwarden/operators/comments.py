@@ -122,7 +122,9 @@ def _context() -> Column:
     facts = bullet_list(
         bullet(text("Requested action: ", STRONG), text(F.col("action_text"))),
         bullet(text("Resource: ", STRONG), splice(linked)),
-        bullet(text("Dataset type: ", STRONG), text(F.col("type_text")), text(checked_as, EMPHASIS)),
+        bullet(
+            text("Dataset type: ", STRONG), text(F.col("type_text")), text(checked_as, EMPHASIS)
+        ),
     )
     return render(panel("note", _heading("Your request"), facts))
 

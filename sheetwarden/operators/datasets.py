@@ -7,7 +7,6 @@ so a huge sheet is spread over many tasks while a small one costs nothing extra.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -80,12 +79,9 @@ class Datasets:
     cleaning_log: DataFrame
 
     @classmethod
-    def open(
-        cls, warehouse: Warehouse, files: DataFrame | None = None, rows: DataFrame | None = None
-    ) -> Datasets:
-        """The warehouse's files under their declared types, unless other inputs are given."""
-        files = warehouse["dataset_files"] if files is None else files
-        rows = warehouse["sheet_rows"] if rows is None else rows
+    def open(cls, warehouse: Warehouse) -> Datasets:
+        """The warehouse's `dataset_files`, each under its `dataset_type`."""
+        files, rows = warehouse["dataset_files"], warehouse["sheet_rows"]
         specs = warehouse["dataset_specs"]
         aliases = specs.select(
             "dataset_type",
@@ -112,9 +108,8 @@ class Datasets:
         """The same datasets with their sheets computed once, for work that consults them often."""
         return replace(self, sheets=materialize(self.sheets))
 
-    def of_types(self, dataset_types: Sequence[str]) -> Datasets:
-        """Only the datasets of these types."""
-        wanted = F.col("dataset_type").isin(*dataset_types)
+    def where(self, wanted: Column) -> Datasets:
+        """Only the datasets that meet a condition on `file_id` and `dataset_type`."""
         return replace(self, files=self.files.where(wanted), sheets=self.sheets.where(wanted))
 
     def matching(self, *spec_sheets: str) -> DataFrame:

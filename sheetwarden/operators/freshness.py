@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwarden.functions.columns import reusable, struct_of
-from sheetwarden.operators.skew import lookup, with_history
-from sheetwarden.operators.tickets import current_tickets, summarize_snapshots
+from sheetwarden.operators.skew import lookup, newest, with_history
+from sheetwarden.operators.tickets import summarize_snapshots
 from sheetwarden.options import DEFAULTS, Options
 
 
@@ -51,13 +51,13 @@ def guard(submissions: DataFrame, tickets: DataFrame, options: Options = DEFAULT
 def replay_guard(
     submissions: DataFrame, snapshots: DataFrame, options: Options = DEFAULTS
 ) -> DataFrame:
-    """Judge each delivery against the last snapshot fetched by then, and against the current one."""
+    """Judge each delivery by the last snapshot fetched until then, and by the current one."""
     fetches = summarize_snapshots(snapshots, options).select(
         "issue_key",
         F.col("fetched_at").alias("at"),
         F.lit(False).alias("is_delivery"),
         F.col("snapshot_id").alias("id"),
-        struct_of(snapshot_id="snapshot_id", up_to_date=is_up_to_date()).alias("known"),
+        struct_of(snapshot_id="snapshot_id", up_to_date=is_up_to_date()).alias("fetch"),
     )
     deliveries = submissions.select(
         "issue_key",
@@ -70,14 +70,18 @@ def replay_guard(
         fetches.unionByName(deliveries, allowMissingColumns=True),
         key=["issue_key"],
         order=["at", "is_delivery", "id"],
-        latest={"known": F.col("known")},
+        latest={"then": F.col("fetch")},
     )
-    skipped_then = ~is_forced(options) & F.col("known.up_to_date").eqNullSafe(True)
-    judged = guard(timeline.where("is_delivery"), current_tickets(snapshots, options), options)
-    return judged.select(
+    current = newest(timeline.where("not is_delivery"), ["issue_key"], ["at", "id"])
+    now = current.select("issue_key", F.col("fetch").alias("now"))
+
+    def skipped(moment: str) -> Column:
+        return ~is_forced(options) & F.col(f"{moment}.up_to_date").eqNullSafe(True)
+
+    return lookup(timeline.where("is_delivery"), now, ["issue_key"]).select(
         F.col("id").alias("delivery_id"),
         "issue_key",
-        "known.snapshot_id",
-        skipped_then.alias("skipped_then"),
-        F.col("skipped").alias("skipped_now"),
+        "then.snapshot_id",
+        skipped("then").alias("skipped_then"),
+        skipped("now").alias("skipped_now"),
     )

@@ -68,9 +68,9 @@ def _parsed_columns() -> dict[str, Column]:
 def _redacted_line(members: Column) -> Column:
     link = DOCUMENT["secure_link"].string()
     safe_link = without_secrets(link)
+    replacement = safe_link.cast("variant")
     redacted = F.transform_values(
-        members,
-        lambda name, value: F.when(name == "secure_link", safe_link.cast("variant")).otherwise(value),
+        members, lambda name, value: F.when(name == "secure_link", replacement).otherwise(value)
     )
     return F.when(safe_link != link, F.to_json(redacted)).otherwise(F.col("log_line"))
 
@@ -99,7 +99,9 @@ def error_rates(lines: DataFrame, length: str = "1 hour", step: str = "15 minute
     """Per logger and sliding window, the share of lines at level ERROR or CRITICAL."""
     total, errors = F.count("*"), F.count_if(F.col("log_level").isin("ERROR", "CRITICAL"))
     windows = lines.groupBy(F.window("logged_at", length, step), "logger").agg(
-        total.alias("line_count"), errors.alias("error_lines"), (errors / total).alias("error_share")
+        total.alias("line_count"),
+        errors.alias("error_lines"),
+        (errors / total).alias("error_share"),
     )
     return windows.select(F.col("window.start").alias("window_start"), *windows.columns[1:])
 

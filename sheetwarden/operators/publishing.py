@@ -16,7 +16,7 @@ from sheetwarden.operators.skew import lookup
 from sheetwarden.options import DEFAULTS, MIB, Options
 
 OUTBOX_KEY = ("kind", "source_ref")
-_OPTIONAL_IN_ITEMS = {"route": "string", "desk_id": "bigint", "file_name": "string", "body": "string"}
+_ITEM_FIELDS = {"route": "string", "desk_id": "bigint", "file_name": "string", "body": "string"}
 
 _NOTICE_KINDS = {"malformed": "gave_up", "exhausted": "gave_up", "no_dataset": "no_dataset"}
 _NO_DATASET = "Failed to download dataset. No valid Excel attachment or repository link found."
@@ -78,16 +78,24 @@ def notices(triaged: DataFrame) -> DataFrame:
     )
 
 
+def unsent_notices(due: DataFrame, outbox: DataFrame) -> DataFrame:
+    """Those of the `notices` that the outbox does not hold yet."""
+    sent = outbox.where(F.col("kind").isin(*_NOTICE_KINDS.values()))
+    by_message = sent.select("kind", F.col("source_ref").alias("message_id"))
+    return due.join(by_message, ["kind", "message_id"], "left_anti")
+
+
 def outbox_items(
     comments: DataFrame, routed: DataFrame, failures: DataFrame, options: Options = DEFAULTS
 ) -> DataFrame:
     """Everything to deliver: each comment, each report that has a route, and each notice."""
     uploads = routed.where(F.col("route").isin("portal", "standard"))
     notice = render(document(paragraph(text(F.col("notice_text"), STRONG))))
-    report = {"route": F.col("route"), "desk_id": F.col("desk_id"), "file_name": report_name(options)}
+    upload = {"route": F.col("route"), "desk_id": F.col("desk_id")}
+    name = report_name(options)
     return (
         _items(comments, F.lit("comment"), "run_id", body=F.col("comment_json"))
-        .unionByName(_items(uploads, F.lit("report"), "run_id", **report))
+        .unionByName(_items(uploads, F.lit("report"), "run_id", file_name=name, **upload))
         .unionByName(_items(failures, F.col("kind"), "message_id", body=notice))
     )
 
@@ -99,6 +107,6 @@ def _items(rows: DataFrame, kind: Column, source: str, **values: Column) -> Data
         "issue_key",
         *(
             values.get(name, F.lit(None)).cast(data_type).alias(name)
-            for name, data_type in _OPTIONAL_IN_ITEMS.items()
+            for name, data_type in _ITEM_FIELDS.items()
         ),
     )

@@ -212,9 +212,8 @@ def build_reports(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
 @reusable
 def _layout() -> Column:
     cover = _sheet(COVER_SHEET, {None: F.array("cover_text")})
-    summary = _sheet(
-        SUMMARY_SHEET, {header: F.col(f"summary.{name}") for name, header in SUMMARY_HEADERS.items()}
-    )
+    by_header = {header: F.col(f"summary.{name}") for name, header in SUMMARY_HEADERS.items()}
+    summary = _sheet(SUMMARY_SHEET, by_header)
     notice = _sheet(NOTICE_SHEET, {"Notice": F.array(F.lit(_NO_DETAILS))})
     details = F.zip_with(
         "detail_names", "details.table", lambda name, table: struct_of(sheet_name=name, table=table)

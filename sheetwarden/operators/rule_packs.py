@@ -43,7 +43,8 @@ def implausible_values(datasets: Datasets, limits_by_type: Mapping[str, Limits])
         .where(F.col("column_name").isin(sorted(limited)))
         .withColumn("limits", recode(F.concat_ws("/", "dataset_type", "column_name"), limits))
         .where(~as_number(F.col("value")).between(F.col("limits")[0], F.col("limits")[1]))
-        .select(*_CELL, F.array_join(F.col("limits").cast("array<string>"), " to ").alias("expected"))
+        .withColumn("expected", F.array_join(F.col("limits").cast("array<string>"), " to "))
+        .select(*_CELL, "expected")
         .distinct()
     )
 

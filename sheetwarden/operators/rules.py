@@ -49,11 +49,13 @@ class Rule:
 
     def applies(self) -> Column:
         """Whether the rule covers a row's `dataset_type`."""
-        return F.col("dataset_type").isin(*self.dataset_types) if self.dataset_types else F.lit(True)
+        if not self.dataset_types:
+            return F.lit(True)
+        return F.col("dataset_type").isin(*self.dataset_types)
 
     def violations(self, datasets: Datasets) -> DataFrame:
         """The check's rows with `rule` and all `VIOLATION_FIELDS`."""
-        found = self.check(datasets.of_types(self.dataset_types) if self.dataset_types else datasets)
+        found = self.check(datasets.where(self.applies()))
 
         def value(name: str) -> Column:
             if name in self.fields or name in found.columns:

@@ -24,6 +24,15 @@ def tickets_with_context(warehouse: Warehouse, options: Options = DEFAULTS) -> D
     return lookup(tickets, issue_contexts(warehouse["issue_forms"], options), ["issue_id"])
 
 
+def only_tickets_of(deliveries: DataFrame, warehouse: Warehouse) -> Warehouse:
+    """Leave out other tickets' snapshots and forms, which a small batch need not work through."""
+    keys = deliveries.select("issue_key").distinct()
+    snapshots = lookup(warehouse["issue_snapshots"], keys, ["issue_key"], "left_semi")
+    ids = snapshots.select("issue_id").distinct()
+    forms = lookup(warehouse["issue_forms"], ids, ["issue_id"], "left_semi")
+    return warehouse.with_tables(issue_snapshots=snapshots, issue_forms=forms)
+
+
 def triage(routed: DataFrame, warehouse: Warehouse, options: Options = DEFAULTS) -> DataFrame:
     """Add to each routed delivery its dataset, type, form context and `status`.
 

@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import functools
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import recode, struct_of
+from sheetwarden.functions.cells import index_of
+from sheetwarden.functions.columns import let, recode, reusable, struct_of
+from sheetwarden.functions.text import or_text
 from sheetwarden.functions.times import utc_date
 from sheetwarden.operators.datasets import DATASET, Datasets
 from sheetwarden.operators.responses import BUCKETS, EXPORTED, FAILING
 from sheetwarden.operators.rules import STANDARD_RULES, VIOLATION_FIELDS, Rule
-from sheetwarden.operators.skew import flag_first_rows, lookup
+from sheetwarden.operators.skew import flag_first_rows
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.workspace import materialize
 from sheetwarden.version import __version__
@@ -28,10 +31,29 @@ _SEVERITIES = {
 }
 # A finding stands for a rule's violations in one sheet, or in one column of it.
 _FINDING = ("rule_no", "sheet_name", "finding_column")
-_FINDING_TYPE = """struct<
-    bucket: string, rule: string, message: string, severity: string, sheet_name: string,
-    column_name: string, detail_rows: bigint,
-    detail_table: array<struct<name: string, cells: array<string>>>>"""
+_FINDING_DETAILS = {
+    "sheet_name": "string",
+    "column_name": "string",
+    "detail_rows": "bigint",
+    "detail_table": "array<struct<name: string, cells: array<string>>>",
+}
+
+
+def validate(datasets: Datasets, rules: Sequence[Rule] = STANDARD_RULES) -> Validation:
+    """Find all violations now, in one Spark query whose rules share their shuffle of the rows."""
+    if not rules or len({rule.name for rule in rules}) < len(rules):
+        raise ValueError("there must be at least one rule, and each must have its own name")
+    if unknown := {rule.bucket for rule in rules} - set(EXPORTED):
+        raise ValueError(f"a rule's bucket must be one of {EXPORTED}, not {sorted(unknown)}")
+    violations = materialize(all_violations(datasets.materialized(), rules))
+    in_report_order = sorted(rules, key=lambda rule: BUCKETS.index(rule.bucket))
+    return Validation(datasets.files, violations, tuple(in_report_order))
+
+
+def all_violations(datasets: Datasets, rules: Sequence[Rule]) -> DataFrame:
+    """One row per violation of any rule, with the `rule` and its `VIOLATION_FIELDS`."""
+    found = [rule.violations(datasets) for rule in rules]
+    return functools.reduce(lambda some, more: some.unionByName(more), found)
 
 
 @dataclass(frozen=True)
@@ -42,129 +64,116 @@ class Validation:
     violations: DataFrame
     rules: tuple[Rule, ...]
 
-    def verdicts(self) -> DataFrame:
-        """Per dataset: `success`, total `violations` and `results` of `(rule, bucket, violations)`.
-
-        A dataset with an admin error could not be judged, so only that is among its results.
-        """
-        counts = F.array(*(F.count_if(F.col("rule") == rule.name) for rule in self.rules))
-        counted = self.violations.groupBy(*DATASET).agg(counts.alias("counts"))
-
-        def result(rule_no: int, rule: Rule) -> Column:
-            count = F.coalesce(F.col("counts")[rule_no], F.lit(0))
-            bucket = F.when(count > 0, rule.bucket).otherwise("passed")
-            listed = count > 0 if rule.bucket == "admin_errors" else rule.applies()
-            return F.when(listed, struct_of(rule=F.lit(rule.name), bucket=bucket, violations=count))
-
-        results = F.array_compact(F.array(*(result(*it) for it in enumerate(self.rules))))
-        blockers = F.filter("results", lambda it: it["bucket"] == "admin_errors")
-        zero = F.lit(0).cast("bigint")
-        return (
-            lookup(self.files, counted, DATASET)
-            .withColumn("results", results)
-            .withColumn("results", F.when(F.size(blockers) > 0, blockers).otherwise(F.col("results")))
-            .withColumns(
-                {
-                    "success": ~F.arrays_overlap("results.bucket", F.lit(list(FAILING))),
-                    "violations": F.aggregate("results.violations", zero, lambda a, b: a + b),
-                }
-            )
-            .drop("counts")
-        )
-
     def runs(self, options: Options = DEFAULTS, detail_tables: bool = True) -> DataFrame:
-        """The `verdicts` with the findings and metadata that reports and responses are made of.
+        """Each dataset as a run, with the verdict, findings and metadata that reports are made of.
+
+        It also has its total of `violations`, and `results` of `(rule, bucket, violations)`. A
+        dataset with an admin error could not be judged, so it has no other result.
 
         A finding's `detail_rows` is its true number of violations. The detail tables of a dataset
         stop one row past the report's budget, which is enough to tell that the report is cut.
         """
-        shown_rows = options.max_detail_rows + 1 if detail_tables else 0
-        passes = F.transform(
-            F.filter("results", lambda it: it["bucket"] == "passed"),
-            lambda it: _finding(it["bucket"], it["rule"], F.lit("No problem found")),
-        )
-        breaches = F.filter(
-            F.coalesce("breaches", F.array()), lambda it: F.array_contains("results.rule", it["rule"])
-        )
-
-        def numbered(finding: Column, place: Column) -> Column:
-            first_of_bucket = F.array_position("findings.bucket", finding["bucket"]) - 1
-            return finding.withField("seq", place - first_of_bucket)
-
+        breaches = self._breaches(options.max_detail_rows + 1 if detail_tables else 0)
+        # Grouped together with the files, so that a dataset without violations keeps its row.
+        files = self.files.select(*DATASET, F.struct(*self.files.columns).alias("file"))
         return (
-            lookup(self.verdicts(), self._breaches(shown_rows), DATASET)
-            .withColumn("findings", F.concat(breaches, passes))
-            .withColumns(
-                {
-                    "findings": F.transform("findings", numbered),
-                    "validated_type": F.coalesce("dataset_type", F.lit("")),
-                    "validation_date": utc_date(F.current_timestamp()).cast("string"),
-                    "validator_version": F.lit(__version__),
-                    "spec_version": F.lit(options.spec_version),
-                }
+            files.unionByName(breaches, allowMissingColumns=True)
+            .groupBy(*DATASET)
+            .agg(
+                F.first("file", ignorenulls=True).alias("file"),
+                F.sort_array(F.collect_list("breach"))["finding"].alias("breaches"),
             )
+            .select("file.*", "breaches", self._results().alias("results"))
+            .withColumns(_run_columns(options.spec_version))
             .drop("breaches")
         )
 
     def _breaches(self, shown_rows: int) -> DataFrame:
-        """The findings of broken rules per dataset. Only `shown_rows` violations are collected."""
+        """One row per finding of a broken rule. A dataset's first `shown_rows` are collected."""
 
         def of_rule(attribute: str) -> Column:
             return F.get(F.lit([getattr(rule, attribute) for rule in self.rules]), F.col("rule_no"))
 
         placed = self.violations.withColumn(
-            "rule_no", recode("rule", {rule.name: no for no, rule in enumerate(self.rules)})
+            "rule_no", index_of(F.lit([rule.name for rule in self.rules]), F.col("rule"))
         ).withColumn("finding_column", F.when(of_rule("by_column"), F.col("column_name")))
         order = list(dict.fromkeys([*_FINDING, *VIOLATION_FIELDS]))
-        flagged = flag_first_rows(placed, DATASET, order, shown_rows, "shown")
         shown = F.sort_array(F.collect_list(F.when(F.col("shown"), F.struct(*VIOLATION_FIELDS))))
-        columns = [
-            struct_of(name=F.lit(name), cells=F.col("shown")[name].cast("array<string>"))
-            for name in VIOLATION_FIELDS
-        ]
         finding = _finding(
             of_rule("bucket"),
             of_rule("name"),
             F.format_string("%s (%d found)", of_rule("message"), "count"),
-            F.col("sheet_name"),
-            F.col("finding_column"),
-            F.col("count"),
-            F.filter(F.array(*columns), lambda it: F.array_max(it["cells"]).isNotNull()),
+            sheet_name=F.col("sheet_name"),
+            column_name=F.col("finding_column"),
+            detail_rows=F.col("count"),
+            detail_table=_filled_columns("shown"),
         )
-        in_order = F.sort_array(F.collect_list(F.struct(*_FINDING, finding.alias("finding"))))
         return (
-            flagged.groupBy(*DATASET, *_FINDING)
+            flag_first_rows(placed, DATASET, order, shown_rows, "shown")
+            .groupBy(*DATASET, *_FINDING)
             .agg(F.count("*").alias("count"), shown.alias("shown"))
-            .groupBy(*DATASET)
-            .agg(in_order["finding"].alias("breaches"))
+            .select(*DATASET, F.struct(*_FINDING, finding.alias("finding")).alias("breach"))
         )
 
+    def _results(self) -> Column:
+        """The result of each rule that a dataset is judged by, from its `breaches`."""
 
-def _finding(
-    bucket: Column,
-    rule: Column,
-    message: Column,
-    sheet_name: Column | None = None,
-    column_name: Column | None = None,
-    detail_rows: Column | None = None,
-    detail_table: Column | None = None,
-) -> Column:
-    optional = map(F.lit, (sheet_name, column_name, detail_rows, detail_table))
-    return F.struct(bucket, rule, message, recode(bucket, _SEVERITIES), *optional).cast(_FINDING_TYPE)
+        def result(rule: Column) -> Column:
+            found = F.filter("breaches", lambda breach: breach["rule"] == rule)
+            bucket = or_text(F.get(found, 0)["bucket"], "passed")
+            return struct_of(rule=rule, bucket=bucket, violations=_total(found["detail_rows"]))
 
+        judging = [rule for rule in self.rules if rule.bucket != "admin_errors"]
+        applicable = F.array_compact(F.array(*(F.when(it.applies(), it.name) for it in judging)))
+        blocking = F.filter("breaches", lambda breach: breach["bucket"] == "admin_errors")["rule"]
+        names = F.when(F.size(blocking) > 0, F.array_distinct(blocking)).otherwise(applicable)
+        return F.transform(names, result)
 
-def validate(datasets: Datasets, rules: Sequence[Rule] = STANDARD_RULES) -> Validation:
-    """Find all violations now, in one Spark query whose rules share their shuffle of the rows."""
-    if not rules or len({rule.name for rule in rules}) < len(rules):
-        raise ValueError("there must be at least one rule, and each must have its own name")
-    if unknown := {rule.bucket for rule in rules} - set(EXPORTED):
-        raise ValueError(f"a rule's bucket must be one of {EXPORTED}, not {sorted(unknown)}")
-    in_report_order = tuple(sorted(rules, key=lambda rule: BUCKETS.index(rule.bucket)))
-    datasets = datasets.materialized()
-    violations = functools.reduce(
-        lambda found, more: found.unionByName(more), (rule.violations(datasets) for rule in rules)
+
+@reusable
+def _run_columns(spec_version: str) -> dict[str, Column]:
+    breaches = F.filter("breaches", lambda it: F.array_contains("results.rule", it["rule"]))
+    passes = F.transform(
+        F.filter("results", lambda it: it["bucket"] == "passed"),
+        lambda it: _finding(it["bucket"], it["rule"], F.lit("No problem found")),
     )
-    return Validation(datasets.files, materialize(violations), in_report_order)
+    return {
+        "success": ~F.arrays_overlap("results.bucket", F.lit(list(FAILING))),
+        "violations": _total(F.col("results.violations")),
+        "findings": let(F.concat(breaches, passes), _numbered_by_bucket),
+        "validated_type": or_text("dataset_type"),
+        "validation_date": utc_date(F.current_timestamp()).cast("string"),
+        "validator_version": F.lit(__version__),
+        "spec_version": F.lit(spec_version),
+    }
+
+
+def _finding(bucket: Column, rule: Column, message: Column, **details: Column) -> Column:
+    absent = {name: F.lit(None).cast(data_type) for name, data_type in _FINDING_DETAILS.items()}
+    texts = {"rule": rule, "message": message, "severity": recode(bucket, _SEVERITIES)}
+    return struct_of(bucket=bucket, **texts, **(absent | details))
+
+
+def _numbered_by_bucket(findings: Column) -> Column:
+    def numbered(finding: Column, place: Column) -> Column:
+        seq = place - index_of(findings["bucket"], finding["bucket"])
+        return finding.withField("seq", seq.cast("bigint"))
+
+    return F.transform(findings, numbered)
+
+
+@reusable
+def _filled_columns(violations: str) -> Column:
+    """An array of violations as a detail table, without the fields that none of them fills."""
+    columns = [
+        struct_of(name=F.lit(name), cells=F.col(violations)[name].cast("array<string>"))
+        for name in VIOLATION_FIELDS
+    ]
+    return F.filter(F.array(*columns), lambda column: F.array_max(column["cells"]).isNotNull())
+
+
+def _total(counts: Column) -> Column:
+    return F.aggregate(counts, F.lit(0).cast("bigint"), operator.add)
 
 
 def rule_results(verdicts: DataFrame) -> DataFrame:
@@ -173,6 +182,6 @@ def rule_results(verdicts: DataFrame) -> DataFrame:
 
 
 def failed_rule_names() -> Column:
-    """The sorted names of the rules that a verdict has violations of, joined by commas."""
+    """The sorted names of the rules that a run has violations of, joined by commas."""
     failed = F.filter("results", lambda result: result["violations"] > 0)
     return F.array_join(F.sort_array(failed["rule"]), ", ")

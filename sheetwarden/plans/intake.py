@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheetwarden.operators import submissions
 from sheetwarden.operators.responses import read_runs
-from sheetwarden.operators.status import outdated_tickets
+from sheetwarden.operators.status import RUN_ORDER, outdated_tickets
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.queue import enqueue, read_queue
 from sheetwarden.sources.sinks import append_new, read_back
@@ -50,7 +50,8 @@ def run_backfill(responses: DataFrame, output: str) -> DataFrame:
 
     Returns those tickets. Each is queued once per spec release, however often this runs.
     """
-    outdated = materialize(outdated_tickets(read_runs(responses)))
+    runs = read_runs(responses).select("issue_key", *RUN_ORDER, "validated_type", "spec_version")
+    outdated = materialize(outdated_tickets(materialize(runs)))
     messages = outdated.select("message_id", F.current_timestamp().alias("enqueued_at"), "body")
     enqueue(messages, f"{output}/queue")
     return outdated

@@ -16,7 +16,6 @@ from sheetwarden.operators.workbooks import measure_reports
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.files import load_file, save_file, workbook_path
 from sheetwarden.sources.load_table import LoadTable, TableFamily, next_load
-from sheetwarden.sources.sinks import append_new, read_back
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workbooks import as_workbook, extract_rows
 from sheetwarden.sources.workspace import materialize, scratch_scope
@@ -32,7 +31,8 @@ def run_response_ingest(responses: DataFrame, output: str) -> TableFamily:
     tables = response_tables(responses.sparkSession, output)
     with scratch_scope():
         parsed = read_runs(responses, (*TEXTS, "details"), graded=True)
-        runs = materialize(parsed.withColumn("response", F.when(F.col("broken"), F.col("response"))))
+        text_if_broken = F.when(F.col("broken"), F.col("response"))
+        runs = materialize(parsed.withColumn("response", text_if_broken))
         tables.replace(
             runs=runs.drop("response", "broken", "findings"),
             findings=finding_rows(runs),
@@ -70,15 +70,15 @@ def write_report_files(runs: DataFrame, folder: str, options: Options = DEFAULTS
     path = workbook_path(runs.sparkSession, folder, "run_id")
     return (
         reports.build_reports(runs, options)
-        .withColumns({"path": path, "workbook": as_workbook("sheets")})
-        .select("run_id", "report_name", "path", save_file("path", "workbook").alias("report_bytes"))
+        .withColumns({"path": path, "report_bytes": save_file(path, as_workbook("sheets"))})
+        .drop("sheets")
     )
 
 
 def run_workbook_export(
     responses: DataFrame, output: str, options: Options = DEFAULTS
 ) -> DataFrame:
-    """Write every run's report as a file under `workbooks`; return the `manifest` of all of them."""
+    """Write every run's report as a file under `workbooks`; return the whole `manifest`."""
     manifest = LoadTable(responses.sparkSession, f"{output}/manifest", ["run_id"])
     written = write_report_files(read_runs(responses, FOR_REPORTS), f"{output}/workbooks", options)
     manifest.upsert(written, next_load(manifest))
@@ -94,11 +94,13 @@ def verify_export(manifest: DataFrame) -> DataFrame:
     return manifest.join(contents, "run_id")
 
 
-def run_publishing(warehouse: Warehouse, output: str, options: Options = DEFAULTS) -> DataFrame:
-    """Add to `outbox` each comment, report upload and failure notice not yet there; return it.
+def outbox_table(spark: SparkSession, output: str) -> LoadTable:
+    """Everything to deliver. A load has what one run added or changed, for a sender to follow."""
+    return LoadTable(spark, f"{output}/outbox", publishing.OUTBOX_KEY)
 
-    An item is never altered once it is in the outbox, as it may have been delivered.
-    """
+
+def run_publishing(warehouse: Warehouse, output: str, options: Options = DEFAULTS) -> DataFrame:
+    """Upsert each comment, report upload and failure notice into the `outbox_table`; return it."""
     responses = warehouse["validator_responses"]
     deliveries = route_deliveries(warehouse["queue_deliveries"], options)
     items = publishing.outbox_items(
@@ -109,5 +111,11 @@ def run_publishing(warehouse: Warehouse, output: str, options: Options = DEFAULT
         publishing.notices(triage(deliveries, warehouse, options)),
         options,
     )
-    append_new(items, f"{output}/outbox", publishing.OUTBOX_KEY)
-    return read_back(items, f"{output}/outbox")
+    outbox = outbox_table(warehouse.spark, output)
+    if outbox.has_loads():
+        # Stored items are compared by a digest, so that their bodies need no shuffle.
+        digest = F.sha2(F.to_json(F.struct(*items.columns)), 256)
+        stored = outbox.current().select(digest.alias("stored_digest"))
+        items = items.join(stored, digest == F.col("stored_digest"), "left_anti")
+    outbox.append(items, next_load(outbox))
+    return outbox.current()

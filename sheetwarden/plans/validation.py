@@ -46,7 +46,8 @@ def run_dataset_validation(
         files = warehouse["dataset_files"].where(F.col("workbook").isNull())
     tables = validation_tables(warehouse.spark, output)
     with scratch_scope():
-        validation = validate(Datasets.open(warehouse, files.select(*_FILE_COLUMNS)), rules)
+        chosen = warehouse.with_tables(dataset_files=files.select(*_FILE_COLUMNS))
+        validation = validate(Datasets.open(chosen), rules)
         runs = materialize(validation.runs(options, detail_tables=False))
         tables.replace(**_results(validation, runs))
     return tables
@@ -62,8 +63,10 @@ def run_workbook_validation(
     files = warehouse["dataset_files"].dropna(subset="workbook")
     tables = validation_tables(warehouse.spark, output)
     with scratch_scope():
-        rows = materialize(as_sheet_rows(extract_rows(warehouse.spread("dataset_files", "file_id"))))
-        validation = validate(Datasets.open(warehouse, files.select(*_FILE_COLUMNS), rows), rules)
+        extracted = extract_rows(warehouse.spread("dataset_files", "file_id"))
+        rows = materialize(as_sheet_rows(extracted))
+        chosen = warehouse.with_tables(dataset_files=files.select(*_FILE_COLUMNS), sheet_rows=rows)
+        validation = validate(Datasets.open(chosen), rules)
         extents = rows.groupBy("file_id").agg(
             F.count_distinct("sheet_name").alias("sheets"),
             F.count_if(F.col("row_no") > HEADER_ROW).alias("data_rows"),

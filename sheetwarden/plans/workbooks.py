@@ -55,7 +55,7 @@ def scan_drop_folder(spark: SparkSession, path: str, options: Options = DEFAULTS
 
 
 def run_workbook_ingest(files: DataFrame, output: str) -> DataFrame:
-    """Extract all workbooks into `cells`, listing the unreadable in `quarantine`; return `cells`."""
+    """Extract all workbooks into `cells` and return that; list the unreadable in `quarantine`."""
     cells = as_cells(extract_rows(files))
     append_new(cells, f"{output}/cells", ["file_id", "sheet_name", "row_no", "col_no"])
     stored = read_back(cells, f"{output}/cells")

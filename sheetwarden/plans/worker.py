@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -101,9 +101,11 @@ class Worker:
 
     def _report(self, runs: DataFrame) -> DataFrame:
         """Write each run's workbook and add its comment, which tells of the workbook's size."""
-        written = write_report_files(across_cores(runs, "run_id"), f"{self.output}/workbooks", self.options)
+        folder = f"{self.output}/workbooks"
+        written = write_report_files(across_cores(runs, "run_id"), folder, self.options)
         commented = with_comment(tally_rules(runs).join(written, "run_id"), self.options)
-        return commented.select(*written.columns, *_RUN_KEY, "success", "violations", "comment_json")
+        verdict = ["success", "violations", "comment_json"]
+        return commented.select(*written.columns, *_RUN_KEY, *verdict)
 
     def _outbox(self, triaged: DataFrame, served: DataFrame) -> DataFrame:
         # Both upload routes are offered; the sender falls back if the portal refuses a file.
@@ -115,8 +117,7 @@ class Worker:
         notices = publishing.notices(triaged)
         if (earlier := self.read_earlier("outbox")) is not None:
             # A message can be redelivered in a later batch, and must not repeat its notice.
-            sent = earlier.select("kind", F.col("source_ref").alias("message_id"))
-            notices = notices.join(sent, ["kind", "message_id"], "left_anti")
+            notices = publishing.unsent_notices(notices, earlier)
         return publishing.outbox_items(per_delivery, routed, notices, self.options)
 
     def _add(self, table: str, rows: DataFrame, key: Sequence[str] = ("delivery_id",)) -> None:
@@ -131,20 +132,24 @@ def _open_datasets(warehouse: Warehouse, wanted: DataFrame) -> Datasets:
     """The wanted datasets, with rows from their workbook if it was kept, else from `sheet_rows`."""
     file_ids = wanted.select("file_id").distinct()
     in_scope = _scan_filter(file_ids)
-    files = warehouse["dataset_files"].where(in_scope)
+    landings = warehouse["dataset_files"].where(in_scope).select("file_id", "landed_at")
     stored = warehouse["sheet_rows"].where(in_scope)
-    workbooks = warehouse.spread("dataset_files", "file_id").where(in_scope).dropna(subset="workbook")
-    needed = workbooks.join(file_ids, "file_id", "left_semi")
+    kept = warehouse.spread("dataset_files", "file_id").where(in_scope).dropna(subset="workbook")
+    from_workbooks = as_sheet_rows(extract_rows(kept.join(file_ids, "file_id", "left_semi")))
     # Files that have both are rare. Knowing them up front spares the rows a shuffle by file.
-    superseded = stored.select("file_id").distinct().join(workbooks, "file_id", "left_semi")
+    superseded = stored.select("file_id").distinct().join(kept, "file_id", "left_semi")
     extracted, none_superseded = concurrently(
-        warehouse.spark, lambda: materialize(as_sheet_rows(extract_rows(needed))), superseded.isEmpty
+        warehouse.spark, lambda: materialize(from_workbooks), superseded.isEmpty
     )
     if not none_superseded:
         stored = lookup(stored, materialize(superseded), ["file_id"], "left_anti")
-    described = wanted.join(files.select("file_id", "landed_at"), "file_id")
-    datasets = Datasets.open(warehouse, described, stored.unionByName(extracted))
-    return replace(datasets, cleaning_log=datasets.cleaning_log.where(in_scope))
+    return Datasets.open(
+        warehouse.with_tables(
+            dataset_files=wanted.join(landings, "file_id"),
+            sheet_rows=stored.unionByName(extracted),
+            cleaning_log=warehouse["cleaning_log"].where(in_scope),
+        )
+    )
 
 
 def _scan_filter(file_ids: DataFrame) -> Column:
@@ -157,7 +162,8 @@ def _scan_filter(file_ids: DataFrame) -> Column:
 
 def _findings(served: DataFrame, runs: DataFrame) -> DataFrame:
     findings = runs.select("run_id", *DATASET, F.inline("findings")).drop("detail_table")
-    return lookup(served.select("delivery_id", "run_id"), findings, ["run_id"], "inner").drop("run_id")
+    deliveries = served.select("delivery_id", "run_id")
+    return lookup(deliveries, findings, ["run_id"], "inner").drop("run_id")
 
 
 def _outcomes(triaged: DataFrame, served: DataFrame) -> DataFrame:

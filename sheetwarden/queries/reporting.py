@@ -124,7 +124,9 @@ def sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each report's file name and provenance text."""
     return _runs(spark, data_dir).select(
-        "run_id", reports.report_name().alias("report_name"), reports.cover_text().alias("cover_text")
+        "run_id",
+        reports.report_name().alias("report_name"),
+        reports.cover_text().alias("cover_text"),
     )
 
 

@@ -96,6 +96,8 @@ def guard_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return freshness.replay_guard(submissions, warehouse["issue_snapshots"])
 
 
-def recent_issues(spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_DATE) -> DataFrame:
+def recent_issues(
+    spark: SparkSession, data_dir: str, as_of: datetime = REPORTING_DATE
+) -> DataFrame:
     """The ten most recently updated tickets of the last 30 days, and if they have a spreadsheet."""
     return tickets.recent_tickets(Warehouse(spark, data_dir)["issue_snapshots"], as_of)

@@ -136,7 +136,9 @@ def validate_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "validation")
     tables = validation.run_workbook_validation(Warehouse(spark, data_dir), output)
     failed = failed_rule_names().alias("failed_rules")
-    return tables["verdicts"].select("file_id", "sheets", "data_rows", "violations", failed, "success")
+    return tables["verdicts"].select(
+        "file_id", "sheets", "data_rows", "violations", failed, "success"
+    )
 
 
 def submission_worker(spark: SparkSession, data_dir: str) -> DataFrame:

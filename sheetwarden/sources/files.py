@@ -23,6 +23,7 @@ from sheetwarden.sources.folders import Folder
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _SUBFOLDERS = 256
+_BYTES_PER_BATCH = 16 * 1024 * 1024
 # Hadoop's names for the file systems that Arrow knows by another scheme.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -54,9 +55,16 @@ def _save_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.A
 
 
 def _load_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """A batch of short paths may stand for gigabytes, so it is answered in several pieces."""
     connections: dict[str, fs.FileSystem] = {}
     for paths in batches:
-        contents = [path and _load(*_locate(path, connections)) for path in paths.to_pylist()]
+        contents, held_bytes = [], 0
+        for path in paths.to_pylist():
+            if held_bytes >= _BYTES_PER_BATCH:
+                yield pa.array(contents, pa.binary())
+                contents, held_bytes = [], 0
+            contents.append(path and _load(*_locate(path, connections)))
+            held_bytes += len(contents[-1] or b"")
         yield pa.array(contents, pa.binary())
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,44 +22,35 @@ _TRIVIAL_BYTES = 256 * 1024
 _SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def read_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> DataFrame:
-    """Read a file or folder with the declared schema of the table `name`."""
-    return spark.read.schema(TABLES[name]).format(fmt).load(path)
-
-
-def stream_table(
-    spark: SparkSession,
-    name: str,
-    path: str,
-    fmt: str = "parquet",
-    max_files_per_batch: int = 1000,
-) -> DataFrame:
-    """Follow the files that land anywhere under `path`, with the schema of the table `name`."""
-    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
-    return spark.readStream.load(path, fmt, TABLES[name], **options)
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The input tables: each is the file or folder `<root>/<name>.parquet`.
 
-    `locations` names other paths for single tables. One that ends in `.json` holds JSON lines.
+    `elsewhere` gives single tables another path, where a name ending in `.json` means JSON lines,
+    or replaces them by any DataFrame with the same columns, such as a catalog table.
     """
 
     spark: SparkSession
     root: str
-    locations: Mapping[str, str] = field(default_factory=dict)
+    elsewhere: Mapping[str, str | DataFrame] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if unknown := self.locations.keys() - TABLES.keys():
+        if unknown := self.elsewhere.keys() - TABLES.keys():
             raise ValueError(f"no such input table: {', '.join(sorted(unknown))}")
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.spread(name, _DOCUMENT_IDS[name]) if name in _DOCUMENT_IDS else self.scan(name)
 
+    def with_tables(self, **tables: str | DataFrame) -> Warehouse:
+        """This warehouse with some tables taken from `elsewhere`."""
+        return replace(self, elsewhere={**self.elsewhere, **tables})
+
     def scan(self, name: str) -> DataFrame:
         """A table, in the splits in which it is stored."""
-        return read_table(self.spark, name, *self._path_and_format(name))
+        source = self._source(name)
+        if isinstance(source, DataFrame):
+            return source
+        return self.spark.read.load(source, _format_of(source), TABLES[name])
 
     def spread(self, name: str, key: str) -> DataFrame:
         """A table whose rows are costly to process, shared out by `key` if cores would be idle.
@@ -67,15 +58,22 @@ class Warehouse:
         That is so only between a trivial size and a few megabytes per core. A larger table has
         enough splits, and is left to be reduced before it is shuffled.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, self._path_and_format(name)[0]).size(max_files=cores)
+        source, cores = self._source(name), self.spark.sparkContext.defaultParallelism
+        size = Folder(self.spark, source).size(max_files=cores) if isinstance(source, str) else None
         underused = size is not None and _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES
         return self.scan(name).repartition(cores, key) if underused else self.scan(name)
 
-    def stream(self, name: str) -> DataFrame:
-        """Follow a table that is a folder in which new files keep landing."""
-        return stream_table(self.spark, name, *self._path_and_format(name))
+    def stream(self, name: str, max_files_per_batch: int = 1000) -> DataFrame:
+        """Follow a table that is a folder, anywhere under which new files keep landing."""
+        source = self._source(name)
+        if isinstance(source, DataFrame):
+            return source
+        options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
+        return self.spark.readStream.load(source, _format_of(source), TABLES[name], **options)
+
+    def _source(self, name: str) -> str | DataFrame:
+        return self.elsewhere.get(name, f"{self.root}/{name}.parquet")
+
 
-    def _path_and_format(self, name: str) -> tuple[str, str]:
-        path = self.locations.get(name, f"{self.root}/{name}.parquet")
-        return path, "json" if path.rstrip("/").endswith(".json") else "parquet"
+def _format_of(path: str) -> str:
+    return "json" if path.rstrip("/").endswith(".json") else "parquet"

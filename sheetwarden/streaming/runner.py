@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.load_table import LoadTable
 from sheetwarden.sources.sinks import append
-from sheetwarden.sources.warehouse import Warehouse, stream_table
+from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_scope
 
 Started = StreamingQuery | list[StreamingQuery]
@@ -79,15 +79,16 @@ def replay(
     The rows are dealt out over the batches in turn, so most arrive late and copies arrive apart.
     After each batch the job stops; it then resumes from its saved progress.
     """
-    spark = warehouse.spark
+    spark, rows = warehouse.spark, warehouse.scan(table)
     with scratch_scope():
         folder = scratch_folder(spark, "replay")
+        landing = f"{folder}/landed.{fmt}"
+        Folder(spark, landing).create()
         turn = F.pmod(F.monotonically_increasing_id(), F.lit(batches))
-        append(warehouse.scan(table).withColumn("turn", turn), f"{folder}/waiting", fmt, "turn")
+        append(rows.withColumn("turn", turn), f"{folder}/waiting", fmt, partition_by="turn")
         for batch_no in range(batches):
             waiting = Folder(spark, f"{folder}/waiting/turn={batch_no}")
             if not waiting.has_data():
-                append(warehouse.scan(table).limit(0), waiting.uri, fmt)
-            Folder(spark, f"{folder}/landed").create()
-            waiting.move_to(f"{folder}/landed/{batch_no}")
-            await_all(start(stream_table(spark, table, f"{folder}/landed", fmt)))
+                append(rows.limit(0), waiting.uri, fmt)
+            waiting.move_to(f"{landing}/{batch_no}")
+            await_all(start(warehouse.with_tables(**{table: landing}).stream(table)))

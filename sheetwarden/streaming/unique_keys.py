@@ -38,7 +38,8 @@ def start_key_extraction(
     def extract(batch: DataFrame, batch_id: int) -> None:
         header_rows = batch.where(F.col("row_no") == HEADER_ROW)
         data_rows = batch.where(F.col("row_no") > HEADER_ROW)
-        sheets = Datasets.open(warehouse, rows=header_rows).sheets.select(*SHEET, "key_index")
+        datasets = Datasets.open(warehouse.with_tables(sheet_rows=header_rows))
+        sheets = datasets.sheets.select(*SHEET, "key_index")
         if headers.has_loads(before=batch_id):
             sheets = sheets.join(headers.history(before=batch_id), list(SHEET), "left_anti")
         new_sheets = headers.append(sheets, batch_id)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetwarden.operators.submissions import route_deliveries
-from sheetwarden.operators.triage import skip_reported, triage
+from sheetwarden.operators.triage import only_tickets_of, skip_reported, triage
 from sheetwarden.plans.worker import Worker
 from sheetwarden.sources.workspace import materialize
 from sheetwarden.streaming.runner import process_batches, writer
@@ -26,7 +26,7 @@ def start_worker(
 
     def process(routed: DataFrame, batch_id: int) -> None:
         batch_worker = replace(worker, batch=batch_id)
-        triaged = triage(routed, worker.warehouse, worker.options)
+        triaged = triage(routed, only_tickets_of(routed, worker.warehouse), worker.options)
         reported = batch_worker.read_earlier("reports")
         batch_worker.process(skip_reported(materialize(triaged), reported, worker.options))
 

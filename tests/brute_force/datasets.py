@@ -86,7 +86,8 @@ def stored_rows(t):
 @functools.cache
 def datasets(t):
     rows = stored_rows(t)
-    return [Dataset(t, f, f.dataset_type, rows[f.file_id]) for f in t.dataset_files if f.file_id in rows]
+    files = [file for file in t.dataset_files if file.file_id in rows]
+    return [Dataset(t, file, file.dataset_type, rows[file.file_id]) for file in files]
 
 
 def for_all_datasets(check):
@@ -130,8 +131,9 @@ def fits(value, data_type):
             return date.fromisoformat(value).isoformat() == value
         except ValueError:
             return False
-    is_number = NUMBER.fullmatch(value)
-    return {"text": True, "decimal": is_number, "integer": is_number and "." not in value}[data_type]
+    if data_type == "text":
+        return True
+    return NUMBER.fullmatch(value) and (data_type == "decimal" or "." not in value)
 
 
 def schema_violations(d):
@@ -331,7 +333,8 @@ def workbook_ingest(t):
 
 
 def workbook_landing_stream(t):
-    for (file_id, name, status), cells in group(workbook_ingest(t), lambda c: (*c[:2], c[5])).items():
+    sheets = group(workbook_ingest(t), lambda cell: (*cell[:2], cell[5]))
+    for (file_id, name, status), cells in sheets.items():
         extent = len(cells), len({c[2] for c in cells}), max(c[3] for c in cells)
         yield file_id, name, status, *(extent if status == "ok" else (0, 0, 0))
 
@@ -343,7 +346,8 @@ def dataset_file_scan(t):
         elif f.workbook is None:
             yield f.file_id, f.url, "accepted", None, None
         else:
-            yield f.file_id, f.url, "accepted", len(f.workbook), hashlib.sha256(f.workbook).hexdigest()
+            digest = hashlib.sha256(f.workbook).hexdigest()
+            yield f.file_id, f.url, "accepted", len(f.workbook), digest
 
 
 def in_landing_order(t):
@@ -390,7 +394,8 @@ def column_profile(t):
             for name in sheet.columns:
                 values = Counter(sheet.values(name).values())
                 numbers = [float(value) for value in values.elements() if NUMBER.fullmatch(value)]
-                counts = len(sheet.rows), len(sheet.rows) - values.total(), len(values), len(numbers)
+                blanks = len(sheet.rows) - values.total()
+                counts = len(sheet.rows), blanks, len(values), len(numbers)
                 span = min(numbers, default=None), max(numbers, default=None)
                 top = max(sorted(values), key=values.get, default=None)
                 yield file_id, sheet.name, name, *counts, *span, top
@@ -402,7 +407,8 @@ def pooled_values(t):
     for d in datasets(t):
         for sheet in d.matched:
             for name in (column["column_name"] for column in sheet.spec.column_specs):
-                pools.setdefault((d.type, sheet.spec.sheet, name), []).extend(sheet.values(name).values())
+                pool = pools.setdefault((d.type, sheet.spec.sheet, name), [])
+                pool.extend(sheet.values(name).values())
     return {key: values for key, values in pools.items() if values}
 
 

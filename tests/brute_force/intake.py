@@ -76,7 +76,8 @@ def trigger_bursts_stream(t):
     for key, requests in group(accepted(t), lambda r: r.issue_key).items():
         bursts = []
         for request in sorted(requests, key=lambda r: r.received_at):
-            if not bursts or request.received_at - bursts[-1][-1].received_at > timedelta(minutes=5):
+            pause = request.received_at - bursts[-1][-1].received_at if bursts else timedelta.max
+            if pause > timedelta(minutes=5):
                 bursts.append([])
             bursts[-1].append(request)
         for burst in bursts:
@@ -127,7 +128,8 @@ def attempt_ledger(t):
         results = [d.attempt_ok for d in tries]
         failures, successes = results.count(False), results.count(True)
         status = "done" if successes else "dead" if failures >= 3 else "retry"
-        yield message_id, len(tries), failures, successes, status, max(d.delivered_at for d in tries)
+        last = max(d.delivered_at for d in tries)
+        yield message_id, len(tries), failures, successes, status, last
 
 
 def fetch_order(snapshot):
@@ -144,7 +146,7 @@ def issue_id(t, issue_key):
 
 
 def attachments(snapshot):
-    return [item or {} for item in dig(snapshot.issue_fields, "attachments") or []]
+    return [item or {} for item in dig(snapshot and snapshot.issue_fields, "attachments") or []]
 
 
 def roles(snapshot, attachment):
@@ -175,7 +177,7 @@ def timestamps(snapshot):
 
 
 def guard(snapshot, forced=False):
-    has_report, has_dataset, report_at, dataset_at = timestamps(snapshot) if snapshot else [None] * 4
+    has_report, has_dataset, report_at, dataset_at = timestamps(snapshot)
     if forced or not has_report:
         return "forced" if forced else "no_report", False
     if not has_dataset:
@@ -219,7 +221,8 @@ def latest_dataset(t):
     for key, s in current(t).items():
         found = [(pos, a) for pos, a in enumerate(attachments(s)) if roles(s, a)[2]]
         if found:
-            pos, a = max(found, key=lambda it: (it[1]["created"] is not None, it[1]["created"] or ""))
+            dated = [it for it in found if it[1]["created"] is not None]
+            pos, a = max(dated, key=lambda it: it[1]["created"], default=found[0])
             yield key, pos, a["attachment_id"], a["filename"], a["url"], a["created"], len(found)
 
 
@@ -355,13 +358,15 @@ def link_extract(t):
         links = [
             quoted
             for before, quoted in zip(pieces, pieces[1:-1], strict=False)
-            if before.endswith("href=") and re.fullmatch(r"(?s)https://repo\.example/.+\.xlsx?", quoted)
+            if before.endswith("href=")
+            if re.fullmatch(r"(?s)https://repo\.example/.+\.xlsx?", quoted)
         ]
         yield page.page_url, *((links[0], links[0].split("/")[-1]) if links else (None, None))
 
 
 def source_resolve(t):
-    files = {f.url: f for f in t.dataset_files if f.size_bytes is not None and f.size_bytes <= SIZE_CAP}
+    fetched = [file for file in t.dataset_files if file.size_bytes is not None]
+    files = {file.url: file for file in fetched if file.size_bytes <= SIZE_CAP}
     attached = {key: (url, name) for key, _, _, name, url, _, _ in latest_dataset(t)}
     pages = {url: (link, name) for url, link, name in link_extract(t)}
     for d in processable(t):

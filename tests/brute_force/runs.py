@@ -18,7 +18,11 @@ METADATA = ["dataset_type", "validation_date", "file_name", "validator_version",
 TEXTS = ["message", "severity", "sheet_name", "column_name"]
 HEADERS = ("Severity", "Rule", "Sheet Name", "Column Name", "Message")
 TRUNCATED = "Detailed findings have been truncated to the first 50000 rows."
-UNREADABLE = {"rule": "SCHEMA_MISMATCH", "severity": "ADMIN", "message": "Unreadable validator response"}
+UNREADABLE = {
+    "rule": "SCHEMA_MISMATCH",
+    "severity": "ADMIN",
+    "message": "Unreadable validator response",
+}
 
 
 class Number(str):
@@ -152,15 +156,17 @@ def expanded(run):
     """Each expandable finding with its column names, rows and the rows ahead of it."""
 
     def cell(value, null):
-        return null if value is None else compact(value) if type(value) in (list, dict) else str(value)
+        if isinstance(value, list | dict):
+            return compact(value)
+        return null if value is None else str(value)
 
     before = 0
     for finding in run.exported:
         members = (finding.details or {}).values()
         if any(isinstance(member, list) for member in members):
             columns = [
-                [cell(it, "") for it in member] if isinstance(member, list) else [cell(member, "None")]
-                for member in members
+                [cell(item, "") for item in it] if isinstance(it, list) else [cell(it, "None")]
+                for it in members
             ]
             try:
                 names, rows = list(finding.details), list(zip(*columns, strict=True))
@@ -241,7 +247,10 @@ def sheet_names(run):
 
 def summary_lines(run):
     notice = [("WARNING", "Export Truncated", "", "", TRUNCATED)] if is_truncated(run) else []
-    lines = [(f.severity, f.rule, f.sheet_name or "", f.column_name or "", f.message) for f in run.exported]
+    lines = [
+        (f.severity, f.rule, f.sheet_name or "", f.column_name or "", f.message)
+        for f in run.exported
+    ]
     return notice + lines
 
 
@@ -360,15 +369,17 @@ def issue_status_upsert(t):
 def revalidation_backfill(t):
     def version(run):
         text = run.metadata[4] or ""
-        return [*map(int, text.split("."))] if re.fullmatch(r"([0-9]{1,9}\.){3}", text + ".") else []
+        readable = re.fullmatch(r"([0-9]{1,9}\.){3}", text + ".")
+        return [*map(int, text.split("."))] if readable else []
 
     types = group(runs(t), lambda r: r.metadata[0])
     newest = {name: max(map(version, found)) for name, found in types.items() if name is not None}
     for key, (*_, last) in by_ticket(t).items():
         name = last.metadata[0]
         if version(last) < newest.get(name, []):
-            body = intake.DEFAULTS | {"issue_key": key, "dataset_type": name, "force_revalidation": True}
-            yield key, last.run_id, name, last.metadata[4], ".".join(map(str, newest[name])), body
+            sent = {"issue_key": key, "dataset_type": name, "force_revalidation": True}
+            versions = last.metadata[4], ".".join(map(str, newest[name]))
+            yield key, last.run_id, name, *versions, intake.DEFAULTS | sent
 
 
 def rule_totals_stream(t):
@@ -450,8 +461,11 @@ def failing_rule_sets(t):
 def request_turnaround(t):
     tickets = by_ticket(t)
     for request in intake.accepted(t):
-        later = [run for run in tickets[request.issue_key] if run.finished_at >= request.received_at]
-        waits = [(r.run_id, (r.finished_at - request.received_at) // timedelta(milliseconds=1)) for r in later]
+        waits = [
+            (run.run_id, (run.finished_at - request.received_at) // timedelta(milliseconds=1))
+            for run in tickets[request.issue_key]
+            if run.finished_at >= request.received_at
+        ]
         yield request.request_id, request.issue_key, *next(iter(waits), (None, None))
 
 

@@ -9,7 +9,7 @@ from types import SimpleNamespace
 from tests.brute_force.common import group, json_object, only_text
 
 FIXED = ("timestamp", "level", "logger", "message")
-HOUR = timedelta(hours=1)
+HOUR, MILLISECOND = timedelta(hours=1), timedelta(milliseconds=1)
 
 
 def log_time(text):
@@ -43,7 +43,8 @@ def log_ingest(t):
     names = "at level logger message issue_key exception_type duration_ms status_code extra_keys"
     for row in t.service_logs:
         line = lines(t).get(row.line_id)
-        yield row.line_id, row.replica_name, bool(line), *(getattr(line, n, None) for n in names.split())
+        parsed = [getattr(line, name, None) for name in names.split()]
+        yield row.line_id, row.replica_name, bool(line), *parsed
 
 
 def job_traces(t):
@@ -54,7 +55,7 @@ def job_traces(t):
             start = found[first]
             own = [line for line in found[first:beyond] if line.issue_key == start.issue_key]
             ends = [
-                (it.message[4:], count, (it.at - start.at) // timedelta(milliseconds=1), it.exception_type)
+                (it.message[4:], count, (it.at - start.at) // MILLISECOND, it.exception_type)
                 for count, it in enumerate(own, 1)
                 if it.message in ("job finished", "job skipped", "job failed")
             ]

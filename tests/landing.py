@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from sheetwarden.sources.warehouse import stream_table
+from sheetwarden import Warehouse
 from sheetwarden.streaming.runner import await_all
 from tests.odd_tables import arrow_table
 
@@ -14,7 +14,8 @@ class Landing:
     """A folder of an input table, and the job `start(rows)` that follows it."""
 
     def __init__(self, spark, folder, table, start):
-        self.spark, self.folder, self.table, self.start = spark, Path(folder, "landing"), table, start
+        self.warehouse, self.table, self.start = Warehouse(spark, str(folder)), table, start
+        self.folder = Path(folder, f"{table}.parquet")
         self.folder.mkdir()
 
     def land(self, rows):
@@ -23,7 +24,7 @@ class Landing:
         self.resume()
 
     def resume(self):
-        await_all(self.start(stream_table(self.spark, self.table, str(self.folder))))
+        await_all(self.start(self.warehouse.stream(self.table)))
 
 
 def crash_after(patch, owner, method):

@@ -98,7 +98,8 @@ def queue_deliveries():
     rows = [(f"m{n}", at(n), at(2 * n), counts[n % 3], it, None) for n, it in enumerate(bodies)]
     rows += [("dead", at(30), at(30 * n), n, body("K-3"), n > 5) for n in (5, 4, 3, 2, 1)]
     rows += [("done", at(150), at(390), n, body("K-1"), n == 1) for n in (1, 2, 3, 4)]
-    rows += [("backwards", at(900), at(800), 9, "{", False), ("late", at(990), at(991), 1, "", None)]
+    rows.append(("backwards", at(900), at(800), 9, "{", False))
+    rows.append(("late", at(990), at(991), 1, "", None))
     numbered = [(delivery_id, *row) for delivery_id, row in enumerate(rows)]
     return numbered + numbered[-8:] + numbered[-7:]
 
@@ -139,8 +140,8 @@ def issue_snapshots():
     }
     june = int(datetime(2026, 6, 1, tzinfo=UTC).timestamp() * 1000)
     rows = [
-        (key, number, at(200), {"summary": key, "updated": june + number % 4 - 1, "attachments": it})
-        for number, (key, it) in enumerate(lists.items(), 1)
+        (key, n, at(200), {"summary": key, "updated": june + n % 4 - 1, "attachments": it})
+        for n, (key, it) in enumerate(lists.items(), 1)
     ]
     rows.insert(0, ("K-1", 99, at(200), {"attachments": pair("K-1", "2027-01-01", "2026-01-01")}))
     rows += [
@@ -231,7 +232,7 @@ def resource_pages():
 
 def dataset_specs():
     def column(name, data_type="text", mandatory=False, allowed=None):
-        return {"column_name": name, "data_type": data_type, "mandatory": mandatory, "allowed": allowed}
+        return name, data_type, mandatory, allowed
 
     key = column("uuid", mandatory=True)
     clean = [
@@ -293,7 +294,7 @@ DIRTY = {
 SHEETS = {
     1: SOUND,
     2: DIRTY,
-    3: {**SOUND, "Clean_Data": [HEADER], " clean_data": [None, ["headless"]], "clean-data": [["x"]]},
+    3: {**SOUND, "Clean_Data": [HEADER], " clean_data": [None, ["a"]], "clean-data": [["x"]]},
     4: {"raw_data": [["id"], ["a"]], "cleaned": [HEADER], "roster": [["parent_uuid"], ["a"]]},
     5: {"Sheet1": [["k", "v"], ["1", "-2"], ["2", "10"], ["3", "b"], ["4", "B"]], "": [[" "]]},
     6: {"clean_data": [["uuid", "water"], ["new", "tap"], ["c"], ["six"]], "about": [["t"], ["t"]]},
@@ -380,11 +381,11 @@ def dataset_files():
         (26, "t/26", "K-3", "msna", 1, 9, broken_sheet),
         (27, "t/27", "K-3", "msna", 1, None, workbook_from_xml({"empty": ""})),
     ]
-    return [(n, url, "f.xlsx", key, kind, at(days=day), *rest) for n, url, key, kind, day, *rest in rows]
+    return [(*row[:2], "f.xlsx", *row[2:4], at(days=row[4]), *row[5:]) for row in rows]
 
 
 def finding(rule, details=None, **more):
-    return {"rule": rule, "message": f"about {rule}", "severity": "high", "details": details, **more}
+    return {"rule": rule, "message": f"on {rule}", "severity": "high", "details": details, **more}
 
 
 def response(success=False, version="2.9.3", **members):
@@ -408,8 +409,11 @@ def validator_responses():
     one = {"row": [1]}
     long_rule = "😀 is where this long rule name "
     names = ["A/B", "AB", "AB_1", "ab", "", "[']", *(long_rule + str(n) for n in range(12))]
-    spelled = '{"n": [1.50, 1E3, -0, 12345678.9, 1e999], "": [[1.10, "\\ud83d\\ude00\\/"], {}, 1, 2, 3]}'
-    singular = {"admin_error": 0, "error": True, "warning": 0, "info": 0, "admin_info": 0, "passed": 1}
+    spelled = """{
+        "n": [1.50, 1E3, -0, 12345678.9, 1e999], "": [[1.10, "\\ud83d\\ude00\\/"], {}, 1, 2, 3]
+    }"""
+    singular = dict.fromkeys(["admin_error", "error", "warning", "info", "admin_info"], 0)
+    singular["passed"] = True
     texts = [
         None,
         "",
@@ -436,9 +440,9 @@ def validator_responses():
             admin_info=[finding("Z", one)],
         ),
         response(
-            info=[finding("Mandatory", {"Row": [7], "uuid": "u", "none": None, "nested": {"b": 1}})],
+            info=[finding("Mandatory", {"Row": [7], "uuid": "u", "none": None, "deep": {"b": 1}})],
             errors=[
-                finding("Mandatory", {"value": ["[1]", None, True, " <&>\r\n"], "row": [1, 2, 3, 4]}),
+                finding("Mandatory", {"value": ["[1]", None, True, " <&>\r\n"], "row": [1] * 4}),
                 finding("Empty", {"z": [], "a": []}),
                 finding("Mandatory", {"row": [1, 2], "value": ['"é"\t', False], "limit": 3}),
                 finding("Mandatory", {"row": [], "limit": 3}),
@@ -453,7 +457,8 @@ def validator_responses():
     flags = [(True, True), (None, True), (False, None), (True, False), (False, True)]
     projects, types = ["P", "p", "", None], ["jmmi", "", None]
     rows = [
-        (n, f"K-{n % 5}", projects[n % 4], types[n % 3], at(days=n), it, sizes[n % 7], *flags[n % 5])
+        (n, f"K-{n % 5}", projects[n % 4], types[n % 3], at(days=n), it, sizes[n % 7])
+        + flags[n % 5]
         for n, it in enumerate(texts)
     ]
     story = [["P", "Q", "Q"], None, ["P", "Q", "R"], [], ["R"], []]

@@ -16,13 +16,14 @@ def test_every_query_is_listed_with_a_description(capsys):
 
 def test_a_query_is_saved(odd, output):
     main(["query", "link_extract", "--data", odd.root, "--output", output])
-    assert_same_rows(rows_of(odd.spark.read.parquet(output)), expected_rows("link_extract", odd.root))
+    saved = odd.spark.read.parquet(output)
+    assert_same_rows(rows_of(saved), expected_rows("link_extract", odd.root))
 
 
 def test_a_job_reads_its_options_from_a_file(odd, tmp_path, output):
     settings = tmp_path / "options.toml"
     settings.write_text("max_retries = 4\n")
-    main(["run", "dead-letters", "--data", odd.root, "--output", output, "--options", str(settings)])
+    main(["run", "dead-letters", "--data", odd.root, "--output", output, f"--options={settings}"])
     letters = odd.spark.read.parquet(f"{output}/dead_letters").where("error_type = 'RuntimeError'")
     assert rows_of(letters.select("error_message")) == [("Exceeded 4 retries",)]
 
@@ -32,7 +33,8 @@ def test_a_stream_follows_the_queue_that_intake_fills(odd, output):
     main(["run", "intake", *places])
     main(["stream", "ledger", *places, "--queue", f"{output}/queue"])
     queued = [row[:1] for row in expected_rows("submission_sink", odd.root)]
-    assert_same_rows(rows_of(ledger_table(odd.spark, output).current().select("message_id")), queued)
+    ledger = ledger_table(odd.spark, output).current()
+    assert_same_rows(rows_of(ledger.select("message_id")), queued)
 
 
 def test_options_from_plain_values():
@@ -41,7 +43,9 @@ def test_options_from_plain_values():
     assert Options.from_mapping(settings) == expected
 
 
-@pytest.mark.parametrize("line", ["max_retrys = 1", "allowed_hosts = 'a.example'", "max_detail_rows = -1"])
+@pytest.mark.parametrize(
+    "line", ["max_retrys = 1", "allowed_hosts = 'a.example'", "max_detail_rows = -1"]
+)
 def test_faulty_options_are_refused(tmp_path, capsys, line):
     (tmp_path / "options.toml").write_text(line)
     with pytest.raises(SystemExit):

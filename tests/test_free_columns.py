@@ -56,7 +56,8 @@ def test_comments_show_all_that_is_known_of_the_run(rows, tables):
 
         _, day, _, validator, spec = run.metadata
         headlines = [row["action_text"], row["resource_text"], row["type_text"]]
-        facts = [*headlines, *runs.clean_passes(run), day, validator, spec, runs.route(tables, run)[2]]
+        _, _, size = runs.route(tables, run)
+        facts = [*headlines, *runs.clean_passes(run), day, validator, spec, size]
         assert all(fact in " ".join(texts(tree)) for fact in facts if fact)
         targets = [node["attrs"]["href"] for node in nodes(tree, "link")]
         help_targets = [url for url in targets if url != row["resource_text"]]
@@ -65,7 +66,7 @@ def test_comments_show_all_that_is_known_of_the_run(rows, tables):
 
 def test_outbox_bodies_are_the_comments_and_notices(rows, tables):
     comments = {str(row["run_id"]): row["comment_json"] for row in rows("comment_document")}
-    notices = {(kind, message): text for message, kind, _, _, text in intake.failure_notices(tables)}
+    notices = {(kind, ref): text for ref, kind, _, _, text in intake.failure_notices(tables)}
     for item in rows("publish_outbox"):
         if item["kind"] == "report":
             assert item["body"] is None
@@ -85,7 +86,8 @@ def test_latency_quantiles_are_within_one_percent_of_rank(rows, tables):
     durations = service.durations(tables)
     for row in rows("latency_quantiles"):
         found = durations[row["log_month"], row["logger"], row["message"]]
-        for quantile, estimate in ((0.5, row["p50_ms"]), (0.95, row["p95_ms"]), (0.99, row["p99_ms"])):
+        estimates = {0.5: row["p50_ms"], 0.95: row["p95_ms"], 0.99: row["p99_ms"]}
+        for quantile, estimate in estimates.items():
             assert estimate in found
             assert sum(it < estimate for it in found) <= (quantile + 0.01) * len(found) + 1
             assert sum(it <= estimate for it in found) >= (quantile - 0.01) * len(found) - 1

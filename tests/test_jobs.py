@@ -93,7 +93,8 @@ def test_a_rerun_replaces_a_report_whole(table, output):
     text = response(errors=[finding("A", {"x": [1, 2]}), finding("B", {"y": [3]})])
     both = table("validator_responses", [run(1, text), run(2, text)])
     reporting.run_report_tables(both, output)
-    tables = reporting.run_report_tables(both.where("run_id = 1"), output, Options(max_detail_rows=1))
+    first_only = both.where("run_id = 1")
+    tables = reporting.run_report_tables(first_only, output, Options(max_detail_rows=1))
     sheets = tables["sheets"].where("sheet_no > 2").select("run_id", "column_names", "data_rows")
     assert_same_rows(rows_of(sheets), [(1, ["x"], 1), (2, ["x"], 2), (2, ["y"], 1)])
     cells = tables["cells"].where("run_id = 1 and sheet_no > 2").select("row_no", "cell_text")
@@ -133,13 +134,14 @@ def test_log_ingest_divides_by_utc_day_and_loses_nothing(odd, output):
     assert json.loads(extras["Nested"]) == {"b": [1], "a": None}
 
     rejects = odd.spark.read.parquet(f"{output}/quarantine").select("line_id", "log_line")
-    bad = [(row.line_id, row.log_line) for row in tables.service_logs if row.line_id not in lines(tables)]
-    assert_same_rows(rows_of(rejects), bad)
+    bad = [row for row in tables.service_logs if row.line_id not in lines(tables)]
+    assert_same_rows(rows_of(rejects), [(row.line_id, row.log_line) for row in bad])
 
 
 def test_redacted_logs_differ_only_in_the_secrets(odd, output):
     logs.run_log_redaction(odd["service_logs"], output)
-    copies = {it["line_id"]: it["log_line"] for it in odd.spark.read.parquet(f"{output}/redacted_logs").collect()}
+    redacted = odd.spark.read.parquet(f"{output}/redacted_logs")
+    copies = dict(rows_of(redacted.select("line_id", "log_line")))
     originals = lines(load_tables(odd.root))
     assert copies.keys() == originals.keys()
     for line_id, copy in copies.items():

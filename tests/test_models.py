@@ -47,7 +47,7 @@ def test_failure_risk_ranks_held_out_runs_and_its_saved_model_agrees(spark, fold
     later = describe_runs(read_runs(warehouse["validator_responses"]))
     later = later.where(later["finished_at"] >= TRAINING_CUTOFF)
     again = with_risk(later, load_latest_model(spark, output))
-    assert_same_rows(rows_of(again.select("run_id", "risk")), rows_of(fit.predictions.select("run_id", "risk")))
+    assert_same_rows(*(rows_of(it.select("run_id", "risk")) for it in (again, fit.predictions)))
 
 
 def test_a_run_knows_nothing_of_itself_or_of_runs_not_yet_finished(table):
@@ -66,7 +66,8 @@ def test_a_run_knows_nothing_of_itself_or_of_runs_not_yet_finished(table):
 
 def test_a_record_is_described_by_its_raw_cells_without_its_id(odd, table):
     raw = [["hh_size", "uuid", "water"], ["3", "1", "Tap"], ["3", "other", " Tap"], ["-99", "2"]]
-    datasets = Datasets.open(odd, rows=table("sheet_rows", sheet_rows({1: {"raw_data": raw}})))
+    rows = table("sheet_rows", sheet_rows({1: {"raw_data": raw}}))
+    datasets = Datasets.open(odd.with_tables(sheet_rows=rows))
     tokens = {row["record_id"]: set(row["tokens"]) for row in describe_records(datasets).collect()}
     assert tokens["1"] == tokens["other"] >= {"cell=water=not_allowed"}
     assert tokens["2"] == {"cell=hh_size=negative", "any=negative", "cell=water=blank", "any=blank"}

@@ -86,25 +86,31 @@ def test_rule_table_and_passed_line(table):
         errors=[finding("Mandatory"), finding("Mandatory")],
         warnings=[finding("MissingSheet")],
         info=[finding("UniqueColumn")],
-        passed=[finding(rule) for rule in ("UniqueColumn", "MissingSheet", "DuplicateSheetMatches")],
+        passed=[finding(it) for it in ("UniqueColumn", "MissingSheet", "DuplicateSheetMatches")],
     )
     runs = runs_from(table, text)
     assert_same_rows(
         rows_of(findings.count_rules(runs)),
-        [(0, "errors", "Mandatory", "Error", 2, 1), (0, "warnings", "MissingSheet", "Warning", 1, 2)],
+        [
+            (0, "errors", "Mandatory", "Error", 2, 1),
+            (0, "warnings", "MissingSheet", "Warning", 1, 2),
+        ],
     )
     assert rows_of(findings.digest_passes(runs)) == [(0, 2, "DuplicateSheetMatches, UniqueColumn")]
 
 
 def test_comments_follow_the_options(spark, table):
     runs = runs_from(table, response())
-    tickets = spark.createDataFrame([], "issue_key string, requested_action string, resource_url string")
+    tickets = spark.createDataFrame(
+        [], "issue_key string, requested_action string, resource_url string"
+    )
 
     def comment(**settings):
         text = comments.comment_on_runs(runs, tickets, Options(**settings)).first()["comment_json"]
         return json.dumps(json.loads(text))
 
     bare = comment(help_links=(), service_version='v"1', report_prefix="QA-", max_file_bytes=0)
-    assert "Help" not in bare and 'v\\"1' in bare and "QA-K-1.xlsx" in bare and "upload limit" in bare
+    assert "Help" not in bare
+    assert all(text in bare for text in ('v\\"1', "QA-K-1.xlsx", "upload limit"))
     helped = comment(help_links=(HelpLink("Mine", "u", "jm"), HelpLink("Not mine", "u", "kii")))
     assert "Mine" in helped and "Not mine" not in helped

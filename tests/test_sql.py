@@ -1,4 +1,7 @@
-"""Queries against the SQL that states their results."""
+"""Queries against the SQL that states their results.
+
+The hand-made tables are left to `test_queries.py`: they hold a `NaN`, which DuckDB takes for JSON.
+"""
 
 import duckdb
 import pytest

@@ -51,11 +51,12 @@ def test_a_late_request_joins_two_bursts(spark, landing, output):
 
 
 def test_rows_wait_for_their_header(odd, landing, output, monkeypatch):
-    stream = landing("sheet_rows", lambda rows, _: unique_keys.start_key_extraction(rows, odd, output))
+    stream = landing("sheet_rows", lambda rows, to: unique_keys.start_key_extraction(rows, odd, to))
 
     def repeats():
         unique_keys.start_key_counting(odd.spark, output).awaitTermination()
-        return [row[2:] for row in rows_of(unique_keys.repeated_keys_table(odd.spark, output).current())]
+        repeated = unique_keys.repeated_keys_table(odd.spark, output).current()
+        return [row[2:] for row in rows_of(repeated)]
 
     header = (1, "cleaned", 1, ["other", "UUID"])
     stream.land([(1, "cleaned", 5, ["x", "a"]), (1, "cleaned", 7, ["y", " a"])])

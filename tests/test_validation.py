@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from sheetwarden import Options, Warehouse
+from sheetwarden import Options
 from sheetwarden.operators.datasets import Datasets
 from sheetwarden.operators.details import budget_details
 from sheetwarden.operators.responses import read_runs
@@ -46,7 +46,8 @@ def test_custom_rules_are_reported_like_built_in_ones(odd, output):
         rows_of(verdicts.select("file_id", "success", "admin_errors", "warnings", "passed")),
         [(1, True, 0, 1, 7), (5, False, 1, 0, 0), (6, True, 0, 0, 7), (10, False, 1, 0, 0)],
     )
-    for found in group(tables["findings"].collect(), lambda it: (it["file_id"], it["bucket"])).values():
+    buckets = group(tables["findings"].collect(), lambda it: (it["file_id"], it["bucket"]))
+    for found in buckets.values():
         assert sorted(finding["seq"] for finding in found) == list(range(len(found)))
 
 
@@ -57,7 +58,7 @@ def test_workbook_responses_are_strict_and_keep_true_counts_when_cut(odd, output
         F.col("file_id").alias("run_id"), "response", F.lit("").alias("dataset_type")
     )
     runs = read_runs(responses, ["detail_rows"], graded=True)
-    verdicts = [(row[0], "strict", row[-1]) for row in expected_rows("validate_workbooks", odd.root)]
+    verdicts = [(it[0], "strict", it[-1]) for it in expected_rows("validate_workbooks", odd.root)]
     assert_same_rows(rows_of(runs.select("run_id", "parse_tier", "success")), verdicts)
 
     budget = budget_details(runs.where("run_id = 20"), options).collect()
@@ -76,7 +77,7 @@ def test_unusable_rule_sets_are_refused(odd, rules):
         validate(Datasets.open(odd), rules)
 
 
-def test_plausibility_rules(odd, tmp_path):
+def test_plausibility_rules(odd, table):
     rows = [
         ["uuid", "hh_size", "day"],
         ["a", "1", "2026-05-04"],
@@ -86,8 +87,7 @@ def test_plausibility_rules(odd, tmp_path):
         ["e", "1e9", None],
     ]
     sheets = odd_tables.sheet_rows({1: {"cleaned": rows}, 6: {"clean_data": rows}})
-    folder = odd_tables.write_tables(tmp_path, sheet_rows=sheets)
-    datasets = Datasets.open(odd, rows=Warehouse(odd.spark, folder)["sheet_rows"])
+    datasets = Datasets.open(odd.with_tables(sheet_rows=table("sheet_rows", sheets)))
     outside = implausible_values(datasets, {"msna": {"hh_size": (1, 40)}, "kii": {"cost": (0, 1)}})
     assert_same_rows(rows_of(outside.select("file_id", "value")), [(1, "40.5"), (1, "-1")])
     assert rows_of(dates_after_landing(datasets).select("file_id", "value")) == [(1, "2026-05-05")]
@@ -97,7 +97,7 @@ def test_plausibility_rules(odd, tmp_path):
 def test_rule_packs_extend_the_standard_rules(result_of, folders, query, folder):
     findings = result_of(query, folder).to_pylist()
     by_rule = group(findings, lambda finding: (finding["file_id"], finding["rule"]))
-    totals = {key: sum(finding["violations"] for finding in found) for key, found in by_rule.items()}
+    totals = {key: sum(it["violations"] for it in found) for key, found in by_rule.items()}
     standard = expected_rows("validate_datasets", folders[folder])
     assert all(totals[file_id, rule] == count for file_id, rule, _, count, _ in standard)
 
@@ -108,6 +108,7 @@ def test_rule_packs_extend_the_standard_rules(result_of, folders, query, folder)
     }
     for rule, check in extra_rules.items():
         expected = group(expected_rows(check, folders[folder]), lambda row: row[0])
-        found = {file_id: count for (file_id, name), count in totals.items() if name == rule and count}
+        found = {file_id: n for (file_id, name), n in totals.items() if name == rule and n}
         assert found == {file_id: len(rows) for file_id, rows in expected.items()}
-    assert {it["severity"] for it in findings if it["rule"] == "PlausibleRange"} == {"WARNING", "PASSED"}
+    severities = {it["severity"] for it in findings if it["rule"] == "PlausibleRange"}
+    assert severities == {"WARNING", "PASSED"}

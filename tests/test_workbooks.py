@@ -5,8 +5,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from sheetwarden import Options
-from sheetwarden.plans.workbooks import land_workbooks, load_landed, run_workbook_ingest, scan_drop_folder
-from sheetwarden.sources import workbooks
+from sheetwarden.plans.workbooks import (
+    land_workbooks,
+    load_landed,
+    run_workbook_ingest,
+    scan_drop_folder,
+)
+from sheetwarden.sources import files, workbooks
 from sheetwarden.sources.xlsx import read_sheets, write_sheets
 from tests.brute_force.datasets import workbook_cells
 from tests.comparing import assert_same_rows, rows_of
@@ -32,7 +37,7 @@ def filled_cells(name, rows):
     ]
 
 
-TRICKY = st.lists(st.sampled_from(["_x0041", "_", "\r\n", "\x00", "]]>", "&amp;", " "])).map("".join)
+TRICKY = st.lists(st.sampled_from(["_x0041", "_", "\r\n", "\0", "]]>", "&amp;", " "])).map("".join)
 
 
 @given(st.text(min_size=1), st.lists(st.lists(st.none() | st.text() | TRICKY, max_size=30)))
@@ -71,8 +76,8 @@ def test_implied_addresses_phonetic_hints_and_uncomputed_formulas():
 def test_damage_late_in_a_file_withholds_all_of_it(spark, monkeypatch, rows):
     monkeypatch.setattr(workbooks, "_MAX_HELD_ROWS", 2)
     sound = {"first": "<row><c><v>1</v></c></row>" * 5}
-    files = [(1, workbook_from_xml(sound)), (2, workbook_from_xml({**sound, "last": rows}))]
-    extracted = workbooks.extract_rows(spark.createDataFrame(files, "file_id long, workbook binary"))
+    both = [(1, workbook_from_xml(sound)), (2, workbook_from_xml({**sound, "last": rows}))]
+    extracted = workbooks.extract_rows(spark.createDataFrame(both, "file_id long, workbook binary"))
     counts = extracted.groupBy("file_id", "status").count()
     assert_same_rows(rows_of(counts), [(1, "ok", 5), (2, "unreadable", 1)])
 
@@ -84,6 +89,14 @@ def test_ingest_quarantines_with_a_reason_and_reruns_cleanly(odd, output):
     assert [file_id for file_id, reason in reasons if reason] == [22, 23, 24, 26]
 
 
+def test_files_keep_their_rows_when_loaded_in_small_pieces(odd, output, monkeypatch):
+    monkeypatch.setattr(files, "_BYTES_PER_BATCH", 1)
+    loaded = load_landed(land_workbooks(odd["dataset_files"], output)).select("file_id", "workbook")
+    kept = dict(rows_of(odd["dataset_files"].select(*loaded.columns)))
+    oversized_or_missing = {11: None, 27: None}
+    assert_same_rows(rows_of(loaded), (kept | oversized_or_missing).items())
+
+
 def test_oversized_files_are_never_opened(odd, output):
     manifest = land_workbooks(odd["dataset_files"], output).where("file_id = 11")
     misplaced = manifest.replace(manifest.first()["path"], "file:/no/such/file")
@@ -93,6 +106,6 @@ def test_oversized_files_are_never_opened(odd, output):
 def test_a_drop_folder_is_read_up_to_the_size_cap(spark, tmp_path):
     for name, content in {"fits.xlsx": b"1234", "big.xlsx": b"12345", "notes.txt": b"1"}.items():
         (tmp_path / name).write_bytes(content)
-    files = scan_drop_folder(spark, str(tmp_path), Options(max_file_bytes=4))
+    found = scan_drop_folder(spark, str(tmp_path), Options(max_file_bytes=4))
     expected = [("fits.xlsx", "accepted", b"1234"), ("big.xlsx", "oversized", None)]
-    assert_same_rows(rows_of(files.select("file_name", "status", "workbook")), expected)
+    assert_same_rows(rows_of(found.select("file_name", "status", "workbook")), expected)

@@ -52,12 +52,14 @@ def test_all_outputs_agree_after_a_crash_and_a_rerun(odd, output, monkeypatch):
         assert sorted(int(item["source_ref"]) for item in outbox[kind]) == sorted(validated)
     for item in outbox["comment"]:
         assert validated[int(item["source_ref"])]["outcome"].upper() in item["body"]
-    assert {(it["route"], it["desk_id"]) for it in outbox["report"]} == {("portal", 11), ("standard", None)}
+    routes = {(item["route"], item["desk_id"]) for item in outbox["report"]}
+    assert routes == {("portal", 11), ("standard", None)}
 
     notices = [(it["source_ref"], it["kind"]) for it in outbox["gave_up"] + outbox["no_dataset"]]
     assert_same_rows(notices, [row[:2] for row in expected_rows("failure_notices", odd.root)])
     assert worker.read("dead_letters").count() == len(expected_rows("dead_letter_sink", odd.root))
-    assert odd.spark.read.text(f"{output}/audit").count() == len(expected_rows("run_audit", odd.root))
+    audit = odd.spark.read.text(f"{output}/audit")
+    assert audit.count() == len(expected_rows("run_audit", odd.root))
 
 
 def test_options_steer_every_stage(odd, table, output):
@@ -78,7 +80,7 @@ def test_options_steer_every_stage(odd, table, output):
     ]
     worker = Worker(odd, output, options)
     outcomes = worker.run(table("queue_deliveries", deliveries)).orderBy("delivery_id").collect()
-    assert [row["outcome"] for row in outcomes] == ["failed", "exhausted", "no_dataset", "no_dataset"]
+    assert [it["outcome"] for it in outcomes] == ["failed", "exhausted", "no_dataset", "no_dataset"]
 
     (entry,) = worker.read("reports").collect()
     assert detail_rows(entry) == 3 < outcomes[0]["violations"]
@@ -89,8 +91,9 @@ def test_options_steer_every_stage(odd, table, output):
 
 def test_the_stream_never_retriggers_a_ticket_or_repeats_a_row(odd, tmp_path, output, monkeypatch):
     worker = Worker(odd, output)
-    stream = Landing(odd.spark, tmp_path, "queue_deliveries", lambda rows: start_worker(rows, worker))
-    usual, forced = (body("K-4", dataset_type="msna", force_revalidation=it) for it in (False, True))
+    stream = Landing(odd.spark, tmp_path, "queue_deliveries", lambda it: start_worker(it, worker))
+    usual = body("K-4", dataset_type="msna")
+    forced = body("K-4", dataset_type="msna", force_revalidation=True)
     first = [delivery(5, usual), delivery(6, usual), delivery(7, body("K-3"), "lacking")]
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         crash_after(patch, Worker, "process")
@@ -99,13 +102,11 @@ def test_the_stream_never_retriggers_a_ticket_or_repeats_a_row(odd, tmp_path, ou
     stream.land([*first, *late])
 
     outcomes = worker.read("outcomes").select("delivery_id", "outcome")
-    assert_same_rows(
-        rows_of(outcomes),
-        [(5, "passed"), (6, "skipped"), (7, "no_dataset"), (1, "skipped"), (2, "passed"), (3, "no_dataset")],
-    )
+    first_outcomes = [(5, "passed"), (6, "skipped"), (7, "no_dataset")]
+    late_outcomes = [(1, "skipped"), (2, "passed"), (3, "no_dataset")]
+    assert_same_rows(rows_of(outcomes), first_outcomes + late_outcomes)
     assert_same_rows(rows_of(worker.read("reports").select("delivery_id")), [(5,), (2,)])
-    assert_same_rows(
-        rows_of(worker.read("outbox").select("kind", "source_ref")),
-        [("comment", "5"), ("report", "5"), ("comment", "2"), ("report", "2"), ("no_dataset", "lacking")],
-    )
+    published = [(kind, ref) for kind in ("comment", "report") for ref in ("5", "2")]
+    outbox = worker.read("outbox").select("kind", "source_ref")
+    assert_same_rows(rows_of(outbox), [*published, ("no_dataset", "lacking")])
     assert worker.read("findings").count() == 2 * 6
