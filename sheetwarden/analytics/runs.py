@@ -23,17 +23,19 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 def daily_rule_totals(runs: DataFrame) -> DataFrame:
     """Per UTC day, bucket and rule: the errors or warnings, and the runs that they come from."""
-    counted = findings_in(*FAILING, "warnings")
-    keys = F.transform(counted, lambda it: struct_of(bucket=it["bucket"], rule=it["rule"]))
-    # Streams cannot count distinct runs, so each run adds its distinct keys once more, to count.
-    mentions = runs.select(utc_date("finished_at").alias("run_day"), keys.alias("keys")).select(
-        "run_day",
-        F.size("keys").alias("found"),
-        F.posexplode(F.concat("keys", F.array_distinct("keys"))).alias("pos", "key"),
-    )
+    by_bucket = [
+        struct_of(bucket=F.lit(bucket), rules=findings_in(bucket)["rule"])
+        for bucket in (*FAILING, "warnings")
+    ]
+    # Streams cannot count distinct runs, so each run lists its distinct rules once more, to count.
+    mentions = F.posexplode(F.concat("rules", F.array_distinct("rules"))).alias("pos", "rule")
     is_finding = F.col("pos") < F.col("found")
-    return mentions.groupBy("run_day", "key.bucket", "key.rule").agg(
-        F.count_if(is_finding).alias("findings"), F.count_if(~is_finding).alias("runs")
+    return (
+        runs.select(utc_date("finished_at").alias("run_day"), F.inline(F.array(*by_bucket)))
+        .withColumn("found", F.size("rules"))
+        .select("run_day", "bucket", "found", mentions)
+        .groupBy("run_day", "bucket", "rule")
+        .agg(F.count_if(is_finding).alias("findings"), F.count_if(~is_finding).alias("runs"))
     )
 
 

@@ -20,6 +20,8 @@ from sheetwarden.sources.workspace import materialize
 
 _SPEC = ["dataset_type", "sheet"]
 _COLUMN = [*_SPEC, "column_name"]
+# What teams type for a missing answer. However frequent, these are no allowed values.
+_PLACEHOLDERS = ("n/a", "na", "#n/a", "null", "-", "?", "-99")
 
 
 @dataclass(frozen=True)
@@ -54,8 +56,11 @@ def propose_columns(datasets: Datasets, evidence: Evidence = Evidence()) -> Data
         F.avg("index").alias("usual_place"),
     )
 
-    mandatory = F.col("filled") >= evidence.nearly_all * F.col("data_rows")
-    may_be_key = mandatory & (F.col("distinct_in_sheets") >= evidence.nearly_all * F.col("filled"))
+    def nearly_all(part: str, whole: str) -> Column:
+        return F.col(part) >= evidence.nearly_all * F.greatest(whole, F.lit(1))
+
+    mandatory = nearly_all("sheets_with_column", "sheets_seen") & nearly_all("filled", "data_rows")
+    may_be_key = mandatory & nearly_all("distinct_in_sheets", "filled")
     left_to_right = Window.partitionBy(*_SPEC).orderBy("usual_place", "column_name")
     return (
         lookup(presence, _proposed_sheets(sheets, evidence), _SPEC, "inner")
@@ -82,13 +87,11 @@ def as_specs(proposed: DataFrame) -> DataFrame:
     """Proposed columns in the shape of the `dataset_specs` table, ready to validate against."""
     spec = F.struct("column_name", "data_type", "mandatory", "allowed").alias("spec")
     in_order = F.sort_array(F.collect_list(F.struct("column_no", spec)))["spec"]
-    return (
-        proposed.groupBy(F.xxhash64(*_SPEC).alias("spec_id"), *_SPEC, "aliases", "is_required")
-        .agg(
-            F.max(F.when(F.col("is_key"), F.col("column_name"))).alias("key_column"),
-            F.lit(None).cast("string").alias("parent_column"),
-            in_order.alias("column_specs"),
-        )
+    spec_id = F.xxhash64(*_SPEC).alias("spec_id")
+    return proposed.groupBy(spec_id, *_SPEC, "aliases", "is_required").agg(
+        F.max(F.when(F.col("is_key"), F.col("column_name"))).alias("key_column"),
+        F.lit(None).cast("string").alias("parent_column"),
+        in_order.alias("column_specs"),
     )
 
 
@@ -143,9 +146,12 @@ def _proposed_contents(values: DataFrame, evidence: Evidence) -> DataFrame:
         first_match(fitting, default="text").alias("data_type"),
     )
     frequent = F.col("cells") >= F.greatest(evidence.allowed_value * F.col("filled"), F.lit(2))
+    usual_spelling = F.max_by("value", F.struct("cells", "value"))
     categories = (
         lookup(values, contents.where(F.col("data_type") == "text"), _COLUMN, "inner")
-        .where(frequent)
+        .where(frequent & ~F.lower("value").isin(*_PLACEHOLDERS))
+        .groupBy(*_COLUMN, "filled", F.lower("value"))
+        .agg(filled.alias("cells"), usual_spelling.alias("value"))
         .groupBy(*_COLUMN, "filled")
         .agg(filled.alias("covered"), F.sort_array(F.collect_list("value")).alias("allowed"))
         .where(F.col("covered") >= evidence.nearly_all * F.col("filled"))

@@ -48,5 +48,8 @@ def once(value: Column) -> Column:
 
     The optimizer copies a projected expression into each filter that it pushes down, but
     pushes nothing through a generator. Use this for costly expressions such as parsing.
+
+    For the same reason, operators explode computed arrays with the `_outer` generators: the plain
+    ones make the optimizer add a filter on the array's size, which computes the array again.
     """
     return F.explode(F.array(value))

@@ -22,6 +22,7 @@ class _Stop(NamedTuple):
     message: str
 
 
+# Where a delivery with each status stops, and how that is logged.
 _STOPS = {
     "malformed": _Stop("parse", "CRITICAL", "ValueError", "malformed message set aside"),
     "exhausted": _Stop("retries", "CRITICAL", "RuntimeError", "exhausted message set aside"),

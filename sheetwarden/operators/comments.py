@@ -34,6 +34,11 @@ from sheetwarden.options import DEFAULTS, MIB, Options
 FORM_CONTEXT = ("requested_action", "resource_url")
 _RUN_COLUMNS = ("run_id", "issue_key", "dataset_type", "success", "report_bytes", *METADATA)
 
+# What a comment says where the form or the request gives nothing.
+_NO_ACTION = "Archive/Publish (Standard)"
+_NO_RESOURCE = "Not Provided (No link specified)"
+_NO_TYPE = "Unknown"
+
 
 def help_links(options: Options = DEFAULTS) -> Column:
     """The `(link_no, title, url)` of the configured links that apply to a run's validated type."""
@@ -71,9 +76,9 @@ def with_comment(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     """
     headlines = {
         "verdict": F.when(has_passed(), "PASSED").otherwise("FAILED"),
-        "action_text": or_text("requested_action", "Archive/Publish (Standard)"),
-        "resource_text": or_text("resource_url", "Not Provided (No link specified)"),
-        "type_text": _shown(F.upper("dataset_type"), "Unknown"),
+        "action_text": or_text("requested_action", _NO_ACTION),
+        "resource_text": or_text("resource_url", _NO_RESOURCE),
+        "type_text": _shown(F.upper("dataset_type"), _NO_TYPE),
     }
     return runs.withColumns(headlines).withColumns(_comment(options))
 

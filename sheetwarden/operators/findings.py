@@ -88,7 +88,8 @@ def tally_rules(runs: DataFrame) -> DataFrame:
 def count_rules(runs: DataFrame) -> DataFrame:
     """The rows of each run's rule table: which checks failed, how severely and how often."""
     tallied = tally_rules(runs.select("run_id", "findings"))
-    return tallied.select("run_id", F.posexplode("rule_counts").alias("pos", "count")).select(
+    counts = tallied.select("run_id", F.posexplode_outer("rule_counts").alias("pos", "count"))
+    return counts.dropna(subset="pos").select(
         "run_id",
         *(f"count.{name}" for name in ("bucket", "rule", "severity_label", "findings")),
         (F.col("pos") + 1).alias("row_no"),

@@ -18,6 +18,7 @@ from sheetwarden.options import DEFAULTS, MIB, Options
 OUTBOX_KEY = ("kind", "source_ref")
 _ITEM_FIELDS = {"route": "string", "desk_id": "bigint", "file_name": "string", "body": "string"}
 
+# The kind of notice for each way in which a delivery fails, and the fixed text of one of them.
 _NOTICE_KINDS = {"malformed": "gave_up", "exhausted": "gave_up", "no_dataset": "no_dataset"}
 _NO_DATASET = "Failed to download dataset. No valid Excel attachment or repository link found."
 

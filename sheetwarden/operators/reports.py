@@ -17,7 +17,11 @@ from sheetwarden.operators.findings import findings_in
 from sheetwarden.operators.responses import EXPORTED
 from sheetwarden.options import DEFAULTS, Options
 
-COVER_SHEET, SUMMARY_SHEET, NOTICE_SHEET = "read_me", "Validation Summary", "Detailed Findings"
+# The fixed tab names, headers and notices of a report.
+COVER_SHEET = "read_me"
+SUMMARY_SHEET = "Validation Summary"
+NOTICE_SHEET = "Detailed Findings"
+DETAIL_SHEET_PREFIX = "Details - "
 SUMMARY_HEADERS = {
     "severity": "Severity",
     "rule": "Rule",
@@ -26,6 +30,8 @@ SUMMARY_HEADERS = {
     "message": "Message",
 }
 _NO_DETAILS = "No detailed row-level findings generated."
+_TRUNCATED_RULE = "Export Truncated"
+_TRUNCATED = "Detailed findings have been truncated to the first {rows} rows."
 
 # What spreadsheet programs allow in the name of a tab.
 _MAX_NAME_LENGTH = 31
@@ -107,14 +113,13 @@ def _summary_line(position: Column, **texts: Column) -> Column:
 
 @reusable
 def _truncation_notice(options: Options) -> Column:
-    message = f"Detailed findings have been truncated to the first {options.max_detail_rows} rows."
     return _summary_line(
         F.lit(-1),
         severity=F.lit("WARNING"),
-        rule=F.lit("Export Truncated"),
+        rule=F.lit(_TRUNCATED_RULE),
         sheet_name=F.lit(""),
         column_name=F.lit(""),
-        message=F.lit(message),
+        message=F.lit(_TRUNCATED.format(rows=options.max_detail_rows)),
     )
 
 
@@ -127,7 +132,7 @@ def detail_sheet_names(rules: str) -> Column:
     """
 
     def stem(rule: Column) -> Column:
-        legal = F.translate(F.concat(F.lit("Details - "), rule), _ILLEGAL_IN_NAMES, "")
+        legal = F.translate(F.concat(F.lit(DETAIL_SHEET_PREFIX), rule), _ILLEGAL_IN_NAMES, "")
         return F.substring(legal, 1, _MAX_NAME_LENGTH)
 
     def numbered(name: Column, number: Column) -> Column:
@@ -154,7 +159,8 @@ def detail_sheet_names(rules: str) -> Column:
 def summary_rows(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     """The rows of each report's summary sheet."""
     contents = report_contents(runs.select("run_id", "findings"), options)
-    return contents.select("run_id", F.posexplode("summary").alias("pos", "line")).select(
+    lines = contents.select("run_id", F.posexplode_outer("summary").alias("pos", "line"))
+    return lines.dropna(subset="pos").select(
         "run_id",
         (F.col("pos") + 1).cast("bigint").alias("row_no"),
         *(f"line.{name}" for name in SUMMARY_HEADERS),

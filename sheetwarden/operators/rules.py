@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetwarden.functions.text import or_text
 from sheetwarden.operators import checks, cleaning
 from sheetwarden.operators.datasets import DATASET, Datasets
 
@@ -35,7 +36,7 @@ class Rule:
         bucket: `admin_errors` if the dataset cannot be judged at all, `errors` if it fails,
             else `warnings` or `info`.
         dataset_types: The types to which the rule applies; all if empty.
-        fields: The check's own column names for violation fields, where they differ.
+        fields: SQL expressions for violation fields that the check does not name itself.
         by_column: Whether each column gets a finding of its own, rather than each sheet.
     """
 
@@ -54,19 +55,15 @@ class Rule:
         return F.col("dataset_type").isin(*self.dataset_types)
 
     def violations(self, datasets: Datasets) -> DataFrame:
-        """The check's rows with `rule` and all `VIOLATION_FIELDS`."""
-        found = self.check(datasets.where(self.applies()))
-
-        def value(name: str) -> Column:
-            if name in self.fields or name in found.columns:
-                return F.col(self.fields.get(name, name))
-            return F.lit(self.message if name == "problem" else None)
-
-        return found.select(
-            *DATASET,
-            F.lit(self.name).alias("rule"),
-            *(value(name).cast(kind).alias(name) for name, kind in VIOLATION_FIELDS.items()),
-        )
+        """The check's rows with `rule` and all `VIOLATION_FIELDS`; `problem` is never null."""
+        found = self.check(datasets.where(self.applies()) if self.dataset_types else datasets)
+        given = {name: name for name in found.columns} | dict(self.fields)
+        typed = [
+            f"cast({given.get(name, 'null')} as {data_type}) as {name}"
+            for name, data_type in VIOLATION_FIELDS.items()
+        ]
+        described = {"rule": F.lit(self.name), "problem": or_text("problem", self.message)}
+        return found.selectExpr(*DATASET, *typed).withColumns(described)
 
 
 STANDARD_RULES = (

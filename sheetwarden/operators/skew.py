@@ -22,8 +22,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     and whose partitioning no later step relies on. Joining on the key packed into a struct
     ensures both. Null keys match each other.
     """
-    packed = table.withColumn("_key", F.struct(*key)).drop(*key)
-    return rows.join(packed, F.struct(*key) == F.col("_key"), how).drop("_key")
+    packed = F.struct(*key)
+    keyed = table.withColumn("_key", packed).drop(*key)
+    return rows.join(keyed, packed == F.col("_key"), how).drop("_key")
 
 
 def across_cores(rows: DataFrame, key: str) -> DataFrame:

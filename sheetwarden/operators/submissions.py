@@ -28,8 +28,13 @@ _OPTIONAL_TEXTS = ("project_key", "rcid", "type_of_output", "type_of_programme")
 _TRUE_WORDS = ("true", "t", "yes", "y", "on", "1")
 _FALSE_WORDS = ("false", "f", "no", "n", "off", "0")
 
+# The HTTP status codes of receipts.
 ACCEPTED, UNAUTHORIZED, UNPROCESSABLE = 202, 401, 422
 
+# The cause that a dead letter records, by route.
+_ERROR_TYPES = {"malformed": "ValueError", "exhausted": "RuntimeError"}
+_ERRORS = {"malformed": "Malformed JSON payload", "exhausted": "Exceeded {retries} retries"}
+
 
 def normalize_submissions(rows: DataFrame) -> DataFrame:
     """Add `valid`, `reject_reason` and the payload fields, parsed from the JSON in `body`.
@@ -167,17 +172,13 @@ def processable(routed: DataFrame) -> DataFrame:
 
 def dead_letters(routed: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     """The deliveries that are given up, with the cause, the payload and the untouched body."""
-    error_types = {"malformed": "ValueError", "exhausted": "RuntimeError"}
-    messages = {
-        "malformed": "Malformed JSON payload",
-        "exhausted": f"Exceeded {options.max_retries} retries",
-    }
+    messages = {route: it.format(retries=options.max_retries) for route, it in _ERRORS.items()}
     return routed.where(F.col("route") != "process").select(
         "delivery_id",
         F.col("message_id").alias("original_message_id"),
         "dequeue_count",
         F.col("delivered_at").alias("failed_at"),
-        recode("route", error_types).alias("error_type"),
+        recode("route", _ERROR_TYPES).alias("error_type"),
         recode("route", messages).alias("error_message"),
         F.struct(*PAYLOAD_FIELDS).alias("payload"),
         F.col("body").alias("raw_body"),

@@ -76,19 +76,21 @@ class Worker:
     def process(self, triaged: DataFrame) -> None:
         """Validate, report and publish triaged deliveries. Repeating this adds no row twice."""
         started = time.monotonic()
+        audit_paths = self._path("audit"), self._path("audit_totals")
         with scratch_scope():
             triaged = materialize(triaged)
             ready = triaged.where(F.col("status") == READY)
             runs = materialize(self._validate(ready))
-            served = ready.select("delivery_id", "project_key", *_RUN_KEY)
-            served = materialize(lookup(served, self._report(runs), _RUN_KEY, "inner"))
+            # Back from one row per run to one per delivery, now with verdict, report and comment.
+            requests = ready.select("delivery_id", "project_key", *_RUN_KEY)
+            served = materialize(lookup(requests, self._report(runs), _RUN_KEY, "inner"))
             concurrently(
                 self.warehouse.spark,
                 lambda: self._add("outbox", self._outbox(triaged, served), publishing.OUTBOX_KEY),
                 lambda: self._add("findings", _findings(served, runs), _FINDING_KEY),
                 lambda: self._add("reports", served.select(*_REPORT_COLUMNS)),
                 lambda: self._add("dead_letters", dead_letters(triaged, self.options)),
-                lambda: write_audit(triaged, *map(self._path, ("audit", "audit_totals")), started),
+                lambda: write_audit(triaged, *audit_paths, started),
             )
             self._add("outcomes", _outcomes(triaged, served))
 

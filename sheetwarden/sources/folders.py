@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,8 +36,10 @@ class Folder:
                 return True
         return False
 
-    def size(self, max_files: int) -> int | None:
-        """The bytes of a file or flat folder; `None`, without listing on, if it has more files."""
+    def size(self, max_files: int) -> float:
+        """The bytes of a file or flat folder; infinity, without listing on, for anything else."""
+        if not self._fs.exists(self._path):
+            return math.inf
         entries, total = self._fs.listStatusIterator(self._path), 0
         for _ in range(max_files):
             if not entries.hasNext():
@@ -44,7 +47,7 @@ class Folder:
             if (entry := entries.next()).isDirectory():
                 break
             total += entry.getLen()
-        return None
+        return math.inf
 
     def create(self) -> None:
         """Make the folder and its parents, if missing."""

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.schemas import TABLES
@@ -18,6 +20,10 @@ _DOCUMENT_IDS = {
     "service_logs": "line_id",
     "webhook_requests": "request_id",
 }
+# Joined on a handful of keys, so they are broadcast as long as they measure small.
+_SETTINGS_TABLES = ("dataset_specs", "service_desks")
+
+_FEW_FILES = 8
 _TRIVIAL_BYTES = 256 * 1024
 _SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -39,7 +45,11 @@ class Warehouse:
             raise ValueError(f"no such input table: {', '.join(sorted(unknown))}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spread(name, _DOCUMENT_IDS[name]) if name in _DOCUMENT_IDS else self.scan(name)
+        if name in _DOCUMENT_IDS:
+            return self.spread(name, _DOCUMENT_IDS[name])
+        if name in _SETTINGS_TABLES and self._stored_bytes(name) <= _TRIVIAL_BYTES:
+            return F.broadcast(self.scan(name))
+        return self.scan(name)
 
     def with_tables(self, **tables: str | DataFrame) -> Warehouse:
         """This warehouse with some tables taken from `elsewhere`."""
@@ -58,9 +68,8 @@ class Warehouse:
         That is so only between a trivial size and a few megabytes per core. A larger table has
         enough splits, and is left to be reduced before it is shuffled.
         """
-        source, cores = self._source(name), self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, source).size(max_files=cores) if isinstance(source, str) else None
-        underused = size is not None and _TRIVIAL_BYTES < size < cores * _SPLIT_BYTES
+        cores = self.spark.sparkContext.defaultParallelism
+        underused = _TRIVIAL_BYTES < self._stored_bytes(name) < cores * _SPLIT_BYTES
         return self.scan(name).repartition(cores, key) if underused else self.scan(name)
 
     def stream(self, name: str, max_files_per_batch: int = 1000) -> DataFrame:
@@ -71,6 +80,11 @@ class Warehouse:
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
         return self.spark.readStream.load(source, _format_of(source), TABLES[name], **options)
 
+    def _stored_bytes(self, name: str) -> float:
+        """The size of a table that is stored in a few files; infinity for any other."""
+        source = self._source(name)
+        return Folder(self.spark, source).size(_FEW_FILES) if isinstance(source, str) else math.inf
+
     def _source(self, name: str) -> str | DataFrame:
         return self.elsewhere.get(name, f"{self.root}/{name}.parquet")
 

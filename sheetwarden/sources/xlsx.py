@@ -49,12 +49,12 @@ def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[tuple[int, Cells
         table = dict(parts.values()).get("sharedStrings")
         items = _children(archive, table, "*") if table else []
         strings = [_rich_text(item, item.tag.removesuffix("si")) for item in items]
-        tabs = [tab.attrib for tab in _children(archive, book, "*/{*}sheets")]
-        if not tabs:
-            raise ValueError("the archive holds no workbook with sheets")
-        for tab in tabs:
+        sections = {it.tag.rpartition("}")[2]: it for it in _children(archive, book, "{*}workbook")}
+        if "sheets" not in sections:
+            raise ValueError("the archive holds no workbook")
+        for tab in sections["sheets"]:
             (relation,) = (value for name, value in tab.items() if name.endswith("}id"))
-            yield _unspell(tab["name"]), _rows(archive, parts[relation][1], strings)
+            yield _unspell(tab.attrib["name"]), _rows(archive, parts[relation][1], strings)
 
 
 def _related_parts(archive: zipfile.ZipFile, source: str) -> dict[str, tuple[str, str]]:
