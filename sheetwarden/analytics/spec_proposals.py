@@ -112,10 +112,9 @@ def _unspecified_sheets(datasets: Datasets) -> DataFrame:
     sheets = lookup(datasets.sheets, datasets.specs, ["dataset_type"], "left_anti").select(
         *SHEET, or_text("dataset_type").alias("dataset_type"), folded("sheet_name").alias("alias")
     )
-    slugged = sheets.dropna(subset="alias").withColumn("slug", _slug("alias"))
-    return lookup(slugged, known, ["slug"]).select(
-        *sheets.columns, F.coalesce("known_as", "slug").alias("sheet")
-    )
+    slug = _slug("alias")
+    named = lookup(sheets.dropna(subset="alias"), known, ["slug"], slug=slug)
+    return named.select(*sheets.columns, F.coalesce("known_as", slug).alias("sheet"))
 
 
 def _proposed_sheets(sheets: DataFrame, evidence: Evidence) -> DataFrame:

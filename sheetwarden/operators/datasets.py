@@ -25,6 +25,10 @@ SHEET = ("file_id", "sheet_name")
 RAW, CLEAN = "raw_data", "clean_data"
 HEADER_ROW = 1
 
+# The optimizer infers null tests for some rules and not for others. Stating them keeps the rows'
+# side of every rule's join identical, so that Spark shuffles it once for all of them.
+_IS_DATA_ROW = f"row_no > {HEADER_ROW} and file_id is not null and cells is not null"
+
 # Blocks of 2^11 rows, whose numbers wrap around so that a sheet's list of them stays short.
 _BLOCK_BITS = 11
 _MAX_BLOCKS = 2**15
@@ -93,15 +97,15 @@ class Datasets:
             F.col("column_specs.column_name").alias("listed"),
         )
         typed = lookup(sheet_headers(rows), files.select(*DATASET), ["file_id"], "inner")
-        named = typed.withColumn("alias", folded("sheet_name"))
-        sheets = lookup(named, aliases, ["dataset_type", "alias"]).withColumns(
+        matched = lookup(typed, aliases, ["dataset_type", "alias"], alias=folded("sheet_name"))
+        sheets = matched.withColumns(
             {
                 "key_index": index_of("header", F.col("key_column")),
                 "parent_index": index_of("header", F.col("parent_column")),
                 "cell_indexes": F.transform("listed", lambda name: index_of("header", name)),
             }
         )
-        sheets = sheets.drop("alias", "key_column", "parent_column", "listed")
+        sheets = sheets.drop("key_column", "parent_column", "listed")
         return cls(files, sheets, rows, specs, warehouse["cleaning_log"])
 
     def materialized(self) -> Datasets:
@@ -138,9 +142,9 @@ class Datasets:
 
     def data_rows(self, sheets: DataFrame) -> DataFrame:
         """The rows below the header of `sheets`, each with the columns of its sheet."""
-        rows = self.rows.where(F.col("row_no") > HEADER_ROW).withColumn("block", _block())
+        rows = self.rows.where(_IS_DATA_ROW)
         blocks = sheets.withColumn("block", F.explode_outer("blocks")).drop("blocks")
-        return lookup(rows, blocks, [*SHEET, "block"], "inner")
+        return lookup(rows, blocks, [*SHEET, "block"], "inner", block=_block())
 
     def keyed_rows(self, sheets: DataFrame) -> DataFrame:
         """The data rows of `sheets` whose key is not blank, with that key as `record_id`."""

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwarden.functions.cells import index_of
-from sheetwarden.functions.columns import let, reusable, struct_of
+from sheetwarden.functions.columns import reusable, struct_of
+from sheetwarden.functions.tab_names import tab_names
 from sheetwarden.functions.text import or_text
 from sheetwarden.operators.details import stack_tables, table_cells, with_budget
 from sheetwarden.operators.findings import findings_in
@@ -33,10 +34,6 @@ _NO_DETAILS = "No detailed row-level findings generated."
 _TRUNCATED_RULE = "Export Truncated"
 _TRUNCATED = "Detailed findings have been truncated to the first {rows} rows."
 
-# What spreadsheet programs allow in the name of a tab.
-_MAX_NAME_LENGTH = 31
-_ILLEGAL_IN_NAMES = "[]:*?/\\'"
-
 
 def report_name(options: Options = DEFAULTS) -> Column:
     """The file name under which a run's report is attached to its ticket."""
@@ -102,7 +99,7 @@ def report_contents(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     return per_run.withColumns(
         {
             "summary": F.when(F.col("truncated"), with_notice).otherwise(F.col("summary")),
-            "detail_names": detail_sheet_names("details.rule"),
+            "detail_names": tab_names("details.rule", DETAIL_SHEET_PREFIX),
         }
     )
 
@@ -123,39 +120,6 @@ def _truncation_notice(options: Options) -> Column:
     )
 
 
-@reusable
-def detail_sheet_names(rules: str) -> Column:
-    """A legal tab name for each element of the column `rules`, unique regardless of letter case.
-
-    A name given a suffix can collide with a later rule's own, so this is a fold over the rules
-    and not a count per stem.
-    """
-
-    def stem(rule: Column) -> Column:
-        legal = F.translate(F.concat(F.lit(DETAIL_SHEET_PREFIX), rule), _ILLEGAL_IN_NAMES, "")
-        return F.substring(legal, 1, _MAX_NAME_LENGTH)
-
-    def numbered(name: Column, number: Column) -> Column:
-        suffix = F.concat(F.lit("_"), number.cast("string"))
-        return F.concat(F.substring(name, 1, _MAX_NAME_LENGTH - F.length(suffix)), suffix)
-
-    def first_free(name: Column, taken: Column) -> Column:
-        numbers = F.sequence(F.lit(1), F.size(taken) + 1)
-        free_number = let(
-            F.transform(numbers, lambda number: F.lower(numbered(name, number))),
-            lambda keys: F.array_position(keys, F.array_except(keys, taken)[0]),
-        )
-        clashes = F.array_contains(taken, F.lower(name))
-        return F.when(clashes, numbered(name, free_number)).otherwise(name)
-
-    def take_name(names: Column, rule: Column) -> Column:
-        chosen = F.array(first_free(stem(rule), names["key"]))
-        return F.concat(names, F.transform(chosen, lambda it: struct_of(name=it, key=F.lower(it))))
-
-    none_taken = F.array().cast("array<struct<name: string, key: string>>")
-    return F.aggregate(rules, none_taken, take_name)["name"]
-
-
 def summary_rows(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     """The rows of each report's summary sheet."""
     contents = report_contents(runs.select("run_id", "findings"), options)

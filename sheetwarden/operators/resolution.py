@@ -92,7 +92,7 @@ def _with_file(
         .groupBy("url")
         .agg(F.min("file_id").alias(name))
     )
-    return lookup(rows.withColumn("url", url), usable, ["url"]).drop("url")
+    return lookup(rows, usable, ["url"], url=url)
 
 
 def with_dataset_type(submissions: DataFrame) -> DataFrame:

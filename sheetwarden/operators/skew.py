@@ -14,17 +14,21 @@ from pyspark.sql import functions as F
 from sheetwarden.sources.workspace import materialize
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", **computed: Column
+) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` with few rows per key.
 
     Adaptive execution broadcasts `table` if it measures small and otherwise splits oversized
     partitions of `rows`. It only splits a join whose sides both come straight from a shuffle
     and whose partitioning no later step relies on. Joining on the key packed into a struct
-    ensures both. Null keys match each other.
+    ensures both.
+
+    Null keys match each other. `computed` gives the parts of the key that `rows` has no column for.
     """
-    packed = F.struct(*key)
-    keyed = table.withColumn("_key", packed).drop(*key)
-    return rows.join(keyed, packed == F.col("_key"), how).drop("_key")
+    keyed = table.withColumn("_key", F.struct(*key)).drop(*key)
+    wanted = F.struct(*(computed[name].alias(name) if name in computed else name for name in key))
+    return rows.join(keyed, wanted == F.col("_key"), how).drop("_key")
 
 
 def across_cores(rows: DataFrame, key: str) -> DataFrame:

@@ -229,7 +229,7 @@ def detail_wide(run):
         yield row_no, *map(record.get, ("row", "uuid", "value", "expected", "details"))
 
 
-def tab_names(rules):
+def detail_tabs(rules):
     names = []
     for rule in rules:
         stem = re.sub(r"[\[\]:*?/\\']", "", "Details - " + rule)
@@ -242,7 +242,7 @@ def tab_names(rules):
 @for_all_runs
 def sheet_names(run):
     rules = list(detail_tables(run))
-    return zip(rules, itertools.count(1), tab_names(rules))
+    return zip(rules, itertools.count(1), detail_tabs(rules))
 
 
 def summary_lines(run):
@@ -282,7 +282,7 @@ def report(run):
     if not run.exported:
         return summary
     tables = detail_tables(run)
-    details = dict(zip(tab_names(tables), tables.values(), strict=True))
+    details = dict(zip(detail_tabs(tables), tables.values(), strict=True))
     notice = {"Detailed Findings": [["Notice"], ["No detailed row-level findings generated."]]}
     return {"read_me": [[cover(run)]], **summary, **(details or notice)}
 

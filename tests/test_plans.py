@@ -4,6 +4,10 @@ import re
 
 import pytest
 
+from sheetwarden import Warehouse
+from sheetwarden.operators.datasets import Datasets
+from sheetwarden.operators.rule_packs import RULE_PACKS
+from sheetwarden.operators.validation import all_violations
 from tests.comparing import QUERIES
 
 
@@ -61,3 +65,11 @@ def test_documents_are_parsed_once_despite_filters(plan_of, query):
 def test_scans_leave_out_bulky_columns(plan_of, query, unread):
     scans = re.findall(r"ReadSchema: .*", plan_of(query))
     assert scans and not any(unread in scan for scan in scans)
+
+
+def test_all_rules_share_one_scan_and_shuffle_of_the_rows(cluster_like, odd):
+    datasets = Datasets.open(Warehouse(cluster_like, odd.root)).materialized()
+    violations = all_violations(datasets, RULE_PACKS)
+    violations.collect()
+    final_plan = violations._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"FileScan .*cells#", final_plan)) == 1

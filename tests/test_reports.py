@@ -4,10 +4,11 @@ import json
 import random
 
 from sheetwarden import HelpLink, Options
+from sheetwarden.functions.tab_names import tab_names
 from sheetwarden.operators import comments, details, findings, reports
 from sheetwarden.operators.responses import FOR_REPORTS, read_runs
 from tests.brute_force.common import group
-from tests.brute_force.runs import tab_names
+from tests.brute_force.runs import detail_tabs
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_tables import finding, response, run
 
@@ -76,9 +77,9 @@ def test_tab_names_for_many_clashing_rules(spark):
         *(["".join(pick.choices(pieces, k=3)) for _ in range(size)] for size in range(0, 120, 3)),
     ]
     frame = spark.createDataFrame([(rules,) for rules in cases], "rules array<string>")
-    named = [names for (names,) in frame.select(reports.detail_sheet_names("rules")).collect()]
+    named = [names for (names,) in frame.select(tab_names("rules", "Details - ")).collect()]
     assert named[0] == ["Details - AB", "Details - AB_1", "Details - AB_1_1"]
-    assert named == [tab_names(rules) for rules in cases]
+    assert named == [detail_tabs(rules) for rules in cases]
 
 
 def test_rule_table_and_passed_line(table):
