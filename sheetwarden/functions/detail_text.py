@@ -21,6 +21,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _TABLE = pa.list_(pa.struct([("name", pa.string()), ("cells", pa.list_(pa.string()))]))
+# Spark lets JSON through that is nested 1000 deep, and each level takes a few frames here.
+_STACK_DEPTH = 4000
 
 
 def detail_json(response: Column) -> Column:
@@ -51,6 +53,7 @@ def _for_all_details(response: Column, render: Callable[[dict], Any], kind: pa.D
         return [(_cell(name), [rendered(item) for item in items]) for name, items in lists]
 
     def read_details(responses: pa.Array) -> pa.Array:
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), _STACK_DEPTH))
         return pa.array([text and read(text) for text in responses.to_pylist()], by_list)
 
     return F.arrow_udf(read_details, from_arrow_type(by_list))(response)

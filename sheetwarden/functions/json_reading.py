@@ -34,11 +34,18 @@ class JsonValue:
 
         Only JSON strings fit `binary`, whereas anything fits `string`.
         """
-        return F.expr(f"try_variant_get(document, '{self.path}', '{data_type}')")
+        return F.expr(self._as(data_type))
 
     def kind(self) -> Column:
         """`STRING`, `BOOLEAN`, `BIGINT`, `VOID` for a JSON null, and so on; null if absent."""
-        return F.schema_of_variant(self.cast("variant"))
+        # Spelling out the schema of a deeply nested value would overflow the executor's stack.
+        return F.expr(
+            f"""case
+                when {self._as("struct<>")} is not null then 'OBJECT'
+                when {self._as("array<struct<>>")} is not null then 'ARRAY'
+                else schema_of_variant({self._as("variant")})
+            end"""
+        )
 
     def string(self) -> Column:
         """The value if it is a JSON string, else null."""
@@ -60,6 +67,9 @@ class JsonValue:
         """Whether the object has `member`, without copying a large value to find out."""
         return F.array_contains(self.member_names(), member)
 
+    def _as(self, data_type: str) -> str:
+        return f"try_variant_get(document, '{self.path}', '{data_type}')"
+
 
 DOCUMENT = JsonValue("$[0]")
 

@@ -79,7 +79,15 @@ def schema_violations(datasets: Datasets) -> DataFrame:
 def repeated_keys(datasets: Datasets) -> DataFrame:
     """Every row whose `record_id` occurs more than once in its sheet, the first one included."""
     key = [*DATASET, "sheet_name", "record_id"]
-    rows = datasets.keyed_rows(datasets.matching()).select(*key, "row_no").distinct()
+    keyed = datasets.keyed_rows(datasets.matching()).select(*key, "row_no")
+    # Nearly all keys are unique, and a pass over their hashes rules those out far more cheaply.
+    fingerprint = F.xxhash64(*key)
+    suspects = (
+        keyed.groupBy(fingerprint.alias("fingerprint"))
+        .agg((F.min("row_no") < F.max("row_no")).alias("in_several_rows"))
+        .where("in_several_rows")
+    )
+    rows = lookup(keyed, suspects, ["fingerprint"], "left_semi", fingerprint=fingerprint).distinct()
     repeats = (
         rows.groupBy(*key)
         .agg(F.count("*").alias("occurrences"), F.min("row_no").alias("first_row_no"))

@@ -44,7 +44,7 @@ def _column_names_in_place() -> Column:
     def leftmost(names: Column) -> Column:
         return F.transform(names, lambda name, index: F.when(index_of(names, name) == index, name))
 
-    return let(F.transform(F.coalesce("header", F.array()), lambda cell: folded(cell)), leftmost)
+    return let(F.transform(F.coalesce("header", F.array()), folded), leftmost)
 
 
 def sheet_headers(rows: DataFrame) -> DataFrame:
@@ -73,14 +73,14 @@ class Datasets:
             the spec's key, parent and listed columns, and are negative where the header lacks one.
         rows: Spreadsheet rows, of these files and maybe others. A row may occur repeatedly.
         specs: The `dataset_specs` table.
-        cleaning_log: The `cleaning_log` table.
+        warehouse: Any other table that a rule needs.
     """
 
     files: DataFrame
     sheets: DataFrame
     rows: DataFrame
     specs: DataFrame
-    cleaning_log: DataFrame
+    warehouse: Warehouse
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> Datasets:
@@ -106,7 +106,12 @@ class Datasets:
             }
         )
         sheets = sheets.drop("key_column", "parent_column", "listed")
-        return cls(files, sheets, rows, specs, warehouse["cleaning_log"])
+        return cls(files, sheets, rows, specs, warehouse)
+
+    @property
+    def cleaning_log(self) -> DataFrame:
+        """The teams' logs of changes, for these files and maybe others."""
+        return self.warehouse["cleaning_log"]
 
     def materialized(self) -> Datasets:
         """The same datasets with their sheets computed once, for work that consults them often."""

@@ -63,7 +63,7 @@ def run_workbook_validation(
     files = warehouse["dataset_files"].dropna(subset="workbook")
     tables = validation_tables(warehouse.spark, output)
     with scratch_scope():
-        extracted = extract_rows(warehouse.spread("dataset_files", "file_id"))
+        extracted = extract_rows(warehouse.spread("dataset_files"))
         rows = materialize(as_sheet_rows(extracted))
         chosen = warehouse.with_tables(dataset_files=files.select(*_FILE_COLUMNS), sheet_rows=rows)
         validation = validate(Datasets.open(chosen), rules)

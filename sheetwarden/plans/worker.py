@@ -136,7 +136,7 @@ def _open_datasets(warehouse: Warehouse, wanted: DataFrame) -> Datasets:
     in_scope = _scan_filter(file_ids)
     landings = warehouse["dataset_files"].where(in_scope).select("file_id", "landed_at")
     stored = warehouse["sheet_rows"].where(in_scope)
-    kept = warehouse.spread("dataset_files", "file_id").where(in_scope).dropna(subset="workbook")
+    kept = warehouse.spread("dataset_files").where(in_scope).dropna(subset="workbook")
     from_workbooks = as_sheet_rows(extract_rows(kept.join(file_ids, "file_id", "left_semi")))
     # Files that have both are rare. Knowing them up front spares the rows a shuffle by file.
     superseded = stored.select("file_id").distinct().join(kept, "file_id", "left_semi")

@@ -22,7 +22,7 @@ def _datasets(spark: SparkSession, data_dir: str) -> Datasets:
 
 def dataset_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the kept workbooks as files, then load and fingerprint those within the size cap."""
-    files = Warehouse(spark, data_dir).spread("dataset_files", "file_id")
+    files = Warehouse(spark, data_dir).spread("dataset_files")
     manifest = workbooks.land_workbooks(files, scratch_folder(spark, "landing"))
     return workbooks.load_landed(manifest).select(
         "file_id",
@@ -35,7 +35,7 @@ def dataset_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every kept workbook, and one row for each that cannot be read."""
-    files = Warehouse(spark, data_dir).spread("dataset_files", "file_id")
+    files = Warehouse(spark, data_dir).spread("dataset_files")
     return workbooks.run_workbook_ingest(files, scratch_folder(spark, "cells")).drop("reason")
 
 

@@ -41,6 +41,10 @@ def body(issue_key, **fields):
     return json.dumps({"issue_key": issue_key, **fields})
 
 
+def deeply_nested(document):
+    return document.replace('"DEEP"', '{"a":' * 900 + "1" + "}" * 900)
+
+
 INVALID_BODIES = [
     None,
     "",
@@ -54,6 +58,7 @@ INVALID_BODIES = [
     "{'issue_key': 'K-1'}",
     '{"issue_key": "K-1", "extra": NaN}',
     '{"Issue_Key": "K-1"}',
+    deeply_nested(body("K-1", rcid="DEEP")),
     body(12),
     body(None),
     body("K-1", rcid=None),
@@ -205,6 +210,7 @@ def issue_forms():
         (8, 0, True, f"[{typed}]"),
         (10, 0, True, pages),
         (12, 0, True, typed),
+        (11, 0, True, deeply_nested(typed.replace('"state"', '"layout": "DEEP", "state"'))),
         (13, 0, True, '{"design": {}, "state": {}}'),
         (77, 1, True, typed),
     ]
@@ -429,6 +435,7 @@ def validator_responses():
         response(errors=[], error="ignored", metadata={"dataset_type": 5, "file_name": "only"}),
         response(errors=[1, '{"details": {}}', None, [], {}, finding(5, [1], message=None)]),
         response(errors=[finding("X", sheet_name=3)]),
+        deeply_nested(response("DEEP", errors=[finding("X", sheet_name="DEEP")])),
         response(errors=[finding("X", '{"a": [1]}')]),
         response(
             True,
@@ -492,6 +499,7 @@ def service_logs():
         log_line(at(42), "trying link", secure_link="#"),
         log_line(at(43), "trying link", secure_link="https://share.example/plain"),
         log_line(at(44), "trying link", secure_link=None),
+        deeply_nested(log_line(at(45), "trying link", secure_link=LINK, duration_ms="DEEP")),
         log_line(at(), None, secure_link=LINK),
         log_line(at(), "twice") * 2,
         *(log_line(at(), "job started", timestamp=it) for it in bad_times),

@@ -115,3 +115,12 @@ def test_comments_follow_the_options(spark, table):
     assert all(text in bare for text in ('v\\"1', "QA-K-1.xlsx", "upload limit"))
     helped = comment(help_links=(HelpLink("Mine", "u", "jm"), HelpLink("Not mine", "u", "kii")))
     assert "Mine" in helped and "Not mine" not in helped
+
+
+def test_absurdly_nested_details_do_not_stop_the_job(table):
+    deep, too_deep = ('{"a":' * depth + "1" + "}" * depth for depth in (990, 5000))
+    template = response(errors=[finding("R", {"value": ["NESTED"]})])
+    responses = [template.replace('"NESTED"', nested) for nested in (deep, too_deep)]
+    sheets = sheets_by_run(runs_from(table, *responses))
+    assert sheets[0]["Details - R"] == {"value": [deep]}
+    assert sheets[1]["Validation Summary"]["Rule"] == ["SCHEMA_MISMATCH"]
