@@ -3,8 +3,10 @@
 import functools
 import os
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from sheetwarden import Warehouse, local_session
 from tests import odd_tables
@@ -45,6 +47,17 @@ def odd(spark, folders):
     return Warehouse(spark, folders["odd"])
 
 
+def pytest_collection_modifyitems(items):
+    """Tests of query results go last, so that those are computed while the other tests run."""
+    items.sort(key=lambda item: "result_of" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def results_started_early(request):
+    if any("result_of" in item.fixturenames for item in request.session.items):
+        request.getfixturevalue("result_of")
+
+
 @pytest.fixture(scope="session")
 def result_of(request, spark, folders):
     """`result_of(query, folder)` as an Arrow table. Those that tests name start ahead, together."""
@@ -73,6 +86,29 @@ def output(tmp_path):
     return str(tmp_path / "job output")
 
 
+@pytest.fixture
+def crash_in(monkeypatch, output):
+    """`with crash_in(owner, step)` fails that step of this test's job, by default once done."""
+
+    @contextmanager
+    def crashing(owner, step, after_its_work=True):
+        original = getattr(owner, step)
+
+        def replacement(*args, **keywords):
+            if output not in repr([getattr(arg, "__dict__", arg) for arg in args]):
+                return original(*args, **keywords)
+            if after_its_work:
+                original(*args, **keywords)
+            raise RuntimeError("made-up crash")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(owner, step, replacement)
+            with pytest.raises((RuntimeError, StreamingQueryException), match="made-up crash"):
+                yield
+
+    return crashing
+
+
 @pytest.fixture
 def cluster_like(spark):
     """A session that plans as for large tables: no broadcasts, and many small partitions."""

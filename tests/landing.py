@@ -25,14 +25,3 @@ class Landing:
 
     def resume(self):
         await_all(self.start(self.warehouse.stream(self.table)))
-
-
-def crash_after(patch, owner, method):
-    """Make a method fail once its work is done, which is just before the stream records that."""
-    original = getattr(owner, method)
-
-    def crashing(*args):
-        original(*args)
-        raise RuntimeError("made-up crash")
-
-    patch.setattr(owner, method, crashing)

@@ -3,8 +3,6 @@
 import json
 from pathlib import Path
 
-import pytest
-
 from sheetwarden import Options
 from sheetwarden.operators.logs import parse_log_lines
 from sheetwarden.plans import intake, logs, reporting, tickets, validation
@@ -63,11 +61,10 @@ def test_snapshot_loads_may_overlap_and_come_in_any_order(odd, output):
     assert_same_rows(rows_of(merged.current()), rows_of(at_once.current()))
 
 
-def test_statuses_count_each_run_once_across_overlaps_and_a_crash(odd, output, monkeypatch):
+def test_statuses_count_each_run_once_across_overlaps_and_a_crash(odd, output, crash_in):
     responses = odd["validator_responses"]
     tickets.load_responses(responses.where("run_id > 30"), output)
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(LoadTable, "upsert", lambda *_: 1 / 0)
+    with crash_in(LoadTable, "upsert", after_its_work=False):
         tickets.load_responses(responses.where("run_id between 10 and 35"), output)
     statuses = tickets.load_responses(responses.where("run_id < 20"), output)
     assert_same_rows(rows_of(statuses.current()), expected_rows("issue_status_upsert", odd.root))

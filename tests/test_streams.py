@@ -1,14 +1,13 @@
 """Streams under late rows, copies, crashes and restarts."""
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from sheetwarden.analytics.service import chain_bursts
 from sheetwarden.sources.load_table import LoadTable
 from sheetwarden.sources.queue import enqueue, read_queue
 from sheetwarden.streaming import intake, monitors, unique_keys
 from tests.comparing import assert_same_rows, rows_of
-from tests.landing import Landing, crash_after
+from tests.landing import Landing
 from tests.odd_tables import at, body, dataset_files
 
 
@@ -17,7 +16,7 @@ def landing(spark, tmp_path, output):
     return lambda table, start: Landing(spark, tmp_path, table, lambda rows: start(rows, output))
 
 
-def test_a_replayed_batch_counts_once(spark, landing, output, monkeypatch):
+def test_a_replayed_batch_counts_once(spark, landing, output, crash_in):
     def attempt(number, ok=False):
         return number, "m", at(), at(number), number, None, ok
 
@@ -27,8 +26,7 @@ def test_a_replayed_batch_counts_once(spark, landing, output, monkeypatch):
 
     stream = landing("queue_deliveries", monitors.start_ledger)
     stream.land([attempt(2)])
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        crash_after(patch, LoadTable, "upsert")
+    with crash_in(LoadTable, "upsert"):
         stream.land([attempt(2), attempt(3)])
     stream.resume()
     assert ledger() == [(2, "retry")]
@@ -50,7 +48,7 @@ def test_a_late_request_joins_two_bursts(spark, landing, output):
     assert bursts_after(6) == [(at(0), at(12), 5)]
 
 
-def test_rows_wait_for_their_header(odd, landing, output, monkeypatch):
+def test_rows_wait_for_their_header(odd, landing, output, crash_in):
     stream = landing("sheet_rows", lambda rows, to: unique_keys.start_key_extraction(rows, odd, to))
 
     def repeats():
@@ -61,8 +59,7 @@ def test_rows_wait_for_their_header(odd, landing, output, monkeypatch):
     header = (1, "cleaned", 1, ["other", "UUID"])
     stream.land([(1, "cleaned", 5, ["x", "a"]), (1, "cleaned", 7, ["y", " a"])])
     assert repeats() == []
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        crash_after(patch, unique_keys, "concurrently")
+    with crash_in(unique_keys, "append"):
         stream.land([header])
     stream.resume()
     assert repeats() == [("a", 2, 5, 7)]

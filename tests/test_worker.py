@@ -2,9 +2,6 @@
 
 from pathlib import Path
 
-import pytest
-from pyspark.errors import StreamingQueryException
-
 from sheetwarden import Options
 from sheetwarden.plans import worker as worker_module
 from sheetwarden.plans.worker import Worker
@@ -12,7 +9,7 @@ from sheetwarden.streaming.worker import start_worker
 from tests.brute_force.common import group
 from tests.brute_force.datasets import workbook_cells
 from tests.comparing import assert_same_rows, expected_rows, rows_of
-from tests.landing import Landing, crash_after
+from tests.landing import Landing
 from tests.odd_tables import LINK, at, body
 
 
@@ -29,10 +26,9 @@ def detail_rows(entry):
     return sum(sheet.startswith("Details") and row_no > 1 for sheet, row_no in rows)
 
 
-def test_all_outputs_agree_after_a_crash_and_a_rerun(odd, output, monkeypatch):
+def test_all_outputs_agree_after_a_crash_and_a_rerun(odd, output, crash_in):
     worker, deliveries = Worker(odd, output), odd["queue_deliveries"]
-    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        crash_after(patch, worker_module, "write_audit")
+    with crash_in(worker_module, "write_audit"):
         worker.run(deliveries.where("delivery_id > 38"))
     outcomes = worker.run(deliveries)
     assert_same_rows(
@@ -89,14 +85,13 @@ def test_options_steer_every_stage(odd, table, output):
     assert item["kind"] == "comment" and "upload limit" in item["body"]
 
 
-def test_the_stream_never_retriggers_a_ticket_or_repeats_a_row(odd, tmp_path, output, monkeypatch):
+def test_the_stream_never_retriggers_a_ticket_or_repeats_a_row(odd, tmp_path, output, crash_in):
     worker = Worker(odd, output)
     stream = Landing(odd.spark, tmp_path, "queue_deliveries", lambda it: start_worker(it, worker))
     usual = body("K-4", dataset_type="msna")
     forced = body("K-4", dataset_type="msna", force_revalidation=True)
     first = [delivery(5, usual), delivery(6, usual), delivery(7, body("K-3"), "lacking")]
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        crash_after(patch, Worker, "process")
+    with crash_in(Worker, "process"):
         stream.land(first)
     late = [delivery(1, usual), delivery(2, forced), delivery(3, body("K-3"), "lacking")]
     stream.land([*first, *late])
