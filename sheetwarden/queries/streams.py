@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from sheetwarden.analytics.service import chain_bursts
 from sheetwarden.operators.submissions import PAYLOAD_FIELDS, normalize_submissions
@@ -15,16 +14,21 @@ from sheetwarden.sources.queue import read_queue
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import scratch_folder
 from sheetwarden.streaming import intake, monitors, unique_keys
-from sheetwarden.streaming.runner import replay
+from sheetwarden.streaming.runner import Started, replay, state_sized_for
 from sheetwarden.streaming.worker import start_worker, ticket_activity
 
 
 def _replayed(
-    spark: SparkSession, data_dir: str, table: str, start: Callable, fmt: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    start: Callable[[DataFrame, str], Started],
+    fmt: str = "parquet",
 ) -> str:
     """Replay a table through `start(rows, output)` and return the output folder."""
-    output = scratch_folder(spark, "stream")
-    replay(Warehouse(spark, data_dir), table, lambda rows: start(rows, output), fmt)
+    warehouse, output = Warehouse(spark, data_dir), scratch_folder(spark, "stream")
+    with state_sized_for(warehouse, table):
+        replay(warehouse, table, lambda rows: start(rows, output), fmt)
     return output
 
 
@@ -73,18 +77,22 @@ def trigger_bursts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys, found while sheet rows land in any order, headers included."""
-    warehouse, output = Warehouse(spark, data_dir), scratch_folder(spark, "stream")
+    warehouse = Warehouse(spark, data_dir)
 
-    def start(rows: DataFrame) -> StreamingQuery:
+    def start(rows: DataFrame, output: str) -> Started:
         unique_keys.start_key_extraction(rows, warehouse, output).awaitTermination()
         return unique_keys.start_key_counting(spark, output)
 
-    replay(warehouse, "sheet_rows", start)
+    output = _replayed(spark, data_dir, "sheet_rows", start)
     return unique_keys.repeated_keys_table(spark, output).current()
 
 
 def submission_worker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ticket, what the streaming worker received, set aside and reported."""
-    worker = Worker(Warehouse(spark, data_dir), scratch_folder(spark, "worker"))
-    replay(worker.warehouse, "queue_deliveries", lambda rows: start_worker(rows, worker))
-    return ticket_activity(worker)
+    warehouse = Warehouse(spark, data_dir)
+
+    def start(deliveries: DataFrame, output: str) -> Started:
+        return start_worker(deliveries, Worker(warehouse, output))
+
+    output = _replayed(spark, data_dir, "queue_deliveries", start)
+    return ticket_activity(Worker(warehouse, output))

@@ -47,7 +47,7 @@ class Warehouse:
     def __getitem__(self, name: str) -> DataFrame:
         if name in _DOCUMENT_TABLES:
             return self.spread(name)
-        if name in _SETTINGS_TABLES and self._stored_bytes(name) <= _TRIVIAL_BYTES:
+        if name in _SETTINGS_TABLES and self.stored_bytes(name) <= _TRIVIAL_BYTES:
             return F.broadcast(self.scan(name))
         return self.scan(name)
 
@@ -69,7 +69,7 @@ class Warehouse:
         enough splits, and is left to be reduced before it is shuffled.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        underused = _TRIVIAL_BYTES < self._stored_bytes(name) < cores * _SPLIT_BYTES
+        underused = _TRIVIAL_BYTES < self.stored_bytes(name) < cores * _SPLIT_BYTES
         return self.scan(name).repartition(cores) if underused else self.scan(name)
 
     def stream(self, name: str, max_files_per_batch: int = 1000) -> DataFrame:
@@ -80,7 +80,7 @@ class Warehouse:
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}
         return self.spark.readStream.load(source, _format_of(source), TABLES[name], **options)
 
-    def _stored_bytes(self, name: str) -> float:
+    def stored_bytes(self, name: str) -> float:
         """The size of a table that is stored in a few files; infinity for any other."""
         source = self._source(name)
         return Folder(self.spark, source).size(_FEW_FILES) if isinstance(source, str) else math.inf

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_s
 
 Started = StreamingQuery | list[StreamingQuery]
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# Stored input that is worth one more state partition.
+_STATE_BYTES = 16 * 1024 * 1024
+
 
 def writer(rows: DataFrame, output: str, name: str, interval: str | None) -> DataStreamWriter:
     """A writer that saves its progress under `output`.
@@ -67,6 +72,23 @@ def await_all(started: Started) -> None:
             query.stop()
 
 
+@contextmanager
+def state_sized_for(warehouse: Warehouse, table: str) -> Iterator[None]:
+    """Give streams started in the block no more state partitions than `table` can fill.
+
+    Each partition commits a file per batch, and adaptive execution cannot merge them. Their number
+    is fixed at a stream's first start, so this is not for a stream that will go on growing.
+    """
+    spark = warehouse.spark
+    configured = spark.conf.get(_PARTITIONS)
+    useful = spark.sparkContext.defaultParallelism + warehouse.stored_bytes(table) / _STATE_BYTES
+    spark.conf.set(_PARTITIONS, int(min(int(configured), useful)))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
+
+
 def replay(
     warehouse: Warehouse,
     table: str,

@@ -2,10 +2,12 @@
 
 import pytest
 
+from sheetwarden import Warehouse
 from sheetwarden.analytics.service import chain_bursts
 from sheetwarden.sources.load_table import LoadTable
 from sheetwarden.sources.queue import enqueue, read_queue
 from sheetwarden.streaming import intake, monitors, unique_keys
+from sheetwarden.streaming.runner import state_sized_for
 from tests.comparing import assert_same_rows, rows_of
 from tests.landing import Landing
 from tests.odd_tables import at, body, dataset_files
@@ -84,3 +86,16 @@ def test_unreadable_workbooks_are_quarantined_as_they_land(spark, landing, outpu
     landing("dataset_files", intake.start_workbook_ingest).land(dataset_files())
     quarantined = rows_of(intake.quarantined_workbooks(spark, output))
     assert sorted(file_id for file_id, reason in quarantined if reason) == [22, 23, 24, 26]
+
+
+def test_state_is_sized_down_only_for_a_table_known_to_be_small(cluster_like, odd):
+    def partitions():
+        return int(cluster_like.conf.get("spark.sql.shuffle.partitions"))
+
+    cluster_like.conf.set("spark.sql.shuffle.partitions", "5000")
+    warehouse = Warehouse(cluster_like, odd.root)
+    with state_sized_for(warehouse, "service_logs"):
+        assert partitions() == cluster_like.sparkContext.defaultParallelism
+    unmeasured = warehouse.with_tables(service_logs=warehouse["service_logs"])
+    with state_sized_for(unmeasured, "service_logs"):
+        assert partitions() == 5000
