@@ -40,7 +40,10 @@ def daily_rule_totals(runs: DataFrame) -> DataFrame:
 
 
 def weekly_rule_failures(runs: DataFrame) -> DataFrame:
-    """Per week and requested type, the share of runs failing each rule, and last week's share."""
+    """Per week and requested type, the share of runs failing each rule, and last week's share.
+
+    The windows run over counts, so they hold one row per week or per rule, not per run.
+    """
     group = ["week_start", "dataset_type"]
     # Every run is also counted under the null rule, which gives the group's total in one pass.
     counted_under = F.array_append(failing_rules(), F.lit(None).cast("string"))
@@ -105,8 +108,8 @@ def compare_resubmissions(runs: DataFrame) -> DataFrame:
     )
 
 
-def attempts_until_pass(runs: DataFrame) -> DataFrame:
-    """By month of first attempt: how many tickets make and pass each attempt, and how soon."""
+def _count_attempts(runs: DataFrame) -> DataFrame:
+    """Count attempts up to the first pass by cohort, number and `wait`, which is null on a fail."""
     history = with_history(
         runs.select("issue_key", *RUN_ORDER, has_passed().alias("passed")),
         ["issue_key"],
@@ -117,14 +120,20 @@ def attempts_until_pass(runs: DataFrame) -> DataFrame:
         "issue_key", F.col("finished_at").alias("started_at")
     )
     attempts = lookup(history.where(F.col("passes") == 0), starts, ["issue_key"], "inner")
+    return attempts.groupBy(
+        F.trunc(utc_date("started_at"), "month").alias("cohort_month"),
+        (F.col("attempts") + 1).cast("int").alias("attempt_no"),
+        F.when(F.col("passed"), micros_between("started_at", "finished_at")).alias("wait"),
+    ).count()
+
+
+def attempts_until_pass(runs: DataFrame) -> DataFrame:
+    """By month of first attempt: how many tickets make and pass each attempt, and how soon.
+
+    The median is exact. It is found by rank, as Spark's `median` holds a whole group in one task.
+    """
     group = ["cohort_month", "attempt_no"]
-    waits = materialize(
-        attempts.groupBy(
-            F.trunc(utc_date("started_at"), "month").alias("cohort_month"),
-            (F.col("attempts") + 1).cast("int").alias("attempt_no"),
-            F.when(F.col("passed"), micros_between("started_at", "finished_at")).alias("wait"),
-        ).count()
-    )
+    waits = materialize(_count_attempts(runs))
     passes = F.when(F.col("wait").isNotNull(), F.col("count")).otherwise(0)
     # One scan through a cohort's attempts and waits gives both its running total and the ranks.
     ranked = with_history(waits, ["cohort_month"], ["attempt_no", "wait"], {"passes_ahead": passes})
@@ -133,7 +142,8 @@ def attempts_until_pass(runs: DataFrame) -> DataFrame:
         F.sum(passes).alias("passed"),
         F.min("passes_ahead").alias("passed_earlier"),
     )
-    cohorts = waits.where(F.col("attempt_no") == 1).groupBy("cohort_month").sum("count")
+    first_attempts = waits.where(F.col("attempt_no") == 1)
+    cohorts = first_attempts.groupBy("cohort_month").agg(F.sum("count").alias("cohort_size"))
 
     def wait_at(rank: Column) -> Column:
         first_rank = F.col("passes_ahead") - F.col("passed_earlier")
@@ -146,13 +156,14 @@ def attempts_until_pass(runs: DataFrame) -> DataFrame:
         *group,
         "tickets",
         "passed",
-        ((F.col("passed_earlier") + passed) / F.col("sum(count)")).alias("passed_share"),
+        ((F.col("passed_earlier") + passed) / F.col("cohort_size")).alias("passed_share"),
         "median_hours",
     )
 
 
 def score_projects(routed_runs: DataFrame) -> DataFrame:
     """Validation quality and report delivery per project and month, per project, and overall."""
+    # By grouping id, in which each column that is rolled up sets a bit.
     grains = {0: "project_month", 1: "project", 3: "all"}
     per_ticket = routed_runs.groupBy(
         or_text("project_key").alias("project_key"),

@@ -15,22 +15,18 @@ _QUANTILES = {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}
 
 def match_requests_to_runs(requests: DataFrame, runs: DataFrame) -> DataFrame:
     """For each request, the next run to finish on its ticket and the wait; null if none did."""
-    # Scanning backwards in time, the next run is the latest one seen. Runs go ahead of requests
-    # of the same instant, and the lowest run id goes last among them.
+    # Scanning backwards in time, the next run is the latest one seen. Its null request id puts
+    # it ahead of the requests of the same instant.
     finishes = runs.groupBy("issue_key", "finished_at").agg(F.min("run_id").alias("run_id"))
-    timeline = finishes.select(
+    answers = finishes.select(
         "issue_key",
         (-F.unix_micros("finished_at")).alias("backwards"),
         F.struct("run_id", "finished_at").alias("run"),
-    ).unionByName(
-        requests.select(
-            "issue_key",
-            (-F.unix_micros("received_at")).alias("backwards"),
-            "request_id",
-            "received_at",
-        ),
-        allowMissingColumns=True,
     )
+    questions = requests.select(
+        "issue_key", (-F.unix_micros("received_at")).alias("backwards"), "request_id", "received_at"
+    )
+    timeline = answers.unionByName(questions, allowMissingColumns=True)
     matched = with_history(
         timeline, ["issue_key"], ["backwards", "request_id"], latest={"run": F.col("run")}
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetwarden.functions.cells import index_of
 from sheetwarden.functions.text import folded
-from sheetwarden.models.training import Fit, record_fit, token, token_classifier
+from sheetwarden.models.training import Fit, Scores, record_fit, token, token_classifier
 from sheetwarden.operators.datasets import sheet_headers
 from sheetwarden.operators.skew import lookup
 from sheetwarden.sources.warehouse import Warehouse
@@ -67,7 +67,7 @@ def fit_type_detector(warehouse: Warehouse, output: str, cutoff: datetime) -> Fi
         certain = F.when(commonest.isNotNull(), 1.0)
         predictions = examples.withColumns({"predicted_type": commonest, "confidence": certain})
 
-    def score() -> dict[str, float | None]:
+    def score() -> Scores:
         declared = F.col("declared_type")
         accuracies = predictions.where(F.col("data_split") == "test").agg(
             F.avg((declared == F.col("predicted_type")).cast("int")).alias("accuracy"),

@@ -12,6 +12,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Params
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def token(name: str, *values: Column | str) -> Column:
     return F.concat_ws("=", F.lit(name), *values)
 
 
-def token_classifier(features: int, regularization: float, iterations: int) -> list:
+def token_classifier(features: int, regularization: float, iterations: int) -> list[Params]:
     """Stages from `tokens` to class probabilities. Hashing needs no vocabulary on one machine."""
     return [
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True),

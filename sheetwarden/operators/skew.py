@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sheetwarden.sources.workspace import materialize
@@ -124,7 +124,7 @@ def _carried_into_slices(
     return carried.dropna(subset="_carry")
 
 
-def _earlier(key: Sequence[str], order: Sequence[str]) -> Window:
+def _earlier(key: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

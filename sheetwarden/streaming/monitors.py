@@ -22,6 +22,7 @@ from sheetwarden.streaming.runner import upsert_updates, writer
 
 
 def ledger_table(spark: SparkSession, output: str) -> LoadTable:
+    """The table that `start_ledger` keeps."""
     return LoadTable(spark, f"{output}/ledger", ["message_id"])
 
 
@@ -35,6 +36,7 @@ def start_ledger(
 
 
 def freshness_table(spark: SparkSession, output: str) -> LoadTable:
+    """The table that `start_freshness` keeps."""
     return LoadTable(spark, f"{output}/freshness", ["issue_key"])
 
 
@@ -56,6 +58,7 @@ def start_freshness(
 
 
 def rule_totals_table(spark: SparkSession, output: str) -> LoadTable:
+    """The table that `start_rule_totals` keeps."""
     return LoadTable(spark, f"{output}/rule_totals", ["run_day", "bucket", "rule"])
 
 
@@ -69,6 +72,7 @@ def start_rule_totals(
 
 
 def error_rates_table(spark: SparkSession, output: str) -> LoadTable:
+    """The table that `start_error_rates` keeps."""
     return LoadTable(spark, f"{output}/error_rates", ["window_start", "logger"])
 
 
@@ -80,6 +84,7 @@ def start_error_rates(logs: DataFrame, output: str, interval: str | None = None)
 
 
 def request_periods_table(spark: SparkSession, output: str) -> LoadTable:
+    """The table that `start_request_periods` keeps."""
     return LoadTable(spark, f"{output}/request_periods", ["issue_key", "period"])
 
 

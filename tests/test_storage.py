@@ -39,6 +39,15 @@ def test_json_tables_keep_microseconds_and_nulls(odd, output):
     assert_same_rows(rows_of(moved["queue_deliveries"]), rows_of(odd["queue_deliveries"]))
 
 
+def test_settings_are_broadcast_only_after_a_size_check(odd):
+    def is_hinted(warehouse):
+        plan = warehouse["dataset_specs"]._jdf.queryExecution().analyzed().toString()
+        return "broadcast" in plan
+
+    assert is_hinted(odd)
+    assert not is_hinted(odd.with_tables(dataset_specs=odd.scan("dataset_specs")))
+
+
 def test_a_load_applies_once_and_only_when_complete(spark, pairs, output):
     table = LoadTable(spark, output, ["key"])
     table.upsert(pairs(("a", 1), ("b", 1)), load=0)
