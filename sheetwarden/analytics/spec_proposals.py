@@ -113,7 +113,7 @@ def _unspecified_sheets(datasets: Datasets) -> DataFrame:
         *SHEET, or_text("dataset_type").alias("dataset_type"), folded("sheet_name").alias("alias")
     )
     slug = _slug("alias")
-    named = lookup(sheets.dropna(subset="alias"), known, ["slug"], slug=slug)
+    named = lookup(sheets.dropna(subset="alias"), known, ["slug"], computed={"slug": slug})
     return named.select(*sheets.columns, F.coalesce("known_as", slug).alias("sheet"))
 
 

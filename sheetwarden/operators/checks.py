@@ -87,7 +87,8 @@ def repeated_keys(datasets: Datasets) -> DataFrame:
         .agg((F.min("row_no") < F.max("row_no")).alias("in_several_rows"))
         .where("in_several_rows")
     )
-    rows = lookup(keyed, suspects, ["fingerprint"], "left_semi", fingerprint=fingerprint).distinct()
+    suspected = lookup(keyed, suspects, ["fingerprint"], "left_semi", {"fingerprint": fingerprint})
+    rows = suspected.distinct()
     repeats = (
         rows.groupBy(*key)
         .agg(F.count("*").alias("occurrences"), F.min("row_no").alias("first_row_no"))

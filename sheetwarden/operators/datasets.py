@@ -97,7 +97,8 @@ class Datasets:
             F.col("column_specs.column_name").alias("listed"),
         )
         typed = lookup(sheet_headers(rows), files.select(*DATASET), ["file_id"], "inner")
-        matched = lookup(typed, aliases, ["dataset_type", "alias"], alias=folded("sheet_name"))
+        alias = {"alias": folded("sheet_name")}
+        matched = lookup(typed, aliases, ["dataset_type", "alias"], computed=alias)
         sheets = matched.withColumns(
             {
                 "key_index": index_of("header", F.col("key_column")),
@@ -149,7 +150,7 @@ class Datasets:
         """The rows below the header of `sheets`, each with the columns of its sheet."""
         rows = self.rows.where(_IS_DATA_ROW)
         blocks = sheets.withColumn("block", F.explode_outer("blocks")).drop("blocks")
-        return lookup(rows, blocks, [*SHEET, "block"], "inner", block=_block())
+        return lookup(rows, blocks, [*SHEET, "block"], "inner", computed={"block": _block()})
 
     def keyed_rows(self, sheets: DataFrame) -> DataFrame:
         """The data rows of `sheets` whose key is not blank, with that key as `record_id`."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sheetwarden.functions import links
 from sheetwarden.functions.columns import first_match
 from sheetwarden.functions.text import stripped
-from sheetwarden.operators.skew import lookup
+from sheetwarden.operators.skew import lookup_if_set
 from sheetwarden.options import DEFAULTS, Options
 
 _SECURE_FILE_NAME = "secure_dataset.xlsx"
@@ -53,9 +53,14 @@ def with_ticket_sources(
     offered = workbook_links(pages, options).select(
         "page_url", F.col("link").alias("page_link"), F.col("file_name").alias("page_file_name")
     )
-    tickets = lookup(tickets, offered, ["page_url"])
-    tickets = _with_file(tickets, "attachment_file", F.col("latest_dataset.url"), files, options)
-    return _with_file(tickets, "page_file", _if_allowed("page_link", options), files, options)
+    steps = [
+        (offered, "page_url", F.col("page_url")),
+        (_usable_files(files, "attachment_file", options), "url", F.col("latest_dataset.url")),
+        (_usable_files(files, "page_file", options), "url", _if_allowed("page_link", options)),
+    ]
+    for table, key, value in steps:
+        tickets = lookup_if_set(tickets, table, key, value, salt_by="issue_key")
+    return tickets
 
 
 def with_source(submissions: DataFrame, files: DataFrame, options: Options = DEFAULTS) -> DataFrame:
@@ -64,13 +69,13 @@ def with_source(submissions: DataFrame, files: DataFrame, options: Options = DEF
     The submissions carry their ticket's columns from `with_ticket_sources`. Only file metadata
     is joined; no content is read to make the choice.
     """
-    secure_link = _if_allowed("secure_link", options)
+    usable, link = _usable_files(files, "secure_file", options), _if_allowed("secure_link", options)
     sources = [
         ("attachment", F.col("attachment_file"), F.col("latest_dataset.filename")),
         ("page", F.col("page_file"), F.col("page_file_name")),
         ("secure_link", F.col("secure_file"), _SECURE_FILE_NAME),
     ]
-    return _with_file(submissions, "secure_file", secure_link, files, options).withColumns(
+    return lookup_if_set(submissions, usable, "url", link, salt_by="delivery_id").withColumns(
         {
             "source_kind": first_match(((f.isNotNull(), kind) for kind, f, _ in sources), "none"),
             "file_id": F.coalesce(*(file_id for _, file_id, _ in sources)),
@@ -83,16 +88,10 @@ def _if_allowed(link: str, options: Options) -> Column:
     return F.when(links.is_allowed(link, options.allowed_hosts), F.col(link))
 
 
-def _with_file(
-    rows: DataFrame, name: str, url: Column, files: DataFrame, options: Options
-) -> DataFrame:
-    """Add, as `name`, the id of the file that landed from `url` within the size cap."""
-    usable = (
-        files.where(F.col("size_bytes") <= options.max_file_bytes)
-        .groupBy("url")
-        .agg(F.min("file_id").alias(name))
-    )
-    return lookup(rows, usable, ["url"], url=url)
+def _usable_files(files: DataFrame, name: str, options: Options) -> DataFrame:
+    """Per `url`, the id of the file that landed from it within the size cap, as `name`."""
+    within_cap = files.where(F.col("size_bytes") <= options.max_file_bytes)
+    return within_cap.groupBy("url").agg(F.min("file_id").alias(name))
 
 
 def with_dataset_type(submissions: DataFrame) -> DataFrame:

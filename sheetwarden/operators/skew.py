@@ -15,7 +15,11 @@ from sheetwarden.sources.workspace import materialize
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", **computed: Column
+    rows: DataFrame,
+    table: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    computed: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Join `rows`, in which a key may be hot, to a `table` with few rows per key.
 
@@ -26,11 +30,25 @@ def lookup(
 
     Null keys match each other. `computed` gives the parts of the key that `rows` has no column for.
     """
+    computed = computed or {}
     keyed = table.withColumn("_key", F.struct(*key)).drop(*key)
     wanted = F.struct(*(computed[name].alias(name) if name in computed else name for name in key))
     return rows.join(keyed, wanted == F.col("_key"), how).drop("_key")
 
 
+def lookup_if_set(
+    rows: DataFrame, table: DataFrame, key: str, value: Column, salt_by: str
+) -> DataFrame:
+    """A left `lookup` of a `value` that most rows lack, in a table whose `key` is never null.
+
+    Null would be the hottest key of all. As it matches nothing, those rows can simply be salted.
+    """
+    unsalted = F.lit(0).cast("bigint")
+    salt = F.when(value.isNull(), F.xxhash64(salt_by)).otherwise(unsalted)
+    computed = {key: value, "_salt": salt}
+    return lookup(rows, table.withColumn("_salt", unsalted), list(computed), computed=computed)
+
+
 def across_cores(rows: DataFrame, key: str) -> DataFrame:
     """Share out rows by a unique key, where their size says nothing of the work that they cause.
 

@@ -9,7 +9,7 @@ from sheetwarden import Warehouse
 from sheetwarden.analytics.components import component_roots
 from sheetwarden.operators.checks import repeated_keys
 from sheetwarden.operators.datasets import Datasets
-from sheetwarden.operators.skew import flag_first_rows, lookup, newest, with_history
+from sheetwarden.operators.skew import flag_first_rows, lookup, lookup_if_set, newest, with_history
 from tests import odd_tables
 from tests.brute_force.common import group
 from tests.comparing import QUERIES, assert_same_rows, expected_rows, fixed_rows, rows_of
@@ -66,6 +66,15 @@ def test_lookup_in_an_aggregate_is_split_on_a_hot_key(cluster_like):
     assert "skew=true" in totals._jdf.queryExecution().executedPlan().toString()
 
 
+def test_rows_without_a_value_to_look_up_are_spread_and_kept(cluster_like):
+    rows = cluster_like.range(4000)
+    table = cluster_like.range(0, 4000, 2).selectExpr("id as key", "-id as found")
+    joined = lookup_if_set(rows, table, "key", F.when(F.col("id") < 100, F.col("id")), salt_by="id")
+    expected = [(n, -n if n in range(0, 100, 2) else None) for n in range(4000)]
+    assert_same_rows(rows_of(joined), expected)
+    assert largest_share(joined) < 0.3
+
+
 def test_one_huge_sheet_with_one_hot_key(cluster_like, odd, tmp_path):
     keys = ["n/a" if row_no % 3 == 0 else f"k{row_no}" for row_no in range(60_000)]
     rows = odd_tables.sheet_rows({1: {"clean_data": [["uuid"], *([key] for key in keys)]}})
