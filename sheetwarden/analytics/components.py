@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetwarden.functions.columns import struct_of
 from sheetwarden.operators.skew import lookup
-from sheetwarden.sources.workspace import materialize
+from sheetwarden.sources.workspace import materialize, release
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct())
     while not _forms_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        earlier, edges = edges, materialize(_small_star(_large_star(edges)))
+        release(earlier)
     return edges
 
 

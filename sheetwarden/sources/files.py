@@ -44,6 +44,12 @@ def load_file(path: Column | str) -> Column:
     return F.arrow_udf(_load_batches, "binary").asNondeterministic()(path)
 
 
+def open_folder(uri: str) -> fs.FileSystem:
+    """The folder at a Hadoop path as a file system of its own, for use within a task."""
+    system, path = _locate(uri, {})
+    return fs.SubTreeFileSystem(path, system)
+
+
 def _save_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
     connections: dict[str, fs.FileSystem] = {}
     for paths, contents in batches:

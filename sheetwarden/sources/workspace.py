@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import functools
 import tempfile
+import weakref
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sheetwarden.sources.folders import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+_copies: weakref.WeakKeyDictionary[DataFrame, TemporaryFolder] = weakref.WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -23,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return _local_root()
+    return tempfile.gettempdir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -31,10 +32,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     It lasts until the enclosing `scratch_scope` ends or, outside any, the Spark application.
     """
-    folder = TemporaryFolder(spark, shared_root(spark), f"sheetwarden-{purpose}-")
-    if (scope := _scope.get()) is not None:
-        scope.callback(folder.remove)
-    return folder.uri
+    return _new_folder(spark, purpose).uri
 
 
 @contextmanager
@@ -45,18 +43,30 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, session: SparkSession | None = None, compression: str | None = None
+) -> DataFrame:
     """Compute `rows` now and continue from a written copy, optionally in another session.
 
     Beyond cutting the lineage, a Parquet copy lets later steps read only the columns they need
     and gives the planner its true size.
     """
     spark = session or rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = _new_folder(spark, "step")
+    rows.write.mode("append").parquet(folder.uri, compression=compression)
+    copy = spark.read.schema(rows.schema).parquet(folder.uri)
+    _copies[copy] = folder
+    return copy
+
 
+def release(*copies: DataFrame) -> None:
+    """Free results of `materialize` that nothing will read again, ahead of their scope's end."""
+    for copy in copies:
+        _copies.pop(copy).remove()
 
-@functools.cache
-def _local_root() -> str:
-    return tempfile.mkdtemp(prefix="sheetwarden-")
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_root(spark), f"sheetwarden-{purpose}-")
+    if (scope := _scope.get()) is not None:
+        scope.callback(folder.remove)
+    return folder
