@@ -19,6 +19,8 @@ from sheetwarden.llm.prefix_doubling import common_prefixes, rank_suffixes
 from sheetwarden.operators.skew import lookup, with_history
 from sheetwarden.sources.workspace import release
 
+_BLANKS = " \t\x0b\x0c\r"
+
 
 def remove_repeated_lines(
     docs: DataFrame, min_lines: int = 2, min_chars: int = 40, output: str = "lines"
@@ -28,8 +30,8 @@ def remove_repeated_lines(
     A run counts if it has `min_lines` lines or `min_chars` characters, so that a lone "Yes." or
     closing brace stays. Lines end at line feeds and are compared exactly. Blank lines are skipped
     when comparing, and go only from within a deleted run. Earlier means a smaller `doc_id`, nulls
-    last, and then a smaller line number. Rows with one id are ordered by a hash of their text, and
-    of repeated rows just one keeps its lines. The first occurrence of a line is never deleted.
+    last, and then a smaller line number. Rows with one id are ordered by a hash of their text. Rows
+    equal in both are one document, and all get its result. A line's first occurrence always stays.
 
     Every row is returned with all its columns; a null or empty text stays as it is. The struct
     `output` is added, or replaced:
@@ -39,83 +41,86 @@ def remove_repeated_lines(
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    # Written down because repeated rows differ by nothing but the number that they get here.
-    rows = checkpoint(
-        docs.select(
-            F.struct("*").alias("doc"),
-            document_order(document_key()).alias("order"),
-            F.monotonically_increasing_id().alias("seq"),
-        )
-    )
-    lines = checkpoint(_line_sequences(rows))
-    suffixes = rank_suffixes(lines)
-    edits = checkpoint(_later_copies(suffixes, min_lines, min_chars))
-    release(lines, suffixes)
+    sequences = checkpoint(_line_sequences(docs, min_chars))
+    lines = sequences.select("seq", F.posexplode("lines").alias("pos", "line"))
+    suffixes = rank_suffixes(lines.select("seq", "pos", "line.*"))
+    found = _later_copies(suffixes, min_lines, min_chars)
+    edits = checkpoint(found.join(sequences.select("seq", "key"), "seq"))
+    release(sequences, suffixes)
 
     deleted = F.coalesce("deleted", F.array().cast("array<int>"))
     text = F.when(F.size(deleted) > 0, _without_lines("doc.text", deleted))
     report = struct_of(deleted=deleted, longest_repeat=F.zeroifnull("longest_repeat"))
     edited = F.col("doc").withField("text", F.coalesce(text, "doc.text"))
     with_report = edited.withField(f"`{output}`", report).alias("doc")
-    return rows.join(edits, "seq", "left").select(with_report).select("doc.*")
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
+    # Hashing the edits spares sorting the texts. They unpack to many times their stored size,
+    # which is all that the planner would judge a broadcast by.
+    return lookup(rows, edits.hint("shuffle_hash"), ["key"]).select(with_report).select("doc.*")
+
 
+def _line_sequences(docs: DataFrame, min_chars: int) -> DataFrame:
+    """Each document's lines that are not blank, and a `seq` that rises in corpus order.
 
-def _line_sequences(rows: DataFrame) -> DataFrame:
-    """A row per line that is not blank. A 128-bit hash stands for its content."""
-    numbered = F.transform(F.split("doc.text", "\n"), lambda line, no: struct_of(text=line, no=no))
-    filled = F.filter(numbered, lambda line: line["text"].rlike(r"\S"))
+    A 128-bit hash stands for a line's content. Its characters are counted as far as they matter.
+    """
+
+    def described(line: Column, line_no: Column) -> Column:
+        symbol = struct_of(low=F.xxhash64(line), high=F.xxhash64(F.lit(1), line))
+        chars = F.char_length(F.left(line, F.lit(min_chars)))
+        is_filled = F.ltrim(line, F.lit(_BLANKS)) != ""
+        return F.when(is_filled, struct_of(symbol=symbol, line_no=line_no, chars=chars))
+
+    lines = F.array_compact(F.transform(F.split("text", "\n"), described))
     return (
-        rows.select("seq", "order", F.posexplode_outer(filled).alias("pos", "line"))
-        .dropna(subset="pos")
-        .select(
-            "seq",
-            "order",
-            "pos",
-            F.col("line.no").alias("line_no"),
-            F.char_length("line.text").alias("chars"),
-            F.struct(F.xxhash64("line.text"), F.xxhash64(F.lit(1), "line.text")).alias("symbol"),
-        )
+        docs.select(document_key().alias("key"), lines.alias("lines"))
+        .dropDuplicates(["key"])
+        .orderBy(document_order(F.col("key")))
+        .withColumn("seq", F.monotonically_increasing_id())
     )
 
 
-def _intervals(suffixes: DataFrame, lengths: range) -> DataFrame:
-    """For each rank and length, the first rank of those that share so many lines with it."""
-    opens = {f"interval_{n}": F.when(F.col("common") < n, F.col("rank")) for n in lengths}
-    scanned = with_history(common_prefixes(suffixes), ["symbol"], ["rank"], latest=opens)
-    intervals = (F.coalesce(opened, name).alias(name) for name, opened in opens.items())
-    return scanned.select("rank", "longest_repeat", *intervals)
+def _originals(ranks: DataFrame, lengths: range) -> DataFrame:
+    """The places where a run occurs for the first time, with the least length of such a run.
+
+    An interval opens at each rank that shares fewer lines than its length with the rank before.
+    """
+    opens = {f"opened_{n}": F.when(F.col("common") < n, F.col("rank")) for n in lengths}
+    intervals = (
+        struct_of(length=F.lit(length), interval=F.coalesce(opened, name))
+        for length, (name, opened) in zip(lengths, opens.items(), strict=True)
+    )
+    return (
+        with_history(ranks, ["symbol"], ["rank"], latest=opens)
+        .select("seq", "pos", F.inline(F.array(*intervals)))
+        .groupBy("length", "interval")
+        .agg(F.min(F.struct("seq", "pos")).alias("earliest"))
+        .groupBy("earliest.seq", "earliest.pos")
+        .agg(F.min("length").alias("new_from"))
+    )
 
 
 def _later_copies(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
-    def run_of(length: int) -> Column:
-        lines = Window.partitionBy("seq").orderBy("pos").rowsBetween(0, length - 1)
-        counts = F.lit(length == min_lines) | (F.sum("chars").over(lines) >= min_chars)
-        run = struct_of(
-            length=F.lit(length),
-            interval=f"interval_{length}",
-            last_line_no=F.max("line_no").over(lines),
-        )
-        return F.when(counts & (F.col("remaining") >= length), run)
-
-    lengths = range(1, min_lines + 1)
-    starts = checkpoint(
-        lookup(suffixes, _intervals(suffixes, lengths), ["rank"], "inner").select(
-            F.struct("order", "seq", "line_no").alias("place"),
-            "longest_repeat",
-            F.array_compact(F.array(*map(run_of, lengths))).alias("runs"),
+    def end_of_copy(length: int) -> Column:
+        run = Window.partitionBy("seq").orderBy("pos").rowsBetween(0, length - 1)
+        is_copy = F.least("remaining", F.col("new_from") - 1) >= length
+        counts = F.lit(True) if length == min_lines else F.sum("chars").over(run) >= min_chars
+        return F.when(is_copy & counts, F.max("line_no").over(run))
+
+    lengths, ranks = range(min_lines, 0, -1), checkpoint(common_prefixes(suffixes))
+    firsts = ranks.select("seq", "pos", "longest_repeat")
+    covered = F.flatten(F.collect_list(F.sequence("line_no", "last_line_no")))
+    return (
+        suffixes.join(_originals(ranks, lengths).hint("shuffle_hash"), ["seq", "pos"], "left")
+        .join(firsts.hint("shuffle_hash"), ["seq", "pos"], "left")
+        .withColumn("last_line_no", F.coalesce(*map(end_of_copy, lengths)))
+        .groupBy("seq")
+        .agg(
+            F.sort_array(F.array_distinct(covered)).alias("deleted"),
+            # A suffix that is not the first of its rank is repeated to its end.
+            F.max(F.coalesce("longest_repeat", "remaining")).alias("longest_repeat"),
         )
     )
-    runs = starts.select("place", F.inline("runs"))
-    earliest = runs.groupBy("length", "interval").agg(F.min("place").alias("earliest"))
-    covered = F.flatten(F.collect_list(F.sequence("place.line_no", "last_line_no")))
-    deletions = (
-        lookup(runs, earliest, ["length", "interval"], "inner")
-        .where("place != earliest")
-        .groupBy("place.seq")
-        .agg(F.sort_array(F.array_distinct(covered)).alias("deleted"))
-    )
-    repeats = starts.groupBy("place.seq").agg(F.max("longest_repeat").alias("longest_repeat"))
-    return repeats.join(deletions, "seq", "left")
 
 
 def _without_lines(text: str, deleted: Column) -> Column:

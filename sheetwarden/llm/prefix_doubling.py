@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from sheetwarden.llm.frames import checkpoint
@@ -31,7 +31,8 @@ def rank_suffixes(items: DataFrame) -> DataFrame:
       as many symbols with those of the rank before.
     """
     slices = math.isqrt(items.count()) + 1
-    state = first = checkpoint(_by_first_symbol(items, slices))
+    first = checkpoint(_by_first_symbol(items, slices))
+    state = first.select("seq", "pos", "remaining", "length", "rank", "split")
     longest = state.agg(F.max("length")).first()[0] or 0
 
     passes, finished, reach = [first], [], 1
@@ -40,7 +41,7 @@ def rank_suffixes(items: DataFrame) -> DataFrame:
         paired = checkpoint(state.withColumn("next", ahead))
         pairs = paired.where(F.col("remaining") >= reach).groupBy("rank", "next").count()
         slice_of_next = F.coalesce(F.floor(F.col("next") / slices), F.lit(-1))
-        moves = _with_offsets(pairs, slice_of_next).where("offset > 0")
+        moves = _with_offsets(pairs, slice_of_next).where("offset > 0").hint("shuffle_hash")
         state = (
             lookup(paired.where(F.col("length") >= reach), moves, ["rank", "next"])
             .withColumn("split", F.when(F.isnull("offset"), F.col("split")).otherwise(reach))
@@ -51,7 +52,9 @@ def rank_suffixes(items: DataFrame) -> DataFrame:
         finished.append(paired.where(F.col("length") < reach).drop("next"))
         reach *= 2
 
-    suffixes = checkpoint(functools.reduce(DataFrame.unionByName, finished, state).drop("length"))
+    ranked = functools.reduce(DataFrame.unionByName, finished, state).drop("remaining", "length")
+    unranked = first.drop("length", "rank", "split")
+    suffixes = checkpoint(unranked.join(ranked.hint("shuffle_hash"), ["seq", "pos"]))
     release(*passes)
     return suffixes
 
@@ -60,7 +63,7 @@ def common_prefixes(suffixes: DataFrame) -> DataFrame:
     """The longest-common-prefix array of `rank_suffixes`: a row per `rank`, with its `symbol`.
 
     `common` counts the symbols shared with the rank before. `longest_repeat` is the length of the
-    longest prefix that any second suffix has too.
+    longest prefix that any second suffix has too. `seq` and `pos` are the rank's first place.
     """
     place = F.struct("seq", "pos", "previous")
     ranks = checkpoint(
@@ -80,11 +83,12 @@ def common_prefixes(suffixes: DataFrame) -> DataFrame:
         ranks.join(measured, "rank", "left")
         .join(below, "rank", "left")
         .withColumn("longest_repeat", F.greatest("common", "common_below", own))
-        .select("rank", "symbol", F.zeroifnull("common").alias("common"), "longest_repeat")
+        .withColumn("common", F.zeroifnull("common"))
+        .select("rank", "symbol", "common", "longest_repeat", "first.seq", "first.pos")
     )
 
 
-def _along_sequence():
+def _along_sequence() -> WindowSpec:
     return Window.partitionBy("seq").orderBy("pos")
 
 
@@ -97,7 +101,7 @@ def _by_first_symbol(items: DataFrame, slices: int) -> DataFrame:
     stretch = Window.partitionBy("seq", "stretch")
     follows = F.lag(pos).over(along) == pos - 1
     return (
-        lookup(items, numbers, ["symbol"], "inner")
+        lookup(items, numbers.hint("shuffle_hash"), ["symbol"], "inner")
         .withColumns(
             {
                 "symbol": F.col("rank"),
