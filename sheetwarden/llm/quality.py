@@ -27,6 +27,7 @@ from sheetwarden.llm.batches import (
     Words,
     bytes_of,
     chain_hashes,
+    hash_strings,
     lists_of,
     owners_of,
     split_words,
@@ -261,9 +262,10 @@ def _share_matching(words: Words, pattern: str) -> np.ndarray:
 
 def _share_repeated(words: Words, length: int) -> np.ndarray:
     """The share of each text's runs of `length` words that it holds at an earlier place too."""
-    owners, hashes = owners_of(words.offsets), words.codes.astype(np.uint64)
+    owners = owners_of(words.offsets)
+    singles = hashes = hash_strings(words.vocabulary)[words.codes]
     for step in range(1, length):
-        hashes = chain_hashes(hashes[:-1], words.codes[step:].astype(np.uint64))
+        hashes = chain_hashes(hashes[:-1], singles[step:])
     starts = np.flatnonzero(owners[: len(hashes)] == owners[length - 1 :])
     offsets = starts.searchsorted(words.offsets)
     owners, _, counts = tally_by_text(hashes[starts].astype(np.uint32), offsets)
