@@ -14,7 +14,7 @@ from sheetwarden.sources.queue import read_queue
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import scratch_folder
 from sheetwarden.streaming import intake, monitors, unique_keys
-from sheetwarden.streaming.runner import Started, replay, state_sized_for
+from sheetwarden.streaming.runner import Started, replay
 from sheetwarden.streaming.worker import start_worker, ticket_activity
 
 
@@ -27,8 +27,8 @@ def _replayed(
 ) -> str:
     """Replay a table through `start(rows, output)` and return the output folder."""
     warehouse, output = Warehouse(spark, data_dir), scratch_folder(spark, "stream")
-    with state_sized_for(warehouse, table):
-        replay(warehouse, table, lambda rows: start(rows, output), fmt)
+    cores = spark.sparkContext.defaultParallelism
+    replay(warehouse, table, lambda rows: start(rows, output), fmt, state_partitions=cores)
     return output
 
 
@@ -81,7 +81,7 @@ def check_unique_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def start(rows: DataFrame, output: str) -> Started:
         unique_keys.start_key_extraction(rows, warehouse, output).awaitTermination()
-        return unique_keys.start_key_counting(spark, output)
+        return unique_keys.start_key_counting(rows.sparkSession, output)
 
     output = _replayed(spark, data_dir, "sheet_rows", start)
     return unique_keys.repeated_keys_table(spark, output).current()

@@ -45,9 +45,9 @@ class LoadTable:
         """Store `rows` as load number `load`, unless it exists; return the load as stored."""
         return self._write(rows, load, "part")
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the whole table; return them as stored."""
-        return self._write(rows, next_load(self), "full")
+    def replace(self, rows: DataFrame, load: int | None = None) -> DataFrame:
+        """Make `rows` the whole table, unless it already has this load; return them as stored."""
+        return self._write(rows, next_load(self) if load is None else load, "full")
 
     def upsert(self, changes: DataFrame, load: int) -> None:
         """Insert or replace one row per key, unless the table already has this load."""

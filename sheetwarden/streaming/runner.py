@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,10 +16,6 @@ from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_s
 
 Started = StreamingQuery | list[StreamingQuery]
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-# Stored input that is worth one more state partition.
-_STATE_BYTES = 16 * 1024 * 1024
-
 
 def writer(rows: DataFrame, output: str, name: str, interval: str | None) -> DataStreamWriter:
     """A writer that saves its progress under `output`.
@@ -72,36 +67,26 @@ def await_all(started: Started) -> None:
             query.stop()
 
 
-@contextmanager
-def state_sized_for(warehouse: Warehouse, table: str) -> Iterator[None]:
-    """Give streams started in the block no more state partitions than `table` can fill.
-
-    Each partition commits a file per batch, and adaptive execution cannot merge them. Their number
-    is fixed at a stream's first start, so this is not for a stream that will go on growing.
-    """
-    spark = warehouse.spark
-    configured = spark.conf.get(_PARTITIONS)
-    useful = spark.sparkContext.defaultParallelism + warehouse.stored_bytes(table) / _STATE_BYTES
-    spark.conf.set(_PARTITIONS, int(min(int(configured), useful)))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
-
-
 def replay(
     warehouse: Warehouse,
     table: str,
     start: Callable[[DataFrame], Started],
     fmt: str = "parquet",
     batches: int = 3,
+    state_partitions: int | None = None,
 ) -> None:
     """Feed a whole table to a stream job, to backfill its outputs or to rehearse it.
 
     The rows are dealt out over the batches in turn, so most arrive late and copies arrive apart.
     After each batch the job stops; it then resumes from its saved progress.
+
+    Each state partition commits a file per batch, and their number is fixed at the first start.
+    With `state_partitions`, the stream gets a session of its own that has so many.
     """
     spark, rows = warehouse.spark, warehouse.scan(table)
+    if state_partitions:
+        spark = spark.newSession()
+        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
     with scratch_scope():
         folder = scratch_folder(spark, "replay")
         landing = f"{folder}/landed.{fmt}"
@@ -113,4 +98,4 @@ def replay(
             if not waiting.has_data():
                 append(rows.limit(0), waiting.uri, fmt)
             waiting.move_to(f"{landing}/{batch_no}")
-            await_all(start(warehouse.with_tables(**{table: landing}).stream(table)))
+            await_all(start(Warehouse(spark, folder, {table: landing}).stream(table)))

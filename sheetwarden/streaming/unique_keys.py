@@ -26,13 +26,18 @@ _KEYED_ROW = "file_id bigint, sheet_name string, row_no bigint, key_value string
 
 
 def start_key_extraction(
-    rows: DataFrame, warehouse: Warehouse, output: str, interval: str | None = None
+    rows: DataFrame,
+    warehouse: Warehouse,
+    output: str,
+    interval: str | None = None,
+    header_loads: int = 32,
 ) -> StreamingQuery:
     """Append the key of every landing data row to `row_keys`, at least once.
 
-    A file and its specs must be in the warehouse by the time its headers land.
+    A file and its specs must be in the warehouse by the time its headers land. A batch reads at
+    most `header_loads` folders of headers, and one of the rows that still lack theirs.
     """
-    headers = LoadTable(warehouse.spark, f"{output}/headers")
+    headers = LoadTable(warehouse.spark, f"{output}/headers", SHEET, full_every=header_loads)
     parked = LoadTable(warehouse.spark, f"{output}/parked_rows")
 
     def extract(batch: DataFrame, batch_id: int) -> None:
@@ -42,18 +47,17 @@ def start_key_extraction(
         sheets = datasets.sheets.select(*SHEET, "key_index")
         if headers.has_loads(before=batch_id):
             sheets = sheets.join(headers.history(before=batch_id), list(SHEET), "left_anti")
-        new_sheets = headers.append(sheets, batch_id)
+        headers.upsert(sheets, batch_id)
         known_sheets = headers.history().select(*sheets.columns)
 
-        placed = lookup(data_rows, known_sheets, SHEET, "inner")
         if parked.has_loads(before=batch_id):
-            earlier_rows = parked.history(before=batch_id).select(*data_rows.columns)
-            placed = placed.unionByName(lookup(earlier_rows, new_sheets, SHEET, "inner"))
+            data_rows = data_rows.unionByName(parked.current(before=batch_id))
+        placed = lookup(data_rows, known_sheets, SHEET, "inner")
         keys = placed.select(*SHEET, "row_no", value_at("key_index").alias("key_value")).dropna()
         concurrently(
             warehouse.spark,
             lambda: append(keys, f"{output}/row_keys"),
-            lambda: parked.append(lookup(data_rows, known_sheets, SHEET, "left_anti"), batch_id),
+            lambda: parked.replace(lookup(data_rows, known_sheets, SHEET, "left_anti"), batch_id),
         )
 
     return writer(rows, output, "row_keys", interval).foreachBatch(extract).start()

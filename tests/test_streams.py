@@ -7,7 +7,7 @@ from sheetwarden.analytics.service import chain_bursts
 from sheetwarden.sources.load_table import LoadTable
 from sheetwarden.sources.queue import enqueue, read_queue
 from sheetwarden.streaming import intake, monitors, unique_keys
-from sheetwarden.streaming.runner import state_sized_for
+from sheetwarden.streaming.runner import replay
 from tests.comparing import assert_same_rows, rows_of
 from tests.landing import Landing
 from tests.odd_tables import at, body, dataset_files
@@ -88,14 +88,23 @@ def test_unreadable_workbooks_are_quarantined_as_they_land(spark, landing, outpu
     assert sorted(file_id for file_id, reason in quarantined if reason) == [22, 23, 24, 26]
 
 
-def test_state_is_sized_down_only_for_a_table_known_to_be_small(cluster_like, odd):
-    def partitions():
-        return int(cluster_like.conf.get("spark.sql.shuffle.partitions"))
+def test_a_replay_sets_its_state_partitions_on_a_session_of_its_own(cluster_like, odd):
+    def start(rows):
+        assert rows.sparkSession.conf.get("spark.sql.shuffle.partitions") == "2"
+        assert "RocksDB" in rows.sparkSession.conf.get("spark.sql.streaming.stateStore.providerClass")
+        assert cluster_like.conf.get("spark.sql.shuffle.partitions") == "8"
+        return []
 
-    cluster_like.conf.set("spark.sql.shuffle.partitions", "5000")
-    warehouse = Warehouse(cluster_like, odd.root)
-    with state_sized_for(warehouse, "service_logs"):
-        assert partitions() == cluster_like.sparkContext.defaultParallelism
-    unmeasured = warehouse.with_tables(service_logs=warehouse["service_logs"])
-    with state_sized_for(unmeasured, "service_logs"):
-        assert partitions() == 5000
+    replay(Warehouse(cluster_like, odd.root), "service_logs", start, state_partitions=2)
+
+
+def test_the_key_stream_reads_a_bounded_number_of_folders(odd, landing, output):
+    stream = landing(
+        "sheet_rows", lambda rows, to: unique_keys.start_key_extraction(rows, odd, to, header_loads=2)
+    )
+    headers, parked = (LoadTable(odd.spark, f"{output}/{it}") for it in ("headers", "parked_rows"))
+    for turn in range(5):
+        stream.land([(1, f"tab {turn}", 1, ["uuid"]), (1, f"tab {turn + 1}", 2, ["a"])])
+        assert len({path.rpartition("/")[0] for path in headers.history().inputFiles()}) <= 2
+        assert rows_of(parked.history().select("sheet_name")) == [(f"tab {turn + 1}",)]
+    assert headers.history().count() == 5
