@@ -1,4 +1,4 @@
-"""Proposing specs for the dataset types that have none, from what their datasets hold.
+"""Proposing specs for the types and sheets that `spec_grouping` finds, from what they hold.
 
 Real files are dirty, so every conclusion rests on a share of the evidence and not on all of it.
 """
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from sheetwarden.analytics.profiling import sheet_columns, value_counts
 from sheetwarden.functions.cells import TYPE_TESTS
 from sheetwarden.functions.columns import first_match
-from sheetwarden.functions.text import folded, or_text
 from sheetwarden.operators.datasets import SHEET, Datasets
 from sheetwarden.operators.skew import lookup
 from sheetwarden.sources.workspace import materialize
@@ -29,26 +28,32 @@ class Evidence:
     """The shares that it takes to propose something.
 
     Attributes:
-        common: Of a type's files for a sheet, and of such sheets for a column, to be listed.
         nearly_all: Of files for a sheet to be required; of cells for a column to be mandatory, of
             a type or confined to its allowed values; of distinct cells for it to be a key.
         allowed_value: Of a column's cells for a value to be allowed. It bounds the list's length.
+        parent: Of a column's values that are keys in another sheet of their file, for it to be
+            taken for the link to a parent record.
     """
 
-    common: float = 0.25
     nearly_all: float = 0.9
     allowed_value: float = 0.01
+    parent: float = 0.5
 
 
-def propose_columns(datasets: Datasets, evidence: Evidence = Evidence()) -> DataFrame:
-    """One row per proposed column, with what is proposed for its sheet. A null type becomes ''."""
-    sheets = materialize(_unspecified_sheets(datasets))
+def propose_columns(
+    datasets: Datasets, assigned: DataFrame, evidence: Evidence = Evidence()
+) -> DataFrame:
+    """One row per column of the sheets from `assign_sheets`, with what is proposed for its sheet.
+
+    Even the rarest are listed. `sheets_with_column` of `sheets_seen` hold the column, and
+    `files_with_sheet` of `type_files` hold the sheet.
+    """
+    sheets = materialize(assigned.withColumnRenamed("proposed_type", "dataset_type"))
     rows = materialize(lookup(datasets.rows, sheets, SHEET, "left_semi"))
     columns = materialize(lookup(sheet_columns(rows), sheets, SHEET, "inner"))
-    values = materialize(
-        lookup(value_counts(rows), columns, [*SHEET, "index"], "inner")
-        .groupBy(*_COLUMN, "value")
-        .agg(F.sum("count").alias("cells"), F.count("*").alias("holders"))
+    cells = materialize(lookup(value_counts(rows), columns, [*SHEET, "index"], "inner"))
+    values = cells.groupBy(*_COLUMN, "value").agg(
+        F.sum("count").alias("cells"), F.count("*").alias("holders")
     )
     presence = columns.groupBy(*_COLUMN).agg(
         F.count("*").alias("sheets_with_column"),
@@ -62,12 +67,16 @@ def propose_columns(datasets: Datasets, evidence: Evidence = Evidence()) -> Data
     mandatory = nearly_all("sheets_with_column", "sheets_seen") & nearly_all("filled", "data_rows")
     may_be_key = mandatory & nearly_all("distinct_in_sheets", "filled")
     left_to_right = Window.partitionBy(*_SPEC).orderBy("usual_place", "column_name")
-    return (
+    proposed = materialize(
         lookup(presence, _proposed_sheets(sheets, evidence), _SPEC, "inner")
-        .where(F.col("sheets_with_column") >= evidence.common * F.col("sheets_seen"))
         .join(_proposed_contents(values, evidence), _COLUMN, "left")
         .fillna({"filled": 0, "distinct_in_sheets": 0, "data_type": "text"})
         .withColumn("is_key", may_be_key & (F.count_if(may_be_key).over(left_to_right) == 1))
+    )
+    links = F.col("foreign_keys") >= evidence.parent * F.greatest("distinct_in_sheets", F.lit(1))
+    return (
+        proposed.join(_foreign_keys(cells, proposed), _COLUMN, "left")
+        .fillna({"foreign_keys": 0})
         .select(
             *_SPEC,
             "aliases",
@@ -75,14 +84,23 @@ def propose_columns(datasets: Datasets, evidence: Evidence = Evidence()) -> Data
             F.row_number().over(left_to_right).alias("column_no"),
             "column_name",
             "is_key",
+            (links & (F.count_if(links).over(left_to_right) == 1)).alias("is_parent"),
             "data_type",
             mandatory.alias("mandatory"),
-            F.when(~F.col("is_key"), F.col("allowed")).alias("allowed"),
-            "sheets_with_column",
+            F.when(~F.col("is_key") & ~links, F.col("allowed")).alias("allowed"),
+            *("sheets_with_column", "sheets_seen", "files_with_sheet", "type_files"),
         )
     )
 
 
+def with_proposed_types(files: DataFrame, assigned: DataFrame) -> DataFrame:
+    """`dataset_files`, in which the files from `assign_sheets` bear their proposed type."""
+    types = assigned.select("file_id", "proposed_type").distinct()
+    retyped = F.coalesce("proposed_type", "dataset_type")
+    joined = files.join(types, "file_id", "left")
+    return joined.withColumn("dataset_type", retyped).select(*files.columns)
+
+
 def as_specs(proposed: DataFrame) -> DataFrame:
     """Proposed columns in the shape of the `dataset_specs` table, ready to validate against."""
     spec = F.struct("column_name", "data_type", "mandatory", "allowed").alias("spec")
@@ -90,46 +108,30 @@ def as_specs(proposed: DataFrame) -> DataFrame:
     spec_id = F.xxhash64(*_SPEC).alias("spec_id")
     return proposed.groupBy(spec_id, *_SPEC, "aliases", "is_required").agg(
         F.max(F.when(F.col("is_key"), F.col("column_name"))).alias("key_column"),
-        F.lit(None).cast("string").alias("parent_column"),
+        F.max(F.when(F.col("is_parent"), F.col("column_name"))).alias("parent_column"),
         in_order.alias("column_specs"),
     )
 
 
-def _slug(name: Column | str) -> Column:
-    return F.btrim(F.regexp_replace(name, r"[^\p{L}\p{N}]+", "_"), F.lit("_"))
-
-
-def _unspecified_sheets(datasets: Datasets) -> DataFrame:
-    """The sheets of types without specs, under the `sheet` that their `alias` stands for.
-
-    Names that differ only in punctuation go together, as do those that a known spec treats so.
-    """
-    known = (
-        datasets.specs.select("sheet", F.explode("aliases").alias("alias"))
-        .groupBy(_slug("alias").alias("slug"))
-        .agg(F.min("sheet").alias("known_as"))
-    )
-    sheets = lookup(datasets.sheets, datasets.specs, ["dataset_type"], "left_anti").select(
-        *SHEET, or_text("dataset_type").alias("dataset_type"), folded("sheet_name").alias("alias")
-    )
-    slug = _slug("alias")
-    named = lookup(sheets.dropna(subset="alias"), known, ["slug"], computed={"slug": slug})
-    return named.select(*sheets.columns, F.coalesce("known_as", slug).alias("sheet"))
+def _foreign_keys(cells: DataFrame, proposed: DataFrame) -> DataFrame:
+    """Per column but the key, how many of its values are keys in another sheet of their file."""
+    marked = lookup(cells, proposed.select(*_COLUMN, "is_key"), _COLUMN, "inner")
+    homes = F.collect_set("sheet").alias("homes")
+    keys = marked.where("is_key").groupBy("file_id", "value").agg(homes)
+    found = lookup(marked.where("NOT is_key"), keys, ["file_id", "value"], "inner")
+    elsewhere = found.where(F.col("homes") != F.array("sheet"))
+    return elsewhere.groupBy(*_COLUMN).agg(F.count("*").alias("foreign_keys"))
 
 
 def _proposed_sheets(sheets: DataFrame, evidence: Evidence) -> DataFrame:
     types = sheets.groupBy("dataset_type").agg(F.count_distinct("file_id").alias("type_files"))
     seen = sheets.groupBy(*_SPEC).agg(
         F.count("*").alias("sheets_seen"),
-        F.count_distinct("file_id").alias("files"),
+        F.count_distinct("file_id").alias("files_with_sheet"),
         F.sort_array(F.collect_set("alias")).alias("aliases"),
     )
-    share = F.col("files") / F.col("type_files")
-    return (
-        lookup(seen, types, ["dataset_type"])
-        .where(share >= evidence.common)
-        .withColumn("is_required", share >= evidence.nearly_all)
-    )
+    is_required = F.col("files_with_sheet") >= evidence.nearly_all * F.col("type_files")
+    return lookup(seen, types, ["dataset_type"]).withColumn("is_required", is_required)
 
 
 def _proposed_contents(values: DataFrame, evidence: Evidence) -> DataFrame:
