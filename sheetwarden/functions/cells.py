@@ -45,6 +45,20 @@ def as_number(value: Column) -> Column:
     return F.when(is_decimal(value), value.cast("double"))
 
 
+# Numbers that `as_comparable` can be held against.
+EXACT_NUMBER = "decimal(36,10)"
+
+
+def as_comparable(value: Column) -> Column:
+    """A decimal of any length as a number that compares with each `EXACT_NUMBER` as it does itself.
+
+    Of the digits past the tenth after the point, it only matters whether any is not 0.
+    """
+    shortened = F.regexp_replace(value, r"(\.\d{10})0*+([1-9]?)\d*", "$1$2")
+    beyond = F.concat(F.regexp_extract(value, "^-?", 0), F.lit("9" * 27))
+    return F.coalesce(shortened.try_cast("decimal(38,11)"), beyond.cast("decimal(38,11)"))
+
+
 def schema_problem(value: Column, data_type: Column, allowed: Column) -> Column:
     """`wrong_type` or `not_allowed` for a stripped value that breaks its spec, else null."""
     fits = recode(data_type, {name: test(value) for name, test in TYPE_TESTS.items()}, default=True)

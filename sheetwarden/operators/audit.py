@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -32,10 +33,14 @@ _STOPS = {
 }
 
 
-def audit_events(triaged: DataFrame) -> DataFrame:
-    """One event per delivery and stage reached, with the members of a service log line."""
+def audit_events(triaged: DataFrame, elapsed_ms: Mapping[str, int] | None = None) -> DataFrame:
+    """One event per delivery and stage reached, with the members of a service log line.
+
+    `elapsed_ms` has, for the stages that were timed, the time from the start of work to their end.
+    """
     last_stages = {status: STAGES.index(stop.stage) + 1 for status, stop in _STOPS.items()}
     reached = F.sequence(F.lit(1), recode("status", last_stages, default=len(STAGES)))
+    timed = {STAGES.index(stage) + 1: ms for stage, ms in (elapsed_ms or {}).items()}
     stops_here = F.col("stage_no") == recode("status", last_stages)
 
     def at_stop(field: str) -> Column:
@@ -52,6 +57,7 @@ def audit_events(triaged: DataFrame) -> DataFrame:
         "stage_no",
         F.element_at(F.lit(list(STAGES)), F.col("stage_no")).alias("stage"),
         at_stop("error_type").alias("error_type"),
+        recode("stage_no", timed).cast("bigint").alias("duration_ms"),
     )
 
 

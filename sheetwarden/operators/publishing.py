@@ -12,7 +12,7 @@ from sheetwarden.functions.columns import recode
 from sheetwarden.functions.rich_text import STRONG, document, paragraph, render, text
 from sheetwarden.functions.text import or_text
 from sheetwarden.operators.reports import report_name
-from sheetwarden.operators.skew import lookup
+from sheetwarden.operators.skew import lookup, with_history
 from sheetwarden.options import DEFAULTS, MIB, Options
 
 OUTBOX_KEY = ("kind", "source_ref")
@@ -40,7 +40,10 @@ def with_desk(runs: DataFrame, desks: DataFrame) -> DataFrame:
 
 
 def route_reports(runs: DataFrame, desks: DataFrame, options: Options = DEFAULTS) -> DataFrame:
-    """Add each report's `route`: oversize, portal (with `desk_id`), standard or failed."""
+    """Add each report's `route`: oversize, portal (with `desk_id`), standard or failed.
+
+    `portal_refused` tells that the portal was tried in vain.
+    """
     oversize = is_oversize(options)
     route = (
         F.when(oversize, "oversize")
@@ -53,10 +56,25 @@ def route_reports(runs: DataFrame, desks: DataFrame, options: Options = DEFAULTS
             "route": route,
             "desk_id": F.when(route == "portal", F.col("desk_id")),
             "size_text": F.when(oversize, size_in_mib()),
+            "portal_refused": F.col("desk_id").isNotNull() & route.isin("standard", "failed"),
         }
     )
 
 
+def receipts_as_of(deliveries: DataFrame, responses: DataFrame) -> DataFrame:
+    """Upload receipts for the worker, by what the last run before each delivery saw of the routes.
+
+    They have `delivery_id`, `receipt_run_id`, `portal_up` and `standard_up`.
+    """
+    seen = F.struct(F.col("run_id").alias("receipt_run_id"), "portal_up", "standard_up")
+    runs = responses.select(F.col("finished_at").alias("at"), "run_id", seen.alias("seen"))
+    asked = deliveries.select(F.col("delivered_at").alias("at"), "delivery_id").distinct()
+    # A run's null `delivery_id` sorts it ahead of the deliveries of the same instant.
+    timeline = runs.unionByName(asked, allowMissingColumns=True)
+    known = with_history(timeline, [], ["at", "delivery_id", "run_id"], latest={"it": F.col("seen")})
+    return known.dropna(subset=["delivery_id", "it"]).select("delivery_id", "it.*")
+
+
 def notices(triaged: DataFrame) -> DataFrame:
     """One notice per message and kind of failure, from its earliest delivery that failed so."""
     first = F.min(F.struct("delivered_at", "delivery_id", "issue_key", "dequeue_count"))

@@ -58,20 +58,27 @@ def read_runs(responses: DataFrame, members: Sequence[str] = (), graded: bool =
     * `detail_rows`, the number of rows that its details expand to, null if they do not;
     * `detail_table`, those rows as an array of `(name, cells)` columns.
     """
-    readable = F.when(F.col("document").isNotNull(), F.col("response"))
-    verbatim = {name: read(readable) for name, read in _VERBATIM.items() if name in members}
+    detailed = F.when(_has_details(), F.col("response"))
+    verbatim = {name: read(detailed) for name, read in _VERBATIM.items() if name in members}
     fallback = {
         "broken": F.col("document").isNull(),
         "document": F.coalesce("document", F.parse_json(F.lit(_UNREADABLE))),
     }
     columns = {**_run_columns(), "findings": _findings(tuple(members))}
-    return (
-        with_document(responses, "response")
+    # Copies go before the costly second reading. Without one they go last, when rows are narrow.
+    runs = (
+        with_document(responses.dropDuplicates(["run_id"]) if verbatim else responses, "response")
         .withColumns(verbatim | fallback)
         .withColumns(columns | ({"parse_tier": _parse_tier()} if graded else {}))
         .drop("document", *verbatim)
-        .dropDuplicates(["run_id"])
     )
+    return runs if verbatim else runs.dropDuplicates(["run_id"])
+
+
+@reusable
+def _has_details() -> Column:
+    lists = DOCUMENT.cast("map<string, array<struct<details: struct<>>>>")
+    return F.exists(F.map_values(lists), lambda items: F.exists(items["details"], F.isnotnull))
 
 
 def has_passed() -> Column:
@@ -184,12 +191,12 @@ def _is_strict_finding(item: Column) -> Column:
 
 
 @reusable
-def response_json() -> Column:
-    """A run whose findings have `FOR_REPORTS`, in the format that `read_runs` grades strict."""
+def response_json(details: Callable[[Column], Column]) -> Column:
+    """A run in the format that `read_runs` grades strict, with the `details` of each finding."""
 
     def as_sent(finding: Column) -> Column:
         texts = {name: finding[name] for name in ("rule", *TEXTS)}
-        return struct_of(**texts, details=F.map_from_entries(finding["detail_table"]))
+        return struct_of(**texts, details=details(finding))
 
     def in_bucket(name: str) -> Column:
         return F.filter("findings", lambda finding: finding["bucket"] == name)

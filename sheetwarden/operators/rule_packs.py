@@ -1,91 +1,75 @@
-"""Rules beyond the standard set: cross-sheet checks, and plausibility limits per programme."""
+"""Rules beyond the standard set: cross-sheet checks, and plausibility by given limits."""
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.cells import as_number, is_date
-from sheetwarden.functions.columns import recode
+from sheetwarden.functions.cells import EXACT_NUMBER, as_comparable, schema_problem
 from sheetwarden.functions.times import utc_date
 from sheetwarden.operators import checks, cleaning
 from sheetwarden.operators.datasets import DATASET, Datasets
 from sheetwarden.operators.rules import ROSTER_SIZE, STANDARD_RULES, Rule
 from sheetwarden.operators.skew import lookup
 
-_CELL = (*DATASET, "sheet_name", "row_no", "column_name", "value")
+# One row per column name, with the least and the greatest believable value. Null sets no bound.
+LIMITS = f"column_name string, low {EXACT_NUMBER}, high {EXACT_NUMBER}"
 
-Limits = Mapping[str, tuple[float, float]]
-# Least and greatest believable value by column: for every interview, then per programme.
-_INTERVIEW: Limits = {"duration_min": (10, 480)}
-PLAUSIBLE_LIMITS: Mapping[str, Limits] = {
-    "jmmi": {**_INTERVIEW, "stock_days": (0, 365), "restock_days": (0, 365)},
-    "msna": {**_INTERVIEW, "hh_size": (1, 40), "head_age": (12, 110), "age": (0, 110)},
-    "esnfi": {**_INTERVIEW, "rooms": (0, 30), "blankets": (0, 100)},
-    "kii": {**_INTERVIEW, "population": (1, 5_000_000), "clinic_km": (0, 500)},
-}
 
+def implausible_cells(datasets: Datasets, limits: DataFrame) -> DataFrame:
+    """Well-formed values that cannot be true: `too_low`, `too_high` or a `future_date`.
 
-def implausible_values(datasets: Datasets, limits_by_type: Mapping[str, Limits]) -> DataFrame:
-    """Numbers in specified columns that lie outside the limits for their dataset's type."""
-    limits = {
-        f"{dataset_type}/{column}": F.lit([float(low), float(high)])
-        for dataset_type, by_column in limits_by_type.items()
-        for column, (low, high) in by_column.items()
-    }
-    limited = {column for by_column in limits_by_type.values() for column in by_column}
-    return (
-        datasets.specified_cells()
-        .where(F.col("column_name").isin(sorted(limited)))
-        .withColumn("limits", recode(F.concat_ws("/", "dataset_type", "column_name"), limits))
-        .where(~as_number(F.col("value")).between(F.col("limits")[0], F.col("limits")[1]))
-        .withColumn("expected", F.array_join(F.col("limits").cast("array<string>"), " to "))
-        .select(*_CELL, "expected")
-        .distinct()
-    )
-
-
-def dates_after_landing(datasets: Datasets) -> DataFrame:
-    """Dates more than a day, for time zones, after their file was handed in."""
+    A numeric column that `limits` does not name only has to be 0 or more. A date is in the future
+    if it lies after the UTC day on which its file landed.
+    """
     landings = datasets.files.select(*DATASET, utc_date("landed_at").alias("landed_on"))
     dated = replace(datasets, sheets=lookup(datasets.sheets, landings, DATASET, "inner"))
-    value = F.col("value")
-    too_late = is_date(value) & (value.try_cast("date") > F.date_add("landed_on", 1))
-    dates = dated.specified_cells().where(F.col("data_type") == "date")
-    return dates.where(too_late).select(*_CELL).distinct()
+    bounds = limits.select("column_name", F.struct("low", "high").alias("bounds"))
+    cells = lookup(dated.specified_cells().where("data_type != 'text'"), bounds, ["column_name"])
+
+    value, data_type = F.col("value"), F.col("data_type")
+    well_formed = schema_problem(value, data_type, F.lit(None).cast("array<string>")).isNull()
+    low = F.when(F.isnull("bounds"), 0).otherwise(F.col("bounds.low"))
+    problem = (
+        F.when(data_type == "date", F.when(value.try_cast("date") > F.col("landed_on"), "future_date"))
+        .when(as_comparable(value) < low, "too_low")
+        .when(as_comparable(value) > F.col("bounds.high"), "too_high")
+    )
+    found = cells.withColumn("problem", F.when(well_formed, problem)).dropna(subset="problem")
+    place = (*DATASET, "sheet_name", "row_no", "column_name")
+    return found.select(*place, "problem", "cell_text").distinct()
 
 
-RULE_PACKS = (
-    *STANDARD_RULES,
-    Rule(
-        "RemovedRecords",
-        cleaning.removal_discrepancies,
-        "Records were added or removed in ways that the cleaning log does not explain",
-    ),
-    Rule(
-        "SheetLinks",
-        checks.orphan_rows,
-        "Rows refer to a record that the clean data lacks",
-        fields={"value": "parent_id"},
-    ),
-    ROSTER_SIZE,
-    Rule(
-        "PlausibleRange",
-        functools.partial(implausible_values, limits_by_type=PLAUSIBLE_LIMITS),
+def plausibility_rule(limits: DataFrame) -> Rule:
+    """Warns of `implausible_cells`. `limits` has the columns `LIMITS`."""
+    return Rule(
+        "Plausibility",
+        functools.partial(implausible_cells, limits=limits),
         "Values lie outside the believable range",
         bucket="warnings",
-        dataset_types=tuple(PLAUSIBLE_LIMITS),
+        fields={"value": "cell_text"},
         by_column=True,
-    ),
-    Rule(
-        "DateOrder",
-        dates_after_landing,
-        "Dates lie after the day on which the file was handed in",
-        bucket="warnings",
-        by_column=True,
-    ),
-)
+    )
+
+
+def extended_rules(limits: DataFrame) -> tuple[Rule, ...]:
+    """The standard rules, the checks across sheets, and plausibility by `limits`."""
+    return (
+        *STANDARD_RULES,
+        Rule(
+            "RemovedRecords",
+            cleaning.removal_discrepancies,
+            "Records were added or removed in ways that the cleaning log does not explain",
+        ),
+        Rule(
+            "SheetLinks",
+            checks.orphan_rows,
+            "Rows refer to a record that the clean data lacks",
+            fields={"value": "parent_id"},
+        ),
+        ROSTER_SIZE,
+        plausibility_rule(limits),
+    )

@@ -21,6 +21,7 @@ VIOLATION_FIELDS = {
     "problem": "string",
     "value": "string",
     "expected": "string",
+    "raw_value": "string",
 }
 
 

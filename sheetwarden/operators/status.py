@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwarden.operators.responses import has_passed
-from sheetwarden.operators.skew import lookup, newest
+from sheetwarden.operators.skew import lookup, newest, with_history
 from sheetwarden.operators.submissions import submission_body
 
 RUN_ORDER = ("finished_at", "run_id")
@@ -73,3 +73,23 @@ def outdated_tickets(runs: DataFrame) -> DataFrame:
             F.concat(F.lit("revalidation-"), F.sha1(identity)).alias("message_id"),
         )
     )
+
+
+def status_history(runs: DataFrame) -> DataFrame:
+    """One row per stretch of a ticket's consecutive runs that all `passed`, or all did not."""
+    status = F.when(F.col("passed"), "Approved").otherwise("Needs Revision")
+    starts = with_history(
+        runs, ["issue_key"], RUN_ORDER, {"runs_before": F.lit(1)}, {"previous_status": status}
+    ).where(~status.eqNullSafe(F.col("previous_status")))
+    counted = lookup(starts, runs.groupBy("issue_key").count(), ["issue_key"], "inner")
+    backwards = counted.withColumn("runs_left", F.col("count") - F.col("runs_before"))
+    following = {"next": F.struct("finished_at", "runs_left")}
+    return with_history(backwards, ["issue_key"], ["runs_left"], latest=following).select(
+        "issue_key",
+        "run_id",
+        status.alias("status"),
+        "previous_status",
+        F.col("finished_at").alias("valid_from"),
+        F.col("next.finished_at").alias("valid_to"),
+        (F.col("runs_left") - F.zeroifnull("next.runs_left")).alias("runs"),
+    )

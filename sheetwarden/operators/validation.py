@@ -70,8 +70,8 @@ class Validation:
         It also has its total of `violations`, and `results` of `(rule, bucket, violations)`. A
         dataset with an admin error could not be judged, so it has no other result.
 
-        A finding's `detail_rows` is its true number of violations. The detail tables of a dataset
-        stop one row past the report's budget, which is enough to tell that the report is cut.
+        A finding's `detail_rows` is its true number of violations. Detail tables are for reports
+        only: they stop one row past the report's budget, which tells that the report is cut.
         """
         breaches = self._breaches(options.max_detail_rows + 1 if detail_tables else 0)
         # Grouped together with the files, so that a dataset without violations keeps its row.

@@ -56,15 +56,15 @@ def run_log_redaction(logs: DataFrame, output: str) -> DataFrame:
     return exposed_links(lines)
 
 
-def write_audit(triaged: DataFrame, events_path: str, totals_path: str, started: float) -> None:
-    """Write the deliveries' stage events, and the job's totals, as JSON log lines.
+def ms_since(started: float) -> int:
+    """The milliseconds since a reading of the `time.monotonic` clock."""
+    return int((time.monotonic() - started) * 1000)
 
-    `started` is the job's start on the `time.monotonic` clock.
-    """
-    events = audit_events(triaged)
+
+def write_audit(events: DataFrame, events_path: str, totals_path: str, started: float) -> None:
+    """Write `audit_events`, and the totals of the job that `started`, as JSON log lines."""
     append_new(events, events_path, ["delivery_id", "stage_no"], fmt="json")
-    duration_ms = int((time.monotonic() - started) * 1000)
-    append(audit_totals(events, duration_ms), totals_path, fmt="json")
+    append(audit_totals(events, ms_since(started)), totals_path, fmt="json")
 
 
 def run_stage_audit(warehouse: Warehouse, output: str, options: Options = DEFAULTS) -> DataFrame:
@@ -73,6 +73,6 @@ def run_stage_audit(warehouse: Warehouse, output: str, options: Options = DEFAUL
     routed = route_deliveries(warehouse["queue_deliveries"], options)
     with scratch_scope():
         triaged = triage(routed, warehouse, options).select("delivery_id", "issue_key", "status")
-        triaged = materialize(triaged)
-        write_audit(triaged, f"{output}/audit", f"{output}/audit_totals", started)
-        return read_back(audit_events(triaged), f"{output}/audit", "json")
+        events = audit_events(materialize(triaged))
+        write_audit(events, f"{output}/audit", f"{output}/audit_totals", started)
+        return read_back(events, f"{output}/audit", "json")

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwarden.functions.columns import struct_of
 from sheetwarden.operators.cleaning import replay_log
-from sheetwarden.operators.datasets import HEADER_ROW, Datasets
+from sheetwarden.operators.datasets import DATASET, HEADER_ROW, Datasets
 from sheetwarden.operators.findings import bucket_counts, finding_rows
 from sheetwarden.operators.responses import response_json
 from sheetwarden.operators.rules import STANDARD_RULES, Rule
+from sheetwarden.operators.skew import across_cores
 from sheetwarden.operators.validation import Validation, validate
 from sheetwarden.operators.workbooks import as_sheet_rows
 from sheetwarden.options import DEFAULTS, Options
@@ -20,7 +22,7 @@ from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workbooks import extract_rows
 from sheetwarden.sources.workspace import materialize, scratch_scope
 
-_FILE_COLUMNS = ("file_id", "dataset_type", "issue_key", "file_name", "landed_at")
+_FILE_COLUMNS = ("file_id", "issue_key", "file_name", "landed_at")
 
 
 def validation_tables(spark: SparkSession, output: str) -> TableFamily:
@@ -29,25 +31,57 @@ def validation_tables(spark: SparkSession, output: str) -> TableFamily:
     * `verdicts`: success, bucket counters and each rule's number of violations.
     * `findings`: what reports and comments show.
     * `violations`: every single violation with its rule and place.
-    * `responses`, for workbooks only: all of that as one JSON document.
+    * `responses`, for workbooks only: verdict and findings as one JSON document. The details of a
+      finding are its true count and its key into `violations`.
     """
     return TableFamily(spark, output, head="verdicts", key=["file_id"])
 
 
+def open_datasets(warehouse: Warehouse, wanted: DataFrame, open_workbooks: bool = True) -> Datasets:
+    """Each `file_id` of `wanted` under its `dataset_type` there, and nothing of any other file.
+
+    Rows come from `sheet_rows` or, with `open_workbooks`, from the workbook if that was kept. Every
+    table is scanned within the range of the wanted ids, and semi-joined to them before other work.
+    """
+    wanted = wanted.select(*DATASET).distinct()
+    in_range = F.col("file_id").between(*wanted.agg(F.min("file_id"), F.max("file_id")).first())
+    listed = warehouse["dataset_files"].where(in_range)
+    kept = F.isnotnull("workbook") & F.lit(open_workbooks)
+    described = listed.select(*_FILE_COLUMNS, kept.alias("kept"))
+    files = materialize(wanted.join(described, "file_id"))
+
+    def only(chosen: DataFrame, table: str) -> DataFrame:
+        return warehouse[table].where(in_range).join(chosen, "file_id", "left_semi")
+
+    workbooks = across_cores(only(files.where("kept"), "dataset_files"), "file_id")
+    stored = only(files.where("NOT kept"), "sheet_rows")
+    return Datasets.open(
+        warehouse.with_tables(
+            dataset_files=files.drop("kept"),
+            sheet_rows=materialize(stored.unionByName(as_sheet_rows(extract_rows(workbooks)))),
+            cleaning_log=only(files, "cleaning_log"),
+        )
+    )
+
+
 def run_dataset_validation(
     warehouse: Warehouse,
     output: str,
     options: Options = DEFAULTS,
     rules: Sequence[Rule] = STANDARD_RULES,
     files: DataFrame | None = None,
+    open_workbooks: bool = True,
 ) -> TableFamily:
-    """Validate `files` from their `sheet_rows`; by default, all that came without a workbook."""
-    if files is None:
-        files = warehouse["dataset_files"].where(F.col("workbook").isNull())
+    """Validate `files`, read as by `open_datasets`; by default, all that came without workbook."""
     tables = validation_tables(warehouse.spark, output)
     with scratch_scope():
-        chosen = warehouse.with_tables(dataset_files=files.select(*_FILE_COLUMNS))
-        validation = validate(Datasets.open(chosen), rules)
+        if files is None:
+            extracted = warehouse["dataset_files"].where("workbook IS NULL")
+            described = extracted.select("dataset_type", *_FILE_COLUMNS)
+            datasets = Datasets.open(warehouse.with_tables(dataset_files=described))
+        else:
+            datasets = open_datasets(warehouse, files, open_workbooks)
+        validation = validate(datasets, rules)
         runs = materialize(validation.runs(options, detail_tables=False))
         tables.replace(**_results(validation, runs))
     return tables
@@ -63,21 +97,27 @@ def run_workbook_validation(
     files = warehouse["dataset_files"].dropna(subset="workbook")
     tables = validation_tables(warehouse.spark, output)
     with scratch_scope():
-        extracted = extract_rows(warehouse.spread("dataset_files"))
-        rows = materialize(as_sheet_rows(extracted))
-        chosen = warehouse.with_tables(dataset_files=files.select(*_FILE_COLUMNS), sheet_rows=rows)
-        validation = validate(Datasets.open(chosen), rules)
-        extents = rows.groupBy("file_id").agg(
+        datasets = open_datasets(warehouse, files)
+        validation = validate(datasets, rules)
+        extents = datasets.rows.groupBy("file_id").agg(
             F.count_distinct("sheet_name").alias("sheets"),
             F.count_if(F.col("row_no") > HEADER_ROW).alias("data_rows"),
         )
-        measured = validation.runs(options).join(extents, "file_id", "left")
+        measured = validation.runs(options, detail_tables=False).join(extents, "file_id", "left")
         runs = materialize(measured.fillna(0, ["sheets", "data_rows"]))
-        responses = runs.select("file_id", response_json().alias("response"))
+        responses = runs.select("file_id", response_json(_pointer_to_violations).alias("response"))
         tables.replace(**_results(validation, runs), responses=responses)
     return tables
 
 
+def _pointer_to_violations(finding: Column) -> Column:
+    """Members of the key that are null are left out, and match any value."""
+    place = {name: finding[name] for name in ("rule", "sheet_name", "column_name")}
+    count = finding["detail_rows"]
+    pointer = struct_of(violations=count, violations_key=struct_of(file_id="file_id", **place))
+    return F.when(count.isNotNull(), pointer)
+
+
 def _results(validation: Validation, runs: DataFrame) -> dict[str, DataFrame]:
     return {
         "verdicts": runs.withColumns(bucket_counts()).drop("findings"),

@@ -10,22 +10,23 @@ from sheetwarden.operators.skew import across_cores
 from sheetwarden.operators.workbooks import as_cells, unreadable_files
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.files import load_file, save_file, workbook_path
-from sheetwarden.sources.sinks import append_new, read_back
+from sheetwarden.sources.sinks import append, append_new, not_yet_stored, read_back
 from sheetwarden.sources.workbooks import extract_rows
 
 
 def land_workbooks(files: DataFrame, output: str) -> DataFrame:
     """Write each kept workbook under `workbooks`, and list all files in `manifest`.
 
-    Returns the manifest, whose `path` is null for files without bytes.
+    Returns the manifest, whose `path` is null for files without bytes. A rerun skips listed files.
     """
     path = workbook_path(files.sparkSession, f"{output}/workbooks", "file_id")
     manifest = (
-        files.withColumn("path", F.when(F.col("workbook").isNotNull(), path))
+        across_cores(not_yet_stored(files, f"{output}/manifest", ["file_id"]), "file_id")
+        .withColumn("path", F.when(F.col("workbook").isNotNull(), path))
         .withColumn("landed_bytes", save_file("path", "workbook"))
         .drop("workbook")
     )
-    append_new(manifest, f"{output}/manifest", ["file_id"])
+    append(manifest, f"{output}/manifest")
     return read_back(manifest, f"{output}/manifest")
 
 
@@ -55,9 +56,14 @@ def scan_drop_folder(spark: SparkSession, path: str, options: Options = DEFAULTS
 
 
 def run_workbook_ingest(files: DataFrame, output: str) -> DataFrame:
-    """Extract all workbooks into `cells` and return that; list the unreadable in `quarantine`."""
-    cells = as_cells(extract_rows(files))
+    """Extract all workbooks into `cells` and return that; list the unreadable in `quarantine`.
+
+    A file is entered in `finished` last, and a rerun does not open the files listed there.
+    """
+    pending = not_yet_stored(files.dropna(subset="workbook"), f"{output}/finished", ["file_id"])
+    cells = as_cells(extract_rows(across_cores(pending, "file_id")))
     append_new(cells, f"{output}/cells", ["file_id", "sheet_name", "row_no", "col_no"])
     stored = read_back(cells, f"{output}/cells")
     append_new(unreadable_files(stored), f"{output}/quarantine", ["file_id"])
+    append(pending.select("file_id"), f"{output}/finished")
     return stored

@@ -1,7 +1,7 @@
 """The worker: from queue deliveries to verdicts, reports and an outbox.
 
 Work is shared wherever the result would be the same. A file is validated once per type, however
-many deliveries ask for it, and deliveries whose reports would be identical share one workbook.
+many deliveries ask for it, and identical reports are encoded once and then copied to each.
 """
 
 from __future__ import annotations
@@ -10,33 +10,34 @@ import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetwarden.operators import publishing
+from sheetwarden.operators.audit import audit_events
 from sheetwarden.operators.comments import FORM_CONTEXT, with_comment
-from sheetwarden.operators.datasets import DATASET, Datasets
+from sheetwarden.operators.datasets import DATASET
 from sheetwarden.operators.findings import tally_rules
 from sheetwarden.operators.rules import STANDARD_RULES, Rule
 from sheetwarden.operators.skew import across_cores, lookup
 from sheetwarden.operators.submissions import dead_letters, route_deliveries
 from sheetwarden.operators.triage import READY, RETRYABLE, triage
-from sheetwarden.operators.validation import validate
-from sheetwarden.operators.workbooks import as_sheet_rows
+from sheetwarden.operators.validation import Validation, validate
 from sheetwarden.options import DEFAULTS, Options
-from sheetwarden.plans.logs import write_audit
+from sheetwarden.plans.logs import ms_since, write_audit
 from sheetwarden.plans.reporting import write_report_files
+from sheetwarden.plans.validation import open_datasets
+from sheetwarden.sources.files import load_file, save_file, workbook_path
 from sheetwarden.sources.sinks import append_new, concurrently, not_yet_stored
 from sheetwarden.sources.warehouse import Warehouse
-from sheetwarden.sources.workbooks import extract_rows
-from sheetwarden.sources.workspace import materialize, scratch_scope
+from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_scope
 
 # All that a report and its comment depend on.
 _RUN_KEY = (*DATASET, "issue_key", "file_name", *FORM_CONTEXT)
 _FINDING_KEY = ("delivery_id", "bucket", "seq")
 _REPORT_COLUMNS = ("delivery_id", "issue_key", "report_name", "path", "report_bytes")
-# Up to this many file ids are handed to the scans as a filter.
-_MAX_LISTED_FILES = 256
+_UPLOAD_COLUMNS = ("delivery_id", "issue_key", "route", "desk_id", "portal_refused")
+_ROUTES = ("portal_up", "standard_up")
 
 
 @dataclass(frozen=True)
@@ -46,8 +47,15 @@ class Worker:
     * `outcomes`: what became of each delivery. Written last, so it marks a delivery as done.
     * `dead_letters`: the malformed and exhausted ones.
     * `findings` and `reports`: per validated delivery, its findings and the path of its report.
+    * `violations`: every violation of each validated file and type, whatever the report's budget.
+      A finding's are those with its `file_id`, `dataset_type`, `rule` and `sheet_name`, and with
+      its `column_name` if it has one.
     * `outbox`: comments, report uploads and failure notices to deliver.
-    * `audit` and `audit_totals`: JSON log lines.
+    * `uploads`: the route that each report takes in the end.
+    * `audit` and `audit_totals`: JSON log lines, written once all the above are.
+
+    `receipts` has at most one row per `delivery_id`, whose `portal_up` and `standard_up` tell if
+    that route accepts the report; null refuses. Without a receipt, both accept.
 
     With a `batch` number, it writes to the partition `batch=<number>` of each table.
     """
@@ -57,6 +65,7 @@ class Worker:
     options: Options = DEFAULTS
     rules: Sequence[Rule] = STANDARD_RULES
     batch: int | None = None
+    receipts: DataFrame | None = None
 
     def run(self, deliveries: DataFrame) -> DataFrame:
         """Process the deliveries that have no outcome yet, each judged alone; return `outcomes`."""
@@ -80,47 +89,71 @@ class Worker:
         with scratch_scope():
             triaged = materialize(triaged)
             ready = triaged.where(F.col("status") == READY)
-            runs = materialize(self._validate(ready))
-            # Back from one row per run to one per delivery, now with verdict, report and comment.
-            requests = ready.select("delivery_id", "project_key", *_RUN_KEY)
-            served = materialize(lookup(requests, self._report(runs), _RUN_KEY, "inner"))
+            validation = validate(open_datasets(self.warehouse, ready), self.rules)
+            runs = materialize(self._runs(validation, ready))
+            elapsed_ms = {"validate": ms_since(started)}
+
+            served = materialize(self._serve(runs, ready))
+            routed = self._route(served)
+            violations = validation.violations
             concurrently(
                 self.warehouse.spark,
-                lambda: self._add("outbox", self._outbox(triaged, served), publishing.OUTBOX_KEY),
+                lambda: self._add("outbox", self._outbox(triaged, routed), publishing.OUTBOX_KEY),
+                lambda: self._add("uploads", routed.select(*_UPLOAD_COLUMNS)),
                 lambda: self._add("findings", _findings(served, runs), _FINDING_KEY),
+                lambda: self._add("violations", violations, violations.columns),
                 lambda: self._add("reports", served.select(*_REPORT_COLUMNS)),
                 lambda: self._add("dead_letters", dead_letters(triaged, self.options)),
-                lambda: write_audit(triaged, *audit_paths, started),
             )
+            elapsed_ms["publish"] = ms_since(started)
+            write_audit(audit_events(triaged, elapsed_ms), *audit_paths, started)
             self._add("outcomes", _outcomes(triaged, served))
 
-    def _validate(self, ready: DataFrame) -> DataFrame:
+    def durations(self) -> DataFrame:
+        """From the audit trail, each validated delivery's `validation_ms` and `total_ms`."""
+        schema = "delivery_id bigint, stage string, duration_ms bigint"
+        events = self.warehouse.spark.read.json(f"{self.output}/audit", schema).dropna()
+        by_stage = events.groupBy("delivery_id").pivot("stage", ["validate", "publish"])
+        return by_stage.max("duration_ms").toDF("delivery_id", "validation_ms", "total_ms")
+
+    def _runs(self, validation: Validation, ready: DataFrame) -> DataFrame:
         """One run per distinct report, numbered by the first delivery that asks for it."""
-        datasets = _open_datasets(self.warehouse, ready.select(*DATASET).distinct())
-        by_dataset = validate(datasets, self.rules).runs(self.options)
+        by_dataset = validation.runs(self.options).drop("results", "issue_key", "file_name")
         requested = ready.groupBy(*_RUN_KEY).agg(F.min("delivery_id").alias("run_id"))
-        return lookup(requested, by_dataset.drop("results"), DATASET, "inner")
+        return lookup(requested, by_dataset, DATASET, "inner")
+
+    def _serve(self, runs: DataFrame, ready: DataFrame) -> DataFrame:
+        """Each delivery with its run's verdict and comment, and its own copy of the workbook.
 
-    def _report(self, runs: DataFrame) -> DataFrame:
-        """Write each run's workbook and add its comment, which tells of the workbook's size."""
-        folder = f"{self.output}/workbooks"
-        written = write_report_files(across_cores(runs, "run_id"), folder, self.options)
+        Only paths are joined, so the copies of one report are spread over all tasks.
+        """
+        spark = self.warehouse.spark
+        originals = scratch_folder(spark, "reports")
+        written = write_report_files(across_cores(runs, "run_id"), originals, self.options)
         commented = with_comment(tally_rules(runs).join(written, "run_id"), self.options)
         verdict = ["success", "violations", "comment_json"]
-        return commented.select(*written.columns, *_RUN_KEY, *verdict)
-
-    def _outbox(self, triaged: DataFrame, served: DataFrame) -> DataFrame:
-        # Both upload routes are offered; the sender falls back if the portal refuses a file.
-        per_delivery = served.withColumns(
-            {"run_id": F.col("delivery_id"), "portal_up": F.lit(True), "standard_up": F.lit(True)}
-        )
-        desks = self.warehouse["service_desks"]
-        routed = publishing.route_reports(per_delivery, desks, self.options)
+        reports = commented.select(*written.columns, *_RUN_KEY, *verdict)
+        requests = ready.select("delivery_id", "project_key", *_RUN_KEY)
+        own_path = workbook_path(spark, f"{self.output}/workbooks", "delivery_id")
+        copied = {"path": own_path, "report_bytes": save_file(own_path, load_file("path"))}
+        served = lookup(requests, reports, _RUN_KEY, "inner")
+        return across_cores(served, "delivery_id").withColumns(copied)
+
+    def _route(self, served: DataFrame) -> DataFrame:
+        accepts = dict.fromkeys(_ROUTES, F.lit(True))
+        if self.receipts is not None:
+            receipts = self.receipts.select("delivery_id", F.struct(*_ROUTES).alias("receipt"))
+            served = served.join(receipts, "delivery_id", "left")
+            accepts = {route: F.isnull("receipt") | F.col("receipt")[route] for route in _ROUTES}
+        per_delivery = served.withColumns({"run_id": F.col("delivery_id"), **accepts})
+        return publishing.route_reports(per_delivery, self.warehouse["service_desks"], self.options)
+
+    def _outbox(self, triaged: DataFrame, routed: DataFrame) -> DataFrame:
         notices = publishing.notices(triaged)
         if (earlier := self.read_earlier("outbox")) is not None:
             # A message can be redelivered in a later batch, and must not repeat its notice.
             notices = publishing.unsent_notices(notices, earlier)
-        return publishing.outbox_items(per_delivery, routed, notices, self.options)
+        return publishing.outbox_items(routed, routed, notices, self.options)
 
     def _add(self, table: str, rows: DataFrame, key: Sequence[str] = ("delivery_id",)) -> None:
         append_new(rows, self._path(table), key)
@@ -130,38 +163,6 @@ class Worker:
         return f"{self.output}/{table}{partition}"
 
 
-def _open_datasets(warehouse: Warehouse, wanted: DataFrame) -> Datasets:
-    """The wanted datasets, with rows from their workbook if it was kept, else from `sheet_rows`."""
-    file_ids = wanted.select("file_id").distinct()
-    in_scope = _scan_filter(file_ids)
-    landings = warehouse["dataset_files"].where(in_scope).select("file_id", "landed_at")
-    stored = warehouse["sheet_rows"].where(in_scope)
-    kept = warehouse.spread("dataset_files").where(in_scope).dropna(subset="workbook")
-    from_workbooks = as_sheet_rows(extract_rows(kept.join(file_ids, "file_id", "left_semi")))
-    # Files that have both are rare. Knowing them up front spares the rows a shuffle by file.
-    superseded = stored.select("file_id").distinct().join(kept, "file_id", "left_semi")
-    extracted, none_superseded = concurrently(
-        warehouse.spark, lambda: materialize(from_workbooks), superseded.isEmpty
-    )
-    if not none_superseded:
-        stored = lookup(stored, materialize(superseded), ["file_id"], "left_anti")
-    return Datasets.open(
-        warehouse.with_tables(
-            dataset_files=wanted.join(landings, "file_id"),
-            sheet_rows=stored.unionByName(extracted),
-            cleaning_log=warehouse["cleaning_log"].where(in_scope),
-        )
-    )
-
-
-def _scan_filter(file_ids: DataFrame) -> Column:
-    """Let scans skip other files' row groups if few are wanted. Joins pick the files regardless."""
-    listed = file_ids.take(_MAX_LISTED_FILES + 1)
-    if len(listed) > _MAX_LISTED_FILES:
-        return F.lit(True)
-    return F.col("file_id").isin([row["file_id"] for row in listed])
-
-
 def _findings(served: DataFrame, runs: DataFrame) -> DataFrame:
     findings = runs.select("run_id", *DATASET, F.inline("findings")).drop("detail_table")
     deliveries = served.select("delivery_id", "run_id")

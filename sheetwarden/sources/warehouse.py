@@ -12,20 +12,11 @@ from pyspark.sql import functions as F
 from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.schemas import TABLES
 
-# The tables whose rows hold JSON documents, which are costly to parse.
-_DOCUMENT_TABLES = (
-    "webhook_requests",
-    "queue_deliveries",
-    "issue_forms",
-    "validator_responses",
-    "service_logs",
-)
 # Joined on a handful of keys, so they are broadcast as long as they measure small.
 _SETTINGS_TABLES = ("dataset_specs", "service_desks")
 
 _FEW_FILES = 8
 _TRIVIAL_BYTES = 256 * 1024
-_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -45,8 +36,6 @@ class Warehouse:
             raise ValueError(f"no such input table: {', '.join(sorted(unknown))}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name in _DOCUMENT_TABLES:
-            return self.spread(name)
         if name in _SETTINGS_TABLES and self.stored_bytes(name) <= _TRIVIAL_BYTES:
             return F.broadcast(self.scan(name))
         return self.scan(name)
@@ -62,16 +51,6 @@ class Warehouse:
             return source
         return self.spark.read.load(source, _format_of(source), TABLES[name])
 
-    def spread(self, name: str) -> DataFrame:
-        """A table whose rows are costly to process, shared out evenly if cores would be idle.
-
-        That is so only between a trivial size and a few megabytes per core. A larger table has
-        enough splits, and is left to be reduced before it is shuffled.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        underused = _TRIVIAL_BYTES < self.stored_bytes(name) < cores * _SPLIT_BYTES
-        return self.scan(name).repartition(cores) if underused else self.scan(name)
-
     def stream(self, name: str, max_files_per_batch: int = 1000) -> DataFrame:
         """Follow a table that is a folder, anywhere under which new files keep landing."""
         source = self._source(name)

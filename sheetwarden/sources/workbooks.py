@@ -32,7 +32,6 @@ _ROW = pa.schema(
     ]
 )
 _ROWS_PER_BATCH = 5_000
-_MAX_HELD_ROWS = 200_000
 
 
 def extract_rows(files: DataFrame) -> DataFrame:
@@ -46,28 +45,24 @@ def extract_rows(files: DataFrame) -> DataFrame:
 
 
 def _extract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (
-        row
-        for batch in batches
-        for file_id, workbook in zip(batch["file_id"].to_pylist(), batch["workbook"], strict=True)
-        for row in _all_or_nothing(file_id, workbook.as_py())
-    )
-    while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_ROW)
+    for batch in batches:
+        for file_id, workbook in zip(batch["file_id"].to_pylist(), batch["workbook"], strict=True):
+            yield from _all_or_nothing(file_id, workbook.as_py())
 
 
-def _all_or_nothing(file_id: int, workbook: bytes) -> Iterable[tuple]:
-    """No row may leave until the file has proved sound. One too long to hold is read twice."""
+def _all_or_nothing(file_id: int, workbook: bytes) -> list[pa.RecordBatch]:
+    """No row may leave until the file has proved sound, so they wait in compact Arrow batches."""
     try:
-        rows = _rows_of(file_id, workbook)
-        held = list(itertools.islice(rows, _MAX_HELD_ROWS))
-        beyond = sum(1 for _ in rows)
-    except MemoryError:
-        raise
+        return list(_in_batches(_rows_of(file_id, workbook)))
     except Exception as error:
-        # Damage surfaces as any of a dozen zip, zlib, XML and lookup errors.
-        return [(file_id, 0, "", 0, [], UNREADABLE, f"{type(error).__name__}: {error}")]
-    return _rows_of(file_id, workbook) if beyond else held
+        # Damage surfaces as any of a dozen zip, zlib, XML and lookup errors, or as lack of memory.
+        refusal = (file_id, 0, "", 0, [], UNREADABLE, f"{type(error).__name__}: {error}")
+        return list(_in_batches(iter([refusal])))
+
+
+def _in_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_ROW)
 
 
 def _rows_of(file_id: int, workbook: bytes) -> Iterator[tuple]:

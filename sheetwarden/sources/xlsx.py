@@ -28,8 +28,6 @@ _RELATIONS_TYPE = "application/vnd.openxmlformats-package.relationships+xml"
 _MAX_ROWS, _MAX_COLUMNS = 2**32 - 1, 16_384
 _LETTER_VALUES = {letter: value for value, letter in enumerate(ascii_uppercase, 1)}
 
-# A part that inflates beyond this is taken for a decompression bomb.
-_MAX_PART_BYTES = 8 * 1024**3
 _CHUNK_BYTES = 32 * 1024
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
@@ -42,8 +40,6 @@ _SPELLED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[tuple[int, Cells]]]]:
     """Yield each tab's name and its `(row number, cells)`. Raises on any damage."""
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        if any(part.file_size > _MAX_PART_BYTES for part in archive.infolist()):
-            raise ValueError("a part of the workbook is implausibly large")
         book = dict(_related_parts(archive, "").values()).get("officeDocument", "xl/workbook.xml")
         parts = _related_parts(archive, book)
         table = dict(parts.values()).get("sharedStrings")
