@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame
 from sheetwarden.models.dataset_type import fit_type_detector
 from sheetwarden.models.record_correction import fit_correction_risk
 from sheetwarden.models.run_failure import fit_failure_risk
-from sheetwarden.operators.rule_packs import RULE_PACKS
+from sheetwarden.operators.rule_packs import LIMITS, extended_rules
 from sheetwarden.operators.rules import STANDARD_RULES, Rule
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.plans import intake, logs, reporting, tickets, validation, workbooks
+from sheetwarden.plans.promotion import Promotion
 from sheetwarden.plans.worker import Worker
 from sheetwarden.queries.catalog import all_queries
 from sheetwarden.session import build_session, local_session
@@ -60,9 +61,14 @@ _JOBS: dict[str, Callable[[_Call], object]] = {
     "intake": lambda c: intake.run_intake(c["webhook_requests"], c.output),
     "worker": lambda c: c.worker.run(c[_DELIVERIES]),
     "dead-letters": lambda c: intake.run_dead_lettering(c[_DELIVERIES], c.output, c.options),
+    "redrive": lambda c: intake.run_redrive(
+        _JOBS["dead-letters"](c), c.warehouse, c.output, c.options
+    ),
     "backfill": lambda c: intake.run_backfill(c[_RESPONSES], c.output),
     "merge-snapshots": lambda c: tickets.load_snapshots(c["issue_snapshots"], c.output),
     "merge-statuses": lambda c: tickets.load_responses(c[_RESPONSES], c.output),
+    "merge-transitions": lambda c: tickets.load_transitions(c[_RESPONSES], c.output),
+    "promote": lambda c: Promotion(c.warehouse, c.output, c.rules).load(c["dataset_files"]),
     "land-workbooks": lambda c: workbooks.land_workbooks(c["dataset_files"], c.output),
     "ingest-workbooks": lambda c: workbooks.run_workbook_ingest(c["dataset_files"], c.output),
     "validate-datasets": lambda c: validation.run_dataset_validation(
@@ -125,7 +131,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         fit = _MODELS[args.name](warehouse, args.output, args.cutoff)
         print(json.dumps({"model_path": fit.model_path, **fit.scores}))
     else:
-        rules = RULE_PACKS if args.rule_packs else STANDARD_RULES
+        rules = STANDARD_RULES
+        if args.limits:
+            rules = extended_rules(spark.read.csv(args.limits, LIMITS, header=True, mode="FAILFAST"))
         streaming = args.command == "stream"
         call = _Call(warehouse, args.output, args.options, rules, args.queue, streaming, args.every)
         if streaming:
@@ -159,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (run, stream):
         sub.add_argument("--options", type=_options, default=DEFAULTS, help="TOML file of options")
         sub.add_argument("--queue", help="take deliveries from this queue folder")
-        sub.add_argument("--rule-packs", action="store_true", help="validate by all rules")
+        sub.add_argument("--limits", help="add the extended rules, with this CSV file of limits")
     stream.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
     fit.add_argument("--cutoff", type=_instant, required=True, help="learn from data before this")
     return parser

@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from sheetwarden.operators import submissions
 from sheetwarden.operators.responses import read_runs
+from sheetwarden.operators.skew import newest
 from sheetwarden.operators.status import RUN_ORDER, outdated_tickets
+from sheetwarden.operators.triage import READY, triage
 from sheetwarden.options import DEFAULTS, Options
+from sheetwarden.sources.load_table import LoadTable, next_load
 from sheetwarden.sources.queue import enqueue, read_queue
 from sheetwarden.sources.sinks import append_new, read_back
+from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize
 
 
@@ -45,6 +49,46 @@ def run_dead_lettering(
     return read_back(letters, f"{output}/dead_letters")
 
 
+def run_redrive(
+    letters: DataFrame, warehouse: Warehouse, output: str, options: Options = DEFAULTS
+) -> DataFrame:
+    """Judge each message's latest dead letter afresh, and put it in `queue` if it can now be served.
+
+    Returns `redrive_decisions`: per message `requeued`, with its `queued_id`, or why it stays.
+    A message is queued once, however often this runs, and no dead letter is removed.
+    """
+    latest = newest(letters, ["original_message_id"], ["failed_at", "delivery_id"]).select(
+        "delivery_id",
+        F.col("original_message_id").alias("message_id"),
+        F.lit(None).cast("bigint").alias("dequeue_count"),
+        F.col("raw_body").alias("body"),
+    )
+    ledger = submissions.attempt_totals(warehouse["queue_deliveries"], options)
+    status, requeued = F.col("status"), F.col("decision") == "requeued"
+    decision = (
+        F.when((status != "malformed") & (F.col("successes") > 0), "done")
+        .when(status == READY, "requeued")
+        .otherwise(status)
+    )
+    body = submissions.submission_body(**{name: F.col(name) for name in submissions.PAYLOAD_FIELDS})
+    # Triage replaces the requested type by the resolved one, so the body is put together first.
+    routed = submissions.route_deliveries(latest, options).withColumn("body", body)
+    decided = materialize(
+        triage(routed, warehouse, options)
+        .join(ledger.select("message_id", "successes"), "message_id", "left")
+        .select("message_id", "delivery_id", "issue_key", decision.alias("decision"), "file_id", "body")
+        .withColumn("file_id", F.when(requeued, F.col("file_id")))
+        .withColumn("queued_id", F.when(requeued, F.concat(F.lit("redrive-"), "message_id")))
+    )
+    messages = decided.where(requeued).select(
+        F.col("queued_id").alias("message_id"), F.current_timestamp().alias("enqueued_at"), "body"
+    )
+    enqueue(messages, f"{output}/queue")
+    decisions = LoadTable(warehouse.spark, f"{output}/redrive_decisions", ["message_id"])
+    decisions.upsert(decided.drop("body"), next_load(decisions))
+    return decisions.current()
+
+
 def run_backfill(responses: DataFrame, output: str) -> DataFrame:
     """Put a forced submission in `queue` for each ticket last checked against an older spec.
 

@@ -1,4 +1,4 @@
-"""Jobs that keep one row per ticket up to date, load by load.
+"""Jobs that keep tables about tickets up to date, load by load.
 
 Give each load a number above the previous one. Repeating a number with the same input completes
 an interrupted load and otherwise changes nothing.
@@ -11,10 +11,11 @@ import itertools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheetwarden.operators.responses import read_runs
-from sheetwarden.operators.status import merge_statuses
+from sheetwarden.operators.responses import has_passed, read_runs
+from sheetwarden.operators.skew import lookup
+from sheetwarden.operators.status import RUN_ORDER, merge_statuses, status_history
 from sheetwarden.operators.tickets import merge_snapshots
-from sheetwarden.sources.load_table import LoadTable, next_load
+from sheetwarden.sources.load_table import LoadTable, TableFamily, next_load
 
 
 def ticket_table(spark: SparkSession, output: str) -> LoadTable:
@@ -58,6 +59,26 @@ def load_responses(responses: DataFrame, output: str, load: int | None = None) -
     return statuses
 
 
+def transition_tables(spark: SparkSession, output: str) -> TableFamily:
+    """The known `tickets`, and the `history` of their moves between Approved and Needs Revision."""
+    return TableFamily(spark, f"{output}/transitions", head="tickets", key=["issue_key"])
+
+
+def load_transitions(responses: DataFrame, output: str, load: int | None = None) -> TableFamily:
+    """Record new runs in `ticket_runs`, and revise the whole history of the tickets they touch."""
+    tables = transition_tables(responses.sparkSession, output)
+    recorded = LoadTable(responses.sparkSession, f"{output}/ticket_runs")
+    load = next_load(recorded) if load is None else load
+    runs = read_runs(responses).select("issue_key", *RUN_ORDER, has_passed().alias("passed"))
+    if recorded.has_loads(before=load):
+        runs = runs.join(recorded.history(before=load), "run_id", "left_anti")
+    recorded.append(runs, load)
+    touched = responses.select("issue_key").distinct()
+    their_runs = lookup(recorded.history(), touched, ["issue_key"], "left_semi")
+    tables.replace(tickets=touched, history=status_history(their_runs))
+    return tables
+
+
 def cut_into_loads(table: DataFrame, id_column: str, count: int) -> list[DataFrame]:
     """Cut a table into `count` consecutive id ranges of similar size, to backfill it in steps."""
     shares = [step / count for step in range(1, count)]

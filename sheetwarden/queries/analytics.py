@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwarden.analytics import lineage, profiling, runs, service
+from sheetwarden.analytics.spec_grouping import assign_sheets
 from sheetwarden.analytics.spec_proposals import propose_columns
 from sheetwarden.models.dataset_type import fit_type_detector
 from sheetwarden.models.record_correction import fit_correction_risk
@@ -16,6 +17,7 @@ from sheetwarden.operators.datasets import Datasets
 from sheetwarden.operators.publishing import route_reports
 from sheetwarden.operators.responses import read_runs
 from sheetwarden.operators.submissions import accepted_only, admit_requests
+from sheetwarden.plans.validation import open_datasets
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import scratch_folder
 
@@ -99,10 +101,21 @@ def frequent_bad_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.common_bad_values(_datasets(spark, data_dir))
 
 
+def _unspecified(spark: SparkSession, data_dir: str) -> Datasets:
+    warehouse = Warehouse(spark, data_dir)
+    files = warehouse["dataset_files"].join(warehouse["dataset_specs"], "dataset_type", "left_anti")
+    return open_datasets(warehouse, files)
+
+
+def spec_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proposed type and sheet of every sheet in the datasets that have no spec."""
+    return assign_sheets(_unspecified(spark, data_dir)).drop("alias")
+
+
 def spec_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Proposed specs for the types that have none, one row per column; lists are JSON text."""
-    proposed = propose_columns(_datasets(spark, data_dir))
-    return proposed.withColumns({name: F.to_json(name) for name in ("aliases", "allowed")})
+    """Specs proposed for the datasets that have none: every column seen, with its support."""
+    datasets = _unspecified(spark, data_dir)
+    return propose_columns(datasets, assign_sheets(datasets))
 
 
 def dataset_type_detect(

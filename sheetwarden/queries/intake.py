@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sheetwarden.operators import submissions
 from sheetwarden.operators.submissions import PAYLOAD_FIELDS
-from sheetwarden.plans.intake import run_backfill, run_dead_lettering, run_intake
+from sheetwarden.plans.intake import run_backfill, run_dead_lettering, run_intake, run_redrive
 from sheetwarden.sources.queue import enqueue, read_queue
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import scratch_folder
@@ -72,3 +72,13 @@ def revalidation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue a forced submission for each ticket last checked against an older spec; list them."""
     responses = Warehouse(spark, data_dir)["validator_responses"]
     return run_backfill(responses, scratch_folder(spark, "backfill")).drop("message_id")
+
+
+def dead_letter_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the dead letters again that could now be validated, and say why the others stay."""
+    warehouse, output = Warehouse(spark, data_dir), scratch_folder(spark, "redrive")
+    letters = run_dead_lettering(warehouse["queue_deliveries"], output)
+    decisions = run_redrive(letters, warehouse, output)
+    queue = read_queue(spark, f"{output}/queue").select("message_id", "body")
+    queued = decisions.join(queue.toDF("queued_id", "queued_body"), "queued_id", "left")
+    return queued.drop("queued_id")

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from sheetwarden.operators import freshness, tickets
 from sheetwarden.operators.skew import lookup
 from sheetwarden.operators.submissions import processable, route_deliveries
-from sheetwarden.plans.tickets import cut_into_loads, load_responses, load_snapshots
+from sheetwarden.plans.promotion import Promotion
+from sheetwarden.plans.tickets import (
+    cut_into_loads,
+    load_responses,
+    load_snapshots,
+    load_transitions,
+)
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import scratch_folder
 
@@ -101,3 +107,22 @@ def recent_issues(
 ) -> DataFrame:
     """The ten most recently updated tickets of the last 30 days, and if they have a spreadsheet."""
     return tickets.recent_tickets(Warehouse(spark, data_dir)["issue_snapshots"], as_of)
+
+
+def ticket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ticket's stretches as Approved or Needs Revision, built up in successive loads."""
+    loads = cut_into_loads(Warehouse(spark, data_dir)["validator_responses"], "run_id", 3)
+    output = scratch_folder(spark, "transitions")
+    for load in _LOAD_SEQUENCE:
+        tables = load_transitions(loads[load], output, load)
+    return tables["history"]
+
+
+def dataset_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the typed tables hold of each ticket's newest passing dataset, column by column."""
+    warehouse = Warehouse(spark, data_dir)
+    loads = cut_into_loads(warehouse["dataset_files"], "file_id", 3)
+    promotion = Promotion(warehouse, scratch_folder(spark, "promoted"))
+    for load in _LOAD_SEQUENCE:
+        promotion.load(loads[load])
+    return promotion.profile()

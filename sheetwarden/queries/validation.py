@@ -2,19 +2,41 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwarden.functions.text import or_text
 from sheetwarden.operators import checks, cleaning
 from sheetwarden.operators.datasets import Datasets
-from sheetwarden.operators.rule_packs import RULE_PACKS
+from sheetwarden.operators.publishing import receipts_as_of
+from sheetwarden.operators.rule_packs import LIMITS, extended_rules, plausibility_rule
 from sheetwarden.operators.rules import ROSTER_SIZE
 from sheetwarden.operators.validation import failed_rule_names, rule_results
 from sheetwarden.plans import validation, workbooks
+from sheetwarden.plans.outside_validation import enough_rows, run_outside_validation
 from sheetwarden.plans.worker import Worker
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import scratch_folder
 
+# The least and greatest believable values: minutes of an interview, household members, ages.
+_USUAL_LIMITS = {
+    "duration_min": (10, 240),
+    "hh_size": (1, 30),
+    "head_age": (15, 110),
+    "age": (0, 110),
+}
+
+
+def _usual_limits(spark: SparkSession) -> DataFrame:
+    rows = [
+        {"column_name": name, "low": Decimal(low), "high": Decimal(high)}
+        for name, (low, high) in _USUAL_LIMITS.items()
+    ]
+    return F.broadcast(spark.createDataFrame(pa.Table.from_pylist(rows), LIMITS))
+
 
 def _datasets(spark: SparkSession, data_dir: str) -> Datasets:
     return Datasets.open(Warehouse(spark, data_dir)).materialized()
@@ -22,7 +44,7 @@ def _datasets(spark: SparkSession, data_dir: str) -> Datasets:
 
 def dataset_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the kept workbooks as files, then load and fingerprint those within the size cap."""
-    files = Warehouse(spark, data_dir).spread("dataset_files")
+    files = Warehouse(spark, data_dir)["dataset_files"]
     manifest = workbooks.land_workbooks(files, scratch_folder(spark, "landing"))
     return workbooks.load_landed(manifest).select(
         "file_id",
@@ -35,7 +57,7 @@ def dataset_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every kept workbook, and one row for each that cannot be read."""
-    files = Warehouse(spark, data_dir).spread("dataset_files")
+    files = Warehouse(spark, data_dir)["dataset_files"]
     return workbooks.run_workbook_ingest(files, scratch_folder(spark, "cells")).drop("reason")
 
 
@@ -92,6 +114,19 @@ def check_sheet_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.orphan_rows(_datasets(spark, data_dir)).drop("dataset_type")
 
 
+def check_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers outside the usual limits, and dates later than their file, kept workbooks included."""
+    warehouse = Warehouse(spark, data_dir)
+    tables = validation.run_dataset_validation(
+        warehouse,
+        scratch_folder(spark, "validation"),
+        rules=[plausibility_rule(_usual_limits(spark))],
+        files=warehouse["dataset_files"],
+    )
+    place = ("file_id", "sheet_name", "row_no", "column_name")
+    return tables["violations"].select(*place, "problem", F.col("value").alias("cell_text"))
+
+
 def cleaning_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean data rebuilt, cell by cell, from each raw sheet and its cleaning log."""
     return validation.run_log_replay(Warehouse(spark, data_dir), scratch_folder(spark, "rebuilt"))
@@ -104,10 +139,15 @@ def validate_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return rule_results(tables["verdicts"]).drop("dataset_type")
 
 
-def validate_rule_packs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every extracted dataset by all rules for its type: the findings with severities."""
-    output = scratch_folder(spark, "validation")
-    tables = validation.run_dataset_validation(Warehouse(spark, data_dir), output, rules=RULE_PACKS)
+def validate_extended_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every file by the standard, cross-sheet and plausibility rules: the findings."""
+    warehouse = Warehouse(spark, data_dir)
+    tables = validation.run_dataset_validation(
+        warehouse,
+        scratch_folder(spark, "validation"),
+        rules=extended_rules(_usual_limits(spark)),
+        files=warehouse["dataset_files"],
+    )
     violations = F.coalesce("detail_rows", F.lit(0))
     return tables["findings"].withColumn("violations", violations).drop("detail_rows")
 
@@ -120,6 +160,7 @@ def validate_custom_rule(spark: SparkSession, data_dir: str) -> DataFrame:
         scratch_folder(spark, "validation"),
         rules=[ROSTER_SIZE],
         files=warehouse["dataset_files"].where(ROSTER_SIZE.applies()),
+        open_workbooks=False,
     )
     return tables["violations"].select(
         "file_id",
@@ -146,3 +187,42 @@ def submission_worker(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     worker = Worker(warehouse, scratch_folder(spark, "worker"))
     return worker.run(warehouse["queue_deliveries"]).drop("force_revalidation")
+
+
+def worker_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every violation that the worker stores, with its rule and place, beyond any report's budget."""
+    warehouse = Warehouse(spark, data_dir)
+    worker = Worker(warehouse, scratch_folder(spark, "worker"))
+    worker.run(warehouse["queue_deliveries"])
+    rule = F.col("rule")
+    return worker.read("violations").select(
+        "file_id",
+        "dataset_type",
+        "rule",
+        or_text("sheet_name").alias("sheet_name"),
+        F.coalesce("row_no", F.lit(0)).alias("row_no"),
+        or_text(F.when(rule == "CleaningLog", F.col("record_id"))).alias("record_id"),
+        or_text("column_name").alias("column_name"),
+        F.when(rule.isin("Mandatory", "Schema", "CleaningLog"), F.col("problem")).alias("problem"),
+        F.coalesce(F.when(rule == "UniqueColumn", F.col("record_id")), "value").alias("found_value"),
+        "raw_value",
+        F.when(rule == "CleaningLog", F.col("expected")).alias("logged_value"),
+    )
+
+
+def worker_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The route of each report, given what was last known of the routes, and the time it took."""
+    warehouse = Warehouse(spark, data_dir)
+    deliveries = warehouse["queue_deliveries"]
+    receipts = receipts_as_of(deliveries, warehouse["validator_responses"])
+    worker = Worker(warehouse, scratch_folder(spark, "worker"), receipts=receipts)
+    worker.run(deliveries)
+    uploads = worker.read("uploads").join(receipts, "delivery_id", "left")
+    shown = ("delivery_id", "issue_key", "receipt_run_id", "route", "desk_id", "portal_refused")
+    return uploads.select(*shown).join(worker.durations(), "delivery_id")
+
+
+def validate_external(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run an outside validator over every submitted workbook: each delivery's outcome and time."""
+    output = scratch_folder(spark, "outside")
+    return run_outside_validation(Warehouse(spark, data_dir), enough_rows, output)

@@ -8,6 +8,7 @@ import re
 import zipfile
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
@@ -283,6 +284,94 @@ def submission_worker(t):
             yield *origin, "failed" if found else "passed", file_id, dataset_type, found, False
 
 
+def worker_violations(t):
+    files = {file.file_id: file for file in t.dataset_files}
+    for key in {row[4:6] for row in submission_worker(t) if row[3] == "failed"}:
+        d = open_file(t, files[key[0]], key[1])
+
+        def found(rule, sheet="", row_no=0, record="", column="", problem=None, *values):
+            return *key, rule, sheet, row_no, record, column, problem, *[*values, *[None] * 3][:3]
+
+        if not d.sheets or not d.specs:
+            yield found(*violation_counts(d))
+            continue
+        for sheet, _ in missing_sheets(d):
+            yield found("MissingSheet", sheet)
+        for sheet, _, names in duplicate_sheets(d):
+            yield found("DuplicateSheetMatches", sheet, 0, "", "", None, names)
+        for sheet, column, row_no, problem in mandatory_gaps(d):
+            yield found("Mandatory", sheet, row_no, "", column, problem)
+        for sheet, row_no, value, *_ in repeated_keys(d):
+            yield found("UniqueColumn", sheet, row_no, "", "", None, value)
+        for sheet, row_no, *cell in schema_violations(d):
+            yield found("Schema", sheet, row_no, "", *cell)
+        for record, column, problem, raw, clean, logged in log_discrepancies(d):
+            yield found("CleaningLog", "", 0, record, column, problem, clean, raw, logged)
+
+
+def worker_publish(t):
+    desks = {desk.project_key: desk.desk_id for desk in t.service_desks if desk.project_key}
+    runs = sorted(t.validator_responses, key=lambda run: (run.finished_at, run.run_id))
+    for d, stop, _ in intake.triaged(t):
+        if not stop:
+            run = next((run for run in runs[::-1] if run.finished_at <= d.delivered_at), None)
+            origin = d.delivery_id, d.issue_key, run and run.run_id
+            if d.project_key in desks and (not run or run.portal_up):
+                yield *origin, "portal", desks[d.project_key], False
+            else:
+                route = "standard" if not run or run.standard_up else "failed"
+                yield *origin, route, None, d.project_key in desks
+
+
+@functools.cache
+def all_files(t):
+    return [open_file(t, file, file.dataset_type) for file in t.dataset_files]
+
+
+def check_plausibility(t):
+    limits = {"duration_min": (10, 240), "hh_size": (1, 30), "head_age": (15, 110), "age": (0, 110)}
+    for d, sheet in ((d, sheet) for d in all_files(t) for sheet in d.matched):
+        for column in sheet.spec.column_specs:
+            name, kind = column["column_name"], column["data_type"]
+            low, high = limits.get(name, (0, float("inf")))
+            for row_no, value in sheet.values(name).items():
+                if kind == "text" or not fits(value, kind):
+                    continue
+                if kind == "date":
+                    problems = {"future_date": value > d.file.landed_at.date().isoformat()}
+                else:
+                    problems = {"too_low": Decimal(value) < low, "too_high": Decimal(value) > high}
+                for problem in filter(problems.get, problems):
+                    yield d.id, sheet.name, row_no, name, problem, sheet.rows[row_no][name]
+
+
+def spec_assignment(t):
+    def alike(one, other):
+        return one and 10 * len(one & other) >= 6 * len(one | other)
+
+    unspecified = [d for d in all_files(t) if not d.specs]
+    columns = {d.id: {name for sheet in d.sheets for name in sheet.columns} for d in unspecified}
+    types = {file_id: file_id for file_id in columns}
+    for one, other in itertools.combinations(columns, 2):
+        if types[one] != types[other] and alike(columns[one], columns[other]):
+            joined = types[one], types[other]
+            types = {it: min(joined) if root in joined else root for it, root in types.items()}
+
+    for root, members in group(unspecified, lambda d: types[d.id]).items():
+        sheets = [(d.id, sheet) for d in members for sheet in d.sheets]
+        named = group(sheets, lambda it: fold(it[1].name) or "")
+        files = {name: {file_id for file_id, _ in found} for name, found in named.items()}
+        usual, pools = {}, {}
+        for name in sorted(named, key=lambda name: (-len(files[name]), name)):
+            held = Counter(column for _, sheet in named[name] for column in sheet.columns)
+            usual[name] = {column for column in held if 2 * held[column] >= len(named[name])}
+            met = {it: len(pools[it] & files[name]) for it in pools if alike(usual[it], usual[name])}
+            pool = min(met, key=met.get, default=name)
+            pool = pool if 2 * met.get(pool, 0) < len(files[name]) else name
+            pools[pool] = pools.get(pool, set()) | files[name]
+            yield from ((it, sheet.name, f"proposed_{root}", pool) for it, sheet in named[name])
+
+
 def submission_worker_stream(t):
     for key, found in group(intake.triaged(t), lambda it: it[0].issue_key).items():
         dead = sum(stop in ("malformed", "exhausted") for _, stop, _ in found)
@@ -435,3 +524,36 @@ def dataset_type_detect(t):
 def record_correction_risk(d):
     if d.sole("raw_data") and not landed_early(d):
         yield from ((key, key in d.corrected) for key in d.ids("raw_data"))
+
+
+def validate_external(t):
+    files = {file.file_id: file for file in t.dataset_files}
+    for d, stop, file_id in intake.triaged(t):
+        if stop or files[file_id].workbook is None:
+            continue
+        origin = d.delivery_id, d.issue_key, file_id, intake.resolved_type(t, d)[0]
+        if workbook_cells(files[file_id].workbook) is None:
+            yield *origin, "crashed", None, None, True
+        else:
+            enough = Counter(len(it.rows) >= 5 for it in open_file(t, files[file_id], "").sheets)
+            outcome = "failed" if enough[False] else "passed"
+            yield *origin, outcome, enough[False], enough[True], False
+
+
+def dataset_promote(t):
+    kinds = {"integer": int, "decimal": float, "date": date.fromisoformat, "text": str}
+    bounds = {"integer": 2**63, "decimal": float("inf")}
+    in_order = sorted(all_files(t), key=lambda d: (d.file.landed_at, d.id))
+    standing = {d.file.issue_key: d for d in in_order if not any(violation_counts(d).values())}
+    for key, d in standing.items():
+        for sheet in d.matched:
+            handed_over = sheet.spec.sheet == "clean_data" or sheet.spec.parent_column
+            for column in sheet.spec.column_specs if handed_over and sheet.rows else []:
+                name, kind = column["column_name"], column["data_type"]
+                values = [kinds[kind](value) for value in sheet.values(name).values()]
+                values = [it for it in values if kind not in bounds or abs(it) < bounds[kind]]
+                numbers = [float(it) for it in values if kind in bounds] or [None]
+                last = max(values, default=None) if kind == "date" else None
+                counts = len(sheet.rows), len(values), len(set(values))
+                origin = key, sheet.spec.sheet, name, d.id, d.type
+                yield *origin, *counts, min(numbers), max(numbers), last

@@ -427,3 +427,19 @@ def run_audit(t):
                 yield d.delivery_id, number, stage, d.issue_key, level, error
                 break
             yield d.delivery_id, number, stage, d.issue_key, "INFO", None
+
+
+def dead_letter_redrive(t):
+    dead = sorted(routed(t), key=lambda d: (d.delivered_at, d.delivery_id))
+    latest = {d.message_id: d for d in dead if d.route != "process"}
+    done = {message_id for message_id, *_, status, _ in attempt_ledger(t) if status == "done"}
+    afresh = type(t)(t.folder)
+    afresh.queue_deliveries = [
+        SimpleNamespace(**vars(d) | {"dequeue_count": 1}) for d in latest.values()
+    ]
+    for d in afresh.queue_deliveries:
+        del d.route
+    for d, stop, file_id in triaged(afresh):
+        stop = "done" if stop != "malformed" and d.message_id in done else stop
+        decided = (stop, None, None) if stop else ("requeued", file_id, payload(d.body))
+        yield d.message_id, d.delivery_id, d.issue_key, *decided

@@ -474,3 +474,17 @@ def run_failure_risk(t):
         for number, run in enumerate(found, 1):
             if run.finished_at.date() >= date(2026, 5, 15):
                 yield run.run_id, key, number, not run.success
+
+
+def ticket_transitions(t):
+    for key, found in by_ticket(t).items():
+        stretches = []
+        for run in sorted(found, key=lambda run: (run.finished_at, run.run_id)):
+            status = "Approved" if run.success else "Needs Revision"
+            previous = stretches[-1][2] if stretches else None
+            if status != previous:
+                if stretches:
+                    stretches[-1][5] = run.finished_at
+                stretches.append([key, run.run_id, status, previous, run.finished_at, None, 0])
+            stretches[-1][6] += 1
+        yield from map(tuple, stretches)

@@ -14,6 +14,8 @@ QUERIES = all_queries()
 FREE_COLUMNS = {
     "submission_normalize": ["reject_reason"],
     "submission_worker_stream": ["reports"],
+    "worker_publish": ["validation_ms", "total_ms"],
+    "validate_external": ["error_type", "duration_ms"],
     "workbook_export": ["size_bytes"],
     "comment_document": ["comment_json"],
     "publish_outbox": ["body"],

@@ -34,10 +34,11 @@ def spark():
 
 @pytest.fixture(scope="session")
 def folders(spark, tmp_path_factory):
-    """The input folders by name: the hand-made edge cases and realistic tables in two sizes."""
+    """The input folders by name: hand-made edge cases, and realistic tables, clean and dirty."""
     return {
         "odd": odd_tables.write_all(tmp_path_factory.mktemp("odd")),
         "sample": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"),
+        "dirty": os.path.join(os.environ["TEST_DATA_DIR"], "odd"),
         "large": os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"),
     }
 

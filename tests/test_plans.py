@@ -3,20 +3,22 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sheetwarden import Warehouse
+from sheetwarden.operators import responses
 from sheetwarden.operators.datasets import Datasets
-from sheetwarden.operators.rule_packs import RULE_PACKS
+from sheetwarden.operators.rule_packs import LIMITS, extended_rules
 from sheetwarden.operators.validation import all_violations
 from tests.comparing import QUERIES
 
 
 @pytest.fixture
-def plan_of(cluster_like, odd):
+def plan_of(cluster_like, folders):
     cluster_like.conf.set("spark.sql.maxMetadataStringLength", "2000")
 
     def plan(query):
-        frame = QUERIES[query](cluster_like, odd.root)
+        frame = QUERIES[query](cluster_like, folders["large"])
         return frame._jdf.queryExecution().executedPlan().toString()
 
     return plan
@@ -32,7 +34,8 @@ def plan_of(cluster_like, odd):
         ("latest_dataset", 1),
         ("rule_counts", 1),
         ("detail_budget", 1),
-        ("detail_union", 1),
+        # One to drop copies ahead of the Python pass, and one for the budget after it.
+        ("detail_union", 2),
         ("finding_summary", 1),
     ],
 )
@@ -69,7 +72,17 @@ def test_scans_leave_out_bulky_columns(plan_of, query, unread):
 
 def test_all_rules_share_one_scan_and_shuffle_of_the_rows(cluster_like, odd):
     datasets = Datasets.open(Warehouse(cluster_like, odd.root)).materialized()
-    violations = all_violations(datasets, RULE_PACKS)
+    violations = all_violations(datasets, extended_rules(cluster_like.createDataFrame([], LIMITS)))
     violations.collect()
     final_plan = violations._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     assert len(re.findall(r"FileScan .*cells#", final_plan)) == 1
+
+
+def test_copies_and_responses_without_details_stay_out_of_python(spark, monkeypatch):
+    seen, render = spark.sparkContext.accumulator(0), responses._VERBATIM["detail_table"]
+    counted = F.udf(lambda text: seen.add(int(text is not None)) or text)
+    monkeypatch.setitem(responses._VERBATIM, "probe", lambda text: render(counted(text)))
+    detailed = '{"errors": [{"rule": "R", "details": {"row": [1]}}]}'
+    rows = [(1, detailed, "")] * 3 + [(2, '{"errors": [{"rule": "R"}]}', ""), (3, "{", "")]
+    table = spark.createDataFrame(rows, "run_id bigint, response string, dataset_type string")
+    assert len(responses.read_runs(table, ["probe"]).collect()) == 3 and seen.value == 1

@@ -1,16 +1,20 @@
 """Every query against its plain Python version."""
 
+import os
+
 import pytest
 
 from tests.comparing import QUERIES, assert_same_rows, brute_force_of, expected_rows, fixed_rows
 
 # These two have tests of their own, in `test_validation.py` and `test_spec_proposals.py`.
-WITHOUT_FIXED_RESULT = {"validate_rule_packs", "spec_inference"}
+WITHOUT_FIXED_RESULT = {"validate_extended_rules", "spec_inference"}
 
 
 @pytest.mark.parametrize("query", [name for name in QUERIES if name not in WITHOUT_FIXED_RESULT])
-@pytest.mark.parametrize("folder", ["odd", "sample"])
+@pytest.mark.parametrize("folder", ["odd", "sample", "dirty"])
 def test_query_matches_brute_force(result_of, folders, query, folder):
+    if not os.path.isdir(folders[folder]) and folder == "dirty":
+        pytest.skip("the sample tables come without a dirty copy")
     expected = expected_rows(query, folders[folder])
     assert expected, "the input does not exercise this query"
     assert_same_rows(fixed_rows(query, result_of(query, folder)), expected)

@@ -1,18 +1,25 @@
 """The validation jobs' tables, responses, custom rules and rule packs."""
 
 import json
+from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from sheetwarden import Options
+from sheetwarden import Options, Warehouse
+from sheetwarden.functions.cells import as_comparable
 from sheetwarden.operators.datasets import Datasets
-from sheetwarden.operators.details import budget_details
 from sheetwarden.operators.responses import read_runs
-from sheetwarden.operators.rule_packs import dates_after_landing, implausible_values
+from sheetwarden.operators.rule_packs import LIMITS, implausible_cells
 from sheetwarden.operators.rules import ROSTER_SIZE, STANDARD_RULES, Rule
 from sheetwarden.operators.validation import validate
-from sheetwarden.plans.validation import run_dataset_validation, run_workbook_validation
+from sheetwarden.plans.outside_validation import enough_rows, run_outside_validation
+from sheetwarden.plans.validation import (
+    open_datasets,
+    run_dataset_validation,
+    run_workbook_validation,
+)
 from tests import odd_tables
 from tests.brute_force.common import group
 from tests.comparing import assert_same_rows, expected_rows, rows_of
@@ -51,7 +58,7 @@ def test_custom_rules_are_reported_like_built_in_ones(odd, output):
         assert sorted(finding["seq"] for finding in found) == list(range(len(found)))
 
 
-def test_workbook_responses_are_strict_and_keep_true_counts_when_cut(odd, output):
+def test_workbook_responses_are_strict_and_lead_to_every_violation(odd, output):
     options = Options(max_detail_rows=4)
     tables = run_workbook_validation(odd, output, options)
     responses = tables["responses"].select(
@@ -61,10 +68,12 @@ def test_workbook_responses_are_strict_and_keep_true_counts_when_cut(odd, output
     verdicts = [(it[0], "strict", it[-1]) for it in expected_rows("validate_workbooks", odd.root)]
     assert_same_rows(rows_of(runs.select("run_id", "parse_tier", "success")), verdicts)
 
-    budget = budget_details(runs.where("run_id = 20"), options).collect()
-    assert sum(row["detail_rows"] for row in budget) == 5 and budget[0]["run_truncated"]
-    counted = tables["findings"].where("file_id = 20").agg(F.sum("detail_rows")).first()[0]
-    assert counted == tables["violations"].where("file_id = 20").count() > 5
+    violations = [row.asDict() for row in tables["violations"].where("file_id = 20").collect()]
+    errors = json.loads(responses.where("run_id = 20").first()["response"])["errors"]
+    for details in (finding["details"] for finding in errors):
+        found = [row for row in violations if details["violations_key"].items() <= row.items()]
+        assert details["violations"] == len(found) and len(details) == 2
+    assert sum(finding["details"]["violations"] for finding in errors) == len(violations) > 5
     damaged = json.loads(responses.where("run_id = 22").first()["response"])
     assert [finding["rule"] for finding in damaged["admin_errors"]] == ["Unreadable"]
 
@@ -80,20 +89,39 @@ def test_unusable_rule_sets_are_refused(odd, rules):
 def test_plausibility_rules(odd, table):
     rows = [
         ["uuid", "hh_size", "day"],
-        ["a", "1", "2026-05-04"],
-        ["b", " 40", "2026-05-05"],
+        ["a", "1", "2026-05-03"],
+        ["b", " +040", "2026-05-04"],
         ["c", "40.5", "2027-02-30"],
         ["d", "-1", "2027"],
         ["e", "1e9", None],
+        ["f", "9" * 60, None],
     ]
     sheets = odd_tables.sheet_rows({1: {"cleaned": rows}, 6: {"clean_data": rows}})
     datasets = Datasets.open(odd.with_tables(sheet_rows=table("sheet_rows", sheets)))
-    outside = implausible_values(datasets, {"msna": {"hh_size": (1, 40)}, "kii": {"cost": (0, 1)}})
-    assert_same_rows(rows_of(outside.select("file_id", "value")), [(1, "40.5"), (1, "-1")])
-    assert rows_of(dates_after_landing(datasets).select("file_id", "value")) == [(1, "2026-05-05")]
+    limits = odd.spark.createDataFrame([("hh_size", Decimal(1), Decimal(40))], LIMITS)
+    found = implausible_cells(datasets, limits).where("file_id = 1").select("problem", "cell_text")
+    expected = [("future_date", "2026-05-04"), ("too_low", "-1"), ("too_high", "9" * 60)]
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_numbers_of_any_length_compare_by_value(spark):
+    zeros = "0" * 50
+    texts = [f"240.{zeros}1", f"240.{zeros}", f"239.{'9' * 50}", f"{zeros}240", f"-1{zeros}"]
+    number = as_comparable(F.col("value"))
+    signs = spark.createDataFrame(texts, "string").select(number > 240, number < 240)
+    assert rows_of(signs) == [(Decimal(text) > 240, Decimal(text) < 240) for text in texts]
+
+
+def test_nothing_of_other_files_is_opened_however_many_are_wanted(spark, folders):
+    warehouse = Warehouse(spark, folders["large"])
+    wanted = warehouse["dataset_files"].where("file_id % 13 = 0")
+    datasets = open_datasets(warehouse, wanted)
+    assert datasets.files.count() == wanted.count() > 300
+    for table in (datasets.rows, datasets.cleaning_log):
+        assert rows_of(table.select(F.col("file_id") % 13).distinct()) == [(0,)]
 
 
-@pytest.mark.parametrize(("query", "folder"), [("validate_rule_packs", "sample")])
+@pytest.mark.parametrize(("query", "folder"), [("validate_extended_rules", "sample")])
 def test_rule_packs_extend_the_standard_rules(result_of, folders, query, folder):
     findings = result_of(query, folder).to_pylist()
     by_rule = group(findings, lambda finding: (finding["file_id"], finding["rule"]))
@@ -106,9 +134,29 @@ def test_rule_packs_extend_the_standard_rules(result_of, folders, query, folder)
         "SheetLinks": "check_sheet_links",
         "RosterSize": "validate_custom_rule",
     }
+    kept = {row[0] for row in expected_rows("validate_workbooks", folders[folder])}
+    assert kept <= {file_id for file_id, _ in totals}
     for rule, check in extra_rules.items():
         expected = group(expected_rows(check, folders[folder]), lambda row: row[0])
         found = {file_id: n for (file_id, name), n in totals.items() if name == rule and n}
+        found = {file_id: n for file_id, n in found.items() if file_id not in kept}
         assert found == {file_id: len(rows) for file_id, rows in expected.items()}
-    severities = {it["severity"] for it in findings if it["rule"] == "PlausibleRange"}
+    implausible = Counter(row[0] for row in expected_rows("check_plausibility", folders[folder]))
+    assert implausible == {it: n for (it, rule), n in totals.items() if rule == "Plausibility" and n}
+    severities = {it["severity"] for it in findings if it["rule"] == "Plausibility"}
     assert severities == {"WARNING", "PASSED"}
+
+
+def test_an_outside_validator_is_asked_again_only_where_it_crashed(odd, output):
+    def out_of_memory(workbook, dataset_type):
+        raise MemoryError("made-up crash")
+
+    def outcomes(validator):
+        result = run_outside_validation(odd, validator, output)
+        return {row["delivery_id"]: row["error_type"] or row["outcome"] for row in result.collect()}
+
+    assert set(outcomes(out_of_memory).values()) == {"MemoryError"}
+    answered = {it: end for it, end in outcomes(enough_rows).items() if end in ("passed", "failed")}
+    assert answered and answered.items() <= outcomes(out_of_memory).items()
+    stored = odd.with_tables(validator_responses=f"{output}/responses")["validator_responses"]
+    assert rows_of(read_runs(stored, graded=True).select("parse_tier")) == [("strict",)] * len(answered)

@@ -1,8 +1,11 @@
 """Reading and writing workbook files. The damaged files here are made up for the tests."""
 
+import zipfile
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sheetwarden import Options
 from sheetwarden.plans.workbooks import (
@@ -73,18 +76,31 @@ def test_implied_addresses_phonetic_hints_and_uncomputed_formulas():
         "<row>",
     ],
 )
-def test_damage_late_in_a_file_withholds_all_of_it(spark, monkeypatch, rows):
-    monkeypatch.setattr(workbooks, "_MAX_HELD_ROWS", 2)
-    sound = {"first": "<row><c><v>1</v></c></row>" * 5}
+def test_damage_late_in_a_file_withholds_all_of_it(spark, rows):
+    sound = {"first": "<row><c><v>1</v></c></row>" * 12_000}
     both = [(1, workbook_from_xml(sound)), (2, workbook_from_xml({**sound, "last": rows}))]
     extracted = workbooks.extract_rows(spark.createDataFrame(both, "file_id long, workbook binary"))
     counts = extracted.groupBy("file_id", "status").count()
-    assert_same_rows(rows_of(counts), [(1, "ok", 5), (2, "unreadable", 1)])
+    assert_same_rows(rows_of(counts), [(1, "ok", 12_000), (2, "unreadable", 1)])
+
+
+def test_a_long_workbook_is_decoded_once(monkeypatch):
+    content, readings = workbook_from_xml({"long": "<row><c><v>1</v></c></row>" * 250_000}), []
+    opened = zipfile.ZipFile.__init__
+
+    def counting(archive, source, *arguments):
+        readings.append(source.getvalue() == content)
+        opened(archive, source, *arguments)
+
+    monkeypatch.setattr(zipfile.ZipFile, "__init__", counting)
+    assert sum(map(len, workbooks._all_or_nothing(1, content))) == 250_000 and sum(readings) == 1
 
 
 def test_ingest_quarantines_with_a_reason_and_reruns_cleanly(odd, output):
     first = rows_of(run_workbook_ingest(odd["dataset_files"], output))
-    assert_same_rows(rows_of(run_workbook_ingest(odd["dataset_files"], output)), first)
+    # Opening a finished file again would now find it damaged. The bytes are made up for the test.
+    spoiled = odd["dataset_files"].withColumn("workbook", F.substring("workbook", 1, 9))
+    assert_same_rows(rows_of(run_workbook_ingest(spoiled, output)), first)
     reasons = rows_of(odd.spark.read.parquet(f"{output}/quarantine").orderBy("file_id"))
     assert [file_id for file_id, reason in reasons if reason] == [22, 23, 24, 26]
 

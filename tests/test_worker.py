@@ -1,5 +1,6 @@
 """The worker's outputs, options and recovery, as a batch job and as a stream."""
 
+from collections import Counter
 from pathlib import Path
 
 from sheetwarden import Options
@@ -40,6 +41,10 @@ def test_all_outputs_agree_after_a_crash_and_a_rerun(odd, output, crash_in):
     reports = worker.read("reports").collect()
     outbox = group(worker.read("outbox").collect(), lambda item: item["kind"])
     assert sorted(findings) == sorted(it["delivery_id"] for it in reports) == sorted(validated)
+    saved = {f"file:{path}" for path in Path(output, "workbooks").rglob("*.xlsx")}
+    assert saved == {entry["path"] for entry in reports} and len(saved) == len(validated)
+    stored = Counter(rows_of(worker.read("violations").select("file_id", "dataset_type")))
+    assert stored == +Counter({it[4:6]: it["violations"] for it in validated.values()})
     for entry in reports:
         outcome = validated[entry["delivery_id"]]
         counted = sum(finding["detail_rows"] or 0 for finding in findings[entry["delivery_id"]])
@@ -79,12 +84,32 @@ def test_options_steer_every_stage(odd, table, output):
     assert [it["outcome"] for it in outcomes] == ["failed", "exhausted", "no_dataset", "no_dataset"]
 
     (entry,) = worker.read("reports").collect()
-    assert detail_rows(entry) == 3 < outcomes[0]["violations"]
+    assert detail_rows(entry) == 3 < outcomes[0]["violations"] == worker.read("violations").count()
     assert ("Validation Summary", 2, 2, "Export Truncated") in report_cells(entry)
     (item,) = worker.read("outbox").where("source_ref = '1'").collect()
     assert item["kind"] == "comment" and "upload limit" in item["body"]
 
 
+def test_publishing_follows_receipts_and_is_audited_only_once_done(odd, table, output, crash_in):
+    project = odd["service_desks"].where("desk_id = 11").first()["project_key"]
+    text = body("K-4", dataset_type="msna", project_key=project)
+    deliveries = table("queue_deliveries", [delivery(number, text) for number in (1, 2, 3)])
+    schema = "delivery_id bigint, portal_up boolean, standard_up boolean"
+    receipts = odd.spark.createDataFrame([(2, False, True), (3, None, False)], schema)
+    worker = Worker(odd, output, receipts=receipts)
+    with crash_in(Worker, "_outbox", after_its_work=False):
+        worker.run(deliveries)
+    assert not Path(output, "audit").exists()
+
+    worker.run(deliveries)
+    uploads = rows_of(worker.read("uploads").select("delivery_id", "route", "portal_refused"))
+    assert_same_rows(uploads, [(1, "portal", False), (2, "standard", True), (3, "failed", True)])
+    items = Counter(rows_of(worker.read("outbox").select("kind", "route")))
+    assert items == {("comment", None): 3, ("report", "portal"): 1, ("report", "standard"): 1}
+    durations = rows_of(worker.durations())
+    assert len(durations) == 3 and all(0 < validation < total for _, validation, total in durations)
+
+
 def test_the_stream_never_retriggers_a_ticket_or_repeats_a_row(odd, tmp_path, output, crash_in):
     worker = Worker(odd, output)
     stream = Landing(odd.spark, tmp_path, "queue_deliveries", lambda it: start_worker(it, worker))
