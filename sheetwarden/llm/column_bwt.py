@@ -62,8 +62,9 @@ def suffix_array(
         for column in range(lengths.max(initial=0), 0, -1):
             joining = offsets[1:][lengths == column]
             ends = np.concatenate([joining, ends])
+            newest = _with_empty_suffixes(newest, joining)
             with tape.rewrite() as (old, new):
-                newest = _insert(_with_empty_suffixes(newest, joining), data, old, new, page_entries)
+                newest = _insert(newest, data, old, new, page_entries)
         entries = _merge(np.frombuffer(tape.read(), _ENTRY), newest, np.uint8(0))
     starts = _invert(entries.astype(np.uint8), newest.place, ends)
     return SuffixArray(starts[len(ends) :], (entries[len(ends) :] >> 8).astype(np.uint8))

@@ -72,11 +72,10 @@ def plan_mix(
     weight = F.nanvl(measured["quality"] if quality is None else quality.cast("double"), F.lit(0.0))
     bits = F.shiftrightunsigned(F.xxhash64("doc_id", text_of(), F.lit(mixture.seed)), 11)
     key = -F.log((bits + 1) / 2.0**53) / F.greatest(weight, F.lit(_MIN_QUALITY))
-    rows = checkpoint(
-        docs.select(
-            F.struct(*carry).alias("doc"), "source", measured["size"].alias("size"), key.alias("key")
-        ).withColumn("row", F.monotonically_increasing_id())
+    keyed = docs.select(
+        F.struct(*carry).alias("doc"), "source", measured["size"].alias("size"), key.alias("key")
     )
+    rows = checkpoint(keyed.withColumn("row", F.monotonically_increasing_id()))
     cutoffs = _with_cutoffs(_budgets(rows, mixture), rows.drop("doc"))
     drawn = F.coalesce(F.struct("key", "row") <= F.col("cutoff"), F.lit(False))
     copies = F.col("epochs") + drawn.cast("int")
@@ -128,7 +127,8 @@ def _with_cutoffs(budgets: DataFrame, rows: DataFrame) -> DataFrame:
     """Add the last key whose document brings the running total nearer to the source's target."""
     summed = with_history(rows, ["source"], ["key", "row"], {"before": F.col("size")})
     unfilled = F.col("target") - F.col("epochs") * F.col("source_size")
-    drawn = lookup(summed, budgets, ["source"]).where(F.col("before") + F.col("size") / 2 < unfilled)
+    comes_nearer = F.col("before") + F.col("size") / 2 < unfilled
+    drawn = lookup(summed, budgets, ["source"]).where(comes_nearer)
     cutoffs = drawn.groupBy("source").agg(F.max(F.struct("key", "row")).alias("cutoff"))
     return checkpoint(lookup(budgets, cutoffs, ["source"]))
 

@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwarden.analytics.components import component_roots
@@ -67,7 +67,7 @@ class Similarity:
     miss_chance: float = 1e-9
 
     def __post_init__(self) -> None:
-        if not (self.shingle_words > 0 and 0 < self.percent <= 100 and 0 < self.sketch_size <= 1000):
+        if self.shingle_words < 1 or not (0 < self.percent <= 100 and 0 < self.sketch_size <= 1000):
             raise ValueError("needs shingle_words from 1, percent 1 to 100, sketch_size 1 to 1000")
 
     @property
@@ -80,7 +80,7 @@ class Similarity:
                 return count
         return 0
 
-    def max_difference(self, n_shingles):
+    def max_difference(self, n_shingles: Column | np.ndarray) -> Column | np.ndarray:
         """How many shingles only one of a linked pair can hold, if either has `n_shingles`."""
         return n_shingles * (100 - self.percent) / self.percent
 
@@ -288,7 +288,8 @@ def _connect(tile: pa.Table, similarity: Similarity) -> pa.Table:
         if not len(others):
             continue
         held[sets[one]] = True
-        for other in others[sketches.unshared(one, others) <= np.minimum(slack[one], slack[others])]:
+        promising = sketches.unshared(one, others) <= np.minimum(slack[one], slack[others])
+        for other in others[promising]:
             if roots[other] != roots[one]:
                 common = np.count_nonzero(held[sets[other]])
                 if 100 * common >= similarity.percent * (sizes[one] + sizes[other] - common):

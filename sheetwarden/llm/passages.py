@@ -114,7 +114,8 @@ def _moved(span: Column, by: Column) -> Column:
 
 def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
     """Each text is shuffled once, and meets the list of all pieces that are wanted of it."""
-    piece = F.struct("anchor", "digest", "copies", "example.lead", "example.start", "example.length")
+    place = ("example.lead", "example.start", "example.length")
+    piece = F.struct("anchor", "digest", "copies", *place)
     wanted = variants.groupBy("example.key").agg(F.collect_list(piece).alias("piece"))
     data = text_udf(_slices, "array<binary>")("data", "piece.start", "piece.length").alias("data")
     return (
@@ -188,8 +189,8 @@ def _cut_pieces(texts: pa.Array, window: int, anchor: int) -> pa.Array:
     real = np.stack([owners, starts, stops, places, hashes])[:, stops - starts >= window]
     owners, starts, stops, places, hashes = real
 
-    raw = data.tobytes()
-    contents = (raw[start:stop] for start, stop in zip(starts.tolist(), stops.tolist(), strict=True))
+    raw, extents = data.tobytes(), zip(starts.tolist(), stops.tolist(), strict=True)
+    contents = (raw[start:stop] for start, stop in extents)
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, contents), np.uint64, len(starts))
     repeats = run_offsets(owners, digests)
     first, last = repeats[:-1], repeats[1:] - 1

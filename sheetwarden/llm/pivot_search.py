@@ -91,7 +91,8 @@ def search(index: PivotIndex, queries: DataFrame, k: int, skip_own_id: bool = Tr
     scan = functools.partial(_scan_shards, pivots=index.pivots, k=k, skip_own_id=skip_own_id)
 
     def matches(visits: DataFrame, asking: DataFrame) -> DataFrame:
-        paired = lookup(lookup(visits, asking, ["block"], "inner"), index.shards, ["shard"], "inner")
+        visitors = lookup(visits, asking, ["block"], "inner")
+        paired = lookup(visitors, index.shards, ["shard"], "inner")
         return paired.drop("keys").mapInArrow(scan, _MATCHES)
 
     homes = checkpoint(_home_shards(blocks, directory))
@@ -145,8 +146,8 @@ def _shards_in_reach(blocks: DataFrame, directory: DataFrame, pivots: Broadcast)
         squares[pivot] = square
     reach = functools.partial(_radii_in_reach, pivots=pivots, squares=squares)
     radii = blocks.mapInArrow(reach, "block bigint, pivot int, least double, most double")
-    in_reach = lookup(directory, radii, ["pivot"], "inner").where("outer >= least AND inner <= most")
-    return in_reach.select("block", "shard")
+    annuli = lookup(directory, radii, ["pivot"], "inner")
+    return annuli.where("outer >= least AND inner <= most").select("block", "shard")
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -172,7 +173,7 @@ def _centres(points: np.ndarray, count: int) -> np.ndarray:
     centres = points[:count]
     for _ in range(_LLOYD_PASSES):
         nearest = _distances(points, centres).argmin(axis=1)
-        centres = np.array([points[nearest == centre].mean(axis=0) for centre in np.unique(nearest)])
+        centres = np.array([points[nearest == cell].mean(axis=0) for cell in np.unique(nearest)])
     return centres
 
 
@@ -279,7 +280,7 @@ def _expand_annuli(
     """The best matches of a block in a shard, as rows of query numbers, ids and scores."""
     query_ids, queries = _unpack(row["query_ids"], row["queries"], pivots.shape[1])
     ids, vectors = _unpack(row["ids"], row["vectors"], pivots.shape[1])
-    pivot, inner, outer, squares, stops = (part.to_numpy() for part in row["annuli"].values.flatten())
+    pivot, inner, outer, squares, stops = map(np.asarray, row["annuli"].values.flatten())
     distances = _distances(queries, pivots[pivot])
     squared_gaps = np.maximum(inner - distances, distances - outer).clip(0) ** 2
 

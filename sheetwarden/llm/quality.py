@@ -97,7 +97,7 @@ def fit_labels(docs: DataFrame, labels: DataFrame, max_per_label: int = 5_000) -
         .agg(F.min("statistics").alias("statistics"))
         .toArrow()
     )
-    good, bad = (_matrix(table.filter(pc.field("label") == label)["statistics"]) for label in (1, 0))
+    good, bad = (_matrix(table.filter(pc.field("label") == it)["statistics"]) for it in (1, 0))
     if not len(good) or not len(bad):
         return _fit_pairs(good[:0], bad[:0])
 
@@ -163,7 +163,8 @@ def _as_log_odds(
     """Platt scaling, corrected for the sample holding the two labels in other shares."""
     strengths = _strengths(np.concatenate([good, bad]), model)
     targets = np.repeat([1 - 1 / (len(good) + 2), 1 / (len(bad) + 2)], [len(good), len(bad)])
-    scale, offset = _fit_logistic(np.column_stack([strengths, np.ones(len(targets))]), targets, 1e-6)
+    inputs = np.column_stack([strengths, np.ones(len(targets))])
+    scale, offset = _fit_logistic(inputs, targets, ridge=1e-6)
     bias = model.bias * scale + offset + math.log(prior_odds * len(bad) / len(good))
     return QualityModel(model.knots, model.weights * scale, float(bias))
 

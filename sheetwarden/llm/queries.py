@@ -129,10 +129,11 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
     tokens = BytePairCodec(spark, RANKS_FILE).round_trip("text").alias("tokens")
     docs = read_table(spark, data_dir, "documents").select("doc_id", tokens)
+    listed = F.array_join(F.col("tokens.ids").cast("array<string>"), ",")
     return docs.select(
         "doc_id",
         F.size("tokens.ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("tokens.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(listed, 256).alias("ids_sha256"),
         F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 

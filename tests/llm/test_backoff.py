@@ -10,7 +10,7 @@ from tests.llm.corpus import odd_rows, row
 
 def assert_scores(found, rows, training=None, order=3, backoff=0.4):
     scores = backoff_scores([text for _, text, *_ in rows], training, order, backoff)
-    expected = [(str(each[0]), n, matched, total) for each, (n, total, matched) in zip(rows, scores)]
+    expected = [(str(it[0]), n, matched, total) for it, (n, total, matched) in zip(rows, scores)]
     found = sorted((str(doc_id), n, list(matched), total) for doc_id, n, total, matched in found)
     assert found == [(*exact, pytest.approx(total)) for *exact, total in sorted(expected)]
 

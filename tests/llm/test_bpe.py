@@ -35,7 +35,7 @@ def test_the_query_matches_tiktoken(spark, sample_dir, sample_rows):
         (doc_id, len(encode(text)), sha256(",".join(map(str, encode(text)))), sha256(text))
         for doc_id, text, *_ in sample_rows
     ]
-    assert sorted(map(tuple, queries.token_round_trip(spark, sample_dir).collect())) == sorted(expected)
+    assert sorted(queries.token_round_trip(spark, sample_dir).collect()) == sorted(expected)
 
 
 @pytest.mark.parametrize("name", [queries.RANKS_FILE, "byte_bpe_50k.tiktoken"])
@@ -54,7 +54,8 @@ def test_odd_texts_match_tiktoken_and_decode_back(spark, documents, name):
 def test_null_and_unknown_ids_decode_to_null(spark, codec):
     lists = [[64, 65], [], None, [64, None], [-1], [10**6]]
     table = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(1)
-    assert [data for (data,) in table.select(codec.decode("ids")).collect()] == [b"ab", b""] + [None] * 4
+    decoded = [data for (data,) in table.select(codec.decode("ids")).collect()]
+    assert decoded == [b"ab", b""] + [None] * 4
 
 
 @pytest.mark.parametrize("rows", [[], [row(1, None)]], ids=["no rows", "no text"])

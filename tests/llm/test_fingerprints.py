@@ -62,5 +62,6 @@ def test_an_empty_table_has_an_empty_lexicon_that_still_signs(documents):
     lexicon = build_lexicon(documents([]))
     assert add_fingerprint(documents([]), lexicon).collect() == []
     signed = add_fingerprint(documents([row(1, None), row(2, ""), row(3, "?")]), lexicon)
-    null, empty, mark = signed.select("fingerprint", likeness("fingerprint", "fingerprint")).collect()
+    to_itself = likeness("fingerprint", "fingerprint")
+    null, empty, mark = signed.select("fingerprint", to_itself).collect()
     assert null == empty != mark and null[1] == mark[1] == 1

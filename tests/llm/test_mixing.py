@@ -36,7 +36,8 @@ def assert_standard_mix(planned, rows):
         by_source[each.source].append(each)
     for source, target in targets_of(sizes).items():
         own = by_source[source]
-        assert all((each.source_size, each.target) == pytest.approx((sizes[source], target)) for each in own)
+        (stated,) = {(each.source_size, each.target) for each in own}
+        assert stated == (sizes[source], pytest.approx(target))
         taken = sum(each.size * each.copies for each in own)
         assert abs(taken - target) <= max(each.size for each in own) / 2
         copies = {each.copies for each in own}
@@ -69,3 +70,4 @@ def test_quality_weighs_the_draw_and_omitted_sources_give_nothing(documents):
 def test_a_corpus_without_words_gives_nothing(documents):
     (planned,) = plan_mix(documents([row(1, None)]), queries.MIXTURE).collect()
     assert tuple(planned.mix) == (0, 0, 0, 0)
+    assert mix_sources(documents([]), queries.MIXTURE).collect() == []

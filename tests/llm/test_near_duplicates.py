@@ -70,3 +70,7 @@ def test_one_row_of_each_group_stays_unchanged(documents):
     kept = drop_near_duplicates(documents(rows + blanks)).orderBy("doc_id").collect()
     assert [each[:5] for each in kept[:-1]] == blanks and kept[-1][:5] in rows[:3]
     assert {each[5:] for each in kept} == {tuple(f"own {name}" for name in CLASHING)}
+
+
+def test_an_empty_table_has_no_groups(documents):
+    assert find_near_duplicates(documents([])).collect() == []

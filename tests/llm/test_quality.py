@@ -21,7 +21,8 @@ def spoiled(text):
 def model(spark):
     rng = random.Random(10)
     pairs = [(prose(rng, 1 + n % 9), spoiled(prose(rng, 1 + n % 7))) for n in range(60)]
-    return fit_preferences(spark.createDataFrame([*pairs, (None, "")], "better string, worse string"))
+    pairs.append((None, ""))
+    return fit_preferences(spark.createDataFrame(pairs, "better string, worse string"))
 
 
 def test_held_out_labels_are_predicted(spark, sample_dir, sample_rows):
@@ -46,13 +47,15 @@ def test_new_documents_are_ranked_as_the_pairs_were_and_cut_at_the_quantile(docu
 def test_rows_that_tie_at_the_threshold_stay_together(documents, model):
     docs = documents([row(n, "All the same.") for n in range(4)])
     for share, passed in ((0.5, True), (0.75, False)):
-        assert {each.quality.passed for each in score_quality(docs, model, share).collect()} == {passed}
+        result = score_quality(docs, model, share).collect()
+        assert {each.quality.passed for each in result} == {passed}
 
 
 def test_odd_rows_and_labels_all_get_a_score(spark, odd_docs):
     labels = [(n, 1) for n in range(20)] + [(131, 0), (132, 0), (120, 0), (140, 1), (141, 1)]
     ignored = [(None, 1), (30, None), (31, 7), (32, 0), (32, 1), (999, 0), (0, 1)]
-    models = [fit_labels(odd_docs, spark.createDataFrame(labels + more, LABELS)) for more in ([], ignored)]
+    tables = (spark.createDataFrame(rows, LABELS) for rows in (labels, labels + ignored))
+    models = [fit_labels(odd_docs, table) for table in tables]
     assert np.array_equal(models[0].weights, models[1].weights)
 
     result = score_quality(odd_docs, models[1]).collect()
