@@ -73,7 +73,7 @@ def _pooled_aliases(typed: DataFrame) -> DataFrame:
     """A type's task sees its distinct aliases and distinct combinations of them, not its files."""
     aliases = typed.groupBy(*_NAME).agg(F.count("*").alias("sheets"))
     held = typed.select(*_NAME, F.explode("columns").alias("name")).groupBy(*_NAME, "name").count()
-    usual = lookup(held, aliases, _NAME, "inner").where("2 * count >= sheets").select(*_NAME, "name")
+    usual = lookup(held, aliases, _NAME, "inner").where("2 * count >= sheets")
     combination = F.sort_array(F.collect_set("alias")).alias("aliases")
     files = typed.groupBy("proposed_type", "file_id").agg(combination)
     layouts = materialize(files.groupBy("proposed_type", "aliases").count())

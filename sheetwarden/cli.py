@@ -133,7 +133,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     else:
         rules = STANDARD_RULES
         if args.limits:
-            rules = extended_rules(spark.read.csv(args.limits, LIMITS, header=True, mode="FAILFAST"))
+            limits = spark.read.csv(args.limits, LIMITS, header=True, mode="FAILFAST")
+            rules = extended_rules(limits)
         streaming = args.command == "stream"
         call = _Call(warehouse, args.output, args.options, rules, args.queue, streaming, args.every)
         if streaming:

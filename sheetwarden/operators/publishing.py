@@ -71,8 +71,9 @@ def receipts_as_of(deliveries: DataFrame, responses: DataFrame) -> DataFrame:
     asked = deliveries.select(F.col("delivered_at").alias("at"), "delivery_id").distinct()
     # A run's null `delivery_id` sorts it ahead of the deliveries of the same instant.
     timeline = runs.unionByName(asked, allowMissingColumns=True)
-    known = with_history(timeline, [], ["at", "delivery_id", "run_id"], latest={"it": F.col("seen")})
-    return known.dropna(subset=["delivery_id", "it"]).select("delivery_id", "it.*")
+    order = ["at", "delivery_id", "run_id"]
+    known = with_history(timeline, [], order, latest={"last": F.col("seen")})
+    return known.dropna(subset=["delivery_id", "last"]).select("delivery_id", "last.*")
 
 
 def notices(triaged: DataFrame) -> DataFrame:

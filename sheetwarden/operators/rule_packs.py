@@ -33,8 +33,9 @@ def implausible_cells(datasets: Datasets, limits: DataFrame) -> DataFrame:
     value, data_type = F.col("value"), F.col("data_type")
     well_formed = schema_problem(value, data_type, F.lit(None).cast("array<string>")).isNull()
     low = F.when(F.isnull("bounds"), 0).otherwise(F.col("bounds.low"))
+    is_later = value.try_cast("date") > F.col("landed_on")
     problem = (
-        F.when(data_type == "date", F.when(value.try_cast("date") > F.col("landed_on"), "future_date"))
+        F.when(data_type == "date", F.when(is_later, "future_date"))
         .when(as_comparable(value) < low, "too_low")
         .when(as_comparable(value) > F.col("bounds.high"), "too_high")
     )

@@ -52,7 +52,7 @@ def run_dead_lettering(
 def run_redrive(
     letters: DataFrame, warehouse: Warehouse, output: str, options: Options = DEFAULTS
 ) -> DataFrame:
-    """Judge each message's latest dead letter afresh, and put it in `queue` if it can now be served.
+    """Judge each message's latest dead letter afresh, and put it in `queue` if it is now ready.
 
     Returns `redrive_decisions`: per message `requeued`, with its `queued_id`, or why it stays.
     A message is queued once, however often this runs, and no dead letter is removed.
@@ -76,7 +76,8 @@ def run_redrive(
     decided = materialize(
         triage(routed, warehouse, options)
         .join(ledger.select("message_id", "successes"), "message_id", "left")
-        .select("message_id", "delivery_id", "issue_key", decision.alias("decision"), "file_id", "body")
+        .withColumn("decision", decision)
+        .select("message_id", "delivery_id", "issue_key", "decision", "file_id", "body")
         .withColumn("file_id", F.when(requeued, F.col("file_id")))
         .withColumn("queued_id", F.when(requeued, F.concat(F.lit("redrive-"), "message_id")))
     )

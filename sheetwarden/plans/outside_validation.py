@@ -60,7 +60,8 @@ def run_outside_validation(
 
     call = F.arrow_udf(call_validator, from_arrow_type(_CALL)).asNondeterministic()
     called = due.select(*DATASET, call("workbook", "dataset_type").alias("call"))
-    calls = materialize(called.select(*DATASET, "call.*", F.current_timestamp().alias("finished_at")))
+    finished_at = F.current_timestamp().alias("finished_at")
+    calls = materialize(called.select(*DATASET, "call.*", finished_at))
     runs = lookup(pending, calls, DATASET, "inner")
     responses = runs.where("error_type IS NULL").drop("error_type", "error_message")
     crashes = runs.dropna(subset="error_type").drop("response")

@@ -62,7 +62,7 @@ class Promotion:
             self.tables.replace(promoted=risen, **typed)
 
     def profile(self) -> DataFrame:
-        """Per ticket, sheet and column: the stored rows, filled cells, distinct values and range."""
+        """Per ticket, sheet and column: its rows, filled cells, distinct values and range."""
         cells = [_cells(self.tables[name], spec) for name, spec in self.sheets.items()]
         column = ("issue_key", "sheet", "column_name", *DATASET)
         by_column = functools.reduce(DataFrame.unionByName, cells).groupBy(*column)

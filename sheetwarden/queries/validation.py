@@ -115,7 +115,7 @@ def check_sheet_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numbers outside the usual limits, and dates later than their file, kept workbooks included."""
+    """Numbers outside the usual limits, and dates later than their file, in all files."""
     warehouse = Warehouse(spark, data_dir)
     tables = validation.run_dataset_validation(
         warehouse,
@@ -190,11 +190,12 @@ def submission_worker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worker_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every violation that the worker stores, with its rule and place, beyond any report's budget."""
+    """Every violation that the worker stores, with its rule and place and without a budget."""
     warehouse = Warehouse(spark, data_dir)
     worker = Worker(warehouse, scratch_folder(spark, "worker"))
     worker.run(warehouse["queue_deliveries"])
     rule = F.col("rule")
+    repeated_key = F.when(rule == "UniqueColumn", F.col("record_id"))
     return worker.read("violations").select(
         "file_id",
         "dataset_type",
@@ -204,7 +205,7 @@ def worker_violations(spark: SparkSession, data_dir: str) -> DataFrame:
         or_text(F.when(rule == "CleaningLog", F.col("record_id"))).alias("record_id"),
         or_text("column_name").alias("column_name"),
         F.when(rule.isin("Mandatory", "Schema", "CleaningLog"), F.col("problem")).alias("problem"),
-        F.coalesce(F.when(rule == "UniqueColumn", F.col("record_id")), "value").alias("found_value"),
+        F.coalesce(repeated_key, "value").alias("found_value"),
         "raw_value",
         F.when(rule == "CleaningLog", F.col("expected")).alias("logged_value"),
     )

@@ -365,7 +365,8 @@ def spec_assignment(t):
         for name in sorted(named, key=lambda name: (-len(files[name]), name)):
             held = Counter(column for _, sheet in named[name] for column in sheet.columns)
             usual[name] = {column for column in held if 2 * held[column] >= len(named[name])}
-            met = {it: len(pools[it] & files[name]) for it in pools if alike(usual[it], usual[name])}
+            akin = [pool for pool in pools if alike(usual[pool], usual[name])]
+            met = {pool: len(pools[pool] & files[name]) for pool in akin}
             pool = min(met, key=met.get, default=name)
             pool = pool if 2 * met.get(pool, 0) < len(files[name]) else name
             pools[pool] = pools.get(pool, set()) | files[name]

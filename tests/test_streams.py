@@ -90,8 +90,9 @@ def test_unreadable_workbooks_are_quarantined_as_they_land(spark, landing, outpu
 
 def test_a_replay_sets_its_state_partitions_on_a_session_of_its_own(cluster_like, odd):
     def start(rows):
-        assert rows.sparkSession.conf.get("spark.sql.shuffle.partitions") == "2"
-        assert "RocksDB" in rows.sparkSession.conf.get("spark.sql.streaming.stateStore.providerClass")
+        setting = rows.sparkSession.conf.get
+        assert setting("spark.sql.shuffle.partitions") == "2"
+        assert "RocksDB" in setting("spark.sql.streaming.stateStore.providerClass")
         assert cluster_like.conf.get("spark.sql.shuffle.partitions") == "8"
         return []
 
@@ -99,9 +100,10 @@ def test_a_replay_sets_its_state_partitions_on_a_session_of_its_own(cluster_like
 
 
 def test_the_key_stream_reads_a_bounded_number_of_folders(odd, landing, output):
-    stream = landing(
-        "sheet_rows", lambda rows, to: unique_keys.start_key_extraction(rows, odd, to, header_loads=2)
-    )
+    def start(rows, folder):
+        return unique_keys.start_key_extraction(rows, odd, folder, header_loads=2)
+
+    stream = landing("sheet_rows", start)
     headers, parked = (LoadTable(odd.spark, f"{output}/{it}") for it in ("headers", "parked_rows"))
     for turn in range(5):
         stream.land([(1, f"tab {turn}", 1, ["uuid"]), (1, f"tab {turn + 1}", 2, ["a"])])

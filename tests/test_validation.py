@@ -142,7 +142,8 @@ def test_rule_packs_extend_the_standard_rules(result_of, folders, query, folder)
         found = {file_id: n for file_id, n in found.items() if file_id not in kept}
         assert found == {file_id: len(rows) for file_id, rows in expected.items()}
     implausible = Counter(row[0] for row in expected_rows("check_plausibility", folders[folder]))
-    assert implausible == {it: n for (it, rule), n in totals.items() if rule == "Plausibility" and n}
+    warned = {file_id: n for (file_id, rule), n in totals.items() if rule == "Plausibility" and n}
+    assert warned == implausible
     severities = {it["severity"] for it in findings if it["rule"] == "Plausibility"}
     assert severities == {"WARNING", "PASSED"}
 
@@ -159,4 +160,5 @@ def test_an_outside_validator_is_asked_again_only_where_it_crashed(odd, output):
     answered = {it: end for it, end in outcomes(enough_rows).items() if end in ("passed", "failed")}
     assert answered and answered.items() <= outcomes(out_of_memory).items()
     stored = odd.with_tables(validator_responses=f"{output}/responses")["validator_responses"]
-    assert rows_of(read_runs(stored, graded=True).select("parse_tier")) == [("strict",)] * len(answered)
+    tiers = read_runs(stored, graded=True).select("parse_tier")
+    assert rows_of(tiers) == [("strict",)] * len(answered)
