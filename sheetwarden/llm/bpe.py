@@ -58,6 +58,9 @@ class BytePairCodec:
     A bare file name is looked up in the folder `TOKENIZER_DIR`. The file is read where the job
     is submitted, and its ranks, fewer than 2 ** 20, are broadcast. There are no special tokens.
     Each row is handled alone, so other columns, repeated rows and empty tables need no care.
+
+    The pattern's letters and numbers are those of the installed `regex` package. Characters newer
+    than the Unicode version of another tokenizer may thus be split differently than it would.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> None:
