@@ -60,6 +60,7 @@ _RESPONSES, _DELIVERIES = "validator_responses", "queue_deliveries"
 _JOBS: dict[str, Callable[[_Call], object]] = {
     "intake": lambda c: intake.run_intake(c["webhook_requests"], c.output),
     "worker": lambda c: c.worker.run(c[_DELIVERIES]),
+    "worker-reports": lambda c: c.worker.report_tables(c[_DELIVERIES]),
     "dead-letters": lambda c: intake.run_dead_lettering(c[_DELIVERIES], c.output, c.options),
     "redrive": lambda c: intake.run_redrive(
         _JOBS["dead-letters"](c), c.warehouse, c.output, c.options

@@ -77,7 +77,7 @@ def schema_violations(datasets: Datasets) -> DataFrame:
 
 
 def repeated_keys(datasets: Datasets) -> DataFrame:
-    """Every row whose `record_id` occurs more than once in its sheet, the first one included."""
+    """Every row whose `key_value` occurs more than once in its sheet, the first one included."""
     key = [*DATASET, "sheet_name", "record_id"]
     keyed = datasets.keyed_rows(datasets.matching()).select(*key, "row_no")
     # Nearly all keys are unique, and a pass over their hashes rules those out far more cheaply.
@@ -94,7 +94,7 @@ def repeated_keys(datasets: Datasets) -> DataFrame:
         .agg(F.count("*").alias("occurrences"), F.min("row_no").alias("first_row_no"))
         .where(F.col("occurrences") > 1)
     )
-    return lookup(rows, repeats, key, "inner")
+    return lookup(rows, repeats, key, "inner").withColumnRenamed("record_id", "key_value")
 
 
 def orphan_rows(datasets: Datasets) -> DataFrame:

@@ -6,6 +6,8 @@ report is built without another shuffle. A sheet is an array of `(name, cells)`
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -203,11 +205,11 @@ def _sheet(name: str, cells_by_header: dict[str | None, Column]) -> Column:
     return struct_of(sheet_name=F.lit(name), table=F.array(*columns))
 
 
-def report_sheets(reports: DataFrame) -> DataFrame:
+def report_sheets(reports: DataFrame, key: Sequence[str] = ("run_id",)) -> DataFrame:
     """One row per sheet with its `column_names`, number of `data_rows` and `table`."""
-    flat = reports.select("run_id", F.posexplode_outer("sheets").alias("pos", "sheet"))
+    flat = reports.select(*key, F.posexplode_outer("sheets").alias("pos", "sheet"))
     return flat.select(
-        "run_id",
+        *key,
         (F.col("pos") + 1).alias("sheet_no"),
         "sheet.sheet_name",
         F.array_compact("sheet.table.name").alias("column_names"),
@@ -216,7 +218,7 @@ def report_sheets(reports: DataFrame) -> DataFrame:
     )
 
 
-def report_cells(sheets: DataFrame) -> DataFrame:
+def report_cells(sheets: DataFrame, key: Sequence[str] = ("run_id",)) -> DataFrame:
     """One row per cell of `report_sheets`. Row 0 holds the headers, which the cover lacks."""
-    key = ["run_id", "sheet_no", "sheet_name"]
-    return table_cells(sheets, key, "table", headers=True).drop("column_name")
+    sheet_key = [*key, "sheet_no", "sheet_name"]
+    return table_cells(sheets, sheet_key, "table", headers=True).drop("column_name")

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sheetwarden.functions.columns import struct_of
 from sheetwarden.functions.text import or_text
 from sheetwarden.operators import checks, cleaning
 from sheetwarden.operators.datasets import DATASET, Datasets
@@ -22,6 +23,8 @@ VIOLATION_FIELDS = {
     "value": "string",
     "expected": "string",
     "raw_value": "string",
+    "occurrences": "bigint",
+    "first_row_no": "bigint",
 }
 
 
@@ -39,6 +42,9 @@ class Rule:
         dataset_types: The types to which the rule applies; all if empty.
         fields: SQL expressions for violation fields that the check does not name itself.
         by_column: Whether each column gets a finding of its own, rather than each sheet.
+        details: The check's columns that the rule's detail sheet shows, and sorts its rows by. Each
+            is a violation field, the source of one in `fields`, or `dataset_type`. By default, the
+            fields that the violations fill.
     """
 
     name: str
@@ -48,6 +54,16 @@ class Rule:
     dataset_types: tuple[str, ...] = ()
     fields: Mapping[str, str] = field(default_factory=dict)
     by_column: bool = False
+    details: tuple[str, ...] = ()
+
+    def __post_init__(self) -> None:
+        if lost := set(self.details) - {"dataset_type", *VIOLATION_FIELDS, *self.fields.values()}:
+            raise ValueError(f"no violation field of {self.name} holds {sorted(lost)}")
+
+    @property
+    def headers(self) -> list[str]:
+        """The columns that the rule's detail sheet can have."""
+        return list(self.details or VIOLATION_FIELDS)
 
     def applies(self) -> Column:
         """Whether the rule covers a row's `dataset_type`."""
@@ -66,6 +82,16 @@ class Rule:
         described = {"rule": F.lit(self.name), "problem": or_text("problem", self.message)}
         return found.selectExpr(*DATASET, *typed).withColumns(described)
 
+    def detail_row(self) -> Column:
+        """A violation's cells under `headers`, as `(number, text)` so that numbers sort as such."""
+        stored_as = {source: name for name, source in self.fields.items() if self.details}
+
+        def cell(name: str) -> Column:
+            number = F.col(name) if VIOLATION_FIELDS.get(name) == "bigint" else F.lit(None)
+            return struct_of(number=number.cast("bigint"), text=or_text(F.col(name).cast("string")))
+
+        return F.array(*(cell(stored_as.get(header, header)) for header in self.headers))
+
 
 STANDARD_RULES = (
     Rule("Unreadable", checks.unreadable_datasets, "The file could not be read", "admin_errors"),
@@ -75,27 +101,43 @@ STANDARD_RULES = (
         checks.missing_sheets,
         "A required sheet is missing",
         fields={"sheet_name": "sheet"},
+        details=("sheet", "dataset_type"),
     ),
     Rule(
         "DuplicateSheetMatches",
         checks.duplicate_sheets,
         "Several sheets match one expected sheet",
-        fields={"sheet_name": "sheet", "value": "sheet_list"},
+        fields={"sheet_name": "sheet", "value": "sheet_list", "occurrences": "match_count"},
+        details=("sheet", "match_count", "sheet_list"),
+    ),
+    Rule(
+        "Mandatory",
+        checks.mandatory_gaps,
+        "Mandatory data is missing",
+        by_column=True,
+        details=("sheet_name", "column_name", "row_no", "problem"),
+    ),
+    Rule(
+        "UniqueColumn",
+        checks.repeated_keys,
+        "Rows share a key",
+        fields={"record_id": "key_value"},
+        details=("sheet_name", "row_no", "key_value", "occurrences", "first_row_no"),
     ),
-    Rule("Mandatory", checks.mandatory_gaps, "Mandatory data is missing", by_column=True),
-    Rule("UniqueColumn", checks.repeated_keys, "Rows share a key"),
     Rule(
         "Schema",
         checks.schema_violations,
         "Values do not fit the column's type or allowed values",
         fields={"value": "cell_text"},
         by_column=True,
+        details=("sheet_name", "row_no", "column_name", "problem", "cell_text"),
     ),
     Rule(
         "CleaningLog",
         cleaning.log_discrepancies,
         "The cleaning log and the changes made disagree",
         fields={"value": "clean_value", "expected": "logged_value"},
+        details=("record_id", "column_name", "problem", "raw_value", "clean_value", "logged_value"),
     ),
 )
 

@@ -16,11 +16,10 @@ from sheetwarden.functions.text import or_text
 from sheetwarden.functions.times import utc_date
 from sheetwarden.operators.datasets import DATASET, Datasets
 from sheetwarden.operators.responses import BUCKETS, EXPORTED, FAILING
-from sheetwarden.operators.rules import STANDARD_RULES, VIOLATION_FIELDS, Rule
-from sheetwarden.operators.skew import flag_first_rows
+from sheetwarden.operators.rules import STANDARD_RULES, Rule
+from sheetwarden.operators.skew import flag_first_rows, lookup
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.workspace import materialize
-from sheetwarden.version import __version__
 
 _SEVERITIES = {
     "admin_errors": "ADMIN",
@@ -31,12 +30,7 @@ _SEVERITIES = {
 }
 # A finding stands for a rule's violations in one sheet, or in one column of it.
 _FINDING = ("rule_no", "sheet_name", "finding_column")
-_FINDING_DETAILS = {
-    "sheet_name": "string",
-    "column_name": "string",
-    "detail_rows": "bigint",
-    "detail_table": "array<struct<name: string, cells: array<string>>>",
-}
+_FINDING_DETAILS = {"sheet_name": "string", "column_name": "string", "detail_rows": "bigint"}
 
 
 def validate(datasets: Datasets, rules: Sequence[Rule] = STANDARD_RULES) -> Validation:
@@ -64,57 +58,88 @@ class Validation:
     violations: DataFrame
     rules: tuple[Rule, ...]
 
-    def runs(self, options: Options = DEFAULTS, detail_tables: bool = True) -> DataFrame:
+    def runs(self, options: Options = DEFAULTS) -> DataFrame:
         """Each dataset as a run, with the verdict, findings and metadata that reports are made of.
 
         It also has its total of `violations`, and `results` of `(rule, bucket, violations)`. A
         dataset with an admin error could not be judged, so it has no other result.
 
-        A finding's `detail_rows` is its true number of violations. Detail tables are for reports
-        only: they stop one row past the report's budget, which tells that the report is cut.
+        A finding's `detail_rows` is its true number of violations.
         """
-        breaches = self._breaches(options.max_detail_rows + 1 if detail_tables else 0)
         # Grouped together with the files, so that a dataset without violations keeps its row.
         files = self.files.select(*DATASET, F.struct(*self.files.columns).alias("file"))
         return (
-            files.unionByName(breaches, allowMissingColumns=True)
+            files.unionByName(self._breaches(), allowMissingColumns=True)
             .groupBy(*DATASET)
             .agg(
                 F.first("file", ignorenulls=True).alias("file"),
                 F.sort_array(F.collect_list("breach"))["finding"].alias("breaches"),
             )
             .select("file.*", "breaches", self._results().alias("results"))
-            .withColumns(_run_columns(options.spec_version))
+            .withColumns(_run_columns(options))
             .drop("breaches")
         )
 
-    def _breaches(self, shown_rows: int) -> DataFrame:
-        """One row per finding of a broken rule. A dataset's first `shown_rows` are collected."""
+    def for_reports(self, runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
+        """Give `runs` the findings that reports show: one per broken rule, with its detail table.
+
+        Messages state the true count, while the tables of one dataset share the report's budget.
+        An admin error has no details.
+        """
+        in_order = F.sort_array(F.collect_list(F.struct("rule_no", "finding")))["finding"]
+        found = self._rule_findings(options.max_detail_rows)
+        by_dataset = found.groupBy(*DATASET).agg(in_order.alias("by_rule"))
+        judged = F.filter("by_rule", lambda it: F.array_contains("findings.rule", it["rule"]))
+        return lookup(runs, by_dataset, DATASET).withColumn("findings", judged).drop("by_rule")
+
+    def _numbered(self) -> DataFrame:
+        names = F.lit([rule.name for rule in self.rules])
+        return self.violations.withColumn("rule_no", index_of(names, F.col("rule")))
 
-        def of_rule(attribute: str) -> Column:
-            return F.get(F.lit([getattr(rule, attribute) for rule in self.rules]), F.col("rule_no"))
+    def _of_rule(self, attribute: str) -> Column:
+        return F.get(F.lit([getattr(rule, attribute) for rule in self.rules]), F.col("rule_no"))
 
-        placed = self.violations.withColumn(
-            "rule_no", index_of(F.lit([rule.name for rule in self.rules]), F.col("rule"))
-        ).withColumn("finding_column", F.when(of_rule("by_column"), F.col("column_name")))
-        order = list(dict.fromkeys([*_FINDING, *VIOLATION_FIELDS]))
-        shown = F.sort_array(F.collect_list(F.when(F.col("shown"), F.struct(*VIOLATION_FIELDS))))
+    def _breaches(self) -> DataFrame:
+        """One row per finding of a broken rule."""
         finding = _finding(
-            of_rule("bucket"),
-            of_rule("name"),
-            F.format_string("%s (%d found)", of_rule("message"), "count"),
+            self._of_rule("bucket"),
+            self._of_rule("name"),
+            F.format_string("%s (%d found)", self._of_rule("message"), "count"),
             sheet_name=F.col("sheet_name"),
             column_name=F.col("finding_column"),
             detail_rows=F.col("count"),
-            detail_table=_filled_columns("shown"),
         )
         return (
-            flag_first_rows(placed, DATASET, order, shown_rows, "shown")
+            self._numbered()
+            .withColumn("finding_column", F.when(self._of_rule("by_column"), F.col("column_name")))
             .groupBy(*DATASET, *_FINDING)
-            .agg(F.count("*").alias("count"), shown.alias("shown"))
+            .count()
             .select(*DATASET, F.struct(*_FINDING, finding.alias("finding")).alias("breach"))
         )
 
+    def _rule_findings(self, shown_rows: int) -> DataFrame:
+        """One row per broken rule. A dataset's first `shown_rows` violations are collected."""
+        detail_rows = {rule.name: rule.detail_row() for rule in self.rules}
+        placed = self._numbered().select(
+            *DATASET, "rule_no", recode("rule", detail_rows).alias("cells")
+        )
+        shown = F.sort_array(F.collect_list(F.when(F.col("shown"), F.col("cells"))))
+        bucket, name = self._of_rule("bucket"), self._of_rule("name")
+        keeps_blanks = name.isin([rule.name for rule in self.rules if rule.details])
+        finding = _finding(
+            bucket,
+            name,
+            F.format_string("Violations: %d", "count"),
+            detail_rows=F.when(bucket != "admin_errors", F.col("count")),
+            detail_table=_as_columns("shown", self._of_rule("headers"), keeps_blanks),
+        ).withField("severity", F.lower(recode(bucket, _SEVERITIES)))
+        return (
+            flag_first_rows(placed, DATASET, ["rule_no", "cells"], shown_rows, "shown")
+            .groupBy(*DATASET, "rule_no")
+            .agg(F.count("*").alias("count"), shown.alias("shown"))
+            .select(*DATASET, "rule_no", finding.alias("finding"))
+        )
+
     def _results(self) -> Column:
         """The result of each rule that a dataset is judged by, from its `breaches`."""
 
@@ -131,20 +156,21 @@ class Validation:
 
 
 @reusable
-def _run_columns(spec_version: str) -> dict[str, Column]:
+def _run_columns(options: Options) -> dict[str, Column]:
     breaches = F.filter("breaches", lambda it: F.array_contains("results.rule", it["rule"]))
     passes = F.transform(
         F.filter("results", lambda it: it["bucket"] == "passed"),
         lambda it: _finding(it["bucket"], it["rule"], F.lit("No problem found")),
     )
+    today = utc_date(F.current_timestamp()).cast("string")
     return {
         "success": ~F.arrays_overlap("results.bucket", F.lit(list(FAILING))),
         "violations": _total(F.col("results.violations")),
         "findings": let(F.concat(breaches, passes), _numbered_by_bucket),
         "validated_type": or_text("dataset_type"),
-        "validation_date": utc_date(F.current_timestamp()).cast("string"),
-        "validator_version": F.lit(__version__),
-        "spec_version": F.lit(spec_version),
+        "validation_date": F.lit(options.clock or today),
+        "validator_version": F.lit(options.validator_version),
+        "spec_version": F.lit(options.spec_version),
     }
 
 
@@ -162,14 +188,14 @@ def _numbered_by_bucket(findings: Column) -> Column:
     return F.transform(findings, numbered)
 
 
-@reusable
-def _filled_columns(violations: str) -> Column:
-    """An array of violations as a detail table, without the fields that none of them fills."""
-    columns = [
-        struct_of(name=F.lit(name), cells=F.col(violations)[name].cast("array<string>"))
-        for name in VIOLATION_FIELDS
-    ]
-    return F.filter(F.array(*columns), lambda column: F.array_max(column["cells"]).isNotNull())
+def _as_columns(rows: str, headers: Column, keeps_blanks: Column) -> Column:
+    """An array of detail rows as a detail table, with or without the columns that none fills."""
+
+    def column(name: Column, place: Column) -> Column:
+        return struct_of(name=name, cells=F.transform(rows, lambda row: row[place]["text"]))
+
+    columns = F.transform(headers, column)
+    return F.filter(columns, lambda it: keeps_blanks | (F.array_max(it["cells"]) != ""))
 
 
 def _total(counts: Column) -> Column:

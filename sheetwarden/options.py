@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from typing import Any
 
+from sheetwarden.version import __version__
+
 MIB = 1024 * 1024
 
 
@@ -35,6 +37,8 @@ class Options:
         report_prefix: Start of every report's file name.
         service_version: Printed on reports and comments.
         spec_version: Release of the dataset specs, recorded on runs of the built-in validation.
+        validator_version: Release of the rules, recorded on those runs too.
+        clock: The text to record as their validation date; if empty, the current UTC day.
         help_links: Offered on failed runs, in this order.
     """
 
@@ -50,6 +54,8 @@ class Options:
     report_prefix: str = "Validation_Report_"
     service_version: str = "unknown"
     spec_version: str = "unknown"
+    validator_version: str = __version__
+    clock: str = ""
     help_links: tuple[HelpLink, ...] = (
         HelpLink("User guide", "https://docs.example/guide"),
         HelpLink("Common errors", "https://docs.example/errors"),

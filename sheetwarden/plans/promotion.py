@@ -48,7 +48,7 @@ class Promotion:
         """Validate `files` and promote the passing ones. Loads may come in any order, or twice."""
         with scratch_scope():
             datasets = open_datasets(self._warehouse, files).materialized()
-            runs = validate(datasets, self._rules).runs(detail_tables=False)
+            runs = validate(datasets, self._rules).runs()
             failed = failed_rule_names().alias("failed_rules")
             verdicts = materialize(runs.select(*_VERSION, "success", failed))
             self.held_back.upsert(verdicts.where("NOT success"), next_load(self.held_back))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,27 +43,34 @@ def run_response_ingest(responses: DataFrame, output: str) -> TableFamily:
     return tables
 
 
-def stored_reports(spark: SparkSession, output: str) -> TableFamily:
+def stored_reports(
+    spark: SparkSession, output: str, key: Sequence[str] = ("run_id",)
+) -> TableFamily:
     """`reports`, their `sheets` with column names, and the `cells` of these."""
-    return TableFamily(spark, output, head="reports", key=["run_id"])
+    return TableFamily(spark, output, head="reports", key=list(key))
 
 
-def run_report_tables(
-    responses: DataFrame, output: str, options: Options = DEFAULTS
-) -> TableFamily:
-    """Write every run's report to the `stored_reports`, replacing an earlier one whole."""
-    tables = stored_reports(responses.sparkSession, output)
+def store_reports(built: DataFrame, output: str, key: Sequence[str] = ("run_id",)) -> TableFamily:
+    """Write reports to the `stored_reports`, each replacing an earlier one of its `key` whole."""
+    tables = stored_reports(built.sparkSession, output, key)
     with scratch_scope():
-        built = materialize(reports.build_reports(read_runs(responses, FOR_REPORTS), options))
-        sheets = reports.report_sheets(built)
+        built = materialize(built)
+        sheets = reports.report_sheets(built, key)
         tables.replace(
             reports=built.drop("sheets"),
             sheets=sheets.drop("table"),
-            cells=reports.report_cells(sheets),
+            cells=reports.report_cells(sheets, key),
         )
     return tables
 
 
+def run_report_tables(
+    responses: DataFrame, output: str, options: Options = DEFAULTS
+) -> TableFamily:
+    """Write every run's report to the `stored_reports`, replacing an earlier one whole."""
+    return store_reports(reports.build_reports(read_runs(responses, FOR_REPORTS), options), output)
+
+
 def write_report_files(runs: DataFrame, folder: str, options: Options = DEFAULTS) -> DataFrame:
     """Per run, the `report_name`, `path` and `report_bytes` of a workbook written on evaluation.
 

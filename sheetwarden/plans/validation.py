@@ -82,7 +82,7 @@ def run_dataset_validation(
         else:
             datasets = open_datasets(warehouse, files, open_workbooks)
         validation = validate(datasets, rules)
-        runs = materialize(validation.runs(options, detail_tables=False))
+        runs = materialize(validation.runs(options))
         tables.replace(**_results(validation, runs))
     return tables
 
@@ -103,7 +103,7 @@ def run_workbook_validation(
             F.count_distinct("sheet_name").alias("sheets"),
             F.count_if(F.col("row_no") > HEADER_ROW).alias("data_rows"),
         )
-        measured = validation.runs(options, detail_tables=False).join(extents, "file_id", "left")
+        measured = validation.runs(options).join(extents, "file_id", "left")
         runs = materialize(measured.fillna(0, ["sheets", "data_rows"]))
         responses = runs.select("file_id", response_json(_pointer_to_violations).alias("response"))
         tables.replace(**_results(validation, runs), responses=responses)
@@ -121,7 +121,7 @@ def _pointer_to_violations(finding: Column) -> Column:
 def _results(validation: Validation, runs: DataFrame) -> dict[str, DataFrame]:
     return {
         "verdicts": runs.withColumns(bucket_counts()).drop("findings"),
-        "findings": finding_rows(runs, "file_id").drop("detail_table"),
+        "findings": finding_rows(runs, "file_id"),
         "violations": validation.violations,
     }
 

@@ -18,6 +18,7 @@ from sheetwarden.operators.audit import audit_events
 from sheetwarden.operators.comments import FORM_CONTEXT, with_comment
 from sheetwarden.operators.datasets import DATASET
 from sheetwarden.operators.findings import tally_rules
+from sheetwarden.operators.reports import build_reports
 from sheetwarden.operators.rules import STANDARD_RULES, Rule
 from sheetwarden.operators.skew import across_cores, lookup
 from sheetwarden.operators.submissions import dead_letters, route_deliveries
@@ -25,15 +26,17 @@ from sheetwarden.operators.triage import READY, RETRYABLE, triage
 from sheetwarden.operators.validation import Validation, validate
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.plans.logs import ms_since, write_audit
-from sheetwarden.plans.reporting import write_report_files
+from sheetwarden.plans.reporting import store_reports, write_report_files
 from sheetwarden.plans.validation import open_datasets
 from sheetwarden.sources.files import load_file, save_file, workbook_path
+from sheetwarden.sources.load_table import TableFamily
 from sheetwarden.sources.sinks import append_new, concurrently, not_yet_stored
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_scope
 
+REPORT_KEY = ("issue_key", *DATASET)
 # All that a report and its comment depend on.
-_RUN_KEY = (*DATASET, "issue_key", "file_name", *FORM_CONTEXT)
+_RUN_KEY = (*REPORT_KEY, "file_name", *FORM_CONTEXT)
 _FINDING_KEY = ("delivery_id", "bucket", "seq")
 _REPORT_COLUMNS = ("delivery_id", "issue_key", "report_name", "path", "report_bytes")
 _UPLOAD_COLUMNS = ("delivery_id", "issue_key", "route", "desk_id", "portal_refused")
@@ -74,6 +77,21 @@ class Worker:
         self.process(triage(pending, self.warehouse, self.options))
         return self.read("outcomes")
 
+    def report_tables(self, deliveries: DataFrame) -> TableFamily:
+        """Store what `run` would put in the workbooks as tables, and publish nothing.
+
+        They are the `stored_reports` by `REPORT_KEY` in the folder `report_tables`.
+        """
+        routed = route_deliveries(deliveries, self.options)
+        with scratch_scope():
+            triaged = triage(routed, self.warehouse, self.options)
+            ready = materialize(triaged.where(F.col("status") == READY))
+            validation = validate(open_datasets(self.warehouse, ready), self.rules)
+            runs = self._runs(validation, ready).withColumn("run_id", F.struct(*REPORT_KEY))
+            built = build_reports(validation.for_reports(runs, self.options), self.options)
+            keyed = built.select("run_id.*", "report_name", "sheets")
+            return store_reports(keyed, f"{self.output}/report_tables", REPORT_KEY)
+
     def read(self, table: str) -> DataFrame:
         """One of the Parquet tables, over all its partitions."""
         return self.warehouse.spark.read.parquet(f"{self.output}/{table}")
@@ -93,7 +111,7 @@ class Worker:
             runs = materialize(self._runs(validation, ready))
             elapsed_ms = {"validate": ms_since(started)}
 
-            served = materialize(self._serve(runs, ready))
+            served = materialize(self._serve(validation, runs, ready))
             routed = self._route(served)
             violations = validation.violations
             concurrently(
@@ -122,14 +140,15 @@ class Worker:
         requested = ready.groupBy(*_RUN_KEY).agg(F.min("delivery_id").alias("run_id"))
         return lookup(requested, by_dataset, DATASET, "inner")
 
-    def _serve(self, runs: DataFrame, ready: DataFrame) -> DataFrame:
+    def _serve(self, validation: Validation, runs: DataFrame, ready: DataFrame) -> DataFrame:
         """Each delivery with its run's verdict and comment, and its own copy of the workbook.
 
         Only paths are joined, so the copies of one report are spread over all tasks.
         """
         spark = self.warehouse.spark
         originals = scratch_folder(spark, "reports")
-        written = write_report_files(across_cores(runs, "run_id"), originals, self.options)
+        detailed = across_cores(validation.for_reports(runs, self.options), "run_id")
+        written = write_report_files(detailed, originals, self.options)
         commented = with_comment(tally_rules(runs).join(written, "run_id"), self.options)
         verdict = ["success", "violations", "comment_json"]
         reports = commented.select(*written.columns, *_RUN_KEY, *verdict)
@@ -164,7 +183,7 @@ class Worker:
 
 
 def _findings(served: DataFrame, runs: DataFrame) -> DataFrame:
-    findings = runs.select("run_id", *DATASET, F.inline("findings")).drop("detail_table")
+    findings = runs.select("run_id", *DATASET, F.inline("findings"))
     deliveries = served.select("delivery_id", "run_id")
     return lookup(deliveries, findings, ["run_id"], "inner").drop("run_id")
 

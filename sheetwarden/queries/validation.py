@@ -15,6 +15,7 @@ from sheetwarden.operators.publishing import receipts_as_of
 from sheetwarden.operators.rule_packs import LIMITS, extended_rules, plausibility_rule
 from sheetwarden.operators.rules import ROSTER_SIZE
 from sheetwarden.operators.validation import failed_rule_names, rule_results
+from sheetwarden.options import Options
 from sheetwarden.plans import validation, workbooks
 from sheetwarden.plans.outside_validation import enough_rows, run_outside_validation
 from sheetwarden.plans.worker import Worker
@@ -81,12 +82,7 @@ def check_mandatory(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose key occurs more than once in their sheet."""
     return checks.repeated_keys(_datasets(spark, data_dir)).select(
-        "file_id",
-        "sheet_name",
-        "row_no",
-        F.col("record_id").alias("key_value"),
-        "occurrences",
-        "first_row_no",
+        "file_id", "sheet_name", "row_no", "key_value", "occurrences", "first_row_no"
     )
 
 
@@ -189,6 +185,14 @@ def submission_worker(spark: SparkSession, data_dir: str) -> DataFrame:
     return worker.run(warehouse["queue_deliveries"]).drop("force_revalidation")
 
 
+def worker_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the worker's reports, as of a fixed clock and without any version."""
+    warehouse = Warehouse(spark, data_dir)
+    options = Options(clock="2026-07-01T00:00:00Z", validator_version="unknown")
+    worker = Worker(warehouse, scratch_folder(spark, "worker"), options)
+    return worker.report_tables(warehouse["queue_deliveries"])["cells"]
+
+
 def worker_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every violation that the worker stores, with its rule and place and without a budget."""
     warehouse = Warehouse(spark, data_dir)

@@ -83,7 +83,10 @@ class LoadTable:
         """
         rows = self.history()
         if len(self.loads()) > 1 or self.loads().keys() != parent.loads().keys():
-            rows = rows.join(parent._newest(), [*parent.key, LOAD], "left_semi")
+            # In a struct, null parts of a key match each other.
+            version = F.struct(*parent.key, LOAD)
+            current = parent._newest().select(version.alias("_current"))
+            rows = rows.join(current, version == F.col("_current"), "left_semi")
         return rows.drop(LOAD)
 
     def _newest(self, before: int | None = None) -> DataFrame:

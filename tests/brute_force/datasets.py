@@ -284,6 +284,55 @@ def submission_worker(t):
             yield *origin, "failed" if found else "passed", file_id, dataset_type, found, False
 
 
+def report_sheets(d, cover, budget):
+    """A dataset's report as the rows of each sheet. Only the cover has no row of headers."""
+    checks = {
+        "MissingSheet": (missing_sheets, "sheet dataset_type"),
+        "DuplicateSheetMatches": (duplicate_sheets, "sheet match_count sheet_list"),
+        "Mandatory": (mandatory_gaps, "sheet_name column_name row_no problem"),
+        "UniqueColumn": (repeated_keys, "sheet_name row_no key_value occurrences first_row_no"),
+        "Schema": (schema_violations, "sheet_name row_no column_name problem cell_text"),
+        "CleaningLog": (
+            log_discrepancies,
+            "record_id column_name problem raw_value clean_value logged_value",
+        ),
+    }
+    summary, details, left = [], {}, budget
+    for rule, count in (+Counter(violation_counts(d))).items():
+        severity = "error" if rule in checks else "admin"
+        summary.append((severity, rule, "", "", f"Violations: {count}"))
+        if rule in checks:
+            check, headers = checks[rule]
+            if left > 0:
+                details[f"Details - {rule}"] = [headers.split(), *sorted(check(d))[:left]]
+            left -= count
+    if left < 0:
+        notice = f"Detailed findings have been truncated to the first {budget} rows."
+        summary.insert(0, ("WARNING", "Export Truncated", "", "", notice))
+    headers = "Severity", "Rule", "Sheet Name", "Column Name", "Message"
+    sheets = {"Validation Summary": [headers, *summary]}
+    no_details = {"Detailed Findings": [["Notice"], ["No detailed row-level findings generated."]]}
+    return {"read_me": [[], [cover]]} | sheets | (details or no_details) if summary else sheets
+
+
+def worker_reports(t, budget=50_000):
+    files = {file.file_id: file for file in t.dataset_files}
+    names = {row[0]: row[-1] for row in intake.source_resolve(t)}
+    wanted = {(row[2], *row[4:6]): row[0] for row in submission_worker(t) if row[6] is not None}
+    for (ticket, file_id, dataset_type), delivery_id in wanted.items():
+        cover = (
+            f"Details\nFile Name: Validation_Report_{ticket}.xlsx\n"
+            f"Dataset file: {names[delivery_id]}\nValidation Date: 2026-07-01T00:00:00Z\n"
+            "Service Version: unknown\nValidator Version: unknown\nSpec Version: unknown"
+        )
+        sheets = report_sheets(open_file(t, files[file_id], dataset_type), cover, budget)
+        for sheet_no, (name, rows) in enumerate(sheets.items(), 1):
+            for row_no, row in enumerate(rows):
+                for col_no, cell in enumerate(row, 1):
+                    text = "" if cell is None else str(cell)
+                    yield ticket, file_id, dataset_type, sheet_no, name, row_no, col_no, text
+
+
 def worker_violations(t):
     files = {file.file_id: file for file in t.dataset_files}
     for key in {row[4:6] for row in submission_worker(t) if row[3] == "failed"}:

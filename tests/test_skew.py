@@ -83,7 +83,7 @@ def test_one_huge_sheet_with_one_hot_key(cluster_like, odd, tmp_path):
         Warehouse(cluster_like, odd.root, {"sheet_rows": f"{folder}/sheet_rows.parquet"})
     )
     assert largest_share(datasets.data_rows(datasets.matching())) < 0.3
-    repeats = repeated_keys(datasets).groupBy("record_id", "occurrences", "first_row_no").count()
+    repeats = repeated_keys(datasets).groupBy("key_value", "occurrences", "first_row_no").count()
     assert rows_of(repeats) == [("n/a", 20_000, 2, 20_000)]
 
 

@@ -112,3 +112,11 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
     for master in ("yarn", "local-cluster[2,1,1024]"):
         with pytest.raises(ValueError, match="spark.checkpoint.dir"):
             shared_root(session_on(master))
+
+
+def test_a_family_replaces_and_keeps_groups_whose_key_is_null(spark, output):
+    tables = TableFamily(spark, output, head="heads", key=["key"])
+    for rows in ([(None, 1), (None, 2), ("a", 3)], [(None, 4)], [("b", 5)]):
+        parts = spark.createDataFrame(rows, "key string, value int")
+        tables.replace(heads=parts.select("key").distinct(), parts=parts)
+    assert_same_rows(rows_of(tables["parts"]), [(None, 4), ("a", 3), ("b", 5)])

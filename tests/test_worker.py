@@ -3,12 +3,14 @@
 from collections import Counter
 from pathlib import Path
 
+import pytest
+
 from sheetwarden import Options
 from sheetwarden.plans import worker as worker_module
 from sheetwarden.plans.worker import Worker
 from sheetwarden.streaming.worker import start_worker
-from tests.brute_force.common import group
-from tests.brute_force.datasets import workbook_cells
+from tests.brute_force.common import group, load_tables
+from tests.brute_force.datasets import workbook_cells, worker_reports
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 from tests.landing import Landing
 from tests.odd_tables import LINK, at, body
@@ -48,7 +50,8 @@ def test_all_outputs_agree_after_a_crash_and_a_rerun(odd, output, crash_in):
     for entry in reports:
         outcome = validated[entry["delivery_id"]]
         counted = sum(finding["detail_rows"] or 0 for finding in findings[entry["delivery_id"]])
-        assert counted == detail_rows(entry) == outcome["violations"]
+        unjudged = sum(it["bucket"] == "admin_errors" for it in findings[entry["delivery_id"]])
+        assert counted == detail_rows(entry) + unjudged == outcome["violations"]
     for kind in ("comment", "report"):
         assert sorted(int(item["source_ref"]) for item in outbox[kind]) == sorted(validated)
     for item in outbox["comment"]:
@@ -90,6 +93,31 @@ def test_options_steer_every_stage(odd, table, output):
     assert item["kind"] == "comment" and "upload limit" in item["body"]
 
 
+@pytest.mark.parametrize("budget", [0, 1, 4])
+def test_rules_spend_a_reports_budget_in_order(odd, output, budget):
+    clock = "2026-07-01T00:00:00Z"
+    options = Options(max_detail_rows=budget, clock=clock, validator_version="unknown")
+    tables = Worker(odd, output, options).report_tables(odd["queue_deliveries"])
+    expected = list(worker_reports(load_tables(odd.root), budget))
+    assert any(cell[-1] == "Export Truncated" for cell in expected)
+    assert_same_rows(rows_of(tables["cells"]), expected)
+
+
+def test_each_workbook_holds_the_cells_of_its_stored_report(odd, output):
+    deliveries = odd["queue_deliveries"]
+    Worker(odd, output).report_tables(deliveries)
+    worker = Worker(odd, output, Options(max_detail_rows=5, clock="noon", spec_version="2.1"))
+    stored = group(rows_of(worker.report_tables(deliveries)["cells"]), lambda cell: cell[:3])
+    outcomes = worker.run(deliveries).drop("issue_key")
+    entries = worker.read("reports").join(outcomes, "delivery_id").collect()
+    assert entries
+    for entry in entries:
+        cells = stored[entry["issue_key"], entry["file_id"], entry["dataset_type"]]
+        placed = [(tab, no + (tab != "read_me"), col, text) for *_, tab, no, col, text in cells]
+        filled = ([cell for cell in side if cell[-1]] for side in (report_cells(entry), placed))
+        assert_same_rows(*filled)
+
+
 def test_publishing_follows_receipts_and_is_audited_only_once_done(odd, table, output, crash_in):
     project = odd["service_desks"].where("desk_id = 11").first()["project_key"]
     text = body("K-4", dataset_type="msna", project_key=project)
