@@ -38,6 +38,18 @@ from sheetwarden.llm.frames import text_of
 # characters, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of letters and numbers that came after Unicode 16.0, by which tiktoken splits.
+_NEWER_CODE_POINTS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20
+    18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96
+    1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
+    2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda hit: chr(int(hit[1], 16)), _NEWER_CODE_POINTS) + "]"
+_NEVER_ASSIGNED = "￿"
+
 _ID_BITS = 20
 _PADDING = (1 << _ID_BITS) - 1
 # A row of n bytes costs up to n passes over n columns, so longer pieces take the same merges from
@@ -59,8 +71,8 @@ class BytePairCodec:
     is submitted, and its ranks, fewer than 2 ** 20, are broadcast. There are no special tokens.
     Each row is handled alone, so other columns, repeated rows and empty tables need no care.
 
-    The pattern's letters and numbers are those of the installed `regex` package. Characters newer
-    than the Unicode version of another tokenizer may thus be split differently than it would.
+    The pattern's letters and numbers are those of Unicode 16.0, as in tiktoken. Newer ones are
+    split as unassigned characters, and encoded by their own bytes like any other.
     """
 
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> None:
@@ -113,11 +125,21 @@ def _round_trip(texts: pa.Array, shared: Broadcast, pattern: str) -> pa.Array:
     return structs_of(ids=ids, decoded=_decode(ids, shared))
 
 
+def _split(texts: pa.Array, pattern: str) -> pa.Array:
+    compiled = regex.compile(pattern)
+
+    def pieces_of(text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return compiled.findall(text, concurrent=False)
+        matches = compiled.finditer(regex.sub(_NEWER, _NEVER_ASSIGNED, text))
+        return [text[match.start() : match.end()] for match in matches]
+
+    has_newer = pc.match_substring_regex(texts, _NEWER).to_pylist()
+    return pa.array(map(pieces_of, texts.to_pylist(), has_newer), pa.list_(pa.large_string()))
+
+
 def _encode(texts: pa.Array, shared: Broadcast, pattern: str) -> pa.Array:
-    split = regex.compile(pattern).findall
-    pieces = pa.array(
-        [split(text, concurrent=False) for text in texts.to_pylist()], pa.list_(pa.large_string())
-    )
+    pieces = _split(texts, pattern)
     numbered = pieces.flatten().view(pa.large_binary()).dictionary_encode()
     encoded = _encode_pieces(numbered.dictionary, _Vocabulary(*shared.value)).take(numbered.indices)
     return lists_of(encoded.flatten(), encoded.offsets.to_numpy()[pieces.offsets.to_numpy()])

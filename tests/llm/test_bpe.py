@@ -51,6 +51,16 @@ def test_odd_texts_match_tiktoken_and_decode_back(spark, documents, name):
     assert all(each.decoded == (each.text or "").encode() for each in result)
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it(documents, codec):
+    # An apostrophe joins the character before it only if that is no letter, number or space.
+    probes = [f"{chr(point)}'s" for point in (*range(0xD800), *range(0xE000, 0x40000))]
+    texts = ["".join(probes[start : start + 256]) for start in range(0, len(probes), 256)]
+    encoded = documents([row(0, text) for text in texts]).select(codec.encode("text")).toArrow()
+    encode = encoder_of(queries.RANKS_FILE)
+    pairs = zip(texts, encoded[0].to_pylist(), strict=True)
+    assert [hex(ord(text[0])) for text, ids in pairs if ids != encode(text)] == []
+
+
 def test_null_and_unknown_ids_decode_to_null(spark, codec):
     lists = [[64, 65], [], None, [64, None], [-1], [10**6]]
     table = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>").coalesce(1)
