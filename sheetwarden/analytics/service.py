@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sheetwarden.functions.times import micros_between, millis_between, period_no, utc_date
-from sheetwarden.operators.skew import with_history
+from sheetwarden.operators.skew import lookup, with_history
 
 BURST_GAP_SECONDS = 300
 _HOUR = 3600
@@ -52,14 +52,17 @@ def request_periods(requests: DataFrame) -> DataFrame:
 def chain_bursts(periods: DataFrame) -> DataFrame:
     """Join `request_periods` into bursts: two or more requests, each soon after the one before.
 
-    However busy a ticket is, it has at most one row per period, so its window stays small.
+    Only the period just before can be near enough to go on from, so that one is looked up. Each
+    period then belongs to the last that opened a burst, which is found in slices.
     """
-    in_time = Window.partitionBy("issue_key").orderBy("period")
-    pause = micros_between(F.lag("ended_at").over(in_time), "started_at")
+    following = (F.col("period") + 1).alias("period")
+    ends = periods.select("issue_key", following, F.col("ended_at").alias("previous_end"))
+    goes_on = micros_between("previous_end", "started_at") <= BURST_GAP_SECONDS * 1_000_000
+    opened = F.when(~goes_on.eqNullSafe(True), F.col("period"))
+    placed = lookup(periods, ends, ["issue_key", "period"])
     return (
-        periods.withColumn("after_pause", pause > BURST_GAP_SECONDS * 1_000_000)
-        .withColumn("burst", F.count_if("after_pause").over(in_time))
-        .groupBy("issue_key", "burst")
+        with_history(placed, ["issue_key"], ["period"], latest={"last_opened": opened})
+        .groupBy("issue_key", F.coalesce(opened, "last_opened").alias("burst"))
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),

@@ -40,28 +40,33 @@ def _block() -> Column:
 
 
 @reusable
-def _column_names_in_place() -> Column:
+def column_names(header: str) -> Column:
+    """The folded cells of a header row, with null for blank ones and for repeated names."""
+
     def leftmost(names: Column) -> Column:
         return F.transform(names, lambda name, index: F.when(index_of(names, name) == index, name))
 
-    return let(F.transform(F.coalesce("header", F.array()), folded), leftmost)
+    return let(F.transform(F.coalesce(header, F.array()), folded), leftmost)
 
 
 def sheet_headers(rows: DataFrame) -> DataFrame:
-    """Every sheet with the `blocks` that its rows fall in, and its `header`.
-
-    The header has the folded cells of row 1, with null for blank ones and for repeated names.
-    """
+    """Every sheet with the `blocks` that its rows fall in, and its `header` of `column_names`."""
     blocks = rows.select(*SHEET, _block().alias("block")).distinct()
     first_rows = rows.where(F.col("row_no") == HEADER_ROW).select(*SHEET, "cells")
     return (
         blocks.unionByName(first_rows, allowMissingColumns=True)
         .groupBy(*SHEET)
         .agg(F.collect_list("block").alias("blocks"), F.first("cells", True).alias("header"))
-        .withColumn("header", _column_names_in_place())
+        .withColumn("header", column_names("header"))
     )
 
 
+def lookup_by_block(rows: DataFrame, sheets: DataFrame, how: str) -> DataFrame:
+    """Join spreadsheet rows to a table with one row per sheet, spreading out a huge sheet."""
+    blocks = lookup(rows.select(*SHEET, _block().alias("block")).distinct(), sheets, SHEET, "inner")
+    return lookup(rows, blocks, [*SHEET, "block"], how, computed={"block": _block()})
+
+
 @dataclass(frozen=True)
 class Datasets:
     """What a validation rule gets to see.

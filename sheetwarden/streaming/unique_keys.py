@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetwarden.functions.cells import value_at
-from sheetwarden.operators.datasets import HEADER_ROW, SHEET, Datasets
-from sheetwarden.operators.skew import lookup
+from sheetwarden.operators.datasets import HEADER_ROW, SHEET, Datasets, lookup_by_block
 from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.load_table import LoadTable
 from sheetwarden.sources.sinks import append, concurrently
@@ -52,12 +51,13 @@ def start_key_extraction(
 
         if parked.has_loads(before=batch_id):
             data_rows = data_rows.unionByName(parked.current(before=batch_id))
-        placed = lookup(data_rows, known_sheets, SHEET, "inner")
+        placed = lookup_by_block(data_rows, known_sheets, "inner")
+        waiting = lookup_by_block(data_rows, known_sheets, "left_anti")
         keys = placed.select(*SHEET, "row_no", value_at("key_index").alias("key_value")).dropna()
         concurrently(
             warehouse.spark,
             lambda: append(keys, f"{output}/row_keys"),
-            lambda: parked.replace(lookup(data_rows, known_sheets, SHEET, "left_anti"), batch_id),
+            lambda: parked.replace(waiting, batch_id),
         )
 
     return writer(rows, output, "row_keys", interval).foreachBatch(extract).start()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from sheetwarden import Warehouse
 from sheetwarden.analytics.components import component_roots
+from sheetwarden.analytics.service import chain_bursts, request_periods
 from sheetwarden.operators.checks import repeated_keys
-from sheetwarden.operators.datasets import Datasets
+from sheetwarden.operators.datasets import Datasets, lookup_by_block
 from sheetwarden.operators.skew import flag_first_rows, lookup, lookup_if_set, newest, with_history
 from tests import odd_tables
 from tests.brute_force.common import group
@@ -83,10 +84,24 @@ def test_one_huge_sheet_with_one_hot_key(cluster_like, odd, tmp_path):
         Warehouse(cluster_like, odd.root, {"sheet_rows": f"{folder}/sheet_rows.parquet"})
     )
     assert largest_share(datasets.data_rows(datasets.matching())) < 0.3
+    placed = lookup_by_block(datasets.rows, datasets.sheets, "inner")
+    assert placed.count() == len(rows) and largest_share(placed) < 0.3
     repeats = repeated_keys(datasets).groupBy("key_value", "occurrences", "first_row_no").count()
     assert rows_of(repeats) == [("n/a", 20_000, 2, 20_000)]
 
 
+def test_bursts_of_a_hot_ticket_run_across_slices(cluster_like):
+    # Requests are exactly five minutes apart, and a second more after every 700th.
+    requests = cluster_like.range(2101).selectExpr(
+        "'hot' as issue_key",
+        "timestamp_seconds(300 * id + id div 700) as received_at",
+        "id % 2 = 0 as force_revalidation",
+    )
+    bursts = chain_bursts(request_periods(requests))
+    found = rows_of(bursts.select(F.unix_seconds("started_at"), "requests", "forced"))
+    assert_same_rows(found, [(210_001 * burst, 700, 350) for burst in range(3)])
+
+
 def test_components_of_a_long_shuffled_chain_and_a_hub(spark):
     chain = random.Random(3).sample(range(300), 300)
     edges = [*zip(chain, chain[1:], strict=False), *((2000, leaf) for leaf in range(1000, 1400))]
