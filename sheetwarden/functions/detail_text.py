@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -27,30 +27,45 @@ _STACK_DEPTH = 4000
 
 def detail_json(response: Column) -> Column:
     """Map each top-level list of a JSON object to the compact JSON of every item's details."""
-    return _for_all_details(response, _cell, pa.string())
 
+    def render(members: dict) -> Iterator[tuple[bytes, list]]:
+        for name, items in members.items():
+            yield _cell(name), [None if it is None else _cell(it) for it in _details_of(items)]
 
-def detail_tables(response: Column) -> Column:
-    """Map each top-level list of a JSON object to the detail table of every item in it.
+    return _by_list(response, render, pa.string())
 
-    A table is an array of `(name, cells)` columns. Members of unequal length give one cell,
-    in a column `details`, that holds them all as compact JSON.
+
+def detail_tables(
+    response: Column, lists: Sequence[Sequence[str]], max_rows: int | None = None
+) -> Column:
+    """Map some top-level lists of a JSON object to the detail table of every item in them.
+
+    Each of `lists` gives the names that a list may have, of which the first present counts. The
+    lists share `max_rows` in that order, and later rows are not rendered.
+
+    A table is an array of `(name, cells)` columns; details without a list have none. Members of
+    unequal length give one cell, in a column `details`, that holds them all as compact JSON.
     """
-    return _for_all_details(response, _table, _TABLE)
 
+    def render(members: dict) -> Iterator[tuple[bytes, list]]:
+        rows_left = sys.maxsize if max_rows is None else max_rows
+        for names in lists:
+            name, tables = next((it for it in names if it in members), names[0]), []
+            for details in _details_of(members.get(name)):
+                table = _table(details, rows_left) if details and rows_left else None
+                rows_left -= len(table[0][1]) if table else 0
+                tables.append(table)
+            yield _cell(name), tables
 
-def _for_all_details(response: Column, render: Callable[[dict], Any], kind: pa.DataType) -> Column:
-    by_list = pa.map_(pa.string(), pa.list_(kind))
+    return _by_list(response, render, _TABLE)
 
-    def rendered(item: Any) -> Any:
-        details = item.get("details") if isinstance(item, dict) else None
-        return render(details) if isinstance(details, dict) else None
+
+def _by_list(response: Column, render: Callable[[dict], Iterator], kind: pa.DataType) -> Column:
+    by_list = pa.map_(pa.string(), pa.list_(kind))
 
     def read(text: str) -> list[tuple[bytes, list]]:
         # Numbers are kept as the bytes that spelled them, which also tells them from strings.
-        members = json.loads(text, parse_int=str.encode, parse_float=str.encode)
-        lists = [(name, items) for name, items in members.items() if isinstance(items, list)]
-        return [(_cell(name), [rendered(item) for item in items]) for name, items in lists]
+        return list(render(json.loads(text, parse_int=str.encode, parse_float=str.encode)))
 
     def read_details(responses: pa.Array) -> pa.Array:
         sys.setrecursionlimit(max(sys.getrecursionlimit(), _STACK_DEPTH))
@@ -59,14 +74,22 @@ def _for_all_details(response: Column, render: Callable[[dict], Any], kind: pa.D
     return F.arrow_udf(read_details, from_arrow_type(by_list))(response)
 
 
-def _table(details: dict) -> list[tuple[bytes, list[bytes]]]:
+def _details_of(items: Any) -> Iterator[dict | None]:
+    for item in items if isinstance(items, list) else []:
+        details = item.get("details") if isinstance(item, dict) else None
+        yield details if isinstance(details, dict) else None
+
+
+def _table(details: dict, max_rows: int) -> list[tuple[bytes, list[bytes]]] | None:
+    if not any(isinstance(member, list) for member in details.values()):
+        return None
     columns = {
         name: member if isinstance(member, list) else ["None" if member is None else member]
         for name, member in details.items()
     }
     if len({len(items) for items in columns.values()}) > 1:
         return [(b"details", [_cell(details)])]
-    return [(_cell(name), [_cell(item) for item in items]) for name, items in columns.items()]
+    return [(_cell(name), list(map(_cell, items[:max_rows]))) for name, items in columns.items()]
 
 
 def _cell(value: Any) -> bytes:

@@ -18,12 +18,14 @@ from sheetwarden.functions.columns import let, reusable, struct_of
 from sheetwarden.functions.detail_text import detail_json, detail_tables
 from sheetwarden.functions.json_reading import DOCUMENT, with_document
 from sheetwarden.functions.text import or_text
+from sheetwarden.options import DEFAULTS, Options
 
 BUCKETS = ("admin_errors", "errors", "warnings", "info", "admin_info", "passed")
 FAILING = BUCKETS[:2]
 EXPORTED = BUCKETS[:4]
 # Names that serve, for lists and counters alike, where the plural is absent.
 _SINGULARS = {"admin_errors": "admin_error", "errors": "error", "warnings": "warning"}
+_EXPORTED_NAMES = [(name, _SINGULARS.get(name, name)) for name in EXPORTED]
 
 # Columns of a run, with the members of a response's `metadata` that they come from.
 METADATA = {
@@ -43,10 +45,18 @@ _UNREADABLE = (
     ' "message": "Unreadable validator response"}]}]'
 )
 # Members of a finding that need a second reading, as a variant loses member order and spelling.
-_VERBATIM = {"details": detail_json, "detail_table": detail_tables}
+_VERBATIM = {
+    "details": detail_json,
+    "detail_table": functools.partial(detail_tables, lists=_EXPORTED_NAMES),
+}
 
 
-def read_runs(responses: DataFrame, members: Sequence[str] = (), graded: bool = False) -> DataFrame:
+def read_runs(
+    responses: DataFrame,
+    members: Sequence[str] = (),
+    graded: bool = False,
+    max_table_rows: int | None = None,
+) -> DataFrame:
     """One run per distinct `run_id` of a table or stream, however damaged its response.
 
     Adds `broken`, `success` as the validator stated it, the `METADATA` columns, `findings` and, if
@@ -56,10 +66,13 @@ def read_runs(responses: DataFrame, members: Sequence[str] = (), graded: bool =
     * any of `TEXTS`;
     * `details`, its details object as JSON;
     * `detail_rows`, the number of rows that its details expand to, null if they do not;
-    * `detail_table`, those rows as an array of `(name, cells)` columns.
+    * `detail_table`, those rows as an array of `(name, cells)` columns, for exported findings. With
+      `max_table_rows`, a run's tables hold only so many rows in all; `detail_rows` stays whole.
     """
     detailed = F.when(_has_details(), F.col("response"))
-    verbatim = {name: read(detailed) for name, read in _VERBATIM.items() if name in members}
+    tables = functools.partial(_VERBATIM["detail_table"], max_rows=max_table_rows)
+    readers = _VERBATIM | {"detail_table": tables}
+    verbatim = {name: read(detailed) for name, read in readers.items() if name in members}
     fallback = {
         "broken": F.col("document").isNull(),
         "document": F.coalesce("document", F.parse_json(F.lit(_UNREADABLE))),
@@ -75,6 +88,11 @@ def read_runs(responses: DataFrame, members: Sequence[str] = (), graded: bool =
     return runs if verbatim else runs.dropDuplicates(["run_id"])
 
 
+def read_runs_for_reports(responses: DataFrame, options: Options = DEFAULTS) -> DataFrame:
+    """Runs with all that their reports show, and no detail row beyond the budget."""
+    return read_runs(responses, FOR_REPORTS, max_table_rows=options.max_detail_rows)
+
+
 @reusable
 def _has_details() -> Column:
     lists = DOCUMENT.cast("map<string, array<struct<details: struct<>>>>")

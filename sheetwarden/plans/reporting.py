@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwarden.functions.json_faults import json_fault
 from sheetwarden.operators import publishing, reports
 from sheetwarden.operators.comments import comment_on_runs
 from sheetwarden.operators.findings import finding_rows
-from sheetwarden.operators.responses import FOR_REPORTS, TEXTS, read_runs
+from sheetwarden.operators.responses import TEXTS, read_runs, read_runs_for_reports
 from sheetwarden.operators.skew import across_cores
 from sheetwarden.operators.submissions import route_deliveries
 from sheetwarden.operators.triage import tickets_with_context, triage
@@ -24,7 +25,7 @@ from sheetwarden.sources.workspace import materialize, scratch_scope
 
 
 def response_tables(spark: SparkSession, output: str) -> TableFamily:
-    """`runs`, their `findings`, and in `quarantine` the text of broken responses."""
+    """`runs`, their `findings`, and in `quarantine` each broken response's text and `reason`."""
     return TableFamily(spark, output, head="runs", key=["run_id"])
 
 
@@ -35,10 +36,11 @@ def run_response_ingest(responses: DataFrame, output: str) -> TableFamily:
         parsed = read_runs(responses, (*TEXTS, "details"), graded=True)
         text_if_broken = F.when(F.col("broken"), F.col("response"))
         runs = materialize(parsed.withColumn("response", text_if_broken))
+        broken = runs.where("broken").select("run_id", "issue_key", "response")
         tables.replace(
             runs=runs.drop("response", "broken", "findings"),
             findings=finding_rows(runs),
-            quarantine=runs.where("broken").select("run_id", "issue_key", "response"),
+            quarantine=broken.withColumn("reason", json_fault("response")),
         )
     return tables
 
@@ -68,7 +70,8 @@ def run_report_tables(
     responses: DataFrame, output: str, options: Options = DEFAULTS
 ) -> TableFamily:
     """Write every run's report to the `stored_reports`, replacing an earlier one whole."""
-    return store_reports(reports.build_reports(read_runs(responses, FOR_REPORTS), options), output)
+    runs = read_runs_for_reports(responses, options)
+    return store_reports(reports.build_reports(runs, options), output)
 
 
 def write_report_files(runs: DataFrame, folder: str, options: Options = DEFAULTS) -> DataFrame:
@@ -89,7 +92,8 @@ def run_workbook_export(
 ) -> DataFrame:
     """Write every run's report as a file under `workbooks`; return the whole `manifest`."""
     manifest = LoadTable(responses.sparkSession, f"{output}/manifest", ["run_id"])
-    written = write_report_files(read_runs(responses, FOR_REPORTS), f"{output}/workbooks", options)
+    runs = read_runs_for_reports(responses, options)
+    written = write_report_files(runs, f"{output}/workbooks", options)
     manifest.upsert(written, next_load(manifest))
     return manifest.current()
 

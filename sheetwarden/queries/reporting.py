@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwarden.operators import comments, details, findings, publishing, reports
-from sheetwarden.operators.responses import FOR_REPORTS, METADATA, TEXTS, read_runs
+from sheetwarden.operators.responses import METADATA, TEXTS, read_runs, read_runs_for_reports
 from sheetwarden.operators.submissions import route_deliveries
 from sheetwarden.operators.triage import tickets_with_context, triage
 from sheetwarden.plans import reporting
@@ -101,7 +101,7 @@ def detail_budget(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detail_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of each rule's detail table, stacked over the run's findings within the budget."""
-    sheets = reports.detail_sheets(_runs(spark, data_dir, *FOR_REPORTS))
+    sheets = reports.detail_sheets(read_runs_for_reports(_responses(spark, data_dir)))
     return details.table_cells(sheets, ["run_id", "rule"], "table", headers=True)
 
 
@@ -112,7 +112,7 @@ def detail_wide(
     columns: tuple[str, ...] = ("row", "uuid", "value", "expected", "details"),
 ) -> DataFrame:
     """One rule's detail rows from all reports, as a table with the given columns."""
-    sheets = reports.detail_sheets(_runs(spark, data_dir, *FOR_REPORTS))
+    sheets = reports.detail_sheets(read_runs_for_reports(_responses(spark, data_dir)))
     return reports.widen_details(sheets, rule, list(columns))
 
 

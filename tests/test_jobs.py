@@ -86,6 +86,27 @@ def test_response_ingest_stores_findings_and_replaces_a_run(odd, table, output):
     assert tables["quarantine"].count() == len(broken) - 1
 
 
+def test_the_quarantine_tells_bad_responses_from_those_beyond_the_parser(table, output):
+    # These damaged and outsized responses are made up for the test.
+    outsized = [
+        '{"a": "' + "x" * 20_000_001 + '"}',
+        '{"' + "a" * 50_001 + '": 1}',
+        '{"a": ' + "1" * 5000 + "}",
+        *('{"a":' * depth + "1" + "}" * depth for depth in (1001, 100_000)),
+    ]
+    cases = [
+        (None, "missing"),
+        *((text, "malformed") for text in ("", '{"a": 1', "{} {}", '{"a": NaN}')),
+        ("[{}]", "not_an_object"),
+        ('{"a": 1, "a": 2}', "repeated_name"),
+        *((text, "beyond_parser_limits") for text in outsized),
+    ]
+    rows = [run(run_id, text) for run_id, (text, _) in enumerate(cases)]
+    tables = reporting.run_response_ingest(table("validator_responses", rows), output)
+    reasons = dict(rows_of(tables["quarantine"].select("run_id", "reason")))
+    assert reasons == {run_id: reason for run_id, (_, reason) in enumerate(cases)}
+
+
 def test_a_rerun_replaces_a_report_whole(table, output):
     text = response(errors=[finding("A", {"x": [1, 2]}), finding("B", {"y": [3]})])
     both = table("validator_responses", [run(1, text), run(2, text)])

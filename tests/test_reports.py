@@ -3,10 +3,12 @@
 import json
 import random
 
+import pytest
+
 from sheetwarden import HelpLink, Options
 from sheetwarden.functions.tab_names import tab_names
 from sheetwarden.operators import comments, details, findings, reports
-from sheetwarden.operators.responses import FOR_REPORTS, read_runs
+from sheetwarden.operators.responses import FOR_REPORTS, read_runs, read_runs_for_reports
 from tests.brute_force.common import group
 from tests.brute_force.runs import detail_tabs
 from tests.comparing import assert_same_rows, rows_of
@@ -69,6 +71,23 @@ def test_a_cut_report_keeps_its_whole_summary_but_no_later_columns(table):
     assert "Details - B" not in sheets
 
 
+@pytest.mark.parametrize("budget", [0, 3, 5, 100])
+def test_only_rows_that_a_report_shows_are_rendered(table, budget):
+    buckets = {
+        "passed": [finding("P", {"n": [1, 2]})],
+        "info": [finding("I", {"n": [1, 2, 3, 4]})],
+        "warning": [finding("Scalars", {"n": 1}), finding("Ragged", {"n": [1, 2], "m": [1]})],
+        "error": [finding("Shadowed", {"n": [1, 2, 3]})],
+        "errors": [finding("Empty", {"n": []}), "stray", finding("E", {"n": [1, 2]})],
+    }
+    responses = table("validator_responses", [run(1, json.dumps(buckets))])
+    options = Options(max_detail_rows=budget)
+    runs = read_runs_for_reports(responses, options)
+    tables = [it["detail_table"] for it in runs.first()["findings"] if it["detail_table"]]
+    assert sum(len(columns[0]["cells"]) for columns in tables) == min(budget, 7)
+    assert sheets_by_run(runs, options) == sheets_by_run(read_runs(responses, FOR_REPORTS), options)
+
+
 def test_tab_names_for_many_clashing_rules(spark):
     pick = random.Random(5)
     pieces = ["a", "A", "/", "_1", "_2", "é" * 10, "É" * 10]
