@@ -47,8 +47,8 @@ _NEWER_CODE_POINTS = """
     1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F
     2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
 """
-_NEWER = "[" + regex.sub(r"\s*(\w+)\s*", lambda hit: chr(int(hit[1], 16)), _NEWER_CODE_POINTS) + "]"
-_NEVER_ASSIGNED = "￿"
+_NEWER = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), f"[{_NEWER_CODE_POINTS}]")
+_NEVER_ASSIGNED = chr(0xFFFF)
 
 _ID_BITS = 20
 _PADDING = (1 << _ID_BITS) - 1

@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.brute_force import near_duplicate_groups
-from tests.llm.corpus import CLASHING
+from tests.llm.corpus import CLASHING, row
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, odd_docs, tmp_path):
@@ -29,6 +31,31 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, odd_docs, tmp_path):
     assert ids[4] == ids[3] and all(each.round_trip and each.n_tokens for each in encoded)
 
 
+WORDLESS = [row(None, None, None, None), row(1, None), row(2, "", None), row(3, " \n", source=None)]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", []),
+        ("line_dedup", WORDLESS),
+        ("minhash_near_dedup", WORDLESS),
+        ("source_mixing", []),
+    ],
+)
+def test_a_stage_on_nothing_but_null_and_blank_texts(spark, documents, name, kept):
+    docs = documents(WORDLESS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused")
+    assert result.dtypes == docs.dtypes
+    assert Counter(each[:5] for each in result.collect()) == Counter(kept)
+
+
+def test_null_blank_and_repeated_rows_are_all_tokenized(spark, documents):
+    result = corpus_pipeline.tokenize(spark, documents(WORDLESS * 2), "unused").collect()
+    found = [(each.doc_id, each.n_tokens > 0, each.round_trip) for each in result]
+    assert found == [(doc_id, bool(text), True) for doc_id, text, *_ in WORDLESS * 2]
+
+
 def test_an_empty_table_passes_through_all_stages(spark, documents, tmp_path):
     documents([]).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
