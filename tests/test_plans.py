@@ -70,6 +70,11 @@ def test_scans_leave_out_bulky_columns(plan_of, query, unread):
     assert scans and not any(unread in scan for scan in scans)
 
 
+def test_the_column_profile_reads_the_rows_once(plan_of):
+    plan = plan_of("column_profile")
+    assert (plan.count("FileScan"), plan.count("Exchange ")) == (1, 4)
+
+
 def test_all_rules_share_one_scan_and_shuffle_of_the_rows(cluster_like, odd):
     datasets = Datasets.open(Warehouse(cluster_like, odd.root)).materialized()
     violations = all_violations(datasets, extended_rules(cluster_like.createDataFrame([], LIMITS)))
