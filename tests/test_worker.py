@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from sheetwarden import Options
+from sheetwarden import Options, Warehouse
 from sheetwarden.plans import worker as worker_module
 from sheetwarden.plans.worker import Worker
 from sheetwarden.streaming.worker import start_worker
@@ -13,7 +13,7 @@ from tests.brute_force.common import group, load_tables
 from tests.brute_force.datasets import workbook_cells, worker_reports
 from tests.comparing import assert_same_rows, expected_rows, rows_of
 from tests.landing import Landing
-from tests.odd_tables import LINK, at, body
+from tests.odd_tables import LINK, arrow_table, at, body
 
 
 def delivery(number, text, message_id=None, dequeue_count=1):
@@ -118,6 +118,16 @@ def test_each_workbook_holds_the_cells_of_its_stored_report(odd, output):
         assert_same_rows(*filled)
 
 
+def test_the_copies_of_a_hot_report_are_saved_by_many_tasks(cluster_like, odd, output):
+    rows = [delivery(number, body("K-4", dataset_type="msna")) for number in range(200)]
+    worker = Worker(Warehouse(cluster_like, odd.root), output)
+    worker.run(cluster_like.createDataFrame(arrow_table("queue_deliveries", rows)))
+    reports = worker.read("reports")
+    assert reports.select("path").distinct().count() == len(rows)
+    per_task = reports.groupBy("_metadata.file_name").count()
+    assert max(count for _, count in per_task.collect()) < 0.3 * len(rows)
+
+
 def test_publishing_follows_receipts_and_is_audited_only_once_done(odd, table, output, crash_in):
     project = odd["service_desks"].where("desk_id = 11").first()["project_key"]
     text = body("K-4", dataset_type="msna", project_key=project)
