@@ -26,6 +26,10 @@ class Folder:
         found = self._fs.globStatus(self._to_path(self._path, pattern)) or []
         return [status.getPath().toString() for status in found]
 
+    def holds(self, name: str) -> bool:
+        """Whether a file or folder of this name lies here."""
+        return self._fs.exists(self._to_path(self._path, name))
+
     def has_data(self) -> bool:
         """Whether anything but markers and unfinished writes lies here."""
         if not self._fs.exists(self._path):

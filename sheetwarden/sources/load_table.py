@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,11 +36,13 @@ class LoadTable:
         self._full_every = full_every
         self._schema: StructType | None = None
 
-    def loads(self) -> dict[int, str]:
-        """The folder of every complete load, by ascending number."""
-        markers = Folder(self._spark, self._path).glob("load-*/_SUCCESS")
-        folders = sorted(marker.rpartition("/")[0] for marker in markers)
-        return {int(folder.split("-")[-3]): folder for folder in folders}
+    def loads(self, since: int = 0) -> dict[int, str]:
+        """The folder of every complete load from number `since` on, by ascending number."""
+        return dict(sorted(itertools.takewhile(lambda it: it[0] >= since, self._newest_first())))
+
+    def last_load(self) -> int:
+        """The number of the newest complete load, or -1."""
+        return next((load for load, _ in self._newest_first()), -1)
 
     def append(self, rows: DataFrame, load: int) -> DataFrame:
         """Store `rows` as load number `load`, unless it exists; return the load as stored."""
@@ -59,11 +62,11 @@ class LoadTable:
 
     def has_loads(self, before: int | None = None) -> bool:
         """Whether there is anything to read, optionally only among loads below `before`."""
-        return bool(self._needed_folders(before))
+        return any(self._newest_first(before))
 
     def read_load(self, load: int) -> DataFrame:
         """The rows of one load."""
-        return self._read(self.loads()[load]).drop(LOAD)
+        return self._read(self.loads(since=load)[load]).drop(LOAD)
 
     def history(self, before: int | None = None) -> DataFrame:
         """The stored rows with their `load_no`, superseded ones included."""
@@ -81,8 +84,8 @@ class LoadTable:
 
         Write the parent last: its row then replaces a whole group here, even by an empty one.
         """
-        rows = self.history()
-        if len(self.loads()) > 1 or self.loads().keys() != parent.loads().keys():
+        rows, loads = self.history(), self.loads()
+        if len(loads) > 1 or loads.keys() != parent.loads().keys():
             # In a struct, null parts of a key match each other.
             version = F.struct(*parent.key, LOAD)
             current = parent._newest().select(version.alias("_current"))
@@ -97,15 +100,25 @@ class LoadTable:
         newest = F.max_by(F.struct(*rows.columns), LOAD).alias("row")
         return rows.groupBy(*self.key).agg(newest).select("row.*")
 
+    def _newest_first(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """Complete loads with their folders. A marker is looked up when its load is reached."""
+        for folder in sorted(Folder(self._spark, self._path).glob("load-*"), reverse=True):
+            load = int(folder.split("-")[-3])
+            if (before is None or load < before) and Folder(self._spark, folder).holds("_SUCCESS"):
+                yield load, folder
+
     def _needed_folders(self, before: int | None) -> list[str]:
-        folders = [path for load, path in self.loads().items() if before is None or load < before]
-        full = [place for place, folder in enumerate(folders) if folder.endswith("-full")]
-        return folders[max(full, default=0) :]
+        folders = []
+        for _, folder in self._newest_first(before):
+            folders.append(folder)
+            if folder.endswith("-full"):
+                break
+        return folders[::-1]
 
     def _write(self, rows: DataFrame, load: int, extent: str) -> DataFrame:
         numbered = _numbered(rows, load)
         self._schema = numbered.schema
-        loads = self.loads()
+        loads = self.loads(since=load)
         if load not in loads:
             if load < max(loads, default=0):
                 raise ValueError(f"load {load} comes too late for {self._path}")
@@ -124,7 +137,7 @@ def _numbered(rows: DataFrame, load: int) -> DataFrame:
 
 def next_load(*tables: LoadTable) -> int:
     """A load number above all that these tables have."""
-    return 1 + max((load for table in tables for load in table.loads()), default=-1)
+    return 1 + max((table.last_load() for table in tables), default=-1)
 
 
 class TableFamily:

@@ -33,7 +33,7 @@ def upsert_updates(stream: DataStreamWriter, table: LoadTable) -> StreamingQuery
     """Keep `table` equal to a streaming aggregate, writing only the rows that a batch changes."""
 
     def store(changes: DataFrame, batch_id: int) -> None:
-        if batch_id in table.loads():
+        if batch_id in table.loads(since=batch_id):
             # A replayed batch must still be computed, for Spark to commit its state.
             changes.write.save(format="noop", mode="append")
         else:

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from sheetwarden import Warehouse
+from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.load_table import LoadTable, TableFamily
 from sheetwarden.sources.sinks import append, append_new, read_back
 from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_scope, shared_root
@@ -78,6 +79,17 @@ def test_readers_skip_the_loads_before_a_full_one(spark, pairs, output):
     assert_same_rows(rows_of(table.current()), expected)
 
 
+def test_loads_before_a_full_one_are_not_even_probed(spark, pairs, output, monkeypatch):
+    table = LoadTable(spark, output, ["key"], full_every=2)
+    for load in range(3):
+        table.upsert(pairs(("a", load)), load)
+    folders, probed, holds = table.loads(), set(), Folder.holds
+    monkeypatch.setattr(Folder, "holds", lambda it, name: probed.add(it.uri) or holds(it, name))
+    table.upsert(pairs(("b", 3)), 3)
+    assert_same_rows(rows_of(table.current()), [("a", 2), ("b", 3)])
+    assert [load for load, folder in folders.items() if folder in probed] == [2]
+
+
 def test_a_family_replaces_groups_whole_or_not_at_all(spark, pairs, output):
     family = TableFamily(spark, output, head="heads", key=["key"])
     first_parts = [("a", 1), ("a", 2), ("b", 1), ("c", 1)]
