@@ -60,6 +60,21 @@ def budget_details(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     )
 
 
+def rule_details(runs: DataFrame, rule: str, options: Options = DEFAULTS) -> DataFrame:
+    """The `table` of one rule in each report. Of other rules' details only the sizes go along."""
+    is_own = F.col("rule") == rule
+    findings = exported_findings(runs).dropna(subset="detail_rows")
+    narrow = findings.withColumn("detail_table", F.when(is_own, F.col("detail_table")))
+    parts = F.sort_array(F.collect_list(F.struct("position", "kept_rows", "detail_table")))
+    return (
+        with_budget(narrow, options)
+        .where(is_own & (F.col("rows_before") < options.max_detail_rows))
+        .groupBy("run_id")
+        .agg(parts.alias("parts"))
+        .select("run_id", stack_tables(F.col("parts")).alias("table"))
+    )
+
+
 def stack_tables(parts: Column) -> Column:
     """Stack an array of `(kept_rows, detail_table)` into one table, aligning columns by name.
 

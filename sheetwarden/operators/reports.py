@@ -146,8 +146,8 @@ def detail_sheets(runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
     return sheets.drop("position")
 
 
-def widen_details(sheets: DataFrame, rule: str, columns: list[str]) -> DataFrame:
-    """One rule's rows from all `detail_sheets`, with a column `detail_<name>` per name given."""
+def widen_details(tables: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows of `rule_details`, with a column `detail_<name>` per name given."""
 
     def cells(name: str) -> Column:
         return F.coalesce(F.get("table.cells", index_of("table.name", name)), F.array())
@@ -157,7 +157,7 @@ def widen_details(sheets: DataFrame, rule: str, columns: list[str]) -> DataFrame
         F.col("table")[0]["cells"].alias("any"),
         *(cells(name).alias(f"c{place}") for place, name in enumerate(columns)),
     )
-    flat = sheets.where(F.col("rule") == rule).select("run_id", F.posexplode(rows))
+    flat = tables.select("run_id", F.posexplode(rows))
     return flat.select(
         "run_id",
         (F.col("pos") + 1).cast("bigint").alias("row_no"),

@@ -112,8 +112,8 @@ def detail_wide(
     columns: tuple[str, ...] = ("row", "uuid", "value", "expected", "details"),
 ) -> DataFrame:
     """One rule's detail rows from all reports, as a table with the given columns."""
-    sheets = reports.detail_sheets(read_runs_for_reports(_responses(spark, data_dir)))
-    return reports.widen_details(sheets, rule, list(columns))
+    runs = read_runs_for_reports(_responses(spark, data_dir))
+    return reports.widen_details(details.rule_details(runs, rule), list(columns))
 
 
 def sheet_names(spark: SparkSession, data_dir: str) -> DataFrame:
