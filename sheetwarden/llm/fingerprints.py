@@ -5,7 +5,8 @@ hash of its sorted distinct terms in that lexicon, so word order, filler words a
 leave it alone. Further signatures use random parts of the lexicon, and outlast edits to terms
 outside their part (Kolcz, Chowdhury and Alspector, "Improved robustness of signature-based
 near-replica detection via lexicon randomization", 2004). The parts shrink step by step, so that
-the share of equal signatures falls gradually as texts drift apart.
+the share of equal signatures falls gradually as texts drift apart. The first signatures serve as
+keys to group near copies by; the last ones rest on a term or two, and only grade likeness.
 
 A term is a run of letters, digits and non-ASCII characters, in lower case.
 """
@@ -64,7 +65,7 @@ class Signatures:
     """
 
     count: int = 32
-    shrink: float = 0.82
+    shrink: float = 0.7
     min_terms: int = 5
     seed: int = 0
 
@@ -102,9 +103,10 @@ def add_fingerprint(
 ) -> DataFrame:
     """Add, or replace, `output`: the signatures of the whole `text` in hex, joined by colons.
 
-    A signature is left empty if its part of the lexicon holds none of the terms. A text without
-    any term has just the hash of its bytes, and null counts as empty. Equal texts have equal
-    fingerprints. Every row is kept, also repeated ones.
+    A part of the lexicon that holds none of the terms is widened until it takes one in. Such a
+    signature has 8 digits instead of 16. A text without any term has just the hash of its bytes,
+    and null counts as empty. Equal texts have equal fingerprints. Every row is kept, also
+    repeated ones.
     """
     if lexicon.shared is not None:
         sign = functools.partial(_sign_by_broadcast, lexicon=lexicon.shared, signatures=signatures)
@@ -167,20 +169,27 @@ def _sign(texts: pa.Array, lexicon: np.ndarray, signatures: Signatures) -> pa.Ar
     kept = np.flatnonzero(in_lexicon | np.repeat(too_few, np.diff(offsets)))
     held, offsets = held[kept], kept.searchsorted(offsets)
 
-    columns = []
+    signed, columns = terms[held], []
     for number in range(signatures.count):
         salt = xxhash.xxh3_64_intdigest(f"{signatures.seed} {number}".encode())
         draws = chain_hashes(terms.view(np.uint64) ^ np.uint64(salt), terms.view(np.uint64))
-        chosen = np.flatnonzero((draws / 2.0**64 <= signatures.shrink**number)[held])
-        columns.append(_hash_runs(terms[held[chosen]], chosen.searchsorted(offsets)))
+        share = signatures.shrink**number
+        columns.append(_sign_part(signed, (draws / 2.0**64)[held], offsets, share))
     for row in np.flatnonzero(np.diff(offsets) == 0):
         columns[0][row] = xxhash.xxh3_64_hexdigest(texts[row].as_py().encode())
     return pa.array([_SEPARATOR.join(row) for row in zip(*columns, strict=True)], pa.string())
 
 
-def _hash_runs(terms: np.ndarray, offsets: np.ndarray) -> list[str]:
-    data = terms.astype("<i8").tobytes()
+def _sign_part(
+    terms: np.ndarray, draws: np.ndarray, offsets: np.ndarray, share: float
+) -> list[str]:
+    """Hash the terms of each text whose draws lie within `share`, or else that of least draw."""
+    least = np.minimum.reduceat(np.append(draws, 1), offsets[:-1])
+    chosen = np.flatnonzero(draws <= np.repeat(np.maximum(least, share), np.diff(offsets)))
+    data = terms[chosen].astype("<i8").tobytes()
+    runs = itertools.pairwise((8 * chosen.searchsorted(offsets)).tolist())
+    digits = np.where(least > share, 8, 16).tolist()
     return [
-        xxhash.xxh3_64_hexdigest(data[start:stop]) if start < stop else ""
-        for start, stop in itertools.pairwise((8 * offsets).tolist())
+        xxhash.xxh3_64_hexdigest(data[start:stop])[:length] if start < stop else ""
+        for (start, stop), length in zip(runs, digits, strict=True)
     ]

@@ -5,11 +5,13 @@ import re
 import struct
 from collections import Counter
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from sheetwarden.llm.fingerprints import add_fingerprint, build_lexicon, likeness
+from sheetwarden.llm.batches import chain_hashes
+from sheetwarden.llm.fingerprints import Signatures, add_fingerprint, build_lexicon, likeness
 from tests.llm.corpus import odd_rows, row, words
 
 
@@ -39,6 +41,39 @@ def test_the_first_signature_hashes_the_sorted_terms_within_the_band(odd_docs, l
         assert each.fingerprint.split(":")[0] == xxhash.xxh3_64_hexdigest(data)
 
 
+def signature_of(terms, number):
+    hashes = np.array(terms, np.int64).view(np.uint64)
+    salt = np.uint64(xxhash.xxh3_64_intdigest(f"0 {number}".encode()))
+    draws = dict(zip(terms, chain_hashes(hashes ^ salt, hashes) / 2.0**64))
+    part = [term for term in terms if draws[term] <= Signatures().shrink ** number]
+    signed = part or [min(terms, key=draws.get)]
+    return xxhash.xxh3_64_hexdigest(struct.pack(f"<{len(signed)}q", *signed))[: 16 if part else 8]
+
+
+def test_every_signature_hashes_its_part_of_the_lexicon_widened_if_need_be(odd_docs, lexicon):
+    band = {each.term for each in lexicon.terms.collect()}
+    for each in add_fingerprint(odd_docs, lexicon).collect():
+        terms, found = terms_of(each.text), each.fingerprint.split(":")
+        if signed := sorted(terms & band if len(terms & band) >= 5 else terms):
+            assert found == [signature_of(signed, number) for number in range(32)]
+        else:
+            assert found[1:] == [""] * 31
+
+
+def test_texts_of_any_length_are_recognised_by_half_their_words(spark, sample_dir, sample_rows):
+    texts = [parts for _, text, *_ in sample_rows if len(set(parts := text.split())) >= 40]
+    versions = [
+        [" ".join(each) for each in (own, own[: len(own) // 2] + other[: len(own) // 2], other)]
+        for own, other in zip(texts, texts[1:])
+    ]
+    probes = spark.createDataFrame(versions, "own string, spliced string, other string")
+    lexicon = build_lexicon(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    for name in probes.columns:
+        probes = add_fingerprint(probes, lexicon, text=name, output=name)
+    nearer = likeness("own", "spliced") > likeness("own", "other")
+    assert np.mean(probes.select(nearer).collect()) >= 0.97
+
+
 def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(odd_docs, lexicon):
     joined = build_lexicon(odd_docs, max_broadcast_terms=10)
     assert joined.shared is None
