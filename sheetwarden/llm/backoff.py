@@ -10,7 +10,8 @@ travel back and are summed per document. No table is pruned, collected or broadc
 
 Documents are handled in blocks of a few megabytes. A block sends each of its n-grams once, with
 its count, so the commonest n-gram of all is one value per block. What a block sends to one
-partition is one row of arrays, and the answer lists bare counts in the same order.
+partition is one row of arrays, and the answer lists bare counts in the same order. As every block
+holds the commonest n-grams, blocks are summed in a tree of teams, and no task hears from them all.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sheetwarden.llm.batches import (
     chain_hashes,
@@ -39,6 +41,7 @@ from sheetwarden.llm.batches import (
 from sheetwarden.llm.frames import checkpoint, text_of
 
 _EXPLODED = "part int, block bigint, ngrams array<bigint>, counts array<int>"
+_SUMMED = "part int, block bigint, ngrams array<bigint>, counts array<bigint>"
 _JOINED = "part int, block bigint, counts array<bigint>"
 _SCORED = "doc_id bigint, n_words bigint, log10_score double, matched array<bigint>"
 
@@ -50,6 +53,7 @@ def score_documents(
     backoff: float = 0.4,
     block_bytes: int = 1 << 22,
     partition_words: int = 1 << 20,
+    team_blocks: int = 1 << 16,
 ) -> DataFrame:
     """Score every row's whole `text` by the counts over all texts of `training`.
 
@@ -64,23 +68,33 @@ def score_documents(
     - `matched`: the words that were unknown, then those matched by 1, 2, ... `order` words.
     - `perplexity`: `10 ** -(log10_score / n_words)`.
 
-    A null or blank text has no words, scores 0 and has a null perplexity. `block_bytes` and
-    `partition_words` size the work of a task and have no bearing on the result.
+    A null or blank text has no words, scores 0 and has a null perplexity. An empty table gives an
+    empty result. `block_bytes`, `partition_words` and `team_blocks` size the work of a task and
+    have no bearing on the result.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
+    if team_blocks < 2:
+        raise ValueError("team_blocks must be at least 2")
     blocks = _blocks(docs, block_bytes)
     counted, leave_out = blocks, training is None
     if not leave_out:
         counted = _blocks(training.select(F.lit(0).alias("doc_id"), "text"), block_bytes)
-    total = counted.agg(F.sum("n_words")).first()[0] or 0
-    parts = total // partition_words + 1
+    (total, counted_blocks), (scored_words, scored_blocks) = (
+        side.agg(F.zeroifnull(F.sum("n_words")), F.count("*")).first() for side in (counted, blocks)
+    )
+    parts = max(total, scored_words) // partition_words + 1
+    senders = max(counted_blocks, scored_blocks)
+
+    def with_counts(length: int) -> DataFrame:
+        wanted = _exploded(blocks, length, parts)
+        # When a corpus is scored by itself, both sides read one shuffle.
+        seen = wanted if leave_out else _exploded(counted, length, parts)
+        answers = checkpoint(_answers(wanted, seen, senders, team_blocks, _JOINED))
+        return answers.withColumn("length", F.lit(length))
 
     # One order at a time, so that only one of the large shuffles is ever on disk.
-    joined = [
-        checkpoint(_with_counts(blocks, counted, length, parts)).withColumn("length", F.lit(length))
-        for length in range(order, 0, -1)
-    ]
+    joined = [with_counts(length) for length in range(order, 0, -1)]
 
     def sum_per_document(block: pa.Table, counts: pa.Table) -> pa.Table:
         return _score_block(block, counts, order, backoff, total, leave_out)
@@ -102,17 +116,40 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     return checkpoint(packed.withColumn("block", F.monotonically_increasing_id()))
 
 
-def _with_counts(blocks: DataFrame, counted: DataFrame, length: int, parts: int) -> DataFrame:
+def _exploded(blocks: DataFrame, length: int, parts: int) -> DataFrame:
     def explode_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, words in zip(batch["block"].to_pylist(), batch["words"], strict=True):
                 yield _explode(block, _unpack(words), length, parts)
 
-    exploded = blocks.mapInArrow(explode_ngrams, _EXPLODED)
-    # When a corpus is scored by itself, both sides read one shuffle.
-    seen = exploded if counted is blocks else counted.mapInArrow(explode_ngrams, _EXPLODED)
-    sides = [side.toDF(*side.columns).groupBy("part") for side in (exploded, seen)]
-    return sides[0].cogroup(sides[1]).applyInArrow(_join_to_count_table, _JOINED)
+    return blocks.mapInArrow(explode_ngrams, _EXPLODED)
+
+
+def _answers(
+    wanted: DataFrame, seen: DataFrame, senders: int, team_blocks: int, schema: str
+) -> DataFrame:
+    """The rows of `wanted`, with the counts of their n-grams over all that was `seen`.
+
+    More `senders` than one team holds are salted into teams. Each sums its n-grams, asks for them
+    as if it were one block, and then serves as the count table of its members.
+    """
+    keys, names = ["part"], StructType.fromDDL(schema).names
+    if (teams := -(-senders // team_blocks)) > 1:
+        keys, team = ["part", "team"], F.pmod(F.xxhash64("block"), teams)
+
+        def summed(side: DataFrame) -> DataFrame:
+            return side.withColumn("team", team).groupBy(*keys).applyInArrow(_sum_team, _SUMMED)
+
+        asking = summed(wanted)
+        telling = asking if seen is wanted else summed(seen)
+        totals = _answers(asking, telling, teams, team_blocks, _SUMMED)
+        wanted, seen = wanted.withColumn("team", team), totals.withColumnRenamed("block", "team")
+
+    def join_to_count_table(asked: pa.Table, told: pa.Table) -> pa.Table:
+        return _with_totals(asked, told).select(names)
+
+    sides = [side.toDF(*side.columns).groupBy(*keys) for side in (wanted, seen)]
+    return sides[0].cogroup(sides[1]).applyInArrow(join_to_count_table, schema)
 
 
 def _pack(docs: pa.RecordBatch) -> pa.RecordBatch:
@@ -157,19 +194,29 @@ def _explode(block: int, words: dict[str, pa.Array], length: int, parts: int) ->
     )
 
 
-def _join_to_count_table(exploded: pa.Table, seen: pa.Table) -> pa.Table:
-    """Within one hash partition: group and sum what was `seen`, and left join `exploded` to it."""
+def _count_table(seen: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams that were `seen`, in order, and the sum of the counts of each."""
     ngrams = pc.list_flatten(seen["ngrams"]).to_numpy()
     by_hash = ngrams.argsort(kind="stable")
     offsets = run_offsets(ngrams[by_hash])
-    known = ngrams[by_hash[offsets[:-1]]]
     totals = np.diff(offsets_of(pc.list_flatten(seen["counts"]).to_numpy()[by_hash])[offsets])
+    return ngrams[by_hash[offsets[:-1]]], totals
+
+
+def _sum_team(members: pa.Table) -> pa.Table:
+    ngrams, counts = (lists_of(each, [0, len(each)]) for each in _count_table(members))
+    team = members.select(["part", "team"]).slice(0, 1).rename_columns(["part", "block"])
+    return team.append_column("ngrams", ngrams).append_column("counts", counts)
+
 
+def _with_totals(exploded: pa.Table, seen: pa.Table) -> pa.Table:
+    """Within one hash partition: left join `exploded` to the count table of what was `seen`."""
+    known, totals = _count_table(seen)
     wanted = pc.list_flatten(exploded["ngrams"]).to_numpy()
     nearest = known.searchsorted(wanted)
     counts = np.append(totals, 0)[nearest] * (np.append(known, 0)[nearest] == wanted)
     rows = offsets_of(pc.list_value_length(exploded["ngrams"]).to_numpy())
-    return exploded.select(["part", "block"]).append_column("counts", lists_of(counts, rows))
+    return exploded.drop_columns("counts").append_column("counts", lists_of(counts, rows))
 
 
 def _score_block(

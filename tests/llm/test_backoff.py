@@ -33,6 +33,14 @@ def test_another_corpus_can_supply_the_counts(documents, odd_docs, training):
     assert_scores([each[:4] for each in result], odd_rows(), texts, order=2, backoff=0.5)
 
 
+@pytest.mark.parametrize("training", [None, odd_rows()[:66]], ids=["itself", "another corpus"])
+def test_blocks_summed_in_a_tree_of_teams_score_the_same(documents, odd_docs, training):
+    sizes = {"block_bytes": 1000, "partition_words": 12_000, "team_blocks": 5}
+    result = score_documents(odd_docs, training and documents(training), 2, **sizes).collect()
+    texts = training and [text for _, text, *_ in training]
+    assert_scores([each[:4] for each in result], odd_rows(), texts, order=2)
+
+
 @pytest.mark.parametrize("rows", [[], [row(1, None)]], ids=["no rows", "no words"])
 def test_a_corpus_without_words_scores_nothing(documents, rows):
     assert_scores([each[:4] for each in score_documents(documents(rows)).collect()], rows)
