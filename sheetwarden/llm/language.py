@@ -33,6 +33,8 @@ STRETCH_BYTES = 256
 
 _EXCERPT_CHARS = 512
 _MAX_SAMPLE_TEXTS = 2048
+# With so many more draws to rank, a sample of any size comes out short with a chance below 1e-20.
+_SPARE_DRAWS = 64
 # What it takes to state a phrase's length, besides its place in the sample.
 _LENGTH_BITS = 8
 _SPACE = ord(" ")
@@ -67,11 +69,7 @@ def fit_languages(
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
         .withColumn("draw", F.xxhash64("text"))
     )
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = usable.select("lang", "draw").distinct().withColumn("place", place)
-    chosen = checkpoint(drawn.where(F.col("place") <= sample_texts))
-    if (languages := chosen.where("place = 1").count()) > max_languages:
-        raise ValueError(f"{languages} languages are labelled; max_languages is {max_languages}")
+    chosen = _least_draws(usable.select("lang", "draw"), sample_texts, max_languages)
 
     leeway = F.greatest(F.char_length("text") - _EXCERPT_CHARS + 1, F.lit(1))
     excerpt = F.substring("text", (F.pmod("draw", leeway) + 1).cast("int"), _EXCERPT_CHARS)
@@ -122,6 +120,25 @@ def keep_identified(
     return identify_language(docs, automata, name).where(accepted).drop(name)
 
 
+def _least_draws(draws: DataFrame, count: int, max_languages: int) -> DataFrame:
+    """The `count` least distinct draws of each language.
+
+    Draws are uniform, so a language's size tells how low they lie. Only about twice as many as
+    are wanted reach the task that ranks them, whatever the number of rows or partitions.
+    """
+    distinct = checkpoint(draws.distinct())
+    sizes = distinct.groupBy("lang").count()
+    if (languages := sizes.count()) > max_languages:
+        raise ValueError(f"{languages} languages are labelled; max_languages is {max_languages}")
+    expected_place = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    is_low = expected_place <= 2 * count + _SPARE_DRAWS
+    low = distinct.join(F.broadcast(sizes), "lang").where(is_low)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw")).alias("place")
+    chosen = checkpoint(low.select("lang", "draw", place).where(F.col("place") <= count))
+    release(distinct)
+    return chosen
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts in lower case, with one space for each run of ASCII that holds no letter."""
     data, offsets = bytes_of(pc.utf8_lower(texts))

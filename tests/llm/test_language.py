@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from sheetwarden.llm import cuckoo, language, queries
 from sheetwarden.llm.language import fit_languages, identify_language, keep_identified
@@ -80,6 +81,18 @@ def test_a_tie_goes_to_the_first_language(documents):
     assert (found.lang, found.margin) == ("yy", 0)
 
 
+@pytest.mark.parametrize("count", [1, 256])
+def test_the_sample_is_the_least_draws_of_hot_and_rare_languages(spark, count):
+    number = F.col("id") % 20_000
+    lang = F.when(number < 3, "rare").when(number < 700, "small").otherwise("hot")
+    draws = spark.range(30_000).select(lang.alias("lang"), F.xxhash64(number).alias("draw"))
+    ordered = sorted(set(draws.collect()))
+    chosen = sorted(language._least_draws(draws, count, 3).select("lang", "draw").collect())
+    for name in ("rare", "small", "hot"):
+        least = [each for each in ordered if each.lang == name][:count]
+        assert [each for each in chosen if each.lang == name] == least
+
+
 def test_too_many_languages_are_refused(odd_docs):
     with pytest.raises(ValueError, match="3 languages"):
         fit_languages(odd_docs, max_languages=2)
