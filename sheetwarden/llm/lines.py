@@ -23,15 +23,17 @@ _BLANKS = " \t\x0b\x0c\r"
 
 
 def remove_repeated_lines(
-    docs: DataFrame, min_lines: int = 2, min_chars: int = 40, output: str = "lines"
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 40, output: str = "lines"
 ) -> DataFrame:
     """Delete from each whole `text` the runs of lines that occur earlier in the corpus.
 
-    A run counts if it has `min_lines` lines or `min_chars` characters, so that a lone "Yes." or
-    closing brace stays. Lines end at line feeds and are compared exactly. Blank lines are skipped
-    when comparing, and go only from within a deleted run. Earlier means a smaller `doc_id`, nulls
-    last, and then a smaller line number. Rows with one id are ordered by a hash of their text. Rows
-    equal in both are one document, and all get its result. A line's first occurrence always stays.
+    By default every later copy of a line goes, however short. With a greater `min_lines`, a run
+    counts only if it has that many lines or `min_chars` characters.
+
+    Lines end at line feeds and are compared exactly. Blank lines are skipped when comparing, and go
+    only from within a deleted run. A line's first occurrence always stays. Earlier means a smaller
+    `doc_id`, nulls last, and then a smaller line number. Rows with one id are ordered by a hash of
+    their text. Rows equal in both are one document, and all get its result.
 
     Every row is returned with all its columns; a null or empty text stays as it is. The struct
     `output` is added, or replaced:
@@ -104,10 +106,11 @@ def _later_copies(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFr
     def end_of_copy(length: int) -> Column:
         run = Window.partitionBy("seq").orderBy("pos").rowsBetween(0, length - 1)
         is_copy = F.least("remaining", F.col("new_from") - 1) >= length
-        counts = F.lit(True) if length == min_lines else F.sum("chars").over(run) >= min_chars
+        counts = F.lit(True) if length >= min_lines else F.sum("chars").over(run) >= min_chars
         return F.when(is_copy & counts, F.max("line_no").over(run))
 
-    lengths, ranks = range(min_lines, 0, -1), checkpoint(common_prefixes(suffixes))
+    # It takes runs of two lines to cover the blank lines within a copy.
+    lengths, ranks = range(max(min_lines, 2), 0, -1), checkpoint(common_prefixes(suffixes))
     firsts = ranks.select("seq", "pos", "longest_repeat")
     covered = F.flatten(F.collect_list(F.sequence("line_no", "last_line_no")))
     return (
