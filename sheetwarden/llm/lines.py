@@ -33,7 +33,7 @@ def remove_repeated_lines(
     Lines end at line feeds and are compared exactly. Blank lines are skipped when comparing, and go
     only from within a deleted run. A line's first occurrence always stays. Earlier means a smaller
     `doc_id`, nulls last, and then a smaller line number. Rows with one id are ordered by a hash of
-    their text. Rows equal in both are one document, and all get its result.
+    their text and then of all their columns, so of repeated rows just one keeps its lines.
 
     Every row is returned with all its columns; a null or empty text stays as it is. The struct
     `output` is added, or replaced:
@@ -47,7 +47,8 @@ def remove_repeated_lines(
     lines = sequences.select("seq", F.posexplode("lines").alias("pos", "line"))
     suffixes = rank_suffixes(lines.select("seq", "pos", "line.*"))
     found = _later_copies(suffixes, min_lines, min_chars)
-    edits = checkpoint(found.join(sequences.select("seq", "key"), "seq"))
+    edits = checkpoint(found.join(sequences.select("seq", "key", "is_repeat"), "seq"))
+    rows = _keyed_rows(docs, sequences.where("is_repeat").select("key"))
     release(sequences, suffixes)
 
     deleted = F.coalesce("deleted", F.array().cast("array<int>"))
@@ -55,16 +56,35 @@ def remove_repeated_lines(
     report = struct_of(deleted=deleted, longest_repeat=F.zeroifnull("longest_repeat"))
     edited = F.col("doc").withField("text", F.coalesce(text, "doc.text"))
     with_report = edited.withField(f"`{output}`", report).alias("doc")
-    rows = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
     # Hashing the edits spares sorting the texts. They unpack to many times their stored size,
     # which is all that the planner would judge a broadcast by.
-    return lookup(rows, edits.hint("shuffle_hash"), ["key"]).select(with_report).select("doc.*")
+    joined = lookup(rows, edits.hint("shuffle_hash"), ["key", "is_repeat"])
+    return joined.select(with_report).select("doc.*")
+
+
+def _keyed_rows(docs: DataFrame, repeated_keys: DataFrame) -> DataFrame:
+    """Each row as `doc`, with its `key`, and `is_repeat` on all but one row of that key."""
+    rows = docs.select(document_key().alias("key"), F.struct("*").alias("doc"))
+    if repeated_keys.isEmpty():
+        return rows.withColumn("is_repeat", F.lit(False))
+    keys = checkpoint(repeated_keys)
+    single = lookup(rows, keys, ["key"], "left_anti").withColumn("is_repeat", F.lit(False))
+
+    # As a string, a row can be hashed whatever the types of its columns.
+    row_hash = F.xxhash64(F.col("doc").cast("string"))
+    place = struct_of(row_hash=row_hash, number=F.monotonically_increasing_id())
+    # Written down because equal rows differ by nothing but the number that they get here.
+    placed = checkpoint(lookup(rows, keys, ["key"], "left_semi").withColumn("place", place))
+    firsts = placed.groupBy("key").agg(F.min("place").alias("first"))
+    is_repeat = (F.col("place") != F.col("first")).alias("is_repeat")
+    return single.unionByName(lookup(placed, firsts, ["key"]).select("key", "doc", is_repeat))
 
 
 def _line_sequences(docs: DataFrame, min_chars: int) -> DataFrame:
     """Each document's lines that are not blank, and a `seq` that rises in corpus order.
 
     A 128-bit hash stands for a line's content. Its characters are counted as far as they matter.
+    All further rows of a key lose the same lines, so one sequence, `is_repeat`, stands for them.
     """
 
     def described(line: Column, line_no: Column) -> Column:
@@ -74,10 +94,13 @@ def _line_sequences(docs: DataFrame, min_chars: int) -> DataFrame:
         return F.when(is_filled, struct_of(symbol=symbol, line_no=line_no, chars=chars))
 
     lines = F.array_compact(F.transform(F.split("text", "\n"), described))
+    versions = F.array_compact(F.array(F.lit(False), F.when(F.col("rows") > 1, True)))
     return (
         docs.select(document_key().alias("key"), lines.alias("lines"))
-        .dropDuplicates(["key"])
-        .orderBy(document_order(F.col("key")))
+        .groupBy("key")
+        .agg(F.first("lines").alias("lines"), F.count("*").alias("rows"))
+        .select("key", "lines", F.explode(versions).alias("is_repeat"))
+        .orderBy(document_order(F.col("key")), "is_repeat")
         .withColumn("seq", F.monotonically_increasing_id())
     )
 

@@ -20,10 +20,10 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, odd_docs, tmp_path):
     ids = [Counter(each.doc_id for each in result) for result in results]
 
     assert ids[0].keys() >= set(range(60)) and not ids[0].keys() & {120, 121, 122, 123, 126}
-    assert ids[1].keys() >= {*range(60), 110, 112} and ids[1][111] == 0 and ids[1][140] == 3
+    assert ids[1].keys() >= {*range(60), 110, 112} and ids[1][111] == 0 and ids[1][140] == 1
     assert all(each.n_chars == len(each.text) for each in trimmed)
     assert sum(each.n_chars for each in trimmed) < sum(each.n_chars for each in identified)
-    groups = near_duplicate_groups(list(set(trimmed)), 5)
+    groups = near_duplicate_groups(trimmed, 5)
     assert ids[2] == Counter(own for own, _, least in groups if own == least)
     assert ids[2][112] == ids[2][113] == 0 and set(distinct) <= set(trimmed)
     assert set(mixed) <= set(distinct) and max(Counter(mixed).values()) == 2
