@@ -10,6 +10,7 @@ The automata are built on the executors from a bounded sample. Prediction needs
 from __future__ import annotations
 
 import functools
+import itertools
 import math
 import string
 from collections.abc import Sequence
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from sheetwarden.llm.batches import bytes_of, offsets_of, owners_of, structs_of, text_udf
 from sheetwarden.llm.cuckoo import MISSING, build_table, look_up
-from sheetwarden.llm.frames import checkpoint, spare_name, text_of
+from sheetwarden.llm.frames import checkpoint, text_of
 from sheetwarden.sources.workspace import release
 
 UNDETERMINED = "und"
@@ -37,11 +38,15 @@ _MAX_SAMPLE_TEXTS = 2048
 _SPARE_DRAWS = 64
 # What it takes to state a phrase's length, besides its place in the sample.
 _LENGTH_BITS = 8
+# A language's threshold is found on this share of its sample, scored in pieces of this length.
+_HELD_OUT_SHARE = 0.2
+_PIECE_CHARS = 128
 _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(
     byte if byte > 127 or chr(byte) in string.ascii_letters else _SPACE for byte in range(256)
 )
 _PREDICTION = "struct<lang: string, score: double, margin: double, has_letter: boolean>"
+_AUTOMATON = "lang string, phrase_bits double, from_start binary, moves binary, min_score double"
 
 
 class Automaton(NamedTuple):
@@ -51,6 +56,7 @@ class Automaton(NamedTuple):
     phrase_bits: float
     from_start: np.ndarray
     moves: np.ndarray
+    min_score: float
 
 
 def fit_languages(
@@ -61,6 +67,8 @@ def fit_languages(
     The texts, and an excerpt of 512 characters from each, are chosen by hash, so neither ids nor
     the order of rows matter. A language takes about 8 MB at the default. More than
     `max_languages` of them are refused, which bounds what is collected and broadcast.
+
+    Each language also gets the `min_score` that tells its texts from others in the same letters.
     """
     if not 0 < sample_texts <= _MAX_SAMPLE_TEXTS:
         raise ValueError(f"sample_texts must be between 1 and {_MAX_SAMPLE_TEXTS}")
@@ -78,13 +86,13 @@ def fit_languages(
         .select("lang", "draw", excerpt.alias("text"))
         .distinct()
         .groupBy("lang")
-        .applyInArrow(_build, "lang string, phrase_bits double, from_start binary, moves binary")
+        .applyInArrow(_build, _AUTOMATON)
         .collect()
     )
     release(chosen)
     return [
-        Automaton(lang, bits, np.frombuffer(from_start, np.uint64), np.frombuffer(moves, np.uint64))
-        for lang, bits, from_start, moves in sorted(built)
+        Automaton(lang, bits, *(np.frombuffer(table, np.uint64) for table in tables), min_score)
+        for lang, bits, *tables, min_score in sorted(built)
     ]
 
 
@@ -108,16 +116,18 @@ def identify_language(
 
 
 def keep_identified(
-    docs: DataFrame, automata: Sequence[Automaton], min_score: float = 0.4
+    docs: DataFrame, automata: Sequence[Automaton], min_score: float | None = None
 ) -> DataFrame:
-    """The rows, unchanged, whose text has letters and scores `min_score` in a learned language.
+    """The rows, unchanged, whose text has letters and reaches the `min_score` of its best language.
+
+    That threshold is learned, and each text may take one phrase more than it allows, so that a
+    rare word does not cost a short text its place. A given `min_score` applies exactly instead.
 
     When no language was learned there is nothing to judge by, and all texts with letters stay.
     """
-    name = spare_name(docs, "language")
-    found = F.col(name)
-    accepted = found["has_letter"] & (found["score"] >= (min_score if automata else 0))
-    return identify_language(docs, automata, name).where(accepted).drop(name)
+    shared = docs.sparkSession.sparkContext.broadcast([tuple(each) for each in automata])
+    accept = text_udf(functools.partial(_accept, automata=shared, min_score=min_score), "boolean")
+    return docs.where(accept(text_of()))
 
 
 def _least_draws(draws: DataFrame, count: int, max_languages: int) -> DataFrame:
@@ -152,21 +162,48 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _build(sample: pa.Table) -> pa.Table:
     joined = " ".join(sample.sort_by("draw")["text"].to_pylist())
     letters = _letters(pa.array([joined]))[0].tobytes()
-    start, *states = _suffix_automaton(letters)
-    from_start = np.zeros(256, np.uint64)
-    from_start[list(start)] = list(start.values())
-    keys = [state << 8 | byte for state, moves in enumerate(states, 1) for byte in moves]
-    targets = [target for moves in states for target in moves.values()]
+    automaton = _learn(letters)
     return pa.table(
         {
             "lang": sample["lang"][:1],
-            "phrase_bits": [math.log2(len(letters) + 1) + _LENGTH_BITS],
-            "from_start": [from_start.tobytes()],
-            "moves": [build_table(np.array(keys), np.array(targets)).tobytes()],
+            "phrase_bits": [automaton.phrase_bits],
+            "from_start": [automaton.from_start.tobytes()],
+            "moves": [automaton.moves.tobytes()],
+            "min_score": [_threshold(letters.decode())],
         }
     )
 
 
+def _learn(letters: bytes) -> Automaton:
+    """The automaton of `letters`, as yet without a name or a threshold."""
+    start, *states = _suffix_automaton(letters)
+    from_start = np.zeros(256, np.uint64)
+    from_start[list(start)] = list(start.values())
+    keys = [state << 8 | byte for state, moves in enumerate(states, 1) for byte in moves]
+    targets = [target for moves in states for target in moves.values()]
+    table = build_table(np.array(keys), np.array(targets))
+    return Automaton(UNDETERMINED, math.log2(len(letters) + 1) + _LENGTH_BITS, from_start, table, 0)
+
+
+def _threshold(sample: str) -> float:
+    """Halfway between the scores of unseen text of a language and of the same letters shuffled.
+
+    Both rise with the sample's size and the bytes per letter, so no fixed score would do. The lower
+    quartile stands for the language, since pieces that copy a learned text score far too high.
+    """
+    border = int(len(sample) * (1 - _HELD_OUT_SHARE))
+    automaton, unseen = _learn(sample[:border].encode()), sample[border:]
+    shuffled = "".join(np.random.default_rng(0).permutation(list(unseen)))
+
+    def scores(text: str) -> np.ndarray:
+        borders = np.linspace(0, len(text), math.ceil(len(text) / _PIECE_CHARS) + 1, dtype=int)
+        data, offsets = bytes_of(pa.array([text[a:b] for a, b in itertools.pairwise(borders)]))
+        bits = _bits(automaton, *_stretches(data, offsets), len(offsets) - 1)
+        return _score(bits, offsets)
+
+    return float(np.quantile(scores(unseen), 0.25) + np.median(scores(shuffled))) / 2
+
+
 def _suffix_automaton(text: bytes) -> list[dict[int, int]]:
     """The moves from each state, by the on-line construction of Blumer et al. (1985)."""
     moves: list[dict[int, int]] = [{}]
@@ -215,20 +252,42 @@ def _count_phrases(automaton: Automaton, columns: list[np.ndarray], stretches: i
     return phrases
 
 
+def _bits(
+    automaton: Automaton, owners: np.ndarray, columns: list[np.ndarray], texts: int
+) -> np.ndarray:
+    phrases = np.bincount(owners, _count_phrases(automaton, columns, len(owners)), texts)
+    # The end of the text cuts its last phrase short, so that one counts half.
+    return (phrases - 0.5) * automaton.phrase_bits
+
+
+def _score(bits: np.ndarray | float, offsets: np.ndarray) -> np.ndarray:
+    return np.exp2(-bits / (8 * np.maximum(np.diff(offsets), 1)))
+
+
 def _predict(texts: pa.Array, automata: Broadcast) -> pa.Array:
     data, offsets = _letters(texts)
     owners, columns = _stretches(data, offsets)
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     names, bits = [UNDETERMINED] * 2, [np.full(len(texts), np.inf)] * 2
     for automaton in map(Automaton._make, automata.value):
-        phrases = np.bincount(owners, _count_phrases(automaton, columns, len(owners)), len(texts))
-        # The end of the text cuts its last phrase short, so that one counts half.
-        bits.append(np.where(has_letter, (phrases - 0.5) * automaton.phrase_bits, np.inf))
+        bits.append(np.where(has_letter, _bits(automaton, owners, columns, len(texts)), np.inf))
         names.append(automaton.lang)
     best, second = np.sort(bits, axis=0)[:2]
     return structs_of(
         lang=pa.array(names).take(np.argmin(bits, axis=0)),
-        score=np.exp2(-best / (8 * np.maximum(np.diff(offsets), 1))),
+        score=_score(best, offsets),
         margin=1 - np.divide(best, second, out=np.ones(len(texts)), where=np.isfinite(best)),
         has_letter=has_letter,
     )
+
+
+def _accept(texts: pa.Array, automata: Broadcast, min_score: float | None) -> pa.Array:
+    found, offsets = _predict(texts, automata), _letters(texts)[1]
+    lang, score, _, has_letter = (each.to_numpy(zero_copy_only=False) for each in found.flatten())
+    needed = np.zeros(len(texts))
+    for automaton in map(Automaton._make, automata.value):
+        learned = automaton.min_score * _score(automaton.phrase_bits, offsets)
+        needed = np.where(lang == automaton.lang, learned, needed)
+    if min_score is not None and automata.value:
+        needed = min_score
+    return pa.array(has_letter & (score >= needed))

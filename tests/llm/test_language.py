@@ -69,6 +69,30 @@ def test_texts_that_fit_no_language_are_rejected(documents, automata):
     assert keep_identified(docs, []).count() == 2
 
 
+@pytest.mark.parametrize("left_out", ["en", "de"])
+def test_an_unlearned_language_goes_and_clean_or_short_texts_stay(documents, sample_rows, left_out):
+    known = [each for each in sample_rows if each[2] != left_out]
+    foreign = [each for each in sample_rows if each[2] == left_out]
+    learned, unseen = fit_languages(documents(known[::2])), known[1::2]
+    short = [row(0, " ".join(each[1].split()[:count])) for each in unseen for count in (1, 2, 5)]
+
+    def share_kept(rows):
+        return keep_identified(documents(rows), learned).count() / len(rows)
+
+    assert share_kept(foreign) <= 0.05
+    assert share_kept(unseen) >= 0.99 and share_kept(short) >= 0.98
+
+
+def test_a_given_threshold_replaces_the_learned_ones(documents, automata):
+    docs = documents([row(1, prose(random.Random(4), 3)), row(2, "xqjf wfxj qqjx")])
+    assert [keep_identified(docs, automata, score).count() for score in (0, None, 1)] == [2, 1, 0]
+
+
+def test_a_language_of_one_tiny_text_keeps_it(documents):
+    docs = documents([row(1, "a"), row(2, "ęk", "bb"), row(3, "ка ло", "cc")])
+    assert keep_identified(docs, fit_languages(docs)).count() == 3
+
+
 def test_without_labels_or_rows_nothing_is_determined(documents, automata):
     assert fit_languages(documents([])) == fit_languages(documents([row(1, "a", None)])) == []
     assert identify_language(documents([row(1, "word")]), []).first().language.lang == "und"
