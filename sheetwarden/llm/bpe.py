@@ -11,7 +11,7 @@ import base64
 import functools
 import heapq
 import itertools
-import os
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -32,7 +32,7 @@ from sheetwarden.llm.batches import (
     text_udf,
 )
 from sheetwarden.llm.cuckoo import MISSING, build_table, look_up
-from sheetwarden.llm.frames import text_of
+from sheetwarden.llm.frames import text_of, tokenizer_path
 
 # The split pattern of the 50k byte-level vocabularies: contractions, words, numbers, other
 # characters, white space.
@@ -51,7 +51,7 @@ _NEWER = regex.sub(r"\s*(\w+)\s*", lambda point: chr(int(point[1], 16)), f"[{_NE
 _NEVER_ASSIGNED = chr(0xFFFF)
 
 _ID_BITS = 20
-_PADDING = (1 << _ID_BITS) - 1
+PADDING = (1 << _ID_BITS) - 1
 # A row of n bytes costs up to n passes over n columns, so longer pieces take the same merges from
 # a heap.
 _WIDTHS = (4, 6, 8, 10, 12, 16, 24, 32, 48, 64, 128, 256, 512)
@@ -78,9 +78,7 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> None:
         if regex.compile(pattern).groups:
             raise ValueError("the split pattern must not have capturing groups")
-        if not os.path.dirname(path):
-            path = os.path.join(os.environ["TOKENIZER_DIR"], path)
-        self._shared = spark.sparkContext.broadcast(tuple(_read_vocabulary(path)))
+        self._shared = spark.sparkContext.broadcast(tuple(_read_vocabulary(tokenizer_path(path))))
         self._pattern = pattern
 
     def encode(self, text: Column | str) -> Column:
@@ -103,23 +101,29 @@ def _read_vocabulary(path: str) -> _Vocabulary:
     with open(path, "rb") as file:
         lines = [line.split() for line in file if line.strip()]
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= _PADDING:
-        raise ValueError(f"{path} must rank every single byte, and all tokens below {_PADDING}")
+    if any(bytes([byte]) not in ranks for byte in range(256)) or max(ranks.values()) >= PADDING:
+        raise ValueError(f"{path} must rank every single byte, and all tokens below {PADDING}")
     tokens = dict(zip(ranks.values(), ranks, strict=True))
-    merges = {
-        ranks[token[:cut]] << _ID_BITS | ranks[token[cut:]]: rank
+    merges = (
+        (ranks[token[:cut]], ranks[token[cut:]], rank)
         for token, rank in ranks.items()
         for cut in range(1, len(token))
         if token[:cut] in ranks and token[cut:] in ranks
-    }
+    )
     return _Vocabulary(
         ranks,
         pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary()),
         np.array([ranks[bytes([byte])] for byte in range(256)], np.int32),
-        build_table(np.array(list(merges)), np.array(list(merges.values()))),
+        merge_table(merges),
     )
 
 
+def merge_table(merges: Iterable[tuple[int, int, int]]) -> np.ndarray:
+    """A hash table of `(left, right, merged)` ids, in which the merged id is also the rank."""
+    left, right, merged = np.fromiter(merges, np.dtype((np.int64, 3))).T
+    return build_table(left << _ID_BITS | right, merged)
+
+
 def _round_trip(texts: pa.Array, shared: Broadcast, pattern: str) -> pa.Array:
     ids = _encode(texts, shared, pattern)
     return structs_of(ids=ids, decoded=_decode(ids, shared))
@@ -167,11 +171,11 @@ def _encode_pieces(pieces: pa.Array, vocabulary: _Vocabulary) -> pa.Array:
     buckets = np.where(whole >= 0, -1, np.searchsorted(_WIDTHS, lengths))
     for bucket, width in enumerate(_WIDTHS):
         rows = np.flatnonzero(buckets == bucket)
-        matrix = np.full((len(rows), width + 1), _PADDING, np.int32)
+        matrix = np.full((len(rows), width + 1), PADDING, np.int32)
         filled = np.arange(width + 1) < lengths[rows, None]
         matrix[filled] = vocabulary.byte_ids[data[ranges_of(offsets[rows], lengths[rows])]]
-        merged = _merge_rows(matrix, vocabulary.merges)
-        parts.append((rows, (merged != _PADDING).sum(axis=1), merged[merged != _PADDING]))
+        merged = merge_rows(matrix, vocabulary.merges)
+        parts.append((rows, (merged != PADDING).sum(axis=1), merged[merged != PADDING]))
     for row in np.flatnonzero(buckets == len(_WIDTHS)):
         merged = _merge_by_heap(pieces[row].as_py(), vocabulary.ranks)
         parts.append(([row], [len(merged)], merged))
@@ -180,14 +184,14 @@ def _encode_pieces(pieces: pa.Array, vocabulary: _Vocabulary) -> pa.Array:
     return lists_of(ids.astype(np.int32), offsets_of(counts)).take(rows.argsort(kind="stable"))
 
 
-def _merge_rows(ids: np.ndarray, merges: np.ndarray) -> np.ndarray:
-    """Merge within the rows of a matrix whose last column is padding."""
+def merge_rows(ids: np.ndarray, merges: np.ndarray) -> np.ndarray:
+    """Merge within the rows of a matrix whose last column is `PADDING`, by a `merge_table`."""
 
     def rank_of(left: np.ndarray, right: np.ndarray) -> np.ndarray:
         pairs = left.astype(np.int64) << _ID_BITS | right
         return look_up(merges, pairs.view(np.uint64)).astype(np.int32)
 
-    result = np.full_like(ids, _PADDING)
+    result = np.full_like(ids, PADDING)
     origins, ranks = np.arange(len(ids)), rank_of(ids[:, :-1], ids[:, 1:])
     while len(origins):
         at = ranks.argmin(axis=1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,3 +54,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def distinct_texts(docs: DataFrame) -> DataFrame:
     """The `text` of each `document_key`, as `key`. Repeated rows are dropped before any shuffle."""
     return docs.select(document_key().alias("key"), text_of().alias("text")).dropDuplicates(["key"])
+
+
+def tokenizer_path(path: str) -> str:
+    """`path` itself or, for a bare file name, its place in the folder `TOKENIZER_DIR`."""
+    return path if os.path.dirname(path) else os.path.join(os.environ["TOKENIZER_DIR"], path)

@@ -7,17 +7,24 @@ from pyspark.sql import functions as F
 
 from sheetwarden.llm.backoff import score_documents
 from sheetwarden.llm.bpe import BytePairCodec
+from sheetwarden.llm.filter_audit import audit_orders, measure_texts, post_failures
 from sheetwarden.llm.frames import text_of
 from sheetwarden.llm.language import fit_languages, identify_language
+from sheetwarden.llm.lexical_search import Bm25, index_documents, search_index
 from sheetwarden.llm.lines import remove_repeated_lines
 from sheetwarden.llm.mixing import Mixture, plan_mix
 from sheetwarden.llm.near_duplicates import Similarity, find_near_duplicates
+from sheetwarden.llm.packing import pack_pieces
 from sheetwarden.llm.passages import remove_repeated_passages
 from sheetwarden.llm.pivot_search import build_index, quantize, search
 from sheetwarden.llm.quality import fit_labels, score_quality
+from sheetwarden.llm.tokens import cut_into_pieces
+from sheetwarden.operators.skew import lookup
 
 MIXTURE = Mixture(weights=(5, 2, 1), share=1.5, max_epochs=2)
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+SEQUENCE_LENGTH = 2048
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
@@ -36,6 +43,83 @@ FROM scores
 QUALIFY rank <= 20
 """
 
+FILTER_INTERACTIONS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), failures AS (
+    SELECT doc_id, part, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts
+), kinds AS (
+    SELECT part, failed, count(*) AS docs,
+           count(*) FILTER (doc_id IN (SELECT doc_id FROM labels WHERE quality = 1)) AS good,
+           count(*) FILTER (doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1)) AS toxic
+    FROM failures GROUP BY part, failed
+), orders AS (
+    WITH RECURSIVE begun(filter_order) AS (
+        SELECT '' UNION ALL
+        SELECT filter_order || letter FROM begun JOIN unnest(['A', 'B', 'C', 'D', 'E']) u(letter)
+        ON NOT contains(filter_order, letter))
+    SELECT filter_order, unnest([1, 2, 3, 4, 5]) AS step FROM begun WHERE length(filter_order) = 5
+), fates AS (
+    SELECT *, filter_order[step] AS letter,
+           coalesce(list_min([instr(filter_order, x) FOR x IN split(failed, '') IF x <> '']), 6) AS gone
+    FROM kinds, orders
+), steps AS (
+    SELECT part, filter_order, step, letter,
+           sum(if(gone > step, docs, 0))::BIGINT AS kept,
+           sum(if(gone = step, docs, 0))::BIGINT AS removed,
+           sum(if(gone < step AND contains(failed, letter), docs, 0))::BIGINT AS redundant,
+           sum(if(failed = letter, docs, 0))::BIGINT AS unique_fails,
+           sum(if(gone = step, good, 0))::BIGINT AS good_lost,
+           sum(if(gone = step, toxic, 0))::BIGINT AS toxic_lost
+    FROM fates GROUP BY part, filter_order, step, letter
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley,
+       letter AS "filter"
+FROM steps
+"""
+
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT true AS is_doc, row_number() OVER () AS row_no, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT false, row_number() OVER (), item_id, text
+    FROM (SELECT DISTINCT item_id, text FROM benchmark)
+), counts AS MATERIALIZED (
+    SELECT is_doc, row_no, id, term, count(*) AS tf
+    FROM (SELECT is_doc, row_no, id, unnest(regexp_extract_all(
+              translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+              '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM texts)
+    GROUP BY ALL
+), postings AS (
+    SELECT row_no, id, term, tf,
+           count(*) OVER (PARTITION BY term) AS df,
+           sum(tf) OVER (PARTITION BY row_no) AS size,
+           count(DISTINCT row_no) OVER () AS docs,
+           sum(tf) OVER () AS total
+    FROM counts WHERE is_doc
+), scores AS (
+    SELECT q.row_no AS query_no, q.id AS item_id, p.id AS doc_id,
+           sum(floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+               * (1000000000 * p.tf // (1000 * p.tf + 8 * (10 + 90 * size * docs // total)))
+           )::BIGINT AS score
+    FROM counts q JOIN postings p USING (term)
+    WHERE NOT q.is_doc
+    GROUP BY q.row_no, q.id, p.row_no, p.id
+)
+SELECT item_id, row_number() OVER (PARTITION BY query_no ORDER BY score DESC, doc_id)::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0
+QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The file or folder `<data_dir>/<name>.parquet`."""
@@ -138,6 +222,42 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per language, what five filters remove at each step of each of their 120 orders.
+
+    They refuse texts that are short (A), repetitive (B), full of capitals (C), marked with symbols
+    (D) or copies (E). Losses are counted among the documents labelled good, and toxic.
+    """
+    docs = measure_texts(read_table(spark, data_dir, "documents"), carry=["doc_id", "lang"])
+    measures = F.col("measures")
+    filters = {
+        "A": measures["words"] < 100,
+        "B": 100 * measures["distinct_words"] < 80 * measures["words"],
+        "C": 100 * measures["capitals"] > 10 * measures["chars"],
+        "D": measures["symbols"] > 0,
+        "E": measures["is_copy"],
+    }
+    marked = {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1}
+    by_document = read_table(spark, data_dir, "labels").dropna(subset="doc_id").groupBy("doc_id")
+    labels = by_document.agg(*(F.bool_or(test).alias(name) for name, test in marked.items()))
+    marks = {name: F.col(name) for name in marked}
+    return audit_orders(post_failures(lookup(docs, labels, ["doc_id"]), filters, "lang", marks))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document, or each piece of a longer one, lies in sequences of 2,048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = cut_into_pieces(docs, WORD_TOKENIZER, SEQUENCE_LENGTH, end_id=0, by_word=True)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match it best by BM25."""
+    scoring = Bm25(k1_tenths=8, b_percent=90)
+    index = index_documents(read_table(spark, data_dir, "documents"), scoring)
+    return search_index(index, read_table(spark, data_dir, "benchmark"), k=10, query_id="item_id")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of `doc_id` leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

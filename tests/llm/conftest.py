@@ -1,7 +1,9 @@
 """Document tables for the corpus operators."""
 
 import os
+from collections import Counter
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,3 +35,30 @@ def sample_dir():
 @pytest.fixture(scope="session")
 def sample_rows(spark, sample_dir):
     return [tuple(row) for row in spark.read.parquet(f"{sample_dir}/documents.parquet").collect()]
+
+
+@pytest.fixture
+def saved(documents, tmp_path):
+    """`saved(rows, name=table, ...)` is a folder with these documents and further tables."""
+
+    def save(rows, **tables):
+        for name, table in {"documents": documents(rows), **tables}.items():
+            table.write.parquet(str(tmp_path / f"{name}.parquet"))
+        return str(tmp_path)
+
+    return save
+
+
+@pytest.fixture(scope="session")
+def assert_as_sql(sample_dir):
+    """`assert_as_sql(result, statement)` holds a result against DuckDB on the sample tables."""
+
+    def compare(result, statement):
+        with duckdb.connect() as database:
+            for table in ("documents", "labels", "benchmark"):
+                database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
+            expected = database.sql(statement)
+            assert result.columns == expected.columns
+            assert Counter(map(tuple, result.collect())) == Counter(expected.fetchall()) != Counter()
+
+    return compare

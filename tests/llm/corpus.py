@@ -6,6 +6,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 # Names that the operators use for their own columns and results.
 CLASHING = ("key", "doc", "row", "seq", "Rank", "size", "node", "_key", "_slice", "a.b", "score")
 CLASHING += ("language", "lines", "mix", "known", "text_key", "term", "order", "kept")
+CLASHING += ("part", "number", "digest", "piece", "length", "offset", "shard")
 
 SYLLABLES = {
     "aa": "ka lo mi tu ran pel sho vin".split(),
@@ -27,6 +28,11 @@ def row(doc_id, text, lang="aa", source="web"):
     return (doc_id, text, lang, source, None if text is None else len(text))
 
 
+def huge_row():
+    """A text of 2.4 MB, which is more than tasks take on at a time."""
+    return row(150, prose(random.Random(9), 34_000))
+
+
 def odd_rows():
     """Ordinary documents and copies, and then nulls, blanks, long texts, repeated ids and rows."""
     rng = random.Random(1)
