@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from sheetwarden.sources.folders import TemporaryFolder
@@ -65,6 +66,14 @@ def release(*copies: DataFrame) -> None:
         _copies.pop(copy).remove()
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size, until the enclosing `scratch_scope` ends."""
+    shared = spark.sparkContext.broadcast(value)
+    if (scope := _scope.get()) is not None:
+        scope.callback(shared.destroy)
+    return shared
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
     folder = TemporaryFolder(spark, shared_root(spark), f"sheetwarden-{purpose}-")
     if (scope := _scope.get()) is not None:
