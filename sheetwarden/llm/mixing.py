@@ -66,16 +66,20 @@ def plan_mix(
     chance of a place in the last, partial epoch; null, NaN and values up to 0 make it a last
     resort. By default it is the variety of the words times the share of the text that is neither
     digit nor punctuation. Repeated rows are separate documents, and a null `source` is a source.
-    Draws are hashes of id, text and seed, so reruns agree.
+    Draws are hashes of id, text and seed, and equal ones are ordered by a hash of the row's other
+    columns, so reruns agree. An empty table stays empty. A task needs about 20 times the longest
+    text in memory.
     """
     measured = text_udf(_measure, "struct<size: bigint, quality: double>")(text_of())
     weight = F.nanvl(measured["quality"] if quality is None else quality.cast("double"), F.lit(0.0))
     bits = F.shiftrightunsigned(F.xxhash64("doc_id", text_of(), F.lit(mixture.seed)), 11)
     key = -F.log((bits + 1) / 2.0**53) / F.greatest(weight, F.lit(_MIN_QUALITY))
-    keyed = docs.select(
-        F.struct(*carry).alias("doc"), "source", measured["size"].alias("size"), key.alias("key")
-    )
-    rows = checkpoint(keyed.withColumn("row", F.monotonically_increasing_id()))
+    # As a string, a row can be hashed whatever the types of its columns.
+    others = F.xxhash64(F.struct("*").withField("text", F.isnull("text")).cast("string"))
+    columns = (F.struct(*carry), "source", measured["size"], key, others)
+    keyed = docs.select(*columns).toDF("doc", "source", "size", "key", "row")
+    row = struct_of(others="row", number=F.monotonically_increasing_id())
+    rows = checkpoint(keyed.withColumn("row", row))
     cutoffs = _with_cutoffs(_budgets(rows, mixture), rows.drop("doc"))
     drawn = F.coalesce(F.struct("key", "row") <= F.col("cutoff"), F.lit(False))
     copies = F.col("epochs") + drawn.cast("int")
@@ -106,7 +110,8 @@ def _with_weights(sources: DataFrame, weights: Sequence[float] | Mapping) -> Dat
     if isinstance(weights, Mapping):
         cases = ((F.col("source").eqNullSafe(name), float(w)) for name, w in weights.items())
         return sources.withColumn("weight", first_match(cases, 0.0))
-    placed = with_history(sources, [], ["source"], {"place": F.lit(1)})
+    marked = sources.withColumn("unnamed", F.isnull("source"))
+    placed = with_history(marked, [], ["unnamed", "source"], {"place": F.lit(1)})
     turn = (F.col("place") % len(weights)).cast("int")
     return placed.withColumn("weight", F.get(F.lit([float(w) for w in weights]), turn))
 

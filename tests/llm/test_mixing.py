@@ -1,6 +1,8 @@
 """Mixing: targets against resharing by hand, the draw's bias, and odd rows."""
 
 import itertools
+import math
+import string
 from collections import Counter, defaultdict
 
 import pytest
@@ -50,6 +52,32 @@ def test_the_query_meets_every_target(spark, sample_dir, sample_rows):
     assert all(each.taken == each.size * each.copies for each in planned)
 
 
+def test_the_null_source_is_weighed_last(spark, saved):
+    rows = [row(n, "word " * 100, source=name) for n, name in enumerate(["a", "b", None])]
+    targets = {each.source: each.target for each in queries.source_mix(spark, saved(rows)).collect()}
+    assert targets == pytest.approx({"a": 200, "b": 500 / 3, None: 250 / 3})
+
+
+def test_the_query_draws_the_documents_of_least_key(spark, sample_dir, sample_rows):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    hashes = dict(docs.select("doc_id", F.xxhash64("doc_id", "text", F.lit(0))).collect())
+    keyed = defaultdict(list)
+    for doc_id, text, _, source, _ in sample_rows:
+        words, clutter = words_of(text), sum(map(text.count, string.digits + string.punctuation))
+        variety = math.log1p(len(set(words))) / math.log1p(max(len(words), 1))
+        quality = max(variety * (1 - clutter / max(len(text.encode()), 1)), 1e-6)
+        draw = -math.log(((hashes[doc_id] % 2**64 >> 11) + 1) / 2**53)
+        keyed[source].append((draw / quality, doc_id, len(words)))
+
+    sizes, expected = {name: sum(each[2] for each in own) for name, own in keyed.items()}, {}
+    for source, target in targets_of(sizes).items():
+        epochs, unfilled = divmod(target, sizes[source])
+        for _, doc_id, size in sorted(keyed[source]):
+            expected[doc_id] = size * (epochs + (size / 2 < unfilled))
+            unfilled -= size
+    assert dict(queries.source_mix(spark, sample_dir).select("doc_id", "taken").collect()) == expected
+
+
 def test_odd_rows_are_mixed_as_planned_however_they_are_partitioned(odd_docs):
     planned = plan_mix(odd_docs, queries.MIXTURE, output="plan")
     assert_standard_mix(planned.select("doc_id", "source", "plan.*").collect(), odd_rows())
