@@ -4,8 +4,10 @@ Each text becomes a sequence of line ids, and `prefix_doubling` sorts all their
 occurrences of a run of `n` lines are then one interval of the suffix array, within which all
 common prefixes are `n` or longer. All but the earliest member of an interval are later copies.
 
-A maximal repeated run is the union of the shortest deletable runs within it, so intervals are
-formed for those lengths only. Texts are shuffled once, to meet the list of their deleted lines.
+The longer of a suffix's common prefixes with its two neighbours is the longest repeated run that
+starts there. It is maximal unless the run before covers it. What of it is a later copy is the union
+of the shortest deletable runs within it, so intervals are formed for those lengths only. Texts are
+shuffled once, to meet the list of their deleted lines.
 """
 
 from __future__ import annotations
@@ -35,11 +37,14 @@ def remove_repeated_lines(
     `doc_id`, nulls last, and then a smaller line number. Rows with one id are ordered by a hash of
     their text and then of all their columns, so of repeated rows just one keeps its lines.
 
-    Every row is returned with all its columns; a null or empty text stays as it is. The struct
-    `output` is added, or replaced:
+    Every row is returned with all its columns; a null or empty text stays as it is, and an empty
+    table empty. A task needs about 10 times the longest text in memory, and each doubling of the
+    longest repeated run takes one more pass. The struct `output` is added, or replaced:
 
     - `deleted`: the numbers, from 0, of the deleted lines, in order.
-    - `longest_repeat`: the lines of the longest run in the text that occurs anywhere else too.
+    - `runs`: the maximal runs that occur anywhere else too, in order and maybe overlapping. Each has
+      the number of its first `line`, and its `length` in lines that are not blank.
+    - `longest_repeat`: the greatest of these lengths, or 0.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
@@ -53,7 +58,9 @@ def remove_repeated_lines(
 
     deleted = F.coalesce("deleted", F.array().cast("array<int>"))
     text = F.when(F.size(deleted) > 0, _without_lines("doc.text", deleted))
-    report = struct_of(deleted=deleted, longest_repeat=F.zeroifnull("longest_repeat"))
+    runs = F.coalesce("runs", F.array().cast("array<struct<line: int, length: int>>"))
+    longest = F.zeroifnull(F.array_max(runs["length"]))
+    report = struct_of(deleted=deleted, runs=runs, longest_repeat=longest)
     edited = F.col("doc").withField("text", F.coalesce(text, "doc.text"))
     with_report = edited.withField(f"`{output}`", report).alias("doc")
     # Hashing the edits spares sorting the texts. They unpack to many times their stored size,
@@ -136,15 +143,18 @@ def _later_copies(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFr
     lengths, ranks = range(max(min_lines, 2), 0, -1), checkpoint(common_prefixes(suffixes))
     firsts = ranks.select("seq", "pos", "longest_repeat")
     covered = F.flatten(F.collect_list(F.sequence("line_no", "last_line_no")))
+    # A suffix that is not the first of its rank is repeated to its end.
+    repeat = F.coalesce("longest_repeat", "remaining").cast("int")
+    end, in_order = F.col("pos") + repeat, Window.partitionBy("seq").orderBy("pos")
+    run = F.when(end > F.lag(end, default=0).over(in_order), struct_of(line="line_no", length=repeat))
     return (
         suffixes.join(_originals(ranks, lengths).hint("shuffle_hash"), ["seq", "pos"], "left")
         .join(firsts.hint("shuffle_hash"), ["seq", "pos"], "left")
-        .withColumn("last_line_no", F.coalesce(*map(end_of_copy, lengths)))
+        .withColumns({"last_line_no": F.coalesce(*map(end_of_copy, lengths)), "run": run})
         .groupBy("seq")
         .agg(
             F.sort_array(F.array_distinct(covered)).alias("deleted"),
-            # A suffix that is not the first of its rank is repeated to its end.
-            F.max(F.coalesce("longest_repeat", "remaining")).alias("longest_repeat"),
+            F.sort_array(F.collect_list("run")).alias("runs"),
         )
     )
 

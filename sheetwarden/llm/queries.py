@@ -202,10 +202,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of lines that occur earlier in the corpus."""
+    """Each document's maximal repeated runs of lines, and its text without their later copies."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs).select(
-        "doc_id", "text", F.size("lines.deleted").alias("n_lines_removed"), "lines.longest_repeat"
+        "doc_id",
+        "text",
+        F.size("lines.deleted").alias("n_lines_removed"),
+        "lines.longest_repeat",
+        F.col("lines.runs").alias("maximal_runs"),
     )
 
 

@@ -44,7 +44,7 @@ def repeated_passages(texts, window):
 
 
 def repeated_lines(texts, min_lines, min_chars):
-    """Per text, in corpus order: what remains, the deleted line numbers and the longest repeat."""
+    """Per text, in corpus order: what remains, the deleted lines, and the longest and maximal runs."""
     split = [(text or "").split("\n") for text in texts]
     filled = [[no for no, line in enumerate(lines) if line.encode().strip()] for lines in split]
     singles = Counter(line for lines in split for line in lines)
@@ -60,14 +60,16 @@ def repeated_lines(texts, min_lines, min_chars):
     counts = Counter(run for each in zip(split, filled) for run, _ in runs_of(*each))
     seen = set()
     for text, lines, numbers in zip(texts, split, filled):
-        deleted, longest = set(), 0
+        deleted, longest, by_end = set(), 0, {}
         for run, covered in runs_of(lines, numbers):
             if run in seen and (len(run) >= min_lines or sum(map(len, run)) >= min_chars):
                 deleted.update(covered)
             seen.add(run)
-            longest = max(longest, len(run) * (counts[run] > 1))
+            if counts[run] > 1:
+                longest = max(longest, len(run))
+                by_end.setdefault(covered.stop, (covered.start, len(run)))
         rest = "\n".join(line for no, line in enumerate(lines) if no not in deleted)
-        yield text and rest, tuple(sorted(deleted)), longest
+        yield text and rest, tuple(sorted(deleted)), longest, tuple(dict(by_end.values()).items())
 
 
 def backoff_scores(texts, training, order, backoff):
