@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import os
+import threading
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwarden.functions.columns import as_column, struct_of
 from sheetwarden.sources.workspace import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_writing: Counter[SparkSession] = Counter()
+_own_settings: dict[SparkSession, str] = {}
+_lock = threading.Lock()
 
 
 def text_of(column: Column | str = "text") -> Column:
@@ -42,13 +49,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     Left alone, Spark keeps shuffle files until a garbage collection finds them unused, so that
     a job of many steps needs the disk of all its steps at once.
     """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLES)
-    conf.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return materialize(rows, compression="zstd")
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting is the session's, so the last of any concurrent writers puts it back."""
+    with _lock:
+        if not _writing[spark]:
+            _own_settings[spark] = spark.conf.get(_FREE_SHUFFLES)
+            spark.conf.set(_FREE_SHUFFLES, "true")
+        _writing[spark] += 1
+    try:
+        yield
     finally:
-        conf.set(_FREE_SHUFFLES, before)
+        with _lock:
+            _writing[spark] -= 1
+            if not _writing[spark]:
+                del _writing[spark]
+                spark.conf.set(_FREE_SHUFFLES, _own_settings.pop(spark))
 
 
 def distinct_texts(docs: DataFrame) -> DataFrame:

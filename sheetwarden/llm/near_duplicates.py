@@ -98,6 +98,7 @@ def find_near_duplicates(
       `kept` only where different texts of a group share its least id.
 
     Repeated rows get equal results. `block_bytes` sizes tasks and has no bearing on the result.
+    An empty table stays empty. A task needs about 50 times the longest text in memory.
     """
     members, probes = _index(docs, similarity)
     wanted = members.select("node", "key").join(probes, "node")

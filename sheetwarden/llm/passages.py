@@ -67,7 +67,8 @@ def remove_repeated_passages(
 
     A null text counts as empty. Every row is returned, also where `doc_id` is null or repeated;
     repeated rows are copies of each other. `collection_pieces` sizes the work of a task and has
-    no bearing on the result.
+    no bearing on the result. An empty table stays empty. A task needs about 20 times the longest
+    text in memory.
     """
     if not 2 * _HASHED_WORD <= window <= _MAX_WINDOW:
         raise ValueError(f"window must be between {2 * _HASHED_WORD} and {_MAX_WINDOW} bytes")

@@ -7,6 +7,7 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 CLASHING = ("key", "doc", "row", "seq", "Rank", "size", "node", "_key", "_slice", "a.b", "score")
 CLASHING += ("language", "lines", "mix", "known", "text_key", "term", "order", "kept")
 CLASHING += ("part", "number", "digest", "piece", "length", "offset", "shard")
+CLASHING += ("passages", "quality", "fingerprint", "runs", "bytes")
 
 SYLLABLES = {
     "aa": "ka lo mi tu ran pel sho vin".split(),
