@@ -33,6 +33,7 @@ from sheetwarden.llm.batches import (
 )
 from sheetwarden.llm.cuckoo import MISSING, build_table, look_up
 from sheetwarden.llm.frames import text_of, tokenizer_path
+from sheetwarden.sources.workspace import share
 
 # The split pattern of the 50k byte-level vocabularies: contractions, words, numbers, other
 # characters, white space.
@@ -70,6 +71,7 @@ class BytePairCodec:
     A bare file name is looked up in the folder `TOKENIZER_DIR`. The file is read where the job
     is submitted, and its ranks, fewer than 2 ** 20, are broadcast. There are no special tokens.
     Each row is handled alone, so other columns, repeated rows and empty tables need no care.
+    A task needs about 50 times the longest text in memory.
 
     The pattern's letters and numbers are those of Unicode 16.0, as in tiktoken. Newer ones are
     split as unassigned characters, and encoded by their own bytes like any other.
@@ -78,7 +80,7 @@ class BytePairCodec:
     def __init__(self, spark: SparkSession, path: str, pattern: str = SPLIT_PATTERN) -> None:
         if regex.compile(pattern).groups:
             raise ValueError("the split pattern must not have capturing groups")
-        self._shared = spark.sparkContext.broadcast(tuple(_read_vocabulary(tokenizer_path(path))))
+        self._shared = share(spark, tuple(_read_vocabulary(tokenizer_path(path))))
         self._pattern = pattern
 
     def encode(self, text: Column | str) -> Column:

@@ -33,6 +33,13 @@ def look_up(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.minimum(np.minimum(first, second, out=first), np.uint64(MISSING), out=first)
 
 
+def look_up_one(table: np.ndarray, key: int) -> int:
+    """The same for a single key, without the overhead of arrays."""
+    shift = 65 - len(table).bit_length()
+    slots = (key * int(multiplier) % 2**64 >> shift for multiplier in _MULTIPLIERS)
+    return min(MISSING, *(table.item(slot) ^ key << int(_VALUE_BITS) for slot in slots))
+
+
 def _least_bits(entries: int) -> int:
     """Two slots per key suffice only while well under half of the table is full."""
     return (5 * entries // 2 + 2).bit_length()

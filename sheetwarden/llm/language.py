@@ -4,7 +4,8 @@ A text is cut greedily into the longest phrases that occur in a sample of a lang
 the sample's suffix automaton. The fewer phrases it takes, the better the language explains the
 text (Ziv and Merhav, "A measure of relative entropy between individual sequences", 1993).
 
-The automata are built on the executors from a bounded sample. Prediction needs no shuffle.
+A model is a bounded sample of whole texts per language. Its automata are some 60 times larger, so
+they are never sent anywhere: each Python worker builds them once. Prediction needs no shuffle.
 """
 
 from __future__ import annotations
@@ -13,91 +14,96 @@ import functools
 import itertools
 import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from sheetwarden.llm.batches import bytes_of, offsets_of, owners_of, structs_of, text_udf
-from sheetwarden.llm.cuckoo import MISSING, build_table, look_up
+from sheetwarden.llm.cuckoo import MISSING, build_table, look_up, look_up_one
 from sheetwarden.llm.frames import checkpoint, text_of
-from sheetwarden.sources.workspace import release
+from sheetwarden.sources.workspace import release, share
 
 UNDETERMINED = "und"
-# Texts are parsed in stretches of so many bytes, side by side. No phrase spans two of them.
-STRETCH_BYTES = 256
 
-_EXCERPT_CHARS = 512
+# Texts are walked in stretches side by side, each after a run-up through the bytes before it.
+_STRETCH_BYTES = 512
+_RUN_UP_BYTES = 96
 _MAX_SAMPLE_TEXTS = 2048
 # With so many more draws to rank, a sample of any size comes out short with a chance below 1e-20.
 _SPARE_DRAWS = 64
 # What it takes to state a phrase's length, besides its place in the sample.
 _LENGTH_BITS = 8
-# A language's threshold is found on this share of its sample, scored in pieces of this length.
-_HELD_OUT_SHARE = 0.2
+# A language's threshold is found on every so-manyth piece of its sample, of this length.
+_HELD_OUT_EVERY = 5
 _PIECE_CHARS = 128
 _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(
     byte if byte > 127 or chr(byte) in string.ascii_letters else _SPACE for byte in range(256)
 )
 _PREDICTION = "struct<lang: string, score: double, margin: double, has_letter: boolean>"
-_AUTOMATON = "lang string, phrase_bits double, from_start binary, moves binary, min_score double"
 
 
-class Automaton(NamedTuple):
-    """The suffix automaton of a language's sample. Moves from the start state 0 are kept apart."""
+class Language(NamedTuple):
+    """The `letters` of a language's sample, and the score that tells its texts from others."""
 
     lang: str
+    letters: bytes
+    min_score: float
+
+
+class _Automaton(NamedTuple):
+    """The suffix automaton of a sample. Moves from the start state 0 are kept apart."""
+
     phrase_bits: float
     from_start: np.ndarray
     moves: np.ndarray
-    min_score: float
 
 
 def fit_languages(
-    labelled: DataFrame, sample_texts: int = 256, max_languages: int = 256
-) -> list[Automaton]:
-    """Learn each non-null `lang` from at most `sample_texts` of its distinct texts with letters.
-
-    The texts, and an excerpt of 512 characters from each, are chosen by hash, so neither ids nor
-    the order of rows matter. A language takes about 8 MB at the default. More than
-    `max_languages` of them are refused, which bounds what is collected and broadcast.
-
-    Each language also gets the `min_score` that tells its texts from others in the same letters.
+    labelled: DataFrame,
+    sample_texts: int = 256,
+    sample_bytes: int = 1 << 17,
+    max_languages: int = 256,
+    max_bytes: int = 1 << 23,
+) -> list[Language]:
+    """Learn each non-null `lang` from whole texts: at most `sample_texts`, within `sample_bytes`.
+
+    That many distinct texts with letters are drawn by hash, so neither ids nor the order of rows
+    matter. They are taken in turn while they fit, those over a sixteenth of `sample_bytes` last,
+    so that no one text speaks for a language. If none fits, the shortest is taken.
+
+    More than `max_languages`, or samples of over `max_bytes` in all, are refused. That bounds what
+    is collected and broadcast, and each worker's automata. An empty table gives no language.
     """
     if not 0 < sample_texts <= _MAX_SAMPLE_TEXTS:
         raise ValueError(f"sample_texts must be between 1 and {_MAX_SAMPLE_TEXTS}")
     usable = (
         labelled.select("lang", text_of().alias("text"))
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-        .withColumn("draw", F.xxhash64("text"))
-    )
-    chosen = _least_draws(usable.select("lang", "draw"), sample_texts, max_languages)
-
-    leeway = F.greatest(F.char_length("text") - _EXCERPT_CHARS + 1, F.lit(1))
-    excerpt = F.substring("text", (F.pmod("draw", leeway) + 1).cast("int"), _EXCERPT_CHARS)
-    built = (
-        usable.join(F.broadcast(chosen), ["lang", "draw"], "left_semi")
-        .select("lang", "draw", excerpt.alias("text"))
-        .distinct()
-        .groupBy("lang")
-        .applyInArrow(_build, _AUTOMATON)
-        .collect()
+        .withColumns({"draw": F.xxhash64("text"), "bytes": F.octet_length("text")})
     )
-    release(chosen)
-    return [
-        Automaton(lang, bits, *(np.frombuffer(table, np.uint64) for table in tables), min_score)
-        for lang, bits, *tables, min_score in sorted(built)
-    ]
+    drawn = _least_draws(usable.drop("text"), sample_texts, max_languages)
+    chosen = list(_within_budget(drawn.collect(), sample_bytes))
+    release(drawn)
+    if (size := sum(text.bytes for text in chosen)) > max_bytes:
+        raise ValueError(f"the samples take {size} bytes; max_bytes is {max_bytes}")
+    if not chosen:
+        return []
+
+    wanted = labelled.sparkSession.createDataFrame(pa.Table.from_pylist(list(map(Row.asDict, chosen))))
+    samples = usable.join(F.broadcast(wanted), ["lang", "draw"], "left_semi").distinct()
+    learned = samples.groupBy("lang").applyInArrow(_learn, "lang string, letters binary, min_score double")
+    return sorted(Language(lang, bytes(letters), least) for lang, letters, least in learned.collect())
 
 
 def identify_language(
-    docs: DataFrame, automata: Sequence[Automaton], output: str = "language"
+    docs: DataFrame, languages: Sequence[Language], output: str = "language"
 ) -> DataFrame:
     """Add, or replace, the struct `output` with what the whole `text` alone tells:
 
@@ -108,15 +114,15 @@ def identify_language(
     - `has_letter`: whether the text holds a Unicode letter.
 
     A null or empty text, one without a letter, and any text when no language was learned, get
-    `und` with score and margin 0. Every row is kept, also repeated ones.
+    `und` with score and margin 0. Every row is kept, also repeated ones, and an empty table stays
+    empty. A task needs about 20 times the longest text in memory.
     """
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(each) for each in automata])
-    predict = text_udf(functools.partial(_predict, automata=shared), _PREDICTION)
+    predict = text_udf(functools.partial(_predict, model=_share(docs, languages)), _PREDICTION)
     return docs.withColumn(output, predict(text_of()))
 
 
 def keep_identified(
-    docs: DataFrame, automata: Sequence[Automaton], min_score: float | None = None
+    docs: DataFrame, languages: Sequence[Language], min_score: float | None = None
 ) -> DataFrame:
     """The rows, unchanged, whose text has letters and reaches the `min_score` of its best language.
 
@@ -125,9 +131,19 @@ def keep_identified(
 
     When no language was learned there is nothing to judge by, and all texts with letters stay.
     """
-    shared = docs.sparkSession.sparkContext.broadcast([tuple(each) for each in automata])
-    accept = text_udf(functools.partial(_accept, automata=shared, min_score=min_score), "boolean")
-    return docs.where(accept(text_of()))
+    accept = functools.partial(_accept, model=_share(docs, languages), min_score=min_score)
+    return docs.where(text_udf(accept, "boolean")(text_of()))
+
+
+def _share(docs: DataFrame, languages: Sequence[Language]) -> Broadcast:
+    """A worker keeps a broadcast value between tasks, and with it the automata that it fills in."""
+    return share(docs.sparkSession, dict.fromkeys(map(tuple, languages)))
+
+
+def _automata(model: Broadcast) -> Iterator[tuple[Language, _Automaton]]:
+    for language in map(Language._make, model.value):
+        model.value[language] = model.value[language] or _automaton_of(language.letters)
+        yield language, model.value[language]
 
 
 def _least_draws(draws: DataFrame, count: int, max_languages: int) -> DataFrame:
@@ -144,11 +160,23 @@ def _least_draws(draws: DataFrame, count: int, max_languages: int) -> DataFrame:
     is_low = expected_place <= 2 * count + _SPARE_DRAWS
     low = distinct.join(F.broadcast(sizes), "lang").where(is_low)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw")).alias("place")
-    chosen = checkpoint(low.select("lang", "draw", place).where(F.col("place") <= count))
+    chosen = checkpoint(low.select(*draws.columns, place).where(F.col("place") <= count))
     release(distinct)
     return chosen
 
 
+def _within_budget(drawn: list[Row], budget: int) -> Iterator[Row]:
+    in_turn = sorted(drawn, key=lambda text: (text.lang, 16 * text.bytes > budget, text.draw))
+    for _, group in itertools.groupby(in_turn, lambda text: text.lang):
+        texts, room = list(group), budget
+        for text in texts:
+            if text.bytes <= room:
+                room -= text.bytes
+                yield text
+        if room == budget:
+            yield min(texts, key=lambda text: text.bytes)
+
+
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts in lower case, with one space for each run of ASCII that holds no letter."""
     data, offsets = bytes_of(pc.utf8_lower(texts))
@@ -159,30 +187,21 @@ def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(data, surplus), offsets - surplus.searchsorted(offsets)
 
 
-def _build(sample: pa.Table) -> pa.Table:
+def _learn(sample: pa.Table) -> pa.Table:
     joined = " ".join(sample.sort_by("draw")["text"].to_pylist())
     letters = _letters(pa.array([joined]))[0].tobytes()
-    automaton = _learn(letters)
-    return pa.table(
-        {
-            "lang": sample["lang"][:1],
-            "phrase_bits": [automaton.phrase_bits],
-            "from_start": [automaton.from_start.tobytes()],
-            "moves": [automaton.moves.tobytes()],
-            "min_score": [_threshold(letters.decode())],
-        }
-    )
+    least = _threshold(letters.decode())
+    return pa.table({"lang": sample["lang"][:1], "letters": [letters], "min_score": [least]})
 
 
-def _learn(letters: bytes) -> Automaton:
-    """The automaton of `letters`, as yet without a name or a threshold."""
+def _automaton_of(letters: bytes) -> _Automaton:
     start, *states = _suffix_automaton(letters)
     from_start = np.zeros(256, np.uint64)
     from_start[list(start)] = list(start.values())
     keys = [state << 8 | byte for state, moves in enumerate(states, 1) for byte in moves]
     targets = [target for moves in states for target in moves.values()]
     table = build_table(np.array(keys), np.array(targets))
-    return Automaton(UNDETERMINED, math.log2(len(letters) + 1) + _LENGTH_BITS, from_start, table, 0)
+    return _Automaton(math.log2(len(letters) + 1) + _LENGTH_BITS, from_start, table)
 
 
 def _threshold(sample: str) -> float:
@@ -191,15 +210,15 @@ def _threshold(sample: str) -> float:
     Both rise with the sample's size and the bytes per letter, so no fixed score would do. The lower
     quartile stands for the language, since pieces that copy a learned text score far too high.
     """
-    border = int(len(sample) * (1 - _HELD_OUT_SHARE))
-    automaton, unseen = _learn(sample[:border].encode()), sample[border:]
-    shuffled = "".join(np.random.default_rng(0).permutation(list(unseen)))
+    pieces = [sample[at : at + _PIECE_CHARS] for at in range(0, len(sample), _PIECE_CHARS)]
+    unseen = pieces[::_HELD_OUT_EVERY]
+    del pieces[::_HELD_OUT_EVERY]
+    automaton, shuffle = _automaton_of("".join(pieces).encode()), np.random.default_rng(0).permutation
+    shuffled = ["".join(shuffle(list(piece))) for piece in unseen]
 
-    def scores(text: str) -> np.ndarray:
-        borders = np.linspace(0, len(text), math.ceil(len(text) / _PIECE_CHARS) + 1, dtype=int)
-        data, offsets = bytes_of(pa.array([text[a:b] for a, b in itertools.pairwise(borders)]))
-        bits = _bits(automaton, *_stretches(data, offsets), len(offsets) - 1)
-        return _score(bits, offsets)
+    def scores(texts: list[str]) -> np.ndarray:
+        data, offsets = bytes_of(pa.array(texts))
+        return _score(_Stretches(data, offsets).bits(automaton), offsets)
 
     return float(np.quantile(scores(unseen), 0.25) + np.median(scores(shuffled))) / 2
 
@@ -230,48 +249,77 @@ def _suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return moves
 
 
-def _stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The text of each stretch, longest first, and for each position the stretches' bytes."""
-    firsts = offsets_of(-(-np.diff(offsets) // STRETCH_BYTES))
-    owners = owners_of(firsts)
-    starts = offsets[owners] + (np.arange(len(owners)) - firsts[owners]) * STRETCH_BYTES
-    lengths = np.minimum(offsets[owners + 1] - starts, STRETCH_BYTES)
-    order = np.argsort(-lengths, kind="stable")
-    starts, reaching = starts[order], (-lengths[order]).searchsorted(-np.arange(STRETCH_BYTES))
-    return owners[order], [data[starts[:count] + at] for at, count in enumerate(reaching) if count]
+class _Stretches:
+    """Texts cut up so that an automaton can walk all their parts at once.
 
+    A phrase begins wherever the match so far cannot be lengthened by the next byte. Two greedy
+    parses soon fall into step, so the run-up nearly always enters a stretch in the state in which
+    the stretch before ends. The others are walked again from that state, which makes the result
+    exactly that of one walk over the whole text.
+    """
 
-def _count_phrases(automaton: Automaton, columns: list[np.ndarray], stretches: int) -> np.ndarray:
-    """A phrase begins wherever the match so far cannot be lengthened by the next byte."""
-    states, phrases = np.zeros(stretches, np.uint64), np.zeros(stretches, np.uint16)
+    def __init__(self, data: np.ndarray, offsets: np.ndarray) -> None:
+        firsts = offsets_of(-(-np.diff(offsets) // _STRETCH_BYTES))
+        self._data, self._texts, self._owners = data, len(offsets) - 1, owners_of(firsts)
+        numbers = np.arange(firsts[-1]) - firsts[self._owners]
+        self._starts = offsets[self._owners] + numbers * _STRETCH_BYTES
+        self._lengths = np.minimum(offsets[self._owners + 1] - self._starts, _STRETCH_BYTES)
+        self._continues = np.append(numbers > 0, False)
+        later = self._starts[numbers > 0]
+        self._run_up = [data[later + at] for at in range(-_RUN_UP_BYTES, 0) if len(later)]
+
+        self._order = np.argsort(-self._lengths, kind="stable")
+        reaching = (-self._lengths[self._order]).searchsorted(-np.arange(_STRETCH_BYTES))
+        starts = self._starts[self._order]
+        self._columns = [data[starts[:count] + at] for at, count in enumerate(reaching) if count]
+
+    def bits(self, automaton: _Automaton) -> np.ndarray:
+        """What it takes to spell each text in phrases."""
+        later = np.flatnonzero(self._continues)
+        entries, exits, phrases = np.zeros((3, len(self._owners)), np.uint64)
+        entries[later] = _walk(automaton, entries[later], self._run_up)[0]
+        exits[self._order], phrases[self._order] = _walk(automaton, entries[self._order], self._columns)
+
+        move = functools.cache(functools.partial(look_up_one, automaton.moves))
+        for at in later[entries[later] != exits[later - 1]]:
+            while self._continues[at] and entries[at] != exits[at - 1]:
+                entries[at] = exits[at - 1]
+                state, count = int(entries[at]), 0
+                for byte in self._data[self._starts[at] :][: self._lengths[at]].tolist():
+                    if (state := move(state << 8 | byte)) == MISSING:
+                        state, count = int(automaton.from_start[byte]), count + 1
+                exits[at], phrases[at] = state, count
+                at += 1
+        # The end of the text cuts its last phrase short, so that one counts half.
+        return (np.bincount(self._owners, phrases, self._texts) - 0.5) * automaton.phrase_bits
+
+
+def _walk(
+    automaton: _Automaton, states: np.ndarray, columns: list[np.ndarray]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Feed each column to as many of the first `states` as it has bytes, and count new phrases."""
+    phrases = np.zeros(len(states), np.uint16)
     for column in columns:
-        states = look_up(automaton.moves, states[: len(column)] << np.uint64(8) | column)
-        broken = np.flatnonzero(states == MISSING)
-        states[broken] = automaton.from_start[column[broken]]
+        moved = look_up(automaton.moves, states[: len(column)] << np.uint64(8) | column)
+        broken = np.flatnonzero(moved == MISSING)
+        moved[broken] = automaton.from_start[column[broken]]
+        states[: len(column)] = moved
         phrases[broken] += 1
-    return phrases
-
-
-def _bits(
-    automaton: Automaton, owners: np.ndarray, columns: list[np.ndarray], texts: int
-) -> np.ndarray:
-    phrases = np.bincount(owners, _count_phrases(automaton, columns, len(owners)), texts)
-    # The end of the text cuts its last phrase short, so that one counts half.
-    return (phrases - 0.5) * automaton.phrase_bits
+    return states, phrases
 
 
 def _score(bits: np.ndarray | float, offsets: np.ndarray) -> np.ndarray:
     return np.exp2(-bits / (8 * np.maximum(np.diff(offsets), 1)))
 
 
-def _predict(texts: pa.Array, automata: Broadcast) -> pa.Array:
+def _predict(texts: pa.Array, model: Broadcast) -> pa.Array:
     data, offsets = _letters(texts)
-    owners, columns = _stretches(data, offsets)
+    stretches = _Stretches(data, offsets)
     has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
     names, bits = [UNDETERMINED] * 2, [np.full(len(texts), np.inf)] * 2
-    for automaton in map(Automaton._make, automata.value):
-        bits.append(np.where(has_letter, _bits(automaton, owners, columns, len(texts)), np.inf))
-        names.append(automaton.lang)
+    for language, automaton in _automata(model):
+        bits.append(np.where(has_letter, stretches.bits(automaton), np.inf))
+        names.append(language.lang)
     best, second = np.sort(bits, axis=0)[:2]
     return structs_of(
         lang=pa.array(names).take(np.argmin(bits, axis=0)),
@@ -281,13 +329,13 @@ def _predict(texts: pa.Array, automata: Broadcast) -> pa.Array:
     )
 
 
-def _accept(texts: pa.Array, automata: Broadcast, min_score: float | None) -> pa.Array:
-    found, offsets = _predict(texts, automata), _letters(texts)[1]
+def _accept(texts: pa.Array, model: Broadcast, min_score: float | None) -> pa.Array:
+    found, offsets = _predict(texts, model), _letters(texts)[1]
     lang, score, _, has_letter = (each.to_numpy(zero_copy_only=False) for each in found.flatten())
     needed = np.zeros(len(texts))
-    for automaton in map(Automaton._make, automata.value):
-        learned = automaton.min_score * _score(automaton.phrase_bits, offsets)
-        needed = np.where(lang == automaton.lang, learned, needed)
-    if min_score is not None and automata.value:
+    for language, automaton in _automata(model):
+        learned = language.min_score * _score(automaton.phrase_bits, offsets)
+        needed = np.where(lang == language.lang, learned, needed)
+    if min_score is not None and model.value:
         needed = min_score
     return pa.array(has_letter & (score >= needed))

@@ -1,7 +1,10 @@
 """Language identification: held-out accuracy, the parse itself, and odd rows."""
 
+import itertools
 import math
 import random
+import re
+import zlib
 
 import numpy as np
 import pytest
@@ -11,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sheetwarden.llm import cuckoo, language, queries
 from sheetwarden.llm.language import fit_languages, identify_language, keep_identified
-from tests.llm.corpus import CLASHING, SYLLABLES, odd_rows, prose, row, words
+from tests.llm.corpus import CLASHING, SYLLABLES, huge_row, odd_rows, prose, row, words
 
 
 @pytest.fixture(scope="module")
@@ -28,20 +31,52 @@ def test_held_out_documents_are_identified(spark, sample_dir, sample_rows):
     assert all(0 <= each.score <= 1 for each in result)
 
 
-def test_the_score_is_that_of_a_greedy_parse_by_substring_search(documents):
+def letters_of(text):
+    return re.sub(rb"[^a-z\x80-\xff]+", b" ", text.lower().encode())
+
+
+def greedy_bits(letters, sample):
+    phrases, start = 1, 0
+    for at in range(1, len(letters)):
+        if letters[start : at + 1] not in sample:
+            phrases, start = phrases + 1, at
+    return (phrases - 0.5) * (math.log2(len(sample) + 1) + 8)
+
+
+@pytest.mark.parametrize("run_up", [language._RUN_UP_BYTES, 1])
+def test_the_query_is_an_uncut_greedy_parse_by_substring_search(spark, saved, monkeypatch, run_up):
+    monkeypatch.setattr(language, "_RUN_UP_BYTES", run_up)
     rng = random.Random(2)
-    sample = " ".join(words(rng, 50))
-    texts = [" ".join(words(rng, count)) + tail for count in (1, 30, 400) for tail in ("", "qq")]
-    found = identify_language(
-        documents([row(0, text) for text in texts]), fit_languages(documents([row(0, sample)]))
-    )
-    for each in found.collect():
-        phrases, phrase = 0, ""
-        for at, letter in enumerate(each.text):
-            goes_on = at % language.STRETCH_BYTES and phrase + letter in sample
-            phrases, phrase = (phrases, phrase + letter) if goes_on else (phrases + 1, letter)
-        bits = (phrases - 0.5) * (math.log2(len(sample) + 1) + 8)
-        assert each.language.score == pytest.approx(2 ** (-bits / len(each.text) / 8))
+    samples = {lang: prose(rng, 40, lang) + " aaaaaaa" for lang in SYLLABLES}
+    learned = (n for n in itertools.count() if zlib.crc32(str(n).encode()) % 4 != 2)
+    rows = [row(next(learned), text, lang) for lang, text in samples.items()]
+    texts = [prose(rng, lines, lang) for lang in SYLLABLES for lines in (1, 9, 80)]
+    texts += ["a" * 5000, "qq", samples["bb"][100:] * 2, texts[2] + texts[5] + texts[8]]
+    rows += [row(100 + n, text, None) for n, text in enumerate(texts)]
+
+    found = {each.doc_id: each for each in queries.document_languages(spark, saved(rows)).collect()}
+    for doc_id, text, *_ in rows:
+        letters = letters_of(text)
+        bits, lang = min((greedy_bits(letters, letters_of(samples[it])), it) for it in samples)
+        assert found[doc_id].lang_pred == lang
+        assert found[doc_id].score == pytest.approx(2 ** (-bits / len(letters) / 8), rel=1e-12)
+
+
+def test_languages_are_learned_from_whole_texts_within_the_budget(documents):
+    rng = random.Random(10)
+    texts = [" ".join(words(rng, 150)) for _ in range(20)]
+    long = " ".join(words(rng, 2000, "bb"))
+    docs = documents([*(row(0, text) for text in texts), row(1, long, "bb"), row(2, long * 2, "bb")])
+    some, only = fit_languages(docs, sample_bytes=5000)
+    taken = [text for text in texts if text.encode() in some.letters]
+    assert len(" ".join(taken)) == len(some.letters) and 4000 < len("".join(taken)) <= 5000
+    assert only.letters == long.encode()
+    with pytest.raises(ValueError, match="max_bytes"):
+        fit_languages(docs, max_bytes=5000)
+
+
+def test_a_text_larger_than_a_chunk_is_identified(documents, automata):
+    assert identify_language(documents([huge_row()]), automata).first().language.lang == "aa"
 
 
 def test_odd_rows_all_get_a_verdict(odd_docs, automata):
@@ -128,3 +163,4 @@ def test_the_hash_table_acts_as_a_dictionary(entries):
     keys = [0, *entries, *(key + 1 for key in entries)]
     found = cuckoo.look_up(table, np.array(keys, np.uint64))
     assert found.tolist() == [entries.get(key, cuckoo.MISSING) for key in keys]
+    assert found.tolist() == [cuckoo.look_up_one(table, key) for key in keys]
