@@ -2,7 +2,8 @@
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the stage before it kept. All but the
 last return the columns of their input, further ones included and whatever their names. An empty
-table gives an empty table. The operators' docstrings say more on nulls, ties and repeated rows.
+table gives an empty table. A text is handled whole by one task, which needs up to 50 times its size
+in memory. The operators' docstrings say more on nulls, ties and repeated rows.
 """
 
 from __future__ import annotations

@@ -46,24 +46,40 @@ def _proposed_types(sheets: DataFrame) -> DataFrame:
     files = sheets.groupBy("file_id").agg(all_columns.alias("columns"))
     # However many files a survey has, they show few distinct sets, and only those are compared.
     sets = materialize(files.groupBy("columns").agg(F.min("file_id").alias("node")))
-    rooted = sets.join(component_roots(_links(sets)), "node", "left").where("size(columns) > 0")
+    rooted = sets.join(_roots(sets), "node", "left").where("size(columns) > 0")
     least = F.coalesce("parent", "node", "file_id")
     named = F.format_string("proposed_%d", least).alias("proposed_type")
     return lookup(files, rooted, ["columns"]).select("file_id", named)
 
 
-def _links(sets: DataFrame) -> DataFrame:
-    """Alike sets share one of their rarest columns, so only these are joined on."""
+def _roots(sets: DataFrame) -> DataFrame:
+    """Alike sets share one of their rarest columns, so only the sets of such a column meet.
+
+    At first each meets only the column's least set, which connects most of a survey at linear cost.
+    Then the sets outside the column's largest group meet those that they are not connected to yet.
+    """
     held = sets.select("node", F.size("columns").alias("size"), F.explode("columns").alias("name"))
     rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "name"))
-    rarest = (
+    rarest = materialize(
         lookup(held, held.groupBy("name").count(), ["name"], "inner")
         .withColumn("rarity", rarity)
         .where(100 * (F.col("rarity") - 1) <= (100 - _ALIKE_PERCENT) * F.col("size"))
         .select("name", "node")
     )
-    met = lookup(rarest, rarest.toDF("name", "parent"), ["name"], "inner").where("parent < node")
-    pairs = lookup(met.select("node", "parent").distinct(), sets, ["node"], "inner")
+    leaders = rarest.groupBy("name").agg(F.min("node").alias("parent"))
+    roots = component_roots(_alike(lookup(rarest, leaders, ["name"], "inner"), sets))
+
+    group = F.coalesce("parent", "node").alias("group")
+    grouped = rarest.join(roots, "node", "left").select("name", "node", group)
+    largest = grouped.groupBy("name").agg(F.mode("group", deterministic=True).alias("group"))
+    outsiders = lookup(grouped, largest, ["name", "group"], "left_anti")
+    met = lookup(grouped, outsiders.toDF("name", "parent", "other"), ["name"], "inner")
+    return component_roots(roots.union(_alike(met.where("group != other"), sets)))
+
+
+def _alike(met: DataFrame, sets: DataFrame) -> DataFrame:
+    ends = F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
+    pairs = lookup(met.where("node != parent").select(*ends).distinct(), sets, ["node"], "inner")
     compared = lookup(pairs, sets.toDF("others", "parent"), ["parent"], "inner")
     common, union = (F.size(of("columns", "others")) for of in (F.array_intersect, F.array_union))
     return compared.where(100 * common >= _ALIKE_PERCENT * union).select("node", "parent")

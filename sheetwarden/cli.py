@@ -5,10 +5,11 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import pkgutil
 import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -16,19 +17,30 @@ from pyspark.sql import DataFrame
 from sheetwarden.models.dataset_type import fit_type_detector
 from sheetwarden.models.record_correction import fit_correction_risk
 from sheetwarden.models.run_failure import fit_failure_risk
+from sheetwarden.operators.copied_interviews import copied_interviews_rule
 from sheetwarden.operators.rule_packs import LIMITS, extended_rules
 from sheetwarden.operators.rules import STANDARD_RULES, Rule
+from sheetwarden.operators.uploads import RECEIPT, receipts_of
+from sheetwarden.operators.validators import Validator
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.plans import intake, logs, reporting, tickets, validation, workbooks
+from sheetwarden.plans.incremental import IncrementalValidation
+from sheetwarden.plans.landing import load_into_store
 from sheetwarden.plans.promotion import Promotion
+from sheetwarden.plans.records import RecordTables
+from sheetwarden.plans.retention import load_log_lines
+from sheetwarden.plans.retries import RetryJob
 from sheetwarden.plans.worker import Worker
 from sheetwarden.queries.catalog import all_queries
 from sheetwarden.session import build_session, local_session
+from sheetwarden.sources.dataset_store import STORED, DatasetStore
 from sheetwarden.sources.queue import first_deliveries, follow_queue, read_queue
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.streaming import monitors, unique_keys
 from sheetwarden.streaming.intake import start_intake, start_workbook_ingest
+from sheetwarden.streaming.progress import logging_batches
 from sheetwarden.streaming.runner import Started, await_all
+from sheetwarden.streaming.uploads import start_settlement
 from sheetwarden.streaming.worker import start_worker
 
 
@@ -40,15 +52,24 @@ class _Call:
     output: str
     options: Options
     rules: Sequence[Rule]
-    queue: str | None
-    streaming: bool
-    interval: str | None
+    args: argparse.Namespace
 
     def __getitem__(self, table: str) -> DataFrame:
-        if self.queue and table == "queue_deliveries":
-            read = follow_queue if self.streaming else read_queue
-            return first_deliveries(read(self.warehouse.spark, self.queue))
-        return self.warehouse.stream(table) if self.streaming else self.warehouse[table]
+        streaming = self.args.command == "stream"
+        if self.args.queue and table == "queue_deliveries":
+            read = follow_queue if streaming else read_queue
+            return first_deliveries(read(self.warehouse.spark, self.args.queue))
+        return self.warehouse.stream(table) if streaming else self.warehouse[table]
+
+    @property
+    def interval(self) -> str | None:
+        return self.args.every
+
+    @property
+    def receipts(self) -> DataFrame:
+        if self.args.receipts:
+            return self.warehouse.spark.readStream.json(self.args.receipts, RECEIPT)
+        return receipts_of(self["validator_responses"])
 
     @property
     def worker(self) -> Worker:
@@ -78,6 +99,18 @@ _JOBS: dict[str, Callable[[_Call], object]] = {
     "validate-workbooks": lambda c: validation.run_workbook_validation(
         c.warehouse, c.output, c.options, c.rules
     ),
+    "load-store": lambda c: load_into_store(
+        DatasetStore(c.warehouse.spark, c.output), *(c[table] for table in STORED)
+    ),
+    "store-records": lambda c: RecordTables(c.warehouse.spark, c.output).add(
+        validation.open_datasets(c.warehouse, c["dataset_files"])
+    ),
+    "validate-incremental": lambda c: IncrementalValidation(
+        c.warehouse, c.output, c.options, c.rules
+    ).load(c["dataset_files"]),
+    "retry": lambda c: RetryJob(c.warehouse, c.args.validator, c.output, c.options).run(
+        c[_DELIVERIES]
+    ),
     "replay-cleaning-log": lambda c: validation.run_log_replay(c.warehouse, c.output),
     "ingest-responses": lambda c: reporting.run_response_ingest(c[_RESPONSES], c.output),
     "report-tables": lambda c: reporting.run_report_tables(c[_RESPONSES], c.output, c.options),
@@ -85,6 +118,7 @@ _JOBS: dict[str, Callable[[_Call], object]] = {
     "publish": lambda c: reporting.run_publishing(c.warehouse, c.output, c.options),
     "audit": lambda c: logs.run_stage_audit(c.warehouse, c.output, c.options),
     "ingest-logs": lambda c: logs.run_log_ingest(c["service_logs"], c.output),
+    "retain-logs": lambda c: load_log_lines(c["service_logs"], c.output, c.options),
     "redact-logs": lambda c: logs.run_log_redaction(c["service_logs"], c.output),
 }
 
@@ -92,6 +126,9 @@ _STREAMS: dict[str, Callable[[_Call], Started]] = {
     "intake": lambda c: start_intake(c["webhook_requests"], c.output, c.interval),
     "worker": lambda c: start_worker(c[_DELIVERIES], c.worker, c.interval),
     "ingest-workbooks": lambda c: start_workbook_ingest(c["dataset_files"], c.output, c.interval),
+    "settle-uploads": lambda c: start_settlement(
+        c[_RESPONSES], c.receipts, c.warehouse, c.output, c.interval, c.options, c.args.patience
+    ),
     "ledger": lambda c: monitors.start_ledger(c[_DELIVERIES], c.output, c.interval, c.options),
     "freshness": lambda c: monitors.start_freshness(
         c["issue_snapshots"], c.output, c.interval, c.options
@@ -114,14 +151,18 @@ _MODELS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Carry out one command."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "run" and args.name == "retry" and not args.validator:
+        parser.error("the job retry needs a --validator")
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name:28}{inspect.getdoc(query)}")
         return
 
     spark = local_session(args.cores) if args.cores else build_session()
-    warehouse = Warehouse(spark, args.data, dict(args.table))
+    store = DatasetStore(spark, args.store) if args.store else None
+    warehouse = Warehouse(spark, args.data, dict(args.table), store)
     if args.command == "query":
         result = all_queries()[args.name](spark, args.data)
         if args.output:
@@ -136,10 +177,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         if args.limits:
             limits = spark.read.csv(args.limits, LIMITS, header=True, mode="FAILFAST")
             rules = extended_rules(limits)
-        streaming = args.command == "stream"
-        call = _Call(warehouse, args.output, args.options, rules, args.queue, streaming, args.every)
-        if streaming:
-            await_all(_STREAMS[args.name](call))
+        if args.copies:
+            rules = (*rules, copied_interviews_rule(*args.copies))
+        call = _Call(warehouse, args.output, args.options, rules, args)
+        if args.command == "stream":
+            with logging_batches(spark, args.output):
+                await_all(_STREAMS[args.name](call))
         else:
             _JOBS[args.name](call)
 
@@ -151,7 +194,7 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, summary: str, **name_argument: object) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=summary)
-        sub.set_defaults(table=[], every=None)
+        sub.set_defaults(table=[], store=None)
         sub.add_argument("name", **name_argument)
         sub.add_argument("--data", required=True, help="folder of the input tables")
         sub.add_argument("--output", required=name != "query", help="folder for the results")
@@ -166,10 +209,23 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument(
             "--table", type=_location, action="append", help="NAME=PATH of a table kept elsewhere"
         )
+        sub.add_argument("--store", help="take files, rows and cleaning logs from this store")
     for sub in (run, stream):
         sub.add_argument("--options", type=_options, default=DEFAULTS, help="TOML file of options")
         sub.add_argument("--queue", help="take deliveries from this queue folder")
         sub.add_argument("--limits", help="add the extended rules, with this CSV file of limits")
+        sub.add_argument(
+            "--copies",
+            type=int,
+            nargs=2,
+            metavar=("MAX_DIFFERING", "MIN_SHARED"),
+            help="add the rule on copied interviews, with these limits",
+        )
+    run.add_argument(
+        "--validator", type=_validator, action="append", help="MODULE:FUNCTION for the next attempt"
+    )
+    stream.add_argument("--receipts", help="take upload receipts from this folder of JSON lines")
+    stream.add_argument("--patience", type=_seconds, help="seconds until an upload times out")
     stream.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")
     fit.add_argument("--cutoff", type=_instant, required=True, help="learn from data before this")
     return parser
@@ -187,6 +243,17 @@ def _options(path: str) -> Options:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _validator(name: str) -> Validator:
+    try:
+        return pkgutil.resolve_name(name)
+    except (AttributeError, ImportError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
+def _seconds(text: str) -> timedelta:
+    return timedelta(seconds=float(text))
+
+
 def _instant(text: str) -> datetime:
     instant = datetime.fromisoformat(text)
     return instant if instant.tzinfo else instant.replace(tzinfo=UTC)

@@ -19,6 +19,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, whatever characters that holds."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def struct_of(**fields: Column | str) -> Column:
     """A struct whose field names are the keywords."""
     return F.struct(*(as_column(value).alias(name) for name, value in fields.items()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwarden.functions.columns import recode
@@ -30,6 +30,7 @@ _STOPS = {
     "skipped": _Stop("guard", "WARNING", None, "report is up to date"),
     "unknown_issue": _Stop("lookup", "ERROR", "ValueError", "ticket not found"),
     "no_dataset": _Stop("resolve", "ERROR", "DatasetResolutionError", "no usable dataset"),
+    "postponed": _Stop("validate", "ERROR", "MemoryError", "no memory to open the dataset"),
 }
 
 
@@ -61,14 +62,19 @@ def audit_events(triaged: DataFrame, elapsed_ms: Mapping[str, int] | None = None
     )
 
 
-def audit_totals(events: DataFrame, duration_ms: int) -> DataFrame:
-    """One log record with a job's duration and its number of events at each level."""
-    by_level = [F.count_if(F.col("level") == level).alias(level) for level in LEVELS]
-    return events.agg(F.struct(*by_level).alias("events")).select(
+def level_counts() -> list[Column]:
+    """Aggregates that count events, each named by its level."""
+    return [F.count_if(F.col("level") == level).alias(level) for level in LEVELS]
+
+
+def audit_totals(spark: SparkSession, counts: Mapping[str, int], duration_ms: int) -> DataFrame:
+    """One log record with a job's duration and the number of events it wrote at each level."""
+    events = F.struct(*(F.lit(counts.get(level, 0)).alias(level) for level in LEVELS))
+    return spark.range(1, numPartitions=1).select(
         F.current_timestamp().alias("timestamp"),
         F.lit("INFO").alias("level"),
         F.lit(LOGGER).alias("logger"),
         F.lit("batch finished").alias("message"),
         F.lit(duration_ms).alias("duration_ms"),
-        "events",
+        events.alias("events"),
     )

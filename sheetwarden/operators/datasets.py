@@ -79,6 +79,7 @@ class Datasets:
         rows: Spreadsheet rows, of these files and maybe others. A row may occur repeatedly.
         specs: The `dataset_specs` table.
         warehouse: Any other table that a rule needs.
+        postponed: If there are any, the files that were left out because memory ran out.
     """
 
     files: DataFrame
@@ -86,6 +87,7 @@ class Datasets:
     rows: DataFrame
     specs: DataFrame
     warehouse: Warehouse
+    postponed: DataFrame | None = None
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> Datasets:

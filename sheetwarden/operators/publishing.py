@@ -110,16 +110,21 @@ def outbox_items(
 ) -> DataFrame:
     """Everything to deliver: each comment, each report that has a route, and each notice."""
     uploads = routed.where(F.col("route").isin("portal", "standard"))
-    notice = render(document(paragraph(text(F.col("notice_text"), STRONG))))
     upload = {"route": F.col("route"), "desk_id": F.col("desk_id")}
     name = report_name(options)
     return (
         _items(comments, F.lit("comment"), "run_id", body=F.col("comment_json"))
         .unionByName(_items(uploads, F.lit("report"), "run_id", file_name=name, **upload))
-        .unionByName(_items(failures, F.col("kind"), "message_id", body=notice))
+        .unionByName(notice_items(failures))
     )
 
 
+def notice_items(failures: DataFrame) -> DataFrame:
+    """The outbox items for `notices`."""
+    body = render(document(paragraph(text(F.col("notice_text"), STRONG))))
+    return _items(failures, F.col("kind"), "message_id", body=body)
+
+
 def _items(rows: DataFrame, kind: Column, source: str, **values: Column) -> DataFrame:
     return rows.select(
         kind.alias("kind"),

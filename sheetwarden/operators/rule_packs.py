@@ -70,6 +70,7 @@ def extended_rules(limits: DataFrame) -> tuple[Rule, ...]:
             checks.orphan_rows,
             "Rows refer to a record that the clean data lacks",
             fields={"value": "parent_id"},
+            by_content=True,
         ),
         ROSTER_SIZE,
         plausibility_rule(limits),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -45,6 +46,8 @@ class Rule:
         details: The check's columns that the rule's detail sheet shows, and sorts its rows by. Each
             is a violation field, the source of one in `fields`, or `dataset_type`. By default, the
             fields that the violations fill.
+        by_content: Whether the check looks only at a dataset's own type, specs, rows and standing
+            changes. Only then may its findings be reused for a copy of the dataset.
     """
 
     name: str
@@ -55,6 +58,7 @@ class Rule:
     fields: Mapping[str, str] = field(default_factory=dict)
     by_column: bool = False
     details: tuple[str, ...] = ()
+    by_content: bool = False
 
     def __post_init__(self) -> None:
         if lost := set(self.details) - {"dataset_type", *VIOLATION_FIELDS, *self.fields.values()}:
@@ -93,38 +97,44 @@ class Rule:
         return F.array(*(cell(stored_as.get(header, header)) for header in self.headers))
 
 
+_content_rule = functools.partial(Rule, by_content=True)
+
 STANDARD_RULES = (
-    Rule("Unreadable", checks.unreadable_datasets, "The file could not be read", "admin_errors"),
-    Rule("UnknownType", checks.untyped_datasets, "The dataset type has no spec", "admin_errors"),
-    Rule(
+    _content_rule(
+        "Unreadable", checks.unreadable_datasets, "The file could not be read", "admin_errors"
+    ),
+    _content_rule(
+        "UnknownType", checks.untyped_datasets, "The dataset type has no spec", "admin_errors"
+    ),
+    _content_rule(
         "MissingSheet",
         checks.missing_sheets,
         "A required sheet is missing",
         fields={"sheet_name": "sheet"},
         details=("sheet", "dataset_type"),
     ),
-    Rule(
+    _content_rule(
         "DuplicateSheetMatches",
         checks.duplicate_sheets,
         "Several sheets match one expected sheet",
         fields={"sheet_name": "sheet", "value": "sheet_list", "occurrences": "match_count"},
         details=("sheet", "match_count", "sheet_list"),
     ),
-    Rule(
+    _content_rule(
         "Mandatory",
         checks.mandatory_gaps,
         "Mandatory data is missing",
         by_column=True,
         details=("sheet_name", "column_name", "row_no", "problem"),
     ),
-    Rule(
+    _content_rule(
         "UniqueColumn",
         checks.repeated_keys,
         "Rows share a key",
         fields={"record_id": "key_value"},
         details=("sheet_name", "row_no", "key_value", "occurrences", "first_row_no"),
     ),
-    Rule(
+    _content_rule(
         "Schema",
         checks.schema_violations,
         "Values do not fit the column's type or allowed values",
@@ -132,7 +142,7 @@ STANDARD_RULES = (
         by_column=True,
         details=("sheet_name", "row_no", "column_name", "problem", "cell_text"),
     ),
-    Rule(
+    _content_rule(
         "CleaningLog",
         cleaning.log_discrepancies,
         "The cleaning log and the changes made disagree",
@@ -141,7 +151,7 @@ STANDARD_RULES = (
     ),
 )
 
-ROSTER_SIZE = Rule(
+ROSTER_SIZE = _content_rule(
     "RosterSize",
     checks.roster_mismatches,
     "A household's stated size differs from its roster",

@@ -12,10 +12,11 @@ from sheetwarden.operators.skew import lookup
 from sheetwarden.operators.tickets import current_tickets
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.warehouse import Warehouse
+from sheetwarden.sources.workbooks import POSTPONED
 
 READY = "ready"
 # Causes that a later delivery of the same message may find mended.
-RETRYABLE = ("unknown_issue", "no_dataset")
+RETRYABLE = ("unknown_issue", "no_dataset", POSTPONED)
 
 
 def tickets_with_context(warehouse: Warehouse, options: Options = DEFAULTS) -> DataFrame:
@@ -63,6 +64,13 @@ def triage(routed: DataFrame, warehouse: Warehouse, options: Options = DEFAULTS)
     )
 
 
+def postpone(triaged: DataFrame, files: DataFrame) -> DataFrame:
+    """Mark the ready deliveries of `files`, which could not be opened now, for a retry."""
+    marks = files.select("file_id", F.lit(READY).alias("status"), F.lit(POSTPONED).alias("instead"))
+    marked = lookup(triaged, marks, ["file_id", "status"])
+    return marked.withColumn("status", F.coalesce("instead", "status")).drop("instead")
+
+
 def skip_reported(triaged: DataFrame, reported: DataFrame | None, options: Options) -> DataFrame:
     """Skip unforced deliveries that follow a report on their ticket which no snapshot shows yet.
 

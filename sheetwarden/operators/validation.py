@@ -80,6 +80,12 @@ class Validation:
             .drop("breaches")
         )
 
+    def ids(self) -> DataFrame:
+        """For each dataset with violations, a `validation_id`: a digest of it and all of them."""
+        each = F.xxhash64(F.to_json(F.struct(*self.violations.columns))).cast("decimal(38,0)")
+        summed = self.violations.groupBy(*DATASET).agg(F.sum(each).alias("total"))
+        return summed.select(*DATASET, F.md5(F.to_json(F.struct("*"))).alias("validation_id"))
+
     def for_reports(self, runs: DataFrame, options: Options = DEFAULTS) -> DataFrame:
         """Give `runs` the findings that reports show: one per broken rule, with its detail table.
 

@@ -1,12 +1,58 @@
-"""Views of the rows that `extract_rows` reads from workbooks."""
+"""The rows of workbooks, assembled from their decoded parts, and views of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwarden.operators.reports import COVER_SHEET
-from sheetwarden.sources.workbooks import UNREADABLE
+from sheetwarden.operators.skew import lookup
+from sheetwarden.sources.workbooks import (
+    CLOSING,
+    OK,
+    POSTPONED,
+    ROW,
+    STRING,
+    UNREADABLE,
+    decode_workbooks,
+)
+from sheetwarden.sources.workspace import materialize
+
+_EXTRACTED = ["file_id", "sheet_no", "sheet_name", "row_no", "cells", "status", "reason"]
+_PART = ["file_id", "part_no"]
+
+
+def extract_rows(files: DataFrame) -> DataFrame:
+    """Decode each non-null `workbook` now: its rows, with null for cells that store nothing.
+
+    A file that is not read to its end gives just one row, with the `reason`. Its `status` is
+    `UNREADABLE` if it is damaged. It is `POSTPONED` if memory ran out, which says nothing about the
+    file: it must get no verdict, and be tried again.
+    """
+    return commit_rows(materialize(decode_workbooks(files)))
+
+
+def commit_rows(parts: DataFrame) -> DataFrame:
+    """Assemble the stored result of `decode_workbooks` into that of `extract_rows`."""
+    kind, has_failed = F.col("kind"), F.col("status") != OK
+    if parts.where((kind == STRING) | has_failed & (F.col("part_no") > 0)).isEmpty():
+        return parts.where((kind == ROW) | has_failed).select(_EXTRACTED)
+
+    closed = parts.where((kind == CLOSING) & ~has_failed).select("file_id")
+    rows = lookup(parts.where(kind == ROW), closed, ["file_id"], "left_semi")
+    strings = parts.where(kind == STRING).selectExpr("file_id", "row_no AS no", "cells[0] AS text")
+    wanted = rows.select(*_PART, F.explode(F.array_distinct("string_nos")).alias("no")).dropna()
+    texts = (
+        lookup(wanted, strings, ["file_id", "no"], "inner")
+        .groupBy(_PART)
+        .agg(F.map_from_entries(F.collect_list(F.struct("no", "text"))).alias("texts"))
+    )
+
+    def filled_in(cell: Column, place: Column) -> Column:
+        return F.coalesce(cell, F.try_element_at("texts", F.get("string_nos", place)))
+
+    whole = rows.join(texts, _PART, "left").withColumn("cells", F.transform("cells", filled_in))
+    return materialize(whole.select(_EXTRACTED).union(parts.where(has_failed).select(_EXTRACTED)))
 
 
 def as_sheet_rows(extracted: DataFrame) -> DataFrame:
@@ -34,6 +80,11 @@ def unreadable_files(extracted: DataFrame) -> DataFrame:
     return extracted.where(F.col("status") == UNREADABLE).select("file_id", "reason")
 
 
+def postponed_files(extracted: DataFrame) -> DataFrame:
+    """The files among extracted rows for which memory ran out."""
+    return extracted.where(F.col("status") == POSTPONED).select("file_id")
+
+
 def sheet_inventory(cells: DataFrame) -> DataFrame:
     """The extent of every sheet that has cells; zeros for an unreadable file."""
     return cells.groupBy("file_id", "sheet_name", "status").agg(

@@ -40,6 +40,8 @@ class Options:
         validator_version: Release of the rules, recorded on those runs too.
         clock: The text to record as their validation date; if empty, the current UTC day.
         help_links: Offered on failed runs, in this order.
+        call_seconds: How long one call of an outside validator may take before it is ended.
+        log_days: Days for which log lines are kept, besides the current one.
     """
 
     max_file_bytes: int = 250 * MIB
@@ -61,6 +63,8 @@ class Options:
         HelpLink("Common errors", "https://docs.example/errors"),
         HelpLink("Market template", "https://docs.example/market", dataset_type="jmmi"),
     )
+    call_seconds: int = 300
+    log_days: int = 30
 
     def __post_init__(self) -> None:
         for option in fields(self):

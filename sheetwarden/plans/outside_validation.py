@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import io
 import json
 import sys
-import time
-from collections.abc import Callable, Mapping
-from typing import Any, BinaryIO
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,23 +16,21 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from sheetwarden.operators.datasets import DATASET
 from sheetwarden.operators.findings import bucket_counts
-from sheetwarden.operators.responses import BUCKETS, METADATA, has_passed, read_runs
+from sheetwarden.operators.responses import has_passed, read_runs
 from sheetwarden.operators.skew import across_cores, lookup
 from sheetwarden.operators.submissions import route_deliveries
 from sheetwarden.operators.triage import READY, triage
+from sheetwarden.operators.validators import Validator
 from sheetwarden.options import DEFAULTS, Options
+from sheetwarden.sources.isolation import Call, call_isolated
 from sheetwarden.sources.sinks import append, not_yet_stored, read_back
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize
-from sheetwarden.sources.xlsx import read_sheets
 
 # Sent with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-Validator = Callable[[BinaryIO, str], Mapping[str, Any] | str]
-
-_TEXTS = ("response", "error_type", "error_message")
-_CALL = pa.struct([*((name, pa.string()) for name in _TEXTS), ("duration_ms", pa.int64())])
+_CALL = pa.struct(dict.fromkeys(Call._fields, pa.string()) | {"duration_ms": pa.int64()})
 
 
 def run_outside_validation(
@@ -41,27 +38,18 @@ def run_outside_validation(
 ) -> DataFrame:
     """Call `validator(workbook file, dataset type)` for the deliveries that have no response yet.
 
-    It returns a response, as a mapping or JSON text, or raises. Deliveries with one file and type
-    share a call, and whatever it raises fails only them. Responses are added to `responses`, which
-    can serve as `validator_responses` with the delivery as the run, and errors to `crashes`.
-    Returns the outcome of every delivery that has a response or crashed just now.
+    Deliveries with one file and type share a call. If it raises, hangs or kills its process, that
+    fails only them. Responses are added to `responses`, which can serve as `validator_responses`
+    with the delivery as the run, and errors to `crashes`. Returns the outcome of every delivery
+    that has a response or crashed just now.
     """
     triaged = triage(route_deliveries(warehouse["queue_deliveries"], options), warehouse, options)
     ready = triaged.where(F.col("status") == READY).select(
         F.col("delivery_id").alias("run_id"), "issue_key", "project_key", *DATASET
     )
     pending = materialize(not_yet_stored(ready, f"{output}/responses", ["run_id"]))
-    workbooks = warehouse["dataset_files"].select("file_id", "workbook").dropna()
-    due = across_cores(workbooks.join(pending.select(*DATASET).distinct(), "file_id"), "file_id")
-
-    def call_validator(contents: pa.Array, types: pa.Array) -> pa.Array:
-        pairs = zip(contents, types.to_pylist(), strict=True)
-        return pa.array([_call(validator, content.as_py(), kind) for content, kind in pairs], _CALL)
-
-    call = F.arrow_udf(call_validator, from_arrow_type(_CALL)).asNondeterministic()
-    called = due.select(*DATASET, call("workbook", "dataset_type").alias("call"))
-    finished_at = F.current_timestamp().alias("finished_at")
-    calls = materialize(called.select(*DATASET, "call.*", finished_at))
+    wanted = pending.select(*DATASET, F.lit(1).alias("attempt_no")).distinct()
+    calls = call_validator(warehouse, wanted, [validator], options).drop("attempt_no", "ending")
     runs = lookup(pending, calls, DATASET, "inner")
     responses = runs.where("error_type IS NULL").drop("error_type", "error_message")
     crashes = runs.dropna(subset="error_type").drop("response")
@@ -70,34 +58,34 @@ def run_outside_validation(
     return _outcomes(read_back(responses, f"{output}/responses"), crashes)
 
 
-def enough_rows(workbook: BinaryIO, dataset_type: str, least: int = 5) -> dict[str, Any]:
-    """A small validator: each sheet that has cells must have them in `least` rows below row 1."""
-    buckets: dict[str, list] = {name: [] for name in BUCKETS}
-    for name, rows in read_sheets(workbook.read()):
-        filled = {row_no for row_no, cells in rows if any(cell is not None for cell in cells)}
-        if filled:
-            count = len(filled - {1})
-            bucket, severity = ("passed", "PASSED") if count >= least else ("errors", "ERROR")
-            texts = {"message": f"{count} data rows", "severity": severity, "sheet_name": name}
-            buckets[bucket].append({"rule": "EnoughRows", **texts})
-    return {
-        "success": not buckets["errors"],
-        "summary": {name: len(findings) for name, findings in buckets.items()},
-        "metadata": dict.fromkeys(METADATA.values(), "unknown") | {"dataset_type": dataset_type},
-        **buckets,
-    }
-
-
-def _call(validator: Validator, content: bytes, dataset_type: str) -> dict[str, Any]:
-    started = time.monotonic()
-    try:
-        response = validator(io.BytesIO(content), dataset_type)
-        text = response if isinstance(response, str) else json.dumps(response)
-        outcome = {"response": text.encode()}
-    except (Exception, SystemExit) as error:
-        message = str(error).encode(errors="replace")
-        outcome = {"error_type": type(error).__name__, "error_message": message}
-    return outcome | {"duration_ms": int((time.monotonic() - started) * 1000)}
+def call_validator(
+    warehouse: Warehouse, wanted: DataFrame, validators: Sequence[Validator], options: Options
+) -> DataFrame:
+    """Make one call, now, for each row of `wanted` whose `file_id` has a workbook.
+
+    Its `attempt_no` picks among the `validators`. Each call has a process of its own and is ended
+    after `options.call_seconds`. The rows get the fields of its `Call`, and `finished_at`.
+    """
+    validators, seconds = list(validators), options.call_seconds
+
+    def call_each(contents: pa.Array, types: pa.Array, attempts: pa.Array) -> pa.Array:
+        calls = []
+        for content, kind, attempt in zip(contents, types, attempts.to_pylist(), strict=True):
+            respond = functools.partial(_respond, validators[:attempt][-1], content, kind)
+            calls.append(call_isolated(respond, seconds)._asdict())
+        return pa.array(calls, _CALL)
+
+    workbooks = warehouse["dataset_files"].select("file_id", "workbook").dropna()
+    due = across_cores(workbooks.join(wanted, "file_id"), "file_id")
+    call = F.arrow_udf(call_each, from_arrow_type(_CALL)).asNondeterministic()
+    called = due.withColumn("call", call("workbook", "dataset_type", "attempt_no"))
+    finished_at = F.current_timestamp().alias("finished_at")
+    return materialize(called.select(*wanted.columns, "call.*", finished_at))
+
+
+def _respond(validator: Validator, content: pa.Scalar, dataset_type: pa.Scalar) -> str:
+    response = validator(io.BytesIO(content.as_py()), dataset_type.as_py())
+    return response if isinstance(response, str) else json.dumps(response)
 
 
 def _outcomes(responses: DataFrame, crashes: DataFrame) -> DataFrame:

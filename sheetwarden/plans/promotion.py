@@ -9,19 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from sheetwarden.functions.columns import struct_of
+from sheetwarden.functions.columns import quoted, struct_of
 from sheetwarden.functions.text import stripped
 from sheetwarden.operators.datasets import CLEAN, DATASET, Datasets
 from sheetwarden.operators.rules import STANDARD_RULES, Rule
 from sheetwarden.operators.skew import newest
 from sheetwarden.operators.validation import failed_rule_names, validate
 from sheetwarden.plans.validation import open_datasets
-from sheetwarden.sources.load_table import LoadTable, TableFamily, next_load
+from sheetwarden.sources.keyed import BUCKET, KeyedTable, TableFamily
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize, scratch_scope
 
 _TYPES = {"integer": "bigint", "decimal": "double", "date": "date"}
 _VERSION = ("issue_key", *DATASET, "landed_at")
+_ORIGIN = ("issue_key", "file_id", "row_no")
+_CELL = """issue_key string, file_id bigint, dataset_type string, sheet string, column_name string,
+    text string, number double, date date"""
+# Each table's spec is held where the job is submitted, and each is a Spark job in every load.
+_MAX_TABLES = 10_000
 
 
 class Promotion:
@@ -29,7 +34,9 @@ class Promotion:
 
     * `tables["promoted"]`: each ticket's standing file, its last to land among those that pass.
     * `tables[name]` for each name in `sheets`: the rows of those files in one clean or child
-      sheet of one type, with the spec's columns, typed. A new version replaces the old one whole.
+      sheet of one type, with the spec's columns, typed. A new version replaces the old one whole,
+      and the folders hold standing versions only. A spec's column that is named like `issue_key`,
+      `file_id`, `row_no` or `key_bucket` gets a trailing underscore.
     * `held_back`: the files that fail, with their `failed_rules`.
     """
 
@@ -37,11 +44,12 @@ class Promotion:
         self, warehouse: Warehouse, output: str, rules: Sequence[Rule] = STANDARD_RULES
     ) -> None:
         self._warehouse, self._rules = warehouse, rules
-        self._standing = LoadTable(warehouse.spark, f"{output}/promoted", ["issue_key"])
         self.tables = TableFamily(warehouse.spark, output, head="promoted", key=["issue_key"])
-        self.held_back = LoadTable(warehouse.spark, f"{output}/held_back", ["file_id"])
+        self.held_back = KeyedTable(warehouse.spark, output, "held_back", ["file_id"])
         handed_over = (F.col("sheet") == CLEAN) | F.isnotnull("parent_column")
-        specs = warehouse["dataset_specs"].where(handed_over).collect()
+        specs = warehouse.scan("dataset_specs").where(handed_over).take(_MAX_TABLES + 1)
+        if len(specs) > _MAX_TABLES:
+            raise ValueError(f"more than {_MAX_TABLES} sheets are specified for hand-over")
         self.sheets = {_table_name(spec): spec for spec in specs}
 
     def load(self, files: DataFrame) -> None:
@@ -51,10 +59,10 @@ class Promotion:
             runs = validate(datasets, self._rules).runs()
             failed = failed_rule_names().alias("failed_rules")
             verdicts = materialize(runs.select(*_VERSION, "success", failed))
-            self.held_back.upsert(verdicts.where("NOT success"), next_load(self.held_back))
+            self.held_back.upsert(verdicts.where("NOT success"))
 
             passing = verdicts.where("success").select(*_VERSION)
-            standing = self._standing.current() if self._standing.has_loads() else passing.limit(0)
+            standing = self.tables.rows_for(passing, like=passing)
             latest = newest(passing.unionByName(standing), ["issue_key"], ["landed_at", "file_id"])
             risen = materialize(latest.join(standing, "file_id", "left_anti").select(*_VERSION))
             rows = materialize(self._listed_values(datasets, risen))
@@ -63,9 +71,11 @@ class Promotion:
 
     def profile(self) -> DataFrame:
         """Per ticket, sheet and column: its rows, filled cells, distinct values and range."""
-        cells = [_cells(self.tables[name], spec) for name, spec in self.sheets.items()]
+        listing = {name: spec for name, spec in self.sheets.items() if spec["column_specs"]}
+        cells = [_cells(self.tables[name], spec) for name, spec in listing.items()]
         column = ("issue_key", "sheet", "column_name", *DATASET)
-        by_column = functools.reduce(DataFrame.unionByName, cells).groupBy(*column)
+        none = self._warehouse.spark.createDataFrame([], _CELL).limit(0)
+        by_column = functools.reduce(DataFrame.unionByName, cells, none).groupBy(*column)
         return by_column.agg(
             F.count("*").alias("data_rows"),
             F.count("text").alias("filled_cells"),
@@ -87,22 +97,30 @@ def _table_name(spec: Row) -> str:
     return re.sub(r"\W+", "_", f"{spec['dataset_type']} {spec['sheet']} {spec['spec_id']}")
 
 
+def _stored_name(column: Row, spec: Row) -> str:
+    name = column["column_name"]
+    taken = {*_ORIGIN, BUCKET} | {other["column_name"] for other in spec["column_specs"]} - {name}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def _typed_rows(rows: DataFrame, spec: Row) -> DataFrame:
     def typed(place: int, column: Row) -> Column:
         value = F.get("values", place).try_cast(_TYPES.get(column["data_type"], "string"))
         if column["data_type"] == "decimal":
             # Adding zero makes -0.0 the same value as 0.0.
             value = F.when(F.abs(value) < float("inf"), value + 0.0)
-        return value.alias(column["column_name"])
+        return value.alias(_stored_name(column, spec))
 
     columns = (typed(place, column) for place, column in enumerate(spec["column_specs"]))
     own = rows.where(F.col("spec_id") == spec["spec_id"])
-    return own.select("issue_key", "file_id", "row_no", *columns)
+    return own.select(*_ORIGIN, *columns)
 
 
 def _cells(rows: DataFrame, spec: Row) -> DataFrame:
     def cell(column: Row) -> Column:
-        value, kind = F.col(f"`{column['column_name']}`"), column["data_type"]
+        value, kind = quoted(_stored_name(column, spec)), column["data_type"]
         return struct_of(
             column_name=F.lit(column["column_name"]),
             text=value.cast("string"),

@@ -15,12 +15,13 @@ from sheetwarden.operators.responses import TEXTS, read_runs, read_runs_for_repo
 from sheetwarden.operators.skew import across_cores
 from sheetwarden.operators.submissions import route_deliveries
 from sheetwarden.operators.triage import tickets_with_context, triage
-from sheetwarden.operators.workbooks import measure_reports
+from sheetwarden.operators.workbooks import extract_rows, measure_reports
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.files import load_file, save_file, workbook_path
-from sheetwarden.sources.load_table import LoadTable, TableFamily, next_load
+from sheetwarden.sources.keyed import TableFamily
+from sheetwarden.sources.load_table import LoadTable, next_load
 from sheetwarden.sources.warehouse import Warehouse
-from sheetwarden.sources.workbooks import as_workbook, extract_rows
+from sheetwarden.sources.workbooks import as_workbook
 from sheetwarden.sources.workspace import materialize, scratch_scope
 
 

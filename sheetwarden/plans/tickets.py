@@ -15,7 +15,8 @@ from sheetwarden.operators.responses import has_passed, read_runs
 from sheetwarden.operators.skew import lookup
 from sheetwarden.operators.status import RUN_ORDER, merge_statuses, status_history
 from sheetwarden.operators.tickets import merge_snapshots
-from sheetwarden.sources.load_table import LoadTable, TableFamily, next_load
+from sheetwarden.sources.keyed import TableFamily
+from sheetwarden.sources.load_table import LoadTable, next_load
 
 
 def ticket_table(spark: SparkSession, output: str) -> LoadTable:

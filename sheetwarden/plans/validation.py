@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from sheetwarden.operators.responses import response_json
 from sheetwarden.operators.rules import STANDARD_RULES, Rule
 from sheetwarden.operators.skew import across_cores
 from sheetwarden.operators.validation import Validation, validate
-from sheetwarden.operators.workbooks import as_sheet_rows
+from sheetwarden.operators.workbooks import as_sheet_rows, extract_rows, postponed_files
 from sheetwarden.options import DEFAULTS, Options
-from sheetwarden.sources.load_table import LoadTable, TableFamily
+from sheetwarden.sources.keyed import TableFamily
+from sheetwarden.sources.load_table import LoadTable
+from sheetwarden.sources.sinks import concurrently
 from sheetwarden.sources.warehouse import Warehouse
-from sheetwarden.sources.workbooks import extract_rows
 from sheetwarden.sources.workspace import materialize, scratch_scope
 
 _FILE_COLUMNS = ("file_id", "issue_key", "file_name", "landed_at")
@@ -41,27 +43,32 @@ def open_datasets(warehouse: Warehouse, wanted: DataFrame, open_workbooks: bool
     """Each `file_id` of `wanted` under its `dataset_type` there, and nothing of any other file.
 
     Rows come from `sheet_rows` or, with `open_workbooks`, from the workbook if that was kept. Every
-    table is scanned within the range of the wanted ids, and semi-joined to them before other work.
+    table is scanned only `near` the wanted files, and semi-joined to them before other work. A
+    workbook for which memory runs out is no dataset, so it gets no verdict; it is `postponed`.
     """
     wanted = wanted.select(*DATASET).distinct()
-    in_range = F.col("file_id").between(*wanted.agg(F.min("file_id"), F.max("file_id")).first())
-    listed = warehouse["dataset_files"].where(in_range)
+    near = warehouse.near(wanted)
     kept = F.isnotnull("workbook") & F.lit(open_workbooks)
-    described = listed.select(*_FILE_COLUMNS, kept.alias("kept"))
+    described = near["dataset_files"].select(*_FILE_COLUMNS, kept.alias("kept"))
     files = materialize(wanted.join(described, "file_id"))
 
     def only(chosen: DataFrame, table: str) -> DataFrame:
-        return warehouse[table].where(in_range).join(chosen, "file_id", "left_semi")
-
-    workbooks = across_cores(only(files.where("kept"), "dataset_files"), "file_id")
-    stored = only(files.where("NOT kept"), "sheet_rows")
-    return Datasets.open(
-        warehouse.with_tables(
-            dataset_files=files.drop("kept"),
-            sheet_rows=materialize(stored.unionByName(as_sheet_rows(extract_rows(workbooks)))),
-            cleaning_log=only(files, "cleaning_log"),
-        )
+        return near[table].join(chosen, "file_id", "left_semi")
+
+    extracted, stored = concurrently(
+        warehouse.spark,
+        lambda: extract_rows(across_cores(only(files.where("kept"), "dataset_files"), "file_id")),
+        lambda: materialize(only(files.where("NOT kept"), "sheet_rows")),
+    )
+    postponed = None if postponed_files(extracted).isEmpty() else postponed_files(extracted)
+    if postponed is not None:
+        files = files.join(postponed, "file_id", "left_anti")
+    tables = warehouse.with_tables(
+        dataset_files=files.drop("kept"),
+        sheet_rows=stored.unionByName(as_sheet_rows(extracted)),
+        cleaning_log=only(files, "cleaning_log"),
     )
+    return replace(Datasets.open(tables), postponed=postponed)
 
 
 def run_dataset_validation(

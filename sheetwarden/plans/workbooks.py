@@ -7,11 +7,18 @@ from pyspark.sql import functions as F
 
 from sheetwarden.operators.resolution import size_status
 from sheetwarden.operators.skew import across_cores
-from sheetwarden.operators.workbooks import as_cells, unreadable_files
+from sheetwarden.operators.workbooks import (
+    as_cells,
+    extract_rows,
+    postponed_files,
+    unreadable_files,
+)
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.files import load_file, save_file, workbook_path
-from sheetwarden.sources.sinks import append, append_new, not_yet_stored, read_back
-from sheetwarden.sources.workbooks import extract_rows
+from sheetwarden.sources.sinks import append, append_new, concurrently, not_yet_stored, read_back
+from sheetwarden.sources.workspace import scratch_scope
+
+CELL_KEY = ("file_id", "sheet_name", "row_no", "col_no")
 
 
 def land_workbooks(files: DataFrame, output: str) -> DataFrame:
@@ -58,12 +65,18 @@ def scan_drop_folder(spark: SparkSession, path: str, options: Options = DEFAULTS
 def run_workbook_ingest(files: DataFrame, output: str) -> DataFrame:
     """Extract all workbooks into `cells` and return that; list the unreadable in `quarantine`.
 
-    A file is entered in `finished` last, and a rerun does not open the files listed there.
+    A file is entered in `finished` last, and a rerun does not open the files listed there. One for
+    which memory ran out leaves no trace in any table, so a rerun tries it again.
     """
     pending = not_yet_stored(files.dropna(subset="workbook"), f"{output}/finished", ["file_id"])
-    cells = as_cells(extract_rows(across_cores(pending, "file_id")))
-    append_new(cells, f"{output}/cells", ["file_id", "sheet_name", "row_no", "col_no"])
-    stored = read_back(cells, f"{output}/cells")
-    append_new(unreadable_files(stored), f"{output}/quarantine", ["file_id"])
-    append(pending.select("file_id"), f"{output}/finished")
-    return stored
+    with scratch_scope():
+        extracted = extract_rows(across_cores(pending, "file_id"))
+        cells = as_cells(extracted)
+        concurrently(
+            files.sparkSession,
+            lambda: append_new(cells, f"{output}/cells", CELL_KEY),
+            lambda: append_new(unreadable_files(extracted), f"{output}/quarantine", ["file_id"]),
+        )
+        finished = pending.join(postponed_files(extracted), "file_id", "left_anti")
+        append(finished.select("file_id"), f"{output}/finished")
+    return read_back(cells, f"{output}/cells")

@@ -22,14 +22,14 @@ from sheetwarden.operators.reports import build_reports
 from sheetwarden.operators.rules import STANDARD_RULES, Rule
 from sheetwarden.operators.skew import across_cores, lookup
 from sheetwarden.operators.submissions import dead_letters, route_deliveries
-from sheetwarden.operators.triage import READY, RETRYABLE, triage
+from sheetwarden.operators.triage import READY, RETRYABLE, postpone, triage
 from sheetwarden.operators.validation import Validation, validate
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.plans.logs import ms_since, write_audit
 from sheetwarden.plans.reporting import store_reports, write_report_files
 from sheetwarden.plans.validation import open_datasets
 from sheetwarden.sources.files import load_file, save_file, workbook_path
-from sheetwarden.sources.load_table import TableFamily
+from sheetwarden.sources.keyed import TableFamily
 from sheetwarden.sources.sinks import append_new, concurrently, not_yet_stored
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_scope
@@ -48,11 +48,13 @@ class Worker:
     """Processes deliveries against a warehouse and keeps these tables under `output`.
 
     * `outcomes`: what became of each delivery. Written last, so it marks a delivery as done.
+      If memory runs out on a workbook, its deliveries are `postponed` and due for a retry.
     * `dead_letters`: the malformed and exhausted ones.
     * `findings` and `reports`: per validated delivery, its findings and the path of its report.
     * `violations`: every violation of each validated file and type, whatever the report's budget.
-      A finding's are those with its `file_id`, `dataset_type`, `rule` and `sheet_name`, and with
-      its `column_name` if it has one.
+      A finding's are those with its `validation_id`, `rule` and `sheet_name`, and with its
+      `column_name` if it has one. A file that is met again with the same violations has the same
+      id, and they are not stored again.
     * `outbox`: comments, report uploads and failure notices to deliver.
     * `uploads`: the route that each report takes in the end.
     * `audit` and `audit_totals`: JSON log lines, written once all the above are.
@@ -107,18 +109,22 @@ class Worker:
         with scratch_scope():
             triaged = materialize(triaged)
             ready = triaged.where(F.col("status") == READY)
-            validation = validate(open_datasets(self.warehouse, ready), self.rules)
+            datasets = open_datasets(self.warehouse, ready)
+            if datasets.postponed is not None:
+                triaged = postpone(triaged, datasets.postponed)
+            validation = validate(datasets, self.rules)
             runs = materialize(self._runs(validation, ready))
             elapsed_ms = {"validate": ms_since(started)}
 
             served = materialize(self._serve(validation, runs, ready))
             routed = self._route(served)
-            violations = validation.violations
+            ids = validation.ids()
+            violations = self._unstored(lookup(validation.violations, ids, DATASET, "inner"))
             concurrently(
                 self.warehouse.spark,
                 lambda: self._add("outbox", self._outbox(triaged, routed), publishing.OUTBOX_KEY),
                 lambda: self._add("uploads", routed.select(*_UPLOAD_COLUMNS)),
-                lambda: self._add("findings", _findings(served, runs), _FINDING_KEY),
+                lambda: self._add("findings", _findings(served, runs, ids), _FINDING_KEY),
                 lambda: self._add("violations", violations, violations.columns),
                 lambda: self._add("reports", served.select(*_REPORT_COLUMNS)),
                 lambda: self._add("dead_letters", dead_letters(triaged, self.options)),
@@ -167,6 +173,12 @@ class Worker:
         per_delivery = served.withColumns({"run_id": F.col("delivery_id"), **accepts})
         return publishing.route_reports(per_delivery, self.warehouse["service_desks"], self.options)
 
+    def _unstored(self, violations: DataFrame) -> DataFrame:
+        if (earlier := self.read_earlier("violations")) is None:
+            return violations
+        stored = earlier.select("validation_id").distinct()
+        return lookup(violations, stored, ["validation_id"], "left_anti")
+
     def _outbox(self, triaged: DataFrame, routed: DataFrame) -> DataFrame:
         notices = publishing.notices(triaged)
         if (earlier := self.read_earlier("outbox")) is not None:
@@ -182,8 +194,9 @@ class Worker:
         return f"{self.output}/{table}{partition}"
 
 
-def _findings(served: DataFrame, runs: DataFrame) -> DataFrame:
-    findings = runs.select("run_id", *DATASET, F.inline("findings"))
+def _findings(served: DataFrame, runs: DataFrame, ids: DataFrame) -> DataFrame:
+    identified = lookup(runs.select("run_id", *DATASET, "findings"), ids, DATASET)
+    findings = identified.select("run_id", *DATASET, F.inline("findings"), "validation_id")
     deliveries = served.select("delivery_id", "run_id")
     return lookup(deliveries, findings, ["run_id"], "inner").drop("run_id")
 

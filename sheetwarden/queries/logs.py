@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from sheetwarden.analytics.service import stage_latencies
 from sheetwarden.operators.logs import trace_jobs, well_formed_lines
 from sheetwarden.plans.logs import run_log_ingest, run_log_redaction, run_stage_audit
+from sheetwarden.plans.retention import TOTAL_KEY, load_log_lines
+from sheetwarden.plans.tickets import cut_into_loads
+from sheetwarden.sources.sinks import read_back
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import scratch_folder
 
@@ -44,6 +47,17 @@ def log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def log_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals after six loads and a repeat of the first, and the lines still in storage."""
+    loads = cut_into_loads(Warehouse(spark, data_dir)["service_logs"], "line_id", 6)
+    output = scratch_folder(spark, "retention")
+    for load in (*loads, loads[0]):
+        tables = load_log_lines(load, output)
+    on_disk = read_back(tables.read("lines"), f"{output}/lines").groupBy(*TOTAL_KEY).count()
+    totals = tables.read("daily_totals").join(on_disk, list(TOTAL_KEY), "left")
+    return totals.withColumn("stored_lines", F.zeroifnull("count")).drop("count")
+
+
 def log_link_redact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the logs without the secrets in their links, and list the links that were exposed."""
     logs = Warehouse(spark, data_dir)["service_logs"]

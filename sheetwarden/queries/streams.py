@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sheetwarden.analytics.service import chain_bursts
 from sheetwarden.operators.submissions import PAYLOAD_FIELDS, normalize_submissions
+from sheetwarden.operators.uploads import receipts_of, reports_of
 from sheetwarden.operators.workbooks import sheet_inventory
 from sheetwarden.plans.worker import Worker
 from sheetwarden.sources.queue import read_queue
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import scratch_folder
-from sheetwarden.streaming import intake, monitors, unique_keys
-from sheetwarden.streaming.runner import Started, replay
+from sheetwarden.streaming import intake, monitors, unique_keys, uploads
+from sheetwarden.streaming.runner import Started, replay, replay_together
 from sheetwarden.streaming.worker import start_worker, ticket_activity
 
 
@@ -96,3 +97,17 @@ def submission_worker_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     output = _replayed(spark, data_dir, "queue_deliveries", start)
     return ticket_activity(Worker(warehouse, output))
+
+
+def upload_settlement_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outbox once all reports and receipts have come, each in its own stream and time."""
+    warehouse, output = Warehouse(spark, data_dir), scratch_folder(spark, "stream")
+    responses = warehouse["validator_responses"]
+    replay_together(
+        spark,
+        [reports_of(responses), receipts_of(responses)],
+        lambda reports, receipts: uploads.start_settlement(reports, receipts, warehouse, output),
+        state_partitions=spark.sparkContext.defaultParallelism,
+    )
+    uploads.time_out_uploads(spark, output)
+    return uploads.settlement_tables(spark, output)["outbox"]

@@ -22,14 +22,14 @@ from sheetwarden.sources.workspace import scratch_folder
 
 REPORTING_DATE = datetime(2026, 7, 1, tzinfo=UTC)
 # Loads as a scheduler might deliver them: in order, and one of them twice.
-_LOAD_SEQUENCE = (0, 1, 1, 2)
+LOAD_SEQUENCE = (0, 1, 1, 2)
 
 
 def issue_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of current tickets, built up from the snapshots in successive loads."""
     loads = cut_into_loads(Warehouse(spark, data_dir)["issue_snapshots"], "snapshot_id", 3)
     output = scratch_folder(spark, "tickets")
-    for load in _LOAD_SEQUENCE:
+    for load in LOAD_SEQUENCE:
         table = load_snapshots(loads[load], output, load)
     return table.current().select(
         "issue_key",
@@ -47,7 +47,7 @@ def issue_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each ticket's latest verdict, built up from the runs in successive loads."""
     loads = cut_into_loads(Warehouse(spark, data_dir)["validator_responses"], "run_id", 3)
     output = scratch_folder(spark, "statuses")
-    for load in _LOAD_SEQUENCE:
+    for load in LOAD_SEQUENCE:
         table = load_responses(loads[load], output, load)
     return table.current()
 
@@ -113,7 +113,7 @@ def ticket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticket's stretches as Approved or Needs Revision, built up in successive loads."""
     loads = cut_into_loads(Warehouse(spark, data_dir)["validator_responses"], "run_id", 3)
     output = scratch_folder(spark, "transitions")
-    for load in _LOAD_SEQUENCE:
+    for load in LOAD_SEQUENCE:
         tables = load_transitions(loads[load], output, load)
     return tables["history"]
 
@@ -123,6 +123,6 @@ def dataset_promote(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     loads = cut_into_loads(warehouse["dataset_files"], "file_id", 3)
     promotion = Promotion(warehouse, scratch_folder(spark, "promoted"))
-    for load in _LOAD_SEQUENCE:
+    for load in LOAD_SEQUENCE:
         promotion.load(loads[load])
     return promotion.profile()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import functools
+from dataclasses import replace
 from decimal import Decimal
 
 import pyarrow as pa
@@ -10,15 +12,24 @@ from pyspark.sql import functions as F
 
 from sheetwarden.functions.text import or_text
 from sheetwarden.operators import checks, cleaning
+from sheetwarden.operators.copied_interviews import copied_interviews_rule
 from sheetwarden.operators.datasets import Datasets
 from sheetwarden.operators.publishing import receipts_as_of
 from sheetwarden.operators.rule_packs import LIMITS, extended_rules, plausibility_rule
 from sheetwarden.operators.rules import ROSTER_SIZE
 from sheetwarden.operators.validation import failed_rule_names, rule_results
+from sheetwarden.operators.validators import enough_rows, unreliable
 from sheetwarden.options import Options
 from sheetwarden.plans import validation, workbooks
-from sheetwarden.plans.outside_validation import enough_rows, run_outside_validation
+from sheetwarden.plans.incremental import IncrementalValidation
+from sheetwarden.plans.landing import load_into_store, store_inventory
+from sheetwarden.plans.outside_validation import run_outside_validation
+from sheetwarden.plans.records import RecordTables
+from sheetwarden.plans.retries import RetryJob
+from sheetwarden.plans.tickets import cut_into_loads
 from sheetwarden.plans.worker import Worker
+from sheetwarden.queries.tickets import LOAD_SEQUENCE
+from sheetwarden.sources.dataset_store import DatasetStore
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import scratch_folder
 
@@ -123,6 +134,48 @@ def check_plausibility(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables["violations"].select(*place, "problem", F.col("value").alias("cell_text"))
 
 
+def check_copied_interviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that repeat another record of their clean sheet in all but two answers at most."""
+    warehouse, output = Warehouse(spark, data_dir), scratch_folder(spark, "validation")
+    rule, files = copied_interviews_rule(max_differing=2, min_shared=5), warehouse["dataset_files"]
+    tables = validation.run_dataset_validation(warehouse, output, rules=[rule], files=files)
+    found = (F.col(field).alias(name) for field, name in rule.fields.items())
+    return tables["violations"].select("file_id", "sheet_name", "record_id", "row_no", *found)
+
+
+def stored_record_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys and cleaning-log discrepancies, found in stored records without a shuffle."""
+    records = RecordTables(spark, scratch_folder(spark, "records"))
+    records.add(Datasets.open(Warehouse(spark, data_dir)))
+    repeats = records.repeated_keys().withColumnRenamed("key_value", "record_id")
+    repeats = repeats.withColumn("problem", F.lit("repeated_key"))
+    return records.log_discrepancies().unionByName(repeats, True).drop("dataset_type")
+
+
+def dataset_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the store holds of each sheet, after loads in which rows precede headers and files."""
+    warehouse = Warehouse(spark, data_dir)
+    store = DatasetStore(spark, scratch_folder(spark, "store"))
+    files = cut_into_loads(warehouse["dataset_files"], "file_id", 3)
+    rows = cut_into_loads(warehouse["sheet_rows"], "row_no", 3)[::-1]
+    entries = cut_into_loads(warehouse["cleaning_log"], "entry_id", 3)
+    for load in LOAD_SEQUENCE:
+        load_into_store(store, files[load], rows[load], entries[load])
+    return store_inventory(Datasets.open(replace(warehouse, store=store)).materialized())
+
+
+def validate_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's verdict after successive loads, and the file of equal content that was judged."""
+    warehouse = Warehouse(spark, data_dir)
+    loads = cut_into_loads(warehouse["dataset_files"], "file_id", 3)
+    job = IncrementalValidation(warehouse, scratch_folder(spark, "incremental"))
+    for load in LOAD_SEQUENCE:
+        job.load(loads[load], load)
+    return job.files.current().select(
+        "file_id", "issue_key", "judged_file_id", "reused", "violations", "failed_rules", "success"
+    )
+
+
 def cleaning_log_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean data rebuilt, cell by cell, from each raw sheet and its cleaning log."""
     return validation.run_log_replay(Warehouse(spark, data_dir), scratch_folder(spark, "rebuilt"))
@@ -231,3 +284,13 @@ def validate_external(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run an outside validator over every submitted workbook: each delivery's outcome and time."""
     output = scratch_folder(spark, "outside")
     return run_outside_validation(Warehouse(spark, data_dir), enough_rows, output)
+
+
+def worker_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message's attempts with a validator that hangs, dies, and has more memory each time."""
+    warehouse = Warehouse(spark, data_dir)
+    validators = [functools.partial(unreliable, max_cells=500 * attempt) for attempt in (1, 2, 3)]
+    job = RetryJob(warehouse, validators, scratch_folder(spark, "retries"), Options(call_seconds=5))
+    return job.run(warehouse["queue_deliveries"]).select(
+        "message_id", "attempt_no", "issue_key", "file_id", "outcome", "error_findings", "status"
+    )

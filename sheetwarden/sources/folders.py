@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -53,6 +54,18 @@ class Folder:
             total += entry.getLen()
         return math.inf
 
+    def read_text(self, name: str) -> str:
+        """The content of a small file here; empty if there is none."""
+        if not self.holds(name):
+            return ""
+        with closing(self._fs.open(self._to_path(self._path, name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Make `text` the content of a small file here."""
+        with closing(self._fs.create(self._to_path(self._path, name))) as stream:
+            stream.write(bytearray(text.encode()))
+
     def create(self) -> None:
         """Make the folder and its parents, if missing."""
         self._fs.mkdirs(self._path)
@@ -63,15 +76,19 @@ class Folder:
             raise OSError(f"could not move {self.uri} to {path}")
 
 
-class TemporaryFolder(Folder):
+class OwnFolder(Folder):
+    """A folder that this run has made itself. No other can be removed."""
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._fs.cancelDeleteOnExit(self._path)
+        self._fs.delete(self._path, True)
+
+
+class TemporaryFolder(OwnFolder):
     """A uniquely named folder that is made here and is gone when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
         self.create()
         self._fs.deleteOnExit(self._path)
-
-    def remove(self) -> None:
-        """Remove the folder early."""
-        self._fs.cancelDeleteOnExit(self._path)
-        self._fs.delete(self._path, True)

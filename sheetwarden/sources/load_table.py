@@ -1,8 +1,7 @@
-"""Upserts on plain Parquet, for tables whose rows are replaced over time."""
+"""Tables that keep their past loads, for readers that follow changes or look back."""
 
 from __future__ import annotations
 
-import functools
 import itertools
 import uuid
 from collections.abc import Iterator, Sequence
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from sheetwarden.sources.folders import Folder
-from sheetwarden.sources.sinks import concurrently
 
 LOAD = "load_no"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -77,24 +75,9 @@ class LoadTable:
 
     def current(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood ahead of the load `before`."""
-        return self._newest(before).drop(LOAD)
-
-    def current_under(self, parent: LoadTable) -> DataFrame:
-        """The rows that were loaded together with the current row of their key in `parent`.
-
-        Write the parent last: its row then replaces a whole group here, even by an empty one.
-        """
-        rows, loads = self.history(), self.loads()
-        if len(loads) > 1 or loads.keys() != parent.loads().keys():
-            # In a struct, null parts of a key match each other.
-            version = F.struct(*parent.key, LOAD)
-            current = parent._newest().select(version.alias("_current"))
-            rows = rows.join(current, version == F.col("_current"), "left_semi")
-        return rows.drop(LOAD)
-
-    def _newest(self, before: int | None = None) -> DataFrame:
         rows = self.history(before)
-        return rows if len(self._needed_folders(before)) == 1 else self._newest_per_key(rows)
+        is_single = len(self._needed_folders(before)) == 1
+        return (rows if is_single else self._newest_per_key(rows)).drop(LOAD)
 
     def _newest_per_key(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*rows.columns), LOAD).alias("row")
@@ -138,31 +121,3 @@ def _numbered(rows: DataFrame, load: int) -> DataFrame:
 def next_load(*tables: LoadTable) -> int:
     """A load number above all that these tables have."""
     return 1 + max((table.last_load() for table in tables), default=-1)
-
-
-class TableFamily:
-    """Tables under one folder whose rows for a key are replaced together.
-
-    The `head` table has one row per key, such as a run. The others have any number of rows per
-    key, such as the run's findings.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, head: str, key: Sequence[str]) -> None:
-        self._spark = spark
-        self._head = head
-        self._table = functools.cache(lambda name: LoadTable(spark, f"{root}/{name}", key))
-
-    def replace(self, **tables: DataFrame) -> None:
-        """Replace, in all tables at once, the keys that the head's new rows have."""
-        load = next_load(*map(self._table, tables))
-        writes = {
-            name: functools.partial(self._table(name).append, rows, load)
-            for name, rows in tables.items()
-        }
-        commit = writes.pop(self._head)
-        concurrently(self._spark, *writes.values())
-        commit()
-
-    def __getitem__(self, name: str) -> DataFrame:
-        head = self._table(self._head)
-        return head.current() if name == self._head else self._table(name).current_under(head)

@@ -19,6 +19,7 @@ JSON_LINES = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
 }
+_MAX_CONCURRENT_ACTIONS = 16
 
 
 def append(
@@ -61,7 +62,7 @@ def read_back(like: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions together and return their results in order."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_CONCURRENT_ACTIONS) as pool:
         futures = [
             pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

@@ -9,6 +9,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetwarden.sources.dataset_store import STORED, DatasetStore
 from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.schemas import TABLES
 
@@ -25,11 +26,14 @@ class Warehouse:
 
     `elsewhere` gives single tables another path, where a name ending in `.json` means JSON lines,
     or replaces them by any DataFrame with the same columns, such as a catalog table.
+
+    With a `store`, the files, their rows and the cleaning log come from there.
     """
 
     spark: SparkSession
     root: str
     elsewhere: Mapping[str, str | DataFrame] = field(default_factory=dict)
+    store: DatasetStore | None = None
 
     def __post_init__(self) -> None:
         if unknown := self.elsewhere.keys() - TABLES.keys():
@@ -44,6 +48,19 @@ class Warehouse:
         """This warehouse with some tables taken from `elsewhere`."""
         return replace(self, elsewhere={**self.elsewhere, **tables})
 
+    def near(self, files: DataFrame) -> Warehouse:
+        """This warehouse without most of what it holds of other files, which is then never read.
+
+        A store leaves out all other blocks. Plain tables can only skip the ids beyond the range.
+        """
+        in_range = F.col("file_id").between(*files.agg(F.min("file_id"), F.max("file_id")).first())
+        blocks = self.store and self.store.blocks_of(files)
+        tables = {
+            name: self.store.scan(name, blocks) if self._is_stored(name) else self.scan(name)
+            for name in STORED
+        }
+        return self.with_tables(**{name: rows.where(in_range) for name, rows in tables.items()})
+
     def scan(self, name: str) -> DataFrame:
         """A table, in the splits in which it is stored."""
         source = self._source(name)
@@ -64,7 +81,12 @@ class Warehouse:
         source = self._source(name)
         return Folder(self.spark, source).size(_FEW_FILES) if isinstance(source, str) else math.inf
 
+    def _is_stored(self, name: str) -> bool:
+        return self.store is not None and name in STORED and name not in self.elsewhere
+
     def _source(self, name: str) -> str | DataFrame:
+        if self._is_stored(name):
+            return self.store.scan(name)
         return self.elsewhere.get(name, f"{self.root}/{name}.parquet")
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-import itertools
 import sys
 from collections.abc import Iterable, Iterator
 from typing import Any
+from xml.etree.ElementTree import ParseError
+from xml.parsers.expat import errors
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,62 +14,99 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from sheetwarden.sources.xlsx import Cells, read_sheets, write_sheets
+from sheetwarden.sources.xlsx import Cells, SharedStrings, read_sheets, write_sheets
 
 # Sent with the tasks, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-OK, UNREADABLE = "ok", "unreadable"
+OK, UNREADABLE, POSTPONED = "ok", "unreadable", "postponed"
+ROW, STRING, CLOSING = "row", "string", "closing"
 
-_ROW = pa.schema(
+_PART = pa.schema(
     [
         ("file_id", pa.int64()),
+        ("part_no", pa.int64()),
+        ("kind", pa.string()),
         ("sheet_no", pa.int32()),
         ("sheet_name", pa.string()),
         ("row_no", pa.int64()),
         ("cells", pa.list_(pa.string())),
+        ("string_nos", pa.list_(pa.int64())),
         ("status", pa.string()),
         ("reason", pa.string()),
     ]
 )
 _ROWS_PER_BATCH = 5_000
+_CELLS_PER_BATCH = 200_000
+_HELD_STRING_BYTES = 64 * 1024 * 1024
+_PARSER_LACKS_MEMORY = errors.codes[errors.XML_ERROR_NO_MEMORY]
 
 
-def extract_rows(files: DataFrame) -> DataFrame:
-    """The spreadsheet rows of each non-null `workbook`, with null for cells that store nothing.
+def decode_workbooks(files: DataFrame, string_bytes: int = _HELD_STRING_BYTES) -> DataFrame:
+    """The parts of each non-null `workbook`, let out as they are decoded and numbered by `part_no`.
 
-    A file that cannot be read to its end gives just one row, with the status `UNREADABLE` and
-    the `reason`.
+    Besides a file's bytes, a task holds one batch of parts and `string_bytes` of shared strings,
+    however large the workbook is. `operators.workbooks.commit_rows` assembles the parts, whose
+    `kind` is one of:
+
+    * `ROW`: a spreadsheet row. If it refers to strings that were not held, their numbers stand in
+      `string_nos`, at the places of those cells.
+    * `STRING`: such a string, as its only cell, with its number as `row_no`.
+    * `CLOSING`: a file's last part, which commits the others if its `status` is `OK`. Otherwise it
+      gives the `reason`: the file is `UNREADABLE`, or it is `POSTPONED` for lack of memory.
     """
     workbooks = files.select("file_id", "workbook").dropna(subset="workbook")
-    return workbooks.mapInArrow(_extract_batches, from_arrow_schema(_ROW))
 
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file_id, content in zip(*batch.columns, strict=True):
+                yield from _decode(file_id.as_py(), content, string_bytes)
 
-def _extract_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for file_id, workbook in zip(batch["file_id"].to_pylist(), batch["workbook"], strict=True):
-            yield from _all_or_nothing(file_id, workbook.as_py())
+    return workbooks.mapInArrow(decode, from_arrow_schema(_PART))
 
 
-def _all_or_nothing(file_id: int, workbook: bytes) -> list[pa.RecordBatch]:
-    """No row may leave until the file has proved sound, so they wait in compact Arrow batches."""
+def _decode(file_id: int, content: pa.Scalar, string_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The last batch waits for the file's end, so a small damaged file lets out no row at all."""
+    status, reason, let_out, held, cells = OK, None, 0, [], 0
     try:
-        return list(_in_batches(_rows_of(file_id, workbook)))
+        for part in _parts_of(content.as_py(), SharedStrings(string_bytes)):
+            held.append((file_id, let_out + len(held), *part, OK, None))
+            cells += len(part[-2])
+            if len(held) >= _ROWS_PER_BATCH or cells >= _CELLS_PER_BATCH:
+                yield _as_batch(held)
+                let_out, held, cells = let_out + len(held), [], 0
+        if held:
+            yield _as_batch(held)
+            let_out += len(held)
     except Exception as error:
-        # Damage surfaces as any of a dozen zip, zlib, XML and lookup errors, or as lack of memory.
-        refusal = (file_id, 0, "", 0, [], UNREADABLE, f"{type(error).__name__}: {error}")
-        return list(_in_batches(iter([refusal])))
+        # Damage surfaces as any of a dozen zip, zlib, XML and lookup errors.
+        held.clear()
+        status = POSTPONED if _is_lack_of_memory(error) else UNREADABLE
+        reason = f"{type(error).__name__}: {error}"
+    yield _as_batch([(file_id, let_out, CLOSING, 0, "", 0, [], None, status, reason)])
+
+
+def _is_lack_of_memory(error: Exception) -> bool:
+    in_parser = isinstance(error, ParseError) and error.code == _PARSER_LACKS_MEMORY
+    return in_parser or isinstance(error, MemoryError)
 
 
-def _in_batches(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(itertools.islice(rows, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(zip(*chunk, strict=True)), schema=_ROW)
+def _as_batch(parts: list[tuple]) -> pa.RecordBatch:
+    return pa.record_batch(list(zip(*parts, strict=True)), schema=_PART)
 
 
-def _rows_of(file_id: int, workbook: bytes) -> Iterator[tuple]:
-    for sheet_no, (sheet_name, rows) in enumerate(read_sheets(workbook), 1):
+def _parts_of(content: bytes, strings: SharedStrings) -> Iterator[tuple]:
+    all_held = True
+    for number, text in strings.take(content):
+        all_held = False
+        yield STRING, 0, "", number, [text], None
+    for sheet_no, (sheet_name, rows) in enumerate(read_sheets(content, strings), 1):
         for row_no, cells in rows:
-            yield file_id, sheet_no, sheet_name, row_no, cells, OK, None
+            numbers = None
+            if not all_held and int in map(type, cells):
+                numbers = [cell if isinstance(cell, int) else None for cell in cells]
+                cells = [None if isinstance(cell, int) else cell for cell in cells]
+            yield ROW, sheet_no, sheet_name, row_no, cells, numbers
 
 
 def as_workbook(sheets: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import re
 import sys
@@ -29,6 +30,8 @@ _MAX_ROWS, _MAX_COLUMNS = 2**32 - 1, 16_384
 _LETTER_VALUES = {letter: value for value, letter in enumerate(ascii_uppercase, 1)}
 
 _CHUNK_BYTES = 32 * 1024
+# What a dictionary takes for an entry and its number.
+_ENTRY_BYTES = 80
 
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", "\r": "&#13;"}
 # The format spells characters that XML forbids as `_xHHHH_`, and so must guard that spelling.
@@ -37,14 +40,46 @@ _SPECIAL = re.compile(rf"[&<>\r]|{_FORBIDDEN.pattern}")
 _SPELLED = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
 
-def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[tuple[int, Cells]]]]:
-    """Yield each tab's name and its `(row number, cells)`. Raises on any damage."""
+class SharedStrings(dict[int, str]):
+    """A workbook's shared strings by number, as far as they fit in `budget` bytes of memory.
+
+    Any further one is not held, and a cell that refers to it gets the number in place of the text.
+    """
+
+    def __init__(self, budget: float = math.inf) -> None:
+        self._budget, self._count = budget, 0
+
+    def take(self, content: bytes) -> Iterator[tuple[int, str]]:
+        """Read a workbook's strings, and yield those that do not fit, with their numbers."""
+        with zipfile.ZipFile(io.BytesIO(content)) as archive:
+            table = dict(_related_parts(archive, _book(archive)).values()).get("sharedStrings")
+            for item in _children(archive, table, "*") if table else ():
+                text = _rich_text(item, item.tag.removesuffix("si"))
+                self._budget -= sys.getsizeof(text) + _ENTRY_BYTES
+                if self._budget < 0:
+                    yield self._count, text
+                else:
+                    self[self._count] = text
+                self._count += 1
+
+    def __missing__(self, number: int) -> int:
+        if not 0 <= number < self._count:
+            raise IndexError(f"no such shared string: {number}")
+        return number
+
+
+def read_sheets(
+    content: bytes, strings: SharedStrings | None = None
+) -> Iterator[tuple[str, Iterator[tuple[int, Cells]]]]:
+    """Yield each tab's name and its `(row number, cells)`. Raises on any damage.
+
+    By default all shared strings are held. Given `strings` must have taken this workbook's already.
+    """
+    if strings is None:
+        list((strings := SharedStrings()).take(content))
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        book = dict(_related_parts(archive, "").values()).get("officeDocument", "xl/workbook.xml")
+        book = _book(archive)
         parts = _related_parts(archive, book)
-        table = dict(parts.values()).get("sharedStrings")
-        items = _children(archive, table, "*") if table else []
-        strings = [_rich_text(item, item.tag.removesuffix("si")) for item in items]
         sections = {it.tag.rpartition("}")[2]: it for it in _children(archive, book, "{*}workbook")}
         if "sheets" not in sections:
             raise ValueError("the archive holds no workbook")
@@ -53,6 +88,10 @@ def read_sheets(content: bytes) -> Iterator[tuple[str, Iterator[tuple[int, Cells
             yield _unspell(tab.attrib["name"]), _rows(archive, parts[relation][1], strings)
 
 
+def _book(archive: zipfile.ZipFile) -> str:
+    return dict(_related_parts(archive, "").values()).get("officeDocument", "xl/workbook.xml")
+
+
 def _related_parts(archive: zipfile.ZipFile, source: str) -> dict[str, tuple[str, str]]:
     """The kind and path of each part that `source` refers to, by relation id."""
     folder, name = posixpath.split(source)
@@ -85,7 +124,9 @@ def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[Elemen
         yield from parent
 
 
-def _rows(archive: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, Cells]]:
+def _rows(
+    archive: zipfile.ZipFile, part: str, strings: SharedStrings
+) -> Iterator[tuple[int, Cells]]:
     row_no = 0
     for row in _children(archive, part, "*/{*}sheetData"):
         namespace = row.tag.removesuffix("row")
@@ -113,7 +154,7 @@ def _column_number(letters: str) -> int:
     return col_no
 
 
-def _stored_text(cell: Element, namespace: str, strings: list[str]) -> str | None:
+def _stored_text(cell: Element, namespace: str, strings: SharedStrings) -> str | None:
     kind = cell.get("t")
     if kind == "inlineStr" and (inline := cell.find(namespace + "is")) is not None:
         return _rich_text(inline, namespace)

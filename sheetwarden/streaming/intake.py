@@ -1,4 +1,4 @@
-"""Streams that take in requests and workbooks. Spark's file sink makes them exactly-once."""
+"""Streams that take in requests and workbooks, each exactly once."""
 
 from __future__ import annotations
 
@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetwarden.operators import submissions
-from sheetwarden.operators.workbooks import as_cells, unreadable_files
-from sheetwarden.sources.sinks import JSON_LINES
-from sheetwarden.sources.workbooks import extract_rows
-from sheetwarden.streaming.runner import writer
+from sheetwarden.operators.skew import across_cores
+from sheetwarden.operators.workbooks import (
+    as_cells,
+    extract_rows,
+    postponed_files,
+    unreadable_files,
+)
+from sheetwarden.plans.workbooks import CELL_KEY
+from sheetwarden.sources.partitioned import PartitionedTables, Rewrite
+from sheetwarden.sources.sinks import JSON_LINES, append_new
+from sheetwarden.streaming.runner import process_batches, writer
 
 _CELL = """file_id bigint, sheet_name string, row_no bigint, col_no int, cell_text string,
     reason string, status string"""
@@ -37,18 +44,31 @@ def start_workbook_ingest(
 ) -> StreamingQuery:
     """Append the cells of landing workbooks to `cells`.
 
-    The table is divided by status, so one commit stores a batch's cells and quarantines its
-    unreadable files, and no workbook is decoded twice.
+    The table is divided by batch and status, so one write stores a batch's cells and quarantines
+    its unreadable files. A workbook for which memory runs out waits in `postponed`, and is tried
+    again with each further batch.
     """
-    cells = as_cells(extract_rows(files))
-    return writer(cells, output, "cells", interval).start(
-        f"{output}/cells", "parquet", partitionBy="status"
-    )
+    waiting = PartitionedTables(files.sparkSession, output, "postponed")
+
+    def ingest(landed: DataFrame, batch_id: int) -> None:
+        waiting.recover()
+        earlier = waiting.read("postponed", like=landed).select(*landed.columns)
+        due = landed.union(earlier.join(landed, "file_id", "left_anti"))
+        extracted = extract_rows(across_cores(due, "file_id"))
+        folder = f"{output}/cells/batch={batch_id}"
+        append_new(as_cells(extracted), folder, CELL_KEY, partition_by="status")
+        postponed = postponed_files(extracted)
+        if not postponed.union(earlier.select("file_id")).isEmpty():
+            left = due.join(postponed, "file_id", "left_semi").withColumn("part", F.lit(0))
+            waiting.rewrite({"postponed": Rewrite(left, "part", ["0"])})
+
+    workbooks = files.select("file_id", "workbook").dropna(subset="workbook")
+    return process_batches(workbooks, writer(workbooks, output, "cells", interval), ingest)
 
 
 def landed_cells(spark: SparkSession, output: str) -> DataFrame:
     """What `start_workbook_ingest` has committed."""
-    return spark.read.schema(_CELL).parquet(f"{output}/cells")
+    return spark.read.schema(_CELL).parquet(f"{output}/cells").drop("batch")
 
 
 def quarantined_workbooks(spark: SparkSession, output: str) -> DataFrame:

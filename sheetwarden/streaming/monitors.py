@@ -1,7 +1,8 @@
 """Streams that keep a table of running aggregates. Each has a `start_...` and a `..._table`.
 
 They set no watermark, since a row counts however late it comes. Their state has one small row per
-key and per id seen, so a large deployment should use the RocksDB state store.
+key and per id seen, so a large deployment should use the RocksDB state store. The tables hold
+one row per key and nothing of earlier batches.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ from sheetwarden.operators.logs import error_rates, well_formed_lines
 from sheetwarden.operators.responses import read_runs
 from sheetwarden.operators.tickets import current_tickets
 from sheetwarden.options import DEFAULTS, Options
-from sheetwarden.sources.load_table import LoadTable
+from sheetwarden.sources.keyed import KeyedTable
 from sheetwarden.streaming.runner import upsert_updates, writer
 
 
-def ledger_table(spark: SparkSession, output: str) -> LoadTable:
+def ledger_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `start_ledger` keeps."""
-    return LoadTable(spark, f"{output}/ledger", ["message_id"])
+    return KeyedTable(spark, output, "ledger", ["message_id"])
 
 
 def start_ledger(
@@ -35,9 +36,9 @@ def start_ledger(
     return upsert_updates(writer(totals, output, "ledger", interval), table)
 
 
-def freshness_table(spark: SparkSession, output: str) -> LoadTable:
+def freshness_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `start_freshness` keeps."""
-    return LoadTable(spark, f"{output}/freshness", ["issue_key"])
+    return KeyedTable(spark, output, "freshness", ["issue_key"])
 
 
 def start_freshness(
@@ -57,9 +58,9 @@ def start_freshness(
     return upsert_updates(writer(verdicts, output, "freshness", interval), table)
 
 
-def rule_totals_table(spark: SparkSession, output: str) -> LoadTable:
+def rule_totals_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `start_rule_totals` keeps."""
-    return LoadTable(spark, f"{output}/rule_totals", ["run_day", "bucket", "rule"])
+    return KeyedTable(spark, output, "rule_totals", ["run_day", "bucket", "rule"])
 
 
 def start_rule_totals(
@@ -71,9 +72,9 @@ def start_rule_totals(
     return upsert_updates(writer(totals, output, "rule_totals", interval), table)
 
 
-def error_rates_table(spark: SparkSession, output: str) -> LoadTable:
+def error_rates_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `start_error_rates` keeps."""
-    return LoadTable(spark, f"{output}/error_rates", ["window_start", "logger"])
+    return KeyedTable(spark, output, "error_rates", ["window_start", "logger"])
 
 
 def start_error_rates(logs: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
@@ -83,9 +84,9 @@ def start_error_rates(logs: DataFrame, output: str, interval: str | None = None)
     return upsert_updates(writer(rates, output, "error_rates", interval), table)
 
 
-def request_periods_table(spark: SparkSession, output: str) -> LoadTable:
+def request_periods_table(spark: SparkSession, output: str) -> KeyedTable:
     """The table that `start_request_periods` keeps."""
-    return LoadTable(spark, f"{output}/request_periods", ["issue_key", "period"])
+    return KeyedTable(spark, output, "request_periods", ["issue_key", "period"])
 
 
 def start_request_periods(

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sheetwarden.sources.folders import Folder
-from sheetwarden.sources.load_table import LoadTable
+from sheetwarden.sources.keyed import KeyedTable
 from sheetwarden.sources.sinks import append
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_scope
@@ -29,17 +29,9 @@ def writer(rows: DataFrame, output: str, name: str, interval: str | None) -> Dat
     )
 
 
-def upsert_updates(stream: DataStreamWriter, table: LoadTable) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregate, writing only the rows that a batch changes."""
-
-    def store(changes: DataFrame, batch_id: int) -> None:
-        if batch_id in table.loads(since=batch_id):
-            # A replayed batch must still be computed, for Spark to commit its state.
-            changes.write.save(format="noop", mode="append")
-        else:
-            table.upsert(changes, batch_id)
-
-    return stream.outputMode("update").foreachBatch(store).start()
+def upsert_updates(stream: DataStreamWriter, table: KeyedTable) -> StreamingQuery:
+    """Keep `table` equal to a streaming aggregate. A replayed batch writes the same rows again."""
+    return stream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows)).start()
 
 
 def process_batches(
@@ -75,27 +67,43 @@ def replay(
     batches: int = 3,
     state_partitions: int | None = None,
 ) -> None:
-    """Feed a whole table to a stream job, to backfill its outputs or to rehearse it.
+    """Feed a whole input table to a stream job, as `replay_together` does."""
+    rows = warehouse.scan(table)
+    replay_together(warehouse.spark, [rows], start, fmt, batches, state_partitions)
+
+
+def replay_together(
+    spark: SparkSession,
+    tables: Sequence[DataFrame],
+    start: Callable[..., Started],
+    fmt: str = "parquet",
+    batches: int = 3,
+    state_partitions: int | None = None,
+) -> None:
+    """Feed whole tables to `start` as one stream each, to backfill a job's outputs or rehearse it.
 
     The rows are dealt out over the batches in turn, so most arrive late and copies arrive apart.
     After each batch the job stops; it then resumes from its saved progress.
 
     Each state partition commits a file per batch, and their number is fixed at the first start.
-    With `state_partitions`, the stream gets a session of its own that has so many.
+    With `state_partitions`, the streams get a session of their own that has so many.
     """
-    spark, rows = warehouse.spark, warehouse.scan(table)
     if state_partitions:
         spark = spark.newSession()
         spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+
+    def land(rows: DataFrame, folder: str, batch_no: int) -> DataFrame:
+        waiting = Folder(spark, f"{folder}/waiting/turn={batch_no}")
+        if not waiting.has_data():
+            append(rows.limit(0), waiting.uri, fmt)
+        waiting.move_to(f"{folder}/landed/{batch_no}")
+        return spark.readStream.load(f"{folder}/landed", fmt, rows.schema, recursiveFileLookup=True)
+
     with scratch_scope():
-        folder = scratch_folder(spark, "replay")
-        landing = f"{folder}/landed.{fmt}"
-        Folder(spark, landing).create()
+        feeds = [(rows, scratch_folder(spark, "replay")) for rows in tables]
         turn = F.pmod(F.monotonically_increasing_id(), F.lit(batches))
-        append(rows.withColumn("turn", turn), f"{folder}/waiting", fmt, partition_by="turn")
+        for rows, folder in feeds:
+            Folder(spark, f"{folder}/landed").create()
+            append(rows.withColumn("turn", turn), f"{folder}/waiting", fmt, partition_by="turn")
         for batch_no in range(batches):
-            waiting = Folder(spark, f"{folder}/waiting/turn={batch_no}")
-            if not waiting.has_data():
-                append(rows.limit(0), waiting.uri, fmt)
-            waiting.move_to(f"{landing}/{batch_no}")
-            await_all(start(Warehouse(spark, folder, {table: landing}).stream(table)))
+            await_all(start(*(land(*feed, batch_no) for feed in feeds)))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sheetwarden.functions.cells import value_at
 from sheetwarden.operators.datasets import HEADER_ROW, SHEET, Datasets, lookup_by_block
 from sheetwarden.sources.folders import Folder
+from sheetwarden.sources.keyed import KeyedTable
 from sheetwarden.sources.load_table import LoadTable
 from sheetwarden.sources.sinks import append, concurrently
 from sheetwarden.sources.warehouse import Warehouse
@@ -63,9 +64,9 @@ def start_key_extraction(
     return writer(rows, output, "row_keys", interval).foreachBatch(extract).start()
 
 
-def repeated_keys_table(spark: SparkSession, output: str) -> LoadTable:
+def repeated_keys_table(spark: SparkSession, output: str) -> KeyedTable:
     """The keys that two or more of the rows landed so far hold within a sheet."""
-    return LoadTable(spark, f"{output}/repeated_keys", _KEY)
+    return KeyedTable(spark, output, "repeated_keys", _KEY)
 
 
 def start_key_counting(

@@ -12,6 +12,8 @@ from decimal import Decimal
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
 
+import numpy as np
+
 from tests.brute_force import intake
 from tests.brute_force.common import SIZE_CAP, fold, group, strip
 
@@ -239,14 +241,18 @@ def violation_counts(d):
 
 
 def open_file(t, file, dataset_type):
+    return Dataset(t, file, dataset_type, rows_of_file(t, file))
+
+
+def rows_of_file(t, file):
     if file.workbook is None:
-        return Dataset(t, file, dataset_type, stored_rows(t).get(file.file_id, {}))
+        return stored_rows(t).get(file.file_id, {})
     sheets = {}
     for name, row_no, col_no, text in workbook_cells(file.workbook) or []:
         cells = sheets.setdefault(name, {}).setdefault(row_no, [])
         cells += [None] * (col_no - len(cells))
         cells[col_no - 1] = text
-    return Dataset(t, file, dataset_type, sheets)
+    return sheets
 
 
 def validate_datasets(t):
@@ -607,3 +613,72 @@ def dataset_promote(t):
                 counts = len(sheet.rows), len(values), len(set(values))
                 origin = key, sheet.spec.sheet, name, d.id, d.type
                 yield *origin, *counts, min(numbers), max(numbers), last
+
+
+def dataset_store(t):
+    for file, d in zip(t.dataset_files, all_files(t)):
+        logged = {strip(entry.record_id) for entry in logs_by_file(t)[d.id]}
+        for sheet, rows in zip(d.sheets, rows_of_file(t, file).values()):
+            texts = [cell for cells in rows.values() for cell in cells if cell is not None]
+            extent = len(rows), max(rows), len(texts), sum(map(len, texts))
+            records = len(sheet.records), len(logged & sheet.records.keys())
+            yield d.id, sheet.name, sheet.spec and sheet.spec.sheet, *extent, *records
+
+
+def validate_incremental(t):
+    judged = {}
+    for d in sorted(all_files(t), key=lambda d: d.id):
+        rows = {
+            (name, row_no, *itertools.dropwhile(lambda cell: cell is None, reversed(cells)))
+            for name, sheet in rows_of_file(t, d.file).items()
+            for row_no, cells in sheet.items()
+        }
+        content = d.type, frozenset(rows), frozenset(d.changes.items())
+        first = judged.setdefault(content, d.id) if d.sheets and d.specs else d.id
+        failed = +Counter(violation_counts(d))
+        verdict = failed.total(), ", ".join(sorted(failed)), not failed
+        yield d.id, d.file.issue_key, first, first != d.id, *verdict
+
+
+def copied_interviews(sheet, max_differing, min_shared):
+    listed = {column["column_name"] for column in sheet.spec.column_specs}
+    columns = sorted(listed & sheet.columns.keys() - {sheet.spec.key_column})
+    ids, numbers = sorted(sheet.records, key=sheet.record_rows.get), {None: 0}
+    answers = np.array(
+        [[numbers.setdefault(sheet.records[it][name], len(numbers)) for name in columns] for it in ids]
+    )
+    for place, own in enumerate(answers):
+        differing = (answers != own).sum(axis=1)
+        close = np.flatnonzero(differing <= max_differing)
+        shared = ((answers[close] == own) & (own != 0)).sum(axis=1)
+        if len(alike := close[(shared >= min_shared) & (close != place)]):
+            nearest = alike[differing[alike].argmin()]
+            names = ",".join(itertools.compress(columns, answers[nearest] != own))
+            yield ids[place], sheet.record_rows[ids[place]], len(alike), ids[nearest], names
+
+
+def check_copied_interviews(t, max_differing=2, min_shared=5):
+    for d, sheet in ((d, sheet) for d in all_files(t) for sheet in d.matching("clean_data")):
+        for found in copied_interviews(sheet, max_differing, min_shared):
+            yield d.id, sheet.name, *found
+
+
+def stored_record_checks(t):
+    yield from ((*found, None, None, None, None) for found in check_cleaning_log(t))
+    for file_id, sheet, row_no, key, *repeat in check_unique(t):
+        yield file_id, key, None, "repeated_key", None, None, None, sheet, row_no, *repeat
+
+
+def worker_retries(t):
+    workbooks = {file.file_id: file.workbook for file in t.dataset_files}
+    messages = {delivery.delivery_id: delivery.message_id for delivery in t.queue_deliveries}
+    for message_id, calls in group(validate_external(t), lambda call: messages[call[0]]).items():
+        _, issue_key, file_id, _, verdict, errors, *_ = min(calls)
+        cells = workbook_cells(workbooks[file_id])
+        for attempt in (1, 2, 3):
+            origin = message_id, attempt, issue_key, file_id
+            if cells is not None and len(cells) <= 500 * attempt:
+                yield *origin, verdict, errors, "done"
+                break
+            fault = "raised" if cells else "killed" if workbooks[file_id] else "timed_out"
+            yield *origin, fault, None, "dead" if attempt == 3 else "retry"

@@ -488,3 +488,19 @@ def ticket_transitions(t):
                 stretches.append([key, run.run_id, status, previous, run.finished_at, None, 0])
             stretches[-1][6] += 1
         yield from map(tuple, stretches)
+
+
+def upload_settlement_stream(t):
+    desks = {desk.project_key: desk.desk_id for desk in t.service_desks}
+    states = {True: "accepted", False: "refused", None: "timed_out"}
+    for run in t.validator_responses:
+        items = []
+        if (run.report_bytes or 0) <= SIZE_CAP:
+            if run.project_key in desks:
+                items.append(("portal", desks[run.project_key], states[run.portal_up]))
+            if not (items and run.portal_up):
+                items.append(("standard", None, states[run.standard_up]))
+        held = ("standard", None, "timed_out") in items
+        items.append(("comment", None, "held" if held else "released"))
+        for item_no, (item, desk_id, state) in enumerate(items, 1):
+            yield run.run_id, item, item_no, run.issue_key, desk_id, state

@@ -102,3 +102,10 @@ def queue_backlog(t):
     for hour, spans in hours.items():
         peak = max(sum(start <= instant < end for start, end in spans) for instant, _ in spans)
         yield hour, len(spans), peak, min(peak, 3)
+
+
+def log_retention(t, days=30):
+    today = max(row.ingested_at for row in t.service_logs).date()
+    for key, own in group(lines(t).values(), lambda it: (it.at.date(), it.logger, it.level)).items():
+        longest = max((it.duration_ms for it in own if it.duration_ms is not None), default=None)
+        yield *key, len(own), longest, len(own) * ((today - key[0]).days <= days)

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from pathlib import Path
 
 from sheetwarden.queries.catalog import all_queries
 from tests.brute_force import datasets, intake, runs, service
@@ -66,3 +67,14 @@ def _comparable(value):
     if isinstance(value, float):
         return f"{value + 0.0:.10g}"
     return json.dumps(value, default=str) if isinstance(value, dict | list) else value
+
+
+def data_files(folder):
+    """The Parquet files anywhere below a folder. A file that is written anew has a new name."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def final_plan(frame):
+    """The physical plan with which a DataFrame was evaluated."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]

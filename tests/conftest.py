@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sheetwarden import Warehouse, local_session
+from sheetwarden.sources import workbooks
 from tests import odd_tables
 from tests.comparing import QUERIES
 
@@ -110,6 +111,26 @@ def crash_in(monkeypatch, output):
     return crashing
 
 
+@pytest.fixture
+def short_of_memory(monkeypatch):
+    """Within `with short_of_memory()`, memory runs out on reaching a workbook's tab `heavy`."""
+    read_sheets = workbooks.read_sheets
+
+    def running_out(*arguments):
+        for name, rows in read_sheets(*arguments):
+            if name == "heavy":
+                raise MemoryError("made-up lack of memory")
+            yield name, rows
+
+    @contextmanager
+    def patched():
+        with monkeypatch.context() as patch:
+            patch.setattr(workbooks, "read_sheets", running_out)
+            yield
+
+    return patched
+
+
 @pytest.fixture
 def cluster_like(spark):
     """A session that plans as for large tables: no broadcasts, and many small partitions."""

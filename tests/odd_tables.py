@@ -308,6 +308,7 @@ SHEETS = {
     8: {"clean_data": [["uuid"], ["seven"], ["a"]]},
     9: {"clean_data": [["uuid"], ["alone"]]},
     12: {"roster": [["parent_uuid"]]},
+    13: {"cleaned": [HEADER, *([key, "1", "2", "2026-01-01", "tap", "1"] for key in "xy")]},
     21: DIRTY,
     22: SOUND,
     404: SOUND,
@@ -378,6 +379,7 @@ def dataset_files():
         (10, "t/none", "K-11", "msna", 1, 9, None),
         (11, "t/big", "K-9", "msna", 1, CAP + 1, sound),
         (12, "t/12", "K-12", "msna", 1, 9, None),
+        (13, "t/13", "K-13", "msna", 1, 9, None),
         (20, LINK, "K-3", "msna", 1, 9, workbook_from_rows(DIRTY)),
         (21, "HTTPS://share.example/both.xlsx", "K-3", "msna", 20, 9, sound),
         (22, "https://share.example/damaged.xlsx", "K-3", "msna", 1, 9, sound[:-40]),

@@ -5,6 +5,7 @@ import pytest
 from sheetwarden import HelpLink, Options
 from sheetwarden.cli import main
 from sheetwarden.streaming.monitors import ledger_table
+from sheetwarden.streaming.progress import batch_log
 from tests.comparing import QUERIES, assert_same_rows, expected_rows, rows_of
 
 
@@ -35,6 +36,16 @@ def test_a_stream_follows_the_queue_that_intake_fills(odd, output):
     queued = [row[:1] for row in expected_rows("submission_sink", odd.root)]
     ledger = ledger_table(odd.spark, output).current()
     assert_same_rows(rows_of(ledger.select("message_id")), queued)
+    assert not batch_log(odd.spark, output).where(f"input_rows = {len(queued)}").isEmpty()
+
+
+def test_the_retry_job_takes_a_validator_by_name(odd, output, capsys):
+    command = ["run", "retry", "--data", odd.root, "--output", output]
+    with pytest.raises(SystemExit):
+        main(command)
+    assert "--validator" in capsys.readouterr().err
+    main([*command, "--validator", "sheetwarden.operators.validators:enough_rows"])
+    assert not odd.spark.read.parquet(f"{output}/responses").isEmpty()
 
 
 def test_options_from_plain_values():

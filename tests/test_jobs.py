@@ -176,6 +176,8 @@ def test_the_audit_trail_is_a_well_formed_log_with_totals(odd, table, output):
     assert len(events) == len(expected_rows("run_audit", odd.root))
     assert len(totals) == 2 and totals[0]["duration_ms"] > 0
     levels = [event["level"] for event in events]
-    assert totals[0]["events"] == {level: levels.count(level) for level in set(levels)}
+    first, second = sorted(totals, key=lambda line: line["timestamp"])
+    assert first["events"] == {level: levels.count(level) for level in set(levels)}
+    assert second["events"] == dict.fromkeys(levels, 0)
     as_log = [(n, "job", None, json.dumps(line)) for n, line in enumerate(events + totals)]
     assert parse_log_lines(table("service_logs", as_log)).where("not well_formed").isEmpty()

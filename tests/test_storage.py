@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from sheetwarden import Warehouse
 from sheetwarden.sources.folders import Folder
-from sheetwarden.sources.load_table import LoadTable, TableFamily
+from sheetwarden.sources.keyed import TableFamily
+from sheetwarden.sources.load_table import LoadTable
 from sheetwarden.sources.sinks import append, append_new, read_back
 from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_scope, shared_root
 from tests.comparing import assert_same_rows, rows_of

@@ -1,12 +1,16 @@
 """Streams under late rows, copies, crashes and restarts."""
 
+import functools
+
 import pytest
 
 from sheetwarden import Warehouse
 from sheetwarden.analytics.service import chain_bursts
+from sheetwarden.sources.keyed import KeyedTable
 from sheetwarden.sources.load_table import LoadTable
 from sheetwarden.sources.queue import enqueue, read_queue
 from sheetwarden.streaming import intake, monitors, unique_keys
+from sheetwarden.streaming.progress import batch_log, logging_batches
 from sheetwarden.streaming.runner import replay
 from tests.comparing import assert_same_rows, rows_of
 from tests.landing import Landing
@@ -28,7 +32,7 @@ def test_a_replayed_batch_counts_once(spark, landing, output, crash_in):
 
     stream = landing("queue_deliveries", monitors.start_ledger)
     stream.land([attempt(2)])
-    with crash_in(LoadTable, "upsert"):
+    with crash_in(KeyedTable, "upsert"):
         stream.land([attempt(2), attempt(3)])
     stream.resume()
     assert ledger() == [(2, "retry")]
@@ -36,6 +40,20 @@ def test_a_replayed_batch_counts_once(spark, landing, output, crash_in):
     assert ledger() == [(3, "dead")]
     stream.land([attempt(1, ok=True)])
     assert ledger() == [(4, "done")]
+    assert spark.read.parquet(f"{output}/ledger").count() == 1
+
+
+def test_each_batch_logs_its_rows_and_the_size_of_its_state(spark, tmp_path, output):
+    session = spark.newSession()
+    start = functools.partial(monitors.start_ledger, output=output)
+    stream = Landing(session, tmp_path, "queue_deliveries", start)
+    with logging_batches(session, output):
+        for numbers in ([1, 2, 2], [2, 3]):
+            stream.land([(number, "m", at(), at(), 1, None, False) for number in numbers])
+        stream.resume()
+    logged = batch_log(session, output).where("state_bytes > 0 AND duration_ms > 0")
+    counts = rows_of(logged.select("batch_id", "input_rows", "state_rows"))
+    assert_same_rows(counts, [(0, 3, 2 + 1), (1, 2, 3 + 1)])
 
 
 def test_a_late_request_joins_two_bursts(spark, landing, output):

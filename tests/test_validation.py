@@ -14,7 +14,8 @@ from sheetwarden.operators.responses import read_runs
 from sheetwarden.operators.rule_packs import LIMITS, implausible_cells
 from sheetwarden.operators.rules import ROSTER_SIZE, STANDARD_RULES, Rule
 from sheetwarden.operators.validation import validate
-from sheetwarden.plans.outside_validation import enough_rows, run_outside_validation
+from sheetwarden.operators.validators import enough_rows
+from sheetwarden.plans.outside_validation import run_outside_validation
 from sheetwarden.plans.validation import (
     open_datasets,
     run_dataset_validation,

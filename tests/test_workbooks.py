@@ -1,13 +1,16 @@
 """Reading and writing workbook files. The damaged files here are made up for the tests."""
 
+import tracemalloc
 import zipfile
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sheetwarden import Options
+from sheetwarden.operators.workbooks import commit_rows, extract_rows
 from sheetwarden.plans.workbooks import (
     land_workbooks,
     load_landed,
@@ -16,9 +19,12 @@ from sheetwarden.plans.workbooks import (
 )
 from sheetwarden.sources import files, workbooks
 from sheetwarden.sources.xlsx import read_sheets, write_sheets
+from sheetwarden.streaming.intake import landed_cells, start_workbook_ingest
 from tests.brute_force.datasets import workbook_cells
-from tests.comparing import assert_same_rows, rows_of
-from tests.handmade_xlsx import workbook_from_xml
+from tests.comparing import assert_same_rows, data_files, rows_of
+from tests.handmade_xlsx import workbook_from_rows, workbook_from_xml
+from tests.landing import Landing
+from tests.odd_tables import at
 
 
 def cells_of(content):
@@ -79,21 +85,75 @@ def test_implied_addresses_phonetic_hints_and_uncomputed_formulas():
 def test_damage_late_in_a_file_withholds_all_of_it(spark, rows):
     sound = {"first": "<row><c><v>1</v></c></row>" * 12_000}
     both = [(1, workbook_from_xml(sound)), (2, workbook_from_xml({**sound, "last": rows}))]
-    extracted = workbooks.extract_rows(spark.createDataFrame(both, "file_id long, workbook binary"))
+    extracted = extract_rows(spark.createDataFrame(both, "file_id long, workbook binary"))
     counts = extracted.groupBy("file_id", "status").count()
     assert_same_rows(rows_of(counts), [(1, "ok", 12_000), (2, "unreadable", 1)])
 
 
 def test_a_long_workbook_is_decoded_once(monkeypatch):
-    content, readings = workbook_from_xml({"long": "<row><c><v>1</v></c></row>" * 250_000}), []
-    opened = zipfile.ZipFile.__init__
+    content, opened = workbook_from_xml({"long": "<row><c><v>1</v></c></row>" * 250_000}), []
+    open_part = zipfile.ZipFile.open
 
-    def counting(archive, source, *arguments):
-        readings.append(source.getvalue() == content)
-        opened(archive, source, *arguments)
+    def counting(archive, part, *arguments, **keywords):
+        if getattr(archive.fp, "getvalue", bytes)() == content:
+            opened.append(part)
+        return open_part(archive, part, *arguments, **keywords)
 
-    monkeypatch.setattr(zipfile.ZipFile, "__init__", counting)
-    assert sum(map(len, workbooks._all_or_nothing(1, content))) == 250_000 and sum(readings) == 1
+    monkeypatch.setattr(zipfile.ZipFile, "open", counting)
+    assert sum(map(len, workbooks._decode(1, pa.scalar(content), 1000))) == 250_000 + 1
+    assert opened.count("xl/worksheets/s1.xml") == opened.count("xl/sharedStrings.xml") == 1
+
+
+def test_the_memory_of_a_task_does_not_grow_with_rows_or_shared_strings(spark):
+    def peak_bytes(content):
+        tracemalloc.start()
+        before = pa.total_allocated_bytes()
+        in_arrow = max(pa.total_allocated_bytes() - before for _ in decode(1, pa.scalar(content), 9999))
+        in_python = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return in_arrow + in_python - len(content)
+
+    decode, sizes = workbooks._decode, (15_000, 90_000)
+    contents = [workbook_from_rows({"s": [[f"text {no}"] for no in range(it)]}) for it in sizes]
+    small, large = spark.sparkContext.parallelize(contents, 2).map(peak_bytes).collect()
+    assert large < 1.3 * small
+
+
+@pytest.mark.parametrize("string_bytes", [0, 1000])
+def test_strings_that_do_not_fit_in_a_task_are_joined_in(odd, string_bytes):
+    parts = workbooks.decode_workbooks(odd["dataset_files"], string_bytes)
+    assert not parts.dropna(subset="string_nos").isEmpty()
+    assert_same_rows(rows_of(commit_rows(parts)), rows_of(extract_rows(odd["dataset_files"])))
+
+
+def files_with(**tabs_by_name):
+    """A kept workbook per keyword, whose tabs have so many rows."""
+    row = "<row><c><v>1</v></c></row>"
+    return [
+        (len(name), name, name, "K-1", None, at(), 9, workbook_from_xml(sheets))
+        for name, tabs in tabs_by_name.items()
+        for sheets in [{tab: row * count for tab, count in tabs.items()}]
+    ]
+
+
+def test_lack_of_memory_leaves_a_file_open_for_the_next_run(table, output, short_of_memory):
+    kept = table("dataset_files", files_with(a={"s": 2}, bb={"s": 6000, "heavy": 1}))
+    with short_of_memory():
+        cells = run_workbook_ingest(kept, output)
+    assert rows_of(cells.groupBy("file_id", "status").count()) == [(1, "ok", 2)]
+    counts = run_workbook_ingest(kept, output).groupBy("file_id", "status").count()
+    assert_same_rows(rows_of(counts), [(1, "ok", 2), (2, "ok", 6001)])
+
+
+def test_the_stream_tries_a_postponed_workbook_again(spark, tmp_path, output, short_of_memory):
+    stream = Landing(spark, tmp_path, "dataset_files", lambda it: start_workbook_ingest(it, output))
+    with short_of_memory():
+        stream.land(files_with(a={"s": 2}, bb={"s": 3, "heavy": 1}))
+    assert rows_of(landed_cells(spark, output).groupBy("file_id").count()) == [(1, 2)]
+    stream.land(files_with(ccc={"s": 1}))
+    counts = landed_cells(spark, output).groupBy("file_id").count()
+    assert_same_rows(rows_of(counts), [(1, 2), (2, 4), (3, 1)])
+    assert not data_files(f"{output}/postponed")
 
 
 def test_ingest_quarantines_with_a_reason_and_reruns_cleanly(odd, output):

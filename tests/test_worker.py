@@ -12,6 +12,7 @@ from sheetwarden.streaming.worker import start_worker
 from tests.brute_force.common import group, load_tables
 from tests.brute_force.datasets import workbook_cells, worker_reports
 from tests.comparing import assert_same_rows, expected_rows, rows_of
+from tests.handmade_xlsx import workbook_from_rows
 from tests.landing import Landing
 from tests.odd_tables import LINK, arrow_table, at, body
 
@@ -168,3 +169,30 @@ def test_the_stream_never_retriggers_a_ticket_or_repeats_a_row(odd, tmp_path, ou
     outbox = worker.read("outbox").select("kind", "source_ref")
     assert_same_rows(rows_of(outbox), [*published, ("no_dataset", "lacking")])
     assert worker.read("findings").count() == 2 * 6
+
+
+def test_over_several_batches_each_finding_leads_to_exactly_its_violations(odd, table, output):
+    emptied = odd.with_tables(cleaning_log=table("cleaning_log", []))
+    for batch, warehouse in enumerate([odd, odd, emptied]):
+        text = body("K-3", secure_link=LINK, dataset_type="msna")
+        worker = Worker(warehouse, output, batch=batch)
+        worker.run(table("queue_deliveries", [delivery(batch, text)]))
+    violations = worker.read("violations").collect()
+    assert {row["batch"] for row in violations} == {0, 2}
+    findings = worker.read("findings").dropna(subset="detail_rows").collect()
+    assert {finding["delivery_id"] for finding in findings} == {0, 1, 2}
+    for finding in findings:
+        key = [it for it in ("validation_id", "rule", "sheet_name", "column_name") if finding[it]]
+        found = [row for row in violations if all(row[name] == finding[name] for name in key)]
+        assert len(found) == finding["detail_rows"]
+
+
+def test_lack_of_memory_gives_no_verdict_but_a_retry(odd, table, output, short_of_memory):
+    file = (1, LINK, "f", "K-3", "msna", at(), 9, workbook_from_rows({"heavy": [["a"]]}))
+    worker = Worker(odd.with_tables(dataset_files=table("dataset_files", [file])), output)
+    with short_of_memory():
+        worker.run(table("queue_deliveries", [delivery(1, body("K-3", secure_link=LINK))]))
+    assert rows_of(worker.read("outcomes").select("outcome", "retry")) == [("postponed", True)]
+    assert all(worker.read(name).isEmpty() for name in ("findings", "violations", "outbox"))
+    stop = odd.spark.read.json(f"{output}/audit").where("level != 'INFO'")
+    assert rows_of(stop.select("stage", "error_type")) == [("validate", "MemoryError")]
