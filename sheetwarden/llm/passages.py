@@ -6,10 +6,10 @@ short strings, such that equal windows always land in the same collection.
 
 1. A window's anchor is the half-window within it that has the least hash. Equal windows have equal
    anchors. Consecutive windows with one anchor make a piece. Only hashes and places are shuffled.
-2. A piece whose anchor occurs once holds no repeat. Equal pieces are counted, which makes them
-   repeated as a whole, and go on as one.
-3. Where different pieces share an anchor, their bytes are fetched and `column_bwt` sorts their
-   suffixes. A window is repeated if it is the common prefix of two neighbours.
+2. A piece whose anchor occurs once holds no repeat. Of pieces with one hash, two occurrences go on
+   for all. Within a long copy, pieces that their neighbours cover anyway are left out.
+3. The bytes of these pieces are fetched, and `column_bwt` sorts their suffixes. A window is
+   repeated if it is the common prefix of two neighbours. No byte is removed on any other ground.
 4. An anchor with too many pieces for one collection has them cut again, by longer anchors. In the
    end the anchor is the window itself, and nothing is left to compare.
 """
@@ -48,14 +48,14 @@ _PIECES = (
     "array<struct<anchor: bigint, digest: bigint, start: int, length: int, lead: int, reach: int>>"
 )
 _HASHED_WORD = 8
-# Within a collection an anchor is spelled as a byte that UTF-8 lacks and three digits below it.
+# Within a collection a core is spelled as a byte that UTF-8 lacks and three digits below it.
 _TAG_MARK, _TAG_BYTES = 255, 4
 _MAX_WINDOW = 2 * (MAX_PREFIX - _TAG_BYTES)
 _WINDOWS_AT_ONCE = 1 << 15
 
 
 def remove_repeated_passages(
-    docs: DataFrame, window: int = 200, output: str = "passages", collection_pieces: int = 8192
+    docs: DataFrame, window: int = 200, output: str = "passages", collection_pieces: int = 1 << 15
 ) -> DataFrame:
     """Add, or replace, the struct `output`, which tells what of the whole `text` is repeated.
 
@@ -85,46 +85,79 @@ def _repeated_spans(texts: DataFrame, window: int, anchor: int, capacity: int) -
     """For each `key` whose `data` holds repeated windows, `spans` that cover them, overlapping."""
     cut = text_udf(functools.partial(_cut_pieces, window=window, anchor=anchor), _PIECES)
     pieces = checkpoint(texts.select("key", F.inline_outer(cut("data"))).dropna(subset="anchor"))
-    copies = F.sum(F.when(F.col("reach") > F.col("length"), 2).otherwise(1)).alias("copies")
+    copies = F.sum(F.when(F.col("reach") > F.col("length"), 2).otherwise(1))
     differ = (F.min("digest") < F.max("digest")).alias("differ")
-    anchors = checkpoint(pieces.groupBy("anchor").agg(copies, differ).where("copies > 1"))
+    counted = pieces.groupBy("anchor").agg(copies.alias("copies"), differ)
+    anchors = checkpoint(counted.where("copies > 1"))
     shared = checkpoint(lookup(pieces, anchors.drop("copies"), ["anchor"], "inner"))
     release(pieces, anchors)
 
-    example = F.min(F.struct("key", "start", "length", "lead")).alias("example")
-    variants = shared.where("differ").groupBy("anchor", "digest").agg(copies, example)
-    fetched = checkpoint(_with_bytes(variants, texts))
+    covering = checkpoint(_covering(shared, window))
+    chosen = _representatives(shared, covering, copies, window, anchor)
+    fetched = checkpoint(_with_bytes(chosen, texts))
+    release(shared)
     compared = _compare(fetched, window, anchor, capacity)
 
-    start = F.col("start")
-    whole = F.array(struct_of(start=start, stop=start + F.col("reach")))
-    within = F.transform("spans", lambda span: _moved(span, start))
-    covered = F.when(~F.col("differ") | (F.col("reach") > F.col("length")), whole).otherwise(within)
+    def in_text(span: Column) -> Column:
+        # A span to the end of a piece goes on through the run of equal pieces that it stands for.
+        stop = F.when(span["stop"] == F.col("length"), F.col("reach")).otherwise(span["stop"])
+        return struct_of(start=F.col("start") + span["start"], stop=F.col("start") + stop)
+
     found = checkpoint(
-        lookup(shared, compared, ["anchor", "digest"])
+        lookup(covering, compared, ["anchor", "digest"], "inner")
         .groupBy("key")
-        .agg(F.flatten(F.collect_set(covered)).alias("spans"))
+        .agg(F.flatten(F.collect_set(F.transform("spans", in_text))).alias("spans"))
     )
-    release(shared, fetched)
+    release(covering, fetched)
     return found
 
 
-def _moved(span: Column, by: Column) -> Column:
-    return struct_of(start=span["start"] + by, stop=span["stop"] + by)
+def _covering(shared: DataFrame, window: int) -> DataFrame:
+    """The pieces whose spans are needed.
+
+    Those that never differ under their anchor repeat whole. Of such as start within a window's
+    length of each other, the first and the last overlap, and so cover all between.
+    """
+    piece = F.struct("start", "anchor", "digest", "length", "reach")
+    stretches = shared.where("NOT differ").groupBy("key", F.floor(F.col("start") / window))
+    ends = stretches.agg(F.array_distinct(F.array(F.min(piece), F.max(piece))).alias("ends"))
+    whole = ends.select("key", F.inline("ends"))
+    return whole.unionByName(shared.where("differ").select(*whole.columns))
+
 
+def _representatives(
+    shared: DataFrame, covering: DataFrame, copies: Column, window: int, anchor: int
+) -> DataFrame:
+    """The first occurrence of each covering piece and, if there are several, the last.
 
-def _with_bytes(variants: DataFrame, texts: DataFrame) -> DataFrame:
+    All windows that can repeat hold the `core` bytes after its `lead`. That is the anchor or, where
+    nothing differs under the anchor, all that the piece's windows have in common.
+    """
+    first = struct_of(key="key", start="start")
+    last = struct_of(key="key", start=F.col("start") + F.col("reach") - F.col("length"))
+    places = F.slice(F.array(F.min(first), F.max(last)), 1, F.least(copies, F.lit(2)).cast("int"))
+    length, differ = F.col("length"), F.col("differ")
+    return (
+        lookup(shared, covering.select("anchor").distinct(), ["anchor"], "left_semi")
+        .groupBy("anchor", "digest", "differ", "length", "lead")
+        .agg(places.alias("places"))
+        .withColumn("core", F.when(differ, anchor).otherwise(2 * window - length))
+        .withColumn("lead", F.when(differ, F.col("lead")).otherwise(length - window))
+        .select("anchor", "digest", "length", "lead", "core", F.inline("places"))
+    )
+
+
+def _with_bytes(pieces: DataFrame, texts: DataFrame) -> DataFrame:
     """Each text is shuffled once, and meets the list of all pieces that are wanted of it."""
-    place = ("example.lead", "example.start", "example.length")
-    piece = F.struct("anchor", "digest", "copies", *place)
-    wanted = variants.groupBy("example.key").agg(F.collect_list(piece).alias("piece"))
+    piece = F.struct("start", "length", "anchor", "digest", "lead", "core")
+    wanted = pieces.groupBy("key").agg(F.sort_array(F.collect_list(piece)).alias("piece"))
     data = text_udf(_slices, "array<binary>")("data", "piece.start", "piece.length").alias("data")
     return (
         texts.dropDuplicates(["key"])
         .join(wanted, "key")
         .select("piece", data)
         .select(F.inline_outer(F.arrays_zip("piece", "data")))
-        .select("piece.anchor", "piece.digest", "piece.copies", "piece.lead", "data")
+        .select("piece.anchor", "piece.digest", "piece.lead", "piece.core", "data")
     )
 
 
@@ -133,9 +166,10 @@ def _compare(variants: DataFrame, window: int, anchor: int, capacity: int) -> Da
     folder = scratch_folder(variants.sparkSession, "transform")
 
     def sort_suffixes(collection: pa.Table) -> pa.Table:
-        return _repeats_in_collection(collection, window, anchor, folder)
+        return _repeats_in_collection(collection, window, folder)
 
-    crowded = checkpoint(variants.groupBy("anchor").count().where(F.col("count") > capacity))
+    too_many = F.col("count") > max(capacity, 2)
+    crowded = checkpoint(variants.groupBy("anchor").count().where(too_many))
     compared = (
         lookup(variants, crowded, ["anchor"], "left_anti")
         .withColumn("collection", F.pmod(F.xxhash64("anchor"), variants.count() // capacity + 1))
@@ -144,10 +178,8 @@ def _compare(variants: DataFrame, window: int, anchor: int, capacity: int) -> Da
     )
     if crowded.isEmpty():
         return compared
-    # Two copies of a piece are enough to make it repeated.
-    twice_at_most = F.array_repeat("data", F.least("copies", F.lit(2)).cast("int"))
     as_texts = lookup(variants, crowded, ["anchor"], "left_semi").select(
-        F.struct("anchor", "digest").alias("key"), F.explode(twice_at_most).alias("data")
+        F.struct("anchor", "digest").alias("key"), "data"
     )
     finer = _repeated_spans(as_texts, window, window - (window - anchor) // 4, capacity)
     return compared.union(finer.select("key.*", "spans"))
@@ -213,31 +245,37 @@ def _slices(texts: pa.Array, starts: pa.Array, lengths: pa.Array) -> pa.Array:
     return lists_of(strings_of(taken, offsets_of(sizes)).cast(pa.binary()), rows)
 
 
-def _repeats_in_collection(pieces: pa.Table, window: int, anchor: int, folder: str) -> pa.Table:
-    data, offsets = _with_tags(pieces, anchor)
-    tagged_window = window - anchor + _TAG_BYTES
+def _repeats_in_collection(pieces: pa.Table, window: int, folder: str) -> pa.Table:
+    pieces = pieces.sort_by([("anchor", "ascending"), ("digest", "ascending")])
+    data, offsets = _with_tags(pieces)
+    tagged_windows = (window - pieces["core"].to_numpy() + _TAG_BYTES).astype(np.uint8)
+    # Only where a whole window starts is there a prefix to reach.
+    needed = np.full(len(data), MAX_PREFIX + 1, np.uint16)
+    n_windows = np.diff(offsets) - tagged_windows + 1
+    needed[ranges_of(offsets[:-1], n_windows)] = np.repeat(tagged_windows, n_windows)
+
     starts, common = suffix_array(data, offsets, open_folder(folder))
-    like_previous = np.flatnonzero(common >= tagged_window)
+    like_previous = np.flatnonzero(common >= needed[starts])
     repeated = np.zeros(len(data), bool)
     repeated[starts[like_previous]] = repeated[starts[like_previous - 1]] = True
-    copied = pieces["copies"].to_numpy() > 1
-    repeated[ranges_of(offsets[:-1][copied], np.diff(offsets)[copied] - tagged_window + 1)] = True
 
     first, after_last = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     rows = first.searchsorted(offsets)
     bases = offsets[owners_of(rows)]
     spans = _span_lists(first - bases, after_last - 1 + window - bases, rows)
-    return pieces.select(["anchor", "digest"]).append_column("spans", spans)
+    named = pieces.select(["anchor", "digest"])
+    distinct = run_offsets(*(column.to_numpy() for column in named.columns))[:-1]
+    return named.append_column("spans", spans).take(distinct)
 
 
-def _with_tags(pieces: pa.Table, anchor: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shorten each piece's anchor, which all its windows hold, to a tag. That saves many passes."""
+def _with_tags(pieces: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Shorten each piece's core, which all its windows hold, to a tag. That saves many passes."""
     tags: dict[bytes, bytes] = {}
     strings = []
-    for data, lead in zip(pieces["data"].to_pylist(), pieces["lead"].to_pylist(), strict=True):
+    for data, lead, core in zip(*pieces.select(["data", "lead", "core"]).to_pydict().values()):
         digits = (len(tags) // _TAG_MARK**place % _TAG_MARK for place in range(_TAG_BYTES - 1))
-        tag = tags.setdefault(data[lead : lead + anchor], bytes([_TAG_MARK, *digits]))
-        strings.append(data[:lead] + tag + data[lead + anchor :])
+        tag = tags.setdefault(data[lead : lead + core], bytes([_TAG_MARK, *digits]))
+        strings.append(data[:lead] + tag + data[lead + core :])
     return bytes_of(pa.array(strings, pa.large_binary()))
 
 
