@@ -6,7 +6,8 @@ leave it alone. Further signatures use random parts of the lexicon, and outlast
 outside their part (Kolcz, Chowdhury and Alspector, "Improved robustness of signature-based
 near-replica detection via lexicon randomization", 2004). The parts shrink step by step, so that
 the share of equal signatures falls gradually as texts drift apart. The first signatures serve as
-keys to group near copies by; the last ones rest on a term or two, and only grade likeness.
+keys to group near copies by. The later parts are many and small, so that a text of any length has
+a few terms in dozens of them; they grade likeness. A part that holds none of its terms abstains.
 
 A term is a run of letters, digits and non-ASCII characters, in lower case.
 """
@@ -35,6 +36,7 @@ from sheetwarden.llm.batches import (
     hash_strings,
     lists_of,
     split_words,
+    structs_of,
     tally_by_text,
     text_udf,
 )
@@ -46,6 +48,7 @@ _TERM_BYTES = bytes(
     for byte in range(256)
 )
 _SEPARATOR = ":"
+_FINGERPRINT = "struct<signatures: string, n_terms: bigint>"
 
 
 @dataclass(frozen=True)
@@ -58,17 +61,15 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class Signatures:
-    """Signature `k` of `count` uses the share `shrink ** k` of the lexicon, drawn by `seed`.
+    """Each of `count` signatures has its own fixed part of the lexicon, drawn by `seed`."""
 
-    A text with fewer than `min_terms` terms in the lexicon is signed by all its terms instead,
-    since unrelated short texts would otherwise match.
-    """
-
-    count: int = 32
-    shrink: float = 0.7
-    min_terms: int = 5
+    count: int = 128
     seed: int = 0
 
+    def share(self, number: int) -> float:
+        """How much of the lexicon a part holds: all at first, a fifth at 9, a thousandth at 88."""
+        return 1 / (6 * 1.06**number - 5)
+
 
 def build_lexicon(
     docs: DataFrame, band: tuple[float, float] = (0.2, 0.8), max_broadcast_terms: int = 8_000_000
@@ -101,16 +102,19 @@ def add_fingerprint(
     output: str = "fingerprint",
     signatures: Signatures = Signatures(),
 ) -> DataFrame:
-    """Add, or replace, `output`: the signatures of the whole `text` in hex, joined by colons.
+    """Add, or replace, the struct `output` for the whole `text`:
+
+    - `signatures`: in hex, joined by colons. The first is that of the whole lexicon. Any other is
+      empty if its part holds none of the text's terms.
+    - `n_terms`: the text's distinct terms in the lexicon. With only a few, equal signatures say
+      little: all texts without any have the same. So group only those that have enough.
 
-    A part of the lexicon that holds none of the terms is widened until it takes one in. Such a
-    signature has 8 digits instead of 16. A text without any term has just the hash of its bytes,
-    and null counts as empty. Equal texts have equal fingerprints. Every row is kept, also
-    repeated ones.
+    Null counts as empty, and equal texts have equal fingerprints. Every row is kept, also repeated
+    ones, and an empty table stays empty. A task needs about 20 times the longest text in memory.
     """
     if lexicon.shared is not None:
         sign = functools.partial(_sign_by_broadcast, lexicon=lexicon.shared, signatures=signatures)
-        return docs.withColumn(output, text_udf(sign, "string")(text_of(text)))
+        return docs.withColumn(output, text_udf(sign, _FINGERPRINT)(text_of(text)))
 
     key, known = spare_name(docs, "text_key"), spare_name(docs, "known")
     digest = struct_of(low=F.xxhash64(text_of(text)), high=F.xxhash64(F.lit(1), text_of(text)))
@@ -118,13 +122,13 @@ def add_fingerprint(
     held = docs.select(digest.alias(key), terms.alias("term"))
     found = lookup(held, lexicon.terms.select("term"), ["term"], "left_semi")
     by_text = found.groupBy(key).agg(F.collect_set("term").alias(known))
-    sign = text_udf(functools.partial(_sign_by_join, signatures=signatures), "string")
+    sign = text_udf(functools.partial(_sign_by_join, signatures=signatures), _FINGERPRINT)
     joined = docs.join(by_text, digest == F.col(key), "left")
     return joined.withColumn(output, sign(text_of(text), known)).drop(key, known)
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
-    """Of the signatures that either fingerprint has, the share that are equal; 1 for equal ones."""
+    """Of the `signatures` that either text has, the share that are equal; 1 for equal ones."""
     agreements = F.zip_with(
         F.split(one, _SEPARATOR),
         F.split(other, _SEPARATOR),
@@ -164,32 +168,19 @@ def _sign_by_join(texts: pa.Array, known: pa.Array, signatures: Signatures) -> p
 
 def _sign(texts: pa.Array, lexicon: np.ndarray, signatures: Signatures) -> pa.Array:
     terms, held, offsets = _postings(texts)
-    in_lexicon = (lexicon.searchsorted(terms, "right") > lexicon.searchsorted(terms))[held]
-    too_few = np.diff(np.flatnonzero(in_lexicon).searchsorted(offsets)) < signatures.min_terms
-    kept = np.flatnonzero(in_lexicon | np.repeat(too_few, np.diff(offsets)))
-    held, offsets = held[kept], kept.searchsorted(offsets)
+    in_lexicon = lexicon.searchsorted(terms, "right") > lexicon.searchsorted(terms)
+    kept = np.flatnonzero(in_lexicon[held])
+    held, offsets = (in_lexicon.cumsum() - 1)[held[kept]], kept.searchsorted(offsets)
+    terms = terms[in_lexicon].view(np.uint64)
 
-    signed, columns = terms[held], []
+    signed, digest, columns = terms[held].astype("<u8"), xxhash.xxh3_64_hexdigest, []
     for number in range(signatures.count):
-        salt = xxhash.xxh3_64_intdigest(f"{signatures.seed} {number}".encode())
-        draws = chain_hashes(terms.view(np.uint64) ^ np.uint64(salt), terms.view(np.uint64))
-        share = signatures.shrink**number
-        columns.append(_sign_part(signed, (draws / 2.0**64)[held], offsets, share))
-    for row in np.flatnonzero(np.diff(offsets) == 0):
-        columns[0][row] = xxhash.xxh3_64_hexdigest(texts[row].as_py().encode())
-    return pa.array([_SEPARATOR.join(row) for row in zip(*columns, strict=True)], pa.string())
-
-
-def _sign_part(
-    terms: np.ndarray, draws: np.ndarray, offsets: np.ndarray, share: float
-) -> list[str]:
-    """Hash the terms of each text whose draws lie within `share`, or else that of least draw."""
-    least = np.minimum.reduceat(np.append(draws, 1), offsets[:-1])
-    chosen = np.flatnonzero(draws <= np.repeat(np.maximum(least, share), np.diff(offsets)))
-    data = terms[chosen].astype("<i8").tobytes()
-    runs = itertools.pairwise((8 * chosen.searchsorted(offsets)).tolist())
-    digits = np.where(least > share, 8, 16).tolist()
-    return [
-        xxhash.xxh3_64_hexdigest(data[start:stop])[:length] if start < stop else ""
-        for (start, stop), length in zip(runs, digits, strict=True)
-    ]
+        salt = np.uint64(xxhash.xxh3_64_intdigest(f"{signatures.seed} {number}".encode()))
+        in_part = chain_hashes(terms ^ salt, terms) <= signatures.share(number) * 2.0**64
+        chosen = np.flatnonzero(in_part.take(held))
+        data = signed[chosen].tobytes()
+        runs = itertools.pairwise((8 * chosen.searchsorted(offsets)).tolist())
+        no_terms = "" if number else digest(b"")
+        columns.append([digest(data[a:b]) if a < b else no_terms for a, b in runs])
+    joined = pa.array(map(_SEPARATOR.join, zip(*columns, strict=True)), pa.string())
+    return structs_of(signatures=joined, n_terms=np.diff(offsets))

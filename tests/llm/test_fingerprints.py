@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sheetwarden.llm.batches import chain_hashes
 from sheetwarden.llm.fingerprints import Signatures, add_fingerprint, build_lexicon, likeness
-from tests.llm.corpus import odd_rows, row, words
+from tests.llm.corpus import huge_row, odd_rows, row, words
 
 
 def terms_of(text):
@@ -35,29 +35,26 @@ def test_the_first_signature_hashes_the_sorted_terms_within_the_band(odd_docs, l
     result = add_fingerprint(odd_docs, lexicon).collect()
     assert [tuple(each[:5]) for each in result] == rows
     for each in result:
-        terms = terms_of(each.text)
-        signed = sorted(terms & band if len(terms & band) >= 5 else terms)
-        data = struct.pack(f"<{len(signed)}q", *signed) or (each.text or "").encode()
-        assert each.fingerprint.split(":")[0] == xxhash.xxh3_64_hexdigest(data)
+        signed = sorted(terms_of(each.text) & band)
+        first = xxhash.xxh3_64_hexdigest(struct.pack(f"<{len(signed)}q", *signed))
+        assert (each.fingerprint.signatures[:16], each.fingerprint.n_terms) == (first, len(signed))
 
 
-def signature_of(terms, number):
-    hashes = np.array(terms, np.int64).view(np.uint64)
+def part_of(band, number):
+    hashes = np.array(band, np.int64).view(np.uint64)
     salt = np.uint64(xxhash.xxh3_64_intdigest(f"0 {number}".encode()))
-    draws = dict(zip(terms, chain_hashes(hashes ^ salt, hashes) / 2.0**64))
-    part = [term for term in terms if draws[term] <= Signatures().shrink ** number]
-    signed = part or [min(terms, key=draws.get)]
-    return xxhash.xxh3_64_hexdigest(struct.pack(f"<{len(signed)}q", *signed))[: 16 if part else 8]
+    draws = chain_hashes(hashes ^ salt, hashes) / 2.0**64
+    return {term for term, draw in zip(band, draws) if draw <= Signatures().share(number)}
 
 
-def test_every_signature_hashes_its_part_of_the_lexicon_widened_if_need_be(odd_docs, lexicon):
-    band = {each.term for each in lexicon.terms.collect()}
-    for each in add_fingerprint(odd_docs, lexicon).collect():
-        terms, found = terms_of(each.text), each.fingerprint.split(":")
-        if signed := sorted(terms & band if len(terms & band) >= 5 else terms):
-            assert found == [signature_of(signed, number) for number in range(32)]
-        else:
-            assert found[1:] == [""] * 31
+def test_every_signature_hashes_a_fixed_part_of_the_lexicon_or_abstains(documents, lexicon):
+    band = [each.term for each in lexicon.terms.collect()]
+    parts = [part_of(band, number) for number in range(1, Signatures().count)]
+    for each in add_fingerprint(documents([*odd_rows(), huge_row()]), lexicon).collect():
+        terms = terms_of(each.text)
+        for part, found in zip(parts, each.fingerprint.signatures.split(":")[1:], strict=True):
+            data = struct.pack(f"<{len(terms & part)}q", *sorted(terms & part))
+            assert found == (xxhash.xxh3_64_hexdigest(data) if data else "")
 
 
 def test_texts_of_any_length_are_recognised_by_half_their_words(spark, sample_dir, sample_rows):
@@ -70,6 +67,7 @@ def test_texts_of_any_length_are_recognised_by_half_their_words(spark, sample_di
     lexicon = build_lexicon(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     for name in probes.columns:
         probes = add_fingerprint(probes, lexicon, text=name, output=name)
+        probes = probes.withColumn(name, F.col(name)["signatures"])
     nearer = likeness("own", "spliced") > likeness("own", "other")
     assert np.mean(probes.select(nearer).collect()) >= 0.97
 
@@ -86,9 +84,9 @@ def test_likeness_falls_with_the_share_of_words_replaced(documents, lexicon):
     own, foreign = words(rng, 300), words(rng, 300, "bb")
     texts = [own, [*reversed(own), "typoo"], *(own[n:] + foreign[:n] for n in (6, 150, 300))]
     docs = add_fingerprint(documents([row(0, " ".join(text)) for text in texts]), lexicon)
-    original = F.lit(docs.first().fingerprint)
+    original = F.lit(docs.first().fingerprint.signatures)
     same, shuffled, few, half, other = (
-        value for (value,) in docs.select(likeness("fingerprint", original)).collect()
+        value for (value,) in docs.select(likeness("fingerprint.signatures", original)).collect()
     )
     assert 1 == same == shuffled > few > half > other == 0
 
@@ -97,6 +95,6 @@ def test_an_empty_table_has_an_empty_lexicon_that_still_signs(documents):
     lexicon = build_lexicon(documents([]))
     assert add_fingerprint(documents([]), lexicon).collect() == []
     signed = add_fingerprint(documents([row(1, None), row(2, ""), row(3, "?")]), lexicon)
-    to_itself = likeness("fingerprint", "fingerprint")
-    null, empty, mark = signed.select("fingerprint", to_itself).collect()
-    assert null == empty != mark and null[1] == mark[1] == 1
+    to_itself = likeness("fingerprint.signatures", "fingerprint.signatures")
+    null, empty, mark = signed.select("fingerprint.*", to_itself).collect()
+    assert null == empty == mark and null[1:] == (0, 1)
