@@ -26,6 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheetwarden.functions.columns import struct_of
 from sheetwarden.llm.batches import lists_of, run_offsets, structs_of, text_udf
 from sheetwarden.llm.frames import checkpoint
 from sheetwarden.operators.skew import lookup, with_history
@@ -34,6 +35,7 @@ _LOWEST, _HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 _ANNULI_PER_SHARD = 16
 _BLOCKS_PER_SHARD = 16
 _LLOYD_PASSES = 8
+_MIN_PIVOTS = 64
 # Bounds are widened by this share of the squared lengths, which covers rounding in distances.
 _ROUNDING = 1e-6
 _PACKED = """shard bigint, ids array<bigint>, vectors binary,
@@ -57,21 +59,26 @@ def quantize(embedding: Column | str, scale: int) -> Column:
 
 
 def build_index(
-    vectors: DataFrame, n_pivots: int = 64, sample_rows: int = 4096, shard_values: int = 1 << 19
+    vectors: DataFrame,
+    n_pivots: int | None = None,
+    sample_rows: int = 4096,
+    shard_values: int = 1 << 19,
 ) -> PivotIndex:
     """Index every row of `vec_id` and integer `vector`; other columns are ignored.
 
     The pivots are k-means centres of at most `sample_rows` rows, chosen by hash. Rows with a null
     id, vector or component take no part. Shorter vectors are filled up with zeros, and repeated
-    rows are all kept. A shard holds about `shard_values` components.
+    rows are all kept. A shard holds about `shard_values` components. By default there is a pivot
+    per shard, but 64 at least and a quarter of the sample at most.
     """
     rows = _usable(vectors)
     total, width = rows.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
     draw = F.pmod(F.xxhash64("vec_id", "vector"), max(total, 1))
     sample = rows.where(draw < 2 * sample_rows).orderBy(draw, "vector").limit(sample_rows)
     points = _matrix(sample.toArrow()["vector"].combine_chunks(), width).astype(float)
-    pivots = vectors.sparkSession.sparkContext.broadcast(_centres(points, n_pivots))
     shard_rows = max(shard_values // width, _BLOCKS_PER_SHARD)
+    n_pivots = n_pivots or max(min(total // shard_rows, sample_rows // 4), _MIN_PIVOTS)
+    pivots = vectors.sparkSession.sparkContext.broadcast(_centres(points, n_pivots))
     return PivotIndex(pivots, _in_key_order(rows, pivots, shard_rows), shard_rows)
 
 
@@ -130,24 +137,48 @@ def _in_key_order(rows: DataFrame, pivots: Broadcast, shard_rows: int) -> DataFr
     return checkpoint(sharded.groupBy("shard").applyInArrow(pack_shard, _PACKED))
 
 
+def _shards_between(ranges: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each `block` with the shards in which the keys of a `pivot` from `least` to `most` belong.
+
+    Shards are consecutive in key order. So the ends of the ranges are sorted in among the shards'
+    own ends, and no range is ever compared with a shard that it does not reach. A range that falls
+    between two shards gets both.
+    """
+
+    def end(radius: str, side: int) -> Column:
+        return struct_of(pivot="pivot", radius=radius, side=F.lit(side))
+
+    # Among equal keys, a range begins before all shards and ends after them.
+    ends = F.array(F.min(end("inner", 1)), F.max(end("outer", 2))).alias("ends")
+    shards = directory.groupBy("shard").agg(ends).select("shard", F.inline("ends"))
+    probes = ranges.select("block", "least", F.inline(F.array(end("least", 0), end("most", 3))))
+    side, shard = F.col("side"), F.col("shard")
+    placed = with_history(
+        probes.unionByName(shards, allowMissingColumns=True),
+        [],
+        ["pivot", "radius", "side", "shard"],
+        latest={"last_begun": F.when(side == 1, shard), "first_open": F.when(side == 2, shard + 1)},
+    )
+    first = F.zeroifnull(F.max(F.when(side == 0, F.col("first_open"))))
+    spanned = F.sequence(first, F.zeroifnull(F.max("last_begun"))).alias("shards")
+    spans = placed.where(shard.isNull()).groupBy("block", "pivot", "least").agg(spanned)
+    return spans.select("block", F.explode("shards").alias("shard"))
+
+
 def _home_shards(blocks: DataFrame, directory: DataFrame) -> DataFrame:
-    """For each annulus of a block's queries, the shard with the annulus nearest to it."""
-    middle = ((F.col("inner") + F.col("outer")) / 2).alias("radius")
-    keys = blocks.select("block", F.inline("keys")).select("block", "pivot", middle)
-    gap = F.greatest(F.col("inner") - F.col("radius"), F.col("radius") - F.col("outer"))
-    nearest = F.min_by("shard", F.struct(gap, "shard")).alias("shard")
-    homes = lookup(directory, keys, ["pivot"], "inner").groupBy(*keys.columns).agg(nearest)
-    return homes.select("block", "shard").distinct()
+    """For each annulus of a block's queries, the shard in which its middle belongs."""
+    middle = dict.fromkeys(("least", "most"), (F.col("inner") + F.col("outer")) / 2)
+    keys = blocks.select("block", F.inline("keys")).withColumns(middle)
+    return _shards_between(keys, directory).distinct()
 
 
 def _shards_in_reach(blocks: DataFrame, directory: DataFrame, pivots: Broadcast) -> DataFrame:
-    squares = np.zeros(len(pivots.value))
-    for pivot, square in directory.groupBy("pivot").agg(F.max("square")).collect():
-        squares[pivot] = square
-    reach = functools.partial(_radii_in_reach, pivots=pivots, squares=squares)
-    radii = blocks.mapInArrow(reach, "block bigint, pivot int, least double, most double")
-    annuli = lookup(directory, radii, ["pivot"], "inner")
-    return annuli.where("outer >= least AND inner <= most").select("block", "shard")
+    squares, radii = np.zeros(len(pivots.value)), np.full(len(pivots.value), np.nan)
+    for pivot, *extent in directory.groupBy("pivot").agg(F.max("square"), F.max("outer")).collect():
+        squares[pivot], radii[pivot] = extent
+    reach = functools.partial(_radii_in_reach, pivots=pivots, squares=squares, radii=radii)
+    ranges = blocks.mapInArrow(reach, "block bigint, pivot int, least double, most double")
+    return _shards_between(ranges, directory)
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -234,20 +265,21 @@ def _squared_reach(
 
 
 def _radii_in_reach(
-    batches: Iterator[pa.RecordBatch], pivots: Broadcast, squares: np.ndarray
+    batches: Iterator[pa.RecordBatch], pivots: Broadcast, squares: np.ndarray, radii: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
         _, queries = _unpack(row["query_ids"], row["queries"], pivots.value.shape[1])
         reach = np.sqrt(_squared_reach(queries, _floors(row), squares, pivots.value).clip(0))
         distances = _distances(queries, pivots.value)
+        least = (distances - reach).min(axis=0)
         yield pa.record_batch(
             {
                 "block": np.full(len(squares), row["block"].as_py()),
                 "pivot": np.arange(len(squares), dtype=np.int32),
-                "least": (distances - reach).min(axis=0),
+                "least": least,
                 "most": (distances + reach).max(axis=0),
             }
-        )
+        ).filter(least <= radii)
 
 
 def _inner_products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
