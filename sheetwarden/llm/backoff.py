@@ -70,7 +70,7 @@ def score_documents(
 
     A null or blank text has no words, scores 0 and has a null perplexity. An empty table gives an
     empty result. `block_bytes`, `partition_words` and `team_blocks` size the work of a task and
-    have no bearing on the result.
+    have no bearing on the result. A text is never split, so a longer one makes its block larger.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")

@@ -111,7 +111,9 @@ class _Stock:
                 if not self._is_dominated(largest, others, waste):
                     yield largest, *others
 
-    def _sums(self, total: int, limit: int, largest: int, hopeless: dict[int, int]) -> Iterator[Bin]:
+    def _sums(
+        self, total: int, limit: int, largest: int, hopeless: dict[int, int]
+    ) -> Iterator[Bin]:
         """The ways to make `total` of items up to `limit`, but for one of length `largest`.
 
         `hopeless` remembers for a total the greatest limit under which there is no way.
@@ -135,7 +137,7 @@ class _Stock:
             hopeless[total] = max(limit, tried)
 
     def _is_dominated(self, largest: int, others: Bin, waste: int) -> bool:
-        """Whether an item that is left out could join the bin, or replace some that it outweighs."""
+        """Whether an item left out could join the bin, or replace some that it outweighs."""
         sums, of_several = 1, 0
         for length in others:
             of_several |= sums - 1 << length

@@ -50,7 +50,10 @@ class PostingLists:
 
 
 def measure_texts(
-    docs: DataFrame, carry: Sequence[str] = ("*",), symbols: str = "#$%&*|", output: str = "measures"
+    docs: DataFrame,
+    carry: Sequence[str] = ("*",),
+    symbols: str = "#$%&*|",
+    output: str = "measures",
 ) -> DataFrame:
     """The columns `carry` of every row, and what filters commonly judge by, as the struct `output`.
 
@@ -75,7 +78,8 @@ def measure_texts(
     is_copy = F.coalesce(F.col("doc_id") > F.col("first"), F.lit(False))
     measures = F.col("measured").withField("chars", F.col("chars")).withField("is_copy", is_copy)
     joined = lookup(rows, firsts.where("rows > 1"), ["digest"])
-    return joined.select(F.col("doc").withField(f"`{output}`", measures).alias("doc")).select("doc.*")
+    with_measures = F.col("doc").withField(f"`{output}`", measures).alias("doc")
+    return joined.select(with_measures).select("doc.*")
 
 
 def post_failures(
@@ -173,7 +177,8 @@ def _size_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         columns = (batch[name] for name in ("part", "documents", "failing", "marked"))
         for part, documents, *lists in zip(*columns, strict=True):
             failing, marked = ([ids.values.to_numpy() for ids in each] for each in lists)
-            earlier, filter_nos, sizes = zip(*_sizes(documents.as_py(), failing, marked), strict=True)
+            sized = _sizes(documents.as_py(), failing, marked)
+            earlier, filter_nos, sizes = zip(*sized, strict=True)
             yield pa.record_batch(
                 {
                     "part": pa.repeat(part, len(sizes)),

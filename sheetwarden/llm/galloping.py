@@ -35,7 +35,7 @@ class Merge(NamedTuple):
 
 
 def merge_into(base: np.ndarray, lists: Sequence[np.ndarray]) -> list[Merge]:
-    """Gallop any number of lists through `base` at once. All hold ascending ids below 2 ** 63 - 1."""
+    """Gallop several lists through `base` at once. All hold ascending ids below 2 ** 63 - 1."""
     starts = np.cumsum([0, *(-(-len(ids) // _LANE) * _LANE for ids in lists)])
     # A lane is filled up with the least number, which leaves its cursor where it is.
     wanted = np.full(starts[-1], np.iinfo(np.int64).min)

@@ -47,6 +47,7 @@ _LETTERS_ONLY = bytes(
     byte if byte > 127 or chr(byte) in string.ascii_letters else _SPACE for byte in range(256)
 )
 _PREDICTION = "struct<lang: string, score: double, margin: double, has_letter: boolean>"
+_LANGUAGE = "lang string, letters binary, min_score double"
 
 
 class Language(NamedTuple):
@@ -96,10 +97,11 @@ def fit_languages(
     if not chosen:
         return []
 
-    wanted = labelled.sparkSession.createDataFrame(pa.Table.from_pylist(list(map(Row.asDict, chosen))))
+    table = pa.Table.from_pylist([text.asDict() for text in chosen])
+    wanted = labelled.sparkSession.createDataFrame(table)
     samples = usable.join(F.broadcast(wanted), ["lang", "draw"], "left_semi").distinct()
-    learned = samples.groupBy("lang").applyInArrow(_learn, "lang string, letters binary, min_score double")
-    return sorted(Language(lang, bytes(letters), least) for lang, letters, least in learned.collect())
+    learned = samples.groupBy("lang").applyInArrow(_learn, _LANGUAGE).collect()
+    return sorted(Language(lang, bytes(letters), least) for lang, letters, least in learned)
 
 
 def identify_language(
@@ -213,7 +215,8 @@ def _threshold(sample: str) -> float:
     pieces = [sample[at : at + _PIECE_CHARS] for at in range(0, len(sample), _PIECE_CHARS)]
     unseen = pieces[::_HELD_OUT_EVERY]
     del pieces[::_HELD_OUT_EVERY]
-    automaton, shuffle = _automaton_of("".join(pieces).encode()), np.random.default_rng(0).permutation
+    automaton = _automaton_of("".join(pieces).encode())
+    shuffle = np.random.default_rng(0).permutation
     shuffled = ["".join(shuffle(list(piece))) for piece in unseen]
 
     def scores(texts: list[str]) -> np.ndarray:
@@ -278,7 +281,8 @@ class _Stretches:
         later = np.flatnonzero(self._continues)
         entries, exits, phrases = np.zeros((3, len(self._owners)), np.uint64)
         entries[later] = _walk(automaton, entries[later], self._run_up)[0]
-        exits[self._order], phrases[self._order] = _walk(automaton, entries[self._order], self._columns)
+        walked = _walk(automaton, entries[self._order], self._columns)
+        exits[self._order], phrases[self._order] = walked
 
         move = functools.cache(functools.partial(look_up_one, automaton.moves))
         for at in later[entries[later] != exits[later - 1]]:

@@ -1,7 +1,7 @@
 """Exact BM25 search by sequential reads of impact-sorted posting lists.
 
 The index is divided by document into shards of bounded size, and is built without a shuffle. So no
-term is hot, however common. In each shard, a term's postings are sorted by what they add to a score.
+term is hot, however common. In a shard, a term's postings are sorted by what they add to a score.
 
 A query reads its lists from the top and never looks a document up (the NRA algorithm of Fagin,
 Lotem and Naor, "Optimal aggregation algorithms for middleware", 2001). What has been read of a
@@ -154,7 +154,8 @@ def search_index(
         raise ValueError("k must be at least 1")
     terms = text_udf(_distinct_terms, "array<string>")("text").alias("terms")
     distinct = queries.select(F.col(query_id).alias("id"), text_of().alias("text")).distinct()
-    numbered = checkpoint(distinct.select("id", terms, F.monotonically_increasing_id().alias("query")))
+    number = F.monotonically_increasing_id().alias("query")
+    numbered = checkpoint(distinct.select("id", terms, number))
     asked = numbered.select("query", F.explode(F.array_append("terms", _DIRECTORY)).alias("term"))
     size = asked.agg(F.sum(F.octet_length("term") + _TERM_OVERHEAD)).first()[0] or 0
 
@@ -232,7 +233,8 @@ def _search_shard(lists: pa.Table, k: int) -> pa.Table:
     lengths = lists["df"].to_numpy()
     stops = lengths.cumsum()
     docs = pc.list_flatten(lists["docs"]).to_numpy().astype(np.int64)
-    gains = pc.list_flatten(lists["impacts"]).to_numpy() * lists["weight"].to_numpy().repeat(lengths)
+    weights = lists["weight"].to_numpy().repeat(lengths)
+    gains = pc.list_flatten(lists["impacts"]).to_numpy() * weights
 
     askers = lists["queries"].combine_chunks()
     queries, rows = askers.flatten().to_numpy(), askers.value_parent_indices().to_numpy()
@@ -273,8 +275,8 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_postings: int) -> Iterator[
     for batch in batches:
         for part in chunks_of(batch["text"], min(2 * shard_postings, 1 << 21)):
             words = split_words(batch["text"][part], _TERM_BYTES)
-            tallied = tally_by_text(words.codes, words.offsets)
-            chunk = _Chunk(batch["doc_id"][part], np.diff(words.offsets), words.vocabulary, *tallied)
+            sizes, tallied = np.diff(words.offsets), tally_by_text(words.codes, words.offsets)
+            chunk = _Chunk(batch["doc_id"][part], sizes, words.vocabulary, *tallied)
             chunks.append(chunk)
             documents, postings = documents + len(chunk.sizes), postings + len(chunk.codes)
             if postings >= shard_postings or documents >= _SHARD_DOCS:

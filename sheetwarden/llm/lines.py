@@ -42,8 +42,8 @@ def remove_repeated_lines(
     longest repeated run takes one more pass. The struct `output` is added, or replaced:
 
     - `deleted`: the numbers, from 0, of the deleted lines, in order.
-    - `runs`: the maximal runs that occur anywhere else too, in order and maybe overlapping. Each has
-      the number of its first `line`, and its `length` in lines that are not blank.
+    - `runs`: the maximal runs that occur anywhere else too, in order and maybe overlapping. Each
+      has the number of its first `line`, and its `length` in lines that are not blank.
     - `longest_repeat`: the greatest of these lengths, or 0.
     """
     if min_lines < 1:
@@ -146,7 +146,8 @@ def _later_copies(suffixes: DataFrame, min_lines: int, min_chars: int) -> DataFr
     # A suffix that is not the first of its rank is repeated to its end.
     repeat = F.coalesce("longest_repeat", "remaining").cast("int")
     end, in_order = F.col("pos") + repeat, Window.partitionBy("seq").orderBy("pos")
-    run = F.when(end > F.lag(end, default=0).over(in_order), struct_of(line="line_no", length=repeat))
+    is_maximal = end > F.lag(end, default=0).over(in_order)
+    run = F.when(is_maximal, struct_of(line="line_no", length=repeat))
     return (
         suffixes.join(_originals(ranks, lengths).hint("shuffle_hash"), ["seq", "pos"], "left")
         .join(firsts.hint("shuffle_hash"), ["seq", "pos"], "left")

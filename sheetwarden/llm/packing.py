@@ -40,7 +40,8 @@ def pack_pieces(
     """
     keyed = pieces.select(F.struct("*").alias("piece"), F.col("length").cast("bigint"))
     rows = checkpoint(keyed.withColumn("row", F.monotonically_increasing_id()))
-    count, fitting = rows.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    count, fitting = rows.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces have no length from 1 to {capacity}")
 
@@ -73,9 +74,10 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     """
     described = F.struct("offset", "length", "doc_id", "start")
     in_order = F.sort_array(F.collect_list(F.struct(described.alias("piece"), "ids")))
-    grouped = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), in_order.alias("all"))
-    ids = F.aggregate("all.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
-    return grouped.select("sequence_id", "length", ids.alias("ids"), F.col("all.piece").alias("pieces"))
+    ids = F.aggregate(in_order["ids"], F.lit(b""), lambda joined, more: F.concat(joined, more))
+    return packed.groupBy("sequence_id").agg(
+        F.sum("length").alias("length"), ids.alias("ids"), in_order["piece"].alias("pieces")
+    )
 
 
 def _pack(pool: pa.Table, capacity: int, steps_per_piece: int) -> pa.Table:

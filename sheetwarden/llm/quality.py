@@ -125,6 +125,7 @@ def score_quality(
     The threshold is the `reject_share` quantile of the strengths of all rows, repeated ones
     included. By default that share is the one which the model expects to be labelled 0. Rows that
     tie at the threshold stay together, on the side that comes nearer the share; in doubt they pass.
+    An empty table stays empty. A task needs about 30 times the longest text in memory.
     """
     rate = text_udf(functools.partial(_rate, model=model), "double")
     rated = checkpoint(

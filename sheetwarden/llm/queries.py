@@ -69,7 +69,7 @@ WITH texts AS (
     SELECT filter_order, unnest([1, 2, 3, 4, 5]) AS step FROM begun WHERE length(filter_order) = 5
 ), fates AS (
     SELECT *, filter_order[step] AS letter,
-           coalesce(list_min([instr(filter_order, x) FOR x IN split(failed, '') IF x <> '']), 6) AS gone
+           list_min([6] || [instr(filter_order, x) FOR x IN split(failed, '') IF x <> '']) AS gone
     FROM kinds, orders
 ), steps AS (
     SELECT part, filter_order, step, letter,

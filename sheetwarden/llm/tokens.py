@@ -30,6 +30,7 @@ from sheetwarden.llm.batches import (
 )
 from sheetwarden.llm.bpe import PADDING, merge_rows, merge_table
 from sheetwarden.llm.frames import text_of, tokenizer_path
+from sheetwarden.sources.workspace import share
 
 ID_TYPE = np.dtype("<u4")
 
@@ -40,7 +41,7 @@ _WORDS_PER_CALL = 1024
 _LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _STOPS = ".,;:!?"
 _PLAIN_WORD = f"^[{_LETTERS}]{{1,32}}[{_STOPS}]?$"
-_PROBE = " ".join(["It's\t3\n", *(f"{it}ing{it}{stop}" for it in _LETTERS for stop in f" {_STOPS}")])
+_PROBE = "It's\t3\n" + " ".join(f"{it}ing{it}{stop}" for it in _LETTERS for stop in f" {_STOPS}")
 
 
 def cut_into_pieces(
@@ -71,7 +72,7 @@ def cut_into_pieces(
     definition = Path(tokenizer_path(tokenizer)).read_text(encoding="utf-8")
     if by_word and not _WordEncoder.suits(definition):
         raise ValueError(f"{tokenizer} cannot encode word by word")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = share(docs.sparkSession, definition)
 
     def encode_and_cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = (_WordEncoder if by_word else _Encoder)(shared.value)
@@ -104,11 +105,11 @@ class _WordEncoder(_Encoder):
     def __init__(self, definition: str) -> None:
         super().__init__(definition)
         model = json.loads(self._tokenizer.to_str())["model"]
-        vocabulary, suffix = model["vocab"], model["end_of_word_suffix"]
+        vocabulary, endings = model["vocab"], ("", model["end_of_word_suffix"])
         # Byte-level vocabularies spell the bytes that do not print by code points from 256 on.
         silent = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
         spelled = [chr(256 + silent.index(byte) if byte in silent else byte) for byte in range(256)]
-        self._byte_ids = np.array([[vocabulary[it + end] for it in spelled] for end in ("", suffix)])
+        self._byte_ids = [np.array([vocabulary[it + end] for it in spelled]) for end in endings]
         self._merged_ids = [vocabulary[left + right] for left, right in model["merges"]]
         parts = ([vocabulary[pair[side]] for pair in model["merges"]] for side in (0, 1))
         self._merges = merge_table(zip(*parts, self._merged_ids, strict=True))

@@ -44,7 +44,7 @@ def repeated_passages(texts, window):
 
 
 def repeated_lines(texts, min_lines, min_chars):
-    """Per text, in corpus order: what remains, the deleted lines, and the longest and maximal runs."""
+    """Per text, in corpus order: what remains, the deleted lines, the longest and all runs."""
     split = [(text or "").split("\n") for text in texts]
     filled = [[no for no, line in enumerate(lines) if line.encode().strip()] for lines in split]
     singles = Counter(line for lines in split for line in lines)

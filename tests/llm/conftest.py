@@ -59,6 +59,6 @@ def assert_as_sql(sample_dir):
                 database.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
             expected = database.sql(statement)
             assert result.columns == expected.columns
-            assert Counter(map(tuple, result.collect())) == Counter(expected.fetchall()) != Counter()
+            assert Counter(result.collect()) == Counter(expected.fetchall()) != Counter()
 
     return compare

@@ -16,6 +16,8 @@ from sheetwarden.llm.filter_audit import audit_orders, measure_texts, post_failu
 from sheetwarden.llm.galloping import merge_into
 from tests.llm.corpus import CLASHING, huge_row, odd_rows, row
 
+LABELS = "doc_id long, quality int, toxic int"
+
 
 def failures_of(doc_id, text, rows):
     text = text or ""
@@ -73,7 +75,7 @@ def test_the_query_matches_brute_force_on_odd_rows(spark, saved):
     rows = [*odd_rows(), huge_row(), *(row(200 + n, it, "") for n, it in enumerate(borderline))]
     labels = [(n, n % 2, n % 3 // 2) for n in range(0, 210, 3)] + [(n, 0, 1) for n in (5, 111, 111)]
     labels += [(None, 1, 1), (140, 1, None), (999, 1, 1)]
-    folder = saved(rows, labels=spark.createDataFrame(labels, "doc_id long, quality int, toxic int"))
+    folder = saved(rows, labels=spark.createDataFrame(labels, LABELS))
     good, toxic = ({each[0] for each in labels if each[at] == 1} - {None} for at in (1, 2))
     docs = [
         (lang or "", failures_of(doc_id, text, rows), doc_id in good, doc_id in toxic)
@@ -108,7 +110,7 @@ def test_measuring_keeps_all_other_columns(documents):
 
 
 def test_an_empty_table_has_no_parts(spark, saved):
-    labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame([], LABELS)
     assert queries.filter_interactions(spark, saved([], labels=labels)).collect() == []
 
 

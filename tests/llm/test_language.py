@@ -66,7 +66,7 @@ def test_languages_are_learned_from_whole_texts_within_the_budget(documents):
     rng = random.Random(10)
     texts = [" ".join(words(rng, 150)) for _ in range(20)]
     long = " ".join(words(rng, 2000, "bb"))
-    docs = documents([*(row(0, text) for text in texts), row(1, long, "bb"), row(2, long * 2, "bb")])
+    docs = documents([*(row(0, it) for it in texts), row(1, long, "bb"), row(2, long * 2, "bb")])
     some, only = fit_languages(docs, sample_bytes=5000)
     taken = [text for text in texts if text.encode() in some.letters]
     assert len(" ".join(taken)) == len(some.letters) and 4000 < len("".join(taken)) <= 5000

@@ -54,7 +54,7 @@ def test_the_query_meets_every_target(spark, sample_dir, sample_rows):
 
 def test_the_null_source_is_weighed_last(spark, saved):
     rows = [row(n, "word " * 100, source=name) for n, name in enumerate(["a", "b", None])]
-    targets = {each.source: each.target for each in queries.source_mix(spark, saved(rows)).collect()}
+    targets = dict(queries.source_mix(spark, saved(rows)).select("source", "target").collect())
     assert targets == pytest.approx({"a": 200, "b": 500 / 3, None: 250 / 3})
 
 
@@ -75,7 +75,8 @@ def test_the_query_draws_the_documents_of_least_key(spark, sample_dir, sample_ro
         for _, doc_id, size in sorted(keyed[source]):
             expected[doc_id] = size * (epochs + (size / 2 < unfilled))
             unfilled -= size
-    assert dict(queries.source_mix(spark, sample_dir).select("doc_id", "taken").collect()) == expected
+    taken = queries.source_mix(spark, sample_dir).select("doc_id", "taken")
+    assert dict(taken.collect()) == expected
 
 
 def test_odd_rows_are_mixed_as_planned_however_they_are_partitioned(odd_docs):

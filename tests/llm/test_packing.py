@@ -126,7 +126,8 @@ def test_small_pools_with_a_hot_length_lose_next_to_nothing(spark):
     pieces = spark.createDataFrame([(length,) for length in lengths], "length int")
     packed = pack_pieces(pieces, 100, pool_pieces=200).collect()
     assert sorted(each.length for each in packed) == sorted(lengths)
-    assert count_sound_sequences(packed, 100) <= sum(lengths) // 100 + 3 < len(best_fit(lengths, 100))
+    sequences = count_sound_sequences(packed, 100)
+    assert sequences <= sum(lengths) // 100 + 3 < len(best_fit(lengths, 100))
 
 
 def test_other_columns_are_carried_or_replaced(documents):

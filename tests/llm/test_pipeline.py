@@ -5,8 +5,10 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
+from sheetwarden.llm.bpe import BytePairCodec
+from sheetwarden.llm.queries import RANKS_FILE
 from tests.llm.brute_force import near_duplicate_groups
-from tests.llm.corpus import CLASHING, row
+from tests.llm.corpus import CLASHING, huge_row, odd_rows, row
 
 
 def test_each_stage_acts_on_what_the_last_one_kept(spark, odd_docs, tmp_path):
@@ -31,6 +33,15 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, odd_docs, tmp_path):
     assert ids[4] == ids[3] and all(each.round_trip and each.n_tokens for each in encoded)
 
 
+def test_a_text_larger_than_a_chunk_passes_whole_through_all_stages(spark, saved):
+    doc_id, text, *_ = huge_row()
+    text = "\n".join(dict.fromkeys(text.split("\n")))
+    rows = [*odd_rows()[:60], row(doc_id, text), row(doc_id + 1, text.replace("\n", " "))]
+    encoded = corpus_pipeline.run(spark, saved(rows)).where(f"doc_id >= {doc_id}")
+    decoded = encoded.select("doc_id", BytePairCodec(spark, RANKS_FILE).decode("token_ids"))
+    assert {(own, bytes(data)) for own, data in decoded.collect()} == {(doc_id, text.encode())}
+
+
 WORDLESS = [row(None, None, None, None), row(1, None), row(2, "", None), row(3, " \n", source=None)]
 
 

@@ -1,11 +1,16 @@
 """The quality classifier: held-out accuracy, learning from pairs, the quantile, and odd rows."""
 
+import itertools
+import math
 import random
+import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
+import regex
 
-from sheetwarden.llm import queries
+from sheetwarden.llm import quality, queries
 from sheetwarden.llm.quality import fit_labels, fit_preferences, score_quality
 from tests.llm.corpus import odd_rows, prose, row
 
@@ -35,6 +40,66 @@ def test_held_out_labels_are_predicted(spark, sample_dir, sample_rows):
         assert np.mean([each.predicted == label for each in tested]) >= 0.9
 
 
+def plain_statistics(text):
+    data = text.encode()
+    words, lines = [word.decode() for word in data.split()], list(filter(None, text.split("\n")))
+
+    def share(flags):
+        return np.mean(list(flags) or [0])
+
+    def repeated(items, length):
+        runs = list(zip(*(items[step:] for step in range(length))))
+        return 1 - len(set(runs)) / len(runs) if runs else 0
+
+    return [
+        *(share(chr(byte) in kind for byte in data) for kind in quality._BYTE_KINDS),
+        *(share(bool(regex.search(kind, word)) for word in words) for kind in quality._WORD_KINDS),
+        *np.log1p([len(words), len(data) / max(len(words), 1), len(words) / max(len(lines), 1)]),
+        math.log1p(len(set(words))) / math.log1p(max(len(words), 1)),
+        (max(Counter(words).values(), default=1) - 1) / max(len(words), 1),
+        *(repeated(*runs) for runs in [(words, 2), (words, 5), (lines, 1)]),
+        share(line.rstrip(" \t\f\r").endswith(tuple(".!?\"'")) for line in lines),
+    ]
+
+
+def test_the_query_scores_and_cuts_as_a_plain_version_does(spark, saved, odd_docs):
+    labels = [(n, 1) for n in range(30)] + [(n, 0) for n in (112, 120, 123, 124, 131, 132)]
+    result = queries.document_quality(
+        spark, saved(odd_rows(), labels=spark.createDataFrame(labels, LABELS))
+    )
+    learned = [label for label in labels if zlib.crc32(str(label[0]).encode()) % 5]
+    model = fit_labels(odd_docs, spark.createDataFrame(learned, LABELS))
+
+    def strength(text):
+        total, weights = model.bias, iter(model.weights)
+        for value, knots in zip(plain_statistics(text or ""), model.knots, strict=True):
+            for (low, high), weight in zip(itertools.pairwise(knots), weights):
+                total += weight * np.clip((value - low) / (high - low), 0, 1) if high > low else 0
+        return total
+
+    strengths = [(strength(text), doc_id) for doc_id, text, *_ in odd_rows()]
+    ranked = sorted(strengths, key=lambda it: it[0])
+    found = sorted(result.collect(), key=lambda each: each.score)
+    assert Counter(each.doc_id for each in found[:20]) == Counter(it[1] for it in ranked[:20])
+    shift = math.log(found[0].score / (1 - found[0].score)) - ranked[0][0]
+    expected = [1 / (1 + math.exp(-own - shift)) for own, _ in ranked]
+    # Runs of words are told apart by 32 bits, and two collide in the longest text.
+    assert [each.score for each in found] == pytest.approx(expected, rel=1e-5)
+    rejected = sum(not each.predicted for each in found)
+    assert abs(rejected - sum(1 / (1 + math.exp(it[0])) for it in ranked)) <= 1
+
+
+def test_the_weights_minimise_the_logistic_loss_of_the_pairs():
+    rng = np.random.default_rng(1)
+    better, worse = (rng.normal(mean, 1, (80, quality._STATISTICS)) for mean in (0.3, 0))
+    model = quality._fit_pairs(better, worse)
+    differences = quality._features(better, model.knots) - quality._features(worse, model.knots)
+    weights = np.zeros(len(model.weights))
+    for _ in range(5000):
+        weights += 0.01 * (differences.T @ (1 / (1 + np.exp(differences @ weights))) - weights)
+    assert weights == pytest.approx(model.weights, abs=1e-4)
+
+
 def test_new_documents_are_ranked_as_the_pairs_were_and_cut_at_the_quantile(documents, model):
     rng = random.Random(11)
     rows = [row(n, (spoiled if n < 10 else str)(prose(rng, 5))) for n in range(40)]
