@@ -114,7 +114,8 @@ class RecordTables:
         raw = self[RAW].withColumnRenamed("answers", "raw")
         clean = self[CLEAN].select(*_RECORD, F.col("answers").alias("clean"))
         records = raw.join(clean.hint("merge"), _RECORD)
-        logged = self["changes"].groupBy(*_RECORD).agg(F.collect_list("column_name").alias("logged"))
+        names = F.collect_list("column_name").alias("logged")
+        logged = self["changes"].groupBy(*_RECORD).agg(names)
 
         def differs(column: Column) -> Column:
             return ~F.try_element_at("raw", column).eqNullSafe(F.try_element_at("clean", column))
@@ -126,13 +127,14 @@ class RecordTables:
             .withColumn("column_name", silent)
             .withColumn("problem", F.when(F.isnotnull("column_name"), "unlogged"))
         )
-        values = {f"{side}_value": F.try_element_at(side, "column_name") for side in ("raw", "clean")}
+        values = {f"{it}_value": F.try_element_at(it, "column_name") for it in ("raw", "clean")}
         has_target = F.col("has_column") & F.isnotnull("clean")
         is_applied = values["clean_value"].eqNullSafe(F.col("logged_value"))
+        problem = F.when(~has_target, "no_target").when(~is_applied, "not_applied")
         unmade = (
             self["changes"]
             .join(records.drop("dataset_type").hint("merge"), _RECORD, "left")
-            .withColumn("problem", F.when(~has_target, "no_target").when(~is_applied, "not_applied"))
+            .withColumn("problem", problem)
         )
         found = unlogged.unionByName(unmade, allowMissingColumns=True).dropna(subset="problem")
         cell = (*DATASET, "record_id", "column_name")

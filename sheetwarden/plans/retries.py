@@ -97,8 +97,9 @@ class RetryJob:
         if not Folder(self.warehouse.spark, f"{self.output}/attempts").has_data():
             return messages.withColumn("attempt_no", F.lit(1))
         last = F.max(F.struct("attempt_no", "status")).alias("last")
+        counted = self.read("attempts").groupBy("message_id").agg(last)
         return (
-            messages.join(self.read("attempts").groupBy("message_id").agg(last), "message_id", "left")
+            messages.join(counted, "message_id", "left")
             .where("last IS NULL OR last.status = 'retry'")
             .withColumn("attempt_no", F.zeroifnull("last.attempt_no") + 1)
             .drop("last")

@@ -644,9 +644,8 @@ def copied_interviews(sheet, max_differing, min_shared):
     listed = {column["column_name"] for column in sheet.spec.column_specs}
     columns = sorted(listed & sheet.columns.keys() - {sheet.spec.key_column})
     ids, numbers = sorted(sheet.records, key=sheet.record_rows.get), {None: 0}
-    answers = np.array(
-        [[numbers.setdefault(sheet.records[it][name], len(numbers)) for name in columns] for it in ids]
-    )
+    values = ([sheet.records[key][name] for name in columns] for key in ids)
+    answers = np.array([[numbers.setdefault(it, len(numbers)) for it in own] for own in values])
     for place, own in enumerate(answers):
         differing = (answers != own).sum(axis=1)
         close = np.flatnonzero(differing <= max_differing)

@@ -106,6 +106,7 @@ def queue_backlog(t):
 
 def log_retention(t, days=30):
     today = max(row.ingested_at for row in t.service_logs).date()
-    for key, own in group(lines(t).values(), lambda it: (it.at.date(), it.logger, it.level)).items():
+    by_day = group(lines(t).values(), lambda line: (line.at.date(), line.logger, line.level))
+    for key, own in by_day.items():
         longest = max((it.duration_ms for it in own if it.duration_ms is not None), default=None)
         yield *key, len(own), longest, len(own) * ((today - key[0]).days <= days)

@@ -29,7 +29,8 @@ def warehouse(odd, table):
     sheets = dict.fromkeys([1, 2, 5, 7, 8, 9, 10, 11], SHEETS)
     sheets[3] = {"heavy": [["uuid", "cost", None], ["a", "1", None, None]]}
     sheets[4] = {"heavy": [["uuid", "cost"], ["a", "1 "]]}
-    files = [*map(file, [1, 2, 3, 4, 7, 8, 9, 12, 13]), file(5, "kii"), file(10, "?"), file(11, "?")]
+    files = [*map(file, [1, 2, 3, 4, 7, 8, 9, 12, 13])]
+    files += [file(5, "kii"), file(10, "?"), file(11, "?")]
     entries = [
         (1, 7, "a", "cost", "change", None, "2", None),
         (2, 8, "a", "cost", "change", None, "3", None),
@@ -76,7 +77,8 @@ def test_only_new_content_is_judged(warehouse, output, judged_by, crash_in, shor
     reused = job.files.current().where("reused").select("file_id", "judged_file_id")
     assert_same_rows(rows_of(reused), [(2, 1), (3, 1), (6, 1), (8, 7), (9, 1)])
     assert_same_rows(rows_of(job.loads.current()), [(0, 1, 1), (1, 7, 4)])
-    own, copied = (rows_of(job.findings().where(f"file_id = {no}").drop("file_id")) for no in (1, 6))
+    findings = job.findings()
+    own, copied = (rows_of(findings.where(f"file_id = {no}").drop("file_id")) for no in (1, 6))
     assert len(own) == 2 and sorted(own) == sorted(copied)
 
 

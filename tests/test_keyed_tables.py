@@ -15,7 +15,7 @@ from tests.comparing import assert_same_rows, data_files, rows_of
 
 @pytest.fixture
 def numbers(spark):
-    return lambda start, stop, value: spark.range(start, stop, 1, 1).withColumn("value", F.lit(value))
+    return lambda start, stop, it: spark.range(start, stop, 1, 1).withColumn("value", F.lit(it))
 
 
 def test_disk_and_files_follow_the_live_rows(spark, numbers, output):
@@ -98,8 +98,8 @@ def test_a_folder_with_other_data_is_never_overwritten(spark, numbers, output):
 def test_promoted_folders_hold_standing_versions_only(odd, table, output):
     awkward = ["uuid", "row_no", "row_no_", "file_id", "key_bucket", "a.`b`"]
     columns = [(name, "text", False, None) for name in awkward]
-    specs = [(no, it, "clean_data", ["s"], True, "uuid", None, columns) for no, it in enumerate("ab")]
-    files = [(no, f"t/{no}", "f", "K-1", it, odd_tables.at(no), 9, None) for no, it in enumerate("aab")]
+    specs = [(n, it, "clean_data", ["s"], True, "uuid", None, columns) for n, it in enumerate("ab")]
+    files = [(n, f"t/{n}", "f", "K-1", it, odd_tables.at(n), 9, None) for n, it in enumerate("aab")]
     sheets = {no: {"s": [awkward, [f"{name} {no}" for name in awkward]]} for no in range(3)}
     warehouse = odd.with_tables(
         dataset_specs=table("dataset_specs", specs),

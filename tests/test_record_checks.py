@@ -57,7 +57,7 @@ def test_a_sheet_filled_by_copying_needs_no_pairs_and_gives_a_finding(odd):
     count, number = 60_000, F.col("id").cast("string")
     answers = F.array(number, F.when(F.col("id") % 2 == 0, number), *map(F.lit, "abcd"))
     cells = F.when(F.col("id") == 1, F.lit(HEADER)).otherwise(answers)
-    rows = odd.spark.range(1, count + 2).select(F.lit(1).cast("long"), F.lit("cleaned"), "id", cells)
+    rows = odd.spark.range(1, count + 2).select(F.expr("1L"), F.lit("cleaned"), "id", cells)
     datasets = Datasets.open(odd.with_tables(sheet_rows=rows.toDF(*odd["sheet_rows"].columns)))
     validation = validate(datasets, [copied_interviews_rule(min_shared=4)])
     assert rows_of(validation.violations.groupBy("occurrences").count()) == [(count - 1, count)]

@@ -33,7 +33,7 @@ WORKBOOKS = {
 def submitted(odd, table):
     """A message for each of the workbooks, named like it and delivered twice."""
     links = {name: f"https://share.example/{name}" for name in WORKBOOKS}
-    files = [(no, links[it], it, "K-3", None, at(), 9, WORKBOOKS[it]) for no, it in enumerate(links)]
+    files = [(n, links[it], it, "K-3", None, at(), 9, WORKBOOKS[it]) for n, it in enumerate(links)]
     deliveries = [
         (no, name, at(), at(), 1, body("K-3", secure_link=links[name]), None)
         for no, name in enumerate([*links, *links])
@@ -90,7 +90,8 @@ def test_a_fault_fails_only_the_deliveries_of_its_own_file(submitted, output):
 
 def test_attempts_are_counted_across_a_stop_and_end_in_one_dead_letter(submitted, output, crash_in):
     validators = [functools.partial(unreliable, max_cells=cells) for cells in (5, 10)]
-    job, deliveries = RetryJob(submitted, validators, output, OPTIONS), submitted["queue_deliveries"]
+    job = RetryJob(submitted, validators, output, OPTIONS)
+    deliveries = submitted["queue_deliveries"]
     with crash_in(RetryJob, "_attempt"):
         job.run(deliveries)
     with crash_in(RetryJob, "_settle"):
@@ -117,6 +118,6 @@ def test_attempts_are_counted_across_a_stop_and_end_in_one_dead_letter(submitted
     letters = job.read("dead_letters").select("original_message_id", "payload.secure_link")
     assert_same_rows(rows_of(letters), [(it, f"https://share.example/{it}") for it in faults])
     notices = job.read("outbox").where("body LIKE '%failed after 2 attempts%'")
-    assert_same_rows(rows_of(notices.select("source_ref", "kind")), [(it, "gave_up") for it in faults])
+    assert_same_rows([item[:2] for item in rows_of(notices)], [("gave_up", it) for it in faults])
     stored = submitted.with_tables(validator_responses=f"{output}/responses")["validator_responses"]
     assert rows_of(read_runs(stored, graded=True).select("parse_tier")) == [("strict",)] * 2

@@ -46,7 +46,8 @@ def test_a_late_refusal_gives_exactly_one_standard_upload(spark, land, output, c
     with crash_in(uploads, "append_new"):
         land(receipts=[refusal, refusal])
     assert land() == {1: "portal refused, standard outstanding, comment waiting"}
-    assert land(reports=[report, (2, "K-2", "P", None)], receipts=[refusal, (1, "standard", True)]) == {
+    reports, receipts = [report, (2, "K-2", "P", None)], [refusal, (1, "standard", True)]
+    assert land(reports=reports, receipts=receipts) == {
         1: "portal refused, standard accepted, comment released",
         2: "portal accepted, comment released",
     }

@@ -108,7 +108,8 @@ def test_the_memory_of_a_task_does_not_grow_with_rows_or_shared_strings(spark):
     def peak_bytes(content):
         tracemalloc.start()
         before = pa.total_allocated_bytes()
-        in_arrow = max(pa.total_allocated_bytes() - before for _ in decode(1, pa.scalar(content), 9999))
+        batches = decode(1, pa.scalar(content), 9999)
+        in_arrow = max(pa.total_allocated_bytes() - before for _ in batches)
         in_python = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         return in_arrow + in_python - len(content)
