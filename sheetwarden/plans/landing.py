@@ -24,6 +24,8 @@ EXTRACTED = "extracted"
 _FILE = "file_id url file_name issue_key dataset_type landed_at size_bytes workbook".split()
 _ROW = "file_id sheet_name row_no cells".split()
 _ENTRY = "entry_id file_id record_id column_name change_type old_value new_value reason".split()
+# Those of these that a table has identify its rows, and sort them.
+_KEY_COLUMNS = ("file_id", "sheet_name", "row_no", "entry_id")
 
 
 def load_into_store(store: DatasetStore, files: DataFrame, rows: DataFrame, log: DataFrame) -> None:
@@ -54,7 +56,8 @@ def load_into_store(store: DatasetStore, files: DataFrame, rows: DataFrame, log:
         statuses = settled.select("file_id", "status").union(listed.select("file_id", "status"))
 
         def sorted_out(arrivals: DataFrame, quarantine: str) -> DataFrame:
-            return lookup(arrivals.union(stored(quarantine, arrivals)), statuses, ["file_id"])
+            released = lookup(stored(quarantine, arrivals), new, ["file_id"], "left_semi")
+            return lookup(arrivals.union(released), statuses, ["file_id"])
 
         rows, log = sorted_out(rows, "stray_rows"), sorted_out(log, "stray_entries")
         admitted = rows.where(F.col("status") == EXTRACTED).select(_ROW)
@@ -112,7 +115,7 @@ def _change(
         rows = store.tables.read(name, wanted, like=arrivals)
         return lookup(rows, leaving.select("file_id"), ["file_id"], how)
 
-    fresh = materialize(arrivals.subtract(stored(blocks, "left_anti")))
-    touched = partitions_of(fresh.union(stored(blocks, "left_semi")), BLOCK)
-    order = [column for column in ("file_id", "sheet_name", "row_no") if column in fresh.columns]
-    return Rewrite(stored(touched, "left_anti").union(fresh), BLOCK, touched, order)
+    key = [column for column in _KEY_COLUMNS if column in arrivals.columns]
+    fresh = materialize(arrivals.join(stored(blocks, "left_anti"), key, "left_anti").distinct())
+    touched = partitions_of(fresh.unionByName(stored(blocks, "left_semi")), BLOCK)
+    return Rewrite(stored(touched, "left_anti").unionByName(fresh), BLOCK, touched, key)

@@ -38,7 +38,7 @@ REPORT_KEY = ("issue_key", *DATASET)
 # All that a report and its comment depend on.
 _RUN_KEY = (*REPORT_KEY, "file_name", *FORM_CONTEXT)
 _FINDING_KEY = ("delivery_id", "bucket", "seq")
-_REPORT_COLUMNS = ("delivery_id", "issue_key", "report_name", "path", "report_bytes")
+_REPORT_COLUMNS = ("delivery_id", "issue_key", "project_key", "report_name", "path", "report_bytes")
 _UPLOAD_COLUMNS = ("delivery_id", "issue_key", "route", "desk_id", "portal_refused")
 _ROUTES = ("portal_up", "standard_up")
 
@@ -60,7 +60,8 @@ class Worker:
     * `audit` and `audit_totals`: JSON log lines, written once all the above are.
 
     `receipts` has at most one row per `delivery_id`, whose `portal_up` and `standard_up` tell if
-    that route accepts the report; null refuses. Without a receipt, both accept.
+    that route accepts the report; null refuses. Without a receipt, both accept. For receipts that
+    come only after sending, feed `streaming.worker.follow_reports` to the upload settlement.
 
     With a `batch` number, it writes to the partition `batch=<number>` of each table.
     """

@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sheetwarden.analytics import lineage, profiling, runs, service
 from sheetwarden.analytics.spec_grouping import assign_sheets

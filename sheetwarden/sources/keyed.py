@@ -44,14 +44,16 @@ class TableFamily:
     def __getitem__(self, name: str) -> DataFrame:
         return self._tables.read(name).drop(BUCKET)
 
-    def rows_for(self, keys: DataFrame, like: DataFrame | None = None) -> DataFrame:
-        """The head's rows with these keys, read from their buckets alone.
+    def rows_for(
+        self, keys: DataFrame, like: DataFrame | None = None, table: str | None = None
+    ) -> DataFrame:
+        """The rows with these keys in the head or another `table`, read from their buckets alone.
 
         Before the first write that is an empty table `like` the given one.
         """
         if not self.exists():
-            return self._tables.read(self._head, like=like)
-        stored = self._tables.read(self._head, partitions_of(keys, self._bucket()))
+            return self._tables.read(table or self._head, like=like)
+        stored = self._tables.read(table or self._head, partitions_of(keys, self._bucket()))
         return self._matched(stored, keys, "left_semi").drop(BUCKET)
 
     def replace(self, /, **tables: DataFrame) -> None:

@@ -108,6 +108,8 @@ class PartitionedTables:
             target = table if name in new else copy
             target.overwrite_with_nothing(target.listed())
             target.overwrite(changes[name].rows.hint("rebalance", changes[name].by))
+            if name in staged and (stray := copy.listed() - set(changes[name].partitions)):
+                raise ValueError(f"rows for {name} lie in unnamed partitions: {sorted(stray)}")
 
         for name in new:
             self._claim(name)

@@ -70,7 +70,7 @@ class Warehouse:
 
     def stream(self, name: str, max_files_per_batch: int = 1000) -> DataFrame:
         """Follow a table that is a folder, anywhere under which new files keep landing."""
-        source = self._source(name)
+        source = replace(self, store=None)._source(name)
         if isinstance(source, DataFrame):
             return source
         options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files_per_batch}

@@ -15,53 +15,48 @@ from pyspark.sql.streaming import StreamingQuery
 from sheetwarden.functions.cells import value_at
 from sheetwarden.operators.datasets import HEADER_ROW, SHEET, Datasets, lookup_by_block
 from sheetwarden.sources.folders import Folder
-from sheetwarden.sources.keyed import KeyedTable
-from sheetwarden.sources.load_table import LoadTable
+from sheetwarden.sources.keyed import KeyedTable, TableFamily
 from sheetwarden.sources.sinks import append, concurrently
 from sheetwarden.sources.warehouse import Warehouse
-from sheetwarden.streaming.runner import upsert_updates, writer
+from sheetwarden.sources.workspace import materialize
+from sheetwarden.streaming.runner import process_batches, upsert_updates, writer
 
 _KEY = [*SHEET, "key_value"]
 _KEYED_ROW = "file_id bigint, sheet_name string, row_no bigint, key_value string"
 
 
 def start_key_extraction(
-    rows: DataFrame,
-    warehouse: Warehouse,
-    output: str,
-    interval: str | None = None,
-    header_loads: int = 32,
+    rows: DataFrame, warehouse: Warehouse, output: str, interval: str | None = None
 ) -> StreamingQuery:
     """Append the key of every landing data row to `row_keys`, at least once.
 
-    A file and its specs must be in the warehouse by the time its headers land. A batch reads at
-    most `header_loads` folders of headers, and one of the rows that still lack theirs.
+    A file and its specs must be in the warehouse by the time its headers land. `headers` has each
+    sheet's `key_index`, null while that is unknown, and `parked_rows` only the rows that wait for
+    one. A batch reads and rewrites just the buckets of its own sheets.
     """
-    headers = LoadTable(warehouse.spark, f"{output}/headers", SHEET, full_every=header_loads)
-    parked = LoadTable(warehouse.spark, f"{output}/parked_rows")
+    tables = TableFamily(warehouse.spark, output, head="headers", key=SHEET)
 
     def extract(batch: DataFrame, batch_id: int) -> None:
         header_rows = batch.where(F.col("row_no") == HEADER_ROW)
-        data_rows = batch.where(F.col("row_no") > HEADER_ROW)
-        datasets = Datasets.open(warehouse.with_tables(sheet_rows=header_rows))
-        sheets = datasets.sheets.select(*SHEET, "key_index")
-        if headers.has_loads(before=batch_id):
-            sheets = sheets.join(headers.history(before=batch_id), list(SHEET), "left_anti")
-        headers.upsert(sheets, batch_id)
-        known_sheets = headers.history().select(*sheets.columns)
+        landed = Datasets.open(warehouse.with_tables(sheet_rows=header_rows)).sheets
+        found = landed.select(*SHEET, F.coalesce("key_index", F.lit(-1)).alias("key_index"))
+        touched = batch.select(*SHEET).distinct()
+        known = tables.rows_for(touched, like=found).union(found).unionByName(touched, True)
+        sheets = materialize(known.groupBy(*SHEET).agg(F.max("key_index").alias("key_index")))
 
-        if parked.has_loads(before=batch_id):
-            data_rows = data_rows.unionByName(parked.current(before=batch_id))
-        placed = lookup_by_block(data_rows, known_sheets, "inner")
-        waiting = lookup_by_block(data_rows, known_sheets, "left_anti")
+        parked = tables.rows_for(sheets, like=batch, table="parked_rows")
+        data_rows = batch.where(F.col("row_no") > HEADER_ROW).unionByName(parked)
+        placed = lookup_by_block(data_rows, sheets, "inner")
         keys = placed.select(*SHEET, "row_no", value_at("key_index").alias("key_value")).dropna()
-        concurrently(
+        unplaced = placed.where("key_index IS NULL").select(*batch.columns).distinct()
+        _, waiting = concurrently(
             warehouse.spark,
             lambda: append(keys, f"{output}/row_keys"),
-            lambda: parked.replace(waiting, batch_id),
+            lambda: materialize(unplaced),
         )
+        tables.replace(headers=sheets, parked_rows=waiting)
 
-    return writer(rows, output, "row_keys", interval).foreachBatch(extract).start()
+    return process_batches(rows, writer(rows, output, "row_keys", interval), extract)
 
 
 def repeated_keys_table(spark: SparkSession, output: str) -> KeyedTable:

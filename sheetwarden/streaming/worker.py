@@ -11,9 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 from sheetwarden.operators.submissions import route_deliveries
 from sheetwarden.operators.triage import only_tickets_of, skip_reported, triage
 from sheetwarden.plans.worker import Worker
+from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.workspace import materialize
 from sheetwarden.streaming.runner import process_batches, writer
 
+_REPORT = "delivery_id bigint, issue_key string, project_key string, report_bytes bigint"
+
 
 def start_worker(
     deliveries: DataFrame, worker: Worker, interval: str | None = None
@@ -34,6 +37,14 @@ def start_worker(
     return process_batches(routed, writer(routed, worker.output, "worker", interval), process)
 
 
+def follow_reports(worker: Worker) -> DataFrame:
+    """The reports that a worker writes, as a stream for `start_settlement`. A run is a delivery."""
+    spark, path = worker.warehouse.spark, f"{worker.output}/reports"
+    Folder(spark, path).create()
+    reports = spark.readStream.load(path, "parquet", _REPORT, recursiveFileLookup=True)
+    return reports.withColumnRenamed("delivery_id", "run_id")
+
+
 def ticket_activity(worker: Worker) -> DataFrame:
     """Per ticket, what the worker has received, set aside and reported so far."""
     validated = F.col("outcome").isin("passed", "failed")

@@ -86,6 +86,14 @@ def test_a_first_write_that_fails_leaves_nothing_behind(spark, numbers, output,
     assert rows_of(table.current()) == [(5, 1)]
 
 
+def test_rows_without_a_head_cannot_displace_other_keys(spark, numbers, output):
+    family = TableFamily(spark, output, "heads", ["id"], buckets=4)
+    family.replace(heads=numbers(0, 20, 0), parts=numbers(0, 20, 0))
+    with pytest.raises(ValueError, match="unnamed partitions"):
+        family.replace(heads=numbers(0, 1, 1), parts=numbers(0, 10, 1))
+    assert_same_rows(rows_of(family["parts"]), [(key, 0) for key in range(20)])
+
+
 def test_a_folder_with_other_data_is_never_overwritten(spark, numbers, output):
     numbers(0, 5, 0).write.parquet(f"{output}/counts/key_bucket=0")
     before = data_files(output)

@@ -7,12 +7,11 @@ import pytest
 from sheetwarden import Warehouse
 from sheetwarden.analytics.service import chain_bursts
 from sheetwarden.sources.keyed import KeyedTable
-from sheetwarden.sources.load_table import LoadTable
 from sheetwarden.sources.queue import enqueue, read_queue
 from sheetwarden.streaming import intake, monitors, unique_keys
 from sheetwarden.streaming.progress import batch_log, logging_batches
 from sheetwarden.streaming.runner import replay
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, data_files, rows_of
 from tests.landing import Landing
 from tests.odd_tables import at, body, dataset_files
 
@@ -117,14 +116,12 @@ def test_a_replay_sets_its_state_partitions_on_a_session_of_its_own(cluster_like
     replay(Warehouse(cluster_like, odd.root), "service_logs", start, state_partitions=2)
 
 
-def test_the_key_stream_reads_a_bounded_number_of_folders(odd, landing, output):
-    def start(rows, folder):
-        return unique_keys.start_key_extraction(rows, odd, folder, header_loads=2)
-
-    stream = landing("sheet_rows", start)
-    headers, parked = (LoadTable(odd.spark, f"{output}/{it}") for it in ("headers", "parked_rows"))
+def test_the_key_stream_keeps_only_the_rows_that_still_wait(odd, landing, output):
+    stream = landing("sheet_rows", lambda rows, to: unique_keys.start_key_extraction(rows, odd, to))
     for turn in range(5):
         stream.land([(1, f"tab {turn}", 1, ["uuid"]), (1, f"tab {turn + 1}", 2, ["a"])])
-        assert len({path.rpartition("/")[0] for path in headers.history().inputFiles()}) <= 2
-        assert rows_of(parked.history().select("sheet_name")) == [(f"tab {turn + 1}",)]
-    assert headers.history().count() == 5
+        parked = odd.spark.read.parquet(f"{output}/parked_rows")
+        assert rows_of(parked.select("sheet_name")) == [(f"tab {turn + 1}",)]
+    files = data_files(f"{output}/headers")
+    assert len(files) == len({file.parent for file in files})
+    assert odd.spark.read.parquet(f"{output}/headers").count() == 5

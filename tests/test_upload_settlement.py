@@ -1,12 +1,16 @@
 """The outbox under receipts that come early, late, twice or never. Every landing is a restart."""
 
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
+from sheetwarden.plans.worker import Worker
 from sheetwarden.streaming import uploads
+from sheetwarden.streaming.worker import follow_reports
 from tests.brute_force.common import group
 from tests.comparing import rows_of
+from tests.odd_tables import at, body
 
 SCHEMAS = {
     "reports": "run_id bigint, issue_key string, project_key string, report_bytes bigint",
@@ -67,3 +71,19 @@ def test_uploads_time_out_one_after_the_other_and_for_good(spark, land, outbox,
         2: "standard timed_out, comment held",
     }
     assert outbox() == ended == land(receipts=[(1, "portal", True), (2, "standard", True)])
+
+
+def test_a_refusal_that_comes_after_the_worker_ran_reroutes_its_report(odd, table, output, outbox):
+    worker, folder = Worker(odd, f"{output}/worker"), Path(output, "receipts")
+    text = body("K-4", dataset_type="msna", project_key="P")
+    worker.run(table("queue_deliveries", [(7, "m", at(), at(), 1, text, None)]))
+    folder.mkdir()
+
+    def settled():
+        receipts = odd.spark.readStream.json(str(folder), SCHEMAS["receipts"])
+        uploads.start_settlement(follow_reports(worker), receipts, odd, output).awaitTermination()
+        return outbox()
+
+    assert settled() == {7: "portal outstanding, comment waiting"}
+    (folder / "late.json").write_text('{"run_id": 7, "route": "portal", "accepted": false}')
+    assert settled() == {7: "portal refused, standard outstanding, comment waiting"}

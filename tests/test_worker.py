@@ -192,7 +192,8 @@ def test_lack_of_memory_gives_no_verdict_but_a_retry(odd, table, output, short_o
     worker = Worker(odd.with_tables(dataset_files=table("dataset_files", [file])), output)
     with short_of_memory():
         worker.run(table("queue_deliveries", [delivery(1, body("K-3", secure_link=LINK))]))
-    assert rows_of(worker.read("outcomes").select("outcome", "retry")) == [("postponed", True)]
+    outcomes = worker.run(table("queue_deliveries", []))
+    assert rows_of(outcomes.select("outcome", "retry")) == [("postponed", True)]
     assert all(worker.read(name).isEmpty() for name in ("findings", "violations", "outbox"))
     stop = odd.spark.read.json(f"{output}/audit").where("level != 'INFO'")
     assert rows_of(stop.select("stage", "error_type")) == [("validate", "MemoryError")]
