@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 
 from sheetwarden.functions.times import utc_date
 from sheetwarden.operators.audit import audit_events, audit_totals, level_counts
@@ -12,7 +12,14 @@ from sheetwarden.operators.logs import exposed_links, parse_log_lines, well_form
 from sheetwarden.operators.submissions import route_deliveries
 from sheetwarden.operators.triage import triage
 from sheetwarden.options import DEFAULTS, Options
-from sheetwarden.sources.sinks import append, append_new, concurrently, not_yet_stored, read_back
+from sheetwarden.sources.sinks import (
+    append,
+    append_measured,
+    append_new,
+    concurrently,
+    not_yet_stored,
+    read_back,
+)
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize, scratch_scope
 
@@ -66,11 +73,9 @@ def write_audit(events: DataFrame, events_path: str, totals_path: str, started:
 
     The events are counted as they are written, so the totals take no pass of their own.
     """
-    written = Observation()
     new = not_yet_stored(events, events_path, ["delivery_id", "stage_no"], fmt="json")
-    append(new.observe(written, *level_counts()), events_path, fmt="json")
-    totals = audit_totals(events.sparkSession, written.get, ms_since(started))
-    append(totals, totals_path, fmt="json")
+    counts = append_measured(new, events_path, level_counts(), fmt="json")
+    append(audit_totals(events.sparkSession, counts, ms_since(started)), totals_path, fmt="json")
 
 
 def run_stage_audit(warehouse: Warehouse, output: str, options: Options = DEFAULTS) -> DataFrame:

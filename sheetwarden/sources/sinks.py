@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import contextvars
+import uuid
+import weakref
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwarden.sources.folders import Folder
@@ -20,6 +22,8 @@ JSON_LINES = {
     "timeZone": "UTC",
 }
 _MAX_CONCURRENT_ACTIONS = 16
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_observers: weakref.WeakKeyDictionary[SparkSession, SparkSession] = weakref.WeakKeyDictionary()
 
 
 def append(
@@ -30,6 +34,26 @@ def append(
     rows.write.save(path, fmt, mode="append", partitionBy=partition_by, **options)
 
 
+def append_measured(
+    rows: DataFrame, path: str, aggregates: Sequence[Column], fmt: str = "parquet"
+) -> dict[str, Any]:
+    """Append the rows, and return named `aggregates` that are observed on the way."""
+    # In Spark 4.1 a session that has observed anything can no longer be serialised, which breaks
+    # the models that are fitted in it later. So the rows are handed to a session of their own.
+    spark, view, seen = rows.sparkSession, f"measured_{uuid.uuid4().hex}", Observation()
+    if spark not in _observers:
+        _observers[spark] = spark.newSession()
+    observer = _observers[spark]
+    observer.conf.set(_PARTITIONS, spark.conf.get(_PARTITIONS))
+    rows.createGlobalTempView(view)
+    try:
+        database = spark.conf.get("spark.sql.globalTempDatabase")
+        append(observer.table(f"{database}.{view}").observe(seen, *aggregates), path, fmt)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+    return seen.get
+
+
 def append_new(
     rows: DataFrame,
     path: str,

@@ -6,13 +6,15 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from sheetwarden import Warehouse
 from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.keyed import TableFamily
 from sheetwarden.sources.load_table import LoadTable
-from sheetwarden.sources.sinks import append, append_new, read_back
+from sheetwarden.sources.sinks import append, append_measured, append_new, read_back
 from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_scope, shared_root
 from tests.comparing import assert_same_rows, rows_of
 
@@ -35,6 +37,14 @@ def test_append_new_adds_only_missing_keys(pairs, output, fmt):
     assert_same_rows(rows_of(read_back(pairs(), output, fmt)), [("a", 1), (None, 2), ("", None)])
 
 
+def test_a_measured_write_leaves_the_session_fit_for_training_models(spark, pairs, output):
+    total = F.sum("value").alias("total")
+    assert append_measured(pairs(("a", 1), ("b", 2)), output, [total]) == {"total": 3}
+    examples = spark.createDataFrame([(0.0, Vectors.dense(0)), (1.0, Vectors.dense(1))])
+    examples = examples.toDF("label", "features").coalesce(1)
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 2
+
+
 def test_json_tables_keep_microseconds_and_nulls(odd, output):
     append(odd["queue_deliveries"], f"{output}/deliveries.json", "json")
     moved = Warehouse(odd.spark, "unused", {"queue_deliveries": f"{output}/deliveries.json"})

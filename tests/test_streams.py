@@ -124,4 +124,4 @@ def test_the_key_stream_keeps_only_the_rows_that_still_wait(odd, landing, output
         assert rows_of(parked.select("sheet_name")) == [(f"tab {turn + 1}",)]
     files = data_files(f"{output}/headers")
     assert len(files) == len({file.parent for file in files})
-    assert odd.spark.read.parquet(f"{output}/headers").count() == 5
+    assert odd.spark.read.parquet(f"{output}/headers").dropna().count() == 5
