@@ -17,7 +17,7 @@ from __future__ import annotations
 import functools
 import itertools
 import string
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,19 +112,25 @@ def add_fingerprint(
     Null counts as empty, and equal texts have equal fingerprints. Every row is kept, also repeated
     ones, and an empty table stays empty. A task needs about 20 times the longest text in memory.
     """
-    if lexicon.shared is not None:
-        sign = functools.partial(_sign_by_broadcast, lexicon=lexicon.shared, signatures=signatures)
-        return docs.withColumn(output, text_udf(sign, _FINGERPRINT)(text_of(text)))
+    return add_fingerprints(docs, lexicon, {output: text}, signatures)
 
-    key, known = spare_name(docs, "text_key"), spare_name(docs, "known")
-    digest = struct_of(low=F.xxhash64(text_of(text)), high=F.xxhash64(F.lit(1), text_of(text)))
-    terms = F.explode_outer(text_udf(_term_lists, "array<bigint>")(text_of(text)))
-    held = docs.select(digest.alias(key), terms.alias("term"))
-    found = lookup(held, lexicon.terms.select("term"), ["term"], "left_semi")
-    by_text = found.groupBy(key).agg(F.collect_set("term").alias(known))
-    sign = text_udf(functools.partial(_sign_by_join, signatures=signatures), _FINGERPRINT)
-    joined = docs.join(by_text, digest == F.col(key), "left")
-    return joined.withColumn(output, sign(text_of(text), known)).drop(key, known)
+
+def add_fingerprints(
+    docs: DataFrame,
+    lexicon: Lexicon,
+    texts: Mapping[str, str],
+    signatures: Signatures = Signatures(),
+) -> DataFrame:
+    """As `add_fingerprint`, for several `texts` by their outputs, in one Python worker per task."""
+    if lexicon.shared is None:
+        for output, text in texts.items():
+            docs = _joined_fingerprint(docs, lexicon, text, output, signatures)
+        return docs
+    sign = functools.partial(_sign_by_broadcast, lexicon=lexicon.shared, signatures=signatures)
+    signed = text_udf(sign, f"array<{_FINGERPRINT}>")(*map(text_of, texts.values()))
+    name = spare_name(docs, "signed")
+    outputs = {output: F.col(name)[place] for place, output in enumerate(texts)}
+    return docs.withColumn(name, signed).withColumns(outputs).drop(*{name} - outputs.keys())
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -137,6 +143,20 @@ def likeness(one: Column | str, other: Column | str) -> Column:
     return F.size(F.filter(agreements, lambda equal: equal)) / F.size(F.array_compact(agreements))
 
 
+def _joined_fingerprint(
+    docs: DataFrame, lexicon: Lexicon, text: str, output: str, signatures: Signatures
+) -> DataFrame:
+    key, known = spare_name(docs, "text_key"), spare_name(docs, "known")
+    digest = struct_of(low=F.xxhash64(text_of(text)), high=F.xxhash64(F.lit(1), text_of(text)))
+    terms = F.explode_outer(text_udf(_term_lists, "array<bigint>")(text_of(text)))
+    held = docs.select(digest.alias(key), terms.alias("term"))
+    found = lookup(held, lexicon.terms.select("term"), ["term"], "left_semi")
+    by_text = found.groupBy(key).agg(F.collect_set("term").alias(known))
+    sign = text_udf(functools.partial(_sign_by_join, signatures=signatures), _FINGERPRINT)
+    joined = docs.join(by_text, digest == F.col(key), "left")
+    return joined.withColumn(output, sign(text_of(text), known)).drop(key, known)
+
+
 def _postings(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted term hashes, each text's sorted distinct indexes into them, and their offsets."""
     words = split_words(pc.utf8_lower(texts), _TERM_BYTES)
@@ -158,8 +178,14 @@ def _term_lists(texts: pa.Array) -> pa.Array:
     return lists_of(terms[held], offsets)
 
 
-def _sign_by_broadcast(texts: pa.Array, lexicon: Broadcast, signatures: Signatures) -> pa.Array:
-    return _sign(texts, lexicon.value, signatures)
+def _sign_by_broadcast(*columns: pa.Array, lexicon: Broadcast, signatures: Signatures) -> pa.Array:
+    """Each row's fingerprints as a list. A text that occurs several times is signed once."""
+    texts = pa.concat_arrays(columns).dictionary_encode()
+    distinct = texts.dictionary
+    signed = [_sign(distinct[chunk], lexicon.value, signatures) for chunk in chunks_of(distinct)]
+    by_row = texts.indices.to_numpy().reshape(len(columns), -1).ravel("F")
+    offsets = np.arange(0, len(texts) + 1, len(columns))
+    return lists_of(pa.concat_arrays(signed).take(by_row), offsets)
 
 
 def _sign_by_join(texts: pa.Array, known: pa.Array, signatures: Signatures) -> pa.Array:
