@@ -12,26 +12,11 @@ from sheetwarden.operators.submissions import submission_body
 RUN_ORDER = ("finished_at", "run_id")
 
 
-def merge_statuses(new_runs: DataFrame, statuses: DataFrame | None = None) -> DataFrame:
-    """The rows of the status table that change through runs that it has not counted yet.
-
-    A row has the ticket's latest run, its number of `runs` and `last_passed_at`.
-    """
-    rows = new_runs.select(
-        "issue_key",
-        "run_id",
-        "finished_at",
-        "success",
-        "parse_tier",
-        F.lit(1).cast("bigint").alias("runs"),
-        F.when(has_passed(), F.col("finished_at")).alias("last_passed_at"),
-    )
-    if statuses is not None:
-        touched = new_runs.select("issue_key").distinct()
-        rows = rows.unionByName(statuses.join(touched, "issue_key", "left_semi"))
-    return newest(
-        rows, ["issue_key"], RUN_ORDER, runs=F.sum("runs"), last_passed_at=F.max("last_passed_at")
-    )
+def latest_statuses(runs: DataFrame) -> DataFrame:
+    """From all distinct runs of tickets, each one's latest, its `runs` and `last_passed_at`."""
+    verdicts = runs.select("issue_key", "run_id", "finished_at", "success", "parse_tier")
+    last_pass = F.max(F.when(has_passed(), F.col("finished_at")))
+    return newest(verdicts, ["issue_key"], RUN_ORDER, runs=F.count("*"), last_passed_at=last_pass)
 
 
 def _version_numbers(version: Column) -> Column:

@@ -13,7 +13,7 @@ from sheetwarden.operators.skew import newest
 from sheetwarden.operators.status import RUN_ORDER, outdated_tickets
 from sheetwarden.operators.triage import READY, triage
 from sheetwarden.options import DEFAULTS, Options
-from sheetwarden.sources.load_table import LoadTable, next_load
+from sheetwarden.sources.keyed import KeyedTable
 from sheetwarden.sources.queue import enqueue, read_queue
 from sheetwarden.sources.sinks import append_new, read_back
 from sheetwarden.sources.warehouse import Warehouse
@@ -85,8 +85,8 @@ def run_redrive(
         F.col("queued_id").alias("message_id"), F.current_timestamp().alias("enqueued_at"), "body"
     )
     enqueue(messages, f"{output}/queue")
-    decisions = LoadTable(warehouse.spark, f"{output}/redrive_decisions", ["message_id"])
-    decisions.upsert(decided.drop("body"), next_load(decisions))
+    decisions = KeyedTable(warehouse.spark, output, "redrive_decisions", ["message_id"])
+    decisions.upsert(decided.drop("body"))
     return decisions.current()
 
 

@@ -18,8 +18,7 @@ from sheetwarden.operators.triage import tickets_with_context, triage
 from sheetwarden.operators.workbooks import extract_rows, measure_reports
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.files import load_file, save_file, workbook_path
-from sheetwarden.sources.keyed import TableFamily
-from sheetwarden.sources.load_table import LoadTable, next_load
+from sheetwarden.sources.keyed import KeyedTable, TableFamily
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workbooks import as_workbook
 from sheetwarden.sources.workspace import materialize, scratch_scope
@@ -92,10 +91,9 @@ def run_workbook_export(
     responses: DataFrame, output: str, options: Options = DEFAULTS
 ) -> DataFrame:
     """Write every run's report as a file under `workbooks`; return the whole `manifest`."""
-    manifest = LoadTable(responses.sparkSession, f"{output}/manifest", ["run_id"])
+    manifest = KeyedTable(responses.sparkSession, output, "manifest", ["run_id"])
     runs = read_runs_for_reports(responses, options)
-    written = write_report_files(runs, f"{output}/workbooks", options)
-    manifest.upsert(written, next_load(manifest))
+    manifest.upsert(write_report_files(runs, f"{output}/workbooks", options))
     return manifest.current()
 
 
@@ -108,9 +106,9 @@ def verify_export(manifest: DataFrame) -> DataFrame:
     return manifest.join(contents, "run_id")
 
 
-def outbox_table(spark: SparkSession, output: str) -> LoadTable:
-    """Everything to deliver. A load has what one run added or changed, for a sender to follow."""
-    return LoadTable(spark, f"{output}/outbox", publishing.OUTBOX_KEY)
+def outbox_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Everything to deliver. A sender follows `changed_at`: when an item was added or changed."""
+    return KeyedTable(spark, output, "outbox", publishing.OUTBOX_KEY)
 
 
 def run_publishing(warehouse: Warehouse, output: str, options: Options = DEFAULTS) -> DataFrame:
@@ -126,10 +124,11 @@ def run_publishing(warehouse: Warehouse, output: str, options: Options = DEFAULT
         options,
     )
     outbox = outbox_table(warehouse.spark, output)
-    if outbox.has_loads():
+    outbox.recover()
+    if outbox.exists():
         # Stored items are compared by a digest, so that their bodies need no shuffle.
         digest = F.sha2(F.to_json(F.struct(*items.columns)), 256)
         stored = outbox.current().select(digest.alias("stored_digest"))
         items = items.join(stored, digest == F.col("stored_digest"), "left_anti")
-    outbox.append(items, next_load(outbox))
-    return outbox.current()
+    outbox.upsert(items.withColumn("changed_at", F.current_timestamp()))
+    return outbox.current().drop("changed_at")

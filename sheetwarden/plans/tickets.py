@@ -1,7 +1,7 @@
 """Jobs that keep tables about tickets up to date, load by load.
 
-Give each load a number above the previous one. Repeating a number with the same input completes
-an interrupted load and otherwise changes nothing.
+Loads may overlap, repeat and come in any order. Each takes effect whole or not at all, reads only
+the buckets of its own tickets, and writes nothing if it brings nothing new.
 """
 
 from __future__ import annotations
@@ -13,73 +13,77 @@ from pyspark.sql import functions as F
 
 from sheetwarden.operators.responses import has_passed, read_runs
 from sheetwarden.operators.skew import lookup
-from sheetwarden.operators.status import RUN_ORDER, merge_statuses, status_history
+from sheetwarden.operators.status import RUN_ORDER, latest_statuses, status_history
 from sheetwarden.operators.tickets import merge_snapshots
-from sheetwarden.sources.keyed import TableFamily
-from sheetwarden.sources.load_table import LoadTable, next_load
+from sheetwarden.sources.keyed import KeyedTable, TableFamily
+from sheetwarden.sources.workspace import materialize, scratch_scope
 
+_TICKET = ["issue_key"]
 
-def ticket_table(spark: SparkSession, output: str) -> LoadTable:
+
+def ticket_table(spark: SparkSession, output: str) -> KeyedTable:
     """Each ticket's current snapshot, with when the ticket was first fetched."""
-    return LoadTable(spark, f"{output}/tickets", ["issue_key"])
+    return KeyedTable(spark, output, "tickets", _TICKET)
 
 
-def load_snapshots(snapshots: DataFrame, output: str, load: int | None = None) -> LoadTable:
+def load_snapshots(snapshots: DataFrame, output: str) -> KeyedTable:
     """Merge snapshots into the `ticket_table`, in which an older fetch never replaces a newer."""
     tickets = ticket_table(snapshots.sparkSession, output)
-    load = next_load(tickets) if load is None else load
-    known = tickets.current(before=load) if tickets.has_loads(before=load) else None
-    tickets.upsert(merge_snapshots(snapshots, known), load)
+    tickets.recover()
+    if tickets.exists():
+        known = tickets.rows_for(_tickets_of(snapshots))
+        state = [*_TICKET, "snapshot_id", "first_fetched_at"]
+        tickets.upsert(lookup(merge_snapshots(snapshots, known), known, state, "left_anti"))
+    else:
+        tickets.upsert(merge_snapshots(snapshots))
     return tickets
 
 
-def status_table(spark: SparkSession, output: str) -> LoadTable:
-    """Each ticket's latest verdict, number of runs and last pass."""
-    return LoadTable(spark, f"{output}/statuses", ["issue_key"])
-
-
-def load_responses(responses: DataFrame, output: str, load: int | None = None) -> LoadTable:
-    """Apply validator responses to the `status_table`, counting each run once over all loads.
-
-    New runs are first recorded in `counted_runs`. The statuses then catch up with that table,
-    which also covers a load that was interrupted in between.
-    """
-    spark = responses.sparkSession
-    statuses, counted = status_table(spark, output), LoadTable(spark, f"{output}/counted_runs")
-    load = next_load(counted) if load is None else load
-    if load not in counted.loads():
-        runs = read_runs(responses, graded=True).select(
-            "issue_key", "run_id", "finished_at", "success", "parse_tier"
-        )
-        if counted.has_loads():
-            runs = runs.join(counted.history(), "run_id", "left_anti")
-        counted.append(runs, load)
-    for due in sorted(counted.loads().keys() - statuses.loads().keys()):
-        known = statuses.current() if statuses.has_loads() else None
-        statuses.upsert(merge_statuses(counted.read_load(due), known), due)
+def status_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Each ticket's latest verdict, number of runs and last pass, beside the `counted_runs`."""
+    return KeyedTable(spark, output, "statuses", _TICKET)
+
+
+def load_responses(responses: DataFrame, output: str) -> KeyedTable:
+    """Apply validator responses to the `status_table`, counting each run once over all loads."""
+    statuses = status_table(responses.sparkSession, output)
+    graded = read_runs(responses, graded=True)
+    arrived = graded.select(*_TICKET, *RUN_ORDER, "success", "parse_tier")
+    with scratch_scope():
+        runs = _runs_to_revise(statuses, "counted_runs", arrived)
+        statuses.replace(statuses=latest_statuses(runs), counted_runs=runs)
     return statuses
 
 
 def transition_tables(spark: SparkSession, output: str) -> TableFamily:
-    """The known `tickets`, and the `history` of their moves between Approved and Needs Revision."""
-    return TableFamily(spark, f"{output}/transitions", head="tickets", key=["issue_key"])
+    """The `tickets`, their `runs` and their `history` between Approved and Needs Revision."""
+    return TableFamily(spark, f"{output}/transitions", head="tickets", key=_TICKET)
 
 
-def load_transitions(responses: DataFrame, output: str, load: int | None = None) -> TableFamily:
-    """Record new runs in `ticket_runs`, and revise the whole history of the tickets they touch."""
+def load_transitions(responses: DataFrame, output: str) -> TableFamily:
+    """Add new runs to the `transition_tables`, and revise the whole history of their tickets."""
     tables = transition_tables(responses.sparkSession, output)
-    recorded = LoadTable(responses.sparkSession, f"{output}/ticket_runs")
-    load = next_load(recorded) if load is None else load
-    runs = read_runs(responses).select("issue_key", *RUN_ORDER, has_passed().alias("passed"))
-    if recorded.has_loads(before=load):
-        runs = runs.join(recorded.history(before=load), "run_id", "left_anti")
-    recorded.append(runs, load)
-    touched = responses.select("issue_key").distinct()
-    their_runs = lookup(recorded.history(), touched, ["issue_key"], "left_semi")
-    tables.replace(tickets=touched, history=status_history(their_runs))
+    arrived = read_runs(responses).select(*_TICKET, *RUN_ORDER, has_passed().alias("passed"))
+    with scratch_scope():
+        runs = _runs_to_revise(tables, "runs", arrived)
+        tables.replace(tickets=_tickets_of(runs), runs=runs, history=status_history(runs))
     return tables
 
 
+def _tickets_of(rows: DataFrame) -> DataFrame:
+    return rows.select(*_TICKET).distinct()
+
+
+def _runs_to_revise(tables: TableFamily, name: str, arrived: DataFrame) -> DataFrame:
+    """All runs, old and new, of each ticket for which one `arrived` that the table `name` lacks."""
+    arrived = materialize(arrived)
+    if not tables.exists():
+        return arrived
+    known = tables.rows_for(_tickets_of(arrived), table=name)
+    new = arrived.join(known, "run_id", "left_anti")
+    return materialize(lookup(known, _tickets_of(new), _TICKET, "left_semi").unionByName(new))
+
+
 def cut_into_loads(table: DataFrame, id_column: str, count: int) -> list[DataFrame]:
     """Cut a table into `count` consecutive id ranges of similar size, to backfill it in steps."""
     shares = [step / count for step in range(1, count)]

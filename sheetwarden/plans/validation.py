@@ -19,7 +19,6 @@ from sheetwarden.operators.validation import Validation, validate
 from sheetwarden.operators.workbooks import as_sheet_rows, extract_rows, postponed_files
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.keyed import TableFamily
-from sheetwarden.sources.load_table import LoadTable
 from sheetwarden.sources.sinks import concurrently
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize, scratch_scope
@@ -135,6 +134,9 @@ def _results(validation: Validation, runs: DataFrame) -> dict[str, DataFrame]:
 
 def run_log_replay(warehouse: Warehouse, output: str) -> DataFrame:
     """Rebuild all clean data from raw data and cleaning logs into `rebuilt_cells`; return it."""
-    rebuilt = LoadTable(warehouse.spark, f"{output}/rebuilt_cells")
+    tables = TableFamily(warehouse.spark, output, head="replayed_files", key=["file_id"])
     with scratch_scope():
-        return rebuilt.replace(replay_log(Datasets.open(warehouse).materialized()))
+        datasets = Datasets.open(warehouse).materialized()
+        files = datasets.files.select("file_id")
+        tables.replace(replayed_files=files, rebuilt_cells=replay_log(datasets))
+    return tables["rebuilt_cells"]

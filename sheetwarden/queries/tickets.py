@@ -30,7 +30,7 @@ def issue_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = cut_into_loads(Warehouse(spark, data_dir)["issue_snapshots"], "snapshot_id", 3)
     output = scratch_folder(spark, "tickets")
     for load in LOAD_SEQUENCE:
-        table = load_snapshots(loads[load], output, load)
+        table = load_snapshots(loads[load], output)
     return table.current().select(
         "issue_key",
         "snapshot_id",
@@ -48,7 +48,7 @@ def issue_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = cut_into_loads(Warehouse(spark, data_dir)["validator_responses"], "run_id", 3)
     output = scratch_folder(spark, "statuses")
     for load in LOAD_SEQUENCE:
-        table = load_responses(loads[load], output, load)
+        table = load_responses(loads[load], output)
     return table.current()
 
 
@@ -114,7 +114,7 @@ def ticket_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = cut_into_loads(Warehouse(spark, data_dir)["validator_responses"], "run_id", 3)
     output = scratch_folder(spark, "transitions")
     for load in LOAD_SEQUENCE:
-        tables = load_transitions(loads[load], output, load)
+        tables = load_transitions(loads[load], output)
     return tables["history"]
 
 

@@ -54,6 +54,12 @@ class Folder:
             total += entry.getLen()
         return math.inf
 
+    def total_bytes(self) -> int:
+        """The bytes of all files below this folder; 0 if it is missing."""
+        if not self._fs.exists(self._path):
+            return 0
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small file here; empty if there is none."""
         if not self.holds(name):

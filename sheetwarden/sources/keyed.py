@@ -2,11 +2,12 @@
 
 Keys are hashed to buckets, each a partition `key_bucket=<number>`, and a change rewrites only the
 buckets of its keys. Disk and files therefore follow the live rows, not the number of changes.
+Buckets multiply as a table grows, so a change of one key costs about the same at any size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,13 +17,19 @@ from sheetwarden.sources.workspace import materialize, scratch_scope
 
 BUCKET = "key_bucket"
 
+# Bounds the folders of a table, and any list of them.
+_MAX_BUCKETS = 1 << 16
+# A change measures so many of its buckets, and the whole tables only if those are overfull.
+_PROBED_BUCKETS = 4
+
 
 class TableFamily:
     """Tables under one folder whose rows for a key are replaced together. Null keys are equal.
 
     The `head` table has one row per key, such as a run. The others have any number of rows per
-    key, such as the run's findings. The number of `buckets` is fixed by the first write, by default
-    at one per core. The more there are, the less a change of a few keys has to rewrite.
+    key, such as the run's findings. The first write makes so many `buckets`, by default one per
+    core. Once they average more than `bucket_bytes`, the next change splits them all. It then
+    rewrites everything, which recurs only when the tables have doubled again.
     """
 
     def __init__(
@@ -32,10 +39,12 @@ class TableFamily:
         head: str,
         key: Sequence[str],
         buckets: int | None = None,
+        bucket_bytes: int = 128 << 20,
     ) -> None:
         self._spark, self._root, self._head, self._key = spark, root, head, list(key)
         self._tables = PartitionedTables(spark, root, head)
         self._first_buckets = buckets or spark.sparkContext.defaultParallelism
+        self._bucket_bytes = bucket_bytes
 
     def exists(self) -> bool:
         """Whether anything has been written, if only an empty table."""
@@ -53,31 +62,50 @@ class TableFamily:
         """
         if not self.exists():
             return self._tables.read(table or self._head, like=like)
-        stored = self._tables.read(table or self._head, partitions_of(keys, self._bucket()))
+        buckets = partitions_of(keys, self._bucket(self.buckets()))
+        stored = self._tables.read(table or self._head, buckets)
         return self._matched(stored, keys, "left_semi").drop(BUCKET)
 
+    def recover(self) -> None:
+        """Finish a change that was cut short. Do so before opening rows that go into the next."""
+        self._tables.recover()
+
     def replace(self, /, **tables: DataFrame) -> None:
         """Replace, in all tables at once, the keys that the head's new rows have."""
-        self._tables.recover()
-        bucket, touched = self._bucket(), set()
+        self.recover()
+        buckets, touched, rows = self.buckets(), set(), dict(tables)
         with scratch_scope():
             if stored := self._tables.names():
-                heads = tables[self._head] = materialize(tables[self._head], self._spark)
-                touched = partitions_of(heads, bucket)
-            rows = {name: new.withColumn(BUCKET, bucket) for name, new in tables.items()}
+                heads = rows[self._head] = materialize(rows[self._head], self._spark)
+                read = touched = partitions_of(heads, self._bucket(buckets))
+                if (needed := self._buckets_needed(buckets, touched)) > buckets:
+                    buckets, read, touched = needed, None, set(map(str, range(needed)))
             for name in stored:
-                kept = self._matched(self._tables.read(name, touched), heads, "left_anti")
+                kept = self._matched(self._tables.read(name, read), heads, "left_anti")
                 rows[name] = kept.unionByName(rows[name], True) if name in rows else kept
-            changes = {name: Rewrite(all_rows, BUCKET, touched) for name, all_rows in rows.items()}
-            self._tables.rewrite(changes, buckets=self._buckets())
-
-    def _buckets(self) -> int:
+            changes = {
+                name: Rewrite(all_rows.withColumn(BUCKET, self._bucket(buckets)), BUCKET, touched)
+                for name, all_rows in rows.items()
+            }
+            self._tables.rewrite(changes, buckets=buckets)
+
+    def buckets(self) -> int:
+        """The number of buckets to which keys are hashed at present."""
         return self._tables.notes().get("buckets", self._first_buckets)
 
-    def _bucket(self) -> Column:
+    def _buckets_needed(self, buckets: int, touched: Collection[str]) -> int:
+        """Goes by the average, since the bucket of a huge key stays large however it is split."""
+        probed = sorted(touched)[:_PROBED_BUCKETS]
+        if self._tables.stored_bytes(probed) > len(probed) * self._bucket_bytes:
+            total = self._tables.stored_bytes()
+            while total > buckets * self._bucket_bytes and 2 * buckets <= _MAX_BUCKETS:
+                buckets *= 2
+        return buckets
+
+    def _bucket(self, buckets: int) -> Column:
         # As JSON, a key falls in the same bucket whichever integer type it comes in.
         spelled = F.to_json(F.struct(*self._key), {"timeZone": "UTC"})
-        return F.pmod(F.xxhash64(spelled), F.lit(self._buckets())).cast("int")
+        return F.pmod(F.xxhash64(spelled), F.lit(buckets)).cast("int")
 
     def _matched(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         # In a struct, null parts of a key match each other.

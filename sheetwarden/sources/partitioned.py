@@ -82,6 +82,14 @@ class PartitionedTables:
         wanted = table.listed() | staged if partitions is None else set(partitions)
         return table.scan(wanted - staged).union(copy.scan(wanted & staged))
 
+    def stored_bytes(self, partitions: Collection[str] | None = None) -> int:
+        """The size on disk of all the tables together, or of some partitions of each."""
+        folders = []
+        for name, layout in self._record()["tables"].items():
+            parts = [""] if partitions is None else [f"/{layout['by']}={it}" for it in partitions]
+            folders += [Folder(self._spark, f"{self._root}/{name}{part}") for part in parts]
+        return sum(folder.total_bytes() for folder in folders)
+
     def rewrite(self, changes: Mapping[str, Rewrite], **notes: Any) -> None:
         """Make the changes, which may be computed from these same tables, and keep the `notes`."""
         self.recover()

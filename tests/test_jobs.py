@@ -3,16 +3,19 @@
 import json
 from pathlib import Path
 
+import pytest
+
 from sheetwarden import Options
 from sheetwarden.operators.logs import parse_log_lines
 from sheetwarden.plans import intake, logs, reporting, tickets, validation
-from sheetwarden.sources.load_table import LoadTable
+from sheetwarden.sources.keyed import BUCKET
+from sheetwarden.sources.partitioned import PartitionedTables
 from tests.brute_force.common import load_tables
 from tests.brute_force.datasets import workbook_cells
 from tests.brute_force.intake import accepted, payload
 from tests.brute_force.runs import runs
 from tests.brute_force.service import lines
-from tests.comparing import assert_same_rows, expected_rows, fixed_rows, rows_of
+from tests.comparing import assert_same_rows, data_files, expected_rows, fixed_rows, rows_of
 from tests.odd_tables import finding, response, run
 
 
@@ -64,12 +67,48 @@ def test_snapshot_loads_may_overlap_and_come_in_any_order(odd, output):
 def test_statuses_count_each_run_once_across_overlaps_and_a_crash(odd, output, crash_in):
     responses = odd["validator_responses"]
     tickets.load_responses(responses.where("run_id > 30"), output)
-    with crash_in(LoadTable, "upsert", after_its_work=False):
+    with crash_in(PartitionedTables, "_apply", after_its_work=False):
         tickets.load_responses(responses.where("run_id between 10 and 35"), output)
     statuses = tickets.load_responses(responses.where("run_id < 20"), output)
     assert_same_rows(rows_of(statuses.current()), expected_rows("issue_status_upsert", odd.root))
 
 
+@pytest.mark.parametrize(
+    ("load", "source", "name", "folder"),
+    [
+        (tickets.load_snapshots, "issue_snapshots", "tickets", "tickets"),
+        (tickets.load_responses, "validator_responses", "statuses", "statuses"),
+        (tickets.load_transitions, "validator_responses", "history", "transitions/history"),
+    ],
+)
+def test_ticket_folders_hold_only_standing_rows_and_a_replay_writes_nothing(
+    odd, output, crash_in, load, source, name, folder
+):
+    rows = odd[source]
+    parts = [rows.where(rows[0] % 3 == part) for part in range(3)]
+    load(parts[0], output)
+    with crash_in(PartitionedTables, "_apply", after_its_work=False):
+        load(parts[1], output)
+    load(parts[2], output)
+    files = data_files(output)
+    load(rows, output)
+    assert data_files(output) == files
+    plain = odd.spark.read.parquet(f"{output}/{folder}").drop(BUCKET)
+    assert_same_rows(rows_of(plain), rows_of(load(rows, f"{output} at once")[name]))
+
+
+def test_publishing_again_stamps_only_the_items_that_are_new(odd, output):
+    def publish(warehouse):
+        reporting.run_publishing(warehouse, output)
+        items = reporting.outbox_table(odd.spark, output).current().collect()
+        return {(item["kind"], item["source_ref"]): item["changed_at"] for item in items}
+
+    earlier = odd["validator_responses"].where("run_id < 10")
+    first, second = publish(odd.with_tables(validator_responses=earlier)), publish(odd)
+    assert first.items() < second.items()
+    assert all(second[item] > max(first.values()) for item in second.keys() - first.keys())
+
+
 def test_response_ingest_stores_findings_and_replaces_a_run(odd, table, output):
     tables = reporting.run_response_ingest(odd["validator_responses"], output)
     stored = fixed_rows("response_findings", tables["findings"].toArrow())
@@ -136,7 +175,7 @@ def test_export_leaves_one_complete_file_per_run(table, output):
 def test_log_replay_gives_the_same_table_again(odd, output):
     validation.run_log_replay(odd, output)
     validation.run_log_replay(odd, output)
-    rebuilt = LoadTable(odd.spark, f"{output}/rebuilt_cells").current()
+    rebuilt = odd.spark.read.parquet(f"{output}/rebuilt_cells").drop(BUCKET)
     assert_same_rows(rows_of(rebuilt), expected_rows("cleaning_log_replay", odd.root))
 
 

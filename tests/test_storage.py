@@ -11,9 +11,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from sheetwarden import Warehouse
-from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.keyed import TableFamily
-from sheetwarden.sources.load_table import LoadTable
 from sheetwarden.sources.sinks import append, append_measured, append_new, read_back
 from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_scope, shared_root
 from tests.comparing import assert_same_rows, rows_of
@@ -60,47 +58,6 @@ def test_settings_are_broadcast_only_after_a_size_check(odd):
     assert not is_hinted(odd.with_tables(dataset_specs=odd.scan("dataset_specs")))
 
 
-def test_a_load_applies_once_and_only_when_complete(spark, pairs, output):
-    table = LoadTable(spark, output, ["key"])
-    table.upsert(pairs(("a", 1), ("b", 1)), load=0)
-    with pytest.raises(PySparkException):
-        table.upsert(failing(pairs(("a", 2))), load=1)
-    assert list(table.loads()) == [0]
-
-    table.upsert(pairs(("a", None), ("c", 2)), load=1)
-    table.upsert(pairs(("b", 99)), load=1)
-    reopened = LoadTable(spark, output, ["key"])
-    assert_same_rows(rows_of(reopened.current()), [("a", None), ("b", 1), ("c", 2)])
-    assert_same_rows(rows_of(reopened.current(before=1)), [("a", 1), ("b", 1)])
-
-
-def test_a_load_cannot_slip_in_behind_a_newer_one(spark, pairs, output):
-    table = LoadTable(spark, output, ["key"])
-    table.upsert(pairs(("a", 1)), load=5)
-    with pytest.raises(ValueError, match="too late"):
-        table.upsert(pairs(("a", 2)), load=4)
-
-
-def test_readers_skip_the_loads_before_a_full_one(spark, pairs, output):
-    table = LoadTable(spark, output, ["key"], full_every=2)
-    for load in range(4):
-        table.upsert(pairs(("always", load), (f"only {load}", load)), load)
-    assert {row["load_no"] for row in table.history().collect()} == {2, 3}
-    expected = [("always", 3), *((f"only {load}", load) for load in range(4))]
-    assert_same_rows(rows_of(table.current()), expected)
-
-
-def test_loads_before_a_full_one_are_not_even_probed(spark, pairs, output, monkeypatch):
-    table = LoadTable(spark, output, ["key"], full_every=2)
-    for load in range(3):
-        table.upsert(pairs(("a", load)), load)
-    folders, probed, holds = table.loads(), set(), Folder.holds
-    monkeypatch.setattr(Folder, "holds", lambda it, name: probed.add(it.uri) or holds(it, name))
-    table.upsert(pairs(("b", 3)), 3)
-    assert_same_rows(rows_of(table.current()), [("a", 2), ("b", 3)])
-    assert [load for load, folder in folders.items() if folder in probed] == [2]
-
-
 def test_a_family_replaces_groups_whole_or_not_at_all(spark, pairs, output):
     family = TableFamily(spark, output, head="heads", key=["key"])
     first_parts = [("a", 1), ("a", 2), ("b", 1), ("c", 1)]
