@@ -30,6 +30,7 @@ from sheetwarden.plans.reporting import store_reports, write_report_files
 from sheetwarden.plans.validation import open_datasets
 from sheetwarden.sources.files import load_file, save_file, workbook_path
 from sheetwarden.sources.keyed import TableFamily
+from sheetwarden.sources.pruning import near_ids
 from sheetwarden.sources.sinks import append_new, concurrently, not_yet_stored
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_scope
@@ -120,7 +121,7 @@ class Worker:
             served = materialize(self._serve(validation, runs, ready))
             routed = self._route(served)
             ids = validation.ids()
-            violations = self._unstored(lookup(validation.violations, ids, DATASET, "inner"))
+            violations = self._unstored(lookup(validation.violations, ids, DATASET, "inner"), runs)
             concurrently(
                 self.warehouse.spark,
                 lambda: self._add("outbox", self._outbox(triaged, routed), publishing.OUTBOX_KEY),
@@ -174,10 +175,10 @@ class Worker:
         per_delivery = served.withColumns({"run_id": F.col("delivery_id"), **accepts})
         return publishing.route_reports(per_delivery, self.warehouse["service_desks"], self.options)
 
-    def _unstored(self, violations: DataFrame) -> DataFrame:
+    def _unstored(self, violations: DataFrame, files: DataFrame) -> DataFrame:
         if (earlier := self.read_earlier("violations")) is None:
             return violations
-        stored = earlier.select("validation_id").distinct()
+        stored = earlier.where(near_ids(files, "file_id")).select("validation_id").distinct()
         return lookup(violations, stored, ["validation_id"], "left_anti")
 
     def _outbox(self, triaged: DataFrame, routed: DataFrame) -> DataFrame:

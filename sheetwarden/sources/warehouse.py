@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sheetwarden.sources.dataset_store import STORED, DatasetStore
 from sheetwarden.sources.folders import Folder
+from sheetwarden.sources.pruning import near_ids
 from sheetwarden.sources.schemas import TABLES
 
 # Joined on a handful of keys, so they are broadcast as long as they measure small.
@@ -51,9 +52,10 @@ class Warehouse:
     def near(self, files: DataFrame) -> Warehouse:
         """This warehouse without most of what it holds of other files, which is then never read.
 
-        A store leaves out all other blocks. Plain tables can only skip the ids beyond the range.
+        A store leaves out all other blocks. A plain table skips the partitions, or else the row
+        groups, between the wanted files, so it should be partitioned or sorted by `file_id`.
         """
-        in_range = F.col("file_id").between(*files.agg(F.min("file_id"), F.max("file_id")).first())
+        in_range = near_ids(files, "file_id")
         blocks = self.store and self.store.blocks_of(files)
         tables = {
             name: self.store.scan(name, blocks) if self._is_stored(name) else self.scan(name)
