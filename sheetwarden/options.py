@@ -41,6 +41,8 @@ class Options:
         clock: The text to record as their validation date; if empty, the current UTC day.
         help_links: Offered on failed runs, in this order.
         call_seconds: How long one call of an outside validator may take before it is ended.
+        call_bytes: The memory that such a call may take, times the number of its attempt. With 0
+            there is no limit. Any other value needs executors that run Linux.
         log_days: Days for which log lines are kept, besides the current one.
     """
 
@@ -64,6 +66,7 @@ class Options:
         HelpLink("Market template", "https://docs.example/market", dataset_type="jmmi"),
     )
     call_seconds: int = 300
+    call_bytes: int = 0
     log_days: int = 30
 
     def __post_init__(self) -> None:

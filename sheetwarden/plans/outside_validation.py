@@ -23,6 +23,7 @@ from sheetwarden.operators.triage import READY, triage
 from sheetwarden.operators.validators import Validator
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.sources.isolation import Call, call_isolated
+from sheetwarden.sources.pruning import near_ids
 from sheetwarden.sources.sinks import append, not_yet_stored, read_back
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize
@@ -63,19 +64,21 @@ def call_validator(
 ) -> DataFrame:
     """Make one call, now, for each row of `wanted` whose `file_id` has a workbook.
 
-    Its `attempt_no` picks among the `validators`. Each call has a process of its own and is ended
-    after `options.call_seconds`. The rows get the fields of its `Call`, and `finished_at`.
+    Its `attempt_no` picks among the `validators`. Each call has a process of its own, within
+    `options.call_seconds` and `options.call_bytes`. The rows get the fields of its `Call`, and
+    `finished_at`.
     """
-    validators, seconds = list(validators), options.call_seconds
+    validators, seconds, room = list(validators), options.call_seconds, options.call_bytes
 
     def call_each(contents: pa.Array, types: pa.Array, attempts: pa.Array) -> pa.Array:
         calls = []
         for content, kind, attempt in zip(contents, types, attempts.to_pylist(), strict=True):
             respond = functools.partial(_respond, validators[:attempt][-1], content, kind)
-            calls.append(call_isolated(respond, seconds)._asdict())
+            calls.append(call_isolated(respond, seconds, attempt * room)._asdict())
         return pa.array(calls, _CALL)
 
-    workbooks = warehouse["dataset_files"].select("file_id", "workbook").dropna()
+    files = warehouse["dataset_files"].where(near_ids(wanted, "file_id"))
+    workbooks = files.select("file_id", "workbook").dropna()
     due = across_cores(workbooks.join(wanted, "file_id"), "file_id")
     call = F.arrow_udf(call_each, from_arrow_type(_CALL)).asNondeterministic()
     called = due.withColumn("call", call("workbook", "dataset_type", "attempt_no"))

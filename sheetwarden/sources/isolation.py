@@ -5,11 +5,13 @@ from __future__ import annotations
 import contextlib
 import multiprocessing
 import os
+import resource
 import signal
 import sys
 import time
 from collections.abc import Callable
 from multiprocessing.connection import Connection
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark import cloudpickle
@@ -34,15 +36,18 @@ class Call(NamedTuple):
     duration_ms: int = 0
 
 
-def call_isolated(function: Callable[[], str], seconds: float) -> Call:
+def call_isolated(function: Callable[[], str], seconds: float, max_bytes: int = 0) -> Call:
     """Call `function` in a forked child, for `seconds` at most.
 
     The child leads a process group, which is killed afterwards. So neither it nor any program that
     it started is left running, whatever the ending.
+
+    Unless `max_bytes` is 0, the child can allocate only so much beyond what it inherits. It then
+    runs out of memory alone, instead of getting the whole executor killed.
     """
     started, context = time.monotonic(), multiprocessing.get_context("fork")
     inbox, outbox = context.Pipe(duplex=False)
-    child = context.Process(target=_answer, args=(function, outbox, seconds))
+    child = context.Process(target=_answer, args=(function, outbox, seconds, max_bytes))
     with inbox, outbox:
         child.start()
         try:
@@ -72,11 +77,23 @@ def _await(inbox: Connection, child: multiprocessing.Process, deadline: float) -
         return Call(KILLED)
 
 
-def _answer(function: Callable[[], str], outbox: Connection, seconds: float) -> None:
+def _limit_memory(further_bytes: int) -> None:
+    data_pages = int(Path("/proc/self/statm").read_text().split()[5])
+    wanted = data_pages * resource.getpagesize() + further_bytes
+    in_force = set(resource.getrlimit(resource.RLIMIT_DATA)) - {resource.RLIM_INFINITY}
+    limit = min({wanted, *in_force})
+    resource.setrlimit(resource.RLIMIT_DATA, (limit, limit))
+
+
+def _answer(
+    function: Callable[[], str], outbox: Connection, seconds: float, max_bytes: int
+) -> None:
     os.setpgrp()
     signal.signal(signal.SIGALRM, signal.SIG_DFL)
     signal.setitimer(signal.ITIMER_REAL, seconds + _GRACE_SECONDS)
     try:
+        if max_bytes:
+            _limit_memory(max_bytes)
         # Text that cannot be stored, such as half a surrogate pair, is the function's error too.
         answer = RESPONDED, function().encode().decode()
     except BaseException as error:

@@ -121,3 +121,23 @@ def test_attempts_are_counted_across_a_stop_and_end_in_one_dead_letter(submitted
     assert_same_rows([item[:2] for item in rows_of(notices)], [("gave_up", it) for it in faults])
     stored = submitted.with_tables(validator_responses=f"{output}/responses")["validator_responses"]
     assert rows_of(read_runs(stored, graded=True).select("parse_tier")) == [("strict",)] * 2
+
+
+def test_a_greedy_validator_runs_out_alone_and_gets_more_room_next_time(submitted, output):
+    appetites = {WORKBOOKS["medium"]: 150 << 20, WORKBOOKS["large"]: 400 << 20}
+
+    def greedy(workbook, dataset_type):
+        bytearray(appetites.get(workbook.read(), 0))
+        return {"success": True}
+
+    options = Options(call_bytes=100 << 20, max_retries=2)
+    attempts = RetryJob(submitted, [greedy], output, options).run(submitted["queue_deliveries"])
+    expected = [
+        *((name, 1, None, "done") for name in ("hangs", "dies", "small")),
+        ("medium", 1, "MemoryError", "retry"),
+        ("medium", 2, None, "done"),
+        ("large", 1, "MemoryError", "retry"),
+        ("large", 2, "MemoryError", "dead"),
+    ]
+    found = attempts.select("message_id", "attempt_no", "error_type", "status")
+    assert_same_rows(rows_of(found), expected)
