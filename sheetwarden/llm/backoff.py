@@ -12,6 +12,8 @@ Documents are handled in blocks of a few megabytes. A block sends each of its n-
 its count, so the commonest n-gram of all is one value per block. What a block sends to one
 partition is one row of arrays, and the answer lists bare counts in the same order. As every block
 holds the commonest n-grams, blocks are summed in a tree of teams, and no task hears from them all.
+
+To score many corpora by one, count it once with `count_ngrams` and keep that table.
 """
 
 from __future__ import annotations
@@ -19,11 +21,12 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,23 +42,84 @@ from sheetwarden.llm.batches import (
     tally,
 )
 from sheetwarden.llm.frames import checkpoint, text_of
+from sheetwarden.sources.folders import Folder
+from sheetwarden.sources.workspace import release
 
+_ORDER_FILE = "_order"
+_COUNTED = "length int, ngram bigint, count bigint"
 _EXPLODED = "part int, block bigint, ngrams array<bigint>, counts array<int>"
 _SUMMED = "part int, block bigint, ngrams array<bigint>, counts array<bigint>"
 _JOINED = "part int, block bigint, counts array<bigint>"
 _SCORED = "doc_id bigint, n_words bigint, log10_score double, matched array<bigint>"
 
 
+@dataclass(frozen=True)
+class NgramCounts:
+    """How often a corpus holds each of its n-grams of up to `order` words.
+
+    `table` has a row for each: its `length` in words, its `ngram_id` as `ngram`, and its `count`.
+    """
+
+    table: DataFrame
+    order: int
+
+    def __add__(self, other: NgramCounts) -> NgramCounts:
+        """The counts of both corpora together, as far as the lower order goes."""
+        order = min(self.order, other.order)
+        both = self.table.unionByName(other.table).where(F.col("length") <= order)
+        return NgramCounts(_added_up(both), order)
+
+    def save(self, path: str) -> None:
+        """Write the table to a new folder, with a partition for each length."""
+        self.table.write.partitionBy("length").parquet(path)
+        Folder(self.table.sparkSession, path).write_text(_ORDER_FILE, str(self.order))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> NgramCounts:
+        """Open what `save` wrote."""
+        if not (order := Folder(spark, path).read_text(_ORDER_FILE)):
+            raise FileNotFoundError(f"no complete n-gram counts under {path}")
+        table = spark.read.schema(_COUNTED).parquet(path)
+        return cls(table.select("length", "ngram", "count"), int(order))
+
+
+def ngram_id(phrase: str) -> int:
+    """The hash under which `NgramCounts` lists a phrase of one or more words."""
+    words = split_words(pa.array([phrase]))
+    if not len(words.codes):
+        raise ValueError("an n-gram has at least one word")
+    singles = hash_strings(words.vocabulary)[words.codes].reshape(-1, 1)
+    return functools.reduce(chain_hashes, singles).view(np.int64).item()
+
+
+def count_ngrams(docs: DataFrame, order: int = 3, block_bytes: int = 1 << 22) -> NgramCounts:
+    """Count the n-grams of every row's whole `text`, with words as `score_documents` splits them.
+
+    Null and blank texts have none, repeated rows count each time, and an empty table gives no rows.
+    """
+    if order < 1:
+        raise ValueError("order must be at least 1")
+    blocks = _blocks(docs.select(F.lit(0).alias("doc_id"), "text"), block_bytes)
+    pairs = F.inline(F.arrays_zip("ngrams", "counts")).alias("ngram", "count")
+    by_block = (
+        _exploded(blocks, length, parts=1).select(F.lit(length).alias("length"), pairs)
+        for length in range(1, order + 1)
+    )
+    tables = [checkpoint(_added_up(counts)) for counts in by_block]
+    release(blocks)
+    return NgramCounts(functools.reduce(DataFrame.union, tables), order)
+
+
 def score_documents(
     docs: DataFrame,
-    training: DataFrame | None = None,
+    training: DataFrame | NgramCounts | None = None,
     order: int = 3,
     backoff: float = 0.4,
     block_bytes: int = 1 << 22,
     partition_words: int = 1 << 20,
     team_blocks: int = 1 << 16,
 ) -> DataFrame:
-    """Score every row's whole `text` by the counts over all texts of `training`.
+    """Score every row's whole `text` by all texts of `training`, or by their `NgramCounts`.
 
     Without `training`, each row is scored by all other rows of `docs`, since a text would
     otherwise vouch for each of its own n-grams. Repeated rows do count for each other.
@@ -76,20 +140,24 @@ def score_documents(
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
     if team_blocks < 2:
         raise ValueError("team_blocks must be at least 2")
-    blocks = _blocks(docs, block_bytes)
-    counted, leave_out = blocks, training is None
-    if not leave_out:
+    if isinstance(training, NgramCounts) and training.order < order:
+        raise ValueError(f"counts of order {training.order} cannot score at order {order}")
+    blocks, leave_out = _blocks(docs, block_bytes), training is None
+    scored_words, scored_blocks = total, counted_blocks = _extent(blocks)
+    if isinstance(training, NgramCounts):
+        total = training.table.where("length = 1").agg(F.zeroifnull(F.sum("count"))).first()[0]
+        counts_of = functools.partial(_partitioned, training.table)
+    elif not leave_out:
         counted = _blocks(training.select(F.lit(0).alias("doc_id"), "text"), block_bytes)
-    (total, counted_blocks), (scored_words, scored_blocks) = (
-        side.agg(F.zeroifnull(F.sum("n_words")), F.count("*")).first() for side in (counted, blocks)
-    )
+        total, counted_blocks = _extent(counted)
+        counts_of = functools.partial(_exploded, counted)
     parts = max(total, scored_words) // partition_words + 1
     senders = max(counted_blocks, scored_blocks)
 
     def with_counts(length: int) -> DataFrame:
         wanted = _exploded(blocks, length, parts)
         # When a corpus is scored by itself, both sides read one shuffle.
-        seen = wanted if leave_out else _exploded(counted, length, parts)
+        seen = wanted if leave_out else counts_of(length, parts)
         answers = checkpoint(_answers(wanted, seen, senders, team_blocks, _JOINED))
         return answers.withColumn("length", F.lit(length))
 
@@ -116,6 +184,28 @@ def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     return checkpoint(packed.withColumn("block", F.monotonically_increasing_id()))
 
 
+def _extent(blocks: DataFrame) -> tuple[int, int]:
+    """The numbers of words and of blocks."""
+    return tuple(blocks.agg(F.zeroifnull(F.sum("n_words")), F.count("*")).first())
+
+
+def _added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("length", "ngram").agg(F.sum("count").alias("count"))
+
+
+def _partitioned(table: DataFrame, length: int, parts: int) -> DataFrame:
+    """A count table in the shape of `_exploded`. Each batch of its rows stands for a block."""
+
+    def split_by_hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ngrams, counts = (column.to_numpy() for column in batch.columns)
+            by_hash = ngrams.view(np.uint64).argsort()
+            yield _by_part(ngrams[0], ngrams.view(np.uint64)[by_hash], counts[by_hash], parts)
+
+    of_length = table.where(F.col("length") == length).select("ngram", "count")
+    return of_length.mapInArrow(split_by_hash, _SUMMED)
+
+
 def _exploded(blocks: DataFrame, length: int, parts: int) -> DataFrame:
     def explode_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,6 +272,11 @@ def _ngrams(words: dict[str, pa.Array], order: int) -> Iterator[tuple[np.ndarray
 def _explode(block: int, words: dict[str, pa.Array], length: int, parts: int) -> pa.RecordBatch:
     *_, (_, hashes) = _ngrams(words, length)
     ngrams, counts = tally(hashes)
+    return _by_part(block, ngrams, counts.astype(np.int32), parts)
+
+
+def _by_part(block: int, ngrams: np.ndarray, counts: np.ndarray, parts: int) -> pa.RecordBatch:
+    """A block's ascending `ngrams` with their `counts`, as one row for each range of hashes."""
     part = ((ngrams >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
     offsets = run_offsets(part)
     return pa.record_batch(
@@ -189,7 +284,7 @@ def _explode(block: int, words: dict[str, pa.Array], length: int, parts: int) ->
             "part": part[offsets[:-1]],
             "block": np.full(len(offsets) - 1, block),
             "ngrams": lists_of(ngrams.view(np.int64), offsets),
-            "counts": lists_of(counts.astype(np.int32), offsets),
+            "counts": lists_of(counts, offsets),
         }
     )
 

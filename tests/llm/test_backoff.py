@@ -1,9 +1,11 @@
 """Stupid-backoff scores against counting in a dictionary."""
 
+from collections import Counter
+
 import pytest
 
 from sheetwarden.llm import queries
-from sheetwarden.llm.backoff import score_documents
+from sheetwarden.llm.backoff import NgramCounts, count_ngrams, ngram_id, score_documents
 from tests.llm.brute_force import backoff_scores
 from tests.llm.corpus import odd_rows, row
 
@@ -44,3 +46,37 @@ def test_blocks_summed_in_a_tree_of_teams_score_the_same(documents, odd_docs, tr
 @pytest.mark.parametrize("rows", [[], [row(1, None)]], ids=["no rows", "no words"])
 def test_a_corpus_without_words_scores_nothing(documents, rows):
     assert_scores([each[:4] for each in score_documents(documents(rows)).collect()], rows)
+
+
+def test_the_count_table_lists_every_ngram_once(documents):
+    texts = ["The cat  the CAT\nsat", "the cat", "the cat", "É", None, " "]
+    counts = count_ngrams(documents([row(1, text) for text in texts]), block_bytes=1)
+    expected = Counter(
+        (length, ngram_id(b" ".join(words[start : start + length]).decode()))
+        for words in ((text or "").encode().lower().split() for text in texts)
+        for length in (1, 2, 3)
+        for start in range(len(words) - length + 1)
+    )
+    assert sorted(counts.table.collect()) == sorted((*key, n) for key, n in expected.items())
+
+
+@pytest.mark.parametrize("team_blocks", [5, 1000])
+def test_counts_added_up_and_saved_score_as_their_texts(
+    spark, documents, odd_docs, output, team_blocks
+):
+    training = odd_rows()[:66]
+    halves = count_ngrams(documents(training[:30]), 2), count_ngrams(documents(training[30:]), 3)
+    (halves[0] + halves[1]).save(output)
+    sizes = {"block_bytes": 1000, "partition_words": 12_000, "team_blocks": team_blocks}
+    result = score_documents(odd_docs, NgramCounts.load(spark, output), 2, **sizes).collect()
+    texts = [text for _, text, *_ in training]
+    assert_scores([each[:4] for each in result], odd_rows(), texts, order=2)
+
+
+def test_empty_counts_know_no_word_and_no_higher_order(spark, documents, output):
+    count_ngrams(documents([]), order=2).save(output)
+    counts, rows = NgramCounts.load(spark, output), [row(1, "a b")]
+    result = score_documents(documents(rows), counts, order=2).collect()
+    assert_scores([each[:4] for each in result], rows, [], order=2)
+    with pytest.raises(ValueError, match="order 2"):
+        score_documents(documents(rows), counts, order=3)
