@@ -31,6 +31,7 @@ _MAX_FILTERS = 8
 _IS_CAPITAL = np.isin(np.arange(256), range(ord("A"), ord("Z") + 1))
 _MEASURES = "struct<words: bigint, distinct_words: bigint, capitals: bigint, symbols: bigint>"
 _SIZES = "part string, earlier int, filter_no int, sizes array<bigint>"
+_REMOVALS = "part string, step int, number bigint"
 
 
 @dataclass(frozen=True)
@@ -103,8 +104,8 @@ def post_failures(
         F.coalesce(as_column(part).cast("string"), F.lit("")).alias("part"),
         F.array(*filters.values(), *marks.values()).alias("flags"),
     )
-    # Stored files are always split and read in one order, so a repeated task numbers them alike.
-    rows = checkpoint(flagged).withColumn("number", F.monotonically_increasing_id())
+    # Numbers are written down, as a later scan may be split otherwise once executors come or go.
+    rows = checkpoint(flagged.withColumn("number", F.monotonically_increasing_id()))
     lists = [
         F.sort_array(F.collect_list(F.when(F.col("flags")[place], F.col("number"))))
         for place in range(len(filters) + len(marks))
@@ -151,6 +152,34 @@ def audit_orders(postings: PostingLists, separator: str = "") -> DataFrame:
     return audited.select(*(f"`{name}`" for name in shown))
 
 
+def removed_documents(postings: PostingLists, order: Sequence[str]) -> DataFrame:
+    """The rows behind the audit's `removed`, if some or all of the filters run in this `order`.
+
+    Each is given once, as its `doc_id` and `part`, with the `step` and `filter` that take it out.
+    """
+    if not order or len(set(order) & set(postings.filters)) < len(order):
+        raise ValueError(f"an order names some of {postings.filters}, each once")
+    filter_nos = [postings.filters.index(name) for name in order]
+
+    def take_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, failing in zip(batch["part"], batch["failing"], strict=True):
+                yield from _removals(part, [failing[no].values.to_numpy() for no in filter_nos])
+
+    removals = postings.lists.select("part", "failing").mapInArrow(take_out, _REMOVALS)
+    name = F.get(F.lit(list(order)), F.col("step") - 1).alias("filter")
+    return removals.join(postings.rows, "number").select("doc_id", "part", "step", name)
+
+
+def _removals(part: pa.Scalar, failing: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    gone = np.empty(0, np.int64)
+    for step, ids in enumerate(failing, 1):
+        (merge,) = merge_into(gone, [ids])
+        numbers, gone = merge.difference(), merge.union()
+        parts, steps = pa.repeat(part, len(numbers)), np.full(len(numbers), step, np.int32)
+        yield pa.record_batch({"part": parts, "step": steps, "number": numbers})
+
+
 def _steps(names: Sequence[str], separator: str) -> pa.Table:
     """Every step of every order, with the filters ahead of it as the bits of `earlier`."""
     return pa.Table.from_pylist(

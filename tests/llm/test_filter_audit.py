@@ -12,7 +12,12 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sheetwarden.llm import queries
-from sheetwarden.llm.filter_audit import audit_orders, measure_texts, post_failures
+from sheetwarden.llm.filter_audit import (
+    audit_orders,
+    measure_texts,
+    post_failures,
+    removed_documents,
+)
 from sheetwarden.llm.galloping import merge_into
 from tests.llm.corpus import CLASHING, huge_row, odd_rows, row
 
@@ -118,3 +123,31 @@ def test_an_empty_table_has_no_parts(spark, saved):
 def test_the_number_of_filters_is_bounded(documents, count):
     with pytest.raises(ValueError, match="1 to 8 filters"):
         post_failures(documents([]), {str(n): F.lit(True) for n in range(count)}, "lang")
+
+
+def test_removed_documents_are_named_however_later_scans_are_split(spark):
+    session, divisors = spark.newSession(), {"even": 2, "thirds": 3, "none": 999, "fifths": 5}
+    docs = session.range(1, 300, numPartitions=6).toDF("doc_id")
+    filters = {name: F.col("doc_id") % divisor == 0 for name, divisor in divisors.items()}
+    postings = post_failures(docs, filters, F.col("doc_id") % 7, range_rows=16)
+    numbers = dict(postings.rows.collect())
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    assert dict(postings.rows.select("*").collect()) == numbers
+
+    order, expected = ["fifths", "none", "even"], []
+    for doc_id in range(1, 300):
+        failed = [(step, it) for step, it in enumerate(order, 1) if doc_id % divisors[it] == 0]
+        expected += [(doc_id, str(doc_id % 7), *first) for first in failed[:1]]
+    assert sorted(removed_documents(postings, order).collect()) == expected
+    for wrong in ([], ["even", "even"], ["odd"]):
+        with pytest.raises(ValueError, match="each once"):
+            removed_documents(postings, wrong)
+
+
+@pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd rows", "no rows"])
+def test_null_and_repeated_ids_are_removed_row_by_row(documents, rows):
+    filters = {"long": F.length("text") > 50, "all": F.lit(True)}
+    removed = removed_documents(post_failures(documents(rows), filters, F.lit(None)), [*filters])
+    steps = {True: (1, "long"), False: (2, "all")}
+    expected = ((doc_id, "", *steps[len(text or "") > 50]) for doc_id, text, *_ in rows)
+    assert Counter(map(tuple, removed.collect())) == Counter(expected)
