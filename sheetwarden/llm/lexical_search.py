@@ -24,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwarden.llm.batches import (
@@ -40,6 +40,7 @@ from sheetwarden.llm.batches import (
 )
 from sheetwarden.llm.frames import checkpoint, text_of
 from sheetwarden.operators.skew import across_cores, lookup
+from sheetwarden.sources.folders import Folder
 
 _SPACE = ord(" ")
 _TERM_BYTES = bytes(
@@ -50,6 +51,7 @@ _TERM_BYTES = bytes(
 _DIRECTORY = ""
 _LISTS = """shard bigint, term string, df bigint, docs array<int>, impacts array<int>,
     doc_ids array<bigint>"""
+_COUNT_FILE = "_documents"
 
 # A posting is sorted as one number: its term, its impact from the top, and its document.
 _DOC_BITS, _IMPACT_BITS = 16, 20
@@ -93,6 +95,18 @@ class LexicalIndex:
     lists: DataFrame
     documents: int
 
+    def save(self, path: str) -> None:
+        """Write the index to a new folder. The count goes last, and marks it as complete."""
+        self.lists.write.parquet(path, compression="zstd")
+        Folder(self.lists.sparkSession, path).write_text(_COUNT_FILE, str(self.documents))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LexicalIndex:
+        """Open what `save` wrote."""
+        if not (documents := Folder(spark, path).read_text(_COUNT_FILE)):
+            raise FileNotFoundError(f"no complete index under {path}")
+        return cls(spark.read.schema(_LISTS).parquet(path), int(documents))
+
 
 class Ranking(NamedTuple):
     """A query's best documents of a shard, their scores, and how many postings it took to know."""

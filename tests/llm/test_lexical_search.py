@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sheetwarden.llm import lexical_search, queries
 from sheetwarden.llm.lexical_search import Bm25, index_documents, read_until_settled, search_index
+from sheetwarden.sources.workspace import scratch_scope
 from tests.llm.corpus import huge_row, odd_rows, prose, row
 
 
@@ -101,3 +102,13 @@ def test_many_shards_and_blocks_rank_a_crowd_of_copies_alike(spark, documents, m
 def test_without_terms_or_queries_nothing_is_found(spark, documents, rows, items):
     asked = spark.createDataFrame(items, "query_id long, text string")
     assert search_index(index_documents(documents(rows)), asked).collect() == []
+
+
+def test_a_saved_index_outlasts_the_job_that_built_it(spark, odd_docs, output):
+    with pytest.raises(FileNotFoundError):
+        lexical_search.LexicalIndex.load(spark, output)
+    with scratch_scope():
+        index_documents(odd_docs, shard_postings=300).save(output)
+    items = spark.createDataFrame(odd_items(), "query_id long, text string")
+    found = search_index(lexical_search.LexicalIndex.load(spark, output), items).collect()
+    assert Counter(map(tuple, found)) == Counter(best_matches(odd_items(), odd_rows(), 10))
