@@ -83,7 +83,12 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A folder that this run has made itself. No other can be removed."""
+    """A new, uniquely named folder that is made here. No other kind of folder can be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.name = f"{prefix}{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+        self.create()
 
     def remove(self) -> None:
         """Remove the folder with all that it holds."""
@@ -92,9 +97,8 @@ class OwnFolder(Folder):
 
 
 class TemporaryFolder(OwnFolder):
-    """A uniquely named folder that is made here and is gone when the application ends."""
+    """An `OwnFolder` that is gone, at the latest, when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
-        super().__init__(spark, f"{parent}/{prefix}{uuid.uuid4().hex}")
-        self.create()
+        super().__init__(spark, parent, prefix)
         self._fs.deleteOnExit(self._path)

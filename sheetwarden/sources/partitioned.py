@@ -1,17 +1,20 @@
 """Parquet tables that are changed in place, by Spark's dynamic partition overwrite.
 
 A change rewrites only the partitions that it touches. So a table's folder holds its live rows and
-nothing else, however many changes it has seen, and any tool can read it.
+no others, however many changes it has seen, and any tool can read it. A partition that loses all
+its rows keeps one file without any.
 
 The overwrite is not atomic, and a crash within it can lose a partition. A change is therefore
 staged and noted first. Until it has been applied, readers here take its partitions from the staged
-copy, and the next writer begins by applying it again.
+copy, and the next writer begins by applying it again. A copy is removed only by the run that staged
+it. That of a run which was killed stays, and is named by `leftovers` and in a warning.
 """
 
 from __future__ import annotations
 
 import functools
 import json
+import logging
 from collections.abc import Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
@@ -25,7 +28,12 @@ from sheetwarden.sources.sinks import concurrently
 
 # The same record is written to both files in turn, so a crash leaves at least one of them whole.
 _NOTED, _APPLIED = "noted.json", "applied.json"
-_UNWRITTEN = {"version": 0, "tables": {}, "notes": {}, "staged": {}}
+_UNWRITTEN = {"version": 0, "tables": {}, "notes": {}, "staged": {}, "stage": None}
+_STAGE = "change-"
+
+_log = logging.getLogger(__name__)
+# The folders of the changes that this run has staged and not yet applied, by name.
+_own_stages: dict[str, OwnFolder] = {}
 
 
 class Rewrite(NamedTuple):
@@ -90,6 +98,13 @@ class PartitionedTables:
             folders += [Folder(self._spark, f"{self._root}/{name}{part}") for part in parts]
         return sum(folder.total_bytes() for folder in folders)
 
+    def leftovers(self) -> list[str]:
+        """The staged copies of runs that were killed. While no job writes, they are not needed."""
+        record = self._record()
+        needed = record["stage"] if record["unapplied"] else None
+        stages = Folder(self._spark, self._books).glob(f"{_STAGE}*")
+        return [path for path in stages if path.rpartition("/")[2] != needed]
+
     def rewrite(self, changes: Mapping[str, Rewrite], **notes: Any) -> None:
         """Make the changes, which may be computed from these same tables, and keep the `notes`."""
         self.recover()
@@ -98,6 +113,11 @@ class PartitionedTables:
         staged = {name for name, change in changes.items() if change.partitions} - new
         if not (new or staged) and notes.items() <= before["notes"].items():
             return
+        for name in new:
+            self._claim(name)
+        if leftovers := self.leftovers():
+            _log.warning("interrupted runs left copies of rows, which can go: %s", leftovers)
+        stage = OwnFolder(self._spark, self._books, _STAGE)
         layouts = {
             name: {"schema": it.rows.schema.jsonValue(), "by": it.by, "order": list(it.order)}
             for name, it in changes.items()
@@ -108,6 +128,7 @@ class PartitionedTables:
             "tables": before["tables"] | layouts,
             "notes": before["notes"] | notes,
             "staged": {name: sorted(changes[name].partitions) for name in staged},
+            "stage": stage.name,
         }
 
         def write(name: str) -> None:
@@ -119,21 +140,23 @@ class PartitionedTables:
             if name in staged and (stray := copy.listed() - set(changes[name].partitions)):
                 raise ValueError(f"rows for {name} lie in unnamed partitions: {sorted(stray)}")
 
-        for name in new:
-            self._claim(name)
-        concurrently(self._spark, *(functools.partial(write, name) for name in layouts))
+        try:
+            concurrently(self._spark, *(functools.partial(write, name) for name in layouts))
+        except BaseException:
+            stage.remove()
+            raise
+        _own_stages[stage.name] = stage
         Folder(self._spark, self._books).write_text(_NOTED, json.dumps(record))
         self._apply(record)
-        for _, copy in (self._folders(name, record) for name in staged):
-            copy.withdraw(copy.listed())
+        _own_stages.pop(stage.name).remove()
 
     def recover(self) -> None:
         """Finish a change that was cut short. A writer must do so before it reads any table."""
         record = self._record()
         if record.pop("unapplied"):
             self._apply(record)
-        for _, copy in (self._folders(name, record) for name in record["tables"]):
-            copy.overwrite_with_nothing(copy.listed())
+        if stage := _own_stages.pop(record["stage"], None):
+            stage.remove()
 
     def _record(self) -> dict[str, Any]:
         """The last change that was noted. It lists `staged` partitions only if it is unapplied."""
@@ -156,16 +179,16 @@ class PartitionedTables:
         Folder(self._spark, self._books).write_text(_NOTED, json.dumps(record | {"staged": {}}))
 
     def _claim(self, name: str) -> None:
-        path = f"{self._root}/{name}"
-        if not Folder(self._spark, self._books).holds(name):
+        path, books, claim = f"{self._root}/{name}", Folder(self._spark, self._books), f"{name}.own"
+        if not books.holds(claim):
             if Folder(self._spark, path).has_data():
                 raise FileExistsError(f"{path} holds other data; give this job a folder of its own")
-            Folder(self._spark, f"{self._books}/{name}").create()
+            books.write_text(claim, "")
         Folder(self._spark, path).create()
 
     def _folders(self, name: str, record: dict[str, Any]) -> list[_Partitions]:
-        """A table's own folder, and that in which changes to it are staged."""
-        paths = f"{self._root}/{name}", f"{self._books}/{name}"
+        """A table's own folder, and that in which the record's change to it is staged."""
+        paths = f"{self._root}/{name}", f"{self._books}/{record['stage']}/{name}"
         return [_Partitions(self._spark, path, **record["tables"][name]) for path in paths]
 
 
@@ -189,7 +212,7 @@ class _Partitions:
         if partitions is not None:
             folders = [f"{self._path}/{self._by}={name}" for name in self.existing(partitions)]
         if not folders:
-            return self._blank_row().limit(0)
+            return self._no_rows()
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
         return reader.parquet(*folders).select(*map(quoted, self._schema.names))
 
@@ -198,20 +221,16 @@ class _Partitions:
         writer.option("partitionOverwriteMode", "dynamic").parquet(self._path, mode="overwrite")
 
     def overwrite_with_nothing(self, partitions: Collection[str]) -> None:
-        """Spark replaces only partitions that get a row, so these get one that is withdrawn."""
-        if partitions:
-            names = F.split(F.lit(" ".join(partitions)), " ")
-            values = F.transform(names, lambda name: name.cast(self._schema[self._by].dataType))
-            self.overwrite(self._blank_row().withColumn(self._by, F.explode(values)))
-            self.withdraw(partitions)
-
-    def withdraw(self, just_written: Collection[str]) -> None:
-        for name in just_written:
-            OwnFolder(self._spark, f"{self._path}/{self._by}={name}").remove()
-
-    def _blank_row(self) -> DataFrame:
+        """A dynamic overwrite replaces only partitions that get a row, so these are each named."""
+        concurrently(self._spark, *(functools.partial(self._empty, name) for name in partitions))
+
+    def _empty(self, name: str) -> None:
+        writer = self._no_rows().drop(self._by).write
+        writer.parquet(f"{self._path}/{self._by}={name}", mode="overwrite")
+
+    def _no_rows(self) -> DataFrame:
         nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-        return self._spark.range(1, numPartitions=1).select(*nulls)
+        return self._spark.range(1, numPartitions=1).select(*nulls).limit(0)
 
 
 def _parsed(text: str) -> dict[str, Any]:

@@ -43,7 +43,7 @@ def test_a_change_and_a_lookup_touch_only_the_buckets_of_their_keys(spark, numbe
     [
         (partitioned._Partitions, "overwrite", True, False),
         (PartitionedTables, "_apply", False, True),
-        (partitioned._Partitions, "withdraw", False, True),
+        (partitioned._Partitions, "_empty", False, True),
         (PartitionedTables, "_apply", True, True),
     ],
 )
@@ -64,6 +64,26 @@ def test_a_crash_leaves_all_of_a_change_or_none(
     assert not data_files(f"{output}/_heads")
 
 
+def test_the_copy_of_a_killed_run_is_applied_and_named_but_not_removed(
+    spark, numbers, output, crash_in, caplog
+):
+    table = KeyedTable(spark, output, "counts", ["id"], buckets=2)
+    tables = PartitionedTables(spark, output, "counts")
+    table.upsert(numbers(0, 30, 0))
+    with crash_in(PartitionedTables, "_apply", after_its_work=False):
+        table.upsert(numbers(0, 30, 1))
+    # The next run knows nothing of the folders that this one made.
+    stage, copied = partitioned._own_stages.pop(tables._record()["stage"]), f"{output}/_counts"
+    before = data_files(copied)
+    assert before and not tables.leftovers()
+
+    table.upsert(numbers(0, 1, 2))
+    plain = spark.read.parquet(f"{output}/counts").select("id", "value")
+    assert_same_rows(rows_of(plain), [(key, 1 if key else 2) for key in range(30)])
+    assert (tables.leftovers(), data_files(copied)) == ([stage.uri], before)
+    assert stage.name in caplog.text
+
+
 def test_partitions_lost_in_an_overwrite_come_back(spark, numbers, output, crash_in):
     table = KeyedTable(spark, output, "counts", ["id"], buckets=2)
     table.upsert(numbers(0, 30, 0))
@@ -119,7 +139,7 @@ def test_promoted_folders_hold_standing_versions_only(odd, table, output):
         promotion.load(warehouse["dataset_files"].where(F.col("file_id") == file_id))
         (stored,) = odd.spark.read.parquet(f"{output}/{name}").drop("key_bucket").collect()
         assert tuple(stored) == ("K-1", file_id, 2, *sheets[file_id]["s"][1])
-    assert not data_files(f"{output}/a_clean_data_0")
+    assert odd.spark.read.parquet(f"{output}/a_clean_data_0").isEmpty()
     assert sorted(row["column_name"] for row in promotion.profile().collect()) == sorted(awkward)
 
 
