@@ -71,6 +71,10 @@ class _Call:
             return self.warehouse.spark.readStream.json(self.args.receipts, RECEIPT)
         return receipts_of(self["validator_responses"])
 
+    @property
+    def records(self) -> RecordTables | None:
+        return RecordTables(self.warehouse.spark, self.args.records) if self.args.records else None
+
     @property
     def worker(self) -> Worker:
         return Worker(self.warehouse, self.output, self.options, self.rules)
@@ -94,10 +98,10 @@ _JOBS: dict[str, Callable[[_Call], object]] = {
     "land-workbooks": lambda c: workbooks.land_workbooks(c["dataset_files"], c.output),
     "ingest-workbooks": lambda c: workbooks.run_workbook_ingest(c["dataset_files"], c.output),
     "validate-datasets": lambda c: validation.run_dataset_validation(
-        c.warehouse, c.output, c.options, c.rules
+        c.warehouse, c.output, c.options, c.rules, records=c.records
     ),
     "validate-workbooks": lambda c: validation.run_workbook_validation(
-        c.warehouse, c.output, c.options, c.rules
+        c.warehouse, c.output, c.options, c.rules, records=c.records
     ),
     "load-store": lambda c: load_into_store(
         DatasetStore(c.warehouse.spark, c.output), *(c[table] for table in STORED)
@@ -224,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument(
         "--validator", type=_validator, action="append", help="MODULE:FUNCTION for the next attempt"
     )
+    run.add_argument("--records", help="validate keys and logs in this output of store-records")
     stream.add_argument("--receipts", help="take upload receipts from this folder of JSON lines")
     stream.add_argument("--patience", type=_seconds, help="seconds until an upload times out")
     stream.add_argument("--every", help="keep running, with a batch every e.g. '1 minute'")

@@ -129,6 +129,12 @@ class Datasets:
         """Only the datasets that meet a condition on `file_id` and `dataset_type`."""
         return replace(self, files=self.files.where(wanted), sheets=self.sheets.where(wanted))
 
+    def among(self, chosen: DataFrame, inside: bool = True) -> Datasets:
+        """Only the datasets that `chosen` names by `file_id` and `dataset_type`, or only others."""
+        named, how = chosen.select(*DATASET), "left_semi" if inside else "left_anti"
+        files, sheets = (lookup(it, named, DATASET, how) for it in (self.files, self.sheets))
+        return replace(self, files=files, sheets=sheets)
+
     def matching(self, *spec_sheets: str) -> DataFrame:
         """The sheets that match one of the named specs, or any spec if none is named."""
         sheet = F.col("sheet")

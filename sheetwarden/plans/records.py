@@ -3,6 +3,9 @@
 The keys, raw records, clean records and logged changes of datasets are kept in tables that are all
 bucketed and sorted by file and record. All that concerns one record then lies in the same bucket
 of each. The records of a huge file are still spread over all buckets.
+
+Validation takes its findings on keys and logs from these tables for every dataset that is still as
+it was stored. That outlasts a change of rules, or of a spec's columns, types or allowed values.
 """
 
 from __future__ import annotations
@@ -10,17 +13,21 @@ from __future__ import annotations
 import functools
 import hashlib
 import json
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheetwarden.functions.cells import index_of
 from sheetwarden.functions.text import stripped
-from sheetwarden.operators.cleaning import standing_changes
+from sheetwarden.operators import checks, cleaning
 from sheetwarden.operators.datasets import CLEAN, DATASET, RAW, Datasets
+from sheetwarden.operators.rules import Rule
 from sheetwarden.operators.skew import lookup
 from sheetwarden.sources.folders import Folder
-from sheetwarden.sources.sinks import concurrently
+from sheetwarden.sources.pruning import near_ids
+from sheetwarden.sources.sinks import append, append_new, concurrently, read_back
 from sheetwarden.sources.workspace import materialize, scratch_scope
 
 _RECORD = ["file_id", "record_id"]
@@ -33,6 +40,8 @@ _COLUMNS = {
 # What tells a record's rows apart in the tables that may have several.
 _PARTS = {"keys": ["sheet_name", "word"], "changes": ["column_name"]}
 _LAYOUT = "_layout.json"
+_BEGUN, _COMPLETE = "begun", "complete"
+_VERSION = ["file_id", "version"]
 
 
 class RecordTables:
@@ -43,6 +52,9 @@ class RecordTables:
     * `raw_data` and `clean_data`: the records of paired datasets, in the columns that both have.
     * `changes`: the last logged change of each cell of those datasets.
 
+    Two plain tables hold the `version` of each file: `begun` from before its first row is written,
+    and `complete` from after its last. So versions never mix, and no half-stored one is trusted.
+
     The number of `buckets` is fixed by the first use, by default at one per core.
     """
 
@@ -53,8 +65,9 @@ class RecordTables:
             folder.write_text(_LAYOUT, json.dumps(layout))
         self._buckets = json.loads(folder.read_text(_LAYOUT))["buckets"]
         self._prefix = f"records_{hashlib.sha256(folder.uri.encode()).hexdigest()[:16]}"
-        for name, columns in _COLUMNS.items():
+        for name in (*_COLUMNS, _BEGUN, _COMPLETE):
             Folder(spark, f"{root}/{name}").create()
+        for name, columns in _COLUMNS.items():
             statement = f"""
                 CREATE TABLE IF NOT EXISTS {self._prefix}_{name}
                 (file_id bigint, record_id string, dataset_type string, {columns}) USING parquet
@@ -66,13 +79,21 @@ class RecordTables:
         return self._spark.table(f"{self._prefix}_{name}")
 
     def add(self, datasets: Datasets) -> None:
-        """Store complete datasets, each file under one type. What is there already is skipped."""
+        """Store whole datasets. A file is kept in one version and type: the first that comes."""
         with scratch_scope():
             datasets = datasets.materialized()
+            versions = materialize(_versions(datasets))
+            firsts = versions.groupBy("file_id").agg(F.min("version").alias("version"))
+            append_new(firsts, f"{self._root}/{_BEGUN}", ["file_id"])
+            due = materialize(self._noted(self._noted(versions, _BEGUN), _COMPLETE, "left_anti"))
+            if due.isEmpty():
+                return
+            datasets = datasets.among(due).materialized()
             paired = datasets.with_one_sheet_for(RAW, CLEAN)
             shared = F.array_intersect(F.array_compact(f"{RAW}.header"), f"{CLEAN}.header")
             pairs = materialize(paired.withColumn("shared", shared))
-            changes = lookup(standing_changes(datasets.cleaning_log), pairs, ["file_id"], "inner")
+            logged = cleaning.standing_changes(datasets.cleaning_log)
+            changes = lookup(logged, pairs, ["file_id"], "inner")
             has_column = F.array_contains("shared", F.col("column_name"))
             tables = {
                 "keys": _keys(datasets),
@@ -82,6 +103,40 @@ class RecordTables:
             }
             writes = (functools.partial(self._append, *table) for table in tables.items())
             concurrently(self._spark, *writes)
+            append(due.select(*_VERSION), f"{self._root}/{_COMPLETE}")
+
+    def holding(self, datasets: Datasets) -> DataFrame:
+        """Those of the datasets that are stored completely, and just as they are now."""
+        held = materialize(self._noted(_versions(datasets), _COMPLETE).select(*DATASET))
+        # Another job may have stored some of them since this session listed the tables' files.
+        for name in _COLUMNS:
+            self._spark.catalog.refreshTable(f"{self._prefix}_{name}")
+        return held
+
+    def serving(self, datasets: Datasets, rules: Sequence[Rule]) -> list[Rule]:
+        """The same rules with the same findings, but checking the datasets held here in place.
+
+        One that is new, or has gained a row or a log entry since, is checked from its own rows.
+        """
+        stored_checks = {
+            checks.repeated_keys: self.repeated_keys,
+            cleaning.log_discrepancies: self.log_discrepancies,
+        }
+        held = self.holding(datasets)
+        near, holds_all = near_ids(held, "file_id"), datasets.among(held, False).files.isEmpty()
+
+        def served(rule: Rule) -> Rule:
+            def check(some: Datasets) -> DataFrame:
+                wanted = some.among(held).files.select(*DATASET)
+                stored = stored_checks[rule.check]().where(near)
+                found = lookup(stored, wanted, DATASET, "left_semi")
+                if holds_all:
+                    return found
+                return found.unionByName(rule.check(some.among(held, inside=False)))
+
+            return replace(rule, check=check)
+
+        return [served(rule) if rule.check in stored_checks else rule for rule in rules]
 
     def repeated_keys(self) -> DataFrame:
         """As `checks.repeated_keys`, for all stored datasets."""
@@ -140,13 +195,36 @@ class RecordTables:
         cell = (*DATASET, "record_id", "column_name")
         return found.withColumns(values).select(*cell, "problem", *values, "logged_value")
 
+    def _noted(self, versions: DataFrame, stage: str, how: str = "left_semi") -> DataFrame:
+        noted = read_back(versions.select(*_VERSION), f"{self._root}/{stage}")
+        return versions.join(noted, _VERSION, how)
+
     def _append(self, name: str, rows: DataFrame) -> None:
+        self._spark.catalog.refreshTable(f"{self._prefix}_{name}")
         stored, key = self[name], [*_RECORD, *_PARTS.get(name, ())]
         new = rows.join(stored, key, "left_anti").select(*stored.columns)
         # Partitioned like the buckets, each task writes one file.
         new.repartition(self._buckets, *_RECORD).write.insertInto(f"{self._prefix}_{name}")
 
 
+def _versions(datasets: Datasets) -> DataFrame:
+    """A digest of all that a dataset's records depend on. Being sums, it takes no row's shuffle."""
+
+    def summed(*columns: str) -> Column:
+        return F.sum(F.xxhash64(F.to_json(F.struct(*columns))).cast("decimal(38,0)"))
+
+    entry = summed("entry_id", "record_id", "column_name", "change_type", "new_value")
+    parts = (
+        (datasets.rows, ["file_id"], summed("sheet_name", "row_no", "cells").alias("rows")),
+        (datasets.cleaning_log, ["file_id"], entry.alias("log")),
+        (datasets.sheets, DATASET, summed("sheet_name", "sheet", "key_index").alias("roles")),
+    )
+    described = datasets.files.select(*DATASET)
+    for table, key, total in parts:
+        described = lookup(described, table.groupBy(*key).agg(total), key)
+    return described.select(*DATASET, F.md5(F.to_json(F.struct("*"))).alias("version"))
+
+
 def _keys(datasets: Datasets) -> DataFrame:
     rows = datasets.keyed_rows(datasets.matching()).withColumn("word", F.shiftright("row_no", 6))
     return rows.groupBy("record_id", *DATASET, "sheet_name", "word").agg(

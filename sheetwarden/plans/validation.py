@@ -18,6 +18,7 @@ from sheetwarden.operators.skew import across_cores
 from sheetwarden.operators.validation import Validation, validate
 from sheetwarden.operators.workbooks import as_sheet_rows, extract_rows, postponed_files
 from sheetwarden.options import DEFAULTS, Options
+from sheetwarden.plans.records import RecordTables
 from sheetwarden.sources.keyed import TableFamily
 from sheetwarden.sources.sinks import concurrently
 from sheetwarden.sources.warehouse import Warehouse
@@ -77,8 +78,12 @@ def run_dataset_validation(
     rules: Sequence[Rule] = STANDARD_RULES,
     files: DataFrame | None = None,
     open_workbooks: bool = True,
+    records: RecordTables | None = None,
 ) -> TableFamily:
-    """Validate `files`, read as by `open_datasets`; by default, all that came without workbook."""
+    """Validate `files`, read as by `open_datasets`; by default, all that came without workbook.
+
+    The keys and logs of datasets that `records` holds are checked there, with the same results.
+    """
     tables = validation_tables(warehouse.spark, output)
     with scratch_scope():
         if files is None:
@@ -87,7 +92,7 @@ def run_dataset_validation(
             datasets = Datasets.open(warehouse.with_tables(dataset_files=described))
         else:
             datasets = open_datasets(warehouse, files, open_workbooks)
-        validation = validate(datasets, rules)
+        validation = validate(datasets, records.serving(datasets, rules) if records else rules)
         runs = materialize(validation.runs(options))
         tables.replace(**_results(validation, runs))
     return tables
@@ -98,13 +103,14 @@ def run_workbook_validation(
     output: str,
     options: Options = DEFAULTS,
     rules: Sequence[Rule] = STANDARD_RULES,
+    records: RecordTables | None = None,
 ) -> TableFamily:
     """Validate every kept workbook from its bytes. A damaged one gets an admin error."""
     files = warehouse["dataset_files"].dropna(subset="workbook")
     tables = validation_tables(warehouse.spark, output)
     with scratch_scope():
         datasets = open_datasets(warehouse, files)
-        validation = validate(datasets, rules)
+        validation = validate(datasets, records.serving(datasets, rules) if records else rules)
         extents = datasets.rows.groupBy("file_id").agg(
             F.count_distinct("sheet_name").alias("sheets"),
             F.count_if(F.col("row_no") > HEADER_ROW).alias("data_rows"),

@@ -2,22 +2,28 @@
 
 import json
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from sheetwarden import Warehouse
+from sheetwarden.cli import main
 from sheetwarden.operators import checks, cleaning
 from sheetwarden.operators.copied_interviews import copied_interviews, copied_interviews_rule
 from sheetwarden.operators.datasets import Datasets
+from sheetwarden.operators.rules import STANDARD_RULES
 from sheetwarden.operators.validation import validate
 from sheetwarden.plans.records import RecordTables
+from sheetwarden.plans.validation import open_datasets, run_dataset_validation, validation_tables
 from tests import odd_tables
 from tests.brute_force.common import Tables
 from tests.brute_force.datasets import check_copied_interviews
 from tests.comparing import assert_same_rows, final_plan, rows_of
 from tests.odd_tables import HEADER
 
+RECORD_RULES = [rule for rule in STANDARD_RULES if rule.name in ("UniqueColumn", "CleaningLog")]
+
 
 @pytest.fixture(scope="module")
 def crowded(spark, tmp_path_factory):
@@ -71,6 +77,7 @@ def test_stored_records_are_checked_without_any_exchange(cluster_like, odd, outp
     with crash_in(RecordTables, "_append"):
         RecordTables(cluster_like, output, buckets=5).add(datasets.where(F.col("file_id") < 4))
     records = RecordTables(cluster_like, output)
+    assert records.holding(datasets).isEmpty()
     records.add(datasets)
     pairs = [
         (records.repeated_keys(), checks.repeated_keys(datasets)),
@@ -80,3 +87,43 @@ def test_stored_records_are_checked_without_any_exchange(cluster_like, odd, outp
         plan = final_plan(stored)
         assert "Exchange" not in plan and "SortMergeJoin" in plan
         assert_same_rows(rows_of(stored), rows_of(direct.select(*stored.columns)))
+
+
+@pytest.fixture(scope="module")
+def records_folder(odd, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("records"))
+    main(["run", "store-records", "--data", odd.root, "--output", folder])
+    return folder
+
+
+def test_validation_by_stored_records_finds_the_same(odd, records_folder, output):
+    places = ["--data", odd.root, "--output", f"{output}/stored", "--records", records_folder]
+    main(["run", "validate-datasets", *places])
+    stored = validation_tables(odd.spark, f"{output}/stored")
+    direct = run_dataset_validation(odd, f"{output}/direct")
+    for name in ("findings", "violations"):
+        assert_same_rows(rows_of(stored[name]), rows_of(direct[name]))
+
+
+def test_stored_records_stand_in_for_the_rows_and_outlast_new_column_specs(odd, records_folder):
+    specs = odd["dataset_specs"].withColumn("column_specs", F.slice("column_specs", 1, 1))
+    datasets = open_datasets(odd.with_tables(dataset_specs=specs), odd["dataset_files"])
+    rules = RecordTables(odd.spark, records_folder).serving(datasets, RECORD_RULES)
+    found = validate(replace(datasets, rows=datasets.rows.limit(0)), rules).violations
+    assert found.select("rule").distinct().count() == 2
+    assert_same_rows(rows_of(found), rows_of(validate(datasets, RECORD_RULES).violations))
+
+
+@pytest.mark.parametrize(
+    ("name", "number"), [("sheet_rows", "row_no"), ("cleaning_log", "entry_id")]
+)
+def test_a_dataset_that_has_changed_is_checked_from_its_rows(odd, records_folder, name, number):
+    late = odd[name].where("file_id = 2").withColumn(number, 10**6 - F.col(number))
+    assert not late.isEmpty()
+    datasets = open_datasets(odd.with_tables(**{name: odd[name].union(late)}), odd["dataset_files"])
+    records = RecordTables(odd.spark, records_folder)
+    records.add(datasets)
+    others = datasets.among(records.holding(datasets), inside=False)
+    assert rows_of(others.files.select("file_id")) == [(2,)]
+    found = validate(datasets, records.serving(datasets, RECORD_RULES)).violations
+    assert_same_rows(rows_of(found), rows_of(validate(datasets, RECORD_RULES).violations))
