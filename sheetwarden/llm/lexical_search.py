@@ -7,7 +7,10 @@ A query reads its lists from the top and never looks a document up (the NRA algo
 Lotem and Naor, "Optimal aggregation algorithms for middleware", 2001). What has been read of a
 document is a lower bound of its score. The next impacts of its other lists give an upper bound. A
 list is read on only while some document that may still rank has not been met in it, so reading ends
-just when members, ties and scores are all settled. The best of every shard are then merged.
+just when members, ties and scores are all settled.
+
+Shards are searched in waves, and the best are merged after each. A query's `k`-th score so far is a
+floor for the next wave, in which a shard stops reading once none of its documents can reach that.
 
 A term is a run of ASCII letters, digits and non-ASCII characters, with A to Z in lower case.
 """
@@ -15,6 +18,7 @@ A term is a run of ASCII letters, digits and non-ASCII characters, with A to Z i
 from __future__ import annotations
 
 import functools
+import itertools
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -24,7 +28,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheetwarden.llm.batches import (
@@ -51,6 +55,7 @@ _TERM_BYTES = bytes(
 _DIRECTORY = ""
 _LISTS = """shard bigint, term string, df bigint, docs array<int>, impacts array<int>,
     doc_ids array<bigint>"""
+_FOUND = "query bigint, doc_id bigint, score bigint"
 _COUNT_FILE = "_documents"
 
 # A posting is sorted as one number: its term, its impact from the top, and its document.
@@ -59,6 +64,8 @@ _TOP_IMPACT = (1 << _IMPACT_BITS) - 1
 # A shard is closed at so many documents. The chunk that takes it there has 8,192 at most.
 _SHARD_DOCS = 1 << _DOC_BITS - 1
 _FIRST_READ = 64
+# After each wave, 2^3 times as many shards have been searched as before it.
+_WAVE_BITS = 3
 # What a query's term counts for besides its bytes, when queries are put in blocks or broadcast.
 _TERM_OVERHEAD = 32
 _MAX_BROADCAST_BYTES = 1 << 24
@@ -141,7 +148,8 @@ def index_documents(
     invert = functools.partial(_invert, scoring=scoring, documents=documents, terms=terms or 1)
 
     def build_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = TaskContext.get().partitionId() << 32
+        # With its bits reversed, a range of numbers picks tasks, and so files, from all over.
+        first = int(f"{TaskContext.get().partitionId():031b}"[::-1], 2) << 32
         for shard, chunks in enumerate(_shards(batches, shard_postings), first):
             yield invert(shard, chunks)
 
@@ -155,6 +163,7 @@ def search_index(
     k: int = 10,
     query_id: str = "query_id",
     block_bytes: int = 1 << 20,
+    waves: int = 2,
 ) -> DataFrame:
     """For each query's whole `text`, the `k` best documents among those that score above 0.
 
@@ -163,9 +172,11 @@ def search_index(
     in id and text are one query. A null or empty query finds nothing, nor does an empty index.
 
     Queries meet the shards in blocks of about `block_bytes` of terms, so there may be any number.
+    Only the first of the `waves` has no floor, and each further one makes it an eighth as large.
+    Neither setting has a bearing on any result.
     """
-    if k < 1:
-        raise ValueError("k must be at least 1")
+    if min(k, waves) < 1:
+        raise ValueError("k and waves must be at least 1")
     terms = text_udf(_distinct_terms, "array<string>")("text").alias("terms")
     distinct = queries.select(F.col(query_id).alias("id"), text_of().alias("text")).distinct()
     number = F.monotonically_increasing_id().alias("query")
@@ -173,29 +184,32 @@ def search_index(
     asked = numbered.select("query", F.explode(F.array_append("terms", _DIRECTORY)).alias("term"))
     size = asked.agg(F.sum(F.octet_length("term") + _TERM_OVERHEAD)).first()[0] or 0
 
-    def lists_for(wanted: DataFrame, how: str) -> DataFrame:
+    def joined(lists: DataFrame, wanted: DataFrame, how: str) -> DataFrame:
         measured_small = size <= _MAX_BROADCAST_BYTES
-        return lookup(index.lists, F.broadcast(wanted) if measured_small else wanted, ["term"], how)
+        return lookup(lists, F.broadcast(wanted) if measured_small else wanted, ["term"], how)
 
     weight = F.floor(1000 * F.ln(F.lit(2.0 * index.documents + 2) / (2 * F.sum("df") + 1)))
-    weights = lists_for(asked.select("term").distinct(), "left_semi").groupBy("term")
+    by_term = joined(index.lists, asked.select("term").distinct(), "left_semi").groupBy("term")
+    weights = by_term.agg(weight.alias("weight"))
+    weighted = checkpoint(lookup(asked, weights, ["term"], "inner"))
     block = F.pmod(F.xxhash64("query"), F.lit(size // block_bytes + 1)).alias("block")
-    blocks = asked.groupBy(block, "term").agg(F.collect_list("query").alias("queries"))
-    wanted = checkpoint(lookup(blocks, weights.agg(weight.alias("weight")), ["term"], "inner"))
+    askers = F.collect_list(F.struct("query", F.zeroifnull("floor").alias("floor")))
+    best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
 
     def search_shard(lists: pa.Table) -> pa.Table:
         return _search_shard(lists, k)
 
-    met = lists_for(wanted, "inner").withColumn("task", F.array("block", "shard"))
-    found = across_cores(met, "task").groupBy("task")
-    best_first = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("doc_id"))
-    return (
-        found.applyInArrow(search_shard, "query bigint, doc_id bigint, score bigint")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-        .join(numbered.select("query", "id"), "query")
-        .select(F.col("id").alias(query_id), "rank", "doc_id", "score")
-    )
+    best = queries.sparkSession.range(0).selectExpr("id query", "id doc_id", "id score", "0 rank")
+    for wave in _waves(waves):
+        floors = best.where(F.col("rank") == k).select("query", F.col("score").alias("floor"))
+        blocks = weighted.join(floors, "query", "left").groupBy(block, "term", "weight")
+        met = joined(index.lists.where(wave), blocks.agg(askers.alias("askers")), "inner")
+        tasks = across_cores(met.withColumn("task", F.array("block", "shard")), "task")
+        found = tasks.groupBy("task").applyInArrow(search_shard, _FOUND).union(best.drop("rank"))
+        ranked = found.withColumn("rank", F.row_number().over(best_first))
+        best = checkpoint(ranked.where(F.col("rank") <= k))
+    named = best.join(numbered.select("query", "id"), "query")
+    return named.select(F.col("id").alias(query_id), "rank", "doc_id", "score")
 
 
 def read_until_settled(
@@ -205,10 +219,11 @@ def read_until_settled(
     stops: np.ndarray,
     doc_count: int,
     k: int,
+    floor: int = 0,
 ) -> Ranking:
     """The best `k` documents by the sum of their `gains` in the lists from `starts` to `stops`.
 
-    Each list descends by gain. Of equal scores, the smaller document wins.
+    Each list descends by gain. Of equal scores, the smaller document wins. None below `floor` ranks.
     """
     lower, alive = np.zeros(doc_count, np.int64), np.ones(doc_count, bool)
     cursors, reading, depth = starts.copy(), np.arange(len(starts)), _FIRST_READ
@@ -224,6 +239,7 @@ def read_until_settled(
         ahead = np.where(cursors < stops, gains.take(cursors, mode="clip"), 0)
         upper = lower + ahead.sum()
         np.subtract.at(upper, met_docs, ahead[met_lists])
+        alive &= upper >= floor
         best = _best(np.flatnonzero(alive & (lower > 0)), lower, k)
         bar, last = (lower[best[-1]], best[-1]) if len(best) == k else (0, -1)
         alive[: last + 1] &= upper[: last + 1] >= bar
@@ -236,6 +252,12 @@ def read_until_settled(
     return Ranking(best, lower[best], int((cursors - starts).sum()))
 
 
+def _waves(count: int) -> list[Column]:
+    """Ranges of shard numbers, by which a scan skips the files of the other waves."""
+    lasts = [(1 << 63) - 1 >> _WAVE_BITS * later for later in reversed(range(count))]
+    return [F.col("shard").between(low + 1, high) for low, high in itertools.pairwise([-1, *lasts])]
+
+
 def _best(candidates: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
     if len(candidates) > k:
         candidates = candidates[scores[candidates] >= np.partition(scores[candidates], -k)[-k]]
@@ -250,15 +272,18 @@ def _search_shard(lists: pa.Table, k: int) -> pa.Table:
     weights = lists["weight"].to_numpy().repeat(lengths)
     gains = pc.list_flatten(lists["impacts"]).to_numpy() * weights
 
-    askers = lists["queries"].combine_chunks()
-    queries, rows = askers.flatten().to_numpy(), askers.value_parent_indices().to_numpy()
-    order = np.argsort(queries, kind="stable")
+    askers = lists["askers"].combine_chunks()
+    queries, floors = (field.to_numpy() for field in askers.flatten().flatten())
+    rows, order = askers.value_parent_indices().to_numpy(), np.argsort(queries, kind="stable")
     order = order[lengths[rows[order]] > 0]
     firsts = run_offsets(queries[order])
-    rankings = [
-        read_until_settled(docs, gains, stops[own] - lengths[own], stops[own], len(doc_ids), k)
-        for own in np.split(rows[order], firsts[1:-1])
-    ]
+
+    def rank(asks: np.ndarray) -> Ranking:
+        own, floor = rows[asks], floors[asks].max(initial=0)
+        starts = stops[own] - lengths[own]
+        return read_until_settled(docs, gains, starts, stops[own], len(doc_ids), k, floor)
+
+    rankings = [rank(asks) for asks in np.split(order, firsts[1:-1])]
     counts = [len(ranking.docs) for ranking in rankings]
     return pa.table(
         {

@@ -58,14 +58,25 @@ def as_lists(lists):
 POSTINGS = st.dictionaries(st.integers(0, 24), st.integers(0, 4), min_size=1)
 
 
-@given(st.lists(POSTINGS, min_size=1, max_size=5), st.integers(1, 6))
-def test_sequential_reads_settle_members_ties_and_scores(lists, k):
+@given(st.lists(POSTINGS, min_size=1, max_size=5), st.integers(1, 6), st.integers(1, 9))
+def test_sequential_reads_settle_members_ties_and_scores(lists, k, floor):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(lexical_search, "_FIRST_READ", 1)
         ranking = read_until_settled(*as_lists(lists), 25, k)
+        floored = read_until_settled(*as_lists(lists), 25, k, floor)
     scores = sum(map(Counter, lists), Counter())
     expected = sorted(scores.items(), key=lambda it: (-it[1], it[0]))[:k]
     assert list(zip(ranking.docs.tolist(), ranking.scores.tolist())) == expected
+    high_enough = [(doc, score) for doc, score in expected if score >= floor]
+    assert list(zip(floored.docs.tolist(), floored.scores.tolist())) == high_enough
+
+
+def test_a_floor_ends_the_reading_of_a_shard_that_cannot_reach_it():
+    rng = random.Random(9)
+    lists = as_lists([{doc: 10**6 // rng.randint(9, 999) for doc in range(9000)} for _ in "abcd"])
+    alone = read_until_settled(*lists, 9000, 10)
+    outdone = read_until_settled(*lists, 9000, 10, floor=2 * int(alone.scores[0]))
+    assert not len(outdone.docs) and 10 * outdone.postings_read < alone.postings_read
 
 
 def test_reading_stops_long_before_the_end_of_common_terms():
@@ -96,8 +107,24 @@ def test_many_shards_and_blocks_rank_a_crowd_of_copies_alike(spark, documents, m
     assert Counter(map(tuple, found)) == Counter(best_matches(odd_items(), rows, 70, 12, 75))
 
 
+def test_later_waves_still_win_ties_by_their_smaller_ids(spark, documents):
+    rows = [*odd_rows(), *(row(900 - n, "ka lo") for n in range(200)), row(None, "ka lo")]
+    index = index_documents(documents(rows).repartitionByRange(12, F.desc("doc_id")))
+    sizes = [index.lists.where(wave).count() for wave in lexical_search._waves(3)]
+    assert min(sizes) > 0 and sum(sizes) == index.lists.count()
+    items = spark.createDataFrame(odd_items(), "query_id long, text string")
+    found = search_index(index, items, k=5, waves=3).collect()
+    assert Counter(map(tuple, found)) == Counter(best_matches(odd_items(), rows, 5))
+
+
 @pytest.mark.parametrize(
-    ("rows", "items"), [([], [(1, "a")]), ([row(1, None)], [(1, "a")]), ([row(1, "a")], [])]
+    ("rows", "items"),
+    [
+        ([], [(1, "a")]),
+        ([row(1, None)], [(1, "a")]),
+        ([row(1, "a")], []),
+        ([row(1, "a")], [(1, "b")]),
+    ],
 )
 def test_without_terms_or_queries_nothing_is_found(spark, documents, rows, items):
     asked = spark.createDataFrame(items, "query_id long, text string")
