@@ -21,7 +21,7 @@ from sheetwarden.sources import files, workbooks
 from sheetwarden.sources.xlsx import read_sheets, write_sheets
 from sheetwarden.streaming.intake import landed_cells, start_workbook_ingest
 from tests.brute_force.datasets import workbook_cells
-from tests.comparing import assert_same_rows, data_files, rows_of
+from tests.comparing import assert_same_rows, rows_of
 from tests.handmade_xlsx import workbook_from_rows, workbook_from_xml
 from tests.landing import Landing
 from tests.odd_tables import at
@@ -154,7 +154,7 @@ def test_the_stream_tries_a_postponed_workbook_again(spark, tmp_path, output, sh
     stream.land(files_with(ccc={"s": 1}))
     counts = landed_cells(spark, output).groupBy("file_id").count()
     assert_same_rows(rows_of(counts), [(1, 2), (2, 4), (3, 1)])
-    assert not data_files(f"{output}/postponed")
+    assert spark.read.parquet(f"{output}/postponed").isEmpty()
 
 
 def test_ingest_quarantines_with_a_reason_and_reruns_cleanly(odd, output):
