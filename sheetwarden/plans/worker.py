@@ -1,7 +1,7 @@
 """The worker: from queue deliveries to verdicts, reports and an outbox.
 
 Work is shared wherever the result would be the same. A file is validated once per type, however
-many deliveries ask for it, and identical reports are encoded once and then copied to each.
+many deliveries ask for it, and identical reports are encoded once and then linked to each.
 """
 
 from __future__ import annotations
@@ -28,12 +28,12 @@ from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.plans.logs import ms_since, write_audit
 from sheetwarden.plans.reporting import store_reports, write_report_files
 from sheetwarden.plans.validation import open_datasets
-from sheetwarden.sources.files import load_file, save_file, workbook_path
+from sheetwarden.sources.files import copy_file, workbook_path
 from sheetwarden.sources.keyed import TableFamily
 from sheetwarden.sources.pruning import near_ids
 from sheetwarden.sources.sinks import append_new, concurrently, not_yet_stored
 from sheetwarden.sources.warehouse import Warehouse
-from sheetwarden.sources.workspace import materialize, scratch_folder, scratch_scope
+from sheetwarden.sources.workspace import materialize, scratch_scope
 
 REPORT_KEY = ("issue_key", *DATASET)
 # All that a report and its comment depend on.
@@ -151,20 +151,19 @@ class Worker:
     def _serve(self, validation: Validation, runs: DataFrame, ready: DataFrame) -> DataFrame:
         """Each delivery with its run's verdict and comment, and its own copy of the workbook.
 
+        A run's workbook is written as that of its first delivery, and the others share its bytes.
         Only paths are joined, so the copies of one report are spread over all tasks.
         """
-        spark = self.warehouse.spark
-        originals = scratch_folder(spark, "reports")
+        folder = f"{self.output}/workbooks"
         detailed = across_cores(validation.for_reports(runs, self.options), "run_id")
-        written = write_report_files(detailed, originals, self.options)
+        written = write_report_files(detailed, folder, self.options)
         commented = with_comment(tally_rules(runs).join(written, "run_id"), self.options)
         verdict = ["success", "violations", "comment_json"]
         reports = commented.select(*written.columns, *_RUN_KEY, *verdict)
         requests = ready.select("delivery_id", "project_key", *_RUN_KEY)
-        own_path = workbook_path(spark, f"{self.output}/workbooks", "delivery_id")
-        copied = {"path": own_path, "report_bytes": save_file(own_path, load_file("path"))}
+        own_path = workbook_path(self.warehouse.spark, folder, "delivery_id")
         served = lookup(requests, reports, _RUN_KEY, "inner")
-        return across_cores(served, "delivery_id").withColumns(copied)
+        return across_cores(served, "delivery_id").withColumn("path", copy_file("path", own_path))
 
     def _route(self, served: DataFrame) -> DataFrame:
         accepts = dict.fromkeys(_ROUTES, F.lit(True))

@@ -6,6 +6,7 @@ not limited by one machine's memory, and a file that the manifest rules out is n
 
 from __future__ import annotations
 
+import os
 import posixpath
 import sys
 import uuid
@@ -44,6 +45,15 @@ def load_file(path: Column | str) -> Column:
     return F.arrow_udf(_load_batches, "binary").asNondeterministic()(path)
 
 
+def copy_file(source: Column | str, path: Column | str) -> Column:
+    """Put the file at `source` at `path` too, on the same file system, and give that path.
+
+    Where there are hard links, the bytes are stored once however many copies there are. Saving to
+    either path later leaves the other as it was. Elsewhere a task holds one file at a time.
+    """
+    return F.arrow_udf(_copy_batches, "string").asNondeterministic()(source, path)
+
+
 def open_folder(uri: str) -> fs.FileSystem:
     """The folder at a Hadoop path as a file system of its own, for use within a task."""
     system, path = _locate(uri, {})
@@ -74,6 +84,38 @@ def _load_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(contents, pa.binary())
 
 
+def _copy_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    connections: dict[str, fs.FileSystem] = {}
+    for sources, paths in batches:
+        # A file takes only so many links. The full copy that is made then takes the next ones.
+        stand_ins: dict[str, str] = {}
+        for source, path in zip(sources.to_pylist(), paths.to_pylist(), strict=True):
+            system, target = _locate(path, connections)
+            origin = stand_ins.get(source) or _locate(source, connections)[1]
+            if source != path and not _link(system, origin, target):
+                _save(system, target, pa.py_buffer(_load(system, origin)))
+                stand_ins[source] = target
+        yield paths
+
+
+def _link(system: fs.SubTreeFileSystem, source: str, path: str) -> bool:
+    """Make `path` another name of the file `source`. Tells whether the file system allowed it."""
+    if not isinstance(system.base_fs, fs.LocalFileSystem):
+        return False
+    source, path = system.base_path + source, system.base_path + path
+    if os.path.exists(path) and os.path.samefile(source, path):
+        return True
+    folder = posixpath.dirname(path)
+    os.makedirs(folder, exist_ok=True)
+    unfinished = f"{folder}/.{uuid.uuid4().hex}"
+    try:
+        os.link(source, unfinished)
+    except OSError:
+        return False
+    os.replace(unfinished, path)
+    return True
+
+
 def _save(system: fs.FileSystem, path: str, content: pa.Buffer) -> int:
     """Write under a hidden name and rename, so that a lost executor leaves no partial file."""
     folder = posixpath.dirname(path)

@@ -30,6 +30,12 @@ def detail_rows(entry):
     return sum(sheet.startswith("Details") and row_no > 1 for sheet, row_no in rows)
 
 
+def workbook_storage(output):
+    """The number of files among the workbooks, and the bytes that they take together."""
+    files = [path.stat() for path in Path(output, "workbooks").rglob("*") if path.is_file()]
+    return len(files), sum({file.st_ino: file.st_size for file in files}.values())
+
+
 def test_all_outputs_agree_after_a_crash_and_a_rerun(odd, output, crash_in):
     worker, deliveries = Worker(odd, output), odd["queue_deliveries"]
     with crash_in(worker_module, "write_audit"):
@@ -129,6 +135,14 @@ def test_the_copies_of_a_hot_report_are_saved_by_many_tasks(cluster_like, odd, o
     assert max(count for _, count in per_task.collect()) < 0.3 * len(rows)
 
 
+def test_a_report_takes_disk_once_however_many_deliveries_get_it(odd, table, output):
+    rows = [delivery(number, body("K-4", dataset_type="msna")) for number in range(20)]
+    worker = Worker(odd, output)
+    worker.run(table("queue_deliveries", rows))
+    (size,) = {entry["report_bytes"] for entry in worker.read("reports").collect()}
+    assert workbook_storage(output) == (len(rows), size)
+
+
 def test_publishing_follows_receipts_and_is_audited_only_once_done(odd, table, output, crash_in):
     project = odd["service_desks"].where("desk_id = 11").first()["project_key"]
     text = body("K-4", dataset_type="msna", project_key=project)
