@@ -1,6 +1,13 @@
 """Files that share their bytes, as the worker's copies of a report do."""
 
+import errno
+import os
+from pathlib import Path
+
+import pyarrow as pa
+
 from sheetwarden.plans.worker import Worker
+from sheetwarden.sources import files
 from tests.odd_tables import LINK, body
 from tests.test_worker import delivery, workbook_storage
 
@@ -17,3 +24,21 @@ def test_refused_uploads_and_a_rerun_take_no_further_disk(odd, table, output, cr
     worker.run(deliveries)
     assert worker.read("uploads").where("route = 'standard'").count() == 3
     assert workbook_storage(output) == (6, worker.read("reports").first()["report_bytes"])
+
+
+def test_where_links_run_out_a_new_copy_takes_the_next_ones(tmp_path, monkeypatch):
+    link = os.link
+
+    def limited(source, path):
+        if os.stat(source).st_nlink >= 4:
+            raise OSError(errno.EMLINK, "made-up limit on links")
+        link(source, path)
+
+    monkeypatch.setattr(os, "link", limited)
+    paths = [tmp_path / "workbooks" / f"{number}.xlsx" for number in range(12)]
+    paths[0].parent.mkdir()
+    paths[0].write_bytes(b"report")
+    uris = [f"file:{path}" for path in paths]
+    (copied,) = files._copy_batches([(pa.array(uris[:1] * 12), pa.array(uris))])
+    assert copied.to_pylist() == uris and set(map(Path.read_bytes, paths)) == {b"report"}
+    assert workbook_storage(tmp_path) == (12, 3 * len(b"report"))
