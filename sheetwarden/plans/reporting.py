@@ -17,10 +17,10 @@ from sheetwarden.operators.submissions import route_deliveries
 from sheetwarden.operators.triage import tickets_with_context, triage
 from sheetwarden.operators.workbooks import extract_rows, measure_reports
 from sheetwarden.options import DEFAULTS, Options
-from sheetwarden.sources.files import load_file, save_file, workbook_path
+from sheetwarden.sources.files import load_file, workbook_path
 from sheetwarden.sources.keyed import KeyedTable, TableFamily
 from sheetwarden.sources.warehouse import Warehouse
-from sheetwarden.sources.workbooks import as_workbook
+from sheetwarden.sources.workbooks import save_workbook
 from sheetwarden.sources.workspace import materialize, scratch_scope
 
 
@@ -82,7 +82,7 @@ def write_report_files(runs: DataFrame, folder: str, options: Options = DEFAULTS
     path = workbook_path(runs.sparkSession, folder, "run_id")
     return (
         reports.build_reports(runs, options)
-        .withColumns({"path": path, "report_bytes": save_file(path, as_workbook("sheets"))})
+        .withColumns({"path": path, "report_bytes": save_workbook(path, "sheets")})
         .drop("sheets")
     )
 

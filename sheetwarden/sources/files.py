@@ -10,7 +10,7 @@ import os
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
@@ -35,9 +35,27 @@ def workbook_path(spark: SparkSession, folder: str, file_no: str) -> Column:
     return F.format_string("%s/%02x/%d.xlsx", F.lit(Folder(spark, folder).uri), subfolder, file_no)
 
 
-def save_file(path: Column | str, content: Column | str) -> Column:
-    """Write `content` to a non-null `path` and give its size. A repeated task writes it again."""
-    return F.arrow_udf(_save_batches, "bigint").asNondeterministic()(path, content)
+def save_file(
+    path: Column | str, content: Column | str, encode: Callable[[pa.Scalar], bytes] | None = None
+) -> Column:
+    """Write `content` to a non-null `path` and give its size. A repeated task writes it again.
+
+    With `encode`, the bytes are made from `content` as they are written, one file at a time.
+    """
+
+    def as_buffer(value: pa.Scalar) -> pa.Buffer:
+        return pa.py_buffer(encode(value)) if encode else value.as_buffer()
+
+    def save_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        connections: dict[str, fs.FileSystem] = {}
+        for paths, contents in batches:
+            sizes = [
+                target and _save(*_locate(target, connections), as_buffer(value))
+                for target, value in zip(paths.to_pylist(), contents, strict=True)
+            ]
+            yield pa.array(sizes, pa.int64())
+
+    return F.arrow_udf(save_batches, "bigint").asNondeterministic()(path, content)
 
 
 def load_file(path: Column | str) -> Column:
@@ -60,16 +78,6 @@ def open_folder(uri: str) -> fs.FileSystem:
     return fs.SubTreeFileSystem(path, system)
 
 
-def _save_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    connections: dict[str, fs.FileSystem] = {}
-    for paths, contents in batches:
-        sizes = [
-            path and _save(*_locate(path, connections), content.as_buffer())
-            for path, content in zip(paths.to_pylist(), contents, strict=True)
-        ]
-        yield pa.array(sizes, pa.int64())
-
-
 def _load_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """A batch of short paths may stand for gigabytes, so it is answered in several pieces."""
     connections: dict[str, fs.FileSystem] = {}

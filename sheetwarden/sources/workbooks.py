@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from sheetwarden.sources.files import save_file
 from sheetwarden.sources.xlsx import Cells, SharedStrings, read_sheets, write_sheets
 
 # Sent with the tasks, so executors do not need this package installed.
@@ -109,20 +110,16 @@ def _parts_of(content: bytes, strings: SharedStrings) -> Iterator[tuple]:
             yield ROW, sheet_no, sheet_name, row_no, cells, numbers
 
 
-def as_workbook(sheets: Column | str) -> Column:
-    """The .xlsx bytes of an array of `(sheet_name, table)`, a table being `(name, cells)` columns.
+def save_workbook(path: Column | str, sheets: Column | str) -> Column:
+    """Write an array of `(sheet_name, table)` to `path` as an .xlsx file, and give its size.
 
-    The names form a header row unless they are null.
+    A table is an array of `(name, cells)` columns, whose names form a header row unless null.
     """
-    return F.arrow_udf(_encode_batch, "binary")(sheets)
+    return save_file(path, sheets, _encode)
 
 
-def _encode_batch(reports: pa.Array) -> pa.Array:
-    workbooks = [
-        write_sheets([(sheet["sheet_name"], _table_rows(sheet["table"])) for sheet in it.as_py()])
-        for it in reports
-    ]
-    return pa.array(workbooks, pa.binary())
+def _encode(sheets: pa.ListScalar) -> bytes:
+    return write_sheets([(it["sheet_name"], _table_rows(it["table"])) for it in sheets.as_py()])
 
 
 def _table_rows(table: list[dict[str, Any]]) -> Iterator[Cells]:
