@@ -44,6 +44,8 @@ class Options:
         call_bytes: The memory that such a call may take, times the number of its attempt. With 0
             there is no limit. Any other value needs executors that run Linux.
         log_days: Days for which log lines are kept, besides the current one.
+        open_calls: Calls of an outside validator that a task may have open. The next starts only
+            once all of them have lain idle for `call_seconds / open_calls`. With 1, none overlap.
     """
 
     max_file_bytes: int = 250 * MIB
@@ -68,6 +70,7 @@ class Options:
     call_seconds: int = 300
     call_bytes: int = 0
     log_days: int = 30
+    open_calls: int = 32
 
     def __post_init__(self) -> None:
         for option in fields(self):

@@ -6,23 +6,23 @@ import functools
 import io
 import json
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from sheetwarden.operators.datasets import DATASET
 from sheetwarden.operators.findings import bucket_counts
 from sheetwarden.operators.responses import has_passed, read_runs
-from sheetwarden.operators.skew import across_cores, lookup
+from sheetwarden.operators.skew import lookup
 from sheetwarden.operators.submissions import route_deliveries
 from sheetwarden.operators.triage import READY, triage
 from sheetwarden.operators.validators import Validator
 from sheetwarden.options import DEFAULTS, Options
-from sheetwarden.sources.isolation import Call, call_isolated
+from sheetwarden.sources.isolation import Call, calls_isolated
 from sheetwarden.sources.pruning import near_ids
 from sheetwarden.sources.sinks import append, not_yet_stored, read_back
 from sheetwarden.sources.warehouse import Warehouse
@@ -32,6 +32,8 @@ from sheetwarden.sources.workspace import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _CALL = pa.struct(dict.fromkeys(Call._fields, pa.string()) | {"duration_ms": pa.int64()})
+# A task ends by waiting for its last hanging call, so it gets many calls to set against that.
+_CALLS_PER_TASK = 2_000
 
 
 def run_outside_validation(
@@ -66,28 +68,34 @@ def call_validator(
 
     Its `attempt_no` picks among the `validators`. Each call has a process of its own, within
     `options.call_seconds` and `options.call_bytes`. The rows get the fields of its `Call`, and
-    `finished_at`.
+    `finished_at`. Up to `options.open_calls` that hang idle wait out their limits together.
     """
     validators, seconds, room = list(validators), options.call_seconds, options.call_bytes
+    schema = pa.schema([*to_arrow_schema(wanted.schema), *_CALL])
+    max_open = max(options.open_calls, 1)
 
-    def call_each(contents: pa.Array, types: pa.Array, attempts: pa.Array) -> pa.Array:
-        calls = []
-        for content, kind, attempt in zip(contents, types, attempts.to_pylist(), strict=True):
-            respond = functools.partial(_respond, validators[:attempt][-1], content, kind)
-            calls.append(call_isolated(respond, seconds, attempt * room)._asdict())
-        return pa.array(calls, _CALL)
+    def requests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            rows = batch.drop_columns("workbook").to_pylist()
+            for row, content in zip(rows, batch["workbook"], strict=True):
+                attempt, kind = row["attempt_no"], row["dataset_type"]
+                respond = functools.partial(_respond, validators[:attempt][-1], content, kind)
+                yield row, respond, attempt * room
+
+    def call_each(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, call in calls_isolated(requests(batches), seconds, max_open):
+            yield pa.RecordBatch.from_pylist([row | call._asdict()], schema)
 
     files = warehouse["dataset_files"].where(near_ids(wanted, "file_id"))
     workbooks = files.select("file_id", "workbook").dropna()
-    due = across_cores(workbooks.join(wanted, "file_id"), "file_id")
-    call = F.arrow_udf(call_each, from_arrow_type(_CALL)).asNondeterministic()
-    called = due.withColumn("call", call("workbook", "dataset_type", "attempt_no"))
-    finished_at = F.current_timestamp().alias("finished_at")
-    return materialize(called.select(*wanted.columns, "call.*", finished_at))
+    tasks = max(warehouse.spark.sparkContext.defaultParallelism, wanted.count() // _CALLS_PER_TASK)
+    due = workbooks.join(wanted, "file_id").repartition(tasks, *DATASET)
+    called = due.mapInArrow(call_each, from_arrow_schema(schema))
+    return materialize(called.withColumn("finished_at", F.current_timestamp()))
 
 
-def _respond(validator: Validator, content: pa.Scalar, dataset_type: pa.Scalar) -> str:
-    response = validator(io.BytesIO(content.as_py()), dataset_type.as_py())
+def _respond(validator: Validator, content: pa.Scalar, dataset_type: str | None) -> str:
+    response = validator(io.BytesIO(content.as_py()), dataset_type)
     return response if isinstance(response, str) else json.dumps(response)
 
 

@@ -9,10 +9,10 @@ import resource
 import signal
 import sys
 import time
-from collections.abc import Callable
-from multiprocessing.connection import Connection
+from collections.abc import Callable, Iterable, Iterator
+from multiprocessing.connection import Connection, wait
 from pathlib import Path
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark import cloudpickle
 
@@ -23,7 +23,7 @@ RESPONDED, RAISED, TIMED_OUT, KILLED = "responded", "raised", "timed_out", "kill
 
 # A child ends itself so long after its limit, in case the task that would end it is gone.
 _GRACE_SECONDS = 5
-_POLL_SECONDS = 0.1
+_POLL_SECONDS = 0.04
 
 
 class Call(NamedTuple):
@@ -45,36 +45,100 @@ def call_isolated(function: Callable[[], str], seconds: float, max_bytes: int =
     Unless `max_bytes` is 0, the child can allocate only so much beyond what it inherits. It then
     runs out of memory alone, instead of getting the whole executor killed.
     """
-    started, context = time.monotonic(), multiprocessing.get_context("fork")
-    inbox, outbox = context.Pipe(duplex=False)
-    child = context.Process(target=_answer, args=(function, outbox, seconds, max_bytes))
-    with inbox, outbox:
-        child.start()
+    ((_, call),) = calls_isolated([(None, function, max_bytes)], seconds)
+    return call
+
+
+def calls_isolated(
+    requests: Iterable[tuple[Any, Callable[[], str], int]], seconds: float, max_open: int = 1
+) -> Iterator[tuple[Any, Call]]:
+    """Call each `(label, function, max_bytes)` as `call_isolated` does; yield them as they end.
+
+    Calls take turns, so that none is slowed by another. But one that has used no processor time for
+    `seconds / max_open` waits out its limit aside, while the next ones go ahead. Idleness is only
+    seen on Linux, and covers the programs that a call has started.
+    """
+    pending, children = iter(requests), {}
+    try:
+        while True:
+            is_free = all(child.idle_seconds >= seconds / max_open for child in children)
+            if is_free and len(children) < max_open and (request := next(pending, None)):
+                label, function, max_bytes = request
+                children[_Child(function, seconds, max_bytes)] = label
+            if not children:
+                return
+            if not wait([child.inbox for child in children], _POLL_SECONDS):
+                sleeping = _sleeping_groups()
+                for child in children:
+                    child.observe(sleeping)
+            for child in list(children):
+                if call := child.ending():
+                    yield children.pop(child), child.end(call)
+    finally:
+        for child in children:
+            child.end(Call(KILLED))
+
+
+class _Child:
+    """A call under way."""
+
+    def __init__(self, function: Callable[[], str], seconds: float, max_bytes: int) -> None:
+        self._started = self._last_busy = time.monotonic()
+        self._seconds, self._ticks, self.idle_seconds = seconds, None, 0.0
+        context = multiprocessing.get_context("fork")
+        self.inbox, outbox = context.Pipe(duplex=False)
+        self._process = context.Process(target=_answer, args=(function, outbox, seconds, max_bytes))
+        with outbox:
+            self._process.start()
+
+    def observe(self, sleeping: dict[int, int]) -> None:
+        """Bring `idle_seconds` up to date from the `_sleeping_groups`."""
+        now, ticks = time.monotonic(), sleeping.get(self._process.pid)
+        if ticks is None or ticks != self._ticks:
+            self._last_busy = now
+        self._ticks, self.idle_seconds = ticks, now - self._last_busy
+
+    def ending(self) -> Call | None:
+        """How the call has ended, if it has."""
+        is_late = time.monotonic() > self._started + self._seconds
+        if is_late and self._process.exitcode == -signal.SIGALRM:
+            return Call(TIMED_OUT)
+        # A process forked by the child may hold the pipe open, so its end is not enough to go by.
+        if not self.inbox.poll() and self._process.is_alive():
+            return Call(TIMED_OUT) if is_late else None
         try:
-            outbox.close()
-            call = _await(inbox, child, started + seconds)
-        finally:
-            child.kill()
+            return Call(*self.inbox.recv()) if self.inbox.poll() else Call(KILLED)
+        except (EOFError, OSError):
+            return Call(KILLED)
+
+    def end(self, call: Call) -> Call:
+        """Kill all that the call has started, and complete its record."""
+        process = self._process
+        with self.inbox:
+            process.kill()
             with contextlib.suppress(ProcessLookupError, PermissionError):
-                os.killpg(child.pid, signal.SIGKILL)
-            child.join()
-    if call.ending == TIMED_OUT:
-        call = Call(TIMED_OUT, None, "TimeoutError", f"no response within {seconds} seconds")
-    elif call.ending == KILLED:
-        call = Call(KILLED, None, "ProcessDied", f"the process ended with code {child.exitcode}")
-    child.close()
-    return call._replace(duration_ms=int((time.monotonic() - started) * 1000))
-
-
-def _await(inbox: Connection, child: multiprocessing.Process, deadline: float) -> Call:
-    # A process forked by the child may hold the pipe open, so its end is not enough to wait for.
-    while not inbox.poll(_POLL_SECONDS) and child.is_alive():
-        if time.monotonic() > deadline:
-            return Call(TIMED_OUT)
-    try:
-        return Call(*inbox.recv()) if inbox.poll() else Call(KILLED)
-    except (EOFError, OSError):
-        return Call(KILLED)
+                os.killpg(process.pid, signal.SIGKILL)
+            process.join()
+        if call.ending == TIMED_OUT:
+            message = f"no response within {self._seconds} seconds"
+            call = Call(TIMED_OUT, None, "TimeoutError", message)
+        elif call.ending == KILLED:
+            message = f"the process ended with code {process.exitcode}"
+            call = Call(KILLED, None, "ProcessDied", message)
+        process.close()
+        return call._replace(duration_ms=int((time.monotonic() - self._started) * 1000))
+
+
+def _sleeping_groups() -> dict[int, int]:
+    """The process groups whose members all sleep, with the processor ticks that these have used."""
+    ticks, awake = {}, set()
+    for process in Path("/proc").glob("[0-9]*"):
+        with contextlib.suppress(OSError, ValueError):
+            state, _, group, *fields = (process / "stat").read_bytes().rpartition(b")")[2].split()
+            ticks[int(group)] = ticks.get(int(group), 0) + sum(map(int, fields[8:12]))
+            if state in (b"R", b"D"):
+                awake.add(int(group))
+    return {group: used for group, used in ticks.items() if group not in awake}
 
 
 def _limit_memory(further_bytes: int) -> None:

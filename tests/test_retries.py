@@ -2,6 +2,7 @@
 
 import asyncio
 import functools
+import itertools
 import os
 import subprocess
 import time
@@ -14,7 +15,7 @@ from sheetwarden.operators.responses import read_runs
 from sheetwarden.operators.validators import unreliable
 from sheetwarden.plans.outside_validation import run_outside_validation
 from sheetwarden.plans.retries import RetryJob
-from sheetwarden.sources.isolation import call_isolated
+from sheetwarden.sources.isolation import call_isolated, calls_isolated
 from tests.comparing import assert_same_rows, rows_of
 from tests.handmade_xlsx import workbook_from_rows
 from tests.odd_tables import at, body
@@ -81,6 +82,33 @@ def test_a_hanging_call_is_ended_with_all_that_it_started(in_a_task, tmp_path):
         assert not (process.exists() and process.read_bytes())
 
 
+def test_idle_calls_wait_out_their_limits_together(spark):
+    def hang_often(count):
+        started = time.monotonic()
+        requests = [(no, lambda: time.sleep(60), 0) for no in range(count)]
+        calls = dict(calls_isolated([*requests, ("last", lambda: "fine", 0)], 3, max_open=16))
+        return {label: tuple(call) for label, call in calls.items()}, time.monotonic() - started
+
+    calls, seconds = spark.sparkContext.parallelize([10], 1).map(hang_often).first()
+    assert calls.pop("last")[:2] == ("responded", "fine") and sorted(calls) == list(range(10))
+    assert all(ending == "timed_out" and ms >= 3000 for ending, *_, ms in calls.values())
+    assert seconds < 15
+
+
+def test_calls_that_keep_a_program_busy_never_overlap(spark):
+    def work():
+        started = time.monotonic()
+        subprocess.run(["timeout", "--foreground", "1", "sh", "-c", "while :; do :; done"])
+        return f"{started} {time.monotonic()}"
+
+    def spans(count):
+        calls = calls_isolated([(no, work, 0) for no in range(count)], 20, max_open=100)
+        return [tuple(map(float, call.response.split())) for _, call in calls]
+
+    found = spark.sparkContext.parallelize([3], 1).map(spans).first()
+    assert len(found) == 3 and all(one[1] < later[0] for one, later in itertools.pairwise(found))
+
+
 def test_a_fault_fails_only_the_deliveries_of_its_own_file(submitted, output):
     validator = functools.partial(unreliable, max_cells=10)
     result = run_outside_validation(submitted, validator, output, OPTIONS).orderBy("delivery_id")
