@@ -17,8 +17,8 @@ from sheetwarden.operators.datasets import Datasets
 from sheetwarden.operators.rules import Rule
 from sheetwarden.operators.skew import lookup
 
-# A SHA-256 is summed in parts of 15 hex digits, so that 10^19 of them fit a decimal.
-_PART_DIGITS, _PARTS = 15, 4
+# A SHA-256 is spread over signed parts of 24 bits, so that 2^40 of them add up within a bigint.
+_PART_BITS, _PARTS = 24, 10
 
 
 def with_content(datasets: Datasets, rules_digest: str) -> DataFrame:
@@ -64,9 +64,9 @@ def _digest(value: Column) -> Column:
 
 
 def _summed(rows: DataFrame, value: Column, name: str) -> DataFrame:
-    distinct = rows.select("file_id", _digest(value).alias("digest")).distinct()
-    parts = (F.substring("digest", 1 + no * _PART_DIGITS, _PART_DIGITS) for no in range(_PARTS))
-    sums = (F.sum(F.conv(part, 16, 10).cast("decimal(38,0)")) for part in parts)
+    distinct = rows.select("file_id", F.unhex(_digest(value)).alias("digest")).distinct()
+    parts = (F.xxhash64(F.lit(no), "digest") for no in range(_PARTS))
+    sums = (F.sum(F.shiftright(part, 64 - _PART_BITS)) for part in parts)
     return distinct.groupBy("file_id").agg(F.array(*sums).alias(name))
 
 

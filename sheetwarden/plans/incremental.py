@@ -53,7 +53,7 @@ class IncrementalValidation:
         """
         number = F.lit(self._next_load() if load_no is None else load_no).cast("bigint")
         with scratch_scope():
-            datasets = open_datasets(self._warehouse, files)
+            datasets = open_datasets(self._warehouse, files, copy_rows=False)
             digested = with_content(datasets, self._rules_digest).withColumn("load_no", number)
             arrived = materialize(digested.select(*DATASET, "issue_key", "content", "load_no"))
             seen = self.judged.rows_for(arrived, like=arrived)

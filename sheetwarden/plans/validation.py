@@ -39,12 +39,16 @@ def validation_tables(spark: SparkSession, output: str) -> TableFamily:
     return TableFamily(spark, output, head="verdicts", key=["file_id"])
 
 
-def open_datasets(warehouse: Warehouse, wanted: DataFrame, open_workbooks: bool = True) -> Datasets:
+def open_datasets(
+    warehouse: Warehouse, wanted: DataFrame, open_workbooks: bool = True, copy_rows: bool = True
+) -> Datasets:
     """Each `file_id` of `wanted` under its `dataset_type` there, and nothing of any other file.
 
     Rows come from `sheet_rows` or, with `open_workbooks`, from the workbook if that was kept. Every
     table is scanned only `near` the wanted files, and semi-joined to them before other work. A
     workbook for which memory runs out is no dataset, so it gets no verdict; it is `postponed`.
+
+    Without `copy_rows`, each use of the rows scans `sheet_rows` again, which is cheaper for few.
     """
     wanted = wanted.select(*DATASET).distinct()
     near = warehouse.near(wanted)
@@ -55,10 +59,11 @@ def open_datasets(warehouse: Warehouse, wanted: DataFrame, open_workbooks: bool
     def only(chosen: DataFrame, table: str) -> DataFrame:
         return near[table].join(chosen, "file_id", "left_semi")
 
+    rows = only(files.where("NOT kept"), "sheet_rows")
     extracted, stored = concurrently(
         warehouse.spark,
         lambda: extract_rows(across_cores(only(files.where("kept"), "dataset_files"), "file_id")),
-        lambda: materialize(only(files.where("NOT kept"), "sheet_rows")),
+        lambda: materialize(rows) if copy_rows else rows,
     )
     postponed = None if postponed_files(extracted).isEmpty() else postponed_files(extracted)
     if postponed is not None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sheetwarden.operators.content import digest_of_rules
 from sheetwarden.operators.copied_interviews import copied_interviews_rule
 from sheetwarden.operators.rules import STANDARD_RULES, Rule
-from sheetwarden.plans import incremental
+from sheetwarden.plans import incremental, validation
 from sheetwarden.plans.incremental import IncrementalValidation
 from sheetwarden.sources.keyed import KeyedTable
 from tests.comparing import assert_same_rows, rows_of
@@ -82,6 +82,23 @@ def test_only_new_content_is_judged(warehouse, output, judged_by, crash_in, shor
     assert len(own) == 2 and sorted(own) == sorted(copied)
 
 
+def test_only_the_rows_of_new_content_are_copied(warehouse, table, output, monkeypatch):
+    copied, materialize = [], incremental.materialize
+
+    def watched(rows):
+        copy = materialize(rows)
+        if "cells" in copy.columns:
+            copied.extend(rows_of(copy.where("sheet_name = 'once'").select("file_id", "row_no")))
+        return copy
+
+    for module in (incremental, validation):
+        monkeypatch.setattr(module, "materialize", watched)
+    rows = table("sheet_rows", sheet_rows(dict.fromkeys([1, 2], {"once": SHEETS["heavy"]})))
+    job = IncrementalValidation(warehouse.with_tables(sheet_rows=rows), output, rules=RULES)
+    job.load(warehouse["dataset_files"].where("file_id <= 2"))
+    assert_same_rows(copied, rows_of(rows.where("file_id = 1").select("file_id", "row_no")))
+
+
 def test_findings_made_under_other_specs_or_rules_are_not_reused(warehouse, output, judged_by):
     assert judged_by(IncrementalValidation(warehouse, output, rules=RULES), None, [1, 5]) == [1, 5]
     specs = warehouse["dataset_specs"]
