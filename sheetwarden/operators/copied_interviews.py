@@ -7,6 +7,9 @@ follows from the groups' sizes and first members.
 
 Variants that differ in `k` columns agree on one of any `k + 1` slices of the columns. Only those
 that share a slice with another are masked, which spares nearly all records of a wide sheet.
+
+A slice of a narrow sheet is often shared by chance. So the records are first sifted by a sharper
+test of the same kind: alike ones agree on two of any `k + 2` slices at once.
 """
 
 from __future__ import annotations
@@ -60,7 +63,8 @@ def copied_interviews(datasets: Datasets, max_differing: int = 2, min_shared: in
         raise ValueError("neither limit may be negative")
     compared = F.filter("cell_indexes", lambda index: (index >= 0) & (index != F.col("key_index")))
     sheets = datasets.matching(CLEAN).withColumn("compared", compared)
-    records = materialize(_signed_records(datasets, sheets).where(F.col("filled") >= min_shared))
+    eligible = _records(datasets, sheets).where(F.col("filled") >= min_shared)
+    records = materialize(_signed(_sifted(eligible, max_differing + 2)))
 
     placed = records.select(*_SHEET, "place", "signature")
     nearest = struct_of(differing=F.size("mask"), place="other", mask="mask")
@@ -101,28 +105,50 @@ def _hashed(*values: Column | str) -> Column:
     return struct_of(**{half: F.xxhash64(F.lit(half), *values) for half in _HALVES})
 
 
-def _signed_records(datasets: Datasets, sheets: DataFrame) -> DataFrame:
-    """Each record's `place`, its `answers` as hashes, and a `signature` of them and its sheet."""
-
-    def answer(value: Column, column: Column) -> Column:
-        return _hashed(column, or_text(value)).withField("filled", value.isNotNull())
-
+def _records(datasets: Datasets, sheets: DataFrame) -> DataFrame:
+    """Each record's `place`, its compared `values`, and how many of them are `filled`."""
     values = F.transform("compared", lambda index: stripped(F.get("cells", index)))
     return (
         datasets.keyed_rows(sheets)
         .groupBy("record_id", *_SHEET)
         .agg(F.min("row_no").alias("row_no"), F.min_by(values, "row_no").alias("values"))
-        .withColumn("answers", F.transform("values", answer))
         .select(
             *_SHEET,
             F.struct("row_no", "record_id").alias("place"),
-            "answers",
+            "values",
             F.size(F.array_compact("values")).alias("filled"),
-            _combined(F.col("answers"), _hashed(*_SHEET)).alias("signature"),
         )
     )
 
 
+def _sifted(records: DataFrame, slices: int) -> DataFrame:
+    """At least the records that agree with another in two of so many interleaved slices."""
+
+    def slice_hash(number: int) -> Column:
+        own = F.filter("values", lambda _, at: at % slices == number)
+        return F.xxhash64(*_SHEET, F.lit(number), own)
+
+    records, tag = materialize(records), F.xxhash64(*_SHEET, "place")
+    hashes = {f"slice_{number}": slice_hash(number) for number in range(slices)}
+    pairs = F.array(*(F.xxhash64(*two) for two in itertools.combinations(hashes, 2)))
+    sliced = records.withColumns({"tag": tag, **hashes})
+    paired = sliced.select("tag", F.explode_outer(pairs).alias("pair"))
+    shared = materialize(paired.groupBy("pair").count().where("count > 1").select("pair"))
+    tags = materialize(lookup(paired, shared, ["pair"], "left_semi").select("tag").distinct())
+    return lookup(records, tags, ["tag"], "left_semi", computed={"tag": tag})
+
+
+def _signed(records: DataFrame) -> DataFrame:
+    """The records with their `answers` as hashes, and a `signature` of them and their sheet."""
+
+    def answer(value: Column, column: Column) -> Column:
+        return _hashed(column, or_text(value)).withField("filled", value.isNotNull())
+
+    signature = _combined(F.col("answers"), _hashed(*_SHEET))
+    hashed = records.withColumn("answers", F.transform("values", answer))
+    return hashed.withColumn("signature", signature).drop("values")
+
+
 def _suspects(records: DataFrame, slices: int) -> DataFrame:
     """The variants that agree with another in one of so many interleaved slices of the columns."""
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sheetwarden import Warehouse
 from sheetwarden.cli import main
 from sheetwarden.operators import checks, cleaning
+from sheetwarden.operators import copied_interviews as copies
 from sheetwarden.operators.copied_interviews import copied_interviews, copied_interviews_rule
 from sheetwarden.operators.datasets import Datasets
 from sheetwarden.operators.rules import STANDARD_RULES
@@ -59,6 +60,23 @@ def test_alike_records_are_counted_as_by_comparing_all_pairs(crowded, limits):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_records_that_share_only_a_few_answers_are_not_masked(odd, table, monkeypatch):
+    # Made-up interviews that all agree in every third answer. The last nearly repeats the first.
+    answers = [[str(no) if at % 3 else "x" for at in range(len(HEADER) - 1)] for no in range(40)]
+    answers.append([*answers[0][:-1], "other"])
+    sheet = [HEADER, *([f"r{no}", *cells] for no, cells in enumerate(answers))]
+    rows = table("sheet_rows", odd_tables.sheet_rows({1: {"CLEANed": sheet}}))
+    masked, mask = [], copies._masked
+
+    def watched(variants, *limits):
+        masked.extend(rows_of(variants.where("sheet_name = 'CLEANed'").select("place.record_id")))
+        return mask(variants, *limits)
+
+    monkeypatch.setattr(copies, "_masked", watched)
+    found = copied_interviews(Datasets.open(odd.with_tables(sheet_rows=rows)), 2, 2)
+    assert sorted(masked) == sorted(rows_of(found.select("record_id"))) == [("r0",), ("r40",)]
+
+
 def test_a_sheet_filled_by_copying_needs_no_pairs_and_gives_a_finding(odd):
     count, number = 60_000, F.col("id").cast("string")
     answers = F.array(number, F.when(F.col("id") % 2 == 0, number), *map(F.lit, "abcd"))
