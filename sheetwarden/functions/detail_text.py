@@ -23,6 +23,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _TABLE = pa.list_(pa.struct([("name", pa.string()), ("cells", pa.list_(pa.string()))]))
 # Spark lets JSON through that is nested 1000 deep, and each level takes a few frames here.
 _STACK_DEPTH = 4000
+# As Python objects, details take tens of times the room of their text.
+_CHARS_PER_PIECE = 256 * 1024
 
 
 def detail_json(response: Column) -> Column:
@@ -67,13 +69,27 @@ def _by_list(response: Column, render: Callable[[dict], Iterator], kind: pa.Data
         # Numbers are kept as the bytes that spelled them, which also tells them from strings.
         return list(render(json.loads(text, parse_int=str.encode, parse_float=str.encode)))
 
-    def read_details(responses: pa.Array) -> pa.Array:
+    def read_details(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         sys.setrecursionlimit(max(sys.getrecursionlimit(), _STACK_DEPTH))
-        return pa.array([text and read(text) for text in responses.to_pylist()], by_list)
+        for responses in batches:
+            for texts in _pieces(responses):
+                yield pa.array([text and read(text) for text in texts], by_list)
 
     return F.arrow_udf(read_details, from_arrow_type(by_list))(response)
 
 
+def _pieces(responses: pa.Array) -> Iterator[list[str | None]]:
+    """A batch's texts in order, cut wherever they have reached `_CHARS_PER_PIECE`."""
+    texts, chars = [], 0
+    for response in responses:
+        if chars >= _CHARS_PER_PIECE:
+            yield texts
+            texts, chars = [], 0
+        texts.append(response.as_py())
+        chars += len(texts[-1] or "")
+    yield texts
+
+
 def _details_of(items: Any) -> Iterator[dict | None]:
     for item in items if isinstance(items, list) else []:
         details = item.get("details") if isinstance(item, dict) else None
