@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import functools
-from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,12 +38,15 @@ def load_into_store(store: DatasetStore, files: DataFrame, rows: DataFrame, log:
     """
     store.tables.recover()
     files, rows, log = files.select(_FILE), rows.select(_ROW), log.select(_ENTRY)
-    ids = (table.select("file_id") for table in (files, rows, log))
-    blocks = store.blocks_of(functools.reduce(DataFrame.union, ids))
+    ids = functools.reduce(DataFrame.union, (it.select("file_id") for it in (files, rows, log)))
+    store.fit_blocks(ids, rows)
+    blocks = store.blocks_of(ids)
     blocks.update(store.tables.notes().get("postponed_blocks", ()))
+    # Opening a table lists its blocks, so each is opened once.
+    opened = {name: store.tables.read(name, blocks) for name in store.tables.names()}
 
     def stored(name: str, like: DataFrame) -> DataFrame:
-        return store.tables.read(name, blocks, like).drop(BLOCK)
+        return opened.get(name, like.limit(0)).drop(BLOCK)
 
     with scratch_scope():
         known = stored("dataset_files", files.withColumn("status", F.lit(EXTRACTED)))
@@ -68,7 +70,10 @@ def load_into_store(store: DatasetStore, files: DataFrame, rows: DataFrame, log:
             "stray_rows": (rows.where("status IS NULL").select(_ROW), new),
             "stray_entries": (log.where("status IS NULL").select(_ENTRY), new),
         }
-        plans = (functools.partial(_change, store, blocks, it, *additions[it]) for it in additions)
+        plans = (
+            functools.partial(_change, store, opened.get(name), *additions[name])
+            for name in additions
+        )
         changes = dict(zip(additions, concurrently(files.sparkSession, *plans), strict=True))
         postponed = store.blocks_of(listed.where(F.col("status") == POSTPONED))
         store.tables.rewrite(
@@ -106,16 +111,16 @@ def _with_status(files: DataFrame, decoded: DataFrame) -> DataFrame:
 
 
 def _change(
-    store: DatasetStore, blocks: Collection[str], name: str, arrivals: DataFrame, leaving: DataFrame
+    store: DatasetStore, table: DataFrame | None, arrivals: DataFrame, leaving: DataFrame
 ) -> Rewrite:
     """Take out of a table the rows of the files `leaving`, and add the `arrivals` that it lacks."""
     arrivals = arrivals.withColumn(BLOCK, store.block())
-
-    def stored(wanted: Collection[str], how: str) -> DataFrame:
-        rows = store.tables.read(name, wanted, like=arrivals)
-        return lookup(rows, leaving.select("file_id"), ["file_id"], how)
+    table = arrivals.limit(0) if table is None else table
+    staying = lookup(table, leaving.select("file_id"), ["file_id"], "left_anti")
+    going = lookup(table, leaving.select("file_id"), ["file_id"], "left_semi")
 
     key = [column for column in _KEY_COLUMNS if column in arrivals.columns]
-    fresh = materialize(arrivals.join(stored(blocks, "left_anti"), key, "left_anti").distinct())
-    touched = partitions_of(fresh.unionByName(stored(blocks, "left_semi")), BLOCK)
-    return Rewrite(stored(touched, "left_anti").unionByName(fresh), BLOCK, touched, key)
+    fresh = materialize(arrivals.join(staying, key, "left_anti").distinct())
+    touched = partitions_of(fresh.unionByName(going), BLOCK)
+    kept = staying.where(f"{BLOCK} IN ({', '.join(filter(None, touched)) or 'NULL'})")
+    return Rewrite(kept.unionByName(fresh), BLOCK, touched, key)

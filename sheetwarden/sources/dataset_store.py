@@ -20,6 +20,8 @@ STORED = ("dataset_files", "sheet_rows", "cleaning_log")
 
 # Block numbers wrap around, which bounds the folders of a table and any list of them.
 _MAX_BLOCKS = 1 << 16
+# Each block is a folder to list, write and commit, so there are only few until they are sizeable.
+_LEAST_FILES_PER_BLOCK, _FEW_BLOCKS, _SIZEABLE_ROWS = 256, 64, 250_000
 
 
 class DatasetStore:
@@ -30,12 +32,23 @@ class DatasetStore:
       while that is still to be decoded.
     * `stray_rows` and `stray_entries`: the quarantine for those whose file is unknown so far.
 
-    `files_per_block` is fixed by the first load.
+    `files_per_block` is fixed by the first load and, unless it is given, fitted to that load.
     """
 
-    def __init__(self, spark: SparkSession, path: str, files_per_block: int = 256) -> None:
+    def __init__(self, spark: SparkSession, path: str, files_per_block: int | None = None) -> None:
         self.tables = PartitionedTables(spark, path, "store")
-        self._first_files_per_block = files_per_block
+        self._is_fitted = files_per_block is None
+        self._first_files_per_block = files_per_block or _LEAST_FILES_PER_BLOCK
+
+    def fit_blocks(self, files: DataFrame, rows: DataFrame) -> None:
+        """Widen an empty store's blocks until the `files` lie in few, or the `rows` fill them."""
+        if not self._is_fitted or "files_per_block" in self.tables.notes():
+            return
+        blocks = {int(block) for block in self.blocks_of(files) if block}
+        wanted = max(_FEW_BLOCKS, rows.count() // _SIZEABLE_ROWS)
+        while len(blocks) > wanted:
+            blocks = {block // 2 for block in blocks}
+            self._first_files_per_block *= 2
 
     def files_per_block(self) -> int:
         """How many consecutive ids share a block."""
