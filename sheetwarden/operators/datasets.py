@@ -61,10 +61,16 @@ def sheet_headers(rows: DataFrame) -> DataFrame:
     )
 
 
+def sheet_block() -> Column:
+    """A row's sheet and `block`. Grouping by it needs no shuffle beyond `lookup_by_block`'s."""
+    return F.struct(*SHEET, _block().alias("block"))
+
+
 def lookup_by_block(rows: DataFrame, sheets: DataFrame, how: str) -> DataFrame:
     """Join spreadsheet rows to a table with one row per sheet, spreading out a huge sheet."""
     blocks = lookup(rows.select(*SHEET, _block().alias("block")).distinct(), sheets, SHEET, "inner")
-    return lookup(rows, blocks, [*SHEET, "block"], how, computed={"block": _block()})
+    hashed = blocks.hint("shuffle_hash")
+    return lookup(rows, hashed, [*SHEET, "block"], how, computed={"block": _block()})
 
 
 @dataclass(frozen=True)

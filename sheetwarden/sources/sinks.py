@@ -27,10 +27,15 @@ _observers: weakref.WeakKeyDictionary[SparkSession, SparkSession] = weakref.Weak
 
 
 def append(
-    rows: DataFrame, path: str, fmt: str = "parquet", partition_by: str | None = None
+    rows: DataFrame,
+    path: str,
+    fmt: str = "parquet",
+    partition_by: str | None = None,
+    compression: str | None = None,
 ) -> None:
-    """Append to the table at `path`, creating it if missing."""
-    options = JSON_LINES if fmt == "json" else {}
+    """Append to the table at `path`, creating it if missing. JSON lines take no `compression`."""
+    codec = {"compression": compression} if compression else {}
+    options = JSON_LINES if fmt == "json" else codec
     rows.write.save(path, fmt, mode="append", partitionBy=partition_by, **options)
 
 

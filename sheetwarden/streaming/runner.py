@@ -43,7 +43,7 @@ def process_batches(
     def hand_over(batch: DataFrame, batch_id: int) -> None:
         # A stateful stream's own session has adaptive execution off, and with it skew handling.
         with scratch_scope():
-            process(materialize(batch, spark), batch_id)
+            process(materialize(batch, spark, compression="zstd"), batch_id)
 
     return stream.foreachBatch(hand_over).start()
 
@@ -104,6 +104,7 @@ def replay_together(
         turn = F.pmod(F.monotonically_increasing_id(), F.lit(batches))
         for rows, folder in feeds:
             Folder(spark, f"{folder}/landed").create()
-            append(rows.withColumn("turn", turn), f"{folder}/waiting", fmt, partition_by="turn")
+            dealt = rows.withColumn("turn", turn)
+            append(dealt, f"{folder}/waiting", fmt, partition_by="turn", compression="zstd")
         for batch_no in range(batches):
             await_all(start(*(land(*feed, batch_no) for feed in feeds)))

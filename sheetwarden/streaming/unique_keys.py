@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetwarden.functions.cells import value_at
-from sheetwarden.operators.datasets import HEADER_ROW, SHEET, Datasets, lookup_by_block
+from sheetwarden.operators.datasets import HEADER_ROW, SHEET, Datasets, lookup_by_block, sheet_block
 from sheetwarden.sources.folders import Folder
 from sheetwarden.sources.keyed import KeyedTable, TableFamily
-from sheetwarden.sources.sinks import append, concurrently
+from sheetwarden.sources.sinks import append
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize
 from sheetwarden.streaming.runner import process_batches, upsert_updates, writer
@@ -46,19 +46,28 @@ def start_key_extraction(
 
         parked = tables.rows_for(sheets, like=batch, table="parked_rows")
         data_rows = batch.where(F.col("row_no") > HEADER_ROW).unionByName(parked)
-        placed = lookup_by_block(data_rows, sheets, "inner")
-        keys = placed.select(*SHEET, "row_no", value_at("key_index").alias("key_value")).dropna()
-        unplaced = placed.where("key_index IS NULL").select(*batch.columns).distinct()
-        _, waiting = concurrently(
-            warehouse.spark,
-            lambda: append(keys, f"{output}/row_keys"),
-            lambda: materialize(unplaced),
-        )
-        tables.replace(headers=sheets, parked_rows=waiting)
+        placed = _key_or_row(lookup_by_block(data_rows, sheets, "inner"))
+        placed = materialize(placed, compression="zstd")
+        keys = placed.select(*SHEET, "row_no", "key_value").dropna()
+        append(keys, f"{output}/row_keys", compression="zstd")
+        tables.replace(headers=sheets, parked_rows=placed.where("waits").select(*batch.columns))
 
     return process_batches(rows, writer(rows, output, "row_keys", interval), extract)
 
 
+def _key_or_row(placed: DataFrame) -> DataFrame:
+    """Each row once: only its `key_value` or, if it `waits` for its header, all its columns."""
+    waits, rest = F.isnull("key_index"), placed.drop(*SHEET, "row_no", "key_index").columns
+    reduced = placed.select(
+        sheet_block().alias("place"),
+        "row_no",
+        value_at("key_index").alias("key_value"),
+        waits.alias("waits"),
+        *(F.when(waits, F.col(name)).alias(name) for name in rest),
+    )
+    return reduced.distinct().select("place.*", "row_no", "key_value", "waits", *rest).drop("block")
+
+
 def repeated_keys_table(spark: SparkSession, output: str) -> KeyedTable:
     """The keys that two or more of the rows landed so far hold within a sheet."""
     return KeyedTable(spark, output, "repeated_keys", _KEY)

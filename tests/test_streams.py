@@ -3,6 +3,7 @@
 import functools
 
 import pytest
+from pyspark.sql import functions as F
 
 from sheetwarden import Warehouse
 from sheetwarden.analytics.service import chain_bursts
@@ -125,3 +126,19 @@ def test_the_key_stream_keeps_only_the_rows_that_still_wait(odd, landing, output
     files = data_files(f"{output}/headers")
     assert len(files) == len({file.parent for file in files})
     assert odd.spark.read.parquet(f"{output}/headers").dropna().count() == 5
+
+
+def test_the_key_stream_joins_a_batch_to_its_headers_once(odd, landing, output, monkeypatch):
+    joined, join = odd.spark.sparkContext.accumulator(0), unique_keys.lookup_by_block
+
+    def count(sheet_name):
+        joined.add(int(sheet_name == "counted"))
+        return True
+
+    counted = F.udf(count, "boolean").asNondeterministic()("sheet_name")
+    monkeypatch.setattr(unique_keys, "lookup_by_block", lambda *it: join(*it).where(counted))
+    stream = landing("sheet_rows", lambda rows, to: unique_keys.start_key_extraction(rows, odd, to))
+    stream.land([(1, "counted", row_no, ["a"]) for row_no in (2, 3, 3)])
+    assert joined.value == 3
+    parked = odd.spark.read.parquet(f"{output}/parked_rows").select("row_no", F.col("cells")[0])
+    assert sorted(rows_of(parked)) == [(2, "a"), (3, "a")]
