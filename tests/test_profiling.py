@@ -1,0 +1,24 @@
+"""Profiles of short and long sheets."""
+
+from sheetwarden.analytics.profiling import profile_columns
+from tests.comparing import assert_same_rows, final_plan, rows_of
+
+
+def sheet(name, last_row):
+    cells = {1: ["Size", "note"], 2: ["3", " a"], 3: ["3", None], last_row: ["-1.5", "b"]}
+    return [(1, name, row_no, row) for row_no, row in cells.items()] * 2
+
+
+def test_short_and_long_sheets_get_the_same_profile(table):
+    rows = table("sheet_rows", [*sheet("short", 10_000), *sheet("long", 10_001)])
+    columns = [("size", 3, 0, 2, 3, -1.5, 3.0, "3"), ("note", 3, 1, 2, 0, None, None, "a")]
+    expected = [(1, name, *column) for name in ("short", "long") for column in columns]
+    assert_same_rows(rows_of(profile_columns(rows)), expected)
+
+
+def test_only_the_cells_of_long_sheets_are_shuffled(table):
+    def shuffles_cells(last_row):
+        plan = final_plan(profile_columns(table("sheet_rows", sheet("tab", last_row))))
+        return any("Exchange hash" in line and "value#" in line for line in plan.splitlines())
+
+    assert shuffles_cells(500_000) and not shuffles_cells(4)
