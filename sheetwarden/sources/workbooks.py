@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterable, Iterator
-from typing import Any
 from xml.etree.ElementTree import ParseError
 from xml.parsers.expat import errors
 
@@ -119,11 +118,15 @@ def save_workbook(path: Column | str, sheets: Column | str) -> Column:
 
 
 def _encode(sheets: pa.ListScalar) -> bytes:
-    return write_sheets([(it["sheet_name"], _table_rows(it["table"])) for it in sheets.as_py()])
+    return write_sheets([(it["sheet_name"].as_py(), _table_rows(it["table"])) for it in sheets])
 
 
-def _table_rows(table: list[dict[str, Any]]) -> Iterator[Cells]:
-    names = [column["name"] for column in table]
+def _table_rows(table: pa.ListScalar) -> Iterator[Cells]:
+    """Cells leave Arrow in slices, since they take many times the room as Python objects."""
+    names = table.values.field("name").to_pylist()
     if None not in names:
         yield names
-    yield from zip(*(column["cells"] for column in table), strict=True)
+    columns = [cells.values for cells in table.values.field("cells")]
+    for start in range(0, max(map(len, columns), default=0), _ROWS_PER_BATCH):
+        pieces = (column.slice(start, _ROWS_PER_BATCH).to_pylist() for column in columns)
+        yield from zip(*pieces, strict=True)
