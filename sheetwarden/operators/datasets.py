@@ -86,6 +86,8 @@ class Datasets:
         specs: The `dataset_specs` table.
         warehouse: Any other table that a rule needs.
         postponed: If there are any, the files that were left out because memory ran out.
+        shares_scan: Whether `data_rows` are always shuffled, and never sorted. All their uses in
+            one query then read that shuffle, where a broadcast would have each scan the rows again.
     """
 
     files: DataFrame
@@ -94,6 +96,7 @@ class Datasets:
     specs: DataFrame
     warehouse: Warehouse
     postponed: DataFrame | None = None
+    shares_scan: bool = False
 
     @classmethod
     def open(cls, warehouse: Warehouse) -> Datasets:
@@ -169,6 +172,8 @@ class Datasets:
         """The rows below the header of `sheets`, each with the columns of its sheet."""
         rows = self.rows.where(_IS_DATA_ROW)
         blocks = sheets.withColumn("block", F.explode_outer("blocks")).drop("blocks")
+        if self.shares_scan:
+            blocks = blocks.hint("shuffle_hash")
         return lookup(rows, blocks, [*SHEET, "block"], "inner", computed={"block": _block()})
 
     def keyed_rows(self, sheets: DataFrame) -> DataFrame:

@@ -27,7 +27,9 @@ def implausible_cells(datasets: Datasets, limits: DataFrame) -> DataFrame:
     """
     landings = datasets.files.select(*DATASET, utc_date("landed_at").alias("landed_on"))
     dated = replace(datasets, sheets=lookup(datasets.sheets, landings, DATASET, "inner"))
-    bounds = limits.select("column_name", F.struct("low", "high").alias("bounds"))
+    exact = F.struct("low", "high")
+    rounded = exact.cast("struct<low: double, high: double>")
+    bounds = limits.select("column_name", exact.alias("bounds"), rounded.alias("rounded"))
     cells = lookup(dated.specified_cells().where("data_type != 'text'"), bounds, ["column_name"])
 
     value, data_type = F.col("value"), F.col("data_type")
@@ -39,7 +41,14 @@ def implausible_cells(datasets: Datasets, limits: DataFrame) -> DataFrame:
         .when(as_comparable(value) < low, "too_low")
         .when(as_comparable(value) > F.col("bounds.high"), "too_high")
     )
-    found = cells.withColumn("problem", F.when(well_formed, problem)).dropna(subset="problem")
+    # Rounding keeps order, so a double strictly within the rounded bounds is a believable number.
+    # That spares nearly all cells the patterns and the exact arithmetic.
+    number = value.try_cast("double")
+    least = F.when(F.isnull("rounded"), 0.0).otherwise(F.col("rounded.low"))
+    at_edge = (number <= least) | (number >= F.col("rounded.high"))
+    suspect = F.when(data_type == "date", is_later).otherwise(at_edge)
+    judged = cells.withColumn("problem", F.when(suspect, F.when(well_formed, problem)))
+    found = judged.dropna(subset="problem")
     place = (*DATASET, "sheet_name", "row_no", "column_name")
     return found.select(*place, "problem", "cell_text").distinct()
 
