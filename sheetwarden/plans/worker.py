@@ -1,7 +1,7 @@
 """The worker: from queue deliveries to verdicts, reports and an outbox.
 
 Work is shared wherever the result would be the same. A file is validated once per type, however
-many deliveries ask for it, and identical reports are encoded once and then linked to each.
+many deliveries ask for it, and identical reports are encoded once and share their bytes.
 """
 
 from __future__ import annotations
@@ -149,7 +149,7 @@ class Worker:
         return lookup(requested, by_dataset, DATASET, "inner")
 
     def _serve(self, validation: Validation, runs: DataFrame, ready: DataFrame) -> DataFrame:
-        """Each delivery with its run's verdict and comment, and its own copy of the workbook.
+        """Each delivery with its run's verdict and comment, and the path of its workbook.
 
         A run's workbook is written as that of its first delivery, and the others share its bytes.
         Only paths are joined, so the copies of one report are spread over all tasks.

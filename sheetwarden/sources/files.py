@@ -6,6 +6,8 @@ not limited by one machine's memory, and a file that the manifest rules out is n
 
 from __future__ import annotations
 
+import errno
+import hashlib
 import os
 import posixpath
 import sys
@@ -64,10 +66,11 @@ def load_file(path: Column | str) -> Column:
 
 
 def copy_file(source: Column | str, path: Column | str) -> Column:
-    """Put the file at `source` at `path` too, on the same file system, and give that path.
+    """Give the path of a copy of the file at `source`, without storing its bytes once per copy.
 
-    Where there are hard links, the bytes are stored once however many copies there are. Saving to
-    either path later leaves the other as it was. Elsewhere a task holds one file at a time.
+    Where there are hard links, that is `path`, on the same file system. Elsewhere, as on HDFS and
+    object stores, all the copies are one file beside `source`, named by its content. Either way,
+    saving to `source` later leaves them as they were. A task holds one file at a time.
     """
     return F.arrow_udf(_copy_batches, "string").asNondeterministic()(source, path)
 
@@ -97,31 +100,48 @@ def _copy_batches(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.A
     for sources, paths in batches:
         # A file takes only so many links. The full copy that is made then takes the next ones.
         stand_ins: dict[str, str] = {}
+        common: dict[str, str] = {}
+        copies = []
         for source, path in zip(sources.to_pylist(), paths.to_pylist(), strict=True):
-            system, target = _locate(path, connections)
-            origin = stand_ins.get(source) or _locate(source, connections)[1]
-            if source != path and not _link(system, origin, target):
-                _save(system, target, pa.py_buffer(_load(system, origin)))
-                stand_ins[source] = target
-        yield paths
-
-
-def _link(system: fs.SubTreeFileSystem, source: str, path: str) -> bool:
-    """Make `path` another name of the file `source`. Tells whether the file system allowed it."""
+            if source != path and source not in common:
+                system, target = _locate(path, connections)
+                origin = stand_ins.get(source) or _locate(source, connections)[1]
+                if (refusal := _link(system, origin, target)) == errno.EMLINK:
+                    _save(system, target, pa.py_buffer(_load(system, origin)))
+                    stand_ins[source] = target
+                elif refusal:
+                    common[source] = _common_copy(source, connections)
+            copies.append(path if source == path else common.get(source, path))
+        yield pa.array(copies, paths.type)
+
+
+def _link(system: fs.SubTreeFileSystem, source: str, path: str) -> int:
+    """Make `path` another name of the file `source`. Gives 0, or the `errno` of the refusal."""
     if not isinstance(system.base_fs, fs.LocalFileSystem):
-        return False
+        return errno.ENOTSUP
     source, path = system.base_path + source, system.base_path + path
     if os.path.exists(path) and os.path.samefile(source, path):
-        return True
+        return 0
     folder = posixpath.dirname(path)
     os.makedirs(folder, exist_ok=True)
     unfinished = f"{folder}/.{uuid.uuid4().hex}"
     try:
         os.link(source, unfinished)
-    except OSError:
-        return False
+    except OSError as refusal:
+        return refusal.errno or errno.ENOTSUP
     os.replace(unfinished, path)
-    return True
+    return 0
+
+
+def _common_copy(source: str, connections: dict[str, fs.FileSystem]) -> str:
+    """The one copy of what `source` holds now, made by whichever task first needs it."""
+    content = _load(*_locate(source, connections))
+    stem, extension = posixpath.splitext(source)
+    copy = f"{stem}-{hashlib.sha256(content).hexdigest()}{extension}"
+    system, path = _locate(copy, connections)
+    if not system.get_file_info(path).is_file:
+        _save(system, path, pa.py_buffer(content))
+    return copy
 
 
 def _save(system: fs.FileSystem, path: str, content: pa.Buffer) -> int:

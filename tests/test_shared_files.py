@@ -1,10 +1,13 @@
 """Files that share their bytes, as the worker's copies of a report do."""
 
 import errno
+import importlib.util
 import os
 from pathlib import Path
 
 import pyarrow as pa
+import pytest
+from pyarrow import fs
 
 from sheetwarden.plans.worker import Worker
 from sheetwarden.sources import files
@@ -42,3 +45,40 @@ def test_where_links_run_out_a_new_copy_takes_the_next_ones(tmp_path, monkeypatc
     (copied,) = files._copy_batches([(pa.array(uris[:1] * 12), pa.array(uris))])
     assert copied.to_pylist() == uris and set(map(Path.read_bytes, paths)) == {b"report"}
     assert workbook_storage(tmp_path) == (12, 3 * len(b"report"))
+
+
+@pytest.fixture(params=["remote", "local"])
+def without_links(request, tmp_path, monkeypatch):
+    """A folder on a file system that has no hard links, or that refuses them."""
+
+    def refuse(source, path):
+        raise OSError(errno.EPERM, "made-up refusal of links")
+
+    system = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    if request.param == "remote":
+        system = fs.SubTreeFileSystem("store", system)
+    else:
+        monkeypatch.setattr(os, "link", refuse)
+    # A module of its own, since queries that run meanwhile send the real one to their tasks.
+    module = importlib.util.module_from_spec(files.__spec__)
+    files.__spec__.loader.exec_module(module)
+    module._locate = lambda uri, connections: (system, uri.removeprefix("store:/"))
+    return module, system
+
+
+def test_without_links_the_copies_are_one_file_that_a_later_save_leaves(without_links, tmp_path):
+    module, system = without_links
+    uris = [f"store:/workbooks/{number}.xlsx" for number in range(40)]
+
+    def copies(part):
+        (given,) = module._copy_batches([(pa.array(uris[:1] * len(part)), pa.array(part))])
+        return [uri.removeprefix("store:/") for uri in given.to_pylist()]
+
+    module._save(system, "workbooks/0.xlsx", pa.py_buffer(b"report"))
+    first, *others = copies(uris[:20]) + copies(uris[20:])
+    assert first == "workbooks/0.xlsx" and len(others) == 39
+    assert [it.read_bytes() for it in tmp_path.rglob("*") if it.is_file()] == [b"report"] * 2
+
+    module._save(system, first, pa.py_buffer(b"renewed"))
+    assert [module._load(system, path) for path in copies(uris[1:2])] == [b"renewed"]
+    assert {module._load(system, path) for path in others} == {b"report"}
