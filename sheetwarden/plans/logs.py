@@ -68,13 +68,19 @@ def ms_since(started: float) -> int:
     return int((time.monotonic() - started) * 1000)
 
 
-def write_audit(events: DataFrame, events_path: str, totals_path: str, started: float) -> None:
+def write_audit(
+    events: DataFrame,
+    events_path: str,
+    totals_path: str,
+    started: float,
+    compression: str | None = None,
+) -> None:
     """Write new `audit_events`, and the totals of the job that `started`, as JSON log lines.
 
     The events are counted as they are written, so the totals take no pass of their own.
     """
     new = not_yet_stored(events, events_path, ["delivery_id", "stage_no"], fmt="json")
-    counts = append_measured(new, events_path, level_counts(), fmt="json")
+    counts = append_measured(new, events_path, level_counts(), "json", compression)
     append(audit_totals(events.sparkSession, counts, ms_since(started)), totals_path, fmt="json")
 
 

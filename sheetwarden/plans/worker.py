@@ -58,7 +58,8 @@ class Worker:
       id, and they are not stored again.
     * `outbox`: comments, report uploads and failure notices to deliver.
     * `uploads`: the route that each report takes in the end.
-    * `audit` and `audit_totals`: JSON log lines, written once all the above are.
+    * `audit` and `audit_totals`: JSON log lines, written once all the above are. Those of `audit`
+      are gzipped, as they would otherwise outweigh all other outputs together.
 
     `receipts` has at most one row per `delivery_id`, whose `portal_up` and `standard_up` tell if
     that route accepts the report; null refuses. Without a receipt, both accept. For receipts that
@@ -132,7 +133,7 @@ class Worker:
                 lambda: self._add("dead_letters", dead_letters(triaged, self.options)),
             )
             elapsed_ms["publish"] = ms_since(started)
-            write_audit(audit_events(triaged, elapsed_ms), *audit_paths, started)
+            write_audit(audit_events(triaged, elapsed_ms), *audit_paths, started, "gzip")
             self._add("outcomes", _outcomes(triaged, served))
 
     def durations(self) -> DataFrame:

@@ -33,14 +33,22 @@ def append(
     partition_by: str | None = None,
     compression: str | None = None,
 ) -> None:
-    """Append to the table at `path`, creating it if missing. JSON lines take no `compression`."""
-    codec = {"compression": compression} if compression else {}
-    options = JSON_LINES if fmt == "json" else codec
+    """Append to the table at `path`, creating it if missing.
+
+    JSON lines take no `compression` but gzip, which every reader of logs can open.
+    """
+    options = dict(JSON_LINES) if fmt == "json" else {}
+    if compression and (fmt != "json" or compression == "gzip"):
+        options["compression"] = compression
     rows.write.save(path, fmt, mode="append", partitionBy=partition_by, **options)
 
 
 def append_measured(
-    rows: DataFrame, path: str, aggregates: Sequence[Column], fmt: str = "parquet"
+    rows: DataFrame,
+    path: str,
+    aggregates: Sequence[Column],
+    fmt: str = "parquet",
+    compression: str | None = None,
 ) -> dict[str, Any]:
     """Append the rows, and return named `aggregates` that are observed on the way."""
     # In Spark 4.1 a session that has observed anything can no longer be serialised, which breaks
@@ -53,7 +61,8 @@ def append_measured(
     rows.createGlobalTempView(view)
     try:
         database = spark.conf.get("spark.sql.globalTempDatabase")
-        append(observer.table(f"{database}.{view}").observe(seen, *aggregates), path, fmt)
+        observed = observer.table(f"{database}.{view}").observe(seen, *aggregates)
+        append(observed, path, fmt, compression=compression)
     finally:
         spark.catalog.dropGlobalTempView(view)
     return seen.get

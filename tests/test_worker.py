@@ -1,5 +1,7 @@
 """The worker's outputs, options and recovery, as a batch job and as a stream."""
 
+import gzip
+import json
 from collections import Counter
 from pathlib import Path
 
@@ -143,6 +145,16 @@ def test_a_report_takes_disk_once_however_many_deliveries_get_it(odd, table, out
     assert workbook_storage(output) == (len(rows), size)
 
 
+def test_the_audit_trail_takes_far_less_disk_than_its_lines(odd, table, output):
+    rows = [delivery(number, body("K-4", dataset_type="msna")) for number in range(100)]
+    Worker(odd, output).run(table("queue_deliveries", rows))
+    stored = [path.read_bytes() for path in Path(output, "audit").glob("part-*")]
+    text = b"".join(map(gzip.decompress, stored))
+    events = [(it["delivery_id"], it["stage_no"]) for it in map(json.loads, text.splitlines())]
+    assert sorted(events) == [(number, stage) for number in range(100) for stage in range(1, 8)]
+    assert 5 * sum(map(len, stored)) < len(text)
+
+
 def test_publishing_follows_receipts_and_is_audited_only_once_done(odd, table, output, crash_in):
     project = odd["service_desks"].where("desk_id = 11").first()["project_key"]
     text = body("K-4", dataset_type="msna", project_key=project)
