@@ -18,7 +18,9 @@ def stripped(text: Column | str) -> Column:
     """`text` without white space at either end; null if nothing is left."""
     text = as_column(text)
     # Most cells start and end in visible ASCII, and that test is far cheaper than trimming.
-    unpadded = text.between("!", "~") & F.substring(text, -1, 1).between("!", "~")
+    # Unlike the last character, the last byte is found without walking through the text.
+    last = F.substring(text.cast("string").cast("binary"), -1, 1)
+    unpadded = text.between("!", "~") & last.between(F.lit(b"!"), F.lit(b"~"))
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(unpadded, text).when(trimmed != "", trimmed)
 

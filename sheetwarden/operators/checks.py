@@ -5,14 +5,16 @@ Repeated input rows are removed from the few violations, not from the many rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheetwarden.functions.cells import index_of, schema_problem, value_at
+from sheetwarden.functions.columns import struct_of
 from sheetwarden.operators.datasets import CLEAN, DATASET, HEADER_ROW, Datasets
 from sheetwarden.operators.skew import lookup
 
 _CELL = (*DATASET, "sheet_name", "row_no", "column_name")
+_BLANK = "blank_value"
 
 
 def unreadable_datasets(datasets: Datasets) -> DataFrame:
@@ -54,25 +56,40 @@ def mandatory_gaps(datasets: Datasets) -> DataFrame:
         .withColumn("row_no", F.lit(HEADER_ROW))
         .select(*_CELL, F.lit("missing_column").alias("problem"))
     )
-    blank = (
-        datasets.specified_cells()
-        .where(F.col("mandatory") & F.col("value").isNull())
-        .select(*_CELL, F.lit("blank_value").alias("problem"))
-    )
-    return blank.distinct().unionByName(missing)
+    blank = _faulty_cells(datasets, F.col("mandatory")).where(F.col("problem") == _BLANK)
+    return blank.select(*_CELL, "problem").unionByName(missing)
 
 
 def schema_violations(datasets: Datasets) -> DataFrame:
     """Filled cells that do not fit their column's type or its allowed values."""
-    value, data_type, allowed = F.col("value"), F.col("data_type"), F.col("allowed")
-    expected = F.when(F.col("problem") == "wrong_type", data_type)
+    return _faulty_cells(datasets, _is_restricted()).where(F.col("problem") != _BLANK)
+
+
+def _is_restricted() -> Column:
+    return (F.col("data_type") != "text") | F.isnotnull("allowed")
+
+
+def _faulty_cells(datasets: Datasets, wanted: Column) -> DataFrame:
+    """The cells that break their spec in any way, in the `wanted` columns at least.
+
+    No filter on the `problem` is pushed into the grouping. So where datasets are checked
+    `together`, each use is the same plan up to there, which Spark runs once for all.
+    """
+    value, data_type, mandatory = F.col("value"), F.col("data_type"), F.col("mandatory")
+    unfit = F.when(_is_restricted(), schema_problem(value, data_type, F.col("allowed")))
+    fault = struct_of(
+        problem="problem",
+        cell_text=F.when(value.isNotNull(), F.col("cell_text")),
+        expected=F.when(F.col("problem") == "wrong_type", data_type),
+    )
     return (
         datasets.specified_cells()
-        .where(((data_type != "text") | allowed.isNotNull()) & value.isNotNull())
-        .withColumn("problem", schema_problem(value, data_type, allowed))
+        .where((mandatory | _is_restricted()) if datasets.together else wanted)
+        .withColumn("problem", F.when(value.isNotNull(), unfit).when(mandatory, _BLANK))
         .dropna(subset="problem")
-        .select(*_CELL, "problem", "cell_text", expected.alias("expected"))
-        .distinct()
+        .groupBy(*_CELL)
+        .agg(F.collect_set(fault).alias("faults"))
+        .select(*_CELL, F.inline_outer("faults"))
     )
 
 

@@ -48,7 +48,7 @@ def validate(datasets: Datasets, rules: Sequence[Rule] = STANDARD_RULES) -> Vali
 
 def all_violations(datasets: Datasets, rules: Sequence[Rule]) -> DataFrame:
     """One row per violation of any rule, with the `rule` and its `VIOLATION_FIELDS`."""
-    datasets = replace(datasets, shares_scan=len(rules) >= _MANY_RULES)
+    datasets = replace(datasets, shares_scan=len(rules) >= _MANY_RULES, together=len(rules) > 1)
     found = [rule.violations(datasets) for rule in rules]
     return functools.reduce(lambda some, more: some.unionByName(more), found)
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import functools
 import re
 from collections.abc import Sequence
+from dataclasses import replace
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from sheetwarden.functions.columns import quoted, struct_of
 from sheetwarden.functions.text import stripped
 from sheetwarden.operators.datasets import CLEAN, DATASET, Datasets
 from sheetwarden.operators.rules import STANDARD_RULES, Rule
-from sheetwarden.operators.skew import newest
+from sheetwarden.operators.skew import lookup, newest
 from sheetwarden.operators.validation import failed_rule_names, validate
 from sheetwarden.plans.validation import open_datasets
 from sheetwarden.sources.keyed import BUCKET, KeyedTable, TableFamily
@@ -27,6 +29,8 @@ _CELL = """issue_key string, file_id bigint, dataset_type string, sheet string,
     text string, number double, date date"""
 # Each table's spec is held where the job is submitted, and each is a Spark job in every load.
 _MAX_TABLES = 10_000
+# The distinct values of a file of up to so many stored rows are gathered in memory.
+_FEW_ROWS = 4096
 
 
 class Promotion:
@@ -72,25 +76,31 @@ class Promotion:
     def profile(self) -> DataFrame:
         """Per ticket, sheet and column: its rows, filled cells, distinct values and range."""
         listing = {name: spec for name, spec in self.sheets.items() if spec["column_specs"]}
-        cells = [_cells(self.tables[name], spec) for name, spec in listing.items()]
-        column = ("issue_key", "sheet", "column_name", *DATASET)
+        tables = [(self.tables[name], spec) for name, spec in listing.items()]
         none = self._warehouse.spark.createDataFrame([], _CELL).limit(0)
-        by_column = functools.reduce(DataFrame.unionByName, cells, none).groupBy(*column)
-        return by_column.agg(
-            F.count("*").alias("data_rows"),
-            F.count("text").alias("filled_cells"),
-            F.count_distinct("text").alias("distinct_values"),
-            F.min("number").alias("min_number"),
-            F.max("number").alias("max_number"),
-            F.max("date").alias("last_date"),
-        )
+        ids = _union(none.select("file_id"), *(rows.select("file_id") for rows, _ in tables))
+        large = materialize(ids.groupBy("file_id").count().where(F.col("count") > _FEW_ROWS))
+
+        def of_files(how: str) -> list[tuple[DataFrame, Row]]:
+            return [(lookup(rows, large, ["file_id"], how), spec) for rows, spec in tables]
+
+        cells = _union(none, *starmap(_cells, of_files("left_semi")))
+        return _union(_profile_cells(cells), *starmap(_profile_rows, of_files("left_anti")))
 
     def _listed_values(self, datasets: Datasets, risen: DataFrame) -> DataFrame:
+        """Rows of other files go before any shuffle. Sorted, each table can skip to its own."""
         wanted = F.col("spec_id").isin([spec["spec_id"] for spec in self.sheets.values()])
         sheets = datasets.sheets.where(wanted).join(risen.select("file_id", "issue_key"), "file_id")
+        sheet = ("spec_id", "issue_key", "file_id", "sheet_name")
+        sheets = materialize(sheets.select(*sheet, "blocks", "cell_indexes"))
+        own = replace(datasets, rows=lookup(datasets.rows, risen, ["file_id"], "left_semi"))
         values = F.transform("cell_indexes", lambda index: stripped(F.get("cells", index)))
-        place = ("spec_id", "issue_key", "file_id", "sheet_name", "row_no")
-        return datasets.data_rows(sheets).select(*place, values.alias("values")).distinct()
+        listed = own.data_rows(sheets).select(*sheet, "row_no", values.alias("values"))
+        return listed.distinct().sortWithinPartitions("spec_id")
+
+
+def _union(*tables: DataFrame) -> DataFrame:
+    return functools.reduce(DataFrame.unionByName, tables)
 
 
 def _table_name(spec: Row) -> str:
@@ -120,14 +130,52 @@ def _typed_rows(rows: DataFrame, spec: Row) -> DataFrame:
 
 def _cells(rows: DataFrame, spec: Row) -> DataFrame:
     def cell(column: Row) -> Column:
-        value, kind = quoted(_stored_name(column, spec)), column["data_type"]
+        value, number, date = _stored_value(column, spec)
+        name = F.lit(column["column_name"])
+        return struct_of(column_name=name, text=value.cast("string"), number=number, date=date)
+
+    cells = F.inline(F.array(*map(cell, spec["column_specs"])))
+    return rows.select("issue_key", "file_id", *_spec_names(spec), cells)
+
+
+def _profile_cells(cells: DataFrame) -> DataFrame:
+    """Shuffles every value, so that a file of any size is spread over all tasks."""
+    return cells.groupBy("issue_key", "sheet", "column_name", *DATASET).agg(
+        F.count("*").alias("data_rows"),
+        F.count("text").alias("filled_cells"),
+        F.count_distinct("text").alias("distinct_values"),
+        F.min("number").alias("min_number"),
+        F.max("number").alias("max_number"),
+        F.max("date").alias("last_date"),
+    )
+
+
+def _profile_rows(rows: DataFrame, spec: Row) -> DataFrame:
+    """The same for files of `_FEW_ROWS`, with one group per file in place of one per value."""
+
+    def summary(column: Row) -> Column:
+        value, number, date = _stored_value(column, spec)
         return struct_of(
             column_name=F.lit(column["column_name"]),
-            text=value.cast("string"),
-            number=(value if kind in ("integer", "decimal") else F.lit(None)).cast("double"),
-            date=(value if kind == "date" else F.lit(None)).cast("date"),
+            data_rows=F.count("*"),
+            filled_cells=F.count(value),
+            distinct_values=F.size(F.collect_set(value)).cast("bigint"),
+            min_number=F.min(number),
+            max_number=F.max(number),
+            last_date=F.max(date),
         )
 
-    named = (F.lit(spec[name]).alias(name) for name in ("dataset_type", "sheet"))
-    cells = F.inline(F.array(*map(cell, spec["column_specs"])))
-    return rows.select("issue_key", "file_id", *named, cells)
+    columns = F.array(*map(summary, spec["column_specs"])).alias("columns")
+    by_file = rows.groupBy("file_id", "issue_key").agg(columns)
+    return by_file.select("issue_key", "file_id", *_spec_names(spec), F.inline("columns"))
+
+
+def _stored_value(column: Row, spec: Row) -> tuple[Column, Column, Column]:
+    """A stored column as it is, as a number and as a date; null if it is not of that kind."""
+    value, kind = quoted(_stored_name(column, spec)), column["data_type"]
+    number = (value if kind in ("integer", "decimal") else F.lit(None)).cast("double")
+    return value, number, (value if kind == "date" else F.lit(None)).cast("date")
+
+
+def _spec_names(spec: Row) -> list[Column]:
+    return [F.lit(spec[name]).alias(name) for name in ("dataset_type", "sheet")]

@@ -20,7 +20,6 @@ from sheetwarden.operators.workbooks import as_sheet_rows, extract_rows, postpon
 from sheetwarden.options import DEFAULTS, Options
 from sheetwarden.plans.records import RecordTables
 from sheetwarden.sources.keyed import TableFamily
-from sheetwarden.sources.sinks import concurrently
 from sheetwarden.sources.warehouse import Warehouse
 from sheetwarden.sources.workspace import materialize, scratch_scope
 
@@ -59,18 +58,15 @@ def open_datasets(
     def only(chosen: DataFrame, table: str) -> DataFrame:
         return near[table].join(chosen, "file_id", "left_semi")
 
-    rows = only(files.where("NOT kept"), "sheet_rows")
-    extracted, stored = concurrently(
-        warehouse.spark,
-        lambda: extract_rows(across_cores(only(files.where("kept"), "dataset_files"), "file_id")),
-        lambda: materialize(rows) if copy_rows else rows,
-    )
+    extracted = extract_rows(across_cores(only(files.where("kept"), "dataset_files"), "file_id"))
+    # Copied as one table: a scan through a union would copy every cell of every row at each use.
+    rows = only(files.where("NOT kept"), "sheet_rows").unionByName(as_sheet_rows(extracted))
     postponed = None if postponed_files(extracted).isEmpty() else postponed_files(extracted)
     if postponed is not None:
         files = files.join(postponed, "file_id", "left_anti")
     tables = warehouse.with_tables(
         dataset_files=files.drop("kept"),
-        sheet_rows=stored.unionByName(as_sheet_rows(extracted)),
+        sheet_rows=materialize(rows) if copy_rows else rows,
         cleaning_log=only(files, "cleaning_log"),
     )
     return replace(Datasets.open(tables), postponed=postponed)
